@@ -84,6 +84,10 @@ class Layout:
     mend: Callable[[Column], Column] | None = None
     rejects_long_records: bool = False
 
+    @property
+    def skips_long_records(self) -> bool:
+        return not (self.sparse or self.rejects_long_records)
+
 
 @dataclass(frozen=True)
 class Feed:

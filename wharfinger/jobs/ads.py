@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from wharfinger.plans import ads
 from wharfinger.run import Run
 from wharfinger.session import cached, run_together
-from wharfinger.sinks.ledger import date_ledger, new_load_id, not_yet_logged
+from wharfinger.sinks.ledger import date_ledger, not_yet_logged
 from wharfinger.sinks.warehouse import Warehouse
 from wharfinger.sources.report_api import REQUEST_KEY, Fetcher, report_requests
 
@@ -37,7 +37,7 @@ def load_days(
     Only good replies are logged, even those without rows. The other requests go to the
     ``failed_requests`` log and are made again by the next run that covers their day.
     """
-    ledger, load_id = date_ledger(warehouse), new_load_id()
+    ledger = date_ledger(warehouse)
     requests = not_yet_logged(report_requests(accounts, first_day, last_day), ledger.entries(), REQUEST_KEY)
     with cached(ads.answers(requests, fetch)) as answers:
         counts = dict(answers.groupBy("outcome").count().collect())
@@ -46,9 +46,10 @@ def load_days(
         if counts.keys() - {"good"}:
             logger.warning("batch %s leaves failed requests unlogged: %s", run.batch_id, counts)
             tables["failed_requests"] = failed.drop("campaigns").hint("rebalance")
-        run_together(warehouse.spark, (partial(ledger.append_raw, *table, run, load_id) for table in tables.items()))
+        load = ledger.begin(run)
+        run_together(warehouse.spark, (partial(load.append, table, rows) for table, rows in tables.items()))
         if "good" in counts:
-            ledger.record(good, run, load_id)
+            load.commit(good)
     return counts
 
 

@@ -5,26 +5,31 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wharfinger.feeds.spec import Feed
-from wharfinger.operators.dedup import keep_first_in_file
+from wharfinger.functions.text import text_array
 from wharfinger.plans import file_audits
 from wharfinger.plans.pending import pending_files
 from wharfinger.run import Run
-from wharfinger.session import cached, run_together
-from wharfinger.sinks.ledger import file_ledger, new_load_id
+from wharfinger.session import cached, checkpoint, run_together
+from wharfinger.sinks.ledger import Load, file_ledger
 from wharfinger.sinks.warehouse import Warehouse
-from wharfinger.sources.files import open_files
-from wharfinger.sources.landing import Landing
-from wharfinger.sources.records import feed_rows, file_outcomes, split_records
+from wharfinger.sources.files import FILE_DETAILS, open_files
+from wharfinger.sources.landing import Landing, route
+from wharfinger.sources.records import feed_rows, file_outcomes, keyed_lines, line_chunks
 
 logger = logging.getLogger(__name__)
 
+# The logs in which loads report what they left out.
+REJECTED_FILES = "rejected_files"
+REPEATED_KEYS = "repeated_keys"
+DEDUP_COUNTS = "dedup_counts"
+
 # More new columns than this in one load means broken headers rather than a wider extract.
 MAX_NEW_COLUMNS = 2000
 
@@ -33,8 +38,8 @@ MAX_NEW_COLUMNS = 2000
 class LoadSummary:
     """How many files a load took in and how many it found unreadable, by target."""
 
-    loaded: dict[str, int]
-    rejected: dict[str, int]
+    loaded: dict[str, int] = field(default_factory=dict)
+    rejected: dict[str, int] = field(default_factory=dict)
 
 
 def load_files(
@@ -56,7 +61,10 @@ def load_files(
         lookback: Whether to pass over files older than their feed's lookback.
     """
     with staged_load(warehouse, landing, feeds, run, tokens=tokens, lookback=lookback) as summary:
-        return summary
+        if summary.rejected:
+            logger.warning("batch %s leaves unreadable files pending: %s", run.batch_id, summary.rejected)
+    logger.info("batch %s loaded %s", run.batch_id, summary.loaded or "no files")
+    return summary
 
 
 @contextmanager
@@ -73,27 +81,28 @@ def staged_load(
 
     If the block raises, nothing is logged and readers never see the appended rows.
     """
-    ledger, load_id = file_ledger(warehouse), new_load_id()
-    choose = partial(
-        pending_files, feeds=feeds, ledger=ledger.entries(), run_time=run.at if lookback else None, tokens=tokens
-    )
-    with cached(split_records(open_files(landing.fetch(choose), feeds), feeds).drop("fields")) as records:
-        outcomes = file_outcomes(records)
-        summary = _summarize(outcomes)
-
-        def append(table: str, rows: DataFrame) -> None:
-            ledger.append_raw(table, rows, run, load_id)
-
+    ledger = file_ledger(warehouse)
+    listing = landing.files().drop("size_bytes", "content")
+    # The ledger meets only names. Once their number is known, contents are not shuffled for a short list.
+    with cached(pending_files(listing, feeds, ledger.entries(), run.at if lookback else None, tokens)) as pending:
+        if not pending.count():
+            yield LoadSummary()
+            return
+        # Files are read once, so rows, reports and ledger agree even if a sender replaces one meanwhile.
+        chunks = checkpoint(line_chunks(open_files(route(landing.fetch(pending), feeds), feeds)))
+
+    with cached(file_outcomes(chunks)) as files:
+        load, summary = ledger.begin(run), _summarize(files)
+        readable = files.where("reason IS NULL")
         arrived = [feed for feed in feeds if feed.target in summary.loaded]
-        tables = {feed.raw_table: _raw_rows(records, feed) for feed in arrived} | _reports(records, arrived, summary)
-        run_together(warehouse.spark, (partial(append, table, rows) for table, rows in tables.items()))
+        steps = [partial(_append_records, load, chunks, readable, arrived)]
+        if summary.rejected:
+            rejected = files.where("reason IS NOT NULL").select(*FILE_DETAILS, "reason")
+            steps.append(partial(load.append, REJECTED_FILES, rejected.hint("rebalance")))
+        run_together(warehouse.spark, steps)
         yield summary
         if arrived:
-            loaded = outcomes.where("reason IS NULL").withColumnRenamed("modified_at", "file_last_modified_timestamp")
-            ledger.record(loaded, run, load_id)
-    logger.info("batch %s loaded %s", run.batch_id, summary.loaded or "no files")
-    if summary.rejected:
-        logger.warning("batch %s left unreadable files pending: %s", run.batch_id, summary.rejected)
+            load.commit(readable.withColumnRenamed("modified_at", "file_last_modified_timestamp"))
 
 
 def read_raw(warehouse: Warehouse, feed: Feed) -> DataFrame:
@@ -103,34 +112,34 @@ def read_raw(warehouse: Warehouse, feed: Feed) -> DataFrame:
     return ledger.read_raw(feed.raw_table, None if has_own_columns else feed.raw_schema)
 
 
-def _summarize(outcomes: DataFrame) -> LoadSummary:
-    counts = outcomes.groupBy("target", F.col("reason").isNull()).count().collect()
-    return LoadSummary(
-        loaded={target: files for target, readable, files in counts if readable},
-        rejected={target: files for target, readable, files in counts if not readable},
-    )
-
+def new_columns(files: DataFrame, feed: Feed) -> list[str]:
+    """The columns, sorted, that a feed's readable files bring beyond those that it knows."""
+    own = files.where((F.col("target") == feed.target) & F.isnull("reason"))
+    unknown = own.select(F.explode(F.array_except(F.array_compact("names"), text_array(feed.columns))))
+    names = unknown.distinct().take(MAX_NEW_COLUMNS + 1)
+    if len(names) > MAX_NEW_COLUMNS:
+        raise ValueError(f"the {feed.target} files bring over {MAX_NEW_COLUMNS} unknown columns")
+    return sorted(name for (name,) in names)
 
-def _raw_rows(records: DataFrame, feed: Feed) -> DataFrame:
-    rows = feed_rows(records, feed, _new_columns(records, feed) if feed.widens else ())
-    return keep_first_in_file(rows, feed.record_key) if feed.record_key else rows
 
+def _summarize(files: DataFrame) -> LoadSummary:
+    counts = files.groupBy("target", F.isnull("reason")).count().collect()
+    return LoadSummary(
+        loaded={target: count for target, readable, count in counts if readable},
+        rejected={target: count for target, readable, count in counts if not readable},
+    )
 
-def _new_columns(records: DataFrame, feed: Feed) -> list[str]:
-    files = file_outcomes(records).where((F.col("target") == feed.target) & F.col("reason").isNull())
-    names = files.select(F.explode("extra_names")).distinct().take(MAX_NEW_COLUMNS + 1)
-    if len(names) > MAX_NEW_COLUMNS:
-        raise ValueError(f"the pending {feed.target} files bring over {MAX_NEW_COLUMNS} unknown columns")
-    return sorted(name for (name,) in names)
 
+def _append_records(load: Load, chunks: DataFrame, files: DataFrame, feeds: Sequence[Feed]) -> None:
+    """Append each feed's rows. Repeated keys are written first, and then tell which records to drop.
 
-def _reports(records: DataFrame, arrived: Sequence[Feed], summary: LoadSummary) -> dict[str, DataFrame]:
-    reports = {}
-    if summary.rejected:
-        reports["rejected_files"] = file_outcomes(records).where("reason IS NOT NULL").drop("extra_names")
-    if keyed_feeds := [feed for feed in arrived if feed.record_key]:
-        keyed = file_audits.keyed_records(records, keyed_feeds)
-        keyed = keyed.where(F.col("target").isin([feed.target for feed in keyed_feeds]))
-        reports["repeated_keys"] = file_audits.repeated_keys(keyed)
-        reports["dedup_counts"] = file_audits.dedup_counts(keyed)
-    return {table: rows.hint("rebalance") for table, rows in reports.items()}
+    That way only keys are shuffled: the list is usually short, and Spark knows its size from the table.
+    """
+    tables = {feed.raw_table: feed_rows(chunks, feed, new_columns(files, feed) if feed.widens else ()) for feed in feeds}
+    if keyed := [feed for feed in feeds if feed.record_key]:
+        repeats = load.append(REPEATED_KEYS, file_audits.repeated_keys(keyed_lines(chunks, keyed)))
+        for feed in keyed:
+            tables[feed.raw_table] = file_audits.first_records(tables[feed.raw_table], feed, repeats)
+        keyed_files = files.where(F.col("target").isin([feed.target for feed in keyed]))
+        tables[DEDUP_COUNTS] = file_audits.dedup_counts(keyed_files, repeats).hint("rebalance")
+    run_together(chunks.sparkSession, (partial(load.append, table, rows) for table, rows in tables.items()))

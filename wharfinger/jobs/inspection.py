@@ -11,7 +11,7 @@ from wharfinger.plans import file_audits
 from wharfinger.sinks.warehouse import Warehouse
 from wharfinger.sources.files import open_files
 from wharfinger.sources.landing import Landing, route
-from wharfinger.sources.records import split_records
+from wharfinger.sources.records import keyed_lines, line_chunks
 
 
 def opened_files(landing: Landing, feeds: Sequence[Feed]) -> DataFrame:
@@ -19,14 +19,9 @@ def opened_files(landing: Landing, feeds: Sequence[Feed]) -> DataFrame:
     return open_files(route(landing.files(), feeds), feeds)
 
 
-def landed_records(landing: Landing, feeds: Sequence[Feed]) -> DataFrame:
-    """The records of all landed files of ``feeds``."""
-    return split_records(opened_files(landing, feeds), feeds)
-
-
-def extract_records(landing: Landing, feeds: Sequence[Feed] = RECEIVABLES_FEEDS) -> DataFrame:
-    """The records of all readable extracts, with their keys."""
-    return file_audits.keyed_records(landed_records(landing, feeds), feeds)
+def landed_chunks(landing: Landing, feeds: Sequence[Feed]) -> DataFrame:
+    """The lines of all landed files of ``feeds``, in chunks spread over the cluster."""
+    return line_chunks(opened_files(landing, feeds))
 
 
 def validate_files(warehouse: Warehouse, landing: Landing, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
@@ -40,17 +35,18 @@ def validate_files(warehouse: Warehouse, landing: Landing, feeds: Sequence[Feed]
 
 def quarantine_long_records(warehouse: Warehouse, landing: Landing, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
     """Write the over-long records that loads skip to ``skipped_records``, so that they can be mended."""
-    skipping = [feed for feed in feeds if not (feed.layout.sparse or feed.layout.rejects_long_records)]
-    records = file_audits.over_long_records(landed_records(landing, skipping))
-    return warehouse.table("skipped_records").replace(records.hint("rebalance"))
+    skipping = [feed for feed in feeds if feed.layout.skips_long_records]
+    records = file_audits.over_long_records(opened_files(landing, skipping), skipping)
+    return warehouse.table("skipped_records").replace(records)
 
 
-def report_duplicates(warehouse: Warehouse, landing: Landing) -> DataFrame:
+def report_duplicates(warehouse: Warehouse, landing: Landing, feeds: Sequence[Feed] = RECEIVABLES_FEEDS) -> DataFrame:
     """Write the extract records whose key repeats within their file to ``duplicate_records``."""
-    return warehouse.table("duplicate_records").replace(file_audits.duplicate_records(extract_records(landing)))
+    records = file_audits.duplicate_records(keyed_lines(landed_chunks(landing, feeds), feeds), feeds)
+    return warehouse.table("duplicate_records").replace(records.hint("rebalance"))
 
 
-def check_keys(warehouse: Warehouse, landing: Landing) -> DataFrame:
+def check_keys(warehouse: Warehouse, landing: Landing, feeds: Sequence[Feed] = RECEIVABLES_FEEDS) -> DataFrame:
     """Write the extract records with a missing key or a missing or malformed date to ``key_problems``."""
-    problems = file_audits.key_problems(extract_records(landing))
+    problems = file_audits.key_problems(keyed_lines(landed_chunks(landing, feeds), feeds))
     return warehouse.table("key_problems").replace(problems.hint("rebalance"))

@@ -31,11 +31,6 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def keep_first_in_file(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first record of each key within its file. Repeats across files stay."""
-    return first_per_key(rows, [*keys, "source_file"], ["row_idx"])
-
-
 def latest_load(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The most recently loaded copy of each key."""
     return first_per_key(rows, keys, load_order())
@@ -46,19 +41,28 @@ def current_state(rows: DataFrame, key: str, time: str) -> DataFrame:
     return first_per_key(rows, [key], [F.desc_nulls_last(time), *load_order()])
 
 
+def repeats_of(rows: DataFrame, keys: Sequence[str], position: str, *measures: Column) -> DataFrame:
+    """One row per key that repeats: its ``copies``, its ``first_<position>`` and any other ``measures``."""
+    copies, first = F.count("*").alias("copies"), F.min(position).alias(f"first_{position}")
+    return rows.groupBy(*keys).agg(copies, first, *measures).where("copies > 1")
+
+
+def drop_repeats(rows: DataFrame, repeats: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+    """The row with the lowest ``position`` of each key, given the ``repeats_of`` those rows.
+
+    Where repeats are rare this beats ``first_per_key``: the rows are neither sorted nor shuffled.
+    """
+    first = f"first_{position}"
+    matched = lookup(rows, repeats.select(*keys, first), keys)
+    return matched.where(F.isnull(first) | (F.col(first) == F.col(position))).drop(first)
+
+
 def repeated_rows(rows: DataFrame, keys: Sequence[str], position: str, fingerprint: str) -> DataFrame:
     """Every row whose key repeats, with ``copies``, ``kept`` and ``conflicting``.
 
     ``kept`` marks the lowest ``position`` of a group; ``conflicting`` a group whose fingerprints
     differ. Groups are aggregated and joined back, which Spark can split when one group is huge.
     """
-    groups = rows.groupBy(*keys).agg(
-        F.count("*").alias("copies"),
-        F.min(position).alias("_first"),
-        (F.min(fingerprint) != F.max(fingerprint)).alias("conflicting"),
-    )
-    return (
-        lookup(rows, groups.where("copies > 1"), keys, "inner")
-        .withColumn("kept", F.col(position) == F.col("_first"))
-        .drop("_first")
-    )
+    first = f"first_{position}"
+    repeats = repeats_of(rows, keys, position, (F.min(fingerprint) != F.max(fingerprint)).alias("conflicting"))
+    return lookup(rows, repeats, keys, "inner").withColumn("kept", F.col(position) == F.col(first)).drop(first)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -21,3 +23,8 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The qualified paths of the files and folders that match a glob pattern."""
     file_system, path = _resolve(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+
+
+def literal_pattern(path: str) -> str:
+    """A glob pattern that matches only ``path``, whatever brackets or stars it holds."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wharfinger.feeds.spec import Feed, per_feed
-from wharfinger.functions.text import text_array
+from wharfinger.functions.text import null_if_token, text_array
 from wharfinger.functions.times import day_first_time
-from wharfinger.operators.dedup import repeated_rows
+from wharfinger.operators.dedup import drop_repeats, repeated_rows, repeats_of
+from wharfinger.session import checkpoint
 from wharfinger.sources.archives import CELL_BREAK, ROW_BREAK
-from wharfinger.sources.files import record_width, width_limits
+from wharfinger.sources.files import line_widths, width_limits
+from wharfinger.sources.records import split_fields
 
 _RECORD_KEY = ["entity_key", "extraction_date", "file_name", "target"]
 
@@ -20,13 +22,11 @@ _RECORD_KEY = ["entity_key", "extraction_date", "file_name", "target"]
 def validate_files(opened: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Per file, why it is unreadable, or else how many records it has and how many are misshapen."""
     least, most = width_limits(feeds)
-    readable = F.col("reason").isNull()
-    widths = F.when(readable, F.transform("lines", lambda line: record_width(feeds, line)))
-    return opened.withColumn("widths", widths).select(
+    return opened.withColumn("widths", line_widths(feeds)).select(
         "file_id",
         "file_name",
         "target",
-        readable.alias("readable"),
+        F.isnull("reason").alias("readable"),
         "reason",
         F.array_size("widths").cast("long").alias("records"),
         F.array_size(F.filter("widths", lambda width: width < least)).cast("long").alias("short_records"),
@@ -34,10 +34,17 @@ def validate_files(opened: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
-def over_long_records(records: DataFrame) -> DataFrame:
+def over_long_records(opened: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The records that loads skip for having too many fields, with every field as delivered."""
-    return records.where("too_long").select(
-        "feed", "file_name", "row_idx", F.array_size("fields").alias("field_count"), "fields"
+    _, most = width_limits(feeds)
+    measured = F.arrays_zip(F.col("lines").alias("line"), line_widths(feeds).alias("width"))
+    return (
+        opened.withColumn("most_fields", most)
+        .select("feed", "file_name", "target", "most_fields", F.posexplode(measured).alias("place", "record"))
+        .where("record.width > most_fields")
+        .selectExpr("feed", "file_name", "target", "bigint(place + 1) AS row_idx", "record.*")
+        .hint("rebalance")
+        .select("feed", "file_name", "row_idx", F.col("width").alias("field_count"), split_fields(feeds).alias("fields"))
     )
 
 
@@ -85,42 +92,37 @@ def header_drift(opened: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
-def keyed_records(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """The rows of readable extracts, row 0 included, with ``extraction_date`` and ``entity_key``."""
-
-    def key_part(part: int) -> Column:
-        return F.get("values", per_feed(feeds, lambda feed: feed.columns.index(feed.record_key[part])))
-
-    return records.where("reason IS NULL").withColumns({"extraction_date": key_part(0), "entity_key": key_part(1)})
-
+def repeated_keys(keyed: DataFrame) -> DataFrame:
+    """One row per key that repeats within a file of keyed lines, with its ``copies`` and ``first_row_idx``."""
+    return repeats_of(keyed, _RECORD_KEY, "row_idx")
 
-def _key_counts(keyed: DataFrame) -> DataFrame:
-    record = F.when(F.col("row_idx") > 0, F.col("row_idx"))
-    return keyed.groupBy(_RECORD_KEY).agg(F.count(record).alias("copies"), F.min(record).alias("kept_row_idx"))
 
+def first_records(rows: DataFrame, feed: Feed, repeats: DataFrame) -> DataFrame:
+    """A feed's rows without the later records of its ``repeated_keys``. Repeats across files stay."""
+    keys = [*feed.record_key, "source_file"]
+    own = repeats.where(F.col("target") == feed.target)
+    renamed = own.select("extraction_date", "entity_key", "file_name", "first_row_idx").toDF(*keys, "first_row_idx")
+    return drop_repeats(rows, renamed, keys, "row_idx")
 
-def repeated_keys(keyed: DataFrame) -> DataFrame:
-    """One row per key that repeats within a file, with its number of copies and the record kept."""
-    return _key_counts(keyed).where("copies > 1")
 
-
-def dedup_counts(keyed: DataFrame) -> DataFrame:
-    """Per file, the records read, repeated, removed and kept by first-record de-duplication."""
-    return (
-        _key_counts(keyed)
-        .groupBy("file_name", "target")
-        .agg(
-            F.expr("sum(copies) AS initial_rows"),
-            F.expr("sum(if(copies > 1, copies, 0)) AS duplicate_rows"),
-            F.expr("sum(copies) - count(kept_row_idx) AS removed_rows"),
-            F.expr("count(kept_row_idx) AS final_rows"),
-        )
+def dedup_counts(files: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Per readable file, the records read, repeated, removed and kept, given the ``repeated_keys``."""
+    per_file = repeats.groupBy("file_name", "target").agg(F.sum("copies").alias("copies"), F.count("*").alias("keys"))
+    return files.join(per_file, ["file_name", "target"], "left").selectExpr(
+        "file_name",
+        "target",
+        "bigint(records) AS initial_rows",
+        "zeroifnull(copies) AS duplicate_rows",
+        "zeroifnull(copies - keys) AS removed_rows",
+        "records - zeroifnull(copies - keys) AS final_rows",
     )
 
 
-def duplicate_records(keyed: DataFrame) -> DataFrame:
-    """Every record whose key repeats within its file, and whether the copies disagree."""
-    records = keyed.where("row_idx > 0").select(*_RECORD_KEY, "row_idx", F.md5(F.to_json("values")).alias("digest"))
+def duplicate_records(keyed: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Every keyed line whose key repeats within its file, and whether the copies disagree."""
+    values = F.transform(split_fields(feeds), null_if_token)
+    padded = F.zip_with(values, "names", lambda value, _: value)
+    records = checkpoint(keyed.select(*_RECORD_KEY, "row_idx", F.md5(F.to_json(padded)).alias("digest")))
     return repeated_rows(records, _RECORD_KEY, "row_idx", "digest").select(
         "file_name", "row_idx", "target", "extraction_date", "entity_key", "copies", "kept", "conflicting"
     )
@@ -133,6 +135,6 @@ def key_problems(keyed: DataFrame) -> DataFrame:
         F.when(F.col("entity_key").isNull(), "null_key"),
         F.when(date.isNull(), "null_date").when(day_first_time(date).isNull(), "bad_date"),
     )
-    return keyed.where("row_idx > 0").select(
+    return keyed.select(
         "file_name", "row_idx", F.explode(F.array_compact(problems)).alias("problem"), "target", date, "entity_key"
     )

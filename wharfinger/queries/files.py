@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharfinger.feeds import ACTION_FEED, ALL_FEEDS, FEED_A, FEED_B, FEED_C, FEED_D, FEED_E, TRANSACTION_FEED, Feed
+from wharfinger.feeds import ALL_FEEDS, Feed
+from wharfinger.feeds.readership import FEED_A, FEED_B, FEED_C, FEED_D, FEED_E
+from wharfinger.feeds.receivables import ACTION_FEED, RECEIVABLES_FEEDS, TRANSACTION_FEED
 from wharfinger.jobs import inspection
 from wharfinger.jobs.file_load import load_files, read_raw
 from wharfinger.jobs.repair import remove_unlogged
@@ -13,9 +15,11 @@ from wharfinger.plans import file_audits, load_audits
 from wharfinger.plans.pending import load_plan
 from wharfinger.queries.common import FILES_RUN_TIME, fold_item_details, trial_warehouse
 from wharfinger.run import Run
+from wharfinger.session import checkpoint
 from wharfinger.sinks.warehouse import PROD
 from wharfinger.sources.files import file_texts
 from wharfinger.sources.landing import route
+from wharfinger.sources.records import file_outcomes, keyed_lines
 from wharfinger.sources.tables import TableFolder
 
 
@@ -100,7 +104,9 @@ def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each extract file, the records read, repeated, removed and kept."""
-    return file_audits.dedup_counts(inspection.extract_records(TableFolder(spark, data_dir).landing()))
+    chunks = checkpoint(inspection.landed_chunks(TableFolder(spark, data_dir).landing(), RECEIVABLES_FEEDS))
+    repeats = file_audits.repeated_keys(keyed_lines(chunks, RECEIVABLES_FEEDS))
+    return file_audits.dedup_counts(file_outcomes(chunks).where("reason IS NULL"), repeats)
 
 
 def extract_key_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ LOAD_STAMP = "last_updated_datetime"
 
 # Together these identify a raw row and give its place in load order.
 LINEAGE = (LOAD_STAMP, "source_file", "row_idx")
+LOAD_COLUMNS = (*LINEAGE, "batch_id")
 
 _TEXT = StringType()
 

@@ -21,16 +21,16 @@ from wharfinger.sinks.tables import Write
 from wharfinger.sinks.warehouse import Warehouse
 
 
-def new_load_id() -> str:
-    """An id for one attempt at a load. It is not the batch id, which a retry may use again."""
-    return uuid.uuid4().hex
-
-
 def not_yet_logged(candidates: DataFrame, entries: DataFrame, key: Sequence[str]) -> DataFrame:
     """The candidates whose key has no ledger entry."""
     return candidates.join(entries.select(*key), list(key), "left_anti")
 
 
+def stamped(rows: DataFrame, run: Run) -> DataFrame:
+    """``rows`` with the load stamp and batch id of ``run``."""
+    return rows.withColumns({schemas.LOAD_STAMP: F.lit(run.load_stamp), "batch_id": F.lit(run.batch_id)})
+
+
 @dataclass(frozen=True)
 class Ledger:
     """What one environment has loaded, and the raw rows that those loads brought."""
@@ -44,16 +44,9 @@ class Ledger:
         """This environment's entries. An inherited ledger may hold those of others too."""
         return self.warehouse.read_log(self.name, self.schema).where(F.col("env") == self.warehouse.env)
 
-    def append_raw(self, table: str, rows: DataFrame, run: Run, load_id: str) -> None:
-        """Add stamped rows to a raw table. They stay hidden until ``record`` is called."""
-        stamps = {schemas.LOAD_STAMP: F.lit(run.load_stamp), "batch_id": F.lit(run.batch_id)}
-        self.warehouse.log(table).append(rows.withColumns(stamps), load_id)
-
-    def record(self, loaded: DataFrame, run: Run, load_id: str) -> None:
-        """Log one entry per row of ``loaded``, which makes the load's raw rows visible."""
-        stamps = {"env": self.warehouse.env, "batch_id": run.batch_id, self.run_time_column: run.at}
-        entries = loaded.withColumns({name: F.lit(value) for name, value in stamps.items()})
-        self.warehouse.log(self.name).append(entries.select(self.schema.names).hint("rebalance"), load_id)
+    def begin(self, run: Run) -> Load:
+        """Start a load. Its id is not the batch id, which a retry may use again."""
+        return Load(self, run, uuid.uuid4().hex)
 
     def loads(self, table: str) -> list[Write]:
         """The logged loads of a raw table, oldest first."""
@@ -65,6 +58,27 @@ class Ledger:
         return self.warehouse.read_log(table, schema, self.loads(table))
 
 
+@dataclass(frozen=True)
+class Load:
+    """One attempt at loading: at most one append to each table, and then one commit."""
+
+    ledger: Ledger
+    run: Run
+    load_id: str
+
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add stamped rows to a table and return them as stored. Raw rows stay hidden until ``commit``."""
+        return self.ledger.warehouse.log(table).append(stamped(rows, self.run), self.load_id)
+
+    def commit(self, loaded: DataFrame) -> DataFrame:
+        """Log one entry per row of ``loaded``, which makes the appended rows visible; return the entries."""
+        ledger, run = self.ledger, self.run
+        stamps = {"env": ledger.warehouse.env, "batch_id": run.batch_id, ledger.run_time_column: run.at}
+        entries = loaded.withColumns({name: F.lit(value) for name, value in stamps.items()})
+        log = ledger.warehouse.log(ledger.name)
+        return log.append(entries.select(ledger.schema.names).hint("rebalance"), self.load_id)
+
+
 def file_ledger(warehouse: Warehouse) -> Ledger:
     """The ledger of loaded files. A corrected file under a logged name is not loaded again."""
     return Ledger(warehouse, "file_ledger", schemas.FILE_LEDGER, "current_time_utc")

@@ -87,10 +87,10 @@ class ReplacedTable(_Table):
 class AppendedTable(_Table):
     """A table that only grows. Readers get all finished writes."""
 
-    def append(self, rows: DataFrame, tag: str) -> None:
-        """Add ``rows``, unless a write with this tag has finished: repeating a step is harmless."""
-        if not self._glob(f"[0-9]*-{tag}/_SUCCESS"):
-            self._write(rows, tag)
+    def append(self, rows: DataFrame, tag: str) -> DataFrame:
+        """Add ``rows`` and return them as stored. A tag is written once, so repeating a step is harmless."""
+        done = [write.path for write in self.writes() if write.tag == tag]
+        return self._read(done or [self._write(rows, tag)], rows.schema)
 
     def read(self, schema: StructType | None = None, writes: Sequence[Write] | None = None) -> DataFrame:
         """All rows, or those of some writes. Without a schema, the writes' columns are merged."""

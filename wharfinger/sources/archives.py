@@ -11,10 +11,10 @@ import io
 import posixpath
 import re
 import warnings
-import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime, timedelta
-from xml.etree import ElementTree
+from xml.etree.ElementTree import Element, fromstring, iterparse
+from zipfile import ZipFile
 
 import pyarrow as pa
 
@@ -30,37 +30,6 @@ _MAX_SHEET_COLUMNS = 1 << 14
 _OUTPUT_BATCH_CHARS = 16 << 20
 
 
-def first_member_text(content: bytes) -> str:
-    """An archive's first member: Latin-1 text whose backslash escapes are decoded."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive, warnings.catch_warnings():
-        warnings.simplefilter("ignore", DeprecationWarning)
-        text = archive.read(archive.infolist()[0]).decode("unicode_escape")
-    return text.encode("utf-16", "surrogatepass").decode("utf-16")
-
-
-def first_sheet_text(content: bytes) -> str:
-    """A workbook's first worksheet, its gaps kept, divided by ``CELL_BREAK`` and ``ROW_BREAK``."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
-        parts = _first_parts(archive, book)
-        strings = [_string(item) for item in _elements(archive, parts.get("sharedStrings"), "si")]
-        date_styles = _date_styles(archive, parts.get("styles"))
-        from_1904 = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
-        day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
-
-        lines = {}
-        number = 0
-        for row in _elements(archive, parts["worksheet"], "row"):
-            number = int(row.get("r", number + 1))
-            cells = {}
-            column = 0
-            for cell in row:
-                column = _column_number(cell.get("r", "")) or column + 1
-                cells[column] = _cell_text(cell, strings, date_styles, day_zero)
-            lines[number] = _join(cells, CELL_BREAK, _MAX_SHEET_COLUMNS)
-    return _join(lines, ROW_BREAK, _MAX_SHEET_ROWS)
-
-
 def unpack_batches(
     batches: Iterator[pa.RecordBatch], unpackers: Mapping[str, Callable[[bytes], str]]
 ) -> Iterator[pa.RecordBatch]:
@@ -83,6 +52,32 @@ def unpack_batches(
                 texts, damages, size = [], [], 0
 
 
+def first_member_text(content: bytes) -> str:
+    """An archive's first member: Latin-1 text whose backslash escapes are decoded."""
+    with ZipFile(io.BytesIO(content)) as archive, warnings.catch_warnings():
+        warnings.simplefilter("ignore", DeprecationWarning)
+        text = archive.read(archive.infolist()[0]).decode("unicode_escape")
+    # Joins characters that were escaped as two surrogates, and fails on a lone one.
+    return text.encode("utf-16", "surrogatepass").decode("utf-16")
+
+
+def first_sheet_text(content: bytes) -> str:
+    """A workbook's first worksheet, its gaps kept, divided by ``CELL_BREAK`` and ``ROW_BREAK``."""
+    with ZipFile(io.BytesIO(content)) as archive:
+        book = fromstring(archive.read("xl/workbook.xml"))
+        parts = _first_parts(archive, book)
+        cell_text = _cell_reader(archive, book, parts)
+        lines, number = {}, 0
+        for row in _elements(archive, parts["worksheet"], _tag(book, "row")):
+            cells, column = {}, 0
+            for cell in row:
+                column = _column_number(cell.get("r", "")) or column + 1
+                cells[column] = cell_text(cell)
+            number = int(row.get("r", number + 1))
+            lines[number] = _join(cells, CELL_BREAK, _MAX_SHEET_COLUMNS)
+    return _join(lines, ROW_BREAK, _MAX_SHEET_ROWS)
+
+
 def _unpack(unpacker: Callable[[bytes], str], content: bytes | None) -> tuple[str | None, str | None]:
     if not content:
         return None, "the file has no bytes"
@@ -95,9 +90,9 @@ def _unpack(unpacker: Callable[[bytes], str], content: bytes | None) -> tuple[st
         return None, f"cannot be unpacked: {type(error).__name__}: {error}"
 
 
-def _first_parts(archive: zipfile.ZipFile, book: ElementTree.Element) -> dict[str, str]:
+def _first_parts(archive: ZipFile, book: Element) -> dict[str, str]:
     """The path of the first part of each kind; sheets count in the order of their tabs."""
-    links = {link.get("Id"): link for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship")}
+    links = {link.get("Id"): link for link in fromstring(archive.read("xl/_rels/workbook.xml.rels"))}
     tabs = [value for tab in book.iterfind("{*}sheets/*") for key, value in tab.items() if key.endswith("}id")]
     parts = {}
     for link in [*(links[tab] for tab in tabs), *links.values()]:
@@ -106,23 +101,46 @@ def _first_parts(archive: zipfile.ZipFile, book: ElementTree.Element) -> dict[st
     return parts
 
 
-def _elements(archive: zipfile.ZipFile, path: str | None, name: str) -> Iterator[ElementTree.Element]:
-    """Stream the elements of one name from an optional part, freeing each after use."""
+def _cell_reader(archive: ZipFile, book: Element, parts: Mapping[str, str]) -> Callable[[Element], str]:
+    """The function that gives a cell's text, by this workbook's shared strings and styles."""
+    value_tag, inline_tag, text_tag, hint_tag = (_tag(book, name) for name in ("v", "is", "t", "rPh"))
+
+    def string(item: Element) -> str:
+        return "".join([text.text or "" for run in item if run.tag != hint_tag for text in run.iter(text_tag)])
+
+    shared = [string(item) for item in _elements(archive, parts.get("sharedStrings"), _tag(book, "si"))]
+    date_styles = _date_styles(fromstring(archive.read(parts["styles"]))) if "styles" in parts else ()
+    from_1904 = any(setting.get("date1904") in ("1", "true") for setting in book.iterfind("{*}workbookPr"))
+
+    def cell_text(cell: Element) -> str:
+        kind = cell.get("t", "n")
+        if kind == "inlineStr":
+            return "".join(map(string, cell.findall(inline_tag)))
+        value = cell.findtext(value_tag, "")
+        if value and kind == "s":
+            return shared[int(value)]
+        return _serial_text(value, from_1904) if kind == "n" and cell.get("s", "0") in date_styles else value
+
+    return cell_text
+
+
+def _tag(book: Element, name: str) -> str:
+    return book.tag.removesuffix("workbook") + name
+
+
+def _elements(archive: ZipFile, path: str | None, tag: str) -> Iterator[Element]:
+    """Stream the elements of one tag from an optional part, freeing each after use."""
     if path is None:
         return
-    suffix = "}" + name
     with archive.open(path) as part:
-        for _, element in ElementTree.iterparse(part):
-            if element.tag.endswith(suffix):
+        for _, element in iterparse(part):
+            if element.tag == tag:
                 yield element
                 element.clear()
 
 
-def _date_styles(archive: zipfile.ZipFile, path: str | None) -> set[str]:
+def _date_styles(styles: Element) -> set[str]:
     """The numbers of the cell styles that show a number as a date."""
-    if path is None:
-        return set()
-    styles = ElementTree.fromstring(archive.read(path))
     is_date = dict.fromkeys(_DATE_FORMAT_IDS, True)
     for custom in styles.iterfind("{*}numFmts/*"):
         codes = re.sub(r'"[^"]*"|\[[^]]*]|[\\_*].', "", custom.get("formatCode"))
@@ -131,29 +149,9 @@ def _date_styles(archive: zipfile.ZipFile, path: str | None) -> set[str]:
     return {str(number) for number, format_id in enumerate(formats) if is_date.get(format_id)}
 
 
-def _string(item: ElementTree.Element) -> str:
-    """The text of a plain or rich string, without phonetic hints."""
-    if item.tag.endswith("}t"):
-        return item.text or ""
-    return "".join([_string(child) for child in item if child.tag.endswith(("}t", "}r"))])
-
-
-def _cell_text(cell: ElementTree.Element, strings: list[str], date_styles: set[str], day_zero: datetime) -> str:
-    kind = cell.get("t", "n")
-    for child in cell:
-        if child.tag.endswith("}is"):
-            return _string(child)
-        if child.tag.endswith("}v") and child.text:
-            if kind == "s":
-                return strings[int(child.text)]
-            if kind == "n" and cell.get("s", "0") in date_styles:
-                return _serial_text(child.text, day_zero)
-            return child.text
-    return ""
-
-
-def _serial_text(serial: str, day_zero: datetime) -> str:
-    """A day count as ``yyyy-MM-dd HH:mm:ss``; a number that is no possible date stays as it is."""
+def _serial_text(serial: str, from_1904: bool) -> str:
+    """A day count as ``yyyy-MM-dd HH:mm:ss``; a value that is no possible date stays as it is."""
+    day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
     try:
         return str(day_zero + timedelta(seconds=(float(serial) * 86400 + 0.5) // 1))
     except (OverflowError, ValueError):
@@ -169,8 +167,8 @@ def _column_number(address: str) -> int:
 
 
 def _join(texts: dict[int, str], separator: str, limit: int) -> str:
-    """Texts by their place from 1, with empty text in the gaps."""
-    last = max((place for place, text in texts.items() if text), default=0)
+    """Texts by their place from 1, with empty text in the gaps and none at the end."""
+    last = max(texts, default=0)
     if last > limit:
         raise ValueError("a cell lies outside the largest possible worksheet")
-    return separator.join([texts.get(place, "") for place in range(1, last + 1)])
+    return separator.join([texts.get(place, "") for place in range(1, last + 1)]).rstrip(separator)

@@ -17,38 +17,44 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 
 @dataclass(frozen=True)
 class Dialect:
-    """How text divides into fields.
+    """How text divides into records and fields.
 
     With ``quoted``, a field that opens with ``"`` may hold separators, line breaks and ``""``, and a
-    quote anywhere else is plain text. Without it every quote is, and ``line_break`` ends a record.
+    quote anywhere else is plain text. Without it every quote is. Records end at LF or CRLF, or in
+    unquoted text at another ``line_break``.
     """
 
     separator: str
     quoted: bool = True
-    line_break: str = r"\r?\n"
+    line_break: str = "\n"
 
     @property
-    def _separator(self) -> str:
+    def _escaped(self) -> str:
         return rf"\{self.separator}"
 
     def lines(self, text: Column) -> Column:
         """The non-empty records of a file, each still one text."""
-        if not self.quoted:
-            return F.array_remove(F.split(text, self.line_break), "")
-        field = rf'(?:"{_INSIDE_QUOTES}"?)?+(?:[^{self._separator}\r\n]++|\r(?!\n))*+'
-        record = rf"(?!\r?\n|\z){field}(?:{self._separator}{field})*+"
-        return F.regexp_extract_all(text, F.lit(record), 0)
+        if self.quoted:
+            field = rf'(?:"{_INSIDE_QUOTES}"?)?+(?:[^{self._escaped}\r\n]++|\r(?!\n))*+'
+            record = rf"(?!\r?\n|\z){field}(?:{self._escaped}{field})*+"
+            return F.regexp_extract_all(text, F.lit(record), 0)
+        if self.line_break == "\n":
+            text = F.replace(text, F.lit("\r\n"), F.lit("\n"))
+        return F.array_remove(F.split(text, self.line_break), "")
 
     def ends_inside_quotes(self, line: Column) -> Column:
         """Whether a quoted field is never closed. It swallows the file's rest, so test the last line."""
         if not self.quoted:
             return F.lit(False)
-        closed = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^{self._separator}]*+{self._separator}'
+        closed = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^{self._escaped}]*+{self._escaped}'
         return line.rlike(rf'^(?:{closed})*+"{_INSIDE_QUOTES}\z')
 
-    def fields(self, line: Column) -> Column:
-        """A record's fields, without enclosing quotes and with doubled quotes made single."""
-        plain = F.split(line, self._separator)
+    def fields(self, line: Column, leading: Column | None = None) -> Column:
+        """A record's fields, without enclosing quotes and with doubled quotes made single.
+
+        Given a number of ``leading`` fields, the rest of the record may be left in one piece.
+        """
+        plain = F.split(line, self._escaped, -1 if leading is None else leading + 1)
         if not self.quoted:
             return plain
         return F.when(line.contains('"'), F.transform(self._raw_fields(line), _unquote)).otherwise(plain)
@@ -61,7 +67,7 @@ class Dialect:
         return F.when(line.contains('"'), F.array_size(self._raw_fields(line))).otherwise(plain)
 
     def _raw_fields(self, line: Column) -> Column:
-        field = rf'((?:"{_INSIDE_QUOTES}")?+[^{self._separator}]*+){self._separator}'
+        field = rf'((?:"{_INSIDE_QUOTES}")?+[^{self._escaped}]*+){self._escaped}'
         return F.regexp_extract_all(F.concat(line, F.lit(self.separator)), F.lit(field), 1)
 
 

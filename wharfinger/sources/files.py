@@ -1,13 +1,13 @@
 """Opening delivered files: bytes to text, text to lines, and a verdict on each file.
 
 Everything that concerns a file as a whole, such as finding its header or rejecting it for one bad
-record, is worked out where its bytes already are. That takes no shuffle and no join, and one
-file's damage cannot touch another.
+record, is worked out where its bytes already are. That takes no join, and one file's damage cannot
+touch another. The far larger work on single records is left to ``records``, which spreads it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark import cloudpickle
@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from wharfinger.feeds.spec import Feed, per_feed
 from wharfinger.functions.text import column_name, text_array
+from wharfinger.operators.projection import select_once
 from wharfinger.sources import archives
 from wharfinger.sources.delimited import Dialect
 
@@ -25,34 +26,36 @@ cloudpickle.register_pickle_by_value(archives)
 
 FILE_DETAILS = ("file_id", "feed", "folder_name", "file_name", "modified_at", "target")
 
-_BOM = "\N{BYTE ORDER MARK}"
+_TEXT_DAMAGE = """CASE
+    WHEN coalesce(length(content), 0) = 0 THEN 'the file has no bytes'
+    WHEN NOT is_valid_utf8(string(content)) THEN 'the text is not valid UTF-8'
+END"""
+
+# The three bytes are UTF-8's byte order mark.
+_TEXT = "string(if(startswith(content, X'EFBBBF'), substring(content, 4), content))"
 
 
 def file_texts(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """``FILE_DETAILS`` of routed files, with either their ``text`` or the ``damage`` that hides it."""
     files = files.select(*FILE_DETAILS, "content")
-    unpackers = {feed.target: feed.layout.unpack for feed in feeds if feed.layout.unpack}
-    plain = [feed for feed in feeds if feed.target not in unpackers]
-    packed = [feed for feed in feeds if feed.target in unpackers]
+    plain = [feed for feed in feeds if not feed.layout.unpack]
+    packed = [feed for feed in feeds if feed.layout.unpack]
     texts = []
     if plain:
         texts.append(_decode(_files_of(files, plain)))
     if packed:
-        texts.append(_unpack(_files_of(files, packed), unpackers))
+        texts.append(_unpack(_files_of(files, packed), packed))
     return reduce(DataFrame.union, texts)
 
 
 def open_files(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """One row per routed file, with ``FILE_DETAILS`` and these columns:
 
+    * ``reason``: why the file is unreadable, or null.
     * ``headings``: the header's own fields.
     * ``names``: the column name at each position, null where a column is dropped.
-    * ``lines``: the records below the header, not yet split.
-    * ``reason``: why the file is unreadable, or null.
+    * ``lines``: the records below the header, not yet split; null if the file is unreadable.
     """
-    def by_dialect(build):
-        return per_feed(feeds, lambda feed: feed.layout.dialect, build)
-
     lines, header = F.col("lines"), F.col("header")
     header_number = per_feed(
         feeds,
@@ -64,26 +67,33 @@ def open_files(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         lambda f: (f.layout.fixed_names, f.layout.names_by_position, f.layout.dots_to_underscores, f.layout.sparse),
         lambda setting: _column_names(F.col("headings"), *setting),
     )
-    return (
+    header_line, last_line = F.get(lines, header - 1), F.try_element_at(lines, F.lit(-1))
+    judged = (
         file_texts(files, feeds)
-        .withColumn("lines", by_dialect(lambda dialect: dialect.lines(F.col("text"))))
+        .withColumn("lines", per_dialect(feeds, lambda dialect: dialect.lines(F.col("text"))))
         .withColumn("header", header_number)
-        .select(
-            *FILE_DETAILS,
-            "damage",
-            "header",
-            by_dialect(lambda dialect: dialect.ends_inside_quotes(F.try_element_at(lines, F.lit(-1)))).alias("unclosed"),
-            by_dialect(lambda dialect: dialect.fields(F.get(lines, header - 1))).alias("headings"),
-            F.slice(lines, header + 1, F.array_size(lines)).alias("lines"),
+        .withColumns(
+            {
+                "unclosed": per_dialect(feeds, lambda dialect: dialect.ends_inside_quotes(last_line)),
+                "headings": per_dialect(feeds, lambda dialect: dialect.fields(header_line)),
+                "lines": F.slice(lines, header + 1, F.array_size(lines)),
+            }
         )
         .withColumn("names", names)
-        .select(*FILE_DETAILS, "headings", "names", "lines", _reason(feeds).alias("reason"))
+        .withColumn("reason", _reason(feeds))
     )
+    readable_lines = F.expr("if(reason IS NULL, lines, NULL) AS lines")
+    return select_once(judged, FILE_DETAILS, "reason", "headings", "names", readable_lines)
 
 
-def record_width(feeds: Sequence[Feed], line: Column) -> Column:
-    """The number of fields in one of an opened file's lines."""
-    return per_feed(feeds, lambda feed: feed.layout.dialect, lambda dialect: dialect.width(line))
+def per_dialect(feeds: Sequence[Feed], build: Callable[[Dialect], Column]) -> Column:
+    """The expression built from the dialect of each row's own feed."""
+    return per_feed(feeds, lambda feed: feed.layout.dialect, build)
+
+
+def line_widths(feeds: Sequence[Feed]) -> Column:
+    """The number of fields in each of an opened file's ``lines``."""
+    return per_dialect(feeds, lambda dialect: F.transform("lines", dialect.width))
 
 
 def width_limits(feeds: Sequence[Feed]) -> tuple[Column, Column]:
@@ -98,24 +108,16 @@ def _files_of(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 
 def _decode(files: DataFrame) -> DataFrame:
-    text = F.col("content").cast("string")
-    damage = (
-        F.when(F.coalesce(F.length("content"), F.lit(0)) == 0, "the file has no bytes")
-        .when(~F.is_valid_utf8(text), "the text is not valid UTF-8")
-    )
-    without_bom = F.when(text.startswith(_BOM), F.substr(text, F.lit(2))).otherwise(text)
-    return files.withColumn("damage", damage).select(
-        *FILE_DETAILS, F.when(F.col("damage").isNull(), without_bom).alias("text"), "damage"
-    )
+    checked = files.withColumn("damage", F.expr(_TEXT_DAMAGE))
+    return checked.selectExpr(*FILE_DETAILS, f"if(damage IS NULL, {_TEXT}, NULL) AS text", "damage")
 
 
-def _unpack(files: DataFrame, unpackers: Mapping) -> DataFrame:
+def _unpack(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     added = [StructField("text", StringType()), StructField("damage", StringType())]
-    schema = StructType(files.drop("content").schema.fields + added)
-    # Unpacking costs far more per byte than scanning, so every core should get its share of files.
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    spread = files.repartition(cores, "file_id")
-    return spread.mapInArrow(partial(archives.unpack_batches, unpackers=unpackers), schema)
+    schema = StructType([files.schema[name] for name in FILE_DETAILS] + added)
+    unpack = partial(archives.unpack_batches, unpackers={feed.target: feed.layout.unpack for feed in feeds})
+    # Unpacking costs far more per byte than moving, and the archives may all lie in a few splits.
+    return files.hint("rebalance", "file_id").mapInArrow(unpack, schema)
 
 
 def _header_number(lines: Column, dialect: Dialect, markers: Sequence[str], headerless: bool) -> Column:
@@ -125,8 +127,7 @@ def _header_number(lines: Column, dialect: Dialect, markers: Sequence[str], head
     if not markers:
         return F.when(F.array_size(lines) > 0, 1)
     first_fields = F.transform(lines, lambda line: F.substring_index(line, dialect.separator, 1))
-    places = [F.nullif(F.array_position(first_fields, marker), F.lit(0)) for marker in markers]
-    return F.coalesce(*places).cast("int")
+    return F.coalesce(*(F.nullifzero(F.array_position(first_fields, marker)) for marker in markers)).cast("int")
 
 
 def _column_names(
@@ -145,15 +146,15 @@ def _column_names(
 
 def _reason(feeds: Sequence[Feed]) -> Column:
     names = F.array_compact("names")
-    required = per_feed(feeds, lambda feed: feed.layout.required, text_array)
-    lacking = F.array_except(required, "names")
-    _, most = width_limits(feeds)
-    too_long = F.exists("lines", lambda line: record_width(feeds, line) > most)
-    return (
-        F.when(F.col("damage").isNotNull(), F.col("damage"))
-        .when(F.col("unclosed"), "a quoted field is never closed")
-        .when(F.col("header").isNull(), "there is no header row")
+    lacking = F.array_except(per_feed(feeds, lambda feed: feed.layout.required, text_array), "names")
+    reason = (
+        F.when(F.col("unclosed"), "a quoted field is never closed")
+        .when(F.isnull("header"), "there is no header row")
         .when(F.array_size(F.array_distinct(names)) < F.array_size(names), "a column name comes twice")
         .when(F.array_size(lacking) > 0, F.concat(F.lit("the header lacks "), F.array_join(lacking, " and ")))
-        .when(per_feed(feeds, lambda feed: feed.layout.rejects_long_records) & too_long, "a record has too many fields")
     )
+    if strict := [feed for feed in feeds if feed.layout.rejects_long_records]:
+        is_strict = F.col("target").isin([feed.target for feed in strict])
+        too_long = F.array_max(line_widths(strict)) > width_limits(strict)[1]
+        reason = reason.when(is_strict & too_long, "a record has too many fields")
+    return F.coalesce("damage", reason)

@@ -6,34 +6,24 @@ Either way a file is a row of ``file_id``, ``feed`` (its landing area), ``folder
 
 from __future__ import annotations
 
-import re
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from wharfinger.feeds.spec import Feed
 from wharfinger.functions import times
-from wharfinger.paths import qualified_path
+from wharfinger.paths import literal_pattern, qualified_path
 
 # How each area's server lists modification times; the others use ISO instants.
 LISTING_TIMES = {"a": times.epoch_listing_time, "b": times.epoch_listing_time, "d": times.ftp_listing_time}
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
-Choice = Callable[[DataFrame], DataFrame]
-
-
-class Landing(Protocol):
-    def files(self) -> DataFrame:
-        """Every landed file. Contents are read only if a query uses them."""
-
-    def fetch(self, choose: Choice) -> DataFrame:
-        """The files that ``choose`` keeps by their details, reading no more content than needed."""
-
 
 def route(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The files that belong to one of ``feeds``, with that feed's name as ``target``."""
@@ -47,8 +37,20 @@ def target_of(feeds: Sequence[Feed]) -> Column:
     return F.coalesce(*(F.when((area == feed.area) & feed.names.accepts(name), feed.target) for feed in feeds))
 
 
+class Landing(ABC):
+    """Where files arrive."""
+
+    @abstractmethod
+    def files(self) -> DataFrame:
+        """Every landed file. Contents are read only if a query uses them."""
+
+    def fetch(self, chosen: DataFrame) -> DataFrame:
+        """The files that ``chosen`` lists by ``file_id``, ``folder_name`` and ``file_name``."""
+        return self.files().join(chosen.select("file_id"), "file_id", "left_semi")
+
+
 @dataclass(frozen=True)
-class LandingTable:
+class LandingTable(Landing):
     """Files that a transfer job has copied into a table, static or streaming, with listed times."""
 
     entries: DataFrame
@@ -68,12 +70,9 @@ class LandingTable:
             "content",
         )
 
-    def fetch(self, choose: Choice) -> DataFrame:
-        return choose(self.files())
-
 
 @dataclass(frozen=True)
-class LandingFolders:
+class LandingFolders(Landing):
     """One folder per landing area, on any file system that Hadoop can reach.
 
     A file's name is its path below the folder. Like every Spark file source, this one does not see
@@ -84,25 +83,21 @@ class LandingFolders:
     folders: Mapping[str, str]
 
     def files(self) -> DataFrame:
-        return self._union(lambda folder: self._reader(self.spark.read).load(folder))
+        return self._scan(lambda folder: _binary_files(self.spark.read).load(folder))
 
     def stream(self) -> DataFrame:
-        """The files as a stream, each once."""
-        return self._union(lambda folder: self._reader(self.spark.readStream).load(folder))
+        """The files as a stream, each once, even one that arrives with an old modification time."""
+        return self._scan(lambda folder: _binary_files(self.spark.readStream).load(folder, maxFileAge="36500d"))
 
-    def fetch(self, choose: Choice) -> DataFrame:
-        # Only paths are collected, and fewer than Spark's own listing of the folders already holds.
+    def fetch(self, chosen: DataFrame) -> DataFrame:
+        """Only the chosen files are opened. Their paths are fewer than Spark's own listing already holds."""
         paths = {folder: [] for folder in self.folders.values()}
-        for folder, name in choose(self.files()).select("folder_name", "file_name").collect():
-            paths[folder].append(f"{folder}/" + re.sub(r"([\\*?\[\]{}])", r"\\\1", name))
-        return choose(self._union(lambda folder: self._reader(self.spark.read).load(paths[folder])))
-
-    @staticmethod
-    def _reader(reader):
-        return reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
+        for folder, name in chosen.select("folder_name", "file_name").collect():
+            paths[folder].append(f"{folder}/{literal_pattern(name)}")
+        return self._scan(lambda folder: _binary_files(self.spark.read).load(paths[folder]))
 
-    def _union(self, scan: Callable[[str], DataFrame]) -> DataFrame:
-        areas = [self._describe(scan(folder), area, folder) for area, folder in self.folders.items()]
+    def _scan(self, read: Callable[[str], DataFrame]) -> DataFrame:
+        areas = [self._describe(read(folder), area, folder) for area, folder in self.folders.items()]
         return reduce(DataFrame.union, areas)
 
     def _describe(self, scan: DataFrame, area: str, folder: str) -> DataFrame:
@@ -116,3 +111,7 @@ class LandingFolders:
             F.col("length").alias("size_bytes"),
             "content",
         )
+
+
+def _binary_files(reader: DataFrameReader | DataStreamReader) -> DataFrameReader | DataStreamReader:
+    return reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)

@@ -1,7 +1,7 @@
 """From opened files to numbered records, and from records to a feed's columns.
 
-Each file is read by its own header: the position of every wanted column is looked up once per file,
-so one pass handles any mix of reordered, widened and narrowed files.
+Each file is read by its own header: the position of every wanted column is looked up once per
+chunk of lines, so one pass handles any mix of reordered, widened and narrowed files.
 """
 
 from __future__ import annotations
@@ -13,94 +13,96 @@ from pyspark.sql import functions as F
 
 from wharfinger.feeds.spec import Feed, per_feed
 from wharfinger.functions.text import null_if_token, quoted, text_array
-from wharfinger.sources.files import FILE_DETAILS, width_limits
+from wharfinger.operators.projection import select_once
+from wharfinger.schemas import LOAD_COLUMNS
+from wharfinger.sources.files import FILE_DETAILS, per_dialect, width_limits
 
-# Files are dealt out to tasks in runs of this many records, so a huge file occupies many cores.
-_CHUNK_RECORDS = 2000
+# Spark holds at most 2 GiB in one value, so that many chunks keep each to a few tens of megabytes.
+_MOST_CHUNKS = 64
+_LEAST_CHUNK_LINES = 2000
 
 
-def split_records(opened: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """One row per record of the readable files, and one with ``row_idx`` 0 for every file.
+def line_chunks(opened: DataFrame) -> DataFrame:
+    """Opened files cut into chunks of ``lines`` and dealt out to tasks, so a huge file occupies many cores.
 
-    All rows have ``FILE_DETAILS``, the file's ``reason`` and its ``extra_names``, the columns that
-    its feed does not know. Records also have:
-
-    * ``row_idx``: the record's number in its file, from 1.
-    * ``fields``: its fields as delivered.
-    * ``too_long``: whether it has more fields than its feed accepts.
-    * ``values``: the feed's columns and then the extra ones, null where absent or a null token.
+    A chunk has its file's ``FILE_DETAILS``, ``reason``, ``names`` and number of ``records``, and the
+    number of its own ``first_row``. A file without records still has one chunk.
     """
-    names, fields = F.col("names"), F.col("fields")
-    known = per_feed(feeds, lambda feed: feed.columns, text_array)
-    wanted = F.concat(F.col("known"), F.col("extra_names"))
-    files = (
-        opened.withColumn("known", known)
-        .withColumn("extra_names", F.array_except(F.array_compact(names), "known"))
-        .select(
-            *FILE_DETAILS,
-            "reason",
-            "extra_names",
-            F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int")).alias("positions"),
-            width_limits(feeds)[1].alias("most_fields"),
-            F.when(F.col("reason").isNull(), F.col("lines")).otherwise(F.array()).alias("lines"),
-        )
-    )
-    split = per_feed(feeds, lambda feed: feed.layout.dialect, lambda dialect: dialect.fields(F.col("line")))
-    mended = per_feed(
-        feeds,
-        lambda feed: feed.layout.mend,
-        lambda mend: mend(F.transform(fields, null_if_token)) if mend else fields,
-    )
+    size = f"greatest({_LEAST_CHUNK_LINES}, int(ceil(records / {_MOST_CHUNKS})))"
+    chunks = f"""transform(
+        sequence(1, greatest(records, 1), {size}),
+        first_row -> named_struct('first_row', first_row, 'lines', slice(lines, first_row, {size})))"""
     return (
-        _numbered_lines(files)
-        .withColumn("fields", split)
-        .select(
-            *FILE_DETAILS,
-            "reason",
-            "extra_names",
-            "row_idx",
-            "fields",
-            F.coalesce(F.array_size(fields) > F.col("most_fields"), F.lit(False)).alias("too_long"),
-            _pick(mended, F.col("positions")).alias("values"),
-        )
+        opened.withColumn("records", F.array_size("lines"))
+        .selectExpr(*FILE_DETAILS, "reason", "names", "records", f"inline_outer({chunks})")
+        .hint("rebalance", "file_id", "first_row")
     )
 
 
-def file_outcomes(records: DataFrame) -> DataFrame:
-    """The one row that each file has in ``split_records``, whether or not it has any record."""
-    return records.where("row_idx = 0").select(*FILE_DETAILS, "reason", "extra_names")
+def file_outcomes(chunks: DataFrame) -> DataFrame:
+    """One row per file: its ``FILE_DETAILS``, ``reason``, ``names`` and number of ``records``."""
+    return chunks.where("first_row = 1").drop("first_row", "lines")
 
 
-def feed_rows(records: DataFrame, feed: Feed, extra_names: Sequence[str] = ()) -> DataFrame:
-    """A feed's well-formed records: its columns, ``extra_names``, ``source_file`` and ``row_idx``."""
-    kept = records.where((F.col("target") == feed.target) & (F.col("row_idx") > 0) & ~F.col("too_long"))
-    columns = [F.expr(f"get(values, {place}) AS {quoted(name)}") for place, name in enumerate(feed.columns)]
-    extras = [_extra_value(feed, name).alias(name) for name in extra_names]
-    return kept.select(*columns, *extras, F.col("file_name").alias("source_file"), "row_idx")
+def numbered_lines(chunks: DataFrame) -> DataFrame:
+    """One row per record, with its chunk's columns, its ``line`` and its number in the file, ``row_idx``."""
+    shared = [name for name in chunks.columns if name not in ("first_row", "lines")]
+    exploded = chunks.selectExpr(*shared, "first_row", "posexplode(lines) AS (place, line)")
+    return exploded.selectExpr(*shared, "line", "bigint(first_row + place) AS row_idx")
 
 
-def _pick(fields: Column, positions: Column) -> Column:
-    """The fields at ``positions``, with null for a position out of range and for a null token."""
-    # Passing the fields through an outer lambda splits the line once instead of once per position.
-    return F.transform(F.array(fields), lambda split: F.transform(positions, lambda at: null_if_token(F.get(split, at))))[0]
-
+def split_fields(feeds: Sequence[Feed]) -> Column:
+    """The fields of a numbered ``line`` as they were delivered."""
+    return per_dialect(feeds, lambda dialect: dialect.fields(F.col("line")))
 
-def _extra_value(feed: Feed, name: str) -> Column:
-    place = F.array_position("extra_names", name).cast("int")
-    return F.when(place > 0, F.get("values", place + (len(feed.columns) - 1)))
 
+def keyed_lines(chunks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The numbered lines of feeds with a record key, with its parts as ``extraction_date`` and ``entity_key``.
 
-def _numbered_lines(files: DataFrame) -> DataFrame:
-    """One row per ``line`` with its ``row_idx``, after a null line 0, spread evenly over tasks."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    lines, size = F.col("lines"), F.lit(_CHUNK_RECORDS)
-    starts = F.sequence(F.lit(1), F.array_size(lines), size)
-    chunks = F.transform(starts, lambda start: F.slice(lines, start, size))
-    details = [name for name in files.columns if name != "lines"]
-    return (
-        files.withColumn("lines", F.array_prepend(lines, F.lit(None).cast("string")))
-        .select(*details, F.posexplode(chunks).alias("chunk", "lines"))
-        .repartition(cores, "file_id", "chunk")
-        .select(*details, "chunk", F.posexplode(lines).alias("offset", "line"))
-        .withColumn("row_idx", F.col("chunk").cast("long") * size + F.col("offset"))
+    Lines are split only as far as their key reaches.
+    """
+    keyed = chunks.where(F.col("target").isin([feed.target for feed in feeds]))
+    key_positions = per_feed(feeds, lambda feed: feed.record_key, _positions)
+    reach = F.array_max("positions") + 1
+    lines = numbered_lines(keyed.withColumn("positions", key_positions))
+    key = _pick(per_dialect(feeds, lambda dialect: dialect.fields(F.col("line"), reach)))
+    kept = ("file_name", "target", "names", "row_idx", "line")
+    return select_once(lines, kept, key.alias("key")).selectExpr(
+        *kept, "key[0] AS extraction_date", "key[1] AS entity_key"
     )
+
+
+def feed_rows(chunks: DataFrame, feed: Feed, extra_names: Sequence[str] = ()) -> DataFrame:
+    """A feed's records as its columns, then ``extra_names``, ``source_file`` and ``row_idx``.
+
+    Null tokens, absent columns and the missing fields of short records are null. Over-long records
+    are left out. An extra column named like a load column gets the prefix ``delivered_``.
+    """
+    layout = {"positions": _positions([*feed.columns, *extra_names]), "most_fields": width_limits([feed])[1]}
+    lines = numbered_lines(chunks.where(F.col("target") == feed.target).withColumns(layout))
+    if feed.layout.skips_long_records:
+        lines = lines.where(feed.layout.dialect.width(F.col("line")) <= F.col("most_fields"))
+    fields = split_fields([feed])
+    if feed.layout.mend:
+        lines = lines.withColumn("fields", F.transform(fields, null_if_token))
+        fields = feed.layout.mend(F.col("fields"))
+
+    extras = [f"delivered_{name}" if name in LOAD_COLUMNS else name for name in extra_names]
+    columns = [f"get(picked, {place}) AS {quoted(name)}" for place, name in enumerate([*feed.columns, *extras])]
+    picked = select_once(lines, ["file_name", "row_idx"], _pick(fields).alias("picked"))
+    return picked.selectExpr(*columns, "file_name AS source_file", "row_idx")
+
+
+def _positions(wanted: Sequence[str]) -> Column:
+    """Where each wanted column stands among a file's ``names``, from 0; -1 if it is absent."""
+    return F.transform(text_array(wanted), lambda name: (F.array_position("names", name) - 1).cast("int"))
+
+
+def _pick(fields: Column) -> Column:
+    """The fields at a row's ``positions``, with null for a position out of range and for a null token."""
+
+    def pick_from(split: Column) -> Column:
+        return F.transform("positions", lambda position: null_if_token(F.get(split, position)))
+
+    # Passing the fields through an outer lambda splits the line once instead of once per position.
+    return F.transform(F.array(fields), pick_from)[0]
