@@ -5,6 +5,7 @@ from wharfinger.feeds.receivables import ACTION_FEED, KPI_FEED, RECEIVABLES_FEED
 from wharfinger.feeds.spec import Feed
 
 ALL_FEEDS = READERSHIP_FEEDS + RECEIVABLES_FEEDS
+HEADED_FEEDS = tuple(feed for feed in ALL_FEEDS if not feed.layout.fixed_names)
 
 __all__ = [
     "ACTION_FEED",
@@ -14,6 +15,7 @@ __all__ = [
     "FEED_C",
     "FEED_D",
     "FEED_E",
+    "HEADED_FEEDS",
     "KPI_FEED",
     "READERSHIP_FEEDS",
     "RECEIVABLES_FEEDS",

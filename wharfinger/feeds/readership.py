@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from wharfinger.feeds.spec import Feed, Layout, Lookback, NameRule
-from wharfinger.functions.text import strip
 from wharfinger.functions.times import MONTH_NAMES
 from wharfinger.sources import archives
-from wharfinger.sources.delimited import Dialect
+from wharfinger.sources.delimited import Dialect, strip
 
 # The columns that each vendor delivers, in the order of the raw tables.
 _A_COLUMNS = (
@@ -51,13 +47,12 @@ _E_COLUMNS = (
 _SHEET = Dialect(archives.CELL_BREAK, quoted=False, line_break=archives.ROW_BREAK)
 
 
-def mend_split_title(fields: Column) -> Column:
-    """Feed b's fields with a title rejoined that an unquoted pipe split, pushing the category out."""
+def mend_split_title(fields: str) -> str:
+    """SQL for feed b's fields with a title rejoined that an unquoted pipe split, pushing the category out."""
     title = _B_COLUMNS.index("title")
-    left, right, category = (F.get(fields, title + offset) for offset in range(3))
-    joined = F.concat(F.coalesce(strip(left), F.lit("")), F.lit(":"), F.coalesce(right, F.lit("")))
-    mended = F.concat(F.slice(fields, 1, title), F.array(joined, category))
-    return F.when(category.isNotNull(), mended).otherwise(fields)
+    left, right, category = (f"get({fields}, {title + offset})" for offset in range(3))
+    joined = f"array_join(array({strip(left)}, {right}), ':', '')"
+    return f"if({category} IS NULL, {fields}, concat(slice({fields}, 1, {title}), array({joined}, {category})))"
 
 
 FEED_A = Feed(

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
-from typing import TypeVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wharfinger.functions.sql import literal, literals
 from wharfinger.schemas import raw_schema
 from wharfinger.sources.delimited import Dialect
 
-T = TypeVar("T")
-
 
 @dataclass(frozen=True)
 class NameRule:
@@ -27,17 +26,15 @@ class NameRule:
     blocked_suffixes: tuple[str, ...] = ()
     blocked_words: tuple[str, ...] = ()
 
-    def accepts(self, name: Column) -> Column:
-        accepted = name.contains(self.contains)
-        for blocked in (
-            *(name.contains(word) for word in self.without),
-            *(name == exact for exact in self.blocked_names),
-            *(name.endswith(suffix) for suffix in self.blocked_suffixes),
-        ):
-            accepted &= ~blocked
-        if self.blocked_words:
-            accepted &= ~name.rlike("(?i)" + "|".join(rf"\Q{word}\E" for word in self.blocked_words))
-        return accepted
+    def accepts(self, name: str) -> str:
+        """SQL for whether ``name`` passes."""
+        blocked = [
+            *(f"contains({name}, {literal(word)})" for word in self.without),
+            *(f"{name} = {literal(exact)}" for exact in self.blocked_names),
+            *(f"endswith({name}, {literal(suffix)})" for suffix in self.blocked_suffixes),
+            *(f"contains(lower({name}), {literal(word.lower())})" for word in self.blocked_words),
+        ]
+        return " AND NOT ".join([f"contains({name}, {literal(self.contains)})", *blocked])
 
 
 @dataclass(frozen=True)
@@ -47,9 +44,10 @@ class Lookback:
     days: int
     inclusive: bool = False
 
-    def covers(self, modified_at: Column, run_time: datetime) -> Column:
-        cut_off = F.lit(run_time.astimezone(UTC) - timedelta(days=self.days))
-        return modified_at >= cut_off if self.inclusive else modified_at > cut_off
+    def covers(self, modified_at: str, run_time: datetime) -> str:
+        """SQL for whether ``modified_at`` is recent enough for a run."""
+        cut_off = run_time.astimezone(UTC) - timedelta(days=self.days)
+        return f"{modified_at} {'>=' if self.inclusive else '>'} TIMESTAMP_LTZ '{cut_off.isoformat()}'"
 
 
 @dataclass(frozen=True)
@@ -67,7 +65,7 @@ class Layout:
         required: Columns without which a file is unreadable.
         sparse: Whether records are sheet rows, which are never too short or too long.
         spare_fields: How many fields more than its header a record may have.
-        mend: Rewrites a record's fields, null tokens already null, before they become columns.
+        mend: Gives the SQL that repairs a record's fields, once null tokens are null.
         rejects_long_records: Whether an over-long record makes the file unreadable. Otherwise only
             that record is skipped.
     """
@@ -81,7 +79,7 @@ class Layout:
     required: tuple[str, ...] = ()
     sparse: bool = False
     spare_fields: int = 0
-    mend: Callable[[Column], Column] | None = None
+    mend: Callable[[str], str] | None = None
     rejects_long_records: bool = False
 
     @property
@@ -120,15 +118,19 @@ class Feed:
         return raw_schema(self.columns)
 
 
-def per_feed(feeds: Sequence[Feed], setting: Callable[[Feed], T], build: Callable[[T], Column] = F.lit) -> Column:
-    """The expression built from each row's own feed's setting, chosen by its ``target`` column.
+def of_feeds(feeds: Sequence[Feed]) -> Column:
+    """Whether a routed file belongs to one of ``feeds``. Naming their areas lets a scan skip the others."""
+    areas, targets = sorted({feed.area for feed in feeds}), [feed.target for feed in feeds]
+    return F.expr(f"feed IN {literals(areas)} AND target IN {literals(targets)}")
+
+
+def per_feed(feeds: Sequence[Feed], expression: Callable[[Feed], str]) -> Column:
+    """The SQL ``expression`` of each row's own feed, chosen by its ``target`` column.
 
-    This lets one scan serve several feeds. Feeds that agree on the setting share one branch.
+    This lets one scan serve several feeds. Feeds with the same expression share one branch.
     """
-    settings = [setting(feed) for feed in feeds]
-    result = build(settings[0])
-    for place, value in enumerate(settings[1:], 1):
-        if value not in settings[:place]:
-            targets = [feed.target for feed, other in zip(feeds, settings) if other == value]
-            result = F.when(F.col("target").isin(targets), build(value)).otherwise(result)
-    return result
+    branches = defaultdict(list)
+    for feed in feeds:
+        branches[expression(feed)].append(feed.target)
+    cases = " ".join(f"WHEN target IN {literals(targets)} THEN {value}" for value, targets in branches.items())
+    return F.expr(f"CASE {cases} END")

@@ -1 +1,5 @@
-"""Column expressions. All stay in the JVM and ignore the session's time zone and ANSI mode."""
+"""Column expressions. All stay in the JVM and ignore the session's time zone and ANSI mode.
+
+Those that read text take it as a column name or SQL expression and are written in SQL themselves.
+That takes one call to the JVM instead of hundreds, which for wide tables is most of a small run's time.
+"""

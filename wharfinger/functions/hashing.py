@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wharfinger.functions.text import quoted
+from wharfinger.functions.sql import column_array
 
 
 def row_hash(columns: Sequence[str]) -> Column:
@@ -15,10 +15,9 @@ def row_hash(columns: Sequence[str]) -> Column:
 
     The separator is not escaped, so that hashes equal those in histories built earlier.
     """
-    texts = ", ".join(f"coalesce({quoted(name)}, '')" for name in columns)
-    return F.expr(f"md5(concat_ws('|', {texts}))")
+    return F.expr(f"md5(array_join({column_array(columns)}, '|', ''))")
 
 
-def version_id(key: Column, valid_from: Column) -> Column:
+def version_id(key: str, valid_from: str) -> Column:
     """Hex MD5 of an entity key, ``|`` and a zone-less time as ``yyyy-MM-dd HH:mm:ss``."""
-    return F.md5(F.concat_ws("|", key, F.substring(valid_from.cast("string"), 1, 19)))
+    return F.expr(f"md5({key} || '|' || left(string({valid_from}), 19))")

@@ -1,67 +1,23 @@
-"""Cleaning and reading vendor text."""
+"""Reading ids, amounts and addresses from vendor text."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whole-field spellings of "no value" in delivered files.
-NULL_TOKENS = (
-    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
-    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
-)
-
-_BLANK = r"[\p{IsWhite_Space}\x1c-\x1f]"
-
-
-def quoted(name: str) -> str:
-    """A column name as an identifier. Names taken from headings may hold dots or backticks."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def sql_text(text: str) -> str:
-    """Text as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def text_array(texts: Sequence[str]) -> Column:
-    """A constant array of texts, built in one call to the JVM rather than one per element."""
-    return F.expr(f"CAST(array({', '.join(map(sql_text, texts))}) AS array<string>)")
-
-
-def null_if_token(field: Column) -> Column:
-    """The field, unless it is exactly one of ``NULL_TOKENS``."""
-    return F.when(~field.isin(*NULL_TOKENS), field)
-
-
-def column_name(heading: Column, dots_to_underscores: bool = False) -> Column:
-    """The column name for a heading: ``Doc ID (vendor)`` gives ``doc_id_vendor``.
-
-    Nothing is trimmed, so a trailing space gives a trailing underscore.
-    """
-    spaced = F.translate(F.lower(heading), " ", "_")
-    counted = F.replace(spaced, F.lit("#_"), F.lit("number_of_"))
-    separators = "-." if dots_to_underscores else "-"
-    return F.translate(counted, separators + "()/", "_" * len(separators))
-
-
-def strip(text: Column) -> Column:
-    """Text without white space of any kind at its ends; ``trim`` removes only spaces."""
-    return F.regexp_replace(text, rf"^{_BLANK}++|(?<!{_BLANK}){_BLANK}++\z", "")
+from wharfinger.functions.sql import if_matches
 
 
-def id_token(identifier: Column, position: int) -> Column:
+def id_token(text: str, position: int) -> Column:
     """One ``_``-separated token, from 1 or, if negative, from the end; empty if out of range."""
-    return F.split_part(identifier, F.lit("_"), F.lit(position))
+    return F.expr(f"split_part({text}, '_', {position})")
 
 
-def amount(text: Column) -> Column:
+def amount(text: str) -> Column:
     """Plain money text such as ``-1200.5`` as a decimal; decimal commas and the like give null."""
-    return F.when(text.rlike(r"^-?\d{1,15}(\.\d\d?)?\z"), text).cast("decimal(18,2)")
+    return F.expr(if_matches(text, r"-?\d{1,15}(\.\d\d?)?", text)).cast("decimal(18,2)")
 
 
-def email_address(text: Column) -> Column:
+def email_address(text: str) -> Column:
     """An address trimmed and in lower case; null for placeholders without an ``@``."""
-    return F.when(text.contains("@"), F.lower(F.trim(text)))
+    return F.expr(f"if(contains({text}, '@'), lower(trim({text})), NULL)")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wharfinger.functions.sql import if_matches, literal
+
 MONTH_NAMES = (
     "january", "february", "march", "april", "may", "june",
     "july", "august", "september", "october", "november", "december",
@@ -17,92 +19,78 @@ MONTH_NAMES = (
 
 _YEAR = r"(?!0000)\d{4}"
 _SLASHED_DAY = rf"(\d\d?)/(\d\d?)/({_YEAR})"
-_NAMED_DAY = rf"\d\d?-[A-Za-z]{{3}}-{_YEAR}"
+_NAMED_DAY = rf"(\d\d?)-([A-Za-z]{{3}})-({_YEAR})"
 _OPTIONAL_CLOCK = r"( \d\d?:\d\d(?::\d\d)?)?"
 _ISO_CLOCK = r"([ T]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)(?:Z|[+-]\d\d:\d\d)?"
 
 # The forms of a loose time. No text matches two of them.
 LOOSE_FORMS = {
-    "iso": rf"^({_YEAR}-\d\d-\d\d)(?:{_ISO_CLOCK})?\z",
-    "slash": rf"^{_SLASHED_DAY}{_OPTIONAL_CLOCK}\z",
-    "month_name": rf"^{_NAMED_DAY}{_OPTIONAL_CLOCK}\z",
-    "epoch": r"^\d{9,10}\z",
+    "iso": rf"({_YEAR}-\d\d-\d\d)(?:{_ISO_CLOCK})?",
+    "slash": _SLASHED_DAY + _OPTIONAL_CLOCK,
+    "month_name": _NAMED_DAY + _OPTIONAL_CLOCK,
+    "epoch": r"\d{9,10}",
 }
 
 _EPOCH_START = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def _rewrite(text: Column, pattern: str, template: str) -> Column:
-    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, template))
-
-
-def _month_name_to_iso(text: Column) -> Column:
-    """``5-Mar-2024 13:07`` as ``2024-3-5 13:07``; an unknown month becomes the impossible 0."""
-    name = F.lower(F.regexp_extract(text, "[A-Za-z]+", 0))
-    month = F.find_in_set(name, F.lit(",".join(month[:3] for month in MONTH_NAMES)))
-    template = F.concat(F.lit("$2-"), month.cast("string"), F.lit("-$1"))
-    return F.regexp_replace(text, r"^(\d+)-[A-Za-z]+-(\d+)", template)
-
-
-def loose_time(text: Column) -> Column:
+def loose_time(text: str) -> Column:
     """Text in any of ``LOOSE_FORMS`` as a zone-less time, else null. Offsets are dropped."""
-    seconds = F.make_dt_interval(secs=text.try_cast("decimal(18,6)"))
-    return F.coalesce(
-        _rewrite(text, LOOSE_FORMS["iso"], "$1$2"),
-        _rewrite(text, LOOSE_FORMS["slash"], "$3-$1-$2$4"),
-        F.when(text.rlike(LOOSE_FORMS["month_name"]), _month_name_to_iso(text)),
-        F.when(text.rlike(LOOSE_FORMS["epoch"]), (F.expr(_EPOCH_START) + seconds).cast("string")),
-    ).try_cast("timestamp_ntz")
+    since_epoch = f"string({_EPOCH_START} + make_dt_interval(0, 0, 0, try_cast({text} AS decimal(18,6))))"
+    spellings = (
+        _rewrite(text, LOOSE_FORMS["iso"], "'$1$2'"),
+        _rewrite(text, LOOSE_FORMS["slash"], "'$3-$1-$2$4'"),
+        _rewrite(text, LOOSE_FORMS["month_name"], _numbered_month(text)),
+        if_matches(text, LOOSE_FORMS["epoch"], since_epoch),
+    )
+    return _read(f"coalesce({', '.join(spellings)})", "timestamp_ntz")
 
 
-def loose_form(text: Column) -> Column:
+def loose_form(text: str) -> Column:
     """The name of the loose form that the text is written in, valid date or not; else null."""
-    return F.coalesce(*(F.when(text.rlike(pattern), name) for name, pattern in LOOSE_FORMS.items()))
+    names = (if_matches(text, pattern, literal(name)) for name, pattern in LOOSE_FORMS.items())
+    return F.expr(f"coalesce({', '.join(names)})")
 
 
-def month_name_time(text: Column) -> Column:
+def month_name_time(text: str) -> Column:
     """Exactly ``d-MMM-yyyy H:mm``, with an English month in any case, as a zone-less time."""
-    has_form = text.rlike(rf"^{_NAMED_DAY} \d\d?:\d\d\z")
-    return F.when(has_form, _month_name_to_iso(text)).try_cast("timestamp_ntz")
+    return _read(_rewrite(text, rf"{_NAMED_DAY}( \d\d?:\d\d)", _numbered_month(text)), "timestamp_ntz")
 
 
-def day_first_time(text: Column) -> Column:
+def day_first_time(text: str) -> Column:
     """Exactly ``d/M/yyyy H:mm:ss`` as a zone-less time, else null."""
-    iso = _rewrite(text, rf"^{_SLASHED_DAY}( \d\d?:\d\d:\d\d)\z", "$3-$2-$1$4")
-    return iso.try_cast("timestamp_ntz")
+    return _read(_rewrite(text, rf"{_SLASHED_DAY}( \d\d?:\d\d:\d\d)", "'$3-$2-$1$4'"), "timestamp_ntz")
 
 
-def strict_day_first_time(text: Column) -> Column:
+def strict_day_first_time(text: str) -> Column:
     """Like ``day_first_time``, but malformed text fails the query and is shown. Null passes."""
-    message = F.concat(F.lit("malformed time '"), text, F.lit("', expected d/M/yyyy H:mm:ss"))
-    return F.when(text.isNotNull(), F.coalesce(day_first_time(text), F.raise_error(message)))
+    failure = f"""raise_error('malformed time "' || {text} || '", expected d/M/yyyy H:mm:ss')"""
+    return F.coalesce(day_first_time(text), F.expr(f"if({text} IS NULL, NULL, {failure})"))
 
 
-def day_first_date(text: Column) -> Column:
+def day_first_date(text: str) -> Column:
     """Exactly ``d/M/yyyy`` as a date, else null."""
-    return _rewrite(text, rf"^{_SLASHED_DAY}\z", "$3-$2-$1").try_cast("date")
+    return _read(_rewrite(text, _SLASHED_DAY, "'$3-$2-$1'"), "date")
 
 
-def load_day(load_stamp: Column) -> Column:
+def load_day(load_stamp: str) -> Column:
     """The UTC date of a raw row's load stamp."""
-    return F.substring(load_stamp, 1, 10).try_cast("date")
+    return _read(f"left({load_stamp}, 10)", "date")
 
 
-def epoch_listing_time(text: Column) -> Column:
+def epoch_listing_time(text: str) -> Column:
     """A modification time listed as seconds since 1970, the way SFTP servers do."""
-    return F.when(text.rlike(r"^\d{1,10}\z"), F.timestamp_seconds(text.try_cast("long")))
+    return F.expr(if_matches(text, r"\d{1,10}", f"timestamp_seconds(try_cast({text} AS long))"))
 
 
-def ftp_listing_time(text: Column) -> Column:
+def ftp_listing_time(text: str) -> Column:
     """A modification time listed as the FTP reply ``213 yyyyMMddHHmmss``, in UTC."""
-    pattern = rf"^213 ({_YEAR})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)\z"
-    return _rewrite(text, pattern, "$1-$2-$3T$4:$5:$6Z").try_cast("timestamp")
+    return _read(_rewrite(text, rf"213 ({_YEAR})" + r"(\d\d)" * 5, "'$1-$2-$3T$4:$5:$6Z'"), "timestamp_ltz")
 
 
-def iso_listing_time(text: Column) -> Column:
+def iso_listing_time(text: str) -> Column:
     """A modification time listed as ``yyyy-MM-ddTHH:mm:ssZ``, the way object stores do."""
-    has_form = text.rlike(rf"^{_YEAR}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z")
-    return F.when(has_form, text).try_cast("timestamp")
+    return _read(if_matches(text, rf"{_YEAR}-\d\d-\d\dT\d\d:\d\d:\d\dZ", text), "timestamp_ltz")
 
 
 def wall_clock_seconds(time: Column) -> Column:
@@ -118,3 +106,17 @@ def week_start(time: Column) -> Column:
 def each_day(first: Column, last: Column) -> Column:
     """A generator of one row per date from ``first`` to ``last``; none if they are reversed."""
     return F.explode(F.when(first <= last, F.sequence(first, last)))
+
+
+def _rewrite(text: str, pattern: str, template: str) -> str:
+    return if_matches(text, pattern, f"regexp_replace({text}, {literal(pattern)}, {template})")
+
+
+def _numbered_month(text: str) -> str:
+    """The template that turns ``5-Mar-2024`` into ``2024-3-5``; an unknown month becomes the impossible 0."""
+    months = literal(",".join(month[:3] for month in MONTH_NAMES))
+    return f"'$3-' || find_in_set(lower(split_part({text}, '-', 2)), {months}) || '-$1$4'"
+
+
+def _read(iso_text: str, data_type: str) -> Column:
+    return F.expr(f"try_cast({iso_text} AS {data_type})")

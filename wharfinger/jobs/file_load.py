@@ -11,8 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wharfinger.feeds.spec import Feed
-from wharfinger.functions.text import text_array
+from wharfinger.feeds.spec import Feed, of_feeds
 from wharfinger.plans import file_audits
 from wharfinger.plans.pending import pending_files
 from wharfinger.run import Run
@@ -21,7 +20,7 @@ from wharfinger.sinks.ledger import Load, file_ledger
 from wharfinger.sinks.warehouse import Warehouse
 from wharfinger.sources.files import FILE_DETAILS, open_files
 from wharfinger.sources.landing import Landing, route
-from wharfinger.sources.records import feed_rows, file_outcomes, keyed_lines, line_chunks
+from wharfinger.sources.records import feed_rows, file_outcomes, keyed_lines, line_chunks, new_columns
 
 logger = logging.getLogger(__name__)
 
@@ -30,9 +29,6 @@ REJECTED_FILES = "rejected_files"
 REPEATED_KEYS = "repeated_keys"
 DEDUP_COUNTS = "dedup_counts"
 
-# More new columns than this in one load means broken headers rather than a wider extract.
-MAX_NEW_COLUMNS = 2000
-
 
 @dataclass(frozen=True)
 class LoadSummary:
@@ -112,16 +108,6 @@ def read_raw(warehouse: Warehouse, feed: Feed) -> DataFrame:
     return ledger.read_raw(feed.raw_table, None if has_own_columns else feed.raw_schema)
 
 
-def new_columns(files: DataFrame, feed: Feed) -> list[str]:
-    """The columns, sorted, that a feed's readable files bring beyond those that it knows."""
-    own = files.where((F.col("target") == feed.target) & F.isnull("reason"))
-    unknown = own.select(F.explode(F.array_except(F.array_compact("names"), text_array(feed.columns))))
-    names = unknown.distinct().take(MAX_NEW_COLUMNS + 1)
-    if len(names) > MAX_NEW_COLUMNS:
-        raise ValueError(f"the {feed.target} files bring over {MAX_NEW_COLUMNS} unknown columns")
-    return sorted(name for (name,) in names)
-
-
 def _summarize(files: DataFrame) -> LoadSummary:
     counts = files.groupBy("target", F.isnull("reason")).count().collect()
     return LoadSummary(
@@ -140,6 +126,5 @@ def _append_records(load: Load, chunks: DataFrame, files: DataFrame, feeds: Sequ
         repeats = load.append(REPEATED_KEYS, file_audits.repeated_keys(keyed_lines(chunks, keyed)))
         for feed in keyed:
             tables[feed.raw_table] = file_audits.first_records(tables[feed.raw_table], feed, repeats)
-        keyed_files = files.where(F.col("target").isin([feed.target for feed in keyed]))
-        tables[DEDUP_COUNTS] = file_audits.dedup_counts(keyed_files, repeats).hint("rebalance")
+        tables[DEDUP_COUNTS] = file_audits.dedup_counts(files.where(of_feeds(keyed)), repeats).hint("rebalance")
     run_together(chunks.sparkSession, (partial(load.append, table, rows) for table, rows in tables.items()))

@@ -36,7 +36,7 @@ def validate_files(warehouse: Warehouse, landing: Landing, feeds: Sequence[Feed]
 def quarantine_long_records(warehouse: Warehouse, landing: Landing, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
     """Write the over-long records that loads skip to ``skipped_records``, so that they can be mended."""
     skipping = [feed for feed in feeds if feed.layout.skips_long_records]
-    records = file_audits.over_long_records(opened_files(landing, skipping), skipping)
+    records = file_audits.over_long_records(landed_chunks(landing, skipping), skipping)
     return warehouse.table("skipped_records").replace(records)
 
 

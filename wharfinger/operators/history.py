@@ -37,7 +37,7 @@ def spells(
 
 def _as_versions(changes: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
     opened = F.col("valid_from")
-    identity = version_id(F.col(key), opened).alias("scd_id")
+    identity = version_id(key, "valid_from").alias("scd_id")
     return changes.select(*columns, identity, opened.alias("updated_at"), opened, "valid_to")
 
 

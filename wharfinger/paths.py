@@ -28,3 +28,10 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 def literal_pattern(path: str) -> str:
     """A glob pattern that matches only ``path``, whatever brackets or stars it holds."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def make_folder(spark: SparkSession, text: str) -> None:
+    """Create a folder and any missing parents."""
+    file_system, path = _resolve(spark, text)
+    if not file_system.mkdirs(path):
+        raise OSError(f"cannot create {text}")

@@ -49,11 +49,12 @@ def rollup(metrics: DataFrame) -> DataFrame:
 
 
 def daily_costs(metrics: DataFrame) -> DataFrame:
-    """Per campaign and reported day, its ``cost`` and the ``paused_cost`` run up while paused."""
+    """Per campaign and reported day, its ``status``, its ``cost`` and the ``paused_cost`` run up while paused."""
     return (
         metrics.where("campaign_id IS NOT NULL")
         .groupBy(*CAMPAIGN_KEY, "snapshot_date")
         .agg(
+            F.max("campaign_status").alias("status"),
             _total("cost").alias("cost"),
             _total(F.when(F.col("campaign_status") == "paused", F.col("cost"))).alias("paused_cost"),
         )
@@ -79,8 +80,7 @@ def settings_history(responses: DataFrame) -> DataFrame:
     """A type-2 history of campaign settings. Of an id listed twice in a reply, the first counts."""
     columns = ("campaign_id", *_SETTINGS)
     listed = (
-        ads.replies(responses, columns)
-        .select(*REQUEST_KEY, F.posexplode("campaigns").alias("place", "campaign"))
+        ads.each_campaign(ads.replies(responses, columns))
         .select(*REQUEST_KEY, "place", *ads.campaign_columns(columns))
         .where("campaign_id IS NOT NULL")
     )

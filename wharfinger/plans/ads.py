@@ -103,23 +103,33 @@ def replies(responses: DataFrame, columns: Collection[str] = FLAT_COLUMNS) -> Da
 
 def campaign_columns(columns: Collection[str]) -> list[Column]:
     """The fields of a ``campaign`` struct under those of the flat names that are in ``columns``."""
-    return [F.col(f"campaign.{field}").alias(name) for name, field in CAMPAIGN_FIELDS.items() if name in columns]
+    return [F.expr(f"campaign.{field} AS {name}") for name, field in CAMPAIGN_FIELDS.items() if name in columns]
+
+
+def each_campaign(reports: DataFrame) -> DataFrame:
+    """One row per good report and ``campaign``, with its ``place`` in the report's list."""
+    return reports.select(*REQUEST_KEY, F.posexplode("campaigns").alias("place", "campaign"))
+
+
+def each_ad_group(campaigns: DataFrame, columns: Collection[str] = FLAT_COLUMNS) -> DataFrame:
+    """One row per ad group, with its campaign's columns and its ``ads``. A campaign without groups gives none."""
+    return campaigns.select(*REQUEST_KEY, *campaign_columns(columns), F.explode("campaign.adgroups.ads").alias("ads"))
+
+
+def each_entry(ad_groups: DataFrame) -> DataFrame:
+    """One row per ``ad`` and metrics ``entry``. An empty list keeps one row, which is null from there down."""
+    ads = ad_groups.withColumn("ad", F.explode_outer("ads")).drop("ads")
+    return ads.withColumn("entry", F.explode_outer("ad.metrics.byDate"))
 
 
 def flatten(reports: DataFrame, columns: Collection[str] = FLAT_COLUMNS) -> DataFrame:
-    """One row per campaign, ad group, ad and metrics entry, each with its own parents.
+    """One row per campaign, ad group, ad and metrics entry, each with its own parents and the day asked for.
 
-    A campaign without groups gives no row. A group without ads, or an ad without entries, gives one
-    that is null below that level. Groups have no id, so an ad in two of them comes twice.
+    Groups have no id, so an ad in two of them comes twice.
     """
-    ad_columns = [F.col(f"ad.{field}").alias(name) for name, field in AD_FIELDS.items() if name in columns]
-    return (
-        reports.select(*REQUEST_KEY, F.explode("campaigns").alias("campaign"))
-        .select(*REQUEST_KEY, *campaign_columns(columns), F.explode("campaign.adgroups").alias("adgroup"))
-        .withColumn("ad", F.explode_outer("adgroup.ads"))
-        .select("*", *ad_columns, F.inline_outer("ad.metrics.byDate"))
-        .select(*REQUEST_KEY, *columns)
-    )
+    paths = {name: f"ad.{field}" for name, field in AD_FIELDS.items()} | {name: f"entry.{name}" for name in METRIC_TYPES}
+    entries = each_entry(each_ad_group(each_campaign(reports), columns))
+    return entries.selectExpr(*REQUEST_KEY, *(f"{paths.get(name, name)} AS {name}" for name in columns))
 
 
 def ads_of(campaign: Column) -> Column:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from wharfinger.feeds.receivables import ACTION, BALANCE, EXTRACTED, ITEM
 from wharfinger.functions.hashing import row_hash
-from wharfinger.functions.text import amount, quoted, text_array
+from wharfinger.functions.sql import column_array, text_array
+from wharfinger.functions.text import amount
 from wharfinger.functions.times import load_day
 from wharfinger.operators.dedup import first_per_key, latest_load, load_order, recency
 from wharfinger.operators.history import change_type, spells
@@ -18,13 +19,13 @@ from wharfinger.schemas import LOAD_STAMP
 
 
 def _then_and_now(rows: DataFrame, key: str, state: Column, cut_off: date) -> DataFrame:
-    """Per entity, the ``state`` of its newest row: ``then``, loaded before a day, and ``now``."""
-    was_known = load_day(F.col(LOAD_STAMP)) < cut_off
+    """Per entity, the ``state`` of its newest row: ``earlier``, loaded before a day, and ``now``."""
+    was_known = load_day(LOAD_STAMP) < cut_off
     return (
         rows.select(key, state.alias("state"), recency(EXTRACTED).alias("recency"), was_known.alias("was_known"))
         .groupBy(key)
         .agg(
-            F.max_by("state", F.when(F.col("was_known"), F.col("recency"))).alias("then"),
+            F.max_by("state", F.when(F.col("was_known"), F.col("recency"))).alias("earlier"),
             F.max_by("state", "recency").alias("now"),
         )
     )
@@ -33,7 +34,7 @@ def _then_and_now(rows: DataFrame, key: str, state: Column, cut_off: date) -> Da
 def changes_since(raw: DataFrame, extract: Extract, cut_off: date) -> DataFrame:
     """What a snapshot would find now, compared with the state from the loads before ``cut_off``."""
     state = F.when(extract.in_scope, row_hash(extract.tracked))
-    old, new = F.col("then"), F.col("now")
+    old, new = F.col("earlier"), F.col("now")
     return (
         _then_and_now(trackable(raw, extract), extract.key, state, cut_off)
         .where(old.isNotNull() | new.isNotNull())
@@ -50,14 +51,14 @@ def items_as_of(raw_transactions: DataFrame, day: date) -> DataFrame:
         return [
             F.col(side)[EXTRACTED].alias(f"{prefix}extracted_at"),
             F.col(side)["status_code"].alias(f"{prefix}status_code"),
-            amount(F.col(side)["balance"]).alias(f"{prefix}balance"),
+            amount(f"{side}.balance").alias(f"{prefix}balance"),
         ]
 
     as_known = "known_extracted_at IS NOT NULL AND status_code <=> known_status_code AND balance <=> known_balance"
     return (
         _then_and_now(rows, ITEM, state, day)
         .where("now.in_scope")
-        .select(ITEM, *describe("now", ""), *describe("then", "known_"))
+        .select(ITEM, *describe("now", ""), *describe("earlier", "known_"))
         .withColumn("restated", ~F.expr(as_known))
     )
 
@@ -68,7 +69,7 @@ def replay_snapshots(raw: DataFrame, extract: Extract) -> DataFrame:
     A day's snapshot sees that day's newest row of an entity, unless a newer one was loaded earlier.
     """
     rows = trackable(raw, extract).withColumns(
-        {"snapshot_day": load_day(F.col(LOAD_STAMP)), "row_hash": row_hash(extract.tracked)}
+        {"snapshot_day": load_day(LOAD_STAMP), "row_hash": row_hash(extract.tracked)}
     )
     newest_so_far = F.max(EXTRACTED).over(Window.partitionBy(extract.key).orderBy("snapshot_day"))
     seen = (
@@ -82,24 +83,13 @@ def replay_snapshots(raw: DataFrame, extract: Extract) -> DataFrame:
 
 def field_changes(history: DataFrame, extract: Extract) -> DataFrame:
     """One row per version and tracked column that differs from the version before. Null equals empty."""
-    old, new, place = F.col("old"), F.col("new"), F.col("place")
-
-    def differs(position: Column) -> Column:
-        return F.coalesce(old[position], F.lit("")) != F.coalesce(new[position], F.lit(""))
-
-    positions = F.sequence(F.lit(0), F.lit(len(extract.tracked) - 1))
+    changed = f"filter(sequence(0, {len(extract.tracked) - 1}), i -> ifnull(old[i], '') != ifnull(new[i], ''))"
+    change = f"struct({text_array(extract.tracked)}[i] AS column_name, old[i] AS old_value, new[i] AS new_value)"
     return (
-        history.selectExpr(extract.key, "valid_from", f"array({', '.join(map(quoted, extract.tracked))}) AS new")
-        .withColumn("old", F.lag(new).over(Window.partitionBy(extract.key).orderBy("valid_from")))
-        .where(old.isNotNull())
-        .withColumn("place", F.explode(F.filter(positions, differs)))
-        .select(
-            extract.key,
-            F.col("valid_from").alias("changed_at"),
-            text_array(extract.tracked)[place].alias("column_name"),
-            old[place].alias("old_value"),
-            new[place].alias("new_value"),
-        )
+        history.selectExpr(extract.key, "valid_from AS changed_at", f"{column_array(extract.tracked)} AS new")
+        .withColumn("old", F.lag("new").over(Window.partitionBy(extract.key).orderBy("changed_at")))
+        .where("old IS NOT NULL")
+        .selectExpr(extract.key, "changed_at", f"inline(transform({changed}, i -> {change}))")
     )
 
 

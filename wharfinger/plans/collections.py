@@ -34,11 +34,11 @@ def invoice_items(raw_transactions: DataFrame) -> DataFrame:
         "item_currency",
         "method_of_payment_code",
         "item_clearing_date",
-        amount(F.col(INITIAL_AMOUNT)).alias("initial_amount"),
-        amount(F.col(BALANCE)).alias("balance"),
-        day_first_date(F.col("item_date")).alias("issued_on"),
-        day_first_date(F.col("due_date")).alias("due_on"),
-        day_first_date(F.col("item_clearing_date")).alias("cleared_on"),
+        amount(INITIAL_AMOUNT).alias("initial_amount"),
+        amount(BALANCE).alias("balance"),
+        day_first_date("item_date").alias("issued_on"),
+        day_first_date("due_date").alias("due_on"),
+        day_first_date("item_clearing_date").alias("cleared_on"),
     )
 
 
@@ -65,10 +65,10 @@ def daily_open_balances(history: DataFrame, first_day: date, last_day: date) ->
     after_range = F.date_add(F.lit(last_day), 1)
     versions = history.select(
         BUYER,
-        amount(F.col(BALANCE)).alias("balance"),
+        amount(BALANCE).alias("balance"),
         F.greatest(F.col("valid_from").cast("date"), F.lit(first_day)).alias("starts"),
         F.least(F.col("valid_to").cast("date"), after_range).alias("ends"),
-        F.date_add(day_first_date(F.col("due_date")), 1).alias("overdue_from"),
+        F.date_add(day_first_date("due_date"), 1).alias("overdue_from"),
     ).where("balance != 0 AND starts < ends")
     steps = """inline(array(
         named_struct('day', starts, 'items', 1, 'open', balance, 'overdue', 0),
@@ -98,7 +98,7 @@ def balance_movements(history: DataFrame) -> DataFrame:
     old, new = F.col("old_balance"), F.col("new_balance")
     kind = F.when(new == 0, "settled").when(F.abs(new) < F.abs(old), "reduced").otherwise("increased")
     return (
-        history.select(ITEM, F.col("valid_from").alias("moved_at"), BUYER, amount(F.col(BALANCE)).alias("new_balance"))
+        history.select(ITEM, F.col("valid_from").alias("moved_at"), BUYER, amount(BALANCE).alias("new_balance"))
         .where(new.isNotNull())
         .withColumn("old_balance", F.lag(new).over(Window.partitionBy(ITEM).orderBy("moved_at")))
         .where(old != new)
@@ -119,11 +119,11 @@ def payment_promises(raw_transactions: DataFrame, today: date) -> DataFrame:
     return (
         trackable(raw_transactions, TRANSACTIONS)
         .where(TRANSACTIONS.in_scope)
-        .groupBy(ITEM, day_first_date(F.col("promise_of_payment_date")).alias("promised_for"))
+        .groupBy(ITEM, day_first_date("promise_of_payment_date").alias("promised_for"))
         .agg(F.min(EXTRACTED).alias("first_seen"), newest.alias("newest"))
         .withColumn("newest", F.max("newest").over(Window.partitionBy(ITEM)))
         .where(promised.isNotNull())
-        .withColumn("cleared_on", day_first_date(F.col("newest.item_clearing_date")))
+        .withColumn("cleared_on", day_first_date("newest.item_clearing_date"))
         .select(ITEM, promised, "first_seen", f"newest.{BUYER}", cleared, outcome.alias("outcome"))
     )
 
@@ -136,7 +136,7 @@ def action_follow_up(actions: DataFrame, items: DataFrame, days: int = 7) -> Dat
     """
     done = (
         actions.where("state = 'DONE'")
-        .select(ACTION, "technical_company_code", "action_type", day_first_date(F.col("effective_date")).alias("done_on"))
+        .select(ACTION, "technical_company_code", "action_type", day_first_date("effective_date").alias("done_on"))
         .where("done_on IS NOT NULL")
     )
     following = (
@@ -157,7 +157,7 @@ def versions_with_ratings(history: DataFrame, raw_kpi: DataFrame) -> DataFrame:
         F.col(COMPANY).alias(BUYER),
         F.col(EXTRACTED).alias("rated_at"),
         "risk_class",
-        amount(F.col("credit_limit")).alias("credit_limit"),
+        amount("credit_limit").alias("credit_limit"),
     )
     return as_of_join(history.select(ITEM, "valid_from", BUYER), ratings, BUYER, "valid_from", "rated_at")
 

@@ -8,43 +8,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wharfinger.feeds.spec import Feed, per_feed
-from wharfinger.functions.text import null_if_token, text_array
+from wharfinger.functions.sql import text_array
 from wharfinger.functions.times import day_first_time
 from wharfinger.operators.dedup import drop_repeats, repeated_rows, repeats_of
 from wharfinger.session import checkpoint
 from wharfinger.sources.archives import CELL_BREAK, ROW_BREAK
-from wharfinger.sources.files import line_widths, width_limits
-from wharfinger.sources.records import split_fields
+from wharfinger.sources.delimited import null_if_token
+from wharfinger.sources.files import line_widths, most_fields
+from wharfinger.sources.records import numbered_lines, split_fields
 
 _RECORD_KEY = ["entity_key", "extraction_date", "file_name", "target"]
 
 
 def validate_files(opened: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Per file, why it is unreadable, or else how many records it has and how many are misshapen."""
-    least, most = width_limits(feeds)
-    return opened.withColumn("widths", line_widths(feeds)).select(
+
+    def widths(feed: Feed) -> str:
+        return "if(reason IS NULL, array(), NULL)" if feed.layout.sparse else line_widths(feed.layout)
+
+    measures = {"widths": per_feed(feeds, widths), "most": per_feed(feeds, lambda feed: most_fields(feed.layout))}
+    return opened.withColumns(measures).selectExpr(
         "file_id",
         "file_name",
         "target",
-        F.isnull("reason").alias("readable"),
+        "reason IS NULL AS readable",
         "reason",
-        F.array_size("widths").cast("long").alias("records"),
-        F.array_size(F.filter("widths", lambda width: width < least)).cast("long").alias("short_records"),
-        F.array_size(F.filter("widths", lambda width: width > most)).cast("long").alias("long_records"),
+        "bigint(array_size(lines)) AS records",
+        "bigint(array_size(filter(widths, width -> width < array_size(names)))) AS short_records",
+        "bigint(array_size(filter(widths, width -> width > most))) AS long_records",
     )
 
 
-def over_long_records(opened: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def over_long_records(chunks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The records that loads skip for having too many fields, with every field as delivered."""
-    _, most = width_limits(feeds)
-    measured = F.arrays_zip(F.col("lines").alias("line"), line_widths(feeds).alias("width"))
+    too_long = per_feed(feeds, lambda feed: f"{feed.layout.dialect.width('line')} > {most_fields(feed.layout)}")
     return (
-        opened.withColumn("most_fields", most)
-        .select("feed", "file_name", "target", "most_fields", F.posexplode(measured).alias("place", "record"))
-        .where("record.width > most_fields")
-        .selectExpr("feed", "file_name", "target", "bigint(place + 1) AS row_idx", "record.*")
-        .hint("rebalance")
-        .select("feed", "file_name", "row_idx", F.col("width").alias("field_count"), split_fields(feeds).alias("fields"))
+        numbered_lines(chunks)
+        .where(too_long)
+        .withColumn("fields", split_fields(feeds))
+        .selectExpr("feed", "file_name", "row_idx", "array_size(fields) AS field_count", "fields")
     )
 
 
@@ -61,6 +63,20 @@ def sheet_cells(texts: DataFrame) -> DataFrame:
     )
 
 
+def heading_counts(opened: DataFrame) -> DataFrame:
+    """How often each ``heading`` of the readable files came, with its ``column_name``; null if dropped."""
+    pairs = "inline(arrays_zip(headings, names)) AS (heading, column_name)"
+    headed = opened.where("reason IS NULL").selectExpr("target", pairs)
+    return headed.groupBy(headed.columns).agg(F.count("*").alias("occurrences"))
+
+
+def null_token_counts(chunks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """How many delivered fields of each feed hold each null ``token``."""
+    tokens = f"explode(filter(fields, field -> {null_if_token('field')} IS NULL)) AS token"
+    found = numbered_lines(chunks).withColumn("fields", split_fields(feeds)).selectExpr("target", tokens)
+    return found.groupBy(found.columns).agg(F.count("*").alias("field_count"))
+
+
 def header_drift(opened: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The columns that readable files lack, add or have moved, compared with their raw table.
 
@@ -76,7 +92,7 @@ def header_drift(opened: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     )
     to_check = F.when(F.col("reason").isNull(), F.array_union(F.array_compact("names"), "known"))
     return (
-        opened.withColumn("known", per_feed(feeds, lambda feed: feed.columns, text_array))
+        opened.withColumn("known", per_feed(feeds, lambda feed: text_array(feed.columns)))
         .withColumns(
             {"file_order": F.array_intersect("names", "known"), "table_order": F.array_intersect("known", "names")}
         )
@@ -120,9 +136,9 @@ def dedup_counts(files: DataFrame, repeats: DataFrame) -> DataFrame:
 
 def duplicate_records(keyed: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Every keyed line whose key repeats within its file, and whether the copies disagree."""
-    values = F.transform(split_fields(feeds), null_if_token)
-    padded = F.zip_with(values, "names", lambda value, _: value)
-    records = checkpoint(keyed.select(*_RECORD_KEY, "row_idx", F.md5(F.to_json(padded)).alias("digest")))
+    padded = f"zip_with(fields, names, (field, name) -> {null_if_token('field')})"
+    split = keyed.withColumn("fields", split_fields(feeds))
+    records = checkpoint(split.selectExpr(*_RECORD_KEY, "row_idx", f"md5(to_json({padded})) AS digest"))
     return repeated_rows(records, _RECORD_KEY, "row_idx", "digest").select(
         "file_name", "row_idx", "target", "extraction_date", "entity_key", "copies", "kept", "conflicting"
     )
@@ -133,7 +149,7 @@ def key_problems(keyed: DataFrame) -> DataFrame:
     date = F.col("extraction_date")
     problems = F.array(
         F.when(F.col("entity_key").isNull(), "null_key"),
-        F.when(date.isNull(), "null_date").when(day_first_time(date).isNull(), "bad_date"),
+        F.when(date.isNull(), "null_date").when(day_first_time("extraction_date").isNull(), "bad_date"),
     )
     return keyed.select(
         "file_name", "row_idx", F.explode(F.array_compact(problems)).alias("problem"), "target", date, "entity_key"

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wharfinger.feeds.spec import Feed
-from wharfinger.functions.text import amount, quoted, text_array
+from wharfinger.functions.sql import column_array, text_array
+from wharfinger.functions.text import amount
 from wharfinger.functions.times import day_first_date, load_day, loose_form, loose_time
 from wharfinger.operators.joins import lookup
 from wharfinger.plans.readership import ReadershipModel
@@ -70,7 +71,7 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         return F.sum(F.when(condition, count).otherwise(0))
 
     found = (
-        rows.selectExpr(f"posexplode(array({', '.join(map(quoted, columns))})) AS (place, value)")
+        rows.selectExpr(f"posexplode({column_array(columns)}) AS (place, value)")
         .groupBy("place", "value")
         .count()
     )
@@ -82,12 +83,12 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             rows_where(value.isNull()).alias("null_rows"),
             F.count(value).alias("distinct_values"),
             F.max(F.length(value)).alias("max_length"),
-            rows_where(amount(value).isNotNull()).alias("amount_rows"),
-            rows_where(day_first_date(value).isNotNull()).alias("date_rows"),
+            rows_where(amount("value").isNotNull()).alias("amount_rows"),
+            rows_where(day_first_date("value").isNotNull()).alias("date_rows"),
             F.min(F.when(value.isNotNull(), F.struct((-count).alias("rarity"), value))).alias("top"),
         )
         .select(
-            text_array(columns)[F.col("place")].alias("column_name"),
+            F.expr(f"{text_array(columns)}[place]").alias("column_name"),
             "null_rows",
             "distinct_values",
             "max_length",
@@ -124,7 +125,7 @@ def load_lags(raw: RawTables, models: Sequence[ReadershipModel]) -> DataFrame:
         raw(model.feed).select(F.lit(model.feed.target).alias("feed"), F.col(model.time_columns[0]).alias("text"), LOAD_STAMP)
         for model in models
     )
-    lag = F.datediff(load_day(F.col(LOAD_STAMP)), loose_time(F.col("text")).cast("date"))
+    lag = F.datediff(load_day(LOAD_STAMP), loose_time("text").cast("date"))
     whole_feed, rows = Window.partitionBy("feed"), F.sum("row_count")
     return (
         reads.groupBy("feed", lag.alias("lag_days"))
@@ -140,10 +141,10 @@ def time_forms(raw: RawTables, models: Sequence[ReadershipModel]) -> DataFrame:
     values = _union(
         raw(model.feed)
         .unpivot([], list(model.time_columns), "column_name", "text")
-        .select(F.lit(model.feed.target).alias("feed"), "column_name", text, model.parse_time(text).alias("time"))
+        .select(F.lit(model.feed.target).alias("feed"), "column_name", text, model.parse_time("text").alias("time"))
         for model in models
     )
-    form = F.when(text.isNull(), "missing").when(time.isNull(), "unreadable").otherwise(loose_form(text))
+    form = F.when(text.isNull(), "missing").when(time.isNull(), "unreadable").otherwise(loose_form("text"))
     return values.groupBy("feed", "column_name", form.alias("form")).agg(
         F.count("*").alias("value_count"), F.min(time).alias("earliest"), F.max(time).alias("latest")
     )

@@ -19,7 +19,7 @@ _FILE_KEY = ["feed", "file_name"]
 
 def in_lookback(feeds: Sequence[Feed], run_time: datetime) -> Column:
     """Whether a routed file is recent enough for its feed; null if it has no readable time."""
-    return per_feed(feeds, lambda feed: feed.lookback, lambda window: window.covers(F.col("modified_at"), run_time))
+    return per_feed(feeds, lambda feed: feed.lookback.covers("modified_at", run_time))
 
 
 def name_holds_any(tokens: Sequence[str]) -> Column:

@@ -29,6 +29,9 @@ READ_KEY_E = ("transaction_id", "local_analyst_id", "unique_id", "local_doc_id",
 EXCLUDED_DOCUMENT_PREFIX = "RT"
 BUY_SIDE = "PM | Buy Side"
 
+# Where the number stands in ids such as EQ_NOTE_1000123_EN (c) and EQ_RES_EN_1000123_v1 (e).
+_REPORT_NUMBER_TOKEN = {"c": -2, "e": 4}
+
 _C_RENAMES = {
     "e_mail": "email",
     "datetime_read": "date_time_read",
@@ -67,7 +70,7 @@ class ReadershipModel:
 
     def with_times(self, rows: DataFrame) -> DataFrame:
         """The feed columns and load stamp of raw rows, with the times parsed."""
-        parsed = {name: self.parse_time(F.col(name)) for name in self.time_columns}
+        parsed = {name: self.parse_time(name) for name in self.time_columns}
         return rows.select(*self.feed.columns, LOAD_STAMP).withColumns(parsed)
 
 
@@ -81,6 +84,11 @@ def buy_side_reads(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("account_type") == BUY_SIDE)
 
 
+def report_number(feed: Feed, id_column: str) -> Column:
+    """The report number inside a document id of feed c or e; empty if the id has too few tokens."""
+    return id_token(id_column, _REPORT_NUMBER_TOKEN[feed.target])
+
+
 def clean_a(raw: DataFrame) -> DataFrame:
     """The most recently loaded copy of each read."""
     return MODEL_A.with_times(latest_load(raw, READ_KEY_A))
@@ -95,7 +103,7 @@ def clean_c(raw: DataFrame) -> DataFrame:
     """The most recently loaded copy of each read, renamed, with the report number as ``doc_id``."""
     reads = MODEL_C.with_times(latest_load(raw, READ_KEY_C)).withColumnsRenamed(_C_RENAMES)
     others = [name for name in reads.columns if name != "email"]
-    return reads.select(id_token(F.col("raw_doc_id"), -2).alias("doc_id"), "email", *others)
+    return reads.select(report_number(FEED_C, "raw_doc_id").alias("doc_id"), "email", *others)
 
 
 def clean_d(raw: DataFrame) -> DataFrame:
@@ -106,7 +114,7 @@ def clean_d(raw: DataFrame) -> DataFrame:
 def clean_e(raw: DataFrame) -> DataFrame:
     """The most recently loaded copy of each read of a reported document, with its ``doc_id``."""
     newest = latest_load(without_excluded_documents(raw, "local_doc_id"), READ_KEY_E)
-    doc_id = id_token(F.col("local_doc_id"), 4).alias("doc_id")
+    doc_id = report_number(FEED_E, "local_doc_id").alias("doc_id")
     reads = MODEL_E.with_times(newest).select(*FEED_E.columns, doc_id, LOAD_STAMP)
     return reads.withColumnRenamed("local_doc_id", "raw_doc_id")
 
@@ -187,7 +195,7 @@ def unified_reads(clean_tables: Mapping[str, DataFrame]) -> DataFrame:
         columns = [F.expr(model.common.get(name, "CAST(NULL AS string)")).alias(name) for name in names]
         return clean_tables[model.feed.target].select(F.lit(model.feed.target).alias("feed"), *columns)
 
-    tidy = {"doc_id": F.nullif("doc_id", F.lit("")), "email": email_address(F.col("email"))}
+    tidy = {"doc_id": F.nullif("doc_id", F.lit("")), "email": email_address("email")}
     return reduce(DataFrame.union, map(common_columns, MODELS)).withColumns(tidy)
 
 

@@ -66,7 +66,7 @@ ACTIONS = Extract("actions", ACTION_FEED, ACTION)
 
 
 def _parse_strictly(raw: DataFrame) -> DataFrame:
-    return raw.withColumn(EXTRACTED, strict_day_first_time(F.col(EXTRACTED)))
+    return raw.withColumn(EXTRACTED, strict_day_first_time(EXTRACTED))
 
 
 def extract_log(raw: DataFrame, extract: Extract) -> DataFrame:
@@ -90,7 +90,7 @@ def kpi_rows(raw: DataFrame) -> DataFrame:
 
 def dated(raw: DataFrame) -> DataFrame:
     """The raw rows that have a valid extraction time, with that time parsed."""
-    return raw.withColumn(EXTRACTED, day_first_time(F.col(EXTRACTED))).where(F.col(EXTRACTED).isNotNull())
+    return raw.withColumn(EXTRACTED, day_first_time(EXTRACTED)).where(F.col(EXTRACTED).isNotNull())
 
 
 def trackable(raw: DataFrame, extract: Extract) -> DataFrame:
@@ -100,12 +100,18 @@ def trackable(raw: DataFrame, extract: Extract) -> DataFrame:
 
 def untrackable(raw: DataFrame, extract: Extract) -> DataFrame:
     """The raw rows that ``trackable`` leaves out, unchanged."""
-    return raw.where(F.col(extract.key).isNull() | day_first_time(F.col(EXTRACTED)).isNull())
+    return raw.where(F.col(extract.key).isNull() | day_first_time(EXTRACTED).isNull())
+
+
+def latest_rows(raw: DataFrame, key: str) -> DataFrame:
+    """Each entity's newest raw row, with its extraction time parsed or null."""
+    return current_state(raw.withColumn(EXTRACTED, day_first_time(EXTRACTED)), key, EXTRACTED)
 
 
 def latest_in_scope(raw: DataFrame, extract: Extract) -> DataFrame:
     """Each keyed entity's newest dated row, if in scope: what reports take for the present."""
-    return current_state(trackable(raw, extract), extract.key, EXTRACTED).where(extract.in_scope)
+    newest = latest_rows(raw.where(f"{extract.key} IS NOT NULL"), extract.key)
+    return newest.where(f"{EXTRACTED} IS NOT NULL").where(extract.in_scope)
 
 
 def _hashed(rows: DataFrame, extract: Extract) -> DataFrame:

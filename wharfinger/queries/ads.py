@@ -46,6 +46,14 @@ def job_ads_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.ad_spend(jobs.read_raw(warehouse))
 
 
+def model_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all final days from scratch, and rebuild and publish the ad spend table."""
+    tables = TableFolder(spark, data_dir)
+    warehouse = trial_warehouse(tables)
+    jobs.load_days(warehouse, *saved_api(tables), Run(ADS_RUN_TIME), FIRST_DAY, FINAL_DAY)
+    return jobs.build_ad_spend(warehouse)
+
+
 def ads_report_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request every account's report for every day so far, and tell how each request fared."""
     accounts, fetch = saved_api(TableFolder(spark, data_dir))

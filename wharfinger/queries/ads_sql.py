@@ -1,6 +1,7 @@
 """Reference SQL for the queries in ``ads``."""
 
 _CAMPAIGNS = "'$.data.advertisable.byEID.campaigns'"
+_STAMP = "'2025-03-12 10:00:00.000000+00:00' AS last_updated_datetime"
 _NEWEST = "ORDER BY fetched_at DESC, response_id DESC"
 
 
@@ -73,7 +74,7 @@ def account_days(accounts: str, last_day: str) -> str:
 
 def _loaded_between(first_day: str, last_day: str) -> str:
     return f"""
-    SELECT flat.*, '2025-03-12 10:00:00.000000+00:00' AS last_updated_datetime
+    SELECT flat.*, {_STAMP}
     FROM ({REPORTS_AS_TEXT}) flat
     ANTI JOIN ({LOADED_DAYS}) loaded
         ON flat.account_id = loaded.account_id AND flat.snapshot_date::DATE = loaded.snapshot_date
@@ -99,6 +100,8 @@ def _campaign_totals(newest_per: str) -> str:
     """
 
 
+MODEL_AD_SPEND = f"SELECT *, {_STAMP} FROM ({REPORTS_AS_TEXT}) WHERE snapshot_date BETWEEN '2025-02-01' AND '2025-03-10'"
+
 JOB_ADS_DAILY = _loaded_between("2025-03-10", "2025-03-10")
 
 JOB_ADS_BACKFILL = _loaded_between("2025-03-06", "2025-03-08")

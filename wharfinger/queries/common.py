@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from wharfinger.feeds.receivables import TRANSACTION_FEED
-from wharfinger.functions.text import quoted
+from wharfinger.functions.sql import column_array, quoted
+from wharfinger.run import new_id
 from wharfinger.session import scratch_path
 from wharfinger.sinks.warehouse import PROD, Warehouse
 from wharfinger.sources.tables import TableFolder
@@ -15,6 +16,9 @@ from wharfinger.sources.tables import TableFolder
 FILES_RUN_TIME = datetime(2025, 11, 10, 16, tzinfo=UTC)
 ADS_RUN_TIME = datetime(2025, 3, 12, 10, tzinfo=UTC)
 
+# The eleven days up to the run, as file names spell them.
+MISSED_DAYS = [f"{FILES_RUN_TIME - timedelta(days=ago):%Y%m%d}" for ago in range(10, -1, -1)]
+
 _NAMED_ITEM_COLUMNS = 14
 
 
@@ -25,13 +29,13 @@ def trial_warehouse(tables: TableFolder, *inherited: str, env: str = PROD) -> Wa
         scratch_path(tables.spark, "warehouse"),
         env,
         inherited={name: tables.path(name) for name in inherited},
-        view_database="replica_trial",
+        view_database=f"trial_{new_id()[:8]}",
     )
 
 
 def fold_item_details(items: DataFrame) -> DataFrame:
     """Invoice items narrow enough to look at: the last 75 feed columns as one list, ``other_values``."""
     details = TRANSACTION_FEED.columns[_NAMED_ITEM_COLUMNS:]
-    folded = f"array({', '.join(map(quoted, details))}) AS other_values"
+    folded = f"{column_array(details)} AS other_values"
     kept = [name for name in items.columns if name not in details[1:]]
     return items.selectExpr(*(folded if name == details[0] else quoted(name) for name in kept))

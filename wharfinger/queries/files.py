@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharfinger.feeds import ALL_FEEDS, Feed
+from wharfinger.feeds import ALL_FEEDS, HEADED_FEEDS, Feed
 from wharfinger.feeds.readership import FEED_A, FEED_B, FEED_C, FEED_D, FEED_E
 from wharfinger.feeds.receivables import ACTION_FEED, RECEIVABLES_FEEDS, TRANSACTION_FEED
 from wharfinger.jobs import inspection
@@ -92,8 +92,8 @@ def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that landed files lack, add or reorder compared with their raw table."""
-    feeds = [feed for feed in ALL_FEEDS if not feed.layout.fixed_names]
-    return file_audits.header_drift(inspection.opened_files(TableFolder(spark, data_dir).landing(), feeds), feeds)
+    opened = inspection.opened_files(TableFolder(spark, data_dir).landing(), HEADED_FEEDS)
+    return file_audits.header_drift(opened, HEADED_FEEDS)
 
 
 def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharfinger.feeds.receivables import ACTION_FEED, COMPANY, KPI_FEED, RECEIVABLES_FEEDS, TRANSACTION_FEED
-from wharfinger.functions.text import quoted
+from wharfinger.functions.sql import quoted
 from wharfinger.jobs import receivables as jobs
 from wharfinger.jobs.file_load import read_raw
 from wharfinger.plans import changes, collections, load_audits
-from wharfinger.plans.receivables import ACTIONS, TRANSACTIONS, Extract, full_history, latest_in_scope
-from wharfinger.queries.common import FILES_RUN_TIME, fold_item_details, trial_warehouse
+from wharfinger.plans.receivables import ACTIONS, TRANSACTIONS, Extract, current_rows, full_history, latest_in_scope
+from wharfinger.queries.common import FILES_RUN_TIME, MISSED_DAYS, fold_item_details, trial_warehouse
 from wharfinger.run import Run
 from wharfinger.schemas import LINEAGE, LOAD_STAMP
 from wharfinger.session import run_together
@@ -27,7 +27,6 @@ FIRST_EXTRACT_DAY = date(2025, 10, 1)
 LAST_EXTRACT_DAY = date(2025, 10, 30)
 AS_OF_DAY = date(2025, 10, 17)
 CHANGES_SINCE = date(2025, 10, 26)
-MISSED_DAYS = [f"{LAST_EXTRACT_DAY + timedelta(days=later):%Y%m%d}" for later in range(1, 12)]
 DEV_TOKEN = "202510"
 
 
@@ -55,6 +54,12 @@ def _history_after_backfill(tables: TableFolder, extract: Extract) -> DataFrame:
     return warehouse.table(extract.history_table).read(extract.history_schema)
 
 
+def _history_of_two_snapshots(warehouse: Warehouse, extract: Extract) -> DataFrame:
+    earlier = read_raw(warehouse, extract.feed).where(F.col(LOAD_STAMP) < CHANGES_SINCE.isoformat())
+    jobs.take_snapshot(warehouse, extract, current_rows(earlier, extract))
+    return jobs.take_snapshot(warehouse, extract)
+
+
 def _raw_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableFolder(spark, data_dir).raw(TRANSACTION_FEED)
 
@@ -78,6 +83,11 @@ def model_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_item_details(jobs.build_log(_stored(spark, data_dir, TRANSACTIONS), TRANSACTIONS))
 
 
+def model_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the KPI table from whatever columns its raw table has."""
+    return jobs.build_kpi(trial_warehouse(TableFolder(spark, data_dir), KPI_FEED.raw_table))
+
+
 def model_actions_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and publish the newest row of each collection action."""
     return jobs.build_current(_stored(spark, data_dir, ACTIONS), ACTIONS)
@@ -88,6 +98,16 @@ def model_transactions_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_item_details(jobs.build_current(_stored(spark, data_dir, TRANSACTIONS), TRANSACTIONS))
 
 
+def model_actions_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The action history after a snapshot of the earlier loads and another of all of them."""
+    return _history_of_two_snapshots(_stored(spark, data_dir, ACTIONS), ACTIONS)
+
+
+def model_transactions_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoice-item history after a snapshot of the earlier loads and another of all of them."""
+    return fold_item_details(_history_of_two_snapshots(_stored(spark, data_dir, TRANSACTIONS), TRANSACTIONS))
+
+
 def actions_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the type-2 history of collection actions from all stored extracts at once."""
     return jobs.rebuild_history(_stored(spark, data_dir, ACTIONS), ACTIONS)

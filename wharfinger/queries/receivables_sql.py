@@ -29,18 +29,24 @@ def _latest(rows: str, key: str) -> str:
     return f"SELECT DISTINCT ON ({key}) * FROM ({rows}) ORDER BY extraction_date DESC NULLS LAST, {LOAD_ORDER}"
 
 
-def _versions(rows: str, key: str, condition: str = "true") -> str:
-    timeline = f"(PARTITION BY {key} ORDER BY extraction_date)"
+def _changes(observations: str, key: str, condition: str, order: str) -> str:
+    timeline = f"(PARTITION BY {key} ORDER BY {order})"
     return f"""
     SELECT *, md5({key} || '|' || strftime(extraction_date, '%Y-%m-%d %H:%M:%S')) AS scd_id,
         extraction_date AS updated_at, extraction_date AS valid_from, lead(extraction_date) OVER {timeline} AS valid_to
-    FROM (
-        FROM ({_latest(rows, f"{key}, extraction_date")}) WHERE {condition}
-        QUALIFY row_hash IS DISTINCT FROM lag(row_hash) OVER {timeline}
-    )
+    FROM (FROM ({observations}) WHERE {condition} QUALIFY row_hash IS DISTINCT FROM lag(row_hash) OVER {timeline})
     """
 
 
+def _versions(rows: str, key: str, condition: str = "true") -> str:
+    return _changes(_latest(rows, f"{key}, extraction_date"), key, condition, "extraction_date")
+
+
+def _two_snapshots(rows: str, key: str, condition: str = "true") -> str:
+    first, second = _latest(f"{rows} AND {LOAD_DAY} < '2025-10-26'", key), _latest(rows, key)
+    return _changes(f"SELECT *, 1 AS step FROM ({first}) UNION ALL SELECT *, 2 FROM ({second})", key, condition, "step")
+
+
 HASHED_ACTIONS = _parsed(ACTION_FEED)
 HASHED_ITEMS = _parsed(TRANSACTION_FEED)
 
@@ -75,6 +81,12 @@ ACTIONS_HISTORY = f"SELECT row_hash, {_ACTION_COLUMNS}, {_VALIDITY} FROM ({_vers
 
 TRANSACTIONS_HISTORY = f"SELECT row_hash, {_ITEM_COLUMNS}, {_VALIDITY} FROM ({_ITEM_VERSIONS})"
 
+MODEL_ACTIONS_HISTORY = f"SELECT row_hash, {_ACTION_COLUMNS}, {_VALIDITY} FROM ({_two_snapshots(_ACTION_ROWS, _ACTION)})"
+
+MODEL_TRANSACTIONS_HISTORY = f"""
+SELECT row_hash, {_ITEM_COLUMNS}, {_VALIDITY} FROM ({_two_snapshots(_ITEM_ROWS, _ITEM, _IN_SCOPE)})
+"""
+
 ACTIONS_SNAPSHOT_REPLAY = f"""
 WITH known AS (
     FROM ({_ACTION_ROWS})
@@ -146,10 +158,11 @@ WITH cells AS (
     SELECT DISTINCT ON (column_name) column_name, value AS top_value, count(*) AS found
     FROM cells WHERE value IS NOT NULL GROUP BY column_name, value ORDER BY found DESC, value
 )
-SELECT column_name, count(*) - count(value) AS null_rows, count(DISTINCT value) AS distinct_values,
+SELECT column_name, count(cells.column_name) - count(value) AS null_rows, count(DISTINCT value) AS distinct_values,
     max(length(value))::INT AS max_length, count({amount("value")}) AS amount_rows,
     count({day_first_date("value")}) AS date_rows, top_value, ifnull(found, 0) AS top_rows
-FROM cells LEFT JOIN tops USING (column_name)
+FROM (SELECT unnest({list(TRANSACTION_FEED.columns)}) AS column_name)
+LEFT JOIN cells USING (column_name) LEFT JOIN tops USING (column_name)
 GROUP BY ALL
 """
 

@@ -7,6 +7,11 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 
+def new_id() -> str:
+    """An id that no other run, load or model has."""
+    return str(uuid.uuid4())
+
+
 @dataclass(frozen=True)
 class Run:
     """When a job runs, and the batch id that it stamps on rows and ledger entries.
@@ -15,7 +20,7 @@ class Run:
     """
 
     at: datetime = field(default_factory=lambda: datetime.now(UTC))
-    batch_id: str = field(default_factory=lambda: str(uuid.uuid4()))
+    batch_id: str = field(default_factory=new_id)
 
     def __post_init__(self) -> None:
         if self.at.tzinfo is None:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from wharfinger.run import new_id
+
 T = TypeVar("T")
 
 
@@ -40,7 +41,7 @@ def _checkpoint_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the cluster's shared checkpoint folder."""
-    return f"{_checkpoint_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_checkpoint_folder(spark)}/{label}-{new_id()}"
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ the next run finds the same input still pending: no row is lost or doubled.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wharfinger import schemas
-from wharfinger.run import Run
+from wharfinger.run import Run, new_id
 from wharfinger.sinks.tables import Write
 from wharfinger.sinks.warehouse import Warehouse
 
@@ -46,7 +45,7 @@ class Ledger:
 
     def begin(self, run: Run) -> Load:
         """Start a load. Its id is not the batch id, which a retry may use again."""
-        return Load(self, run, uuid.uuid4().hex)
+        return Load(self, run, new_id())
 
     def loads(self, table: str) -> list[Write]:
         """The logged loads of a raw table, oldest first."""

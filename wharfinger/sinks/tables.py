@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wharfinger.paths import matching_paths
+from wharfinger.paths import make_folder, matching_paths
 
 PART = "part"
 
@@ -50,10 +50,12 @@ class _Table:
     def _glob(self, pattern: str) -> list[str]:
         return matching_paths(self.spark, f"{self.path}/{pattern}")
 
-    def _write(self, rows: DataFrame, tag: str, partition_by: Sequence[str] = ()) -> str:
+    def _next_folder(self, tag: str) -> str:
         number = 1 + max((Write.at(path).number for path in self._glob(_ANY_WRITE)), default=0)
-        folder = f"{self.path}/{number:08d}-{tag}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        return f"{self.path}/{number:08d}-{tag}"
+
+    def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> str:
+        writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*partition_by).parquet(folder)
         return folder
 
@@ -70,7 +72,7 @@ class ReplacedTable(_Table):
         """Write ``rows`` as the new content, and return them as read from the table."""
         if partition_by:
             rows = rows.hint("rebalance", *partition_by)
-        folder = self._write(rows, tag, partition_by)
+        folder = self._write(rows, self._next_folder(tag), partition_by)
         stored = self._read([folder], rows.schema)
         return stored.select(rows.columns) if partition_by else stored
 
@@ -90,7 +92,7 @@ class AppendedTable(_Table):
     def append(self, rows: DataFrame, tag: str) -> DataFrame:
         """Add ``rows`` and return them as stored. A tag is written once, so repeating a step is harmless."""
         done = [write.path for write in self.writes() if write.tag == tag]
-        return self._read(done or [self._write(rows, tag)], rows.schema)
+        return self._read(done or [self._write(rows, self._next_folder(tag))], rows.schema)
 
     def read(self, schema: StructType | None = None, writes: Sequence[Write] | None = None) -> DataFrame:
         """All rows, or those of some writes. Without a schema, the writes' columns are merged."""
@@ -98,14 +100,14 @@ class AppendedTable(_Table):
 
 
 class PartitionedTable(_Table):
-    """A table of which a write replaces some parts. Readers get the newest copy of each part.
-
-    The parts of one write appear together. A part can be replaced, but not emptied.
-    """
-
-    def replace_parts(self, rows: DataFrame) -> None:
-        """Replace the parts that occur in the text column ``PART`` of ``rows``."""
-        self._write(rows.hint("rebalance", PART), "parts", [PART])
+    """A table of which a write replaces some parts, all at once. Readers get the newest copy of each."""
+
+    def replace_parts(self, rows: DataFrame, parts: Collection[str]) -> None:
+        """Replace ``parts`` by the rows that name them in the text column ``PART``, or by none."""
+        folder = self._next_folder("parts")
+        for part in parts:
+            make_folder(self.spark, f"{folder}/{PART}={part}")
+        self._write(rows, folder, [PART])
 
     def read(self, schema: StructType | None = None, parts: Collection[str] | None = None) -> DataFrame:
         """All parts or the named ones, without the ``PART`` column."""

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wharfinger.functions.text import quoted, sql_text
+from wharfinger.functions.sql import literal, quoted
 from wharfinger.sinks.tables import AppendedTable, PartitionedTable, ReplacedTable, Write
 
 PROD = "prod"
@@ -52,6 +52,10 @@ class Warehouse:
             return inherited
         return inherited.unionByName(log.read(schema, writes), allowMissingColumns=schema is None)
 
+    def view_name(self, name: str) -> str:
+        """The name under which consumers find a published table."""
+        return f"{quoted(self.view_database)}.{quoted(name)}"
+
     def publish(self, name: str) -> None:
         """Point the pass-through view ``<view_database>.<name>`` at a table's newest build.
 
@@ -60,6 +64,6 @@ class Warehouse:
         if self.env != PROD:
             return
         database = quoted(self.view_database)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(self.path('_views'))}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {literal(self.path('_views'))}")
         build = quoted(self.table(name).latest().path)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{quoted(name)} AS SELECT * FROM parquet.{build}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view_name(name)} AS SELECT * FROM parquet.{build}")

@@ -1,18 +1,26 @@
-"""Splitting delimited text into records and fields, as JVM expressions.
+"""Reading delimited text in the JVM: records, fields, null tokens and column names.
 
-Spark's CSV source cannot serve here: it matches the columns of several files by position, has no
-record numbers, and does not tell a short record from an over-long one. All repetition in the
-patterns is possessive, so matching is linear in time and needs no stack.
+Everything here takes and returns SQL expressions, so that it can be applied inside array lambdas.
+
+Spark's CSV source cannot serve: it matches the columns of several files by position, has no record
+numbers, and does not tell a short record from an over-long one. All repetition in the patterns is
+possessive, so matching is linear in time and needs no stack.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from wharfinger.functions.sql import literal, literals
+
+# Whole-field spellings of "no value" in delivered files.
+NULL_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_BLANK = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 
 @dataclass(frozen=True)
@@ -28,51 +36,69 @@ class Dialect:
     quoted: bool = True
     line_break: str = "\n"
 
-    @property
-    def _escaped(self) -> str:
-        return rf"\{self.separator}"
-
-    def lines(self, text: Column) -> Column:
+    def lines(self, text: str) -> str:
         """The non-empty records of a file, each still one text."""
         if self.quoted:
             field = rf'(?:"{_INSIDE_QUOTES}"?)?+(?:[^{self._escaped}\r\n]++|\r(?!\n))*+'
             record = rf"(?!\r?\n|\z){field}(?:{self._escaped}{field})*+"
-            return F.regexp_extract_all(text, F.lit(record), 0)
+            return f"regexp_extract_all({text}, {literal(record)}, 0)"
         if self.line_break == "\n":
-            text = F.replace(text, F.lit("\r\n"), F.lit("\n"))
-        return F.array_remove(F.split(text, self.line_break), "")
+            text = rf"replace({text}, '\r\n', '\n')"
+        return f"array_remove(split({text}, {literal(self.line_break)}), '')"
 
-    def ends_inside_quotes(self, line: Column) -> Column:
+    def ends_inside_quotes(self, line: str) -> str:
         """Whether a quoted field is never closed. It swallows the file's rest, so test the last line."""
-        if not self.quoted:
-            return F.lit(False)
         closed = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^{self._escaped}]*+{self._escaped}'
-        return line.rlike(rf'^(?:{closed})*+"{_INSIDE_QUOTES}\z')
+        unclosed = rf'^(?:{closed})*+"{_INSIDE_QUOTES}\z'
+        return f"{line} RLIKE {literal(unclosed)}" if self.quoted else "false"
 
-    def fields(self, line: Column, leading: Column | None = None) -> Column:
+    def fields(self, line: str, pieces: str = "-1") -> str:
         """A record's fields, without enclosing quotes and with doubled quotes made single.
 
-        Given a number of ``leading`` fields, the rest of the record may be left in one piece.
+        Given a number of ``pieces``, the last piece may be the unsplit rest of the record.
         """
-        plain = F.split(line, self._escaped, -1 if leading is None else leading + 1)
-        if not self.quoted:
-            return plain
-        return F.when(line.contains('"'), F.transform(self._raw_fields(line), _unquote)).otherwise(plain)
+        unquoted = f"transform({self._raw_fields(line)}, field -> {_unquote('field')})"
+        return self._if_quotes(line, unquoted, f"split({line}, {literal(self._escaped)}, {pieces})")
 
-    def width(self, line: Column) -> Column:
+    def width(self, line: str) -> str:
         """The number of a record's fields, cheaper than splitting it."""
-        plain = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(self.separator))) + 1
-        if not self.quoted:
-            return plain
-        return F.when(line.contains('"'), F.array_size(self._raw_fields(line))).otherwise(plain)
+        plain = f"octet_length({line}) - octet_length(replace({line}, {literal(self.separator)})) + 1"
+        return self._if_quotes(line, f"array_size({self._raw_fields(line)})", plain)
+
+    @property
+    def _escaped(self) -> str:
+        return "\\" + self.separator
+
+    def _if_quotes(self, line: str, careful: str, plain: str) -> str:
+        return f"""if(contains({line}, '"'), {careful}, {plain})""" if self.quoted else plain
 
-    def _raw_fields(self, line: Column) -> Column:
+    def _raw_fields(self, line: str) -> str:
         field = rf'((?:"{_INSIDE_QUOTES}")?+[^{self._escaped}]*+){self._escaped}'
-        return F.regexp_extract_all(F.concat(line, F.lit(self.separator)), F.lit(field), 1)
+        return f"regexp_extract_all({line} || {literal(self.separator)}, {literal(field)}, 1)"
+
+
+def null_if_token(field: str) -> str:
+    """The field, unless it is exactly one of ``NULL_TOKENS``."""
+    return f"if({field} IN {literals(NULL_TOKENS)}, NULL, {field})"
+
+
+def column_name(heading: str, dots_to_underscores: bool = False) -> str:
+    """The column name for a heading: ``Doc ID (vendor)`` gives ``doc_id_vendor``.
+
+    Nothing is trimmed, so a trailing space gives a trailing underscore.
+    """
+    counted = f"replace(replace(lower({heading}), ' ', '_'), '#_', 'number_of_')"
+    separators = "-." if dots_to_underscores else "-"
+    return f"translate({counted}, '{separators}()/', '{'_' * len(separators)}')"
+
+
+def strip(text: str) -> str:
+    """Text without white space of any kind at its ends; ``trim`` removes only spaces."""
+    ends = rf"^{_BLANK}++|(?<!{_BLANK}){_BLANK}++\z"
+    return f"regexp_replace({text}, {literal(ends)}, '')"
 
 
-def _unquote(field: Column) -> Column:
-    enclosed = f'^"({_INSIDE_QUOTES})"'
-    inside = F.replace(F.regexp_extract(field, enclosed, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_replace(field, enclosed, "")
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+def _unquote(field: str) -> str:
+    enclosed = literal(f'^"({_INSIDE_QUOTES})"')
+    inside = f"""replace(regexp_extract({field}, {enclosed}), '""', '"')"""
+    return f"""if(startswith({field}, '"'), {inside} || regexp_replace({field}, {enclosed}, ''), {field})"""

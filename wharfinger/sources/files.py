@@ -7,7 +7,7 @@ touch another. The far larger work on single records is left to ``records``, whi
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark import cloudpickle
@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from wharfinger.feeds.spec import Feed, per_feed
-from wharfinger.functions.text import column_name, text_array
+from wharfinger.feeds.spec import Feed, Layout, of_feeds, per_feed
+from wharfinger.functions.sql import literal, text_array
 from wharfinger.operators.projection import select_once
 from wharfinger.sources import archives
-from wharfinger.sources.delimited import Dialect
+from wharfinger.sources.delimited import column_name
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(archives)
@@ -38,13 +38,11 @@ _TEXT = "string(if(startswith(content, X'EFBBBF'), substring(content, 4), conten
 def file_texts(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """``FILE_DETAILS`` of routed files, with either their ``text`` or the ``damage`` that hides it."""
     files = files.select(*FILE_DETAILS, "content")
-    plain = [feed for feed in feeds if not feed.layout.unpack]
-    packed = [feed for feed in feeds if feed.layout.unpack]
     texts = []
-    if plain:
-        texts.append(_decode(_files_of(files, plain)))
-    if packed:
-        texts.append(_unpack(_files_of(files, packed), packed))
+    if plain := [feed for feed in feeds if not feed.layout.unpack]:
+        texts.append(_decode(files.where(of_feeds(plain))))
+    if packed := [feed for feed in feeds if feed.layout.unpack]:
+        texts.append(_unpack(files.where(of_feeds(packed)), packed))
     return reduce(DataFrame.union, texts)
 
 
@@ -56,55 +54,35 @@ def open_files(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     * ``names``: the column name at each position, null where a column is dropped.
     * ``lines``: the records below the header, not yet split; null if the file is unreadable.
     """
-    lines, header = F.col("lines"), F.col("header")
-    header_number = per_feed(
-        feeds,
-        lambda feed: (feed.layout.dialect, feed.layout.header_markers, bool(feed.layout.fixed_names)),
-        lambda setting: _header_number(lines, *setting),
-    )
-    names = per_feed(
-        feeds,
-        lambda f: (f.layout.fixed_names, f.layout.names_by_position, f.layout.dots_to_underscores, f.layout.sparse),
-        lambda setting: _column_names(F.col("headings"), *setting),
-    )
-    header_line, last_line = F.get(lines, header - 1), F.try_element_at(lines, F.lit(-1))
+
+    def by_layout(expression: Callable[[Layout], str]) -> Column:
+        return per_feed(feeds, lambda feed: expression(feed.layout))
+
+    below_header = {
+        "unclosed": by_layout(lambda layout: layout.dialect.ends_inside_quotes("try_element_at(lines, -1)")),
+        "headings": by_layout(lambda layout: layout.dialect.fields("get(lines, header - 1)")),
+        "lines": F.expr("slice(lines, header + 1, array_size(lines))"),
+    }
     judged = (
         file_texts(files, feeds)
-        .withColumn("lines", per_dialect(feeds, lambda dialect: dialect.lines(F.col("text"))))
-        .withColumn("header", header_number)
-        .withColumns(
-            {
-                "unclosed": per_dialect(feeds, lambda dialect: dialect.ends_inside_quotes(last_line)),
-                "headings": per_dialect(feeds, lambda dialect: dialect.fields(header_line)),
-                "lines": F.slice(lines, header + 1, F.array_size(lines)),
-            }
-        )
-        .withColumn("names", names)
-        .withColumn("reason", _reason(feeds))
+        .withColumn("lines", by_layout(lambda layout: layout.dialect.lines("text")))
+        .withColumn("header", by_layout(_header_number))
+        .withColumns(below_header)
+        .withColumn("names", by_layout(_column_names))
+        .withColumn("reason", by_layout(_reason))
     )
-    readable_lines = F.expr("if(reason IS NULL, lines, NULL) AS lines")
+    readable_lines = F.expr("if(reason IS NULL, lines, NULL)").alias("lines")
     return select_once(judged, FILE_DETAILS, "reason", "headings", "names", readable_lines)
 
 
-def per_dialect(feeds: Sequence[Feed], build: Callable[[Dialect], Column]) -> Column:
-    """The expression built from the dialect of each row's own feed."""
-    return per_feed(feeds, lambda feed: feed.layout.dialect, build)
-
+def line_widths(layout: Layout) -> str:
+    """SQL for the number of fields in each of an opened file's ``lines``."""
+    return f"transform(lines, line -> {layout.dialect.width('line')})"
 
-def line_widths(feeds: Sequence[Feed]) -> Column:
-    """The number of fields in each of an opened file's ``lines``."""
-    return per_dialect(feeds, lambda dialect: F.transform("lines", dialect.width))
 
-
-def width_limits(feeds: Sequence[Feed]) -> tuple[Column, Column]:
-    """The least and the most fields that an opened file's records should have; null for sheets."""
-    least = F.when(~per_feed(feeds, lambda feed: feed.layout.sparse), F.array_size("names"))
-    return least, least + per_feed(feeds, lambda feed: feed.layout.spare_fields)
-
-
-def _files_of(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    areas, targets = sorted({feed.area for feed in feeds}), [feed.target for feed in feeds]
-    return files.where(F.col("feed").isin(areas) & F.col("target").isin(targets))
+def most_fields(layout: Layout) -> str:
+    """SQL for the most fields that a record of an opened file may have."""
+    return f"array_size(names) + {layout.spare_fields}"
 
 
 def _decode(files: DataFrame) -> DataFrame:
@@ -120,41 +98,34 @@ def _unpack(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return files.hint("rebalance", "file_id").mapInArrow(unpack, schema)
 
 
-def _header_number(lines: Column, dialect: Dialect, markers: Sequence[str], headerless: bool) -> Column:
+def _header_number(layout: Layout) -> str:
     """The header's place among the lines, from 1; 0 if none is expected and null if it is missing."""
-    if headerless:
-        return F.lit(0)
-    if not markers:
-        return F.when(F.array_size(lines) > 0, 1)
-    first_fields = F.transform(lines, lambda line: F.substring_index(line, dialect.separator, 1))
-    return F.coalesce(*(F.nullifzero(F.array_position(first_fields, marker)) for marker in markers)).cast("int")
-
-
-def _column_names(
-    headings: Column, fixed: Sequence[str], by_position: Mapping[int, str | None], dots: bool, sparse: bool
-) -> Column:
-    def name(heading: Column, position: Column) -> Column:
-        result = column_name(heading, dots)
-        if sparse:
-            result = F.when(heading != "", result)
-        for place, override in by_position.items():
-            result = F.when(position == place, override).otherwise(result)
-        return result
-
-    return text_array(fixed) if fixed else F.transform(headings, name)
-
-
-def _reason(feeds: Sequence[Feed]) -> Column:
-    names = F.array_compact("names")
-    lacking = F.array_except(per_feed(feeds, lambda feed: feed.layout.required, text_array), "names")
-    reason = (
-        F.when(F.col("unclosed"), "a quoted field is never closed")
-        .when(F.isnull("header"), "there is no header row")
-        .when(F.array_size(F.array_distinct(names)) < F.array_size(names), "a column name comes twice")
-        .when(F.array_size(lacking) > 0, F.concat(F.lit("the header lacks "), F.array_join(lacking, " and ")))
-    )
-    if strict := [feed for feed in feeds if feed.layout.rejects_long_records]:
-        is_strict = F.col("target").isin([feed.target for feed in strict])
-        too_long = F.array_max(line_widths(strict)) > width_limits(strict)[1]
-        reason = reason.when(is_strict & too_long, "a record has too many fields")
-    return F.coalesce("damage", reason)
+    if layout.fixed_names:
+        return "0"
+    if not layout.header_markers:
+        return "if(array_size(lines) > 0, 1, NULL)"
+    first_fields = f"transform(lines, line -> substring_index(line, {literal(layout.dialect.separator)}, 1))"
+    places = (f"nullifzero(array_position({first_fields}, {literal(marker)}))" for marker in layout.header_markers)
+    return f"int(coalesce({', '.join(places)}))"
+
+
+def _column_names(layout: Layout) -> str:
+    if layout.fixed_names:
+        return text_array(layout.fixed_names)
+    name = column_name("nullif(heading, '')" if layout.sparse else "heading", layout.dots_to_underscores)
+    for place, override in layout.names_by_position.items():
+        name = f"if(place = {place}, {literal(override)}, {name})"
+    return f"transform(headings, (heading, place) -> {name})"
+
+
+def _reason(layout: Layout) -> str:
+    faults = {
+        "a quoted field is never closed": "unclosed",
+        "there is no header row": "header IS NULL",
+        "a column name comes twice": "array_distinct(array_compact(names)) != array_compact(names)",
+        **{f"the header lacks {name}": f"array_position(names, {literal(name)}) = 0" for name in layout.required},
+    }
+    if layout.rejects_long_records:
+        faults["a record has too many fields"] = f"array_max({line_widths(layout)}) > {most_fields(layout)}"
+    cases = " ".join(f"WHEN {test} THEN {literal(fault)}" for fault, test in faults.items())
+    return f"coalesce(damage, CASE {cases} END)"

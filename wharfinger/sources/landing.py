@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from wharfinger.feeds.spec import Feed
 from wharfinger.functions import times
+from wharfinger.functions.sql import literal
 from wharfinger.paths import literal_pattern, qualified_path
 
 # How each area's server lists modification times; the others use ISO instants.
@@ -33,8 +34,19 @@ def route(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 def target_of(feeds: Sequence[Feed]) -> Column:
     """The first of ``feeds`` that claims a file by its area and name, else null."""
-    area, name = F.col("feed"), F.col("file_name")
-    return F.coalesce(*(F.when((area == feed.area) & feed.names.accepts(name), feed.target) for feed in feeds))
+    claims = (
+        f"WHEN feed = {literal(feed.area)} AND {feed.names.accepts('file_name')} THEN {literal(feed.target)}"
+        for feed in feeds
+    )
+    return F.expr(f"CASE {' '.join(claims)} END")
+
+
+def listing_time() -> Column:
+    """An entry's ``listed_time`` as an instant, read the way its area's server writes it; else null."""
+    time = times.iso_listing_time("listed_time")
+    for area, read_time in LISTING_TIMES.items():
+        time = F.when(F.col("feed") == area, read_time("listed_time")).otherwise(time)
+    return time
 
 
 class Landing(ABC):
@@ -56,16 +68,12 @@ class LandingTable(Landing):
     entries: DataFrame
 
     def files(self) -> DataFrame:
-        listed = F.col("listed_time")
-        modified_at = times.iso_listing_time(listed)
-        for area, read_time in LISTING_TIMES.items():
-            modified_at = F.when(F.col("feed") == area, read_time(listed)).otherwise(modified_at)
         return self.entries.select(
             "file_id",
             "feed",
             "folder_name",
             "file_name",
-            modified_at.alias("modified_at"),
+            listing_time().alias("modified_at"),
             F.length("content").cast("long").alias("size_bytes"),
             "content",
         )

@@ -11,16 +11,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wharfinger.feeds.spec import Feed, per_feed
-from wharfinger.functions.text import null_if_token, quoted, text_array
+from wharfinger.feeds.spec import Feed, of_feeds, per_feed
+from wharfinger.functions.sql import text_array
 from wharfinger.operators.projection import select_once
 from wharfinger.schemas import LOAD_COLUMNS
-from wharfinger.sources.files import FILE_DETAILS, per_dialect, width_limits
+from wharfinger.sources.delimited import null_if_token
+from wharfinger.sources.files import FILE_DETAILS, most_fields
 
 # Spark holds at most 2 GiB in one value, so that many chunks keep each to a few tens of megabytes.
 _MOST_CHUNKS = 64
 _LEAST_CHUNK_LINES = 2000
 
+# More unknown columns than this means broken headers rather than a wider extract.
+_MOST_NEW_COLUMNS = 2000
+
 
 def line_chunks(opened: DataFrame) -> DataFrame:
     """Opened files cut into chunks of ``lines`` and dealt out to tasks, so a huge file occupies many cores.
@@ -44,6 +48,16 @@ def file_outcomes(chunks: DataFrame) -> DataFrame:
     return chunks.where("first_row = 1").drop("first_row", "lines")
 
 
+def new_columns(files: DataFrame, feed: Feed) -> list[str]:
+    """The column names, sorted, that a feed's readable files have beyond those that it knows."""
+    unknown = f"explode(array_except(array_compact(names), {text_array(feed.columns)}))"
+    own = files.where(of_feeds([feed])).where("reason IS NULL")
+    names = own.selectExpr(unknown).distinct().take(_MOST_NEW_COLUMNS + 1)
+    if len(names) > _MOST_NEW_COLUMNS:
+        raise ValueError(f"the {feed.target} files bring over {_MOST_NEW_COLUMNS} unknown columns")
+    return sorted(name for (name,) in names)
+
+
 def numbered_lines(chunks: DataFrame) -> DataFrame:
     """One row per record, with its chunk's columns, its ``line`` and its number in the file, ``row_idx``."""
     shared = [name for name in chunks.columns if name not in ("first_row", "lines")]
@@ -53,7 +67,7 @@ def numbered_lines(chunks: DataFrame) -> DataFrame:
 
 def split_fields(feeds: Sequence[Feed]) -> Column:
     """The fields of a numbered ``line`` as they were delivered."""
-    return per_dialect(feeds, lambda dialect: dialect.fields(F.col("line")))
+    return per_feed(feeds, lambda feed: feed.layout.dialect.fields("line"))
 
 
 def keyed_lines(chunks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -61,48 +75,45 @@ def keyed_lines(chunks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
     Lines are split only as far as their key reaches.
     """
-    keyed = chunks.where(F.col("target").isin([feed.target for feed in feeds]))
-    key_positions = per_feed(feeds, lambda feed: feed.record_key, _positions)
-    reach = F.array_max("positions") + 1
-    lines = numbered_lines(keyed.withColumn("positions", key_positions))
-    key = _pick(per_dialect(feeds, lambda dialect: dialect.fields(F.col("line"), reach)))
+    positions = per_feed(feeds, lambda feed: _positions(feed.record_key))
+    lines = numbered_lines(chunks.where(of_feeds(feeds)).withColumn("positions", positions))
+    key = per_feed(feeds, lambda feed: _pick(feed.layout.dialect.fields("line", "array_max(positions) + 2")))
     kept = ("file_name", "target", "names", "row_idx", "line")
-    return select_once(lines, kept, key.alias("key")).selectExpr(
-        *kept, "key[0] AS extraction_date", "key[1] AS entity_key"
-    )
+    keyed = select_once(lines, kept, key.alias("key"))
+    return keyed.selectExpr(*kept, "key[0] AS extraction_date", "key[1] AS entity_key")
 
 
 def feed_rows(chunks: DataFrame, feed: Feed, extra_names: Sequence[str] = ()) -> DataFrame:
     """A feed's records as its columns, then ``extra_names``, ``source_file`` and ``row_idx``.
 
     Null tokens, absent columns and the missing fields of short records are null. Over-long records
-    are left out. An extra column named like a load column gets the prefix ``delivered_``.
+    are left out. An extra column that is unnamed or named like a load column gets the prefix ``delivered_``.
     """
-    layout = {"positions": _positions([*feed.columns, *extra_names]), "most_fields": width_limits([feed])[1]}
-    lines = numbered_lines(chunks.where(F.col("target") == feed.target).withColumns(layout))
-    if feed.layout.skips_long_records:
-        lines = lines.where(feed.layout.dialect.width(F.col("line")) <= F.col("most_fields"))
-    fields = split_fields([feed])
-    if feed.layout.mend:
-        lines = lines.withColumn("fields", F.transform(fields, null_if_token))
-        fields = feed.layout.mend(F.col("fields"))
-
-    extras = [f"delivered_{name}" if name in LOAD_COLUMNS else name for name in extra_names]
-    columns = [f"get(picked, {place}) AS {quoted(name)}" for place, name in enumerate([*feed.columns, *extras])]
-    picked = select_once(lines, ["file_name", "row_idx"], _pick(fields).alias("picked"))
-    return picked.selectExpr(*columns, "file_name AS source_file", "row_idx")
-
-
-def _positions(wanted: Sequence[str]) -> Column:
-    """Where each wanted column stands among a file's ``names``, from 0; -1 if it is absent."""
-    return F.transform(text_array(wanted), lambda name: (F.array_position("names", name) - 1).cast("int"))
+    layout, wanted = feed.layout, [*feed.columns, *extra_names]
+    own = chunks.where(of_feeds([feed])).selectExpr(
+        "file_name", "first_row", "lines", f"{_positions(wanted)} AS positions", f"{most_fields(layout)} AS most_fields"
+    )
+    lines, fields = numbered_lines(own), layout.dialect.fields("line")
+    if layout.skips_long_records:
+        lines = lines.where(f"{layout.dialect.width('line')} <= most_fields")
+    if layout.mend:
+        lines = lines.withColumn("fields", F.expr(f"transform({fields}, field -> {null_if_token('field')})"))
+        fields = layout.mend("fields")
+
+    extras = [f"delivered_{name}" if name in ("", *LOAD_COLUMNS) else name for name in extra_names]
+    return (
+        select_once(lines, ["file_name", "row_idx"], F.expr(_pick(fields)).alias("picked"))
+        .selectExpr(*(f"get(picked, {place})" for place in range(len(wanted))), "file_name", "row_idx")
+        .toDF(*feed.columns, *extras, "source_file", "row_idx")
+    )
 
 
-def _pick(fields: Column) -> Column:
-    """The fields at a row's ``positions``, with null for a position out of range and for a null token."""
+def _positions(wanted: Sequence[str]) -> str:
+    """Where each wanted column stands among a file's ``names``, from 0; -1 if it is absent."""
+    return f"transform({text_array(wanted)}, name -> int(array_position(names, name)) - 1)"
 
-    def pick_from(split: Column) -> Column:
-        return F.transform("positions", lambda position: null_if_token(F.get(split, position)))
 
+def _pick(fields: str) -> str:
+    """The fields at a row's ``positions``, with null for a position out of range and for a null token."""
     # Passing the fields through an outer lambda splits the line once instead of once per position.
-    return F.transform(F.array(fields), pick_from)[0]
+    return f"transform(array({fields}), parts -> transform(positions, i -> {null_if_token('get(parts, i)')}))[0]"

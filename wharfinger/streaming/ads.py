@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wharfinger.functions.times import week_start
 from wharfinger.plans import ad_reports, ads
 from wharfinger.schemas import AD_RESPONSES
 from wharfinger.session import cached, run_together
 from wharfinger.sinks.warehouse import Warehouse
 from wharfinger.sources.report_api import REQUEST_KEY
-from wharfinger.streaming.batches import drain, upsert
+from wharfinger.streaming.batches import drain, upsert, week_part
 
 _TABLE = "live_campaign_spend"
 _QUARANTINE = "live_bad_responses"
@@ -40,7 +39,7 @@ class LiveSpend:
         parsed = ads.parse_reports(responses, ()).withColumn("body", F.when(is_bad, F.col("body")))
         with cached(parsed) as reports:
             totals = ad_reports.campaign_totals(ad_reports.newest_good(reports))
-            week = week_start(F.col("snapshot_date")).cast("string")
+            week = week_part(F.col("snapshot_date"))
             bad = reports.where(is_bad).select(AD_RESPONSES.names).hint("rebalance")
             steps = [
                 partial(upsert, self.warehouse.partitioned(_TABLE), totals, week, _newest_response),
