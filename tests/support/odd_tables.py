@@ -15,7 +15,7 @@ from wharfinger.feeds import ALL_FEEDS, Feed
 TABLES = ("landed_files", "file_ledger", "ad_responses", "date_ledger", *(feed.raw_table for feed in ALL_FEEDS))
 
 _ODD_TEXTS = (
-    " ", "|", "RT1", "x_y", "ÉCOLE", "\U0001f4c8", "￮", " Pad@Example.test ", "1-PB ", "0", "-0.00", "12,50", "5\n",
+    " ", "|", "RT1", "x_y", "ÉCOLE", "\U0001f4c8", "\uffee", " Pad@Example.test ", "1-PB ", "0", "-0.00", "12,50", "5\n",
     "31/2/2025", "1/10/2025", "2025-03-09 02:30", "2025-11-02T01:30:00.5-08:00", "2025-10-05 24:00", "10/5/2025 7:05",
     "5-oct-2025 7:05", "5-Okt-2025 7:05", "1760000000", "2025", "٢٠٢٥-١٠-٠١",
 )
@@ -60,12 +60,12 @@ def _damage(rows: list[dict], feed: Feed, chance: random.Random) -> None:
 def _odd_files() -> list[dict]:
     week_ago = RUN_TIME - timedelta(days=7)
     return [
-        landed("a", "readership_quotes.csv", '﻿"Title",UUID\r\n"a,""b""\r\nc",1\r\n\r\n5" disk,NA\r\n""\r\n,\r\n"x"y,"2"'),
+        landed("a", "readership_quotes.csv", '\ufeff"Title",UUID\r\n"a,""b""\r\nc",1\r\n\r\n5" disk,NA\r\n""\r\n,\r\n"x"y,"2"'),
         landed("a", "readership_long_first.csv", 'UUID,Title,Extra\n1,2,3,"4,5"\n007, padded \n1,a\rb,c\n1,2,3,\n'),
         landed("a", "readership_unclosed.csv", 'UUID,Title\n1,"never ""closed\n2,b\n'),
         landed("a", "readership_twice.csv", "User Name,user-name\n1,2\n"),
         landed("a", "readership_latin.csv", b"UUID\ncaf\xe9\n"),
-        landed("a", "readership_blank.csv", "﻿\n\r\n"),
+        landed("a", "readership_blank.csv", "\ufeff\n\r\n"),
         landed("a", "readership_header_only.csv", "UUID", week_ago),
         landed("a", "readership_no_time.csv", "UUID\n1\n") | {"listed_time": "yesterday"},
         landed("a", "Readership_other_case.csv", "UUID\n1\n"),
@@ -88,7 +88,7 @@ def _odd_files() -> list[dict]:
         landed("receivables", "Actions_long.csv", _ACTIONS + "1/11/2025 6:00:00;k;A;x;y\n"),
         landed("receivables", "Actions_keyless.csv", "Extraction Date;State\n"),
         landed("receivables", "Actions_stale.csv", _ACTIONS + "31/2/2025 6:00:00;\n", RUN_TIME - timedelta(days=20)),
-        landed("receivables", "Transaction_20251031.csv", "﻿" + _ITEMS + 'i;31/10/2025 6:00:00;1-PB;"open\nj;31/10/2025 6:00:00;1-XX'),
+        landed("receivables", "Transaction_20251031.csv", "\ufeff" + _ITEMS + 'i;31/10/2025 6:00:00;1-PB;"open\nj;31/10/2025 6:00:00;1-XX'),
         landed("receivables", "Transaction_quoted.csv", _ITEMS + 'i;31/10/2025 6:00:00;1-PB;"a;b"\n'),
         landed("receivables", "Transaction_20251030.csv", _ITEMS),
         landed("receivables", "KPI_wider.csv", _KPI + ";# Open (days);It's `new`, 5%;${env:HOME}\n1/11/2025 6:00:00;c;3;yes;x\n"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from wharfinger.plans import ads
 from wharfinger.run import Run
-from wharfinger.session import cached, run_together
+from wharfinger.session import checkpoint, run_together
 from wharfinger.sinks.ledger import date_ledger, not_yet_logged
 from wharfinger.sinks.warehouse import Warehouse
 from wharfinger.sources.report_api import REQUEST_KEY, Fetcher, report_requests
@@ -19,6 +19,7 @@ logger = logging.getLogger(__name__)
 
 RAW_TABLE = "raw_ad_spend"
 AD_SPEND = "ad_spend"
+FAILED_REQUESTS = "failed_requests"
 
 
 def run_daily(warehouse: Warehouse, accounts: DataFrame, fetch: Fetcher, run: Run) -> dict[str, int]:
@@ -39,17 +40,19 @@ def load_days(
     """
     ledger = date_ledger(warehouse)
     requests = not_yet_logged(report_requests(accounts, first_day, last_day), ledger.entries(), REQUEST_KEY)
-    with cached(ads.answers(requests, fetch)) as answers:
-        counts = dict(answers.groupBy("outcome").count().collect())
-        good, failed = answers.where("outcome = 'good'"), answers.where("outcome != 'good'")
-        tables = {RAW_TABLE: ads.raw_rows(good)} if "good" in counts else {}
-        if counts.keys() - {"good"}:
-            logger.warning("batch %s leaves failed requests unlogged: %s", run.batch_id, counts)
-            tables["failed_requests"] = failed.drop("campaigns").hint("rebalance")
-        load = ledger.begin(run)
-        run_together(warehouse.spark, (partial(load.append, table, rows) for table, rows in tables.items()))
-        if "good" in counts:
-            load.commit(good)
+    answers = checkpoint(ads.answers(requests, fetch))
+    counts = dict(answers.groupBy("outcome").count().collect())
+    good, failed = answers.where("outcome = 'good'"), answers.where("outcome != 'good'")
+
+    tables = {RAW_TABLE: ads.raw_rows(good)} if "good" in counts else {}
+    if counts.keys() - {"good"}:
+        logger.warning("batch %s leaves failed requests unlogged: %s", run.batch_id, counts)
+        tables[FAILED_REQUESTS] = failed.drop("campaigns").hint("rebalance")
+    load = ledger.begin(run)
+    run_together(warehouse.spark, (partial(load.append, table, rows) for table, rows in tables.items()))
+    if "good" in counts:
+        load.commit(good)
+    logger.info("batch %s loaded %d account-days", run.batch_id, counts.get("good", 0))
     return counts
 
 

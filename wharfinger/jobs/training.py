@@ -86,7 +86,7 @@ def recommend_reports(warehouse: Warehouse, reads: DataFrame, cut_off: date) ->
 
 
 def _regression_path(warehouse: Warehouse, model_id: str) -> str:
-    return warehouse.path(f"late_payment_regression/{model_id}")
+    return warehouse.path(f"models/late_payment/{model_id}")
 
 
 def _report(warehouse: Warehouse, table: str, figures: DataFrame) -> None:

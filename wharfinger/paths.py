@@ -6,6 +6,9 @@ import re
 
 from pyspark.sql import SparkSession
 
+# By default a file stream ignores files that are a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 def _resolve(spark: SparkSession, text: str):
     context = spark.sparkContext

@@ -73,6 +73,7 @@ def daily_reads(reads: DataFrame) -> DataFrame:
 
 def top_reports(reads: DataFrame, places: int = 3) -> DataFrame:
     """Each analyst's reports with the most readers in every week; ties go to the smaller id."""
+    reads = checkpoint(reads.select("doc_id", "email", "analyst", "read_at"))
     weekly = (
         reads.dropna(subset=["doc_id", "email", "read_at"])
         .groupBy("doc_id", week_start(F.col("read_at")).alias("week_start"))

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wharfinger.feeds.spec import Feed
-from wharfinger.functions.sql import column_array, text_array
+from wharfinger.functions.sql import column_array, literal, text_array
 from wharfinger.functions.text import amount
 from wharfinger.functions.times import day_first_date, load_day, loose_form, loose_time
+from wharfinger.operators.dedup import repeats_of
 from wharfinger.operators.joins import lookup
 from wharfinger.plans.readership import ReadershipModel
 from wharfinger.schemas import LOAD_STAMP
@@ -71,7 +72,8 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         return F.sum(F.when(condition, count).otherwise(0))
 
     found = (
-        rows.selectExpr(f"posexplode({column_array(columns)}) AS (place, value)")
+        rows.selectExpr(f"{column_array(columns)} AS cells")
+        .selectExpr("posexplode_outer(cells) AS (place, value)")
         .groupBy("place", "value")
         .count()
     )
@@ -101,21 +103,24 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def redeliveries(raw: DataFrame, feed: Feed, keys: Sequence[str]) -> DataFrame:
-    """The keys that were delivered more than once, and the columns on which their copies disagree."""
-    changed = [
-        F.when((F.min(name) != F.max(name)) | ~F.count(name).isin(0, F.count("*")), name)
+    """The keys that were delivered more than once, and the columns on which their copies disagree.
+
+    Most keys come once. Finding the others first spares those the comparison of every column.
+    """
+    changed = (
+        f"if(min({name}) < max({name}) OR count({name}) NOT IN (0, count(*)), {literal(name)}, NULL)"
         for name in sorted(set(feed.columns) - set(keys))
-    ]
+    )
     return (
-        raw.groupBy(*keys)
+        lookup(raw, repeats_of(raw, keys, "row_idx"), keys, "left_semi")
+        .groupBy(*keys)
         .agg(
             F.count("*").alias("copies"),
             F.count_distinct("source_file").alias("files"),
             F.min(LOAD_STAMP).alias("first_loaded"),
             F.max(LOAD_STAMP).alias("last_loaded"),
-            F.array_compact(F.array(*changed)).alias("changed_columns"),
+            F.expr(f"array_compact(array({', '.join(changed)}))").alias("changed_columns"),
         )
-        .where("copies > 1")
     )
 
 

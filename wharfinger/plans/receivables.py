@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from wharfinger.feeds.spec import Feed
 from wharfinger.functions.hashing import row_hash
 from wharfinger.functions.times import day_first_time, strict_day_first_time
 from wharfinger.operators.dedup import current_state, latest_load
-from wharfinger.operators.history import VERSION_COLUMNS, build_history
+from wharfinger.operators.history import VERSION_COLUMNS, build_history, spells
 from wharfinger.operators.joins import lookup
 from wharfinger.schemas import LOAD_STAMP
 
@@ -138,6 +139,22 @@ def full_history(raw: DataFrame, extract: Extract) -> DataFrame:
     return build_history(observations(trackable(raw, extract), extract), extract.key, EXTRACTED)
 
 
+def history_of(raw: DataFrame, extract: Extract, columns: Sequence[str]) -> DataFrame:
+    """The full history as far as ``columns`` go; neighbouring versions that agree in them may be one.
+
+    A report on a few columns then need not read and hash all the others. The hash can overlook a
+    change between null and empty text, or one that moves a ``|`` into the next column. Where the
+    rows allow for that, only the full history gives the same versions.
+    """
+    leading = extract.tracked[: max(map(extract.tracked.index, columns)) + 1]
+    blind_spots = [*(f"{name} = ''" for name in columns), *(f"contains({name}, '|')" for name in leading)]
+    if raw.where(" OR ".join(blind_spots)).count():
+        versions = full_history(raw, extract)
+    else:
+        versions = spells(observations(trackable(raw, extract), extract), [extract.key], EXTRACTED, F.struct(*columns))
+    return versions.select(extract.key, *columns, "valid_from", "valid_to")
+
+
 def missed_observations(new_raw: DataFrame, seen_raw: DataFrame, extract: Extract) -> DataFrame:
     """The observations in ``new_raw`` that are later than all of their entity's in ``seen_raw``."""
     seen = trackable(seen_raw, extract).groupBy(extract.key).agg(F.max(EXTRACTED).alias("seen_until"))

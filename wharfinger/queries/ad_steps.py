@@ -8,33 +8,32 @@ from pyspark.sql import functions as F
 from wharfinger.jobs import ads as jobs
 from wharfinger.plans import ads
 from wharfinger.queries.ads import FINAL_DAY, FIRST_DAY, saved_api
-from wharfinger.queries.common import ADS_RUN_TIME, trial_warehouse
+from wharfinger.queries.common import ADS_RUN_TIME, input_tables, trial_warehouse
 from wharfinger.run import Run
 from wharfinger.sinks.ledger import date_ledger, not_yet_logged
 from wharfinger.sinks.warehouse import PROD
 from wharfinger.sources.report_api import REQUEST_KEY, report_requests
-from wharfinger.sources.tables import TableFolder
 
 
 def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ads.replies(TableFolder(spark, data_dir).ad_responses())
+    return ads.replies(input_tables(spark, data_dir).ad_responses())
 
 
 def final_day_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-day window that the daily run asks for, for every account."""
-    accounts, _ = saved_api(TableFolder(spark, data_dir))
+    accounts, _ = saved_api(input_tables(spark, data_dir))
     return report_requests(accounts, FINAL_DAY, FINAL_DAY)
 
 
 def all_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-day windows of all final days, for every account."""
-    accounts, _ = saved_api(TableFolder(spark, data_dir))
+    accounts, _ = saved_api(input_tables(spark, data_dir))
     return report_requests(accounts, FIRST_DAY, FINAL_DAY)
 
 
 def unlogged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests for final days that production's ledger does not list."""
-    loaded = TableFolder(spark, data_dir).date_ledger().where(F.col("env") == PROD)
+    loaded = input_tables(spark, data_dir).date_ledger().where(F.col("env") == PROD)
     return not_yet_logged(all_requests(spark, data_dir), loaded, REQUEST_KEY)
 
 
@@ -67,7 +66,7 @@ def reports_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_ledger_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every missing final day, and return production's old and new ledger entries."""
-    tables = TableFolder(spark, data_dir)
+    tables = input_tables(spark, data_dir)
     warehouse = trial_warehouse(tables, "date_ledger")
     jobs.load_days(warehouse, *saved_api(tables), Run(ADS_RUN_TIME), FIRST_DAY, FINAL_DAY)
     return date_ledger(warehouse).entries().drop("batch_id")

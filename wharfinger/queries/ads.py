@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wharfinger.jobs import ads as jobs
 from wharfinger.plans import ad_reports, ads
-from wharfinger.queries.common import ADS_RUN_TIME, trial_warehouse
+from wharfinger.queries.common import ADS_RUN_TIME, input_tables, trial_warehouse
 from wharfinger.run import Run
 from wharfinger.sinks.warehouse import PROD
 from wharfinger.sources.report_api import SavedResponses, report_requests
@@ -27,12 +27,12 @@ def saved_api(tables: TableFolder) -> tuple[DataFrame, SavedResponses]:
 
 def final_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the ad fact table, without writing it."""
-    return ads.ad_metrics(TableFolder(spark, data_dir).ad_responses(), FINAL_DAY)
+    return ads.ad_metrics(input_tables(spark, data_dir).ad_responses(), FINAL_DAY)
 
 
 def job_ads_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the newest final day once, and return the rebuilt ad spend table."""
-    tables = TableFolder(spark, data_dir)
+    tables = input_tables(spark, data_dir)
     warehouse = trial_warehouse(tables, "date_ledger")
     jobs.run_daily(warehouse, *saved_api(tables), Run(ADS_RUN_TIME))
     return warehouse.table(jobs.AD_SPEND).read()
@@ -40,7 +40,7 @@ def job_ads_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_ads_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load what is missing of three past days, and return the rows appended."""
-    tables = TableFolder(spark, data_dir)
+    tables = input_tables(spark, data_dir)
     warehouse = trial_warehouse(tables, "date_ledger")
     jobs.load_days(warehouse, *saved_api(tables), Run(ADS_RUN_TIME), *BACKFILL_DAYS)
     return ads.ad_spend(jobs.read_raw(warehouse))
@@ -48,7 +48,7 @@ def job_ads_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all final days from scratch, and rebuild and publish the ad spend table."""
-    tables = TableFolder(spark, data_dir)
+    tables = input_tables(spark, data_dir)
     warehouse = trial_warehouse(tables)
     jobs.load_days(warehouse, *saved_api(tables), Run(ADS_RUN_TIME), FIRST_DAY, FINAL_DAY)
     return jobs.build_ad_spend(warehouse)
@@ -56,25 +56,25 @@ def model_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ads_report_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request every account's report for every day so far, and tell how each request fared."""
-    accounts, fetch = saved_api(TableFolder(spark, data_dir))
+    accounts, fetch = saved_api(input_tables(spark, data_dir))
     return ads.answer_sizes(report_requests(accounts, FIRST_DAY, ADS_RUN_TIME.date()), fetch)
 
 
 def ad_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the typed fact table of all final days."""
-    tables = TableFolder(spark, data_dir)
+    tables = input_tables(spark, data_dir)
     return jobs.build_ad_metrics(trial_warehouse(tables), tables.ad_responses(), Run(ADS_RUN_TIME))
 
 
 def ads_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of final days that each account has not loaded, to plan backfills."""
-    tables = TableFolder(spark, data_dir)
+    tables = input_tables(spark, data_dir)
     return ad_reports.missing_days(tables.ad_responses(), tables.date_ledger(), PROD, FIRST_DAY, FINAL_DAY)
 
 
 def ads_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provisional beside final numbers, which shows whether the two-day wait is needed."""
-    return ad_reports.restatements(TableFolder(spark, data_dir).ad_responses())
+    return ad_reports.restatements(input_tables(spark, data_dir).ad_responses())
 
 
 def campaign_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,4 +89,4 @@ def campaign_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type-2 history of campaign settings."""
-    return ad_reports.settings_history(TableFolder(spark, data_dir).ad_responses())
+    return ad_reports.settings_history(input_tables(spark, data_dir).ad_responses())

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from wharfinger.feeds.receivables import TRANSACTION_FEED
 from wharfinger.functions.sql import column_array, quoted
 from wharfinger.run import new_id
-from wharfinger.session import scratch_path
+from wharfinger.session import scratch_path, tune
 from wharfinger.sinks.warehouse import PROD, Warehouse
 from wharfinger.sources.tables import TableFolder
 
@@ -22,6 +22,11 @@ MISSED_DAYS = [f"{FILES_RUN_TIME - timedelta(days=ago):%Y%m%d}" for ago in range
 _NAMED_ITEM_COLUMNS = 14
 
 
+def input_tables(spark: SparkSession, data_dir: str) -> TableFolder:
+    """The tables in a folder, read through the caller's session with its unset tuning filled in."""
+    return TableFolder(tune(spark), data_dir)
+
+
 def trial_warehouse(tables: TableFolder, *inherited: str, env: str = PROD) -> Warehouse:
     """A new warehouse in shared scratch space that starts from the named input tables."""
     return Warehouse(

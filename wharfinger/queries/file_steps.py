@@ -16,23 +16,22 @@ from wharfinger.feeds.receivables import ACTION_FEED, KPI_FEED, TRANSACTION_FEED
 from wharfinger.jobs import inspection
 from wharfinger.jobs.file_load import load_files, read_raw
 from wharfinger.plans import file_audits, pending
-from wharfinger.queries.common import FILES_RUN_TIME, MISSED_DAYS, fold_item_details, trial_warehouse
+from wharfinger.queries.common import FILES_RUN_TIME, MISSED_DAYS, fold_item_details, input_tables, trial_warehouse
 from wharfinger.run import Run
 from wharfinger.session import checkpoint
 from wharfinger.sinks.ledger import file_ledger
 from wharfinger.sinks.warehouse import PROD
 from wharfinger.sources import landing, records
-from wharfinger.sources.tables import TableFolder
 
 _LISTED = ("file_id", "feed", "file_name", "modified_at")
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TableFolder(spark, data_dir).landing().files()
+    return input_tables(spark, data_dir).landing().files()
 
 
 def _opened(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> DataFrame:
-    return inspection.opened_files(TableFolder(spark, data_dir).landing(), feeds)
+    return inspection.opened_files(input_tables(spark, data_dir).landing(), feeds)
 
 
 def _chunks(spark: SparkSession, data_dir: str, *feeds: Feed) -> DataFrame:
@@ -50,7 +49,7 @@ def list_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listed_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry's modification time as its server listed it, and as an instant."""
-    entries = TableFolder(spark, data_dir).landing().entries
+    entries = input_tables(spark, data_dir).landing().entries
     return entries.select("file_id", "feed", "listed_time", landing.listing_time().alias("modified_at"))
 
 
@@ -76,7 +75,7 @@ def unblocked_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unlogged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feeds' files that production's ledger does not list."""
-    ledger = TableFolder(spark, data_dir).file_ledger(PROD)
+    ledger = input_tables(spark, data_dir).file_ledger(PROD)
     return pending.pending_files(_files(spark, data_dir), ALL_FEEDS, ledger, run_time=None).select(*_LISTED, "target")
 
 
@@ -152,7 +151,7 @@ def first_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_table_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append all unlogged files of feed d to its stored raw table, and return old and new rows."""
-    tables = TableFolder(spark, data_dir)
+    tables = input_tables(spark, data_dir)
     warehouse = trial_warehouse(tables, "file_ledger", FEED_D.raw_table)
     load_files(warehouse, tables.landing(), [FEED_D], Run(FILES_RUN_TIME), lookback=False)
     return read_raw(warehouse, FEED_D).drop("batch_id")
@@ -160,7 +159,7 @@ def raw_table_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_ledger_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all unlogged files of feed a, and return production's old and new ledger entries."""
-    tables = TableFolder(spark, data_dir)
+    tables = input_tables(spark, data_dir)
     warehouse = trial_warehouse(tables, "file_ledger")
     load_files(warehouse, tables.landing(), [FEED_A], Run(FILES_RUN_TIME), lookback=False)
     return file_ledger(warehouse).entries().drop("batch_id")

@@ -13,19 +13,18 @@ from wharfinger.jobs.file_load import load_files, read_raw
 from wharfinger.jobs.repair import remove_unlogged
 from wharfinger.plans import file_audits, load_audits
 from wharfinger.plans.pending import load_plan
-from wharfinger.queries.common import FILES_RUN_TIME, fold_item_details, trial_warehouse
+from wharfinger.queries.common import FILES_RUN_TIME, fold_item_details, input_tables, trial_warehouse
 from wharfinger.run import Run
 from wharfinger.session import checkpoint
 from wharfinger.sinks.warehouse import PROD
 from wharfinger.sources.files import file_texts
 from wharfinger.sources.landing import route
 from wharfinger.sources.records import file_outcomes, keyed_lines
-from wharfinger.sources.tables import TableFolder
 
 
 def _load(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """Load a feed's pending files into an empty raw table, and return the rows appended."""
-    tables = TableFolder(spark, data_dir)
+    tables = input_tables(spark, data_dir)
     warehouse = trial_warehouse(tables, "file_ledger")
     load_files(warehouse, tables.landing(), [feed], Run(FILES_RUN_TIME))
     return read_raw(warehouse, feed).drop("batch_id")
@@ -68,62 +67,62 @@ def load_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the next production run will do with each entry of the landing areas."""
-    tables = TableFolder(spark, data_dir)
+    tables = input_tables(spark, data_dir)
     return load_plan(tables.landing().files(), ALL_FEEDS, tables.file_ledger(PROD), FILES_RUN_TIME)
 
 
 def file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which feed files are unreadable and why, and how many misshapen records the others have."""
-    tables = TableFolder(spark, data_dir)
+    tables = input_tables(spark, data_dir)
     return inspection.validate_files(trial_warehouse(tables), tables.landing())
 
 
 def skipped_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the over-long readership records that the loads skip."""
-    tables = TableFolder(spark, data_dir)
+    tables = input_tables(spark, data_dir)
     return inspection.quarantine_long_records(trial_warehouse(tables), tables.landing())
 
 
 def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-empty cell of the landed workbooks, banners included, to inspect their layouts."""
     feeds = (FEED_C, FEED_E)
-    return file_audits.sheet_cells(file_texts(route(TableFolder(spark, data_dir).landing().files(), feeds), feeds))
+    return file_audits.sheet_cells(file_texts(route(input_tables(spark, data_dir).landing().files(), feeds), feeds))
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that landed files lack, add or reorder compared with their raw table."""
-    opened = inspection.opened_files(TableFolder(spark, data_dir).landing(), HEADED_FEEDS)
+    opened = inspection.opened_files(input_tables(spark, data_dir).landing(), HEADED_FEEDS)
     return file_audits.header_drift(opened, HEADED_FEEDS)
 
 
 def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every extract record whose key repeats within its file, to show the sender what is dropped."""
-    tables = TableFolder(spark, data_dir)
+    tables = input_tables(spark, data_dir)
     return inspection.report_duplicates(trial_warehouse(tables), tables.landing())
 
 
 def dedup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each extract file, the records read, repeated, removed and kept."""
-    chunks = checkpoint(inspection.landed_chunks(TableFolder(spark, data_dir).landing(), RECEIVABLES_FEEDS))
+    chunks = checkpoint(inspection.landed_chunks(input_tables(spark, data_dir).landing(), RECEIVABLES_FEEDS))
     repeats = file_audits.repeated_keys(keyed_lines(chunks, RECEIVABLES_FEEDS))
     return file_audits.dedup_counts(file_outcomes(chunks).where("reason IS NULL"), repeats)
 
 
 def extract_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed extract records that would fail the strict models or stay out of the history."""
-    tables = TableFolder(spark, data_dir)
+    tables = input_tables(spark, data_dir)
     return inspection.check_keys(trial_warehouse(tables), tables.landing())
 
 
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eight raw tables against the ledger: loads never logged, logged twice or without rows."""
-    tables = TableFolder(spark, data_dir)
+    tables = input_tables(spark, data_dir)
     return load_audits.reconcile(tables.raw, ALL_FEEDS, tables.file_ledger(PROD))
 
 
 def raw_remove_unlogged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the invoice items of unlogged loads to quarantine, and count kept and removed rows by file."""
-    warehouse = trial_warehouse(TableFolder(spark, data_dir), "file_ledger", TRANSACTION_FEED.raw_table)
+    warehouse = trial_warehouse(input_tables(spark, data_dir), "file_ledger", TRANSACTION_FEED.raw_table)
     kept, removed = remove_unlogged(warehouse, TRANSACTION_FEED)
     return (
         kept.selectExpr("source_file", "true AS kept")

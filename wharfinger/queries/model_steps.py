@@ -15,13 +15,12 @@ from wharfinger.jobs.receivables import build_current
 from wharfinger.operators.dedup import latest_load
 from wharfinger.plans import readership
 from wharfinger.plans.receivables import ACTIONS, TRANSACTIONS, latest_rows
-from wharfinger.queries.common import trial_warehouse
+from wharfinger.queries.common import input_tables, trial_warehouse
 from wharfinger.schemas import LINEAGE
-from wharfinger.sources.tables import TableFolder
 
 
 def _raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return TableFolder(spark, data_dir).raw(feed)
+    return input_tables(spark, data_dir).raw(feed)
 
 
 def reads_of_reported_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +77,6 @@ def item_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def published_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish the current actions, and read them back through the view as a consumer would."""
-    warehouse = trial_warehouse(TableFolder(spark, data_dir), ACTION_FEED.raw_table)
+    warehouse = trial_warehouse(input_tables(spark, data_dir), ACTION_FEED.raw_table)
     build_current(warehouse, ACTIONS)
     return spark.table(warehouse.view_name(ACTIONS.current_table))

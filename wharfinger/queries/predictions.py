@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wharfinger.jobs import training
 from wharfinger.queries.ads import final_metrics
-from wharfinger.queries.common import trial_warehouse
+from wharfinger.queries.common import input_tables, trial_warehouse
 from wharfinger.queries.readership import all_reads
 from wharfinger.queries.receivables import open_and_cleared_items
-from wharfinger.sources.tables import TableFolder
 
 PAYMENTS_CUT_OFF = date(2025, 10, 21)
 READS_CUT_OFF = date(2025, 10, 28)
@@ -20,23 +19,23 @@ LAST_KNOWN_AD_DAY = date(2025, 3, 3)
 
 def late_payment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each invoice not cleared before the cut-off is to be paid late."""
-    warehouse = trial_warehouse(TableFolder(spark, data_dir))
+    warehouse = trial_warehouse(input_tables(spark, data_dir))
     return training.train_late_payment(warehouse, open_and_cleared_items(spark, data_dir), PAYMENTS_CUT_OFF)
 
 
 def buyer_payment_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyers in four segments by how late, how often and how much they pay."""
-    warehouse = trial_warehouse(TableFolder(spark, data_dir))
+    warehouse = trial_warehouse(input_tables(spark, data_dir))
     return training.segment_buyers(warehouse, open_and_cleared_items(spark, data_dir))
 
 
 def campaign_cost_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's forecast cost for a week, beside what it then really cost."""
-    warehouse = trial_warehouse(TableFolder(spark, data_dir))
+    warehouse = trial_warehouse(input_tables(spark, data_dir))
     return training.forecast_campaigns(warehouse, final_metrics(spark, data_dir), LAST_KNOWN_AD_DAY).drop("mean_cost")
 
 
 def report_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unread reports for each reader, best first."""
-    warehouse = trial_warehouse(TableFolder(spark, data_dir))
+    warehouse = trial_warehouse(input_tables(spark, data_dir))
     return training.recommend_reports(warehouse, all_reads(spark, data_dir), READS_CUT_OFF)

@@ -13,20 +13,19 @@ from wharfinger.jobs import readership as jobs
 from wharfinger.jobs.file_load import load_files, read_raw, staged_load
 from wharfinger.plans import audience, load_audits, readership
 from wharfinger.plans.readership import MODELS, ReadershipModel
-from wharfinger.queries.common import FILES_RUN_TIME, trial_warehouse
+from wharfinger.queries.common import FILES_RUN_TIME, input_tables, trial_warehouse
 from wharfinger.run import Run
 from wharfinger.sinks.ledger import file_ledger
-from wharfinger.sources.tables import TableFolder
 
 
 def all_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined reads straight from the raw tables, so that a report reads only its own columns."""
-    tables = TableFolder(spark, data_dir)
+    tables = input_tables(spark, data_dir)
     return readership.unified_reads({model.feed.target: model.clean(tables.raw(model.feed)) for model in MODELS})
 
 
 def _build_clean_table(spark: SparkSession, data_dir: str, model: ReadershipModel) -> DataFrame:
-    return jobs.build_clean_table(trial_warehouse(TableFolder(spark, data_dir), model.feed.raw_table), model)
+    return jobs.build_clean_table(trial_warehouse(input_tables(spark, data_dir), model.feed.raw_table), model)
 
 
 def model_readership_a(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +55,7 @@ def model_readership_e(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_readership_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the readership day on the stored raw tables, and count the clean rows by feed and day."""
-    tables, run = TableFolder(spark, data_dir), Run(FILES_RUN_TIME)
+    tables, run = input_tables(spark, data_dir), Run(FILES_RUN_TIME)
     warehouse = trial_warehouse(tables, "file_ledger", *(feed.raw_table for feed in READERSHIP_FEEDS))
     jobs.run_daily(warehouse, tables.landing(), run)
     return readership.reads_per_day(jobs.clean_tables(warehouse), run.load_stamp)
@@ -64,7 +63,7 @@ def job_readership_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_readership_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a load before it logs, run it twice more, and count rows and entries by file."""
-    tables = TableFolder(spark, data_dir)
+    tables = input_tables(spark, data_dir)
     warehouse, landing = trial_warehouse(tables, "file_ledger"), tables.landing()
     stopped, *later = runs = [Run(FILES_RUN_TIME) for _ in range(3)]
     with suppress(InterruptedError), staged_load(warehouse, landing, READERSHIP_FEEDS, stopped):
@@ -88,12 +87,12 @@ def job_readership_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readership_unified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the five clean tables as one: who read which report when."""
-    return jobs.build_unified(trial_warehouse(TableFolder(spark, data_dir)), all_reads(spark, data_dir))
+    return jobs.build_unified(trial_warehouse(input_tables(spark, data_dir)), all_reads(spark, data_dir))
 
 
 def readership_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the weekly marts on reports, analysts and firms, and return them one below the other."""
-    marts = jobs.build_marts(trial_warehouse(TableFolder(spark, data_dir)), all_reads(spark, data_dir))
+    marts = jobs.build_marts(trial_warehouse(input_tables(spark, data_dir)), all_reads(spark, data_dir))
     return reduce(DataFrame.union, (rows.select(F.lit(name).alias("mart"), "*") for name, rows in marts.items()))
 
 
@@ -119,7 +118,7 @@ def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_document_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a reader sketch per report and week, and estimate weekly and overall reach from them."""
-    warehouse = trial_warehouse(TableFolder(spark, data_dir))
+    warehouse = trial_warehouse(input_tables(spark, data_dir))
     return audience.estimate_reach(jobs.build_reach_sketches(warehouse, all_reads(spark, data_dir)))
 
 
@@ -130,7 +129,7 @@ def reader_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def firm_ultimate_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each firm of feed c with the top of its group, to report readership by group."""
-    return audience.ultimate_parents(TableFolder(spark, data_dir).raw(FEED_C))
+    return audience.ultimate_parents(input_tables(spark, data_dir).raw(FEED_C))
 
 
 def firm_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,14 +139,14 @@ def firm_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reads that feed a delivered more than once, and the columns that changed."""
-    return load_audits.redeliveries(TableFolder(spark, data_dir).raw(FEED_A), FEED_A, readership.READ_KEY_A)
+    return load_audits.redeliveries(input_tables(spark, data_dir).raw(FEED_A), FEED_A, readership.READ_KEY_A)
 
 
 def late_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days after a read each feed delivers it, to tell when a day's numbers are complete."""
-    return load_audits.load_lags(TableFolder(spark, data_dir).raw, MODELS)
+    return load_audits.load_lags(input_tables(spark, data_dir).raw, MODELS)
 
 
 def time_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which time formats each feed sends, and how many values the clean tables turn into null."""
-    return load_audits.time_forms(TableFolder(spark, data_dir).raw, MODELS)
+    return load_audits.time_forms(input_tables(spark, data_dir).raw, MODELS)

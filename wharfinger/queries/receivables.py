@@ -8,13 +8,22 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharfinger.feeds.receivables import ACTION_FEED, COMPANY, KPI_FEED, RECEIVABLES_FEEDS, TRANSACTION_FEED
+from wharfinger.feeds import ACTION_FEED, KPI_FEED, RECEIVABLES_FEEDS, TRANSACTION_FEED
+from wharfinger.feeds.receivables import BALANCE, BUYER, COMPANY
 from wharfinger.functions.sql import quoted
 from wharfinger.jobs import receivables as jobs
 from wharfinger.jobs.file_load import read_raw
 from wharfinger.plans import changes, collections, load_audits
-from wharfinger.plans.receivables import ACTIONS, TRANSACTIONS, Extract, current_rows, full_history, latest_in_scope
-from wharfinger.queries.common import FILES_RUN_TIME, MISSED_DAYS, fold_item_details, trial_warehouse
+from wharfinger.plans.receivables import (
+    ACTIONS,
+    TRANSACTIONS,
+    Extract,
+    current_rows,
+    full_history,
+    history_of,
+    latest_in_scope,
+)
+from wharfinger.queries.common import FILES_RUN_TIME, MISSED_DAYS, fold_item_details, input_tables, trial_warehouse
 from wharfinger.run import Run
 from wharfinger.schemas import LINEAGE, LOAD_STAMP
 from wharfinger.session import run_together
@@ -32,7 +41,7 @@ DEV_TOKEN = "202510"
 
 def _stored(spark: SparkSession, data_dir: str, extract: Extract) -> Warehouse:
     """A warehouse that holds only an extract's raw table."""
-    return trial_warehouse(TableFolder(spark, data_dir), extract.feed.raw_table)
+    return trial_warehouse(input_tables(spark, data_dir), extract.feed.raw_table)
 
 
 def _after_first_snapshot(tables: TableFolder, *extracts: Extract) -> Warehouse:
@@ -61,7 +70,7 @@ def _history_of_two_snapshots(warehouse: Warehouse, extract: Extract) -> DataFra
 
 
 def _raw_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TableFolder(spark, data_dir).raw(TRANSACTION_FEED)
+    return input_tables(spark, data_dir).raw(TRANSACTION_FEED)
 
 
 def _item_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +94,7 @@ def model_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the KPI table from whatever columns its raw table has."""
-    return jobs.build_kpi(trial_warehouse(TableFolder(spark, data_dir), KPI_FEED.raw_table))
+    return jobs.build_kpi(trial_warehouse(input_tables(spark, data_dir), KPI_FEED.raw_table))
 
 
 def model_actions_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,27 +129,27 @@ def transactions_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_actions_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the day for collection actions on top of a first snapshot, and return the history."""
-    return _history_after_daily_run(TableFolder(spark, data_dir), ACTIONS)
+    return _history_after_daily_run(input_tables(spark, data_dir), ACTIONS)
 
 
 def job_transactions_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the day for invoice items on top of a first snapshot, and return the history."""
-    return fold_item_details(_history_after_daily_run(TableFolder(spark, data_dir), TRANSACTIONS))
+    return fold_item_details(_history_after_daily_run(input_tables(spark, data_dir), TRANSACTIONS))
 
 
 def job_actions_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up eleven days of action extracts, and return the history with every version in between."""
-    return _history_after_backfill(TableFolder(spark, data_dir), ACTIONS)
+    return _history_after_backfill(input_tables(spark, data_dir), ACTIONS)
 
 
 def job_transactions_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up eleven days of invoice extracts, and return the history with every version in between."""
-    return fold_item_details(_history_after_backfill(TableFolder(spark, data_dir), TRANSACTIONS))
+    return fold_item_details(_history_after_backfill(input_tables(spark, data_dir), TRANSACTIONS))
 
 
 def job_kpi_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the new KPI extracts and return the table, listing values of new columns as ``name=value``."""
-    tables = TableFolder(spark, data_dir)
+    tables = input_tables(spark, data_dir)
     warehouse = trial_warehouse(tables, "file_ledger", KPI_FEED.raw_table)
     jobs.run_kpi(warehouse, tables.landing(), Run(FILES_RUN_TIME))
     kpi = warehouse.table(jobs.KPI).read()
@@ -151,7 +160,7 @@ def job_kpi_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_receivables_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the day for all three extracts, and count the rows and entities of the seven tables written."""
-    tables, run = TableFolder(spark, data_dir), Run(FILES_RUN_TIME)
+    tables, run = input_tables(spark, data_dir), Run(FILES_RUN_TIME)
     warehouse = _after_first_snapshot(tables, TRANSACTIONS, ACTIONS)
     jobs.run_daily(warehouse, tables.landing(), run)
 
@@ -173,7 +182,7 @@ def job_receivables_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_receivables_dev(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one month's extracts in the dev environment, and return the ledger entries written."""
-    tables, run = TableFolder(spark, data_dir), Run(FILES_RUN_TIME)
+    tables, run = input_tables(spark, data_dir), Run(FILES_RUN_TIME)
     warehouse = trial_warehouse(tables, "file_ledger", env="dev")
     jobs.run_daily(warehouse, tables.landing(), run, token=DEV_TOKEN)
     entries = file_ledger(warehouse).entries().where(F.col("batch_id") == run.batch_id)
@@ -191,12 +200,12 @@ def job_receivables_dev(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def actions_snapshot_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The action history exactly as one snapshot per daily run built it, to check a migration."""
-    return changes.replay_snapshots(TableFolder(spark, data_dir).raw(ACTION_FEED), ACTIONS)
+    return changes.replay_snapshots(input_tables(spark, data_dir).raw(ACTION_FEED), ACTIONS)
 
 
 def action_state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How collection actions move between states, and how long they stay in each."""
-    return changes.state_transitions(TableFolder(spark, data_dir).raw(ACTION_FEED))
+    return changes.state_transitions(input_tables(spark, data_dir).raw(ACTION_FEED))
 
 
 def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,12 +235,13 @@ def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_balance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's open and overdue balance at the end of every day."""
-    return collections.daily_open_balances(_item_versions(spark, data_dir), FIRST_EXTRACT_DAY, LAST_EXTRACT_DAY)
+    versions = history_of(_raw_items(spark, data_dir), TRANSACTIONS, [BUYER, BALANCE, "due_date"])
+    return collections.daily_open_balances(versions, FIRST_EXTRACT_DAY, LAST_EXTRACT_DAY)
 
 
 def balance_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments and reversals, derived from the balance changes between extracts."""
-    return collections.balance_movements(_item_versions(spark, data_dir))
+    return collections.balance_movements(history_of(_raw_items(spark, data_dir), TRANSACTIONS, [BUYER, BALANCE]))
 
 
 def payment_promises(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,13 +251,13 @@ def payment_promises(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def action_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each completed collection action, the buyer's invoices cleared in the following week."""
-    actions = latest_in_scope(TableFolder(spark, data_dir).raw(ACTION_FEED), ACTIONS)
+    actions = latest_in_scope(input_tables(spark, data_dir).raw(ACTION_FEED), ACTIONS)
     return collections.action_follow_up(actions, open_and_cleared_items(spark, data_dir))
 
 
 def transactions_with_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invoice-item version with the buyer's rating and credit limit of that time."""
-    return collections.versions_with_ratings(_item_versions(spark, data_dir), TableFolder(spark, data_dir).raw(KPI_FEED))
+    return collections.versions_with_ratings(_item_versions(spark, data_dir), input_tables(spark, data_dir).raw(KPI_FEED))
 
 
 def vanished_items(spark: SparkSession, data_dir: str) -> DataFrame:

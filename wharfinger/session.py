@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -15,17 +15,42 @@ from wharfinger.run import new_id
 
 T = TypeVar("T")
 
-
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session for the jobs. Results never depend on these settings, so any session will do."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
-        # Recording the Python call site of every expression doubles the time to build wide plans.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    builder = SparkSession.builder.appName("wharfinger").config(map=defaults | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+_START_UP = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression doubles the time to build wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One day's jobs, or one stream batch, compile more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+TUNING = {
+    # Fused code for the 90 invoice columns outgrows what the JVM will compile, and runs interpreted.
+    "spark.sql.codegen.maxFields": "64",
+    # Daily extracts and reports repeat themselves and compress 10 to 30 times. Tasks are sized in
+    # compressed bytes, so Spark's defaults would have each hold gigabytes while other cores idle.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A key with a third of all rows must count as skewed on a few partitions too.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A tuned session for the jobs. Results never depend on these settings, so any session will do."""
+    builder = SparkSession.builder.appName("wharfinger").config(map={**_START_UP, **(settings or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Give a running session those of the ``TUNING`` settings that nobody has set on it."""
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -62,9 +87,13 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
-    Every step runs to its end even if another fails; the first failure is raised afterwards.
+    Every step runs to its end even if another fails; the first failure is raised afterwards, with
+    the others as notes.
     """
     steps = list(steps)
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    failures = [failure for future in futures if (failure := future.exception())]
+    for later in failures[1:]:
+        failures[0].add_note(f"another step failed too: {later}")
     return [future.result() for future in futures]

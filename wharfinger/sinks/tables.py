@@ -2,7 +2,7 @@
 
 Every write goes to a new folder ``<table>/<number>-<tag>`` and counts once Spark has put its
 ``_SUCCESS`` marker there. Nothing is overwritten or deleted, so a failed or stopped write leaves
-the table as it was. A table has one writer at a time.
+the table as it was. A table is replaced by one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,14 +11,21 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wharfinger.paths import make_folder, matching_paths
+from wharfinger.paths import ANY_FILE_AGE, make_folder, matching_paths
 
 PART = "part"
 
 _ANY_WRITE = "[0-9]*-*"
 
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    # Spark never reads these, and gathering them slows down wide tables.
+    "parquet.size.statistics.enabled": "false",
+}
+
 
 @dataclass(frozen=True, order=True)
 class Write:
@@ -55,11 +62,10 @@ class _Table:
         return f"{self.path}/{number:08d}-{tag}"
 
     def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> str:
-        writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partition_by).parquet(folder)
+        rows.write.mode("append").options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(folder)
         return folder
 
-    def _read(self, folders: Sequence[str], schema: StructType | None) -> DataFrame:
+    def _read(self, folders: Sequence[str], schema: StructType | str | None) -> DataFrame:
         if schema is None:
             return self.spark.read.option("mergeSchema", len(folders) > 1).parquet(*folders)
         return self.spark.read.schema(schema).parquet(*folders)
@@ -72,8 +78,7 @@ class ReplacedTable(_Table):
         """Write ``rows`` as the new content, and return them as read from the table."""
         if partition_by:
             rows = rows.hint("rebalance", *partition_by)
-        folder = self._write(rows, self._next_folder(tag), partition_by)
-        stored = self._read([folder], rows.schema)
+        stored = self._read([self._write(rows, self._next_folder(tag), partition_by)], rows.schema)
         return stored.select(rows.columns) if partition_by else stored
 
     def latest(self) -> Write:
@@ -82,9 +87,14 @@ class ReplacedTable(_Table):
             raise FileNotFoundError(f"no table has been written at {self.path}")
         return writes[-1]
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
         return self._read([self.latest().path], schema)
 
+    def obsolete(self) -> list[str]:
+        """The builds older than the one before the newest, which views and running queries may still use."""
+        in_use = [write.path for write in self.writes()[-2:]]
+        return [folder for folder in self._glob(_ANY_WRITE) if in_use and folder < in_use[0]]
+
 
 class AppendedTable(_Table):
     """A table that only grows. Readers get all finished writes."""
@@ -98,6 +108,14 @@ class AppendedTable(_Table):
         """All rows, or those of some writes. Without a schema, the writes' columns are merged."""
         return self._read([write.path for write in (self.writes() if writes is None else writes)], schema)
 
+    def stream(self, schema: StructType, writes: Sequence[Write]) -> DataFrame:
+        """The rows of some writes as a stream. Its checkpoint passes over the other writes for good."""
+        make_folder(self.spark, self.path)
+        files = self.spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
+        folder_name = F.expr("split_part(_metadata.file_path, '/', -2)")
+        wanted = [write.path.rpartition("/")[2] for write in writes]
+        return files.parquet(self.path, recursiveFileLookup=True).where(folder_name.isin(wanted))
+
 
 class PartitionedTable(_Table):
     """A table of which a write replaces some parts, all at once. Readers get the newest copy of each."""
@@ -111,10 +129,17 @@ class PartitionedTable(_Table):
 
     def read(self, schema: StructType | None = None, parts: Collection[str] | None = None) -> DataFrame:
         """All parts or the named ones, without the ``PART`` column."""
-        finished = {write.path for write in self.writes()}
-        newest = {}
+        newest = [copies[-1] for part, copies in self._copies().items() if parts is None or part in parts]
+        return self._read(newest, schema)
+
+    def obsolete(self) -> list[str]:
+        """Each part's copies older than the one before the newest, which running queries may still use."""
+        return [folder for copies in self._copies().values() for folder in copies[:-2]]
+
+    def _copies(self) -> dict[str, list[str]]:
+        finished, copies = {write.path for write in self.writes()}, {}
         for folder in sorted(self._glob(f"{_ANY_WRITE}/{PART}=*")):
             write, _, part = folder.rpartition(f"/{PART}=")
-            if write in finished and (parts is None or part in parts):
-                newest[part] = folder
-        return self._read(list(newest.values()), schema)
+            if write in finished:
+                copies.setdefault(part, []).append(folder)
+        return copies

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wharfinger.functions.sql import literal, quoted
+from wharfinger.paths import matching_paths, qualified_path
 from wharfinger.sinks.tables import AppendedTable, PartitionedTable, ReplacedTable, Write
 
 PROD = "prod"
@@ -32,15 +33,18 @@ class Warehouse:
         return f"{self.root}/{self.env}/{name}"
 
     def table(self, name: str) -> ReplacedTable:
-        return ReplacedTable(self.spark, self.path(name))
+        """A model or report, rebuilt in full."""
+        return ReplacedTable(self.spark, self.path(f"tables/{name}"))
 
     def log(self, name: str) -> AppendedTable:
-        return AppendedTable(self.spark, self.path(name))
+        """A raw table, ledger or log of findings."""
+        return AppendedTable(self.spark, self.path(f"logs/{name}"))
 
     def partitioned(self, name: str) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.path(name))
+        """A table that a stream keeps current."""
+        return PartitionedTable(self.spark, self.path(f"partitioned/{name}"))
 
-    def read_log(self, name: str, schema: StructType | None, writes: list[Write] | None = None) -> DataFrame:
+    def read_log(self, name: str, schema: StructType | None, writes: Sequence[Write] | None = None) -> DataFrame:
         """The inherited rows of an appended table, followed by all or some of its writes."""
         log = self.log(name)
         writes = log.writes() if writes is None else writes
@@ -63,7 +67,17 @@ class Warehouse:
         """
         if self.env != PROD:
             return
-        database = quoted(self.view_database)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {literal(self.path('_views'))}")
+        location = literal(qualified_path(self.spark, self.path("views")))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.view_database)} LOCATION {location}")
         build = quoted(self.table(name).latest().path)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.view_name(name)} AS SELECT * FROM parquet.{build}")
+
+    def obsolete_folders(self) -> list[str]:
+        """The superseded builds and parts. Jobs delete nothing, so pass these to your retention process."""
+        kinds = {"tables": ReplacedTable, "partitioned": PartitionedTable}
+        return sorted(
+            folder
+            for name, kind in kinds.items()
+            for path in matching_paths(self.spark, self.path(f"{name}/*"))
+            for folder in kind(self.spark, path).obsolete()
+        )

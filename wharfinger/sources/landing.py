@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamReader
 from wharfinger.feeds.spec import Feed
 from wharfinger.functions import times
 from wharfinger.functions.sql import literal
-from wharfinger.paths import literal_pattern, qualified_path
+from wharfinger.paths import ANY_FILE_AGE, literal_pattern, qualified_path
 
 # How each area's server lists modification times; the others use ISO instants.
 LISTING_TIMES = {"a": times.epoch_listing_time, "b": times.epoch_listing_time, "d": times.ftp_listing_time}
@@ -95,7 +95,7 @@ class LandingFolders(Landing):
 
     def stream(self) -> DataFrame:
         """The files as a stream, each once, even one that arrives with an old modification time."""
-        return self._scan(lambda folder: _binary_files(self.spark.readStream).load(folder, maxFileAge="36500d"))
+        return self._scan(lambda folder: _binary_files(self.spark.readStream).load(folder, maxFileAge=ANY_FILE_AGE))
 
     def fetch(self, chosen: DataFrame) -> DataFrame:
         """Only the chosen files are opened. Their paths are fewer than Spark's own listing already holds."""

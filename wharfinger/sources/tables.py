@@ -10,8 +10,20 @@ from pyspark.sql.types import StructType
 
 from wharfinger import schemas
 from wharfinger.feeds.spec import Feed
+from wharfinger.paths import ANY_FILE_AGE, qualified_path
 from wharfinger.sources.landing import LandingTable
 
+# A stream that has fallen behind catches up in batches of this size, so that a failure loses little.
+_BATCH_BYTES = 64 << 30
+
+
+def parquet_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet file, or a folder that gains files, as a stream."""
+    # As a pattern the path may name one file; a stream would otherwise insist on a folder.
+    folder, _, name = qualified_path(spark, path).rpartition("/")
+    reader = spark.readStream.schema(schema).options(maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=_BATCH_BYTES)
+    return reader.parquet(f"{folder}/{{{name}}}")
+
 
 @dataclass(frozen=True)
 class TableFolder:
@@ -28,9 +40,7 @@ class TableFolder:
 
     def landing_stream(self) -> DataFrame:
         """The landed files as a stream, read in place."""
-        # As a pattern the path may name one file; a stream would otherwise insist on a folder.
-        pattern = f"{self.folder}/{{landed_files.parquet}}"
-        return LandingTable(self.spark.readStream.schema(schemas.LANDED_FILES).parquet(pattern)).files()
+        return LandingTable(parquet_stream(self.spark, self.path("landed_files"), schemas.LANDED_FILES)).files()
 
     def ad_responses(self) -> DataFrame:
         return self._read("ad_responses", schemas.AD_RESPONSES)
