@@ -34,7 +34,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def _in_utc(table: pa.Table) -> pa.Table:
     instant = pa.timestamp("us", "UTC")
-    return table.cast(pa.schema(field.with_type(instant) if getattr(field.type, "tz", None) else field for field in table.schema))
+    return table.cast(
+        pa.schema(field.with_type(instant) if getattr(field.type, "tz", None) else field for field in table.schema)
+    )
 
 
 def _columns(table: pa.Table) -> list[tuple]:

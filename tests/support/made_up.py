@@ -35,17 +35,20 @@ def archive(members: Mapping[str, bytes | str]) -> bytes:
 def workbook_of_xml(rows: str, shared: str = "", settings: str = "") -> bytes:
     """A workbook whose first tab, stored second, has these rows. Styles 1 and 2 are dates; 3 only looks like one."""
     parts = [("worksheet", "sheet1"), ("worksheet", "sheet2"), ("styles", "styles"), ("sharedStrings", "texts")]
-    links = "".join(f'<Relationship Id="{name}" Type="{_RELATIONS}/{kind}" Target="{name}.xml"/>' for kind, name in parts)
+    links = "".join(
+        f'<Relationship Id="{name}" Type="{_RELATIONS}/{kind}" Target="{name}.xml"/>' for kind, name in parts
+    )
     tabs = '<sheets><sheet r:id="sheet2"/><sheet r:id="sheet1"/></sheets>'
     formats = '<numFmt numFmtId="164" formatCode="dd/mm/yy"/><numFmt numFmtId="165" formatCode="0 &quot;days&quot;"/>'
     styles = "".join(f'<xf numFmtId="{number}"/>' for number in (0, 22, 164, 165))
+    style_sheet = f"<styleSheet {_MAIN}><numFmts>{formats}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>"
     return archive(
         {
             "xl/workbook.xml": f'<workbook {_MAIN} xmlns:r="{_RELATIONS}">{settings}{tabs}</workbook>',
             "xl/_rels/workbook.xml.rels": f"<Relationships>{links}</Relationships>",
-            "xl/sheet1.xml": f'<worksheet {_MAIN}><sheetData><row r="1"><c r="A1"><v>9</v></c></row></sheetData></worksheet>',
+            "xl/sheet1.xml": f'<worksheet {_MAIN}><sheetData><row><c><v>9</v></c></row></sheetData></worksheet>',
             "xl/sheet2.xml": f"<worksheet {_MAIN}><sheetData>{rows}</sheetData></worksheet>",
-            "xl/styles.xml": f"<styleSheet {_MAIN}><numFmts>{formats}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>",
+            "xl/styles.xml": style_sheet,
             "xl/texts.xml": f"<sst {_MAIN}>{shared}</sst>",
         }
     )
@@ -86,7 +89,11 @@ def landing(spark: SparkSession, *files: dict) -> LandingTable:
 
 def raw_rows(spark: SparkSession, feed: Feed, *rows: dict) -> DataFrame:
     """A raw table of rows that give only some columns; by default they are one file's records in order."""
-    load = {"last_updated_datetime": "2025-10-31 16:00:00.000000+00:00", "source_file": "stored.csv", "batch_id": "stored"}
+    load = {
+        "last_updated_datetime": "2025-10-31 16:00:00.000000+00:00",
+        "source_file": "stored.csv",
+        "batch_id": "stored",
+    }
     return frame(spark, [{**load, "row_idx": number, **row} for number, row in enumerate(rows, 1)], feed.raw_schema)
 
 

@@ -15,9 +15,9 @@ from wharfinger.feeds import ALL_FEEDS, Feed
 TABLES = ("landed_files", "file_ledger", "ad_responses", "date_ledger", *(feed.raw_table for feed in ALL_FEEDS))
 
 _ODD_TEXTS = (
-    " ", "|", "RT1", "x_y", "ÉCOLE", "\U0001f4c8", "\uffee", " Pad@Example.test ", "1-PB ", "0", "-0.00", "12,50", "5\n",
+    " ", "|", "RT1", "x_y", "ÉCOLE", "\U0001f4c8", "\uffee", " Pad@Example.test ", "1-PB ", "0", "-0.00",
     "31/2/2025", "1/10/2025", "2025-03-09 02:30", "2025-11-02T01:30:00.5-08:00", "2025-10-05 24:00", "10/5/2025 7:05",
-    "5-oct-2025 7:05", "5-Okt-2025 7:05", "1760000000", "2025", "٢٠٢٥-١٠-٠١",
+    "5-oct-2025 7:05", "5-Okt-2025 7:05", "12,50", "5\n", "1760000000", "2025", "٢٠٢٥-١٠-٠١",
 )
 
 _ACTIONS = "Extraction Date;Unique Action Code;State;Details\n"
@@ -44,7 +44,9 @@ def write_odd_tables(model: Path, folder: Path) -> None:
         chance.shuffle(rows[name])
         (folder / f"{name}.parquet").mkdir()
         for part in range(3):
-            pq.write_table(pa.Table.from_pylist(rows[name][part::3], table.schema), folder / f"{name}.parquet/{part}.parquet")
+            pq.write_table(
+                pa.Table.from_pylist(rows[name][part::3], table.schema), folder / f"{name}.parquet/{part}.parquet"
+            )
 
 
 def _damage(rows: list[dict], feed: Feed, chance: random.Random) -> None:
@@ -60,7 +62,11 @@ def _damage(rows: list[dict], feed: Feed, chance: random.Random) -> None:
 def _odd_files() -> list[dict]:
     week_ago = RUN_TIME - timedelta(days=7)
     return [
-        landed("a", "readership_quotes.csv", '\ufeff"Title",UUID\r\n"a,""b""\r\nc",1\r\n\r\n5" disk,NA\r\n""\r\n,\r\n"x"y,"2"'),
+        landed(
+            "a",
+            "readership_quotes.csv",
+            '\ufeff"Title",UUID\r\n"a,""b""\r\nc",1\r\n\r\n5" disk,NA\r\n""\r\n,\r\n"x"y,"2"',
+        ),
         landed("a", "readership_long_first.csv", 'UUID,Title,Extra\n1,2,3,"4,5"\n007, padded \n1,a\rb,c\n1,2,3,\n'),
         landed("a", "readership_unclosed.csv", 'UUID,Title\n1,"never ""closed\n2,b\n'),
         landed("a", "readership_twice.csv", "User Name,user-name\n1,2\n"),
@@ -69,35 +75,69 @@ def _odd_files() -> list[dict]:
         landed("a", "readership_header_only.csv", "UUID", week_ago),
         landed("a", "readership_no_time.csv", "UUID\n1\n") | {"listed_time": "yesterday"},
         landed("a", "Readership_other_case.csv", "UUID\n1\n"),
-        landed("b", "titles.zip", archive({"z": rb"1|||||||| caf\xe9\t| Q3|Eq\n2||||||||NA|b|c\n3||||||||a |b|null", "a": "x"})),
+        landed(
+            "b",
+            "titles.zip",
+            archive({"z": rb"1|||||||| caf\xe9\t| Q3|Eq\n2||||||||NA|b|c\n3||||||||a |b|null", "a": "x"}),
+        ),
         landed("b", "widths.zip", archive({"z": b'1|"a|b"|\xa0\\u0142\\U0001f4c8\\\\\n' + b"|" * 11 + b"\n\n2"})),
         landed("b", "escape.zip", archive({"z": rb"1|\x"})),
         landed("b", "no_lines.zip", archive({"z": b""})),
         landed("b", "no_members.zip", archive({})),
         landed("b", "folder", None),
-        landed("c", "late_header.xlsx", workbook(["Banner", 45962.25], [], ["Date/time read", None, "E-mail"], ["NA", 5, " <a> ", "x"])),
+        landed(
+            "c",
+            "late_header.xlsx",
+            workbook(["Banner", 45962.25], [], ["Date/time read", None, "E-mail"], ["NA", 5, " <a> ", "x"]),
+        ),
         landed("c", "at_cut_off.xlsx", workbook(["Date/time read"], ["1"]), week_ago),
         landed("c", "no_header.xlsx", workbook(["date/time read"], [None, "Date/time read"])),
         landed("c", "cut_short.xlsx", workbook(["Date/time read"])[:200]),
         landed("d", "mayor.csv", "ID\n1\n"),
         landed("d", "stats.DAT", "ID,Account Type,Event Date\n1,PM | Buy Side,2025-11-09\n"),
-        landed("e", "both_markers.xlsx", workbook(["Group Doc ID"], ["Vendor Doc ID", "x", "Viewed Date"], [1, 2, 45962.999995], [""])),
-        landed("e", "second_marker.xlsx", workbook(["Group Doc ID", None, "Local Doc ID"], ["Group Doc ID", None, "a_b_c_d"])),
-        landed("receivables", "KPI_Actions_20251101.csv", _ACTIONS + '1/11/2025 6:00:00;k;A;"x;\ny"\n1/11/2025 6:00:00;k;B\n;NA\nnull;;;'),
-        landed("receivables", "Actions_20251102.csv", _ACTIONS + "2/11/2025 6:00:00;k;B\n02/11/2025 06:00:00;k;C\n3/11/2025 6:00:00;k;A"),
+        landed(
+            "e",
+            "both_markers.xlsx",
+            workbook(["Group Doc ID"], ["Vendor Doc ID", "x", "Viewed Date"], [1, 2, 45962.999995], [""]),
+        ),
+        landed(
+            "e",
+            "second_marker.xlsx",
+            workbook(["Group Doc ID", None, "Local Doc ID"], ["Group Doc ID", None, "a_b_c_d"]),
+        ),
+        landed(
+            "receivables",
+            "KPI_Actions_20251101.csv",
+            _ACTIONS + '1/11/2025 6:00:00;k;A;"x;\ny"\n1/11/2025 6:00:00;k;B\n;NA\nnull;;;',
+        ),
+        landed(
+            "receivables",
+            "Actions_20251102.csv",
+            _ACTIONS + "2/11/2025 6:00:00;k;B\n02/11/2025 06:00:00;k;C\n3/11/2025 6:00:00;k;A",
+        ),
         landed("receivables", "Actions_long.csv", _ACTIONS + "1/11/2025 6:00:00;k;A;x;y\n"),
         landed("receivables", "Actions_keyless.csv", "Extraction Date;State\n"),
         landed("receivables", "Actions_stale.csv", _ACTIONS + "31/2/2025 6:00:00;\n", RUN_TIME - timedelta(days=20)),
-        landed("receivables", "Transaction_20251031.csv", "\ufeff" + _ITEMS + 'i;31/10/2025 6:00:00;1-PB;"open\nj;31/10/2025 6:00:00;1-XX'),
+        landed(
+            "receivables",
+            "Transaction_20251031.csv",
+            "\ufeff" + _ITEMS + 'i;31/10/2025 6:00:00;1-PB;"open\nj;31/10/2025 6:00:00;1-XX',
+        ),
         landed("receivables", "Transaction_quoted.csv", _ITEMS + 'i;31/10/2025 6:00:00;1-PB;"a;b"\n'),
         landed("receivables", "Transaction_20251030.csv", _ITEMS),
-        landed("receivables", "KPI_wider.csv", _KPI + ";# Open (days);It's `new`, 5%;${env:HOME}\n1/11/2025 6:00:00;c;3;yes;x\n"),
+        landed(
+            "receivables",
+            "KPI_wider.csv",
+            _KPI + ";# Open (days);It's `new`, 5%;${env:HOME}\n1/11/2025 6:00:00;c;3;yes;x\n",
+        ),
         landed("other", "readership_KPI.csv", "UUID\n1\n"),
     ]
 
 
 def _odd_responses(chance: random.Random) -> list[dict]:
-    whole = report(campaign("c1", [ad("a1", 1, 2), ad("a2")], [], status="paused"), campaign("c2"), campaign("c1", [ad("a1", 4)]))
+    whole = report(
+        campaign("c1", [ad("a1", 1, 2), ad("a2")], [], status="paused"), campaign("c2"), campaign("c1", [ad("a1", 4)])
+    )
     bodies = [
         whole,
         whole[:-1],

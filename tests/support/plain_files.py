@@ -13,7 +13,11 @@ from wharfinger.feeds import ALL_FEEDS
 from wharfinger.sources.delimited import NULL_TOKENS
 
 COLUMNS = {feed.target: feed.columns for feed in ALL_FEEDS}
-ENTITY_KEYS = {"Transaction": "item_technical_number", "Actions": "unique_action_code", "KPI": "technical_company_number"}
+ENTITY_KEYS = {
+    "Transaction": "item_technical_number",
+    "Actions": "unique_action_code",
+    "KPI": "technical_company_number",
+}
 
 _MARKERS = {"c": ["Date/time read"], "e": ["Vendor Doc ID", "Group Doc ID"]}
 _POSITIONAL_NAMES = {
@@ -125,8 +129,10 @@ def _read(file: File, content: bytes) -> None:
     named = [name for name in file.names if name is not None]
     if len(set(named)) < len(named):
         raise ValueError("repeated column")
-    if is_extract and ({"extraction_date", ENTITY_KEYS[file.target]} - set(named) or any(map(file.is_long, file.records))):
-        raise ValueError("misshapen extract")
+    if is_extract and {"extraction_date", ENTITY_KEYS[file.target]} - set(named):
+        raise ValueError("no key")
+    if is_extract and any(map(file.is_long, file.records)):
+        raise ValueError("over-long record")
 
 
 def _cells(book: zipfile.ZipFile) -> dict[tuple[int, int], str]:

@@ -24,7 +24,9 @@ def landing(tmp_path) -> list[str]:
     actions = b"Extraction Date;Unique Action Code;State\n%d/11/2025 6:00:00;k;%d"
     files = {
         "b/reads.zip": archive({"reads": "7|||Firm||ann@example.test||2025-11-09"}),
-        "c/reads.xlsx": workbook(["Banner"], ["Date/time read", "Doc ID (contributor)"], ["9-Nov-2025 8:00", "EQ_7_EN"]),
+        "c/reads.xlsx": workbook(
+            ["Banner"], ["Date/time read", "Doc ID (contributor)"], ["9-Nov-2025 8:00", "EQ_7_EN"]
+        ),
         **{f"receivables/Actions_2025110{day}.csv": actions % (day, day) for day in (1, 2, 3)},
     }
     for name, content in files.items():
@@ -61,7 +63,9 @@ def test_ads_are_backfilled_loaded_and_streamed_from_saved_responses(spark, run,
 
     run("ads-backfill", saved, "--first-day", "2025-03-08", "--last-day", "2025-03-08")
     run("ads", saved, "--run-time", "2025-03-12T00:00")
-    assert sorted(row.snapshot_date for row in warehouse.table("ad_spend").read().collect()) == ["2025-03-08", "2025-03-10"]
+    assert sorted(
+        row.snapshot_date for row in warehouse.table("ad_spend").read().collect()
+    ) == ["2025-03-08", "2025-03-10"]
     run("stream-ads", saved)
     assert LiveSpend(warehouse).spend().count() == 5
 

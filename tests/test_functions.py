@@ -34,7 +34,13 @@ def check(spark, request):
 
 
 def test_loose_time_reads_four_forms_and_nothing_else(check):
-    spellings = ["2025-03-09 02:30", "2025-03-09T02:30:00Z", "2025-03-09T02:30-08:00", "3/9/2025 2:30", "09-mAr-2025 02:30:00"]
+    spellings = [
+        "2025-03-09 02:30",
+        "2025-03-09T02:30:00Z",
+        "2025-03-09T02:30-08:00",
+        "3/9/2025 2:30",
+        "09-mAr-2025 02:30:00",
+    ]
     others = {
         "1741487400": SKIPPED_TIME,
         "999999999": datetime(2001, 9, 9, 1, 46, 39),
@@ -43,19 +49,25 @@ def test_loose_time_reads_four_forms_and_nothing_else(check):
         "2025-01-01 00:00:00.12": datetime(2025, 1, 1, microsecond=120_000),
     }
     rejected = [
-        "", "2025", "10:00:00", " 2025-03-09", "2025-03-09\n", "2025-03-09Z", "2025-3-9", "2025-02-29", "2025-03-09 24:00",
+        "", "2025", "10:00:00", " 2025-03-09", "2025-03-09\n", "2025-03-09Z", "2025-3-9", "2025-02-29",
         "2025-03-09 10:00:60", "2025-03-09 10:00:00.1234567", "13/1/2025", "3/9/25", "9-March-2025", "9-Mrz-2025",
-        "17414874000", "0000-01-01",
+        "2025-03-09 24:00", "17414874000", "0000-01-01",
     ]
     check(times.loose_time, dict.fromkeys(spellings, SKIPPED_TIME) | others, rejected)
 
 
 def test_month_name_time_needs_exactly_hours_and_minutes(check):
-    check(times.month_name_time, {"9-MAR-2025 2:30": SKIPPED_TIME}, ["9-Mar-2025", "9-Mar-2025 2:30:00", "31-Apr-2025 1:00"])
+    check(
+        times.month_name_time,
+        {"9-MAR-2025 2:30": SKIPPED_TIME},
+        ["9-Mar-2025", "9-Mar-2025 2:30:00", "31-Apr-2025 1:00"],
+    )
 
 
 def test_extraction_times_and_dates_put_the_day_first(check):
-    check(times.day_first_time, {"9/3/2025 2:30:00": SKIPPED_TIME}, ["9/3/2025", "3/13/2025 2:30:00", "9/3/2025 2:30:00 "])
+    check(
+        times.day_first_time, {"9/3/2025 2:30:00": SKIPPED_TIME}, ["9/3/2025", "3/13/2025 2:30:00", "9/3/2025 2:30:00 "]
+    )
     check(times.day_first_date, {"01/11/2025": date(2025, 11, 1)}, ["31/11/2025", "1/11/2025 0:00:00", "2025-11-01"])
 
 
@@ -74,7 +86,11 @@ def test_listed_times_are_utc_instants(check):
 
 def test_amounts_are_plain_decimals(check):
     largest = "9" * 15 + ".99"
-    check(text.amount, {"-1200.5": Decimal("-1200.5"), largest: Decimal(largest)}, ["1,5", "1.", ".5", "1.234", "+1", " 1", "1e3", "9" * 16])
+    check(
+        text.amount,
+        {"-1200.5": Decimal("-1200.5"), largest: Decimal(largest)},
+        ["1,5", "1.", ".5", "1.234", "+1", " 1", "1e3", "9" * 16],
+    )
 
 
 def test_id_tokens_out_of_range_are_empty(check):
@@ -87,7 +103,12 @@ def test_addresses_are_trimmed_and_lower_cased(check):
 
 
 def test_headings_become_column_names(check):
-    names = {"Date/time read": "datetime_read", "E-mail": "e_mail", "Doc ID (x)": "doc_id_x", "# of Pages": "number_of_of_pages"}
+    names = {
+        "Date/time read": "datetime_read",
+        "E-mail": "e_mail",
+        "Doc ID (x)": "doc_id_x",
+        "# of Pages": "number_of_of_pages",
+    }
     check(lambda value: F.expr(delimited.column_name(value)), names | {"Amount. ": "amount._"})
     check(lambda value: F.expr(delimited.column_name(value, dots_to_underscores=True)), {"Amount.": "amount_"})
 
@@ -104,7 +125,9 @@ def test_strip_removes_what_python_calls_white_space(check):
 
 def test_row_hash_treats_null_as_empty_and_does_not_escape(spark):
     rows = frame(spark, [("a", None, "é|"), ("a", "", "é|"), ("a|", "é", None)], "x string, y string, z string")
-    assert {digest for (digest,) in rows.select(hashing.row_hash(rows.columns)).collect()} == {md5("a||é|".encode()).hexdigest()}
+    assert {
+        digest for (digest,) in rows.select(hashing.row_hash(rows.columns)).collect()
+    } == {md5("a||é|".encode()).hexdigest()}
 
 
 def test_literals_keep_any_text(spark):

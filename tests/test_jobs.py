@@ -38,22 +38,33 @@ def action_versions(warehouse) -> list[tuple]:
 
 def test_a_load_reports_what_it_leaves_out_and_retries_unreadable_files(spark, warehouse):
     run, broken = Run(RUN_TIME), actions_file(3, "A;one field too many")
-    first = load_files(warehouse, made_up.landing(spark, actions_file(1, "A", "B"), actions_file(2), broken), [ACTION_FEED], run)
+    first = load_files(
+        warehouse, made_up.landing(spark, actions_file(1, "A", "B"), actions_file(2), broken), [ACTION_FEED], run
+    )
 
     assert first == LoadSummary(loaded={"Actions": 2}, rejected={"Actions": 1})
     assert_same_rows(
         file_ledger(warehouse).entries(),
-        [(f"Actions_2025110{day}.csv", "receivables", "/in/receivables", "prod", run.batch_id, YESTERDAY, RUN_TIME) for day in (1, 2)],
+        [
+            (f"Actions_2025110{day}.csv", "receivables", "/in/receivables", "prod", run.batch_id, YESTERDAY, RUN_TIME)
+            for day in (1, 2)
+        ],
+    )
+    assert_same_rows(
+        warehouse.log(file_load.REJECTED_FILES).read().select("reason"), [("a record has too many fields",)]
     )
-    assert_same_rows(warehouse.log(file_load.REJECTED_FILES).read().select("reason"), [("a record has too many fields",)])
     assert_same_rows(warehouse.log(file_load.REPEATED_KEYS).read().select("entity_key", "copies"), [("k", 2)])
-    assert_same_rows(warehouse.log(file_load.DEDUP_COUNTS).read().select("initial_rows", "final_rows"), [(2, 1), (0, 0)])
+    assert_same_rows(
+        warehouse.log(file_load.DEDUP_COUNTS).read().select("initial_rows", "final_rows"), [(2, 1), (0, 0)]
+    )
 
     corrected = made_up.landing(spark, actions_file(1, "sent again under a logged name"), actions_file(3, "C"))
     later = Run(RUN_TIME)
     assert load_files(warehouse, corrected, [ACTION_FEED], later) == LoadSummary(loaded={"Actions": 1})
     assert load_files(warehouse, corrected, [ACTION_FEED], Run(RUN_TIME)) == LoadSummary()
-    assert_same_rows(read_raw(warehouse, ACTION_FEED).select("state", "batch_id"), [("A", run.batch_id), ("C", later.batch_id)])
+    assert_same_rows(
+        read_raw(warehouse, ACTION_FEED).select("state", "batch_id"), [("A", run.batch_id), ("C", later.batch_id)]
+    )
 
 
 def test_rows_of_a_stopped_load_stay_hidden_even_if_its_batch_id_is_used_again(spark, warehouse):
@@ -99,8 +110,13 @@ def test_a_malformed_time_fails_its_extract_but_neither_its_published_tables_nor
     with pytest.raises(SparkRuntimeException, match="31/11/2025"):
         receivables.run_daily(warehouse, landing, Run(RUN_TIME))
 
-    views = {view.name: spark.table(warehouse.view_name(view.name)) for view in spark.catalog.listTables(warehouse.view_database)}
-    assert set(views) == {extract + kind for extract in ("actions", "transactions") for kind in ("", "_current", "_history")}
+    views = {
+        view.name: spark.table(warehouse.view_name(view.name))
+        for view in spark.catalog.listTables(warehouse.view_database)
+    }
+    assert set(views) == {
+        extract + kind for extract in ("actions", "transactions") for kind in ("", "_current", "_history")
+    }
     assert all(view.count() == 1 for view in views.values())
     assert views["actions_current"].first().state == "A"
     assert set(TRANSACTION_FEED.columns) < set(views["transactions_history"].columns)
@@ -124,9 +140,14 @@ def test_a_file_loaded_in_dev_is_still_pending_in_production(spark, warehouse):
 
 def test_ad_days_are_loaded_once_and_failed_ones_are_asked_for_again(spark, warehouse):
     def run_on(*answers: tuple) -> dict[str, int]:
-        rows = [(number, account, date(2025, 3, 10), ADS_RUN_TIME, *answer) for number, (account, *answer) in enumerate(answers)]
+        rows = [
+            (number, account, date(2025, 3, 10), ADS_RUN_TIME, *answer)
+            for number, (account, *answer) in enumerate(answers)
+        ]
         accounts = frame(spark, [(1,), (2,), (3,), (4,)], "account_id long")
-        return ads.run_daily(warehouse, accounts, SavedResponses(frame(spark, rows, schemas.AD_RESPONSES)), Run(ADS_RUN_TIME))
+        return ads.run_daily(
+            warehouse, accounts, SavedResponses(frame(spark, rows, schemas.AD_RESPONSES)), Run(ADS_RUN_TIME)
+        )
 
     body = report(campaign("c", [ad("a", 3)]))
     answers = [(1, 200, body), (2, 200, report()), (3, 200, body), (3, 500, body)]
@@ -137,7 +158,9 @@ def test_ad_days_are_loaded_once_and_failed_ones_are_asked_for_again(spark, ware
     assert run_on(*answers, (3, 200, body)) == {"good": 1, "no_response": 1}
 
     assert_same_rows(date_ledger(warehouse).entries().select("account_id"), [(1,), (2,), (3,)])
-    assert_same_rows(spark.table(warehouse.view_name("ad_spend")).select("account_id", "cost"), [(1, "0.750000"), (3, "0.750000")])
+    assert_same_rows(
+        spark.table(warehouse.view_name("ad_spend")).select("account_id", "cost"), [(1, "0.750000"), (3, "0.750000")]
+    )
 
 
 def test_repairing_a_repaired_table_removes_nothing(spark, warehouse, tmp_path):
@@ -146,7 +169,9 @@ def test_repairing_a_repaired_table_removes_nothing(spark, warehouse, tmp_path):
     entry = {"file_name": "logged.csv", "feed": "a", "env": "prod", "batch_id": "first"}
     inherited = {"raw_reads_a": f"{tmp_path}/raw", "file_ledger": f"{tmp_path}/ledger"}
     raw.write.parquet(inherited["raw_reads_a"])
-    frame(spark, [entry, entry, entry | {"env": "dev", "batch_id": "stopped"}], schemas.FILE_LEDGER).write.parquet(inherited["file_ledger"])
+    frame(
+        spark, [entry, entry, entry | {"env": "dev", "batch_id": "stopped"}], schemas.FILE_LEDGER
+    ).write.parquet(inherited["file_ledger"])
 
     kept, removed = remove_unlogged(replace(warehouse, inherited=inherited), FEED_A)
     assert kept.count() == 1

@@ -22,24 +22,31 @@ CUT_OFF = date(2025, 10, 21)
 
 def test_late_payment_scores_ignore_held_out_outcomes_and_can_be_had_from_the_saved_model(spark, warehouse):
     def item(number: int, due_on: date, flip: bool = False) -> tuple:
-        is_late = (number % 10 < 5) != flip
-        return f"{due_on} {number}", str(number % 10), Decimal(100), due_on, due_on + timedelta(days=5 if is_late else -5)
+        delay = timedelta(days=5 if (number % 10 < 5) != flip else -5)
+        return f"{due_on} {number}", str(number % 10), Decimal(100), due_on, due_on + delay
 
     def scores(flip: bool):
-        rows = [item(number, date(2025, 10, 1)) for number in range(50)] + [item(n, date(2025, 10, 26), flip) for n in range(10)]
+        rows = [item(number, date(2025, 10, 1)) for number in range(50)]
+        rows += [item(number, date(2025, 10, 26), flip) for number in range(10)]
         return training.train_late_payment(warehouse, frame(spark, rows, ITEMS), CUT_OFF).drop("was_late")
 
     expected = scores(flip=False)
     assert warehouse.table("late_payment_quality").read().first()[:3] == (10, 5, 1.0)
     assert_same_rows(scores(flip=True), expected)
 
-    _, unpaid = late_payment.split_items(frame(spark, [item(n, date(2025, 10, 26))[:4] for n in range(10)], ITEMS), CUT_OFF)
-    assert_same_rows(late_payment.score(*training.saved_late_payment_model(warehouse), unpaid).drop("was_late"), expected)
+    _, unpaid = late_payment.split_items(
+        frame(spark, [item(n, date(2025, 10, 26))[:4] for n in range(10)], ITEMS), CUT_OFF
+    )
+    assert_same_rows(
+        late_payment.score(*training.saved_late_payment_model(warehouse), unpaid).drop("was_late"), expected
+    )
 
 
 @pytest.mark.parametrize("delays", [[3, 3, 3], [-20, -20, 40], [-30, -29, 0, 1, 30, 31, 60, 61]])
 def test_segments_are_numbered_from_prompt_to_late_however_few_the_buyers(spark, warehouse, delays):
-    rows = [(str(n), str(n), Decimal("0.10"), CUT_OFF, CUT_OFF + timedelta(days=delay)) for n, delay in enumerate(delays)]
+    rows = [
+        (str(n), str(n), Decimal("0.10"), CUT_OFF, CUT_OFF + timedelta(days=delay)) for n, delay in enumerate(delays)
+    ]
     levels = sorted({delay // 10 for delay in delays})
     buyers = training.segment_buyers(warehouse, frame(spark, rows, ITEMS))
     assert_same_rows(buyers.select("mean_delay", "segment"), [(delay, levels.index(delay // 10)) for delay in delays])
@@ -65,10 +72,16 @@ def test_forecasts_follow_weekends_and_pauses_but_not_later_days(spark, warehous
 def test_suggestions_are_the_exact_best_even_for_a_robot_that_has_read_nearly_everything(spark, warehouse):
     chance = random.Random(2)
     analysts = {f"{number:02d}": chance.choice([None, "Hot", "Hot", "B", "C"]) for number in range(60)}
-    ages = {(f"{chance.randrange(25)}@example.test", chance.choice(list(analysts))): chance.randint(1, 9) for _ in range(300)}
+    ages = {
+        (f"{chance.randrange(25)}@example.test", chance.choice(list(analysts))): chance.randint(1, 9)
+        for _ in range(300)
+    }
     ages |= {("robot@example.test", report): 9 for report in list(analysts)[4:]}
     reads = [(*pair, analysts[pair[1]], datetime(2025, 10, 21, 12) - timedelta(days=age)) for pair, age in ages.items()]
-    later = [("robot@example.test", "00", "Other", datetime(2025, 10, 21)), ("new@example.test", "99", "B", datetime(2025, 10, 22))]
+    later = [
+        ("robot@example.test", "00", "Other", datetime(2025, 10, 21)),
+        ("new@example.test", "99", "B", datetime(2025, 10, 22)),
+    ]
 
     appeal, by_analyst = Counter(), Counter(analysts[report] for _, report in ages)
     for (_, report), age in ages.items():
@@ -76,7 +89,9 @@ def test_suggestions_are_the_exact_best_even_for_a_robot_that_has_read_nearly_ev
     expected = []
     for email in {email for email, _ in ages}:
         own = Counter(analysts[report] for reader, report in ages if reader == email and analysts[report])
-        weight = {report: max(20, own[analysts[report]] * (len(ages) / by_analyst[analysts[report]])) for report in appeal}
+        weight = {
+            report: max(20, own[analysts[report]] * (len(ages) / by_analyst[analysts[report]])) for report in appeal
+        }
         unread = sorted((-weight[report] * appeal[report], report) for report in appeal if (email, report) not in ages)
         expected += [(email, place, report) for place, (_, report) in enumerate(unread[:10], 1)]
 

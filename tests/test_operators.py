@@ -29,7 +29,9 @@ def day(number: int) -> datetime:
 
 
 def test_both_ways_of_keeping_the_first_row_treat_null_keys_as_equal(spark, chance):
-    rows = [(chance.choice([None, "", "hot", "hot", str(place)]), chance.choice([None, "x"]), place) for place in range(200)]
+    rows = [
+        (chance.choice([None, "", "hot", "hot", str(place)]), chance.choice([None, "x"]), place) for place in range(200)
+    ]
     firsts = {row[:2]: row for row in reversed(rows)}.values()
     table, keys = frame(spark, rows, "a string, b string, place int").repartition(3), ["a", "b"]
     assert_same_rows(dedup.first_per_key(table, keys, ["place"]), firsts)
@@ -38,7 +40,12 @@ def test_both_ways_of_keeping_the_first_row_treat_null_keys_as_equal(spark, chan
 
 def test_history_opens_a_version_at_each_change_and_absence_closes_none(spark):
     states = {"returns": "AABA", "vanishes": "A   ", "skips": " A B"}
-    rows = [(key, day(number), state) for key, days in states.items() for number, state in enumerate(days, 1) if state != " "]
+    rows = [
+        (key, day(number), state)
+        for key, days in states.items()
+        for number, state in enumerate(days, 1)
+        if state != " "
+    ]
     versions = history.build_history(frame(spark, rows, OBSERVATIONS), "key", "time")
     assert_same_rows(
         versions.select("key", "row_hash", F.day("valid_from").alias("opens"), F.day("valid_to").alias("closes")),
@@ -50,17 +57,26 @@ def test_history_opens_a_version_at_each_change_and_absence_closes_none(spark):
 
 
 def test_snapshots_and_rewinds_arrive_at_the_history_built_at_once(spark, chance):
-    rows = [(str(key), day(number), chance.choice("AAB")) for key in range(40) for number in range(1, 5) if chance.random() < 0.7]
+    rows = [
+        (str(key), day(number), chance.choice("AAB"))
+        for key in range(40)
+        for number in range(1, 5)
+        if chance.random() < 0.7
+    ]
     observations = frame(spark, rows, OBSERVATIONS)
     at_once = checkpoint(history.build_history(observations, "key", "time"))
     stepwise = at_once.limit(0)
     for number in range(1, 5):
-        stepwise = checkpoint(history.extend_history(stepwise, observations.where(F.day("time") == number), "key", "time"))
+        stepwise = checkpoint(
+            history.extend_history(stepwise, observations.where(F.day("time") == number), "key", "time")
+        )
     assert_same_rows(stepwise, at_once)
 
     cuts = {str(key): day(chance.randint(1, 4)) for key in range(30)}
     earlier = frame(spark, [row for row in rows if row[1] < cuts.get(row[0], datetime.max)], OBSERVATIONS)
-    rewound = history.rewind_history(at_once, frame(spark, list(cuts.items()), "key string, since timestamp_ntz"), "key")
+    rewound = history.rewind_history(
+        at_once, frame(spark, list(cuts.items()), "key string, since timestamp_ntz"), "key"
+    )
     assert_same_rows(rewound, history.build_history(earlier, "key", "time"))
 
 
@@ -81,7 +97,8 @@ def test_as_of_join_takes_the_newest_fact_even_if_its_value_is_null(spark, chanc
 def test_a_session_ends_only_after_a_pause_longer_than_the_gap(spark, chance):
     gap, tick = timedelta(minutes=30), timedelta(microseconds=1)
     expected = []
-    for key, time in {"across a clock change": datetime(2025, 3, 8, 20), "across 1970": datetime(1969, 12, 31, 20)}.items():
+    first_events = {"across a clock change": datetime(2025, 3, 8, 20), "across 1970": datetime(1969, 12, 31, 20)}
+    for key, time in first_events.items():
         start = time
         for _ in range(200):
             expected.append((key, time, start))
@@ -94,7 +111,14 @@ def test_a_session_ends_only_after_a_pause_longer_than_the_gap(spark, chance):
 
 def test_components_cover_long_chains_stars_and_loops(spark):
     chain, star, loop = list(range(300)), list(range(300, 400)), [400, 401, 402]
-    edges = [*pairwise(chain), *((300, leaf) for leaf in star), *pairwise([*loop, 400]), (500, 500), (501, None), (1, 0)]
+    edges = [
+        *pairwise(chain),
+        *((300, leaf) for leaf in star),
+        *pairwise([*loop, 400]),
+        (500, 500),
+        (501, None),
+        (1, 0),
+    ]
     found = graph.connected_components(frame(spark, edges, "a int, b int"))
     members = found.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert sorted(row.nodes for row in members.collect()) == [chain, star, loop]
@@ -110,9 +134,15 @@ def test_roots_are_found_at_any_depth_and_loops_have_none(spark):
 
 @pytest.mark.parametrize("threshold", [0.3, 0.7, 1.0])
 def test_similarity_join_finds_exactly_the_pairs_that_comparing_all_would(spark, chance, threshold):
-    texts = ["".join(chance.choices("abc", k=chance.randint(1, 9))) + chance.choice(["", "capital"]) for _ in range(300)]
-    grams = {text: {text[start : start + 3] for start in range(len(text) - 2)} for text in sorted(texts) if len(text) > 2}
-    pairs = [(one, two, len(grams[one] & grams[two]) / len(grams[one] | grams[two])) for one, two in combinations(grams, 2)]
+    texts = [
+        "".join(chance.choices("abc", k=chance.randint(1, 9))) + chance.choice(["", "capital"]) for _ in range(300)
+    ]
+    grams = {
+        text: {text[start : start + 3] for start in range(len(text) - 2)} for text in sorted(texts) if len(text) > 2
+    }
+    pairs = [
+        (one, two, len(grams[one] & grams[two]) / len(grams[one] | grams[two])) for one, two in combinations(grams, 2)
+    ]
     found = similar_texts(frame(spark, [(text,) for text in [*texts, None]], "text string"), threshold, block_size=5)
     assert_same_rows(found, [pair for pair in pairs if pair[2] >= threshold])
 
@@ -128,5 +158,9 @@ def test_positions_are_consecutive_across_tasks(spark, chance):
 
 def test_ranges_expand_completely_across_blocks(spark):
     ranges = [("one", 4, 4), ("exact", 0, 5), ("ragged", 7, 20)]
-    expanded = ranking.each_position(frame(spark, ranges, "name string, first long, last long"), "first", "last", block=3)
-    assert_same_rows(expanded, [(name, position) for name, first, last in ranges for position in range(first, last + 1)])
+    expanded = ranking.each_position(
+        frame(spark, ranges, "name string, first long, last long"), "first", "last", block=3
+    )
+    assert_same_rows(
+        expanded, [(name, position) for name, first, last in ranges for position in range(first, last + 1)]
+    )

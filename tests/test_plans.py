@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wharfinger.feeds import RECEIVABLES_FEEDS, TRANSACTION_FEED
-from wharfinger.jobs.inspection import landed_chunks, opened_files
 from wharfinger.operators.joins import lookup
 from wharfinger.plans import ads
 from wharfinger.plans.receivables import TRANSACTIONS, current_rows, full_history
 from wharfinger.queries import readership, receivables
 from wharfinger.queries.ads import saved_api
 from wharfinger.session import tune
-from wharfinger.sources.records import feed_rows
+from wharfinger.sources.records import feed_rows, spread
 from wharfinger.sources.report_api import report_requests
 from wharfinger.sources.tables import TableFolder
 
@@ -41,20 +40,22 @@ def test_copies_of_a_key_are_reduced_before_the_first_shuffle(tables, model):
     assert re.search("WindowGroupLimit .* Partial", below_shuffle)
 
 
-@pytest.mark.parametrize("report", [receivables.receivables_aging, receivables.open_balance_daily, readership.feed_overlap])
+@pytest.mark.parametrize(
+    "report", [receivables.receivables_aging, receivables.open_balance_daily, readership.feed_overlap]
+)
 def test_reports_read_only_the_columns_they_use(spark, tables, report):
     scans = re.findall("ReadSchema: struct<(.*)>", plan_of(report(spark, tables.folder), "formatted"))
     assert scans and all(len(columns.split(",")) <= 10 for columns in scans)
 
 
 def test_extracts_are_parsed_in_the_jvm_with_one_shuffle(tables):
-    plan = plan_of(feed_rows(landed_chunks(tables.landing(), RECEIVABLES_FEEDS), TRANSACTION_FEED))
+    plan = plan_of(feed_rows(spread(tables.landing().chunks(RECEIVABLES_FEEDS)), TRANSACTION_FEED))
     assert not re.search("Python|Arrow|Pandas", plan)
     assert plan.count("Exchange") == 1
 
 
 def test_a_filter_on_opened_files_does_not_split_them_again(tables):
-    opened = opened_files(tables.landing(), [TRANSACTION_FEED]).where("reason IS NULL AND array_size(lines) > 0")
+    opened = tables.landing().chunks([TRANSACTION_FEED]).where("reason IS NULL AND array_size(lines) > 0")
     assert plan_of(opened, "formatted").count("array_remove(split(") == 1
 
 
@@ -69,7 +70,9 @@ def test_a_lookup_of_aggregates_splits_a_hot_key(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    rows = tune(session).range(30_000, numPartitions=8).selectExpr("md5(string(id))", "if(id % 3 = 0, NULL, id % 500) AS key")
+    rows = tune(session).range(30_000, numPartitions=8).selectExpr(
+        "md5(string(id))", "if(id % 3 = 0, NULL, id % 500) AS key"
+    )
     joined = lookup(rows, rows.groupBy("key").agg(F.count("*")), ["key"])
     assert len(joined.collect()) == 30_000
     assert "skew=true" in plan_of(joined)

@@ -117,7 +117,9 @@ def loaded_rows(given: Expected, target: str) -> list:
 
 
 def all_rows(given: Expected, target: str, rows_of=File.rows) -> list:
-    return [feed_values(row, target) + pick(row, *LINEAGE[1:]) for file in given.readable(target) for row in rows_of(file)]
+    return [
+        feed_values(row, target) + pick(row, *LINEAGE[1:]) for file in given.readable(target) for row in rows_of(file)
+    ]
 
 
 def kpi_table(given: Expected):
@@ -152,7 +154,9 @@ def readership_day_counts(given: Expected):
     for feed, read_time in zip(READERSHIP, read_times):
         schema = given.duck.sql(f"FROM raw_reads_{feed} LIMIT 0").to_arrow_table().schema
         given.duck.register(f"grown_{feed}", pa.Table.from_pylist(given.stored(feed) + given.new(feed), schema))
-        clean = given.select(getattr(readership_sql, f"MODEL_READERSHIP_{feed.upper()}").replace("raw_reads_", "grown_"))
+        clean = given.select(
+            getattr(readership_sql, f"MODEL_READERSHIP_{feed.upper()}").replace("raw_reads_", "grown_")
+        )
         days = Counter((row[read_time] and row[read_time].date(), [*row.values()][-1] == STAMP) for row in clean)
         yield from {(feed, day, days[day, False] + days[day, True], days[day, True]) for day, _ in days}
 
@@ -164,7 +168,9 @@ def header_differences(given: Expected):
         drifts = {name: "moved" for name, in_table in shared if name != in_table}
         drifts |= dict.fromkeys(set(known) - set(names), "missing") | dict.fromkeys(set(names) - set(known), "extra")
         headings = dict(zip(file.names, file.headings))
-        yield from ((file.listed["file_id"], file.target, name, drift, headings.get(name)) for name, drift in drifts.items())
+        yield from (
+            (file.listed["file_id"], file.target, name, drift, headings.get(name)) for name, drift in drifts.items()
+        )
 
 
 def repeated_records(given: Expected):
@@ -213,7 +219,9 @@ def ingested_extracts(given: Expected):
 
 
 def numbered_records(given: Expected, *targets: str):
-    return [(file, number, fields) for file in given.readable(*targets) for number, fields in enumerate(file.records, 1)]
+    return [
+        (file, number, fields) for file in given.readable(*targets) for number, fields in enumerate(file.records, 1)
+    ]
 
 
 def counted(values) -> list:
@@ -281,7 +289,10 @@ EXPECTED_ROWS = {
         (file.target, *pair) for file in given.readable(*COLUMNS) for pair in zip(file.headings, file.names)
     ),
     file_steps.null_tokens: lambda given: counted(
-        (file.target, text) for file, _, fields in numbered_records(given, *COLUMNS) for text in fields if text in NULL_TOKENS
+        (file.target, text)
+        for file, _, fields in numbered_records(given, *COLUMNS)
+        for text in fields
+        if text in NULL_TOKENS
     ),
 }
 
@@ -309,14 +320,24 @@ def test_validation_counts_records_or_gives_a_reason(result, given):
 
 @pytest.mark.parametrize("query", [file_steps.unreadable_files])
 def test_exactly_the_unreadable_files_are_set_aside(result, given):
-    assert_same_rows(result.select(["file_id"]), [[file.listed["file_id"]] for file in given.files if not file.readable])
+    assert_same_rows(
+        result.select(["file_id"]), [[file.listed["file_id"]] for file in given.files if not file.readable]
+    )
 
 
 @pytest.mark.parametrize("query", [receivables.job_receivables_dev])
 def test_dev_run_logs_the_files_that_dev_lacks(result, given):
     logged = given.select("SELECT file_name FROM file_ledger WHERE env = 'dev' AND feed = 'receivables'")
     entries = [
-        (file.name, file.listed["folder_name"], "dev", file.listed["modified_at"], RUN_TIME, file.target, len(file.groups()))
+        (
+            file.name,
+            file.listed["folder_name"],
+            "dev",
+            file.listed["modified_at"],
+            RUN_TIME,
+            file.target,
+            len(file.groups()),
+        )
         for file in given.readable(*ENTITY_KEYS)
         if "202510" in file.name and file.listed["is_recent"] and {"file_name": file.name} not in logged
     ]

@@ -37,7 +37,9 @@ def test_delay_quantiles_are_within_one_percent_of_their_rank(result, duck):
         count = len(delays)
         assert row["cleared_items"] == count
         for name, share in {"p50": 0.5, "p90": 0.9, "p99": 0.99}.items():
-            assert row[name] in [delay for rank, delay in enumerate(delays, 1) if abs(rank - share * count) <= count / 100 + 1]
+            assert row[name] in [
+                delay for rank, delay in enumerate(delays, 1) if abs(rank - share * count) <= count / 100 + 1
+            ]
 
 
 @pytest.mark.parametrize("query", [predictions.late_payment_model])
@@ -68,7 +70,9 @@ def test_segments_are_compact_and_buyers_lie_in_their_nearest(result, duck):
     if result.num_rows >= 40:
         points = np.column_stack([result["mean_delay"], np.log(result["cleared_items"]), np.log(result["mean_amount"])])
         points = (points - points.mean(axis=0)) / points.std(axis=0)
-        distances = np.column_stack([((points - points[segment == number].mean(axis=0)) ** 2).sum(axis=1) for number in range(4)])
+        distances = np.column_stack(
+            [((points - points[segment == number].mean(axis=0)) ** 2).sum(axis=1) for number in range(4)]
+        )
         assert (distances.argmin(axis=1) == segment).mean() >= 0.95
         assert distances[np.arange(len(points)), segment].sum() <= 0.6 * (points**2).sum()
 
@@ -94,7 +98,7 @@ def test_forecast_beats_the_plain_mean(result, duck):
 @pytest.mark.parametrize("query", [predictions.report_recommendations])
 def test_recommendations_are_unread_and_beat_the_most_read_list(result, duck):
     earlier, later, readers = defaultdict(set), defaultdict(set), defaultdict(set)
-    named = f"SELECT email, doc_id, read_at FROM ({READERSHIP_UNIFIED}) WHERE COLUMNS('email|doc_id|read_at') IS NOT NULL"
+    named = f"FROM (SELECT email, doc_id, read_at FROM ({READERSHIP_UNIFIED})) WHERE COLUMNS(*) IS NOT NULL"
     for email, report, time in duck.sql(named).fetchall():
         if time < datetime(2025, 10, 28):
             earlier[email].add(report)

@@ -43,7 +43,9 @@ def test_an_append_counts_once_however_often_it_is_tried(spark, warehouse, faili
 
 def test_a_write_replaces_or_empties_only_its_parts(spark, warehouse):
     table = warehouse.partitioned("values")
-    table.replace_parts(frame(spark, [(1, "kept"), (2, "changed"), (3, "emptied")], PARTED), ["kept", "changed", "emptied"])
+    table.replace_parts(
+        frame(spark, [(1, "kept"), (2, "changed"), (3, "emptied")], PARTED), ["kept", "changed", "emptied"]
+    )
     table.replace_parts(frame(spark, [(4, "changed")], PARTED), ["changed", "emptied"])
     assert_same_rows(table.read(), [(1,), (4,)])
     assert_same_rows(table.read(parts=["kept", "unknown"]), [(1,)])

@@ -16,9 +16,9 @@ from tests.support.compare import assert_same_rows
 from tests.support.made_up import YESTERDAY, frame, landed
 from tests.support.plain_files import split_text
 from wharfinger import LandingFolders
-from wharfinger.feeds import FEED_A, KPI_FEED
-from wharfinger.jobs.inspection import landed_chunks
+from wharfinger.feeds import FEED_A, KPI_FEED, TRANSACTION_FEED
 from wharfinger.plans import ads
+from wharfinger.session import checkpoint
 from wharfinger.sources import archives, graphql, records
 from wharfinger.sources.delimited import Dialect
 from wharfinger.sources.report_api import LiveResponses, report_requests
@@ -40,7 +40,9 @@ def test_random_text_splits_as_it_does_character_by_character(spark, dialect):
         except ValueError:
             return None
 
-    lines = frame(spark, [(text,) for text in texts], "text string").selectExpr("text", f"{dialect.lines('text')} AS lines")
+    lines = frame(
+        spark, [(text,) for text in texts], "text string"
+    ).selectExpr("text", f"{dialect.lines('text')} AS lines")
     unclosed = dialect.ends_inside_quotes("try_element_at(lines, -1)")
     split = lines.selectExpr("text", f"if({unclosed}, NULL, transform(lines, line -> {dialect.fields('line')}))")
     assert_same_rows(split, [(text, plainly(text)) for text in texts])
@@ -48,8 +50,9 @@ def test_random_text_splits_as_it_does_character_by_character(spark, dialect):
 
 def test_a_large_file_is_divided_but_keeps_its_record_numbers_and_long_fields(spark):
     long_title = 'a "quoted",\n' * 50_000
-    text = "UUID,Title\n" + "".join(f"{number},t\n" for number in range(1, 9001)) + '9001,"' + long_title.replace('"', '""') + '"'
-    chunks = landed_chunks(made_up.landing(spark, landed("a", "readership.csv", text)), [FEED_A])
+    text = "UUID,Title\n" + "".join(f"{number},t\n" for number in range(1, 9001))
+    text += '9001,"' + long_title.replace('"', '""') + '"'
+    chunks = made_up.landing(spark, landed("a", "readership.csv", text)).chunks([FEED_A])
     rows = records.feed_rows(chunks, FEED_A).select("row_idx", "uuid", "title")
     assert chunks.count() == 5
     assert_same_rows(rows, [*((number, str(number), "t") for number in range(1, 9001)), (9001, "9001", long_title)])
@@ -57,7 +60,7 @@ def test_a_large_file_is_divided_but_keeps_its_record_numbers_and_long_fields(sp
 
 def test_new_columns_cannot_take_the_place_of_load_columns(spark):
     text = "Extraction Date;Technical Company Number;Source File;\n;c;theirs;unnamed"
-    chunks = landed_chunks(made_up.landing(spark, landed("receivables", "KPI.csv", text)), [KPI_FEED])
+    chunks = made_up.landing(spark, landed("receivables", "KPI.csv", text)).chunks([KPI_FEED])
     row = records.feed_rows(chunks, KPI_FEED, records.new_columns(chunks, KPI_FEED)).first()
     assert (row.source_file, row.delivered_source_file, row.delivered_) == ("KPI.csv", "theirs", "unnamed")
 
@@ -65,9 +68,10 @@ def test_new_columns_cannot_take_the_place_of_load_columns(spark):
 def test_workbook_cells_of_every_kind():
     shared = "<si><t> a &amp; b</t></si><si><r><t>ri</t></r><r><t>ch</t></r><rPh><t>hint</t></rPh></si>"
     rows = (
-        '<row r="2"><c r="B2" t="s"><v>1</v></c><c t="s"><v>0</v></c><c r="AA2" t="str" s="1"><f>X()</f><v>7</v></c></row>'
-        '<row><c s="1"><v>45962.20833333</v></c><c s="2"><v>45962</v></c><c s="3"><v>1.50</v></c><c s="1"><v>1E+99</v></c>'
-        '<c s="1"/></row><row r="9"><c r="C9" s="1"/></row>'
+        '<row r="2"><c r="B2" t="s"><v>1</v></c><c t="s"><v>0</v></c>'
+        '<c r="AA2" t="str" s="1"><f>X()</f><v>7</v></c></row>'
+        '<row><c s="1"><v>45962.20833333</v></c><c s="2"><v>45962</v></c><c s="3"><v>1.50</v></c>'
+        '<c s="1"><v>1E+99</v></c><c s="1"/></row><row r="9"><c r="C9" s="1"/></row>'
     )
     assert sheet_rows(made_up.workbook_of_xml(rows, shared)) == [
         [""],
@@ -88,19 +92,52 @@ def test_escaped_surrogates_pair_up_or_make_the_archive_unreadable():
 
 
 def test_folders_are_listed_recursively_and_only_chosen_files_are_opened(spark, tmp_path):
-    names = ["plain.csv", "day=1/with space [1] 100% é.csv"]
+    names = ["readership.csv", "day=1/readership [1] 100% é.csv"]
     for name in names:
         path = tmp_path / "in a" / name
         path.parent.mkdir(exist_ok=True)
-        path.write_text(name)
+        path.write_text(f"Title\n{name}")
         os.utime(path, (0, YESTERDAY.timestamp()))
     (tmp_path / "b").mkdir()
     landing = LandingFolders(spark, {"a": str(tmp_path / "in a"), "b": f"{tmp_path}/b/"})
 
-    assert_same_rows(landing.files().select("feed", "file_name", "modified_at"), [("a", name, YESTERDAY) for name in names])
-    fetched = landing.fetch(landing.files().where("file_name != 'plain.csv'"))
-    assert len(fetched.inputFiles()) == 1
-    assert_same_rows(fetched.select("file_name", "content"), [(names[1], names[1].encode())])
+    assert_same_rows(landing.listing().select("file_name", "modified_at"), [(name, YESTERDAY) for name in names])
+    chunks = landing.chunks([FEED_A], landing.listing().where("file_name != 'readership.csv'"))
+    assert_same_rows(chunks.select("file_name", "lines"), [(names[1], names[1:])])
+
+
+def test_unquoted_files_read_in_splits_give_what_they_give_read_whole(spark, tmp_path):
+    header = b"Extraction Date;Comment;Item Technical Number\r\n"
+    body = b"".join(b'now;"caf\xc3\xa9;%d\r\n\n' % number for number in range(300))
+    contents = {
+        "sound": b"\xef\xbb\xbf" + header + body + b"short\r",
+        "header apart": b"\n" * 2500 + header + b"\n" * 2500 + body,
+        "header only": header + b"\r\n" * 2500,
+        "blank": b"\n" * 2500,
+        "too long at the end": header + body + b"1;2;3;4",
+        "not UTF-8 at the end": header + body + b"\xe9",
+        "keyless": b"Extraction Date;A;B\n" + body,
+    }
+    for name, content in contents.items():
+        (tmp_path / f"Transaction {name}.csv").write_bytes(content)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    whole, split = (
+        checkpoint(LandingFolders(session, {"receivables": str(tmp_path)}, split_bytes).chunks([TRANSACTION_FEED]))
+        for split_bytes in (1 << 20, 0)
+    )
+
+    assert split.count() > whole.count() == len(contents)
+    assert_same_rows(*(records.file_outcomes(way).select("file_name", "reason", "records") for way in (split, whole)))
+    assert_same_rows(*(records.feed_rows(way, TRANSACTION_FEED) for way in (split, whole)))
+    assert records.feed_rows(split, TRANSACTION_FEED).count() == 601
+
+
+def test_a_quoted_file_too_large_for_one_task_is_reported_rather_than_opened(spark, tmp_path):
+    (tmp_path / "readership_small.csv").write_text("UUID\n1")
+    (tmp_path / "readership_large.csv").write_text("UUID\n1\n2")
+    chunks = LandingFolders(spark, {"a": str(tmp_path)}, split_bytes=0, most_bytes=6).chunks([FEED_A])
+    assert_same_rows(chunks.select("records", "reason"), [(1, None), (None, "the file has over 6 bytes")])
 
 
 def test_live_requests_are_made_once_each_and_fail_alone(spark, tmp_path):
@@ -109,14 +146,17 @@ def test_live_requests_are_made_once_each_and_fail_alone(spark, tmp_path):
     def send(query: str):
         with open(tmp_path / "requests", "a") as log:
             log.write(json.dumps(query) + "\n")
-        return (503, "busy") if '"second"' in query and 'start: "2025-03-01", end: "2025-03-02"' in query else (200, body)
+        fails = '"second"' in query and 'start: "2025-03-01", end: "2025-03-02"' in query
+        return (503, "busy") if fails else (200, body)
 
     accounts = frame(spark, [(1, "first"), (2, "second"), (2, "second")], "account_id long, api_id string")
     requests = report_requests(accounts, date(2025, 2, 28), date(2025, 3, 1))
     answers = ads.answer_sizes(requests, LiveResponses(send, "api_id", connections=2))
 
     assert answers.where("outcome = 'good' AND ads = 1").count() == 3
-    assert_same_rows(answers.where("outcome = 'http_error'").select("account_id", "snapshot_date"), [(2, date(2025, 3, 1))])
+    assert_same_rows(
+        answers.where("outcome = 'http_error'").select("account_id", "snapshot_date"), [(2, date(2025, 3, 1))]
+    )
     sent = (tmp_path / "requests").read_text().splitlines()
     assert len(sent) == len(set(sent)) == 4 and all("ads(isActive: true)" in query for query in sent)
 
@@ -139,4 +179,8 @@ def test_the_endpoint_posts_with_its_token_and_turns_failures_into_answers(monke
 
     monkeypatch.setattr("urllib.request.urlopen", open_url)
     send = graphql.Endpoint("https://api.example.test/query", "made-up")
-    assert [send("fine"), send("refused"), send("slow")] == [(200, "POST Token made-up"), (429, "Too Many Requests"), (None, None)]
+    assert [send("fine"), send("refused"), send("slow")] == [
+        (200, "POST Token made-up"),
+        (429, "Too Many Requests"),
+        (None, None),
+    ]

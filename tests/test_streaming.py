@@ -7,6 +7,8 @@ from dataclasses import replace
 from datetime import UTC, date, datetime
 from functools import partial
 
+import pytest
+
 from tests.support import made_up
 from tests.support.compare import assert_same_rows
 from tests.support.made_up import RUN_TIME, ad, campaign, frame, landed, raw_rows, report
@@ -54,10 +56,18 @@ def test_history_survives_late_rows_and_a_stop_between_its_tables(spark, warehou
 
 def test_an_item_out_of_scope_stays_out_and_settled_weeks_are_not_rewritten(spark, warehouse):
     def item(number: str, day: int, centre: str) -> dict:
-        return {"item_technical_number": number, "extraction_date": f"{day}/10/2025 6:00:00", "technical_payment_center_code": centre}
+        return {
+            "item_technical_number": number,
+            "extraction_date": f"{day}/10/2025 6:00:00",
+            "technical_payment_center_code": centre,
+        }
 
     live = LiveExtract(warehouse, TRANSACTIONS, keeps_history=False)
-    batches = [[item("settled", 1, "1-PB"), item("moves", 8, "1-PB")], [item("moves", 22, "1-XX")], [item("moves", 15, "1-PB")]]
+    batches = [
+        [item("settled", 1, "1-PB"), item("moves", 8, "1-PB")],
+        [item("moves", 22, "1-XX")],
+        [item("moves", 15, "1-PB")],
+    ]
     for number, batch in enumerate(batches):
         live.apply(raw_rows(spark, TRANSACTION_FEED, *batch), str(number))
 
@@ -72,7 +82,10 @@ def test_a_final_response_replaces_all_of_a_provisional_one_and_failures_change_
     provisional = report(campaign("kept", [ad("a", 1)]), campaign("dropped"))
     batches = {
         "early": [response(1, 1, 2, 200, provisional), response(2, 2, 2, 200, provisional)],
-        "final": [response(3, 1, 3, 200, report(campaign("kept", [ad("a", 2)], [ad("a", 2)]))), response(4, 2, 3, 200, report())],
+        "final": [
+            response(3, 1, 3, 200, report(campaign("kept", [ad("a", 2)], [ad("a", 2)]))),
+            response(4, 2, 3, 200, report()),
+        ],
         "failed": [response(5, 1, 4, 200, provisional[:-9])],
     }
     live = LiveSpend(warehouse)
@@ -96,11 +109,15 @@ def test_ingestion_resumes_after_a_stop_and_loads_each_file_once(spark, warehous
     (folder / "readership 2.csv").write_text("UUID\n2")
     ingest()
     ingest()
-    assert_same_rows(read_raw(warehouse, FEED_A).select("source_file", "uuid"), [(f"readership {n}.csv", n) for n in "12"])
+    assert_same_rows(
+        read_raw(warehouse, FEED_A).select("source_file", "uuid"), [(f"readership {n}.csv", n) for n in "12"]
+    )
 
 
 def test_live_reads_follow_inherited_rows_and_logged_loads_only(spark, warehouse, tmp_path):
-    raw_rows(spark, FEED_A, {"uuid": "1", "title": "old"}, {"uuid": "2", "title": "old"}).write.parquet(f"{tmp_path}/raw")
+    raw_rows(
+        spark, FEED_A, {"uuid": "1", "title": "old"}, {"uuid": "2", "title": "old"}
+    ).write.parquet(f"{tmp_path}/raw")
     warehouse = replace(warehouse, inherited={FEED_A.raw_table: f"{tmp_path}/raw"})
     live = LiveReads(warehouse)
 
@@ -115,8 +132,11 @@ def test_live_reads_follow_inherited_rows_and_logged_loads_only(spark, warehouse
     assert_same_rows(live.clean().select("uuid", "title"), [("1", "old"), ("2", "corrected")])
 
 
-def test_a_replayed_table_arrives_whole_in_several_batches(spark, warehouse):
-    batches = {}
-    drain(warehouse, "numbers", replay(spark.range(100, numPartitions=1), 3), lambda rows, tag: batches.update({tag: rows.collect()}))
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replayed_table_arrives_whole_in_several_batches(spark, warehouse, tmp_path, files):
+    table, batches = spark.range(100, numPartitions=files), {}
+    table.write.parquet(f"{tmp_path}/numbers")
+    stream = replay(spark, f"{tmp_path}/numbers", table.schema, batches=3)
+    drain(warehouse, "numbers", stream, lambda rows, tag: batches.update({tag: rows.collect()}))
     assert len(batches) == 3
     assert sorted(row.id for rows in batches.values() for row in rows) == list(range(100))

@@ -2,6 +2,7 @@
 
 from wharfinger.run import Run
 from wharfinger.sinks.warehouse import Warehouse
-from wharfinger.sources.landing import LandingFolders, LandingTable
+from wharfinger.sources.folders import LandingFolders
+from wharfinger.sources.landing import LandingTable
 
 __all__ = ["LandingFolders", "LandingTable", "Run", "Warehouse"]

@@ -21,8 +21,9 @@ from wharfinger.run import Run
 from wharfinger.session import build_session
 from wharfinger.sinks.ledger import file_ledger
 from wharfinger.sinks.warehouse import PROD, Warehouse
+from wharfinger.sources.folders import LandingFolders
 from wharfinger.sources.graphql import Endpoint
-from wharfinger.sources.landing import Landing, LandingFolders, LandingTable
+from wharfinger.sources.landing import Landing, LandingStream, LandingTable
 from wharfinger.sources.report_api import Fetcher, LiveResponses, SavedResponses
 from wharfinger.sources.tables import parquet_stream
 from wharfinger.streaming.ads import LiveSpend
@@ -74,11 +75,11 @@ def _ads_backfill(spark: SparkSession, options: Namespace) -> None:
 def _stream_files(spark: SparkSession, options: Namespace) -> None:
     """Load the files that have landed since the last call, and merge their rows into the live tables."""
     if options.landing_table:
-        files = LandingTable(parquet_stream(spark, options.landing_table, schemas.LANDED_FILES)).files()
+        landing = LandingStream(parquet_stream(spark, options.landing_table, schemas.LANDED_FILES), LandingTable)
     else:
-        files = LandingFolders(spark, dict(options.landing)).stream()
+        landing = LandingFolders(spark, dict(options.landing)).stream()
     warehouse = _warehouse(spark, options)
-    ingest_files(warehouse, files, ALL_FEEDS, partial(Run, options.run_time))
+    ingest_files(warehouse, landing, ALL_FEEDS, partial(Run, options.run_time))
     advance_live_tables(warehouse)
 
 
@@ -90,7 +91,7 @@ def _stream_ads(spark: SparkSession, options: Namespace) -> None:
 def _check_files(spark: SparkSession, options: Namespace) -> None:
     """Load nothing, but write tables of what the next run would load, reject, skip and de-duplicate."""
     warehouse, landing = _warehouse(spark, options), _landing(spark, options)
-    plan = load_plan(landing.files(), ALL_FEEDS, file_ledger(warehouse).entries(), options.run_time)
+    plan = load_plan(landing.listing(), ALL_FEEDS, file_ledger(warehouse).entries(), options.run_time)
     warehouse.table("file_load_plan").replace(plan)
     inspection.validate_files(warehouse, landing)
     inspection.quarantine_long_records(warehouse, landing)

@@ -86,6 +86,12 @@ class Layout:
     def skips_long_records(self) -> bool:
         return not (self.sparse or self.rejects_long_records)
 
+    @property
+    def splittable(self) -> bool:
+        """Whether files are plain text with the header first, in which every LF ends a record."""
+        is_plain = self.dialect == Dialect(self.dialect.separator, quoted=False)
+        return is_plain and not (self.unpack or self.header_markers or self.fixed_names)
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -118,10 +124,14 @@ class Feed:
         return raw_schema(self.columns)
 
 
+def in_areas(feeds: Sequence[Feed]) -> Column:
+    """Whether a file lies in the landing area of one of ``feeds``."""
+    return F.expr(f"feed IN {literals(sorted({feed.area for feed in feeds}))}")
+
+
 def of_feeds(feeds: Sequence[Feed]) -> Column:
     """Whether a routed file belongs to one of ``feeds``. Naming their areas lets a scan skip the others."""
-    areas, targets = sorted({feed.area for feed in feeds}), [feed.target for feed in feeds]
-    return F.expr(f"feed IN {literals(areas)} AND target IN {literals(targets)}")
+    return in_areas(feeds) & F.expr(f"target IN {literals(feed.target for feed in feeds)}")
 
 
 def per_feed(feeds: Sequence[Feed], expression: Callable[[Feed], str]) -> Column:
@@ -134,3 +144,8 @@ def per_feed(feeds: Sequence[Feed], expression: Callable[[Feed], str]) -> Column
         branches[expression(feed)].append(feed.target)
     cases = " ".join(f"WHEN target IN {literals(targets)} THEN {value}" for value, targets in branches.items())
     return F.expr(f"CASE {cases} END")
+
+
+def per_layout(feeds: Sequence[Feed], expression: Callable[[Layout], str]) -> Column:
+    """Like ``per_feed``, for an expression that depends only on the layout."""
+    return per_feed(feeds, lambda feed: expression(feed.layout))

@@ -18,9 +18,9 @@ from wharfinger.run import Run
 from wharfinger.session import cached, checkpoint, run_together
 from wharfinger.sinks.ledger import Load, file_ledger
 from wharfinger.sinks.warehouse import Warehouse
-from wharfinger.sources.files import FILE_DETAILS, open_files
-from wharfinger.sources.landing import Landing, route
-from wharfinger.sources.records import feed_rows, file_outcomes, keyed_lines, line_chunks, new_columns
+from wharfinger.sources.files import FILE_DETAILS
+from wharfinger.sources.landing import Landing
+from wharfinger.sources.records import feed_rows, file_outcomes, keyed_lines, new_columns, spread
 
 logger = logging.getLogger(__name__)
 
@@ -78,14 +78,14 @@ def staged_load(
     If the block raises, nothing is logged and readers never see the appended rows.
     """
     ledger = file_ledger(warehouse)
-    listing = landing.files().drop("size_bytes", "content")
+    listing = landing.listing().drop("size_bytes")
     # The ledger meets only names. Once their number is known, contents are not shuffled for a short list.
     with cached(pending_files(listing, feeds, ledger.entries(), run.at if lookback else None, tokens)) as pending:
         if not pending.count():
             yield LoadSummary()
             return
         # Files are read once, so rows, reports and ledger agree even if a sender replaces one meanwhile.
-        chunks = checkpoint(line_chunks(open_files(route(landing.fetch(pending), feeds), feeds)))
+        chunks = checkpoint(spread(landing.chunks(feeds, pending)))
 
     with cached(file_outcomes(chunks)) as files:
         load, summary = ledger.begin(run), _summarize(files)
@@ -121,7 +121,9 @@ def _append_records(load: Load, chunks: DataFrame, files: DataFrame, feeds: Sequ
 
     That way only keys are shuffled: the list is usually short, and Spark knows its size from the table.
     """
-    tables = {feed.raw_table: feed_rows(chunks, feed, new_columns(files, feed) if feed.widens else ()) for feed in feeds}
+    tables = {
+        feed.raw_table: feed_rows(chunks, feed, new_columns(files, feed) if feed.widens else ()) for feed in feeds
+    }
     if keyed := [feed for feed in feeds if feed.record_key]:
         repeats = load.append(REPEATED_KEYS, file_audits.repeated_keys(keyed_lines(chunks, keyed)))
         for feed in keyed:

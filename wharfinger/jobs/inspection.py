@@ -1,4 +1,4 @@
-"""Jobs that look at landed files without loading them, and write their findings as tables."""
+"""Jobs that look at all landed files, whatever their age, load none, and write their findings as tables."""
 
 from __future__ import annotations
 
@@ -9,25 +9,13 @@ from pyspark.sql import DataFrame
 from wharfinger.feeds import ALL_FEEDS, RECEIVABLES_FEEDS, Feed
 from wharfinger.plans import file_audits
 from wharfinger.sinks.warehouse import Warehouse
-from wharfinger.sources.files import open_files
-from wharfinger.sources.landing import Landing, route
-from wharfinger.sources.records import keyed_lines, line_chunks
-
-
-def opened_files(landing: Landing, feeds: Sequence[Feed]) -> DataFrame:
-    """All landed files of ``feeds``, opened, whatever their age or ledger state."""
-    return open_files(route(landing.files(), feeds), feeds)
-
-
-def landed_chunks(landing: Landing, feeds: Sequence[Feed]) -> DataFrame:
-    """The lines of all landed files of ``feeds``, in chunks spread over the cluster."""
-    return line_chunks(opened_files(landing, feeds))
+from wharfinger.sources.landing import Landing
+from wharfinger.sources.records import keyed_lines, spread
 
 
 def validate_files(warehouse: Warehouse, landing: Landing, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
     """Write every file's verdict to ``file_validation``, and the unreadable ones to ``unreadable_files``."""
-    verdicts = file_audits.validate_files(opened_files(landing, feeds), feeds)
-    verdicts = warehouse.table("file_validation").replace(verdicts.hint("rebalance"))
+    verdicts = warehouse.table("file_validation").replace(file_audits.validate_files(landing.chunks(feeds), feeds))
     rejects = verdicts.where("NOT readable").select("file_id", "file_name", "target", "reason")
     warehouse.table("unreadable_files").replace(rejects)
     return verdicts
@@ -36,17 +24,17 @@ def validate_files(warehouse: Warehouse, landing: Landing, feeds: Sequence[Feed]
 def quarantine_long_records(warehouse: Warehouse, landing: Landing, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
     """Write the over-long records that loads skip to ``skipped_records``, so that they can be mended."""
     skipping = [feed for feed in feeds if feed.layout.skips_long_records]
-    records = file_audits.over_long_records(landed_chunks(landing, skipping), skipping)
-    return warehouse.table("skipped_records").replace(records)
+    records = file_audits.over_long_records(landing.chunks(skipping), skipping)
+    return warehouse.table("skipped_records").replace(records.hint("rebalance"))
 
 
 def report_duplicates(warehouse: Warehouse, landing: Landing, feeds: Sequence[Feed] = RECEIVABLES_FEEDS) -> DataFrame:
     """Write the extract records whose key repeats within their file to ``duplicate_records``."""
-    records = file_audits.duplicate_records(keyed_lines(landed_chunks(landing, feeds), feeds), feeds)
+    records = file_audits.duplicate_records(keyed_lines(spread(landing.chunks(feeds)), feeds), feeds)
     return warehouse.table("duplicate_records").replace(records.hint("rebalance"))
 
 
 def check_keys(warehouse: Warehouse, landing: Landing, feeds: Sequence[Feed] = RECEIVABLES_FEEDS) -> DataFrame:
     """Write the extract records with a missing key or a missing or malformed date to ``key_problems``."""
-    problems = file_audits.key_problems(keyed_lines(landed_chunks(landing, feeds), feeds))
+    problems = file_audits.key_problems(keyed_lines(spread(landing.chunks(feeds)), feeds))
     return warehouse.table("key_problems").replace(problems.hint("rebalance"))

@@ -39,7 +39,8 @@ def train_late_payment(warehouse: Warehouse, items: DataFrame, cut_off: date) ->
 def saved_late_payment_model(warehouse: Warehouse) -> tuple[LogisticRegressionModel, DataFrame]:
     """The newest regression and buyer habits, to pass to ``late_payment.score`` with new items."""
     habits = warehouse.table(_HABITS).latest()
-    return LogisticRegressionModel.load(_regression_path(warehouse, habits.tag)), warehouse.spark.read.parquet(habits.path)
+    regression = LogisticRegressionModel.load(_regression_path(warehouse, habits.tag))
+    return regression, warehouse.spark.read.parquet(habits.path)
 
 
 def segment_buyers(warehouse: Warehouse, items: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def forecast_costs(daily: DataFrame, last_known_day: date, days: int = 7) -> Dat
     weight = recency * F.when(F.expr("status <=> latest.status"), 1.0).otherwise(_OTHER_STATUS_WEIGHT)
     level = F.sum(weight * F.col("cost")) / F.sum(weight * factor("snapshot_date"))
     coming = each_day(F.lit(last_known_day + timedelta(days=1)), F.lit(last_known_day + timedelta(days=days)))
-    actual = daily.select(*CAMPAIGN_KEY, F.col("snapshot_date").alias("forecast_day"), F.col("cost").alias("actual_cost"))
+    actual = daily.selectExpr(*CAMPAIGN_KEY, "snapshot_date AS forecast_day", "cost AS actual_cost")
     return (
         known.withColumn("latest", latest)
         .groupBy(CAMPAIGN_KEY)

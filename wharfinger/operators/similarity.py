@@ -38,7 +38,8 @@ def similar_texts(texts: DataFrame, threshold: float, block_size: int = 1000) ->
     most_shared = F.least("one.remaining", "two.remaining", (sizes - differing) / 2)
     candidates = (
         one.join(two, ["signature", "block"])
-        .where((F.col("one.text") < F.col("two.text")) & (most_shared >= sizes * (threshold / (1 + threshold)) - _SLACK))
+        .where(most_shared >= sizes * (threshold / (1 + threshold)) - _SLACK)
+        .where("one.text < two.text")
         .select(F.col("one.text").alias("text_1"), F.col("two.text").alias("text_2"))
         .distinct()
     )

@@ -87,7 +87,7 @@ def parse_reports(responses: DataFrame, columns: Collection[str] = FLAT_COLUMNS)
 
     # The parser ignores whatever follows a complete value. Inside an envelope, such text keeps it
     # from reaching the closing mark.
-    envelope = F.concat(F.lit('{"report":'), F.when(F.col("status_code") == 200, F.col("body")), F.lit(',"whole":true}'))
+    envelope = F.expr("""concat('{"report":', if(status_code = 200, body, NULL), ',"whole":true}')""")
     parsed = F.from_json(envelope, f"report {report}, whole boolean", {"allowSingleQuotes": "false"})
     return (
         responses.withColumn("parsed", parsed)
@@ -127,7 +127,8 @@ def flatten(reports: DataFrame, columns: Collection[str] = FLAT_COLUMNS) -> Data
 
     Groups have no id, so an ad in two of them comes twice.
     """
-    paths = {name: f"ad.{field}" for name, field in AD_FIELDS.items()} | {name: f"entry.{name}" for name in METRIC_TYPES}
+    paths = {name: f"ad.{field}" for name, field in AD_FIELDS.items()}
+    paths |= {name: f"entry.{name}" for name in METRIC_TYPES}
     entries = each_entry(each_ad_group(each_campaign(reports), columns))
     return entries.selectExpr(*REQUEST_KEY, *(f"{paths.get(name, name)} AS {name}" for name in columns))
 

@@ -102,7 +102,8 @@ def balance_movements(history: DataFrame) -> DataFrame:
         .where(new.isNotNull())
         .withColumn("old_balance", F.lag(new).over(Window.partitionBy(ITEM).orderBy("moved_at")))
         .where(old != new)
-        .select(ITEM, "moved_at", BUYER, old, new, (new - old).cast("decimal(18,2)").alias("movement"), kind.alias("kind"))
+        .select(ITEM, "moved_at", BUYER, old, new, (new - old).cast("decimal(18,2)").alias("movement"))
+        .withColumn("kind", kind)
     )
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wharfinger.feeds.spec import Feed, per_feed
+from wharfinger.feeds.spec import Feed, Layout, per_feed, per_layout
 from wharfinger.functions.sql import text_array
 from wharfinger.functions.times import day_first_time
 from wharfinger.operators.dedup import drop_repeats, repeated_rows, repeats_of
@@ -20,28 +20,25 @@ from wharfinger.sources.records import numbered_lines, split_fields
 _RECORD_KEY = ["entity_key", "extraction_date", "file_name", "target"]
 
 
-def validate_files(opened: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def validate_files(chunks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Per file, why it is unreadable, or else how many records it has and how many are misshapen."""
 
-    def widths(feed: Feed) -> str:
-        return "if(reason IS NULL, array(), NULL)" if feed.layout.sparse else line_widths(feed.layout)
+    def widths(layout: Layout) -> str:
+        return "if(reason IS NULL, array(), NULL)" if layout.sparse else line_widths(layout)
 
-    measures = {"widths": per_feed(feeds, widths), "most": per_feed(feeds, lambda feed: most_fields(feed.layout))}
-    return opened.withColumns(measures).selectExpr(
-        "file_id",
-        "file_name",
-        "target",
-        "reason IS NULL AS readable",
-        "reason",
-        "bigint(array_size(lines)) AS records",
-        "bigint(array_size(filter(widths, width -> width < array_size(names)))) AS short_records",
-        "bigint(array_size(filter(widths, width -> width > most))) AS long_records",
+    return (
+        chunks.withColumns({"widths": per_layout(feeds, widths), "most": per_layout(feeds, most_fields)})
+        .groupBy("file_id", "file_name", "target", F.isnull("reason").alias("readable"), "reason", "records")
+        .agg(
+            F.expr("sum(array_size(filter(widths, width -> width < array_size(names)))) AS short_records"),
+            F.expr("sum(array_size(filter(widths, width -> width > most))) AS long_records"),
+        )
     )
 
 
 def over_long_records(chunks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The records that loads skip for having too many fields, with every field as delivered."""
-    too_long = per_feed(feeds, lambda feed: f"{feed.layout.dialect.width('line')} > {most_fields(feed.layout)}")
+    too_long = per_layout(feeds, lambda layout: f"{layout.dialect.width('line')} > {most_fields(layout)}")
     return (
         numbered_lines(chunks)
         .where(too_long)
@@ -63,10 +60,10 @@ def sheet_cells(texts: DataFrame) -> DataFrame:
     )
 
 
-def heading_counts(opened: DataFrame) -> DataFrame:
+def heading_counts(files: DataFrame) -> DataFrame:
     """How often each ``heading`` of the readable files came, with its ``column_name``; null if dropped."""
     pairs = "inline(arrays_zip(headings, names)) AS (heading, column_name)"
-    headed = opened.where("reason IS NULL").selectExpr("target", pairs)
+    headed = files.where("reason IS NULL").selectExpr("target", pairs)
     return headed.groupBy(headed.columns).agg(F.count("*").alias("occurrences"))
 
 
@@ -77,7 +74,7 @@ def null_token_counts(chunks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return found.groupBy(found.columns).agg(F.count("*").alias("field_count"))
 
 
-def header_drift(opened: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def header_drift(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The columns that readable files lack, add or have moved, compared with their raw table.
 
     A column has moved if its rank among the shared columns differs, so adding or dropping one
@@ -92,7 +89,7 @@ def header_drift(opened: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     )
     to_check = F.when(F.col("reason").isNull(), F.array_union(F.array_compact("names"), "known"))
     return (
-        opened.withColumn("known", per_feed(feeds, lambda feed: text_array(feed.columns)))
+        files.withColumn("known", per_feed(feeds, lambda feed: text_array(feed.columns)))
         .withColumns(
             {"file_order": F.array_intersect("names", "known"), "table_order": F.array_intersect("known", "names")}
         )
@@ -127,7 +124,7 @@ def dedup_counts(files: DataFrame, repeats: DataFrame) -> DataFrame:
     return files.join(per_file, ["file_name", "target"], "left").selectExpr(
         "file_name",
         "target",
-        "bigint(records) AS initial_rows",
+        "records AS initial_rows",
         "zeroifnull(copies) AS duplicate_rows",
         "zeroifnull(copies - keys) AS removed_rows",
         "records - zeroifnull(copies - keys) AS final_rows",

@@ -127,9 +127,8 @@ def redeliveries(raw: DataFrame, feed: Feed, keys: Sequence[str]) -> DataFrame:
 def load_lags(raw: RawTables, models: Sequence[ReadershipModel]) -> DataFrame:
     """Per feed, how many rows were loaded how many days after their read, and the share loaded by then."""
     reads = _union(
-        raw(model.feed).select(F.lit(model.feed.target).alias("feed"), F.col(model.time_columns[0]).alias("text"), LOAD_STAMP)
-        for model in models
-    )
+        raw(model.feed).select(F.lit(model.feed.target), model.time_columns[0], LOAD_STAMP) for model in models
+    ).toDF("feed", "text", LOAD_STAMP)
     lag = F.datediff(load_day(LOAD_STAMP), loose_time("text").cast("date"))
     whole_feed, rows = Window.partitionBy("feed"), F.sum("row_count")
     return (

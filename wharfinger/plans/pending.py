@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wharfinger.feeds.spec import Feed, per_feed
+from wharfinger.feeds.spec import Feed, in_areas, per_feed
 from wharfinger.sinks.ledger import not_yet_logged
 from wharfinger.sources.landing import route, target_of
 
@@ -43,7 +43,7 @@ def pending_files(
         candidates = candidates.where(in_lookback(feeds, run_time))
     if tokens is not None:
         candidates = candidates.where(name_holds_any(tokens))
-    return not_yet_logged(candidates, route(ledger, feeds), _FILE_KEY)
+    return not_yet_logged(candidates, ledger.where(in_areas(feeds)), _FILE_KEY)
 
 
 def load_plan(files: DataFrame, feeds: Sequence[Feed], ledger: DataFrame, run_time: datetime) -> DataFrame:

@@ -67,7 +67,8 @@ LOADED_DAYS = "SELECT account_id, snapshot_date FROM date_ledger WHERE env = 'pr
 
 def account_days(accounts: str, last_day: str) -> str:
     return f"""
-    SELECT account_id, unnest(generate_series(DATE '2025-02-01', DATE '{last_day}', INTERVAL 1 DAY))::DATE AS snapshot_date
+    SELECT account_id,
+        unnest(generate_series(DATE '2025-02-01', DATE '{last_day}', INTERVAL 1 DAY))::DATE AS snapshot_date
     FROM (SELECT DISTINCT account_id FROM {accounts})
     """
 
@@ -100,7 +101,9 @@ def _campaign_totals(newest_per: str) -> str:
     """
 
 
-MODEL_AD_SPEND = f"SELECT *, {_STAMP} FROM ({REPORTS_AS_TEXT}) WHERE snapshot_date BETWEEN '2025-02-01' AND '2025-03-10'"
+MODEL_AD_SPEND = f"""
+SELECT *, {_STAMP} FROM ({REPORTS_AS_TEXT}) WHERE snapshot_date BETWEEN '2025-02-01' AND '2025-03-10'
+"""
 
 JOB_ADS_DAILY = _loaded_between("2025-03-10", "2025-03-10")
 

@@ -7,7 +7,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wharfinger.queries import ad_steps, ads, file_steps, files, model_steps, predictions, readership, receivables, streams
+from wharfinger.queries import (
+    ad_steps,
+    ads,
+    file_steps,
+    files,
+    model_steps,
+    predictions,
+    readership,
+    receivables,
+    streams,
+)
 
 _MODULES = (ads, files, readership, receivables, streams, predictions, ad_steps, file_steps, model_steps)
 

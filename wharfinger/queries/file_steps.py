@@ -8,12 +8,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wharfinger.feeds import ALL_FEEDS, HEADED_FEEDS, Feed
 from wharfinger.feeds.readership import FEED_A, FEED_B, FEED_C, FEED_D, FEED_E
 from wharfinger.feeds.receivables import ACTION_FEED, KPI_FEED, TRANSACTION_FEED
-from wharfinger.jobs import inspection
 from wharfinger.jobs.file_load import load_files, read_raw
 from wharfinger.plans import file_audits, pending
 from wharfinger.queries.common import FILES_RUN_TIME, MISSED_DAYS, fold_item_details, input_tables, trial_warehouse
@@ -27,15 +25,15 @@ _LISTED = ("file_id", "feed", "file_name", "modified_at")
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return input_tables(spark, data_dir).landing().files()
+    return input_tables(spark, data_dir).landing().listing()
 
 
 def _opened(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> DataFrame:
-    return inspection.opened_files(input_tables(spark, data_dir).landing(), feeds)
+    return records.file_outcomes(input_tables(spark, data_dir).landing().chunks(feeds))
 
 
 def _chunks(spark: SparkSession, data_dir: str, *feeds: Feed) -> DataFrame:
-    return records.line_chunks(_opened(spark, data_dir, feeds))
+    return records.spread(input_tables(spark, data_dir).landing().chunks(feeds))
 
 
 def _rows(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -92,7 +90,7 @@ def column_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header row found below each readable workbook's banner, and the number of records under it."""
     workbooks = _opened(spark, data_dir, [FEED_C, FEED_E]).where("reason IS NULL")
-    return workbooks.select("file_id", "headings", F.array_size("lines").alias("records"))
+    return workbooks.select("file_id", "headings", "records")
 
 
 def null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from wharfinger.session import checkpoint
 from wharfinger.sinks.warehouse import PROD
 from wharfinger.sources.files import file_texts
 from wharfinger.sources.landing import route
-from wharfinger.sources.records import file_outcomes, keyed_lines
+from wharfinger.sources.records import file_outcomes, keyed_lines, spread
 
 
 def _load(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -68,7 +68,7 @@ def load_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the next production run will do with each entry of the landing areas."""
     tables = input_tables(spark, data_dir)
-    return load_plan(tables.landing().files(), ALL_FEEDS, tables.file_ledger(PROD), FILES_RUN_TIME)
+    return load_plan(tables.landing().listing(), ALL_FEEDS, tables.file_ledger(PROD), FILES_RUN_TIME)
 
 
 def file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +91,8 @@ def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that landed files lack, add or reorder compared with their raw table."""
-    opened = inspection.opened_files(input_tables(spark, data_dir).landing(), HEADED_FEEDS)
-    return file_audits.header_drift(opened, HEADED_FEEDS)
+    files = file_outcomes(input_tables(spark, data_dir).landing().chunks(HEADED_FEEDS))
+    return file_audits.header_drift(files, HEADED_FEEDS)
 
 
 def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each extract file, the records read, repeated, removed and kept."""
-    chunks = checkpoint(inspection.landed_chunks(input_tables(spark, data_dir).landing(), RECEIVABLES_FEEDS))
+    chunks = checkpoint(spread(input_tables(spark, data_dir).landing().chunks(RECEIVABLES_FEEDS)))
     repeats = file_audits.repeated_keys(keyed_lines(chunks, RECEIVABLES_FEEDS))
     return file_audits.dedup_counts(file_outcomes(chunks).where("reason IS NULL"), repeats)
 

@@ -18,7 +18,8 @@ SELECT * EXCLUDE (content), octet_length(content) AS size_bytes,
             AND file_name NOT IN ('.', '..', 'HistoricalEquityResearch_stats.csv')
             AND NOT ends_with(file_name, '.dat')
             AND NOT regexp_matches(lower(file_name), '{"|".join(MONTH_NAMES)}') THEN feed
-        WHEN feed = 'receivables' THEN [word FOR word IN ['Transaction', 'Actions', 'KPI'] IF contains(file_name, word)][1]
+        WHEN feed = 'receivables'
+            THEN [word FOR word IN ['Transaction', 'Actions', 'KPI'] IF contains(file_name, word)][1]
     END AS target,
     TIMESTAMPTZ '2025-11-10 16:00:00Z' - to_hours(24 * if(feed = 'receivables', 20, 7)) AS cut_off,
     ifnull(modified_at > cut_off OR modified_at = cut_off AND feed IN ('a', 'b', 'd'), false) AS is_recent,
@@ -58,7 +59,8 @@ RAW_REMOVE_UNLOGGED = """
 SELECT source_file, count(*) FILTER (is_logged) AS kept_rows, count(*) FILTER (NOT is_logged) AS removed_rows
 FROM (
     SELECT source_file, EXISTS (
-        FROM file_ledger WHERE feed = 'receivables' AND env = 'prod' AND file_name = source_file AND batch_id = item.batch_id
+        FROM file_ledger
+        WHERE feed = 'receivables' AND env = 'prod' AND file_name = source_file AND batch_id = item.batch_id
     ) AS is_logged
     FROM raw_transactions item
 )

@@ -72,7 +72,8 @@ def report_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hash by which the history tells whether an invoice item has changed."""
-    return _raw(spark, data_dir, TRANSACTION_FEED).select(*LINEAGE, ITEM, row_hash(TRANSACTIONS.tracked).alias("row_hash"))
+    digest = row_hash(TRANSACTIONS.tracked)
+    return _raw(spark, data_dir, TRANSACTION_FEED).select(*LINEAGE, ITEM, digest.alias("row_hash"))
 
 
 def published_actions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from wharfinger.queries.common_sql import LOAD_DAY, LOAD_ORDER, TIME_FORMS, if_m
 
 _LINEAGE = "source_file, row_idx, batch_id"
 _READ_KEY_A = "transaction_id, uuid, contributor_provided_id, transaction_date"
+_READ_KEY_C = "readership_event_id_vendor, reader_id_vendor, doc_id_contributor, datetime_read"
+_READ_KEY_E = "transaction_id, local_analyst_id, unique_id, local_doc_id, viewed_date"
 
 # Each feed's time columns, the time of reading first.
 _TIME_COLUMNS = {
@@ -35,7 +37,7 @@ SELECT * EXCLUDE ({_LINEAGE}) REPLACE ({_loose_times("b")}) FROM raw_reads_b WHE
 MODEL_READERSHIP_C = f"""
 WITH parsed AS (
     SELECT * REPLACE ({", ".join(f"{month_name_time(name)} AS {name}" for name in _TIME_COLUMNS["c"])})
-    FROM ({_newest_copies("raw_reads_c", "readership_event_id_vendor, reader_id_vendor, doc_id_contributor, datetime_read")})
+    FROM ({_newest_copies("raw_reads_c", _READ_KEY_C)})
 )
 SELECT split_part(doc_id_contributor, '_', -2) AS doc_id, e_mail AS email, * EXCLUDE (e_mail, {_LINEAGE}) RENAME (
     datetime_read AS date_time_read, reader_id_vendor AS reader_id, parent_firm_id_vendor AS parent_firm_id,
@@ -53,7 +55,7 @@ SELECT * EXCLUDE ({_LINEAGE}) REPLACE ({_loose_times("d")}) FROM raw_reads_d WHE
 MODEL_READERSHIP_E = f"""
 SELECT * EXCLUDE (last_updated_datetime, {_LINEAGE}) REPLACE ({_loose_times("e")}) RENAME (local_doc_id AS raw_doc_id),
     split_part(local_doc_id, '_', 4) AS doc_id, last_updated_datetime
-FROM ({_newest_copies("raw_reads_e", "transaction_id, local_analyst_id, unique_id, local_doc_id, viewed_date")})
+FROM ({_newest_copies("raw_reads_e", _READ_KEY_E)})
 WHERE NOT starts_with(local_doc_id, 'RT')
 """
 
@@ -74,7 +76,9 @@ FROM (
 ) clean(feed, doc_id, reader_id, email, firm_name, analyst, read_at)
 """
 
-_READS = f"reads AS MATERIALIZED (SELECT *, date_trunc('week', read_at)::DATE AS week_start FROM ({READERSHIP_UNIFIED}))"
+_READS = f"""reads AS MATERIALIZED (
+    SELECT *, date_trunc('week', read_at)::DATE AS week_start FROM ({READERSHIP_UNIFIED})
+)"""
 
 _AUTHORS = """authors AS (
     SELECT DISTINCT ON (doc_id) doc_id, analyst AS author FROM reads WHERE analyst IS NOT NULL
@@ -209,7 +213,8 @@ _READ_TIMES = " UNION ALL ".join(
 )
 
 LATE_READS = f"""
-SELECT *, sum(row_count) OVER (PARTITION BY feed ORDER BY lag_days) / sum(row_count) OVER (PARTITION BY feed) AS share_loaded
+SELECT *,
+    sum(row_count) OVER (PARTITION BY feed ORDER BY lag_days) / sum(row_count) OVER (PARTITION BY feed) AS share_loaded
 FROM (
     SELECT feed, (load_day - {loose_time("text")}::DATE)::INT AS lag_days, count(*) AS row_count
     FROM ({_READ_TIMES}) WHERE lag_days IS NOT NULL GROUP BY ALL

@@ -257,7 +257,8 @@ def action_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transactions_with_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invoice-item version with the buyer's rating and credit limit of that time."""
-    return collections.versions_with_ratings(_item_versions(spark, data_dir), input_tables(spark, data_dir).raw(KPI_FEED))
+    raw_kpi = input_tables(spark, data_dir).raw(KPI_FEED)
+    return collections.versions_with_ratings(_item_versions(spark, data_dir), raw_kpi)
 
 
 def vanished_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,9 @@ ACTIONS_HISTORY = f"SELECT row_hash, {_ACTION_COLUMNS}, {_VALIDITY} FROM ({_vers
 
 TRANSACTIONS_HISTORY = f"SELECT row_hash, {_ITEM_COLUMNS}, {_VALIDITY} FROM ({_ITEM_VERSIONS})"
 
-MODEL_ACTIONS_HISTORY = f"SELECT row_hash, {_ACTION_COLUMNS}, {_VALIDITY} FROM ({_two_snapshots(_ACTION_ROWS, _ACTION)})"
+MODEL_ACTIONS_HISTORY = f"""
+SELECT row_hash, {_ACTION_COLUMNS}, {_VALIDITY} FROM ({_two_snapshots(_ACTION_ROWS, _ACTION)})
+"""
 
 MODEL_TRANSACTIONS_HISTORY = f"""
 SELECT row_hash, {_ITEM_COLUMNS}, {_VALIDITY} FROM ({_two_snapshots(_ITEM_ROWS, _ITEM, _IN_SCOPE)})
@@ -192,7 +194,9 @@ GROUP BY ALL
 
 BALANCE_MOVEMENTS = f"""
 SELECT *, (new_balance - old_balance)::DECIMAL(18,2) AS movement,
-    CASE WHEN new_balance = 0 THEN 'settled' WHEN abs(new_balance) < abs(old_balance) THEN 'reduced' ELSE 'increased' END AS kind
+    CASE
+        WHEN new_balance = 0 THEN 'settled' WHEN abs(new_balance) < abs(old_balance) THEN 'reduced' ELSE 'increased'
+    END AS kind
 FROM (
     SELECT {_ITEM}, valid_from AS moved_at, technical_buyer_code,
         lag({_BALANCE}) OVER (PARTITION BY {_ITEM} ORDER BY valid_from) AS old_balance, {_BALANCE} AS new_balance

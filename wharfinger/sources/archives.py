@@ -13,7 +13,8 @@ import re
 import warnings
 from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime, timedelta
-from xml.etree.ElementTree import Element, fromstring, iterparse
+from functools import cache
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 from zipfile import ZipFile
 
 import pyarrow as pa
@@ -22,6 +23,8 @@ import pyarrow as pa
 CELL_BREAK = "\x1f"
 ROW_BREAK = "\x1e"
 
+NO_BYTES = "the file has no bytes"
+
 # The built-in number formats of ECMA-376 that show a date or a time.
 _DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)])
 
@@ -66,12 +69,12 @@ def first_sheet_text(content: bytes) -> str:
     with ZipFile(io.BytesIO(content)) as archive:
         book = fromstring(archive.read("xl/workbook.xml"))
         parts = _first_parts(archive, book)
-        cell_text = _cell_reader(archive, book, parts)
+        cell_text, column_number = _cell_reader(archive, book, parts), cache(_column_number)
         lines, number = {}, 0
-        for row in _elements(archive, parts["worksheet"], _tag(book, "row")):
+        for row in _children(archive, parts["worksheet"], "*/{*}sheetData"):
             cells, column = {}, 0
             for cell in row:
-                column = _column_number(cell.get("r", "")) or column + 1
+                column = column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
                 cells[column] = cell_text(cell)
             number = int(row.get("r", number + 1))
             lines[number] = _join(cells, CELL_BREAK, _MAX_SHEET_COLUMNS)
@@ -80,7 +83,7 @@ def first_sheet_text(content: bytes) -> str:
 
 def _unpack(unpacker: Callable[[bytes], str], content: bytes | None) -> tuple[str | None, str | None]:
     if not content:
-        return None, "the file has no bytes"
+        return None, NO_BYTES
     try:
         return unpacker(content), None
     except MemoryError:
@@ -103,12 +106,12 @@ def _first_parts(archive: ZipFile, book: Element) -> dict[str, str]:
 
 def _cell_reader(archive: ZipFile, book: Element, parts: Mapping[str, str]) -> Callable[[Element], str]:
     """The function that gives a cell's text, by this workbook's shared strings and styles."""
-    value_tag, inline_tag, text_tag, hint_tag = (_tag(book, name) for name in ("v", "is", "t", "rPh"))
+    value_tag, inline_tag, text_tag, run_tag = (book.tag.removesuffix("workbook") + n for n in ("v", "is", "t", "r"))
 
     def string(item: Element) -> str:
-        return "".join([text.text or "" for run in item if run.tag != hint_tag for text in run.iter(text_tag)])
+        return item.findtext(text_tag) or "".join(run.findtext(text_tag, "") for run in item.findall(run_tag))
 
-    shared = [string(item) for item in _elements(archive, parts.get("sharedStrings"), _tag(book, "si"))]
+    shared = [*map(string, _children(archive, parts["sharedStrings"], "*"))] if "sharedStrings" in parts else ()
     date_styles = _date_styles(fromstring(archive.read(parts["styles"]))) if "styles" in parts else ()
     from_1904 = any(setting.get("date1904") in ("1", "true") for setting in book.iterfind("{*}workbookPr"))
 
@@ -124,19 +127,18 @@ def _cell_reader(archive: ZipFile, book: Element, parts: Mapping[str, str]) -> C
     return cell_text
 
 
-def _tag(book: Element, name: str) -> str:
-    return book.tag.removesuffix("workbook") + name
-
-
-def _elements(archive: ZipFile, path: str | None, tag: str) -> Iterator[Element]:
-    """Stream the elements of one tag from an optional part, freeing each after use."""
-    if path is None:
-        return
+def _children(archive: ZipFile, path: str, parent: str) -> Iterator[Element]:
+    """Stream the children of an element of a part, freeing those that are done, so memory stays small."""
+    builder = TreeBuilder()
+    document, parser = builder.start("document", {}), XMLParser(target=builder)
     with archive.open(path) as part:
-        for _, element in iterparse(part):
-            if element.tag == tag:
-                yield element
-                element.clear()
+        while piece := part.read(1 << 16):
+            parser.feed(piece)
+            for growing in document.findall(parent):
+                yield from growing[:-1]
+                del growing[:-1]
+    parser.close()
+    yield from document.findall(f"{parent}/*")
 
 
 def _date_styles(styles: Element) -> set[str]:
@@ -158,12 +160,9 @@ def _serial_text(serial: str, from_1904: bool) -> str:
         return serial
 
 
-def _column_number(address: str) -> int:
-    """1 for ``A7``, 27 for ``AA7``, and 0 without an address."""
-    number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - 64
-    return number
+def _column_number(letters: str) -> int:
+    """1 for ``A``, 27 for ``AA``, and 0 for a cell without an address."""
+    return sum((ord(letter) - 64) * 26**power for power, letter in enumerate(reversed(letters)))
 
 
 def _join(texts: dict[int, str], separator: str, limit: int) -> str:

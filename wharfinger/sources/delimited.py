@@ -43,7 +43,7 @@ class Dialect:
             record = rf"(?!\r?\n|\z){field}(?:{self._escaped}{field})*+"
             return f"regexp_extract_all({text}, {literal(record)}, 0)"
         if self.line_break == "\n":
-            text = rf"replace({text}, '\r\n', '\n')"
+            text = rf"replace({text} || '\n', '\r\n', '\n')"
         return f"array_remove(split({text}, {literal(self.line_break)}), '')"
 
     def ends_inside_quotes(self, line: str) -> str:

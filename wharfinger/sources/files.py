@@ -1,21 +1,30 @@
-"""Opening delivered files: bytes to text, text to lines, and a verdict on each file.
+"""Opening delivered files: bytes to text, text to chunks of lines, and a verdict on each file.
 
 Everything that concerns a file as a whole, such as finding its header or rejecting it for one bad
 record, is worked out where its bytes already are. That takes no join, and one file's damage cannot
-touch another. The far larger work on single records is left to ``records``, which spreads it.
+touch another. The far larger work on single records is left to ``records``, chunk by chunk.
+
+A *chunk* is a row with its file's ``FILE_DETAILS`` and these columns:
+
+* ``reason``: why the file is unreadable, or null.
+* ``headings``: the header's own fields.
+* ``names``: the column name at each position, null where a column is dropped.
+* ``records``: the number of records in the whole file.
+* ``first_row``: the number of the chunk's first record. Every file has exactly one chunk with 1.
+* ``lines``: its records, not yet split into fields; null if the file is unreadable.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from wharfinger.feeds.spec import Feed, Layout, of_feeds, per_feed
+from wharfinger.feeds.spec import Feed, Layout, of_feeds, per_layout
 from wharfinger.functions.sql import literal, text_array
 from wharfinger.operators.projection import select_once
 from wharfinger.sources import archives
@@ -25,14 +34,13 @@ from wharfinger.sources.delimited import column_name
 cloudpickle.register_pickle_by_value(archives)
 
 FILE_DETAILS = ("file_id", "feed", "folder_name", "file_name", "modified_at", "target")
+CHUNK_COLUMNS = (*FILE_DETAILS, "reason", "headings", "names", "records", "first_row", "lines")
 
-_TEXT_DAMAGE = """CASE
-    WHEN coalesce(length(content), 0) = 0 THEN 'the file has no bytes'
-    WHEN NOT is_valid_utf8(string(content)) THEN 'the text is not valid UTF-8'
-END"""
+NOT_UTF8 = "the text is not valid UTF-8"
 
-# The three bytes are UTF-8's byte order mark.
-_TEXT = "string(if(startswith(content, X'EFBBBF'), substring(content, 4), content))"
+# Spark holds at most 2 GiB in one value, so that many chunks keep each to a few tens of megabytes.
+_MOST_CHUNKS = 64
+_LEAST_CHUNK_LINES = 2000
 
 
 def file_texts(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -46,48 +54,52 @@ def file_texts(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return reduce(DataFrame.union, texts)
 
 
-def open_files(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """One row per routed file, with ``FILE_DETAILS`` and these columns:
-
-    * ``reason``: why the file is unreadable, or null.
-    * ``headings``: the header's own fields.
-    * ``names``: the column name at each position, null where a column is dropped.
-    * ``lines``: the records below the header, not yet split; null if the file is unreadable.
-    """
-
-    def by_layout(expression: Callable[[Layout], str]) -> Column:
-        return per_feed(feeds, lambda feed: expression(feed.layout))
-
+def whole_file_chunks(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The chunks of routed files that come with their whole ``content``."""
     below_header = {
-        "unclosed": by_layout(lambda layout: layout.dialect.ends_inside_quotes("try_element_at(lines, -1)")),
-        "headings": by_layout(lambda layout: layout.dialect.fields("get(lines, header - 1)")),
+        "unclosed": per_layout(feeds, lambda layout: layout.dialect.ends_inside_quotes("try_element_at(lines, -1)")),
+        "headings": per_layout(feeds, lambda layout: layout.dialect.fields("get(lines, header - 1)")),
         "lines": F.expr("slice(lines, header + 1, array_size(lines))"),
     }
-    judged = (
+    opened = (
         file_texts(files, feeds)
-        .withColumn("lines", by_layout(lambda layout: layout.dialect.lines("text")))
-        .withColumn("header", by_layout(_header_number))
+        .withColumn("lines", per_layout(feeds, lambda layout: layout.dialect.lines("text")))
+        .withColumn("header", per_layout(feeds, _header_number))
         .withColumns(below_header)
-        .withColumn("names", by_layout(_column_names))
-        .withColumn("reason", by_layout(_reason))
+        .withColumn("widest", per_layout(feeds, widest_line))
     )
     readable_lines = F.expr("if(reason IS NULL, lines, NULL)").alias("lines")
-    return select_once(judged, FILE_DETAILS, "reason", "headings", "names", readable_lines)
+    return _cut(select_once(with_verdict(opened, feeds), FILE_DETAILS, "reason", "headings", "names", readable_lines))
+
+
+def with_verdict(opened: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Add ``names`` and ``reason``, given ``damage``, ``unclosed``, ``header``, ``headings`` and ``widest``."""
+    return opened.withColumn("names", per_layout(feeds, _column_names)).withColumn("reason", per_layout(feeds, _reason))
 
 
 def line_widths(layout: Layout) -> str:
-    """SQL for the number of fields in each of an opened file's ``lines``."""
+    """SQL for the number of fields in each of the ``lines``."""
     return f"transform(lines, line -> {layout.dialect.width('line')})"
 
 
+def widest_line(layout: Layout) -> str:
+    """SQL for the most fields in any of the ``lines``, where the verdict depends on that."""
+    return f"array_max({line_widths(layout)})" if layout.rejects_long_records else "int(NULL)"
+
+
 def most_fields(layout: Layout) -> str:
-    """SQL for the most fields that a record of an opened file may have."""
+    """SQL for the most fields that a record of a chunk may have."""
     return f"array_size(names) + {layout.spare_fields}"
 
 
 def _decode(files: DataFrame) -> DataFrame:
-    checked = files.withColumn("damage", F.expr(_TEXT_DAMAGE))
-    return checked.selectExpr(*FILE_DETAILS, f"if(damage IS NULL, {_TEXT}, NULL) AS text", "damage")
+    damage = f"""CASE
+        WHEN coalesce(length(content), 0) = 0 THEN '{archives.NO_BYTES}'
+        WHEN NOT is_valid_utf8(string(content)) THEN '{NOT_UTF8}'
+    END"""
+    without_bom = "if(startswith(content, X'EFBBBF'), substring(content, 4), content)"
+    text = f"if(damage IS NULL, string({without_bom}), NULL) AS text"
+    return files.withColumn("damage", F.expr(damage)).selectExpr(*FILE_DETAILS, text, "damage")
 
 
 def _unpack(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -126,6 +138,15 @@ def _reason(layout: Layout) -> str:
         **{f"the header lacks {name}": f"array_position(names, {literal(name)}) = 0" for name in layout.required},
     }
     if layout.rejects_long_records:
-        faults["a record has too many fields"] = f"array_max({line_widths(layout)}) > {most_fields(layout)}"
+        faults["a record has too many fields"] = f"widest > {most_fields(layout)}"
     cases = " ".join(f"WHEN {test} THEN {literal(fault)}" for fault, test in faults.items())
     return f"coalesce(damage, CASE {cases} END)"
+
+
+def _cut(judged: DataFrame) -> DataFrame:
+    size = f"greatest({_LEAST_CHUNK_LINES}, int(ceil(array_size(lines) / {_MOST_CHUNKS})))"
+    chunks = f"""transform(
+        sequence(1, greatest(array_size(lines), 1), {size}),
+        start -> named_struct('first_row', bigint(start), 'lines', slice(lines, start, {size})))"""
+    counted = judged.withColumn("records", F.array_size("lines").cast("long"))
+    return counted.selectExpr(*FILE_DETAILS, "reason", "headings", "names", "records", f"inline_outer({chunks})")

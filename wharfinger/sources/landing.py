@@ -1,73 +1,52 @@
-"""Landing areas: the delivered files, as a table of contents or as folders.
-
-Either way a file is a row of ``file_id``, ``feed`` (its landing area), ``folder_name``,
-``file_name``, ``modified_at``, ``size_bytes`` and ``content``.
-"""
+"""Landing areas: where delivered files wait, and which feed each belongs to."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from wharfinger.feeds.spec import Feed
+from wharfinger.feeds.spec import Feed, in_areas
 from wharfinger.functions import times
 from wharfinger.functions.sql import literal
-from wharfinger.paths import ANY_FILE_AGE, literal_pattern, qualified_path
+from wharfinger.operators.projection import select_once
+from wharfinger.sources.files import whole_file_chunks
 
 # How each area's server lists modification times; the others use ISO instants.
 LISTING_TIMES = {"a": times.epoch_listing_time, "b": times.epoch_listing_time, "d": times.ftp_listing_time}
 
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-
-
-def route(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """The files that belong to one of ``feeds``, with that feed's name as ``target``."""
-    in_area = F.col("feed").isin(sorted({feed.area for feed in feeds}))
-    return files.where(in_area).withColumn("target", target_of(feeds)).where("target IS NOT NULL")
-
-
-def target_of(feeds: Sequence[Feed]) -> Column:
-    """The first of ``feeds`` that claims a file by its area and name, else null."""
-    claims = (
-        f"WHEN feed = {literal(feed.area)} AND {feed.names.accepts('file_name')} THEN {literal(feed.target)}"
-        for feed in feeds
-    )
-    return F.expr(f"CASE {' '.join(claims)} END")
 
+class Landing(ABC):
+    """Where files arrive: a ``LandingTable`` or ``LandingFolders``."""
 
-def listing_time() -> Column:
-    """An entry's ``listed_time`` as an instant, read the way its area's server writes it; else null."""
-    time = times.iso_listing_time("listed_time")
-    for area, read_time in LISTING_TIMES.items():
-        time = F.when(F.col("feed") == area, read_time("listed_time")).otherwise(time)
-    return time
+    @abstractmethod
+    def listing(self) -> DataFrame:
+        """Every file's ``file_id``, ``feed`` (its area), ``folder_name``, ``file_name``, ``modified_at`` and size."""
 
+    @abstractmethod
+    def chunks(self, feeds: Sequence[Feed], chosen: DataFrame | None = None) -> DataFrame:
+        """The files of ``feeds``, opened into chunks of lines; if given, only the ``chosen`` file ids."""
 
-class Landing(ABC):
-    """Where files arrive."""
 
-    @abstractmethod
-    def files(self) -> DataFrame:
-        """Every landed file. Contents are read only if a query uses them."""
+@dataclass(frozen=True)
+class LandingStream:
+    """Files as they land: a stream of ``arrivals`` with their ``feed``, and how to open a batch of them."""
 
-    def fetch(self, chosen: DataFrame) -> DataFrame:
-        """The files that ``chosen`` lists by ``file_id``, ``folder_name`` and ``file_name``."""
-        return self.files().join(chosen.select("file_id"), "file_id", "left_semi")
+    arrivals: DataFrame
+    landing_of: Callable[[DataFrame], Landing]
 
 
 @dataclass(frozen=True)
 class LandingTable(Landing):
-    """Files that a transfer job has copied into a table, static or streaming, with listed times."""
+    """Files that a transfer job has copied into a table of ``schemas.LANDED_FILES``."""
 
     entries: DataFrame
 
     def files(self) -> DataFrame:
+        """The listing with each file's ``content``."""
         return self.entries.select(
             "file_id",
             "feed",
@@ -78,48 +57,36 @@ class LandingTable(Landing):
             "content",
         )
 
+    def listing(self) -> DataFrame:
+        return self.files().drop("content")
 
-@dataclass(frozen=True)
-class LandingFolders(Landing):
-    """One folder per landing area, on any file system that Hadoop can reach.
+    def chunks(self, feeds: Sequence[Feed], chosen: DataFrame | None = None) -> DataFrame:
+        return whole_file_chunks(route(only_chosen(self.files(), chosen), feeds), feeds)
 
-    A file's name is its path below the folder. Like every Spark file source, this one does not see
-    empty files or names that start with ``_`` or ``.``.
-    """
 
-    spark: SparkSession
-    folders: Mapping[str, str]
+def only_chosen(files: DataFrame, chosen: DataFrame | None) -> DataFrame:
+    """The files whose ``file_id`` is among ``chosen``, or all if that is None."""
+    return files if chosen is None else files.join(chosen.select("file_id"), "file_id", "left_semi")
 
-    def files(self) -> DataFrame:
-        return self._scan(lambda folder: _binary_files(self.spark.read).load(folder))
-
-    def stream(self) -> DataFrame:
-        """The files as a stream, each once, even one that arrives with an old modification time."""
-        return self._scan(lambda folder: _binary_files(self.spark.readStream).load(folder, maxFileAge=ANY_FILE_AGE))
-
-    def fetch(self, chosen: DataFrame) -> DataFrame:
-        """Only the chosen files are opened. Their paths are fewer than Spark's own listing already holds."""
-        paths = {folder: [] for folder in self.folders.values()}
-        for folder, name in chosen.select("folder_name", "file_name").collect():
-            paths[folder].append(f"{folder}/{literal_pattern(name)}")
-        return self._scan(lambda folder: _binary_files(self.spark.read).load(paths[folder]))
-
-    def _scan(self, read: Callable[[str], DataFrame]) -> DataFrame:
-        areas = [self._describe(read(folder), area, folder) for area, folder in self.folders.items()]
-        return reduce(DataFrame.union, areas)
-
-    def _describe(self, scan: DataFrame, area: str, folder: str) -> DataFrame:
-        prefix = qualified_path(self.spark, folder).rstrip("/") + "/"
-        return scan.select(
-            F.xxhash64("path").alias("file_id"),
-            F.lit(area).alias("feed"),
-            F.lit(folder).alias("folder_name"),
-            F.substr("path", F.lit(len(prefix) + 1)).alias("file_name"),
-            F.col("modificationTime").alias("modified_at"),
-            F.col("length").alias("size_bytes"),
-            "content",
-        )
+
+def route(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The files that belong to one of ``feeds``, with that feed's name as ``target``."""
+    claimed = select_once(files.where(in_areas(feeds)), files.columns, target_of(feeds).alias("target"))
+    return claimed.where("target IS NOT NULL")
+
+
+def target_of(feeds: Sequence[Feed]) -> Column:
+    """The first of ``feeds`` that claims a file by its area and name, else null."""
+    claims = (
+        f"WHEN feed = {literal(feed.area)} AND {feed.names.accepts('file_name')} THEN {literal(feed.target)}"
+        for feed in feeds
+    )
+    return F.expr(f"CASE {' '.join(claims)} END")
 
 
-def _binary_files(reader: DataFrameReader | DataStreamReader) -> DataFrameReader | DataStreamReader:
-    return reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
+def listing_time() -> Column:
+    """An entry's ``listed_time`` as an instant, read the way its area's server writes it; else null."""
+    time = times.iso_listing_time("listed_time")
+    for area, read_time in LISTING_TIMES.items():
+        time = F.when(F.col("feed") == area, read_time("listed_time")).otherwise(time)
+    return time

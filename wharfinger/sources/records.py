@@ -1,4 +1,4 @@
-"""From opened files to numbered records, and from records to a feed's columns.
+"""From chunks of lines to numbered records, and from records to a feed's columns.
 
 Each file is read by its own header: the position of every wanted column is looked up once per
 chunk of lines, so one pass handles any mix of reordered, widened and narrowed files.
@@ -16,35 +16,19 @@ from wharfinger.functions.sql import text_array
 from wharfinger.operators.projection import select_once
 from wharfinger.schemas import LOAD_COLUMNS
 from wharfinger.sources.delimited import null_if_token
-from wharfinger.sources.files import FILE_DETAILS, most_fields
-
-# Spark holds at most 2 GiB in one value, so that many chunks keep each to a few tens of megabytes.
-_MOST_CHUNKS = 64
-_LEAST_CHUNK_LINES = 2000
+from wharfinger.sources.files import most_fields
 
 # More unknown columns than this means broken headers rather than a wider extract.
 _MOST_NEW_COLUMNS = 2000
 
 
-def line_chunks(opened: DataFrame) -> DataFrame:
-    """Opened files cut into chunks of ``lines`` and dealt out to tasks, so a huge file occupies many cores.
-
-    A chunk has its file's ``FILE_DETAILS``, ``reason``, ``names`` and number of ``records``, and the
-    number of its own ``first_row``. A file without records still has one chunk.
-    """
-    size = f"greatest({_LEAST_CHUNK_LINES}, int(ceil(records / {_MOST_CHUNKS})))"
-    chunks = f"""transform(
-        sequence(1, greatest(records, 1), {size}),
-        first_row -> named_struct('first_row', first_row, 'lines', slice(lines, first_row, {size})))"""
-    return (
-        opened.withColumn("records", F.array_size("lines"))
-        .selectExpr(*FILE_DETAILS, "reason", "names", "records", f"inline_outer({chunks})")
-        .hint("rebalance", "file_id", "first_row")
-    )
+def spread(chunks: DataFrame) -> DataFrame:
+    """The chunks dealt out evenly to tasks, so that a huge file occupies many cores."""
+    return chunks.drop("headings").hint("rebalance", "file_id", "first_row")
 
 
 def file_outcomes(chunks: DataFrame) -> DataFrame:
-    """One row per file: its ``FILE_DETAILS``, ``reason``, ``names`` and number of ``records``."""
+    """One row per file: what its chunks say of the file as a whole."""
     return chunks.where("first_row = 1").drop("first_row", "lines")
 
 

@@ -11,18 +11,18 @@ from pyspark.sql.types import StructType
 from wharfinger import schemas
 from wharfinger.feeds.spec import Feed
 from wharfinger.paths import ANY_FILE_AGE, qualified_path
-from wharfinger.sources.landing import LandingTable
+from wharfinger.sources.landing import LandingStream, LandingTable
 
 # A stream that has fallen behind catches up in batches of this size, so that a failure loses little.
 _BATCH_BYTES = 64 << 30
 
 
-def parquet_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def parquet_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet file, or a folder that gains files, as a stream."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BATCH_BYTES}
     # As a pattern the path may name one file; a stream would otherwise insist on a folder.
     folder, _, name = qualified_path(spark, path).rpartition("/")
-    reader = spark.readStream.schema(schema).options(maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=_BATCH_BYTES)
-    return reader.parquet(f"{folder}/{{{name}}}")
+    return spark.readStream.schema(schema).options(maxFileAge=ANY_FILE_AGE, **limit).parquet(f"{folder}/{{{name}}}")
 
 
 @dataclass(frozen=True)
@@ -38,9 +38,9 @@ class TableFolder:
     def landing(self) -> LandingTable:
         return LandingTable(self._read("landed_files", schemas.LANDED_FILES))
 
-    def landing_stream(self) -> DataFrame:
+    def landing_stream(self) -> LandingStream:
         """The landed files as a stream, read in place."""
-        return LandingTable(parquet_stream(self.spark, self.path("landed_files"), schemas.LANDED_FILES)).files()
+        return LandingStream(parquet_stream(self.spark, self.path("landed_files"), schemas.LANDED_FILES), LandingTable)
 
     def ad_responses(self) -> DataFrame:
         return self._read("ad_responses", schemas.AD_RESPONSES)
