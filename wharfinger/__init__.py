@@ -1,8 +1,9 @@
 """Turns recurring vendor feeds into clean, versioned tables with Apache Spark."""
 
 from wharfinger.run import Run
+from wharfinger.session import build_session
 from wharfinger.sinks.warehouse import Warehouse
 from wharfinger.sources.folders import LandingFolders
 from wharfinger.sources.landing import LandingTable
 
-__all__ = ["LandingFolders", "LandingTable", "Run", "Warehouse"]
+__all__ = ["LandingFolders", "LandingTable", "Run", "Warehouse", "build_session"]
