@@ -1,4 +1,4 @@
-"""The commands, run from their arguments on files and responses that are made up for the tests."""
+"""The commands, run from their arguments on files, responses and tokens that are made up for the tests."""
 
 from __future__ import annotations
 
@@ -70,6 +70,18 @@ def test_ads_are_backfilled_loaded_and_streamed_from_saved_responses(spark, run,
     assert LiveSpend(warehouse).spend().count() == 5
 
 
+def test_live_answers_are_loaded_and_kept_for_the_spend_stream(spark, run, warehouse, tmp_path, monkeypatch):
+    body = report(campaign("c", [ad("a", 5)]))
+    monkeypatch.setenv(cli.TOKEN_VARIABLE, "made-up")
+    monkeypatch.setattr(cli, "Endpoint", lambda url, token: lambda query: (200, body))
+    frame(spark, [(1, "first")], "account_id long, api_id string").write.parquet(f"{tmp_path}/accounts")
+
+    run("ads", "--api-url", "https://api.example.test", "--accounts", f"{tmp_path}/accounts")
+    run("stream-ads")
+    assert warehouse.table("ad_spend").read().first().clicks == "5"
+    assert LiveSpend(warehouse).spend().select("clicks", "is_final").collect() == [(5, True)]
+
+
 def test_a_query_is_run_by_name(spark, table_root, tmp_path):
     cli.main(["query", "feed_overlap", "--tables", str(table_root / "sf0.001"), "--output", f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").count() == 10

@@ -107,7 +107,7 @@ def test_a_malformed_time_fails_its_extract_but_neither_its_published_tables_nor
     receivables.run_extract(warehouse, made_up.landing(spark, actions_file(1, "A")), ACTIONS, Run(YESTERDAY))
     items = "Extraction Date;Item Technical Number;Technical Payment Center Code\n2/11/2025 6:00:00;i;1-PB"
     landing = made_up.landing(spark, actions_file(31, "B"), landed("receivables", "Transaction.csv", items))
-    with pytest.raises(SparkRuntimeException, match="31/11/2025"):
+    with pytest.raises(ValueError, match="record 1 of Actions_20251131.csv .*31/11/2025"):
         receivables.run_daily(warehouse, landing, Run(RUN_TIME))
 
     views = {
@@ -122,6 +122,18 @@ def test_a_malformed_time_fails_its_extract_but_neither_its_published_tables_nor
     assert set(TRANSACTION_FEED.columns) < set(views["transactions_history"].columns)
     assert warehouse.table("kpi").exists()
 
+    corrected = actions_file(3, "B") | {"file_name": "Actions_20251131.csv"}
+    receivables.run_extract(warehouse, made_up.landing(spark, corrected), ACTIONS, Run(RUN_TIME))
+    assert action_versions(warehouse) == [("A", 1, 3), ("B", 3, None)]
+
+
+@pytest.mark.parametrize("build", [receivables.build_log, receivables.build_current])
+def test_a_malformed_stored_time_fails_a_model_even_in_a_superseded_row(spark, warehouse, tmp_path, build):
+    rows = [{"unique_action_code": "k", "extraction_date": time} for time in ("1/11/2025 6:00:00", "2025-10-01")]
+    made_up.raw_rows(spark, ACTION_FEED, *rows).write.parquet(f"{tmp_path}/raw")
+    with pytest.raises(SparkRuntimeException, match="2025-10-01"):
+        build(replace(warehouse, inherited={"raw_actions": f"{tmp_path}/raw"}), ACTIONS)
+
 
 def test_the_kpi_table_keeps_the_columns_of_every_load(spark, warehouse):
     for name in ("Score", "Region"):

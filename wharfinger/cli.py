@@ -85,7 +85,13 @@ def _stream_files(spark: SparkSession, options: Namespace) -> None:
 
 def _stream_ads(spark: SparkSession, options: Namespace) -> None:
     """Merge the API responses saved since the last call into the live campaign spend."""
-    LiveSpend(_warehouse(spark, options)).advance(parquet_stream(spark, options.responses, schemas.AD_RESPONSES))
+    warehouse = _warehouse(spark, options)
+    if options.responses:
+        responses = parquet_stream(spark, options.responses, schemas.AD_RESPONSES)
+    else:
+        log = warehouse.log(ads.RESPONSES)
+        responses = log.stream(schemas.AD_RESPONSES, log.writes())
+    LiveSpend(warehouse).advance(responses)
 
 
 def _check_files(spark: SparkSession, options: Namespace) -> None:
@@ -138,7 +144,8 @@ def _api(spark: SparkSession, options: Namespace) -> tuple[DataFrame, Fetcher]:
     if not options.accounts or TOKEN_VARIABLE not in os.environ:
         raise SystemExit(f"--api-url needs --accounts, and the token in {TOKEN_VARIABLE}")
     endpoint = Endpoint(options.api_url, os.environ[TOKEN_VARIABLE])
-    return spark.read.parquet(options.accounts), LiveResponses(endpoint, account_column="api_id")
+    save = partial(ads.save_responses, _warehouse(spark, options))
+    return spark.read.parquet(options.accounts), LiveResponses(endpoint, account_column="api_id", keep=save)
 
 
 def _parser() -> ArgumentParser:
@@ -161,7 +168,8 @@ def _parser() -> ArgumentParser:
     add("ads", _ads, _run_options, _api_options)
     add("ads-backfill", _ads_backfill, _run_options, _api_options, _day_options)
     add("stream-files", _stream_files, _run_options, _landing_options)
-    add("stream-ads", _stream_ads, _run_options).add_argument("--responses", required=True, metavar="PATH")
+    stream_ads = add("stream-ads", _stream_ads, _run_options)
+    stream_ads.add_argument("--responses", metavar="PATH", help="saved responses; by default those of the ads jobs")
     add("check-files", _check_files, _run_options, _landing_options)
     add("repair", _repair, _run_options).add_argument("table", choices=[feed.raw_table for feed in ALL_FEEDS])
     add("obsolete", _obsolete, _run_options)

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from wharfinger.plans import ads
-from wharfinger.run import Run
+from wharfinger.run import Run, new_id
 from wharfinger.session import checkpoint, run_together
 from wharfinger.sinks.ledger import date_ledger, not_yet_logged
 from wharfinger.sinks.warehouse import Warehouse
@@ -19,6 +19,7 @@ logger = logging.getLogger(__name__)
 
 RAW_TABLE = "raw_ad_spend"
 AD_SPEND = "ad_spend"
+RESPONSES = "ad_responses"
 FAILED_REQUESTS = "failed_requests"
 
 
@@ -56,6 +57,11 @@ def load_days(
     return counts
 
 
+def save_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
+    """Add live responses to the ``ad_responses`` log, from which reports and the spend stream can read them."""
+    return warehouse.log(RESPONSES).append(responses, new_id())
+
+
 def read_raw(warehouse: Warehouse) -> DataFrame:
     """The raw table: the rows of every logged load."""
     return date_ledger(warehouse).read_raw(RAW_TABLE, ads.RAW_SCHEMA)

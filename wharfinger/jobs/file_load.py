@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -46,6 +45,7 @@ def load_files(
     *,
     tokens: Sequence[str] | None = None,
     lookback: bool = True,
+    check: Callable[[DataFrame], None] | None = None,
 ) -> LoadSummary:
     """Append the pending files of ``feeds`` to their raw tables, as text, and log them.
 
@@ -55,35 +55,16 @@ def load_files(
     Args:
         tokens: Load only the files whose names contain one of these.
         lookback: Whether to pass over files older than their feed's lookback.
-    """
-    with staged_load(warehouse, landing, feeds, run, tokens=tokens, lookback=lookback) as summary:
-        if summary.rejected:
-            logger.warning("batch %s leaves unreadable files pending: %s", run.batch_id, summary.rejected)
-    logger.info("batch %s loaded %s", run.batch_id, summary.loaded or "no files")
-    return summary
-
-
-@contextmanager
-def staged_load(
-    warehouse: Warehouse,
-    landing: Landing,
-    feeds: Sequence[Feed],
-    run: Run,
-    *,
-    tokens: Sequence[str] | None = None,
-    lookback: bool = True,
-) -> Iterator[LoadSummary]:
-    """``load_files`` in two halves: rows are appended on entry, and files are logged on exit.
-
-    If the block raises, nothing is logged and readers never see the appended rows.
+        check: Gets each feed's appended rows before any file is logged. If it raises, the files
+            stay pending and readers never see the rows.
     """
     ledger = file_ledger(warehouse)
-    listing = landing.listing().drop("size_bytes")
+    names = landing.listing().drop("size_bytes")
     # The ledger meets only names. Once their number is known, contents are not shuffled for a short list.
-    with cached(pending_files(listing, feeds, ledger.entries(), run.at if lookback else None, tokens)) as pending:
+    with cached(pending_files(names, feeds, ledger.entries(), run.at if lookback else None, tokens)) as pending:
         if not pending.count():
-            yield LoadSummary()
-            return
+            logger.info("batch %s has no pending files for %s", run.batch_id, [feed.target for feed in feeds])
+            return LoadSummary()
         # Files are read once, so rows, reports and ledger agree even if a sender replaces one meanwhile.
         chunks = checkpoint(spread(landing.chunks(feeds, pending)))
 
@@ -91,14 +72,16 @@ def staged_load(
         load, summary = ledger.begin(run), _summarize(files)
         readable = files.where("reason IS NULL")
         arrived = [feed for feed in feeds if feed.target in summary.loaded]
-        steps = [partial(_append_records, load, chunks, readable, arrived)]
+        steps = [partial(_append_records, load, chunks, readable, arrived, check)]
         if summary.rejected:
+            logger.warning("batch %s leaves unreadable files pending: %s", run.batch_id, summary.rejected)
             rejected = files.where("reason IS NOT NULL").select(*FILE_DETAILS, "reason")
             steps.append(partial(load.append, REJECTED_FILES, rejected.hint("rebalance")))
         run_together(warehouse.spark, steps)
-        yield summary
         if arrived:
             load.commit(readable.withColumnRenamed("modified_at", "file_last_modified_timestamp"))
+    logger.info("batch %s loaded %s", run.batch_id, summary.loaded or "no files")
+    return summary
 
 
 def read_raw(warehouse: Warehouse, feed: Feed) -> DataFrame:
@@ -116,17 +99,26 @@ def _summarize(files: DataFrame) -> LoadSummary:
     )
 
 
-def _append_records(load: Load, chunks: DataFrame, files: DataFrame, feeds: Sequence[Feed]) -> None:
+def _append_records(
+    load: Load, chunks: DataFrame, files: DataFrame, feeds: Sequence[Feed], check: Callable[[DataFrame], None] | None
+) -> None:
     """Append each feed's rows. Repeated keys are written first, and then tell which records to drop.
 
     That way only keys are shuffled: the list is usually short, and Spark knows its size from the table.
     """
-    tables = {
-        feed.raw_table: feed_rows(chunks, feed, new_columns(files, feed) if feed.widens else ()) for feed in feeds
-    }
-    if keyed := [feed for feed in feeds if feed.record_key]:
-        repeats = load.append(REPEATED_KEYS, file_audits.repeated_keys(keyed_lines(chunks, keyed)))
-        for feed in keyed:
-            tables[feed.raw_table] = file_audits.first_records(tables[feed.raw_table], feed, repeats)
-        tables[DEDUP_COUNTS] = file_audits.dedup_counts(files.where(of_feeds(keyed)), repeats).hint("rebalance")
-    run_together(chunks.sparkSession, (partial(load.append, table, rows) for table, rows in tables.items()))
+    keyed = [feed for feed in feeds if feed.record_key]
+    repeats = load.append(REPEATED_KEYS, file_audits.repeated_keys(keyed_lines(chunks, keyed))) if keyed else None
+
+    def append_feed(feed: Feed) -> None:
+        rows = feed_rows(chunks, feed, new_columns(files, feed) if feed.widens else ())
+        if feed.record_key:
+            rows = file_audits.first_records(rows, feed, repeats)
+        appended = load.append(feed.raw_table, rows)
+        if check:
+            check(appended)
+
+    steps = [partial(append_feed, feed) for feed in feeds]
+    if keyed:
+        counts = file_audits.dedup_counts(files.where(of_feeds(keyed)), repeats)
+        steps.append(partial(load.append, DEDUP_COUNTS, counts.hint("rebalance")))
+    run_together(chunks.sparkSession, steps)

@@ -56,9 +56,10 @@ def run_extract(
 ) -> LoadSummary:
     """Load one extract, rebuild its log and current state, and take a snapshot into its history.
 
-    A malformed extraction time fails both models, so all published tables stay as they were.
+    A malformed extraction time fails the run, and all published tables stay as they were. If it is
+    in a new file, no file is logged either: correct or remove that one and run again.
     """
-    summary = load_files(warehouse, landing, [extract.feed], run, tokens=tokens)
+    summary = load_files(warehouse, landing, [extract.feed], run, tokens=tokens, check=_require_sound_times)
     steps = [
         partial(build_log, warehouse, extract),
         lambda: take_snapshot(warehouse, extract, build_current(warehouse, extract)),
@@ -83,7 +84,7 @@ def run_backfill(
     A snapshot would see only the last of these days. What the history still lacks is told by its
     own tag, so a run that stopped after loading is completed by the next.
     """
-    summary = load_files(warehouse, landing, [extract.feed], run, tokens=date_tokens)
+    summary = load_files(warehouse, landing, [extract.feed], run, tokens=date_tokens, check=_require_sound_times)
     run_together(warehouse.spark, (partial(build, warehouse, extract) for build in (build_log, build_current)))
 
     history, feed = warehouse.table(extract.history_table), extract.feed
@@ -141,6 +142,13 @@ def rebuild_history(warehouse: Warehouse, extract: Extract) -> DataFrame:
     return run_together(warehouse.spark, steps)[0]
 
 
+def _require_sound_times(raw: DataFrame) -> None:
+    # Once in the raw table, such a row would fail every later rebuild.
+    found = receivables.malformed_times(raw).selectExpr(f"min(struct(source_file, row_idx, {EXTRACTED}))").first()[0]
+    if found:
+        raise ValueError(f"record {found.row_idx} of {found.source_file} has the malformed time {found[EXTRACTED]!r}")
+
+
 def _advance_history(warehouse: Warehouse, extract: Extract, observations: DataFrame) -> DataFrame:
     table = warehouse.table(extract.history_table)
     if table.exists():

@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Add to ``rows`` the columns of a ``table`` that has one row per key. Null keys match.
-
-    Adaptive execution broadcasts a side that proves small and splits hot keys otherwise, but only
-    if both sides come straight from a shuffle. A table just aggregated on the same keys would not,
-    so the keys' hash joins along with them, which gives the table a shuffle of its own.
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = True
+) -> DataFrame:
+    """Join ``rows``, which may have hot keys, to a ``table`` with few rows per key and the same key types.
+
+    Adaptive execution broadcasts a side that proves small and splits hot keys otherwise, but only if
+    the join shares its partitioning with no step before or after it. So a hash of the keys and the
+    join type joins along with them, which gives the join a partitioning of its own.
     """
     aliases = {key: f"_table_{key}" for key in keys}
-    equal = [F.xxhash64(*aliases) == F.xxhash64(*aliases.values())]
-    equal += [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(table.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
+    equal = [f"xxhash64('{how}', {', '.join(aliases)}) = xxhash64('{how}', {', '.join(aliases.values())})"]
+    equal += [f"{key} {'<=>' if nulls_match else '='} {alias}" for key, alias in aliases.items()]
+    return rows.join(table.withColumnsRenamed(aliases), F.expr(" AND ".join(equal)), how).drop(*aliases.values())
 
 
 def as_of_join(rows: DataFrame, facts: DataFrame, key: str, time: str, fact_time: str) -> DataFrame:

@@ -94,6 +94,11 @@ def dated(raw: DataFrame) -> DataFrame:
     return raw.withColumn(EXTRACTED, day_first_time(EXTRACTED)).where(F.col(EXTRACTED).isNotNull())
 
 
+def malformed_times(raw: DataFrame) -> DataFrame:
+    """The raw rows that would fail the extract log and the current state."""
+    return raw.where(F.isnotnull(EXTRACTED) & F.isnull(day_first_time(EXTRACTED)))
+
+
 def trackable(raw: DataFrame, extract: Extract) -> DataFrame:
     """The dated raw rows that have an entity key. Only these can enter a history."""
     return dated(raw.where(F.col(extract.key).isNotNull()))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wharfinger.feeds.readership import FEED_A, FEED_C, READERSHIP_FEEDS
 from wharfinger.jobs import readership as jobs
-from wharfinger.jobs.file_load import load_files, read_raw, staged_load
+from wharfinger.jobs.file_load import load_files, read_raw
 from wharfinger.plans import audience, load_audits, readership
 from wharfinger.plans.readership import MODELS, ReadershipModel
 from wharfinger.queries.common import FILES_RUN_TIME, input_tables, trial_warehouse
@@ -28,6 +28,10 @@ def _build_clean_table(spark: SparkSession, data_dir: str, model: ReadershipMode
     return jobs.build_clean_table(trial_warehouse(input_tables(spark, data_dir), model.feed.raw_table), model)
 
 
+def _stop(appended: DataFrame) -> None:
+    raise InterruptedError("stopped between appending rows and logging files")
+
+
 def model_readership_a(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild feed a's clean table: the newest copy of each read, with parsed times."""
     return _build_clean_table(spark, data_dir, readership.MODEL_A)
@@ -66,8 +70,8 @@ def job_readership_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = input_tables(spark, data_dir)
     warehouse, landing = trial_warehouse(tables, "file_ledger"), tables.landing()
     stopped, *later = runs = [Run(FILES_RUN_TIME) for _ in range(3)]
-    with suppress(InterruptedError), staged_load(warehouse, landing, READERSHIP_FEEDS, stopped):
-        raise InterruptedError("stopped between appending rows and logging files")
+    with suppress(InterruptedError):
+        load_files(warehouse, landing, READERSHIP_FEEDS, stopped, check=_stop)
     for run in later:
         load_files(warehouse, landing, READERSHIP_FEEDS, run)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wharfinger import schemas
+from wharfinger.operators.joins import lookup
 from wharfinger.run import Run, new_id
 from wharfinger.sinks.tables import Write
 from wharfinger.sinks.warehouse import Warehouse
@@ -22,7 +23,7 @@ from wharfinger.sinks.warehouse import Warehouse
 
 def not_yet_logged(candidates: DataFrame, entries: DataFrame, key: Sequence[str]) -> DataFrame:
     """The candidates whose key has no ledger entry."""
-    return candidates.join(entries.select(*key), list(key), "left_anti")
+    return lookup(candidates, entries, key, "left_anti", nulls_match=False)
 
 
 def stamped(rows: DataFrame, run: Run) -> DataFrame:

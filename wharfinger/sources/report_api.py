@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wharfinger.functions.times import each_day
+from wharfinger.operators.joins import lookup
 from wharfinger.schemas import AD_RESPONSES
 from wharfinger.session import checkpoint
 from wharfinger.sources import graphql
@@ -51,7 +52,7 @@ class SavedResponses:
     responses: DataFrame
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        return self.responses.join(requests, REQUEST_KEY, "left_semi")
+        return lookup(self.responses, requests, REQUEST_KEY, "left_semi", nulls_match=False)
 
 
 @dataclass(frozen=True)
@@ -62,11 +63,14 @@ class LiveResponses:
         send: Delivers one query and returns status and body, such as a ``graphql.Endpoint``.
         account_column: The column of the requests that holds the API's own id of the account.
         connections: How many requests may be under way at once.
+        keep: Stores the responses and returns them as stored. They cannot be computed again, so
+            that happens before anything uses them.
     """
 
     send: graphql.Send
     account_column: str = "account_id"
     connections: int = 16
+    keep: Callable[[DataFrame], DataFrame] = checkpoint
 
     def __call__(self, requests: DataFrame) -> DataFrame:
         account = F.col(self.account_column).cast("string").alias("account")
@@ -75,5 +79,4 @@ class LiveResponses:
             .repartition(self.connections, *REQUEST_KEY)
             .mapInArrow(partial(graphql.answer_batches, send=self.send), AD_RESPONSES[1:])
         )
-        # An answer cannot be computed again, so it goes to shared storage before anything uses it.
-        return checkpoint(answers).select(F.xxhash64(*REQUEST_KEY, "fetched_at").alias("response_id"), "*")
+        return self.keep(answers.select(F.xxhash64(*REQUEST_KEY, "fetched_at").alias("response_id"), "*"))
