@@ -7,7 +7,7 @@ from datetime import UTC, date, datetime
 import pytest
 
 from tests.support.made_up import ad, archive, campaign, frame, report, workbook
-from wharfinger import cli, schemas
+from wharfinger import cli, commands, schemas
 from wharfinger.plans.receivables import ACTIONS
 from wharfinger.streaming.ads import LiveSpend
 from wharfinger.streaming.receivables import LiveExtract
@@ -38,13 +38,19 @@ def landing(tmp_path) -> list[str]:
 def test_readership_goes_from_folders_to_marts(run, landing, warehouse):
     run("readership", *landing)
     assert warehouse.table("report_weekly").read().select("subject", "read_count", "readers").collect() == [("7", 2, 1)]
+    run("recommend", "--cut-off", "2025-11-10")
+    assert warehouse.table("recommendations").read().isEmpty()
 
 
-def test_receivables_take_a_token_and_catch_up_by_backfill(run, landing, warehouse):
+def test_receivables_take_a_token_and_catch_up_by_backfill(run, landing, warehouse, capsys):
     run("receivables", *landing, "--extracts", "actions", "--token", "20251101")
     assert warehouse.table("actions_history").read().count() == 1
     run("receivables-backfill", "actions", *landing, "--first-day", "2025-11-02", "--last-day", "2025-11-03")
     assert warehouse.table("actions_history").read().count() == 3
+    run("rebuild-history", "actions")
+    assert warehouse.table("actions_history").read().count() == 3
+    run("obsolete")
+    assert capsys.readouterr().out.endswith("/actions_history/00000001-through-load-1\n")
 
 
 def test_checking_files_loads_nothing_and_streaming_then_takes_them_to_the_history(run, landing, warehouse):
@@ -55,7 +61,7 @@ def test_checking_files_loads_nothing_and_streaming_then_takes_them_to_the_histo
     assert LiveExtract(warehouse, ACTIONS).history().count() == 3
 
 
-def test_ads_are_backfilled_loaded_and_streamed_from_saved_responses(spark, run, warehouse, tmp_path):
+def test_ads_are_backfilled_loaded_streamed_and_forecast_from_saved_responses(spark, run, warehouse, tmp_path):
     body, fetched_at = report(campaign("c", [ad("a", 1)])), datetime(2025, 3, 12, tzinfo=UTC)
     responses = [(day, 1, date(2025, 3, day), fetched_at, 200, body) for day in range(7, 12)]
     frame(spark, responses, schemas.AD_RESPONSES).write.parquet(f"{tmp_path}/responses")
@@ -66,14 +72,20 @@ def test_ads_are_backfilled_loaded_and_streamed_from_saved_responses(spark, run,
     assert sorted(
         row.snapshot_date for row in warehouse.table("ad_spend").read().collect()
     ) == ["2025-03-08", "2025-03-10"]
-    run("stream-ads", saved)
+
+    inherit = f"--inherit=ad_responses={tmp_path}/responses"
+    run("stream-ads", inherit)
     assert LiveSpend(warehouse).spend().count() == 5
+    run("forecast", inherit, "--cut-off", "2025-03-10")
+    assert {row.forecast_cost for row in warehouse.table("campaign_forecast").read().collect()} == {0.25}
+    with pytest.raises(SystemExit, match="1 files or requests"):
+        run("ads", saved, "--run-time", "2025-03-20", "--strict")
 
 
 def test_live_answers_are_loaded_and_kept_for_the_spend_stream(spark, run, warehouse, tmp_path, monkeypatch):
     body = report(campaign("c", [ad("a", 5)]))
-    monkeypatch.setenv(cli.TOKEN_VARIABLE, "made-up")
-    monkeypatch.setattr(cli, "Endpoint", lambda url, token: lambda query: (200, body))
+    monkeypatch.setenv(commands.TOKEN_VARIABLE, "made-up")
+    monkeypatch.setattr(commands, "Endpoint", lambda url, token: lambda query: (200, body))
     frame(spark, [(1, "first")], "account_id long, api_id string").write.parquet(f"{tmp_path}/accounts")
 
     run("ads", "--api-url", "https://api.example.test", "--accounts", f"{tmp_path}/accounts")
@@ -82,12 +94,20 @@ def test_live_answers_are_loaded_and_kept_for_the_spend_stream(spark, run, wareh
     assert LiveSpend(warehouse).spend().select("clicks", "is_final").collect() == [(5, True)]
 
 
+def test_inherited_tables_can_be_repaired_and_learnt_from(run, warehouse, table_root):
+    inherit = [f"--inherit={name}={table_root}/sf0.001/{name}.parquet" for name in ("raw_transactions", "file_ledger")]
+    run("repair", "raw_transactions", *inherit)
+    run("learn-payments", "--cut-off", "2025-10-21", *inherit)
+    for name in ("raw_transactions_repaired", "late_payment_scores", "buyer_segments"):
+        assert not warehouse.table(name).read().isEmpty()
+
+
 def test_a_query_is_run_by_name(spark, table_root, tmp_path):
     cli.main(["query", "feed_overlap", "--tables", str(table_root / "sf0.001"), "--output", f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").count() == 10
 
 
 def test_the_live_api_is_not_asked_without_a_token(run, monkeypatch):
-    monkeypatch.delenv(cli.TOKEN_VARIABLE, raising=False)
-    with pytest.raises(SystemExit, match=cli.TOKEN_VARIABLE):
+    monkeypatch.delenv(commands.TOKEN_VARIABLE, raising=False)
+    with pytest.raises(SystemExit, match=commands.TOKEN_VARIABLE):
         run("ads", "--api-url", "https://api.example.test", "--accounts", "unused")

@@ -18,7 +18,7 @@ from wharfinger.feeds import ACTION_FEED, FEED_A, TRANSACTION_FEED
 from wharfinger.jobs import ads, file_load, receivables
 from wharfinger.jobs.file_load import LoadSummary, load_files, read_raw
 from wharfinger.jobs.repair import remove_unlogged
-from wharfinger.plans.receivables import ACTIONS
+from wharfinger.plans.receivables import ACTIONS, current_rows
 from wharfinger.sinks.ledger import date_ledger, file_ledger
 from wharfinger.sources.report_api import SavedResponses
 
@@ -143,6 +143,23 @@ def test_the_kpi_table_keeps_the_columns_of_every_load(spark, warehouse):
     assert_same_rows(kpi, [("Score", "x", None), ("Region", None, "x")])
 
 
+def test_unknown_columns_of_a_fixed_feed_are_stored_but_not_shown(spark, warehouse):
+    landing = made_up.landing(spark, landed("a", "readership.csv", "Device,UUID,Desk No\nphone,1,NA"))
+    load_files(warehouse, landing, [FEED_A], Run(RUN_TIME))
+    assert warehouse.log(FEED_A.raw_table).read().first().other_columns == {"device": "phone", "desk_no": None}
+    assert read_raw(warehouse, FEED_A).schema == FEED_A.raw_schema
+
+
+def test_an_inherited_history_is_continued(spark, warehouse, tmp_path):
+    earlier = replace(warehouse, root=f"{tmp_path}/earlier")
+    stored = {"unique_action_code": "k", "extraction_date": "1/11/2025 6:00:00", "state": "A"}
+    receivables.take_snapshot(earlier, ACTIONS, current_rows(made_up.raw_rows(spark, ACTION_FEED, stored), ACTIONS))
+
+    warehouse = replace(warehouse, inherited={"actions_history": earlier.table("actions_history").latest().path})
+    receivables.run_backfill(warehouse, made_up.landing(spark, actions_file(2, "B")), ACTIONS, Run(RUN_TIME), ["1102"])
+    assert action_versions(warehouse) == [("A", 1, 2), ("B", 2, None)]
+
+
 def test_a_file_loaded_in_dev_is_still_pending_in_production(spark, warehouse):
     landing = made_up.landing(spark, landed("a", "readership.csv", "UUID\n1"))
     load_files(replace(warehouse, env="dev"), landing, [FEED_A], Run(RUN_TIME))

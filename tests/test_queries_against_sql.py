@@ -95,6 +95,8 @@ REFERENCE_SQL = {
     receivables.payment_promises: receivables_sql.PAYMENT_PROMISES,
     receivables.action_follow_up: receivables_sql.ACTION_FOLLOW_UP,
     receivables.transactions_with_kpi: receivables_sql.TRANSACTIONS_WITH_KPI,
+    receivables.actions_lost_versions: receivables_sql.ACTIONS_LOST_VERSIONS,
+    receivables.extract_gaps: receivables_sql.EXTRACT_GAPS,
     receivables.model_kpi: receivables_sql.MODEL_KPI,
     receivables.model_actions_history: receivables_sql.MODEL_ACTIONS_HISTORY,
     receivables.model_transactions_history: receivables_sql.MODEL_TRANSACTIONS_HISTORY,

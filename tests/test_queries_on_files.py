@@ -201,6 +201,17 @@ def key_faults(given: Expected):
             yield from ((file.name, row["row_idx"], fault, file.target, time, key) for fault in faults if faults[fault])
 
 
+def corrected_files(given: Expected):
+    stored = {}
+    for row in given.stored("Transaction"):
+        stored.setdefault(row["source_file"], set()).add(tuple(pick(row, *COLUMNS["Transaction"])))
+    for file in given.readable("Transaction"):
+        old, new = stored.get(file.name, set()), {tuple(pick(row, *COLUMNS[file.target])) for row in file.loaded_rows()}
+        logged_at, modified_at = pick(file.listed, "logged_at", "modified_at")
+        if logged_at and modified_at and modified_at > logged_at and new != old:
+            yield file.name, len(old & new), len(old - new), len(new - old)
+
+
 def ingested_reads(given: Expected):
     shown = {
         "a": ("contributor_provided_id", "title", "transaction_date"),
@@ -251,6 +262,7 @@ EXPECTED_ROWS = {
     files.duplicate_rows_report: repeated_records,
     files.dedup_counts: repeat_counts,
     files.extract_key_check: key_faults,
+    files.unloaded_corrections: corrected_files,
     files.skipped_records: lambda given: [
         (file.target, file.name, number, len(fields), fields)
         for file, number, fields in numbered_records(given, "a", "b", "d")

@@ -2,34 +2,16 @@
 
 from __future__ import annotations
 
-import inspect
 import logging
-import os
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime, timedelta
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
-
-from wharfinger import schemas
-from wharfinger.feeds import ALL_FEEDS
-from wharfinger.jobs import ads, inspection, readership, receivables, repair
-from wharfinger.plans.pending import load_plan
+from argparse import ArgumentParser, ArgumentTypeError
+from collections.abc import Sequence
+from datetime import UTC, date, datetime
+
+from wharfinger import commands
+from wharfinger.jobs.receivables import ALL_EXTRACTS, TRACKED_EXTRACTS
 from wharfinger.queries.catalog import all_queries
-from wharfinger.run import Run
 from wharfinger.session import build_session
-from wharfinger.sinks.ledger import file_ledger
-from wharfinger.sinks.warehouse import PROD, Warehouse
-from wharfinger.sources.folders import LandingFolders
-from wharfinger.sources.graphql import Endpoint
-from wharfinger.sources.landing import Landing, LandingStream, LandingTable
-from wharfinger.sources.report_api import Fetcher, LiveResponses, SavedResponses
-from wharfinger.sources.tables import parquet_stream
-from wharfinger.streaming.ads import LiveSpend
-from wharfinger.streaming.ingest import advance_live_tables, ingest_files
-
-TOKEN_VARIABLE = "WHARFINGER_API_TOKEN"
+from wharfinger.sinks.warehouse import PROD
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -37,150 +19,39 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wharfinger").setLevel(logging.INFO)
-    options.command(build_session(), options)
-
-
-def _readership(spark: SparkSession, options: Namespace) -> None:
-    """Load the five readership feeds, and rebuild their clean tables and the marts."""
-    warehouse = _warehouse(spark, options)
-    readership.run_daily(warehouse, _landing(spark, options), Run(options.run_time))
-    readership.build_marts(warehouse)
-
-
-def _receivables(spark: SparkSession, options: Namespace) -> None:
-    """Load the receivables extracts, and update their logs, current states and histories."""
-    warehouse, landing = _warehouse(spark, options), _landing(spark, options)
-    receivables.run_daily(warehouse, landing, Run(options.run_time), options.extracts, options.token)
-
-
-def _receivables_backfill(spark: SparkSession, options: Namespace) -> None:
-    """Catch up missed days of one extract, so that its history gains every version in between."""
-    days = (options.first_day + timedelta(days=n) for n in range((options.last_day - options.first_day).days + 1))
-    warehouse, landing = _warehouse(spark, options), _landing(spark, options)
-    extract = receivables.TRACKED_EXTRACTS[options.extract]
-    receivables.run_backfill(warehouse, landing, extract, Run(options.run_time), [f"{day:%Y%m%d}" for day in days])
-
-
-def _ads(spark: SparkSession, options: Namespace) -> None:
-    """Load the newest final day of ad reports, and rebuild the ad spend table."""
-    ads.run_daily(_warehouse(spark, options), *_api(spark, options), Run(options.run_time))
-
-
-def _ads_backfill(spark: SparkSession, options: Namespace) -> None:
-    """Load every missing day of a range of ad reports into the raw table."""
-    warehouse, run = _warehouse(spark, options), Run(options.run_time)
-    ads.load_days(warehouse, *_api(spark, options), run, options.first_day, options.last_day)
-
-
-def _stream_files(spark: SparkSession, options: Namespace) -> None:
-    """Load the files that have landed since the last call, and merge their rows into the live tables."""
-    if options.landing_table:
-        landing = LandingStream(parquet_stream(spark, options.landing_table, schemas.LANDED_FILES), LandingTable)
-    else:
-        landing = LandingFolders(spark, dict(options.landing)).stream()
-    warehouse = _warehouse(spark, options)
-    ingest_files(warehouse, landing, ALL_FEEDS, partial(Run, options.run_time))
-    advance_live_tables(warehouse)
-
-
-def _stream_ads(spark: SparkSession, options: Namespace) -> None:
-    """Merge the API responses saved since the last call into the live campaign spend."""
-    warehouse = _warehouse(spark, options)
-    if options.responses:
-        responses = parquet_stream(spark, options.responses, schemas.AD_RESPONSES)
-    else:
-        log = warehouse.log(ads.RESPONSES)
-        responses = log.stream(schemas.AD_RESPONSES, log.writes())
-    LiveSpend(warehouse).advance(responses)
-
-
-def _check_files(spark: SparkSession, options: Namespace) -> None:
-    """Load nothing, but write tables of what the next run would load, reject, skip and de-duplicate."""
-    warehouse, landing = _warehouse(spark, options), _landing(spark, options)
-    plan = load_plan(landing.listing(), ALL_FEEDS, file_ledger(warehouse).entries(), options.run_time)
-    warehouse.table("file_load_plan").replace(plan)
-    inspection.validate_files(warehouse, landing)
-    inspection.quarantine_long_records(warehouse, landing)
-    inspection.report_duplicates(warehouse, landing)
-    inspection.check_keys(warehouse, landing)
-
-
-def _repair(spark: SparkSession, options: Namespace) -> None:
-    """Write a copy of a raw table without the rows of loads that were never logged."""
-    feed = next(feed for feed in ALL_FEEDS if feed.raw_table == options.table)
-    repair.remove_unlogged(_warehouse(spark, options), feed)
-
-
-def _obsolete(spark: SparkSession, options: Namespace) -> None:
-    """Print the folders of superseded builds, which can be deleted."""
-    for folder in _warehouse(spark, options).obsolete_folders():
-        print(folder)
-
-
-def _query(spark: SparkSession, options: Namespace) -> None:
-    """Run one named query on a folder of input tables, and show its first rows or write them all."""
-    rows = all_queries()[options.name](spark, options.tables)
-    if options.output:
-        rows.write.parquet(options.output)
-    else:
-        rows.show()
-
-
-def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    return Warehouse(spark, options.warehouse, options.env, dict(options.inherit), options.view_database)
-
-
-def _landing(spark: SparkSession, options: Namespace) -> Landing:
-    if options.landing_table:
-        return LandingTable(spark.read.schema(schemas.LANDED_FILES).parquet(options.landing_table))
-    return LandingFolders(spark, dict(options.landing))
-
-
-def _api(spark: SparkSession, options: Namespace) -> tuple[DataFrame, Fetcher]:
-    if options.responses:
-        responses = spark.read.schema(schemas.AD_RESPONSES).parquet(options.responses)
-        accounts = spark.read.parquet(options.accounts) if options.accounts else responses
-        return accounts.select("account_id"), SavedResponses(responses)
-    if not options.accounts or TOKEN_VARIABLE not in os.environ:
-        raise SystemExit(f"--api-url needs --accounts, and the token in {TOKEN_VARIABLE}")
-    endpoint = Endpoint(options.api_url, os.environ[TOKEN_VARIABLE])
-    save = partial(ads.save_responses, _warehouse(spark, options))
-    return spark.read.parquet(options.accounts), LiveResponses(endpoint, account_column="api_id", keep=save)
+    left_over = options.command(build_session(), options)
+    if left_over and options.strict:
+        raise SystemExit(f"{left_over} files or requests could not be loaded; everything else is done")
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="wharfinger", description="Turn vendor feeds into clean, versioned tables.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def add(name: str, command: Callable, *groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
-        added = commands.add_parser(name, help=inspect.getdoc(command), description=inspect.getdoc(command))
-        added.set_defaults(command=command)
-        for add_group in groups:
-            add_group(added)
-        return added
-
-    add("readership", _readership, _run_options, _landing_options)
-    daily = add("receivables", _receivables, _run_options, _landing_options)
-    daily.add_argument("--extracts", nargs="+", choices=receivables.ALL_EXTRACTS, default=receivables.ALL_EXTRACTS)
-    daily.add_argument("--token", help="load only the files whose names contain this")
-    backfill = add("receivables-backfill", _receivables_backfill, _run_options, _landing_options, _day_options)
-    backfill.add_argument("extract", choices=receivables.TRACKED_EXTRACTS)
-    add("ads", _ads, _run_options, _api_options)
-    add("ads-backfill", _ads_backfill, _run_options, _api_options, _day_options)
-    add("stream-files", _stream_files, _run_options, _landing_options)
-    stream_ads = add("stream-ads", _stream_ads, _run_options)
-    stream_ads.add_argument("--responses", metavar="PATH", help="saved responses; by default those of the ads jobs")
-    add("check-files", _check_files, _run_options, _landing_options)
-    add("repair", _repair, _run_options).add_argument("table", choices=[feed.raw_table for feed in ALL_FEEDS])
-    add("obsolete", _obsolete, _run_options)
-    query = add("query", _query)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--tables", required=True, metavar="FOLDER", help="holds each input table as <name>.parquet")
-    query.add_argument("--output", metavar="PATH", help="a new folder to write the result to, as Parquet")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, command, *option_groups in (
+        ("readership", commands.run_readership, _warehouse, _landing, _strict),
+        ("receivables", commands.run_receivables, _warehouse, _landing, _strict, _selection),
+        ("receivables-backfill", commands.backfill_receivables, _warehouse, _landing, _strict, _extract, _days),
+        ("rebuild-history", commands.rebuild_history, _warehouse, _extract),
+        ("ads", commands.run_ads, _warehouse, _api, _strict),
+        ("ads-backfill", commands.backfill_ads, _warehouse, _api, _strict, _days),
+        ("stream-files", commands.stream_files, _warehouse, _landing),
+        ("stream-ads", commands.stream_ads, _warehouse),
+        ("check-files", commands.check_files, _warehouse, _landing),
+        ("repair", commands.repair_table, _warehouse, _raw_table),
+        ("learn-payments", commands.learn_payments, _warehouse, _cut_off),
+        ("recommend", commands.recommend_reports, _warehouse, _cut_off),
+        ("forecast", commands.forecast_spend, _warehouse, _cut_off),
+        ("obsolete", commands.list_obsolete, _warehouse),
+        ("query", commands.run_query, _query),
+    ):
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        for add_options in option_groups:
+            add_options(subparser)
     return parser
 
 
-def _run_options(parser: ArgumentParser) -> None:
+def _warehouse(parser: ArgumentParser) -> None:
     add = parser.add_argument
     add("--warehouse", required=True, metavar="FOLDER", help="holds the tables of all environments")
     add("--env", default=PROD, help="the environment; only %(default)s, the default, publishes views")
@@ -189,24 +60,51 @@ def _run_options(parser: ArgumentParser) -> None:
     add("--view-database", default="replica", help="where views are published; default %(default)s")
 
 
-def _landing_options(parser: ArgumentParser) -> None:
+def _landing(parser: ArgumentParser) -> None:
     add = parser.add_mutually_exclusive_group(required=True).add_argument
     add("--landing", type=_pair, action="append", metavar="AREA=FOLDER", help="for the areas a to e and receivables")
     add("--landing-table", metavar="PATH", help="a Parquet table of landed files")
 
 
-def _api_options(parser: ArgumentParser) -> None:
+def _api(parser: ArgumentParser) -> None:
     add = parser.add_mutually_exclusive_group(required=True).add_argument
-    add("--api-url", help=f"the reporting endpoint; its token is read from {TOKEN_VARIABLE}")
+    add("--api-url", help=f"the reporting endpoint; its token is read from {commands.TOKEN_VARIABLE}")
     add("--responses", metavar="PATH", help="a Parquet table of saved responses to answer from instead")
     parser.add_argument("--accounts", metavar="PATH", help="a Parquet table of account_id and the API's own api_id")
 
 
-def _day_options(parser: ArgumentParser) -> None:
+def _strict(parser: ArgumentParser) -> None:
+    parser.add_argument("--strict", action="store_true", help="end with an error if any input could not be loaded")
+
+
+def _selection(parser: ArgumentParser) -> None:
+    parser.add_argument("--extracts", nargs="+", choices=ALL_EXTRACTS, default=ALL_EXTRACTS)
+    parser.add_argument("--token", help="load only the files whose names contain this")
+
+
+def _extract(parser: ArgumentParser) -> None:
+    parser.add_argument("extract", choices=TRACKED_EXTRACTS)
+
+
+def _raw_table(parser: ArgumentParser) -> None:
+    parser.add_argument("table", choices=commands.FEEDS_BY_TABLE)
+
+
+def _days(parser: ArgumentParser) -> None:
     for name in ("--first-day", "--last-day"):
         parser.add_argument(name, type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
 
 
+def _cut_off(parser: ArgumentParser) -> None:
+    parser.add_argument("--cut-off", type=date.fromisoformat, required=True, help="learn only from before this day")
+
+
+def _query(parser: ArgumentParser) -> None:
+    parser.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
+    parser.add_argument("--tables", required=True, metavar="FOLDER", help="holds each input table as <name>.parquet")
+    parser.add_argument("--output", metavar="PATH", help="a new folder to write the result to, as Parquet")
+
+
 def _instant(text: str) -> datetime:
     time = datetime.fromisoformat(text)
     return time if time.tzinfo else time.replace(tzinfo=UTC)

@@ -106,7 +106,8 @@ class Feed:
         lookback: How far back a daily run looks for them.
         layout: How they are read.
         record_key: If given, only a file's first record per key is loaded.
-        widens: Whether unknown columns join the raw table instead of being left out.
+        widens: Whether unknown columns become columns of the raw table. Otherwise they are stored in
+            its map ``other_columns``, which no model reads.
     """
 
     target: str

@@ -10,7 +10,8 @@ from wharfinger.functions.sql import if_matches
 
 def id_token(text: str, position: int) -> Column:
     """One ``_``-separated token, from 1 or, if negative, from the end; empty if out of range."""
-    return F.expr(f"split_part({text}, '_', {position})")
+    # split_part would compile a pattern for every row.
+    return F.expr(f"nvl2({text}, ifnull(try_element_at(split({text}, '_'), {position}), ''), NULL)")
 
 
 def amount(text: str) -> Column:

@@ -115,7 +115,7 @@ def _rewrite(text: str, pattern: str, template: str) -> str:
 def _numbered_month(text: str) -> str:
     """The template that turns ``5-Mar-2024`` into ``2024-3-5``; an unknown month becomes the impossible 0."""
     months = literal(",".join(month[:3] for month in MONTH_NAMES))
-    return f"'$3-' || find_in_set(lower(split_part({text}, '-', 2)), {months}) || '-$1$4'"
+    return f"'$3-' || find_in_set(lower(right(substring_index({text}, '-', 2), 3)), {months}) || '-$1$4'"
 
 
 def _read(iso_text: str, data_type: str) -> Column:

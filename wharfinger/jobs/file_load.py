@@ -36,6 +36,10 @@ class LoadSummary:
     loaded: dict[str, int] = field(default_factory=dict)
     rejected: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def unreadable(self) -> int:
+        return sum(self.rejected.values())
+
 
 def load_files(
     warehouse: Warehouse,
@@ -110,7 +114,7 @@ def _append_records(
     repeats = load.append(REPEATED_KEYS, file_audits.repeated_keys(keyed_lines(chunks, keyed))) if keyed else None
 
     def append_feed(feed: Feed) -> None:
-        rows = feed_rows(chunks, feed, new_columns(files, feed) if feed.widens else ())
+        rows = feed_rows(chunks, feed, new_columns(files, feed) if feed.widens else (), keep_others=not feed.widens)
         if feed.record_key:
             rows = file_audits.first_records(rows, feed, repeats)
         appended = load.append(feed.raw_table, rows)

@@ -7,10 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wharfinger.feeds import ALL_FEEDS, RECEIVABLES_FEEDS, Feed
-from wharfinger.plans import file_audits
+from wharfinger.jobs.file_load import read_raw
+from wharfinger.plans import file_audits, load_audits
+from wharfinger.plans.pending import replaced_files
+from wharfinger.session import checkpoint
+from wharfinger.sinks.ledger import file_ledger
 from wharfinger.sinks.warehouse import Warehouse
 from wharfinger.sources.landing import Landing
-from wharfinger.sources.records import keyed_lines, spread
+from wharfinger.sources.records import file_outcomes, keyed_lines, spread
 
 
 def validate_files(warehouse: Warehouse, landing: Landing, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
@@ -38,3 +42,12 @@ def check_keys(warehouse: Warehouse, landing: Landing, feeds: Sequence[Feed] = R
     """Write the extract records with a missing key or a missing or malformed date to ``key_problems``."""
     problems = file_audits.key_problems(keyed_lines(spread(landing.chunks(feeds)), feeds))
     return warehouse.table("key_problems").replace(problems.hint("rebalance"))
+
+
+def report_corrections(warehouse: Warehouse, landing: Landing, feed: Feed) -> DataFrame:
+    """Write a feed's files that changed after they were loaded, which no run picks up, to ``<table>_corrections``."""
+    replaced = replaced_files(landing.listing(), file_ledger(warehouse).entries())
+    chunks = checkpoint(spread(landing.chunks([feed], replaced)))
+    readable, rows = file_outcomes(chunks).where("reason IS NULL"), file_audits.loadable_rows(chunks, feed)
+    corrections = load_audits.unloaded_corrections(readable, rows, read_raw(warehouse, feed), feed)
+    return warehouse.table(f"{feed.raw_table}_corrections").replace(corrections)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from wharfinger.plans.receivables import ACTIONS, TRANSACTIONS, Extract
 from wharfinger.run import Run
 from wharfinger.session import run_together
 from wharfinger.sinks.ledger import file_ledger
+from wharfinger.sinks.tables import Write
 from wharfinger.sinks.warehouse import Warehouse
 from wharfinger.sources.landing import Landing
 
@@ -76,6 +78,11 @@ def run_kpi(warehouse: Warehouse, landing: Landing, run: Run, tokens: Sequence[s
     return summary
 
 
+def day_tokens(first_day: date, last_day: date) -> list[str]:
+    """The days of a range, both ends included, as file names spell them."""
+    return [f"{first_day + timedelta(days=later):%Y%m%d}" for later in range((last_day - first_day).days + 1)]
+
+
 def run_backfill(
     warehouse: Warehouse, landing: Landing, extract: Extract, run: Run, date_tokens: Sequence[str]
 ) -> LoadSummary:
@@ -87,9 +94,8 @@ def run_backfill(
     summary = load_files(warehouse, landing, [extract.feed], run, tokens=date_tokens, check=_require_sound_times)
     run_together(warehouse.spark, (partial(build, warehouse, extract) for build in (build_log, build_current)))
 
-    history, feed = warehouse.table(extract.history_table), extract.feed
-    if history.exists():
-        last_seen = int(history.latest().tag.removeprefix(_THROUGH_LOAD))
+    if build := _newest_history(warehouse, extract):
+        feed, last_seen = extract.feed, int(build.tag.removeprefix(_THROUGH_LOAD))
         loads = file_ledger(warehouse).loads(feed.raw_table)
         seen = warehouse.read_log(feed.raw_table, feed.raw_schema, [load for load in loads if load.number <= last_seen])
         new = warehouse.log(feed.raw_table).read(feed.raw_schema, [load for load in loads if load.number > last_seen])
@@ -132,12 +138,10 @@ def rebuild_history(warehouse: Warehouse, extract: Extract) -> DataFrame:
 
     Rows without a key or an extraction time go to the table ``<extract>_untracked``.
     """
-    raw = read_raw(warehouse, extract.feed)
+    raw, untracked = read_raw(warehouse, extract.feed), warehouse.table(f"{extract.name}_untracked")
     steps = [
-        lambda: _store_history(warehouse, extract, receivables.full_history(raw, extract)),
-        lambda: warehouse.table(f"{extract.name}_untracked").replace(
-            receivables.untrackable(raw, extract).hint("rebalance")
-        ),
+        partial(_store_history, warehouse, extract, receivables.full_history(raw, extract)),
+        partial(untracked.replace, receivables.untrackable(raw, extract).hint("rebalance")),
     ]
     return run_together(warehouse.spark, steps)[0]
 
@@ -149,10 +153,18 @@ def _require_sound_times(raw: DataFrame) -> None:
         raise ValueError(f"record {found.row_idx} of {found.source_file} has the malformed time {found[EXTRACTED]!r}")
 
 
+def _newest_history(warehouse: Warehouse, extract: Extract) -> Write | None:
+    """The history to go on from, if any. An inherited one has seen the inherited raw rows and no load."""
+    if builds := warehouse.table(extract.history_table).writes():
+        return builds[-1]
+    inherited = warehouse.inherited.get(extract.history_table)
+    return Write(0, f"{_THROUGH_LOAD}0", inherited) if inherited else None
+
+
 def _advance_history(warehouse: Warehouse, extract: Extract, observations: DataFrame) -> DataFrame:
-    table = warehouse.table(extract.history_table)
-    if table.exists():
-        history = extend_history(table.read(extract.history_schema), observations, extract.key, EXTRACTED)
+    if build := _newest_history(warehouse, extract):
+        stored = warehouse.spark.read.schema(extract.history_schema).parquet(build.path)
+        history = extend_history(stored, observations, extract.key, EXTRACTED)
     else:
         history = build_history(observations, extract.key, EXTRACTED)
     return _store_history(warehouse, extract, history)

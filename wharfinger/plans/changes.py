@@ -14,7 +14,7 @@ from wharfinger.functions.text import amount
 from wharfinger.functions.times import load_day
 from wharfinger.operators.dedup import first_per_key, latest_load, load_order, recency
 from wharfinger.operators.history import change_type, spells
-from wharfinger.plans.receivables import ACTIONS, TRANSACTIONS, Extract, trackable
+from wharfinger.plans.receivables import ACTIONS, TRANSACTIONS, Extract, full_history, trackable
 from wharfinger.schemas import LOAD_STAMP
 
 
@@ -81,6 +81,16 @@ def replay_snapshots(raw: DataFrame, extract: Extract) -> DataFrame:
     return versions.select(extract.key, "snapshot_day", "row_hash", "valid_from", "valid_to")
 
 
+def lost_versions(raw: DataFrame, extract: Extract) -> DataFrame:
+    """The versions that the extracts show but that daily snapshots did not open at that time.
+
+    A snapshot passes over an extract that is loaded together with or after a newer one.
+    """
+    version = [extract.key, "valid_from", "row_hash"]
+    shown = full_history(raw, extract).select(*version, "valid_to", LOAD_STAMP)
+    return shown.join(replay_snapshots(raw, extract), version, "left_anti")
+
+
 def field_changes(history: DataFrame, extract: Extract) -> DataFrame:
     """One row per version and tracked column that differs from the version before. Null equals empty."""
     changed = f"filter(sequence(0, {len(extract.tracked) - 1}), i -> ifnull(old[i], '') != ifnull(new[i], ''))"

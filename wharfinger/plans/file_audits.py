@@ -15,7 +15,7 @@ from wharfinger.session import checkpoint
 from wharfinger.sources.archives import CELL_BREAK, ROW_BREAK
 from wharfinger.sources.delimited import null_if_token
 from wharfinger.sources.files import line_widths, most_fields
-from wharfinger.sources.records import numbered_lines, split_fields
+from wharfinger.sources.records import feed_rows, keyed_lines, numbered_lines, split_fields
 
 _RECORD_KEY = ["entity_key", "extraction_date", "file_name", "target"]
 
@@ -118,6 +118,12 @@ def first_records(rows: DataFrame, feed: Feed, repeats: DataFrame) -> DataFrame:
     return drop_repeats(rows, renamed, keys, "row_idx")
 
 
+def loadable_rows(chunks: DataFrame, feed: Feed) -> DataFrame:
+    """The rows that a load of these chunks would append to a feed's raw table."""
+    rows = feed_rows(chunks, feed)
+    return first_records(rows, feed, repeated_keys(keyed_lines(chunks, [feed]))) if feed.record_key else rows
+
+
 def dedup_counts(files: DataFrame, repeats: DataFrame) -> DataFrame:
     """Per readable file, the records read, repeated, removed and kept, given the ``repeated_keys``."""
     per_file = repeats.groupBy("file_name", "target").agg(F.sum("copies").alias("copies"), F.count("*").alias("keys"))

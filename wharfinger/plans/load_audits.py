@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -61,6 +62,42 @@ def split_by_loads(raw: DataFrame, loads: DataFrame) -> tuple[DataFrame, DataFra
     return lookup(raw, loads, loads.columns, "left_anti"), lookup(raw, loads, loads.columns, "left_semi")
 
 
+def delivery_gaps(rows: DataFrame, sender: str, time: str, last_day: date) -> DataFrame:
+    """Each sender's unbroken runs of days without any row, from its first day up to ``last_day``."""
+    next_day = F.lead("day").over(Window.partitionBy(sender).orderBy("day"))
+    gap_end = F.coalesce(F.date_sub(next_day, 1), F.lit(last_day))
+    return (
+        rows.select(sender, F.col(time).cast("date").alias("day"))
+        .where(F.isnotnull(sender) & (F.col("day") <= last_day))
+        .distinct()
+        .select(sender, F.date_add("day", 1).alias("first_day"), gap_end.alias("last_day"))
+        .withColumn("day_count", F.datediff("last_day", "first_day") + 1)
+        .where("day_count > 0")
+    )
+
+
+def unloaded_corrections(files: DataFrame, landed: DataFrame, raw: DataFrame, feed: Feed) -> DataFrame:
+    """Those of some loaded ``files`` that now hold other records than were stored, and how many distinct ones.
+
+    ``landed`` are the rows that a load of them would give today.
+    """
+    digest = f"md5(to_json({column_array(feed.columns)})) AS digest"
+    stored = lookup(raw, files.selectExpr("file_name AS source_file"), ["source_file"], "left_semi")
+    return (
+        stored.selectExpr("source_file", digest, "true AS is_stored")
+        .union(landed.selectExpr("source_file", digest, "false"))
+        .groupBy("source_file", "digest")
+        .agg(F.expr("any(is_stored) AS is_stored"), F.expr("any(NOT is_stored) AS is_landed"))
+        .groupBy("source_file")
+        .agg(
+            F.expr("count_if(is_stored AND is_landed) AS unchanged_records"),
+            F.expr("count_if(NOT is_landed) AS withdrawn_records"),
+            F.expr("count_if(NOT is_stored) AS new_records"),
+        )
+        .where("withdrawn_records + new_records > 0")
+    )
+
+
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact statistics of text columns, to see which are empty and which could be typed.
 

@@ -46,29 +46,28 @@ def pending_files(
     return not_yet_logged(candidates, ledger.where(in_areas(feeds)), _FILE_KEY)
 
 
-def load_plan(files: DataFrame, feeds: Sequence[Feed], ledger: DataFrame, run_time: datetime) -> DataFrame:
-    """What the next run will do with every landed file.
+def replaced_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The files that changed after they were loaded. No run will pick up the change."""
+    return _with_last_entry(files, ledger).where("replaced")
 
-    ``replaced`` flags a file that changed after it was loaded; no run will pick up the change.
-    """
-    logged = ledger.groupBy(_FILE_KEY).agg(F.max("file_last_modified_timestamp").alias("logged_at"))
+
+def load_plan(files: DataFrame, feeds: Sequence[Feed], ledger: DataFrame, run_time: datetime) -> DataFrame:
+    """What the next run will do with every landed file, and whether it is one of the ``replaced_files``."""
     decision = (
-        F.when(F.col("target").isNull(), "ignored")
+        F.when(F.isnull("target"), "ignored")
         .when(~F.coalesce(in_lookback(feeds, run_time), F.lit(False)), "stale")
-        .when(F.col("logged_at").isNotNull(), "loaded")
+        .when(F.isnotnull("logged_at"), "loaded")
         .otherwise("pending")
     )
     return (
-        files.withColumn("target", target_of(feeds))
-        .join(logged, _FILE_KEY, "left")
-        .select(
-            "file_id",
-            "feed",
-            "file_name",
-            "modified_at",
-            "size_bytes",
-            "target",
-            decision.alias("decision"),
-            F.expr("coalesce(modified_at > logged_at, false)").alias("replaced"),
-        )
+        _with_last_entry(files, ledger)
+        .withColumn("target", target_of(feeds))
+        .withColumn("decision", decision)
+        .select("file_id", "feed", "file_name", "modified_at", "size_bytes", "target", "decision", "replaced")
     )
+
+
+def _with_last_entry(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    logged = ledger.groupBy(_FILE_KEY).agg(F.max("file_last_modified_timestamp").alias("logged_at"))
+    replaced = F.expr("coalesce(modified_at > logged_at, false)")
+    return files.join(logged, _FILE_KEY, "left").withColumn("replaced", replaced)

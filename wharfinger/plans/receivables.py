@@ -13,10 +13,10 @@ from wharfinger.feeds.receivables import ACTION, ACTION_FEED, EXTRACTED, ITEM, T
 from wharfinger.feeds.spec import Feed
 from wharfinger.functions.hashing import row_hash
 from wharfinger.functions.times import day_first_time, strict_day_first_time
-from wharfinger.operators.dedup import current_state, latest_load
+from wharfinger.operators.dedup import current_state, first_per_key, latest_load, load_order
 from wharfinger.operators.history import VERSION_COLUMNS, build_history, spells
 from wharfinger.operators.joins import lookup
-from wharfinger.schemas import LOAD_STAMP
+from wharfinger.schemas import LINEAGE, LOAD_STAMP
 
 
 @dataclass(frozen=True)
@@ -109,6 +109,13 @@ def untrackable(raw: DataFrame, extract: Extract) -> DataFrame:
     return raw.where(F.col(extract.key).isNull() | day_first_time(EXTRACTED).isNull())
 
 
+def without_superseded(raw: DataFrame, extract: Extract) -> DataFrame:
+    """Each entity's newest trackable row and every untrackable row, unchanged, in one pass."""
+    stands_alone = F.expr(f"if({extract.key} IS NULL OR _time IS NULL, struct({', '.join(LINEAGE)}), NULL)")
+    marked = raw.withColumn("_time", day_first_time(EXTRACTED)).withColumn("_alone", stands_alone)
+    return first_per_key(marked, [extract.key, "_alone"], [F.desc("_time"), *load_order()]).drop("_time", "_alone")
+
+
 def latest_rows(raw: DataFrame, key: str) -> DataFrame:
     """Each entity's newest raw row, with its extraction time parsed or null."""
     return current_state(raw.withColumn(EXTRACTED, day_first_time(EXTRACTED)), key, EXTRACTED)

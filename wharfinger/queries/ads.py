@@ -25,9 +25,9 @@ def saved_api(tables: TableFolder) -> tuple[DataFrame, SavedResponses]:
     return responses.select("account_id"), SavedResponses(responses)
 
 
-def final_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def final_metrics(tables: TableFolder) -> DataFrame:
     """The rows of the ad fact table, without writing it."""
-    return ads.ad_metrics(input_tables(spark, data_dir).ad_responses(), FINAL_DAY)
+    return ads.ad_metrics(tables.ad_responses(), FINAL_DAY)
 
 
 def job_ads_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,12 +79,12 @@ def ads_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend, click rate and cost per conversion by campaign, channel and account."""
-    return ad_reports.rollup(final_metrics(spark, data_dir))
+    return ad_reports.rollup(final_metrics(input_tables(spark, data_dir)))
 
 
 def campaign_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's daily, seven-day and total spend, and what it spent while paused."""
-    return ad_reports.running_spend(final_metrics(spark, data_dir))
+    return ad_reports.running_spend(final_metrics(input_tables(spark, data_dir)))
 
 
 def campaign_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,10 +23,11 @@ _MODULES = (ads, files, readership, receivables, streams, predictions, ad_steps,
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of ``(spark, data_dir)`` in this package."""
+    """Every public function of ``(spark, data_dir)`` that a query module defines."""
     return {
         name: function
         for module in _MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
     }

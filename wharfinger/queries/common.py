@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wharfinger.feeds.receivables import TRANSACTION_FEED
 from wharfinger.functions.sql import column_array, quoted
+from wharfinger.jobs.receivables import day_tokens
 from wharfinger.run import new_id
 from wharfinger.session import scratch_path, tune
 from wharfinger.sinks.warehouse import PROD, Warehouse
@@ -15,9 +16,7 @@ from wharfinger.sources.tables import TableFolder
 
 FILES_RUN_TIME = datetime(2025, 11, 10, 16, tzinfo=UTC)
 ADS_RUN_TIME = datetime(2025, 3, 12, 10, tzinfo=UTC)
-
-# The eleven days up to the run, as file names spell them.
-MISSED_DAYS = [f"{FILES_RUN_TIME - timedelta(days=ago):%Y%m%d}" for ago in range(10, -1, -1)]
+MISSED_DAYS = day_tokens(date(2025, 10, 31), FILES_RUN_TIME.date())
 
 _NAMED_ITEM_COLUMNS = 14
 

@@ -142,9 +142,7 @@ def records_matched_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each action extract's first record per key."""
-    chunks = checkpoint(_chunks(spark, data_dir, ACTION_FEED))
-    repeats = file_audits.repeated_keys(records.keyed_lines(chunks, [ACTION_FEED]))
-    return file_audits.first_records(records.feed_rows(chunks, ACTION_FEED), ACTION_FEED, repeats)
+    return file_audits.loadable_rows(checkpoint(_chunks(spark, data_dir, ACTION_FEED)), ACTION_FEED)
 
 
 def raw_table_after_load(spark: SparkSession, data_dir: str) -> DataFrame:

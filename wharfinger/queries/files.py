@@ -114,6 +114,13 @@ def extract_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.check_keys(trial_warehouse(tables), tables.landing())
 
 
+def unloaded_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoice extracts that were corrected under a name already loaded, and how many records differ."""
+    tables = input_tables(spark, data_dir)
+    warehouse = trial_warehouse(tables, "file_ledger", TRANSACTION_FEED.raw_table)
+    return inspection.report_corrections(warehouse, tables.landing(), TRANSACTION_FEED)
+
+
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eight raw tables against the ledger: loads never logged, logged twice or without rows."""
     tables = input_tables(spark, data_dir)

@@ -19,23 +19,24 @@ LAST_KNOWN_AD_DAY = date(2025, 3, 3)
 
 def late_payment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each invoice not cleared before the cut-off is to be paid late."""
-    warehouse = trial_warehouse(input_tables(spark, data_dir))
-    return training.train_late_payment(warehouse, open_and_cleared_items(spark, data_dir), PAYMENTS_CUT_OFF)
+    tables = input_tables(spark, data_dir)
+    return training.train_late_payment(trial_warehouse(tables), open_and_cleared_items(tables), PAYMENTS_CUT_OFF)
 
 
 def buyer_payment_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyers in four segments by how late, how often and how much they pay."""
-    warehouse = trial_warehouse(input_tables(spark, data_dir))
-    return training.segment_buyers(warehouse, open_and_cleared_items(spark, data_dir))
+    tables = input_tables(spark, data_dir)
+    return training.segment_buyers(trial_warehouse(tables), open_and_cleared_items(tables))
 
 
 def campaign_cost_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's forecast cost for a week, beside what it then really cost."""
-    warehouse = trial_warehouse(input_tables(spark, data_dir))
-    return training.forecast_campaigns(warehouse, final_metrics(spark, data_dir), LAST_KNOWN_AD_DAY).drop("mean_cost")
+    tables = input_tables(spark, data_dir)
+    forecasts = training.forecast_campaigns(trial_warehouse(tables), final_metrics(tables), LAST_KNOWN_AD_DAY)
+    return forecasts.drop("mean_cost")
 
 
 def report_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unread reports for each reader, best first."""
-    warehouse = trial_warehouse(input_tables(spark, data_dir))
-    return training.recommend_reports(warehouse, all_reads(spark, data_dir), READS_CUT_OFF)
+    tables = input_tables(spark, data_dir)
+    return training.recommend_reports(trial_warehouse(tables), all_reads(tables), READS_CUT_OFF)

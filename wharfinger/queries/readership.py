@@ -16,11 +16,11 @@ from wharfinger.plans.readership import MODELS, ReadershipModel
 from wharfinger.queries.common import FILES_RUN_TIME, input_tables, trial_warehouse
 from wharfinger.run import Run
 from wharfinger.sinks.ledger import file_ledger
+from wharfinger.sources.tables import TableFolder
 
 
-def all_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_reads(tables: TableFolder) -> DataFrame:
     """The combined reads straight from the raw tables, so that a report reads only its own columns."""
-    tables = input_tables(spark, data_dir)
     return readership.unified_reads({model.feed.target: model.clean(tables.raw(model.feed)) for model in MODELS})
 
 
@@ -91,44 +91,47 @@ def job_readership_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readership_unified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the five clean tables as one: who read which report when."""
-    return jobs.build_unified(trial_warehouse(input_tables(spark, data_dir)), all_reads(spark, data_dir))
+    tables = input_tables(spark, data_dir)
+    return jobs.build_unified(trial_warehouse(tables), all_reads(tables))
 
 
 def readership_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the weekly marts on reports, analysts and firms, and return them one below the other."""
-    marts = jobs.build_marts(trial_warehouse(input_tables(spark, data_dir)), all_reads(spark, data_dir))
+    tables = input_tables(spark, data_dir)
+    marts = jobs.build_marts(trial_warehouse(tables), all_reads(tables))
     return reduce(DataFrame.union, (rows.select(F.lit(name).alias("mart"), "*") for name, rows in marts.items()))
 
 
 def document_daily_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's reads, readers and growing reach, day by day."""
-    return audience.daily_reads(all_reads(spark, data_dir))
+    return audience.daily_reads(all_reads(input_tables(spark, data_dir)))
 
 
 def analyst_top_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each analyst's three most widely read reports of every week."""
-    return audience.top_reports(all_reads(spark, data_dir))
+    return audience.top_reports(all_reads(input_tables(spark, data_dir)))
 
 
 def reader_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reader's sessions across all feeds; over 30 minutes without a read ends one."""
-    return audience.sessions(all_reads(spark, data_dir))
+    return audience.sessions(all_reads(input_tables(spark, data_dir)))
 
 
 def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of their audience every two feeds share."""
-    return audience.audience_overlap(all_reads(spark, data_dir), [feed.target for feed in READERSHIP_FEEDS])
+    feeds = [feed.target for feed in READERSHIP_FEEDS]
+    return audience.audience_overlap(all_reads(input_tables(spark, data_dir)), feeds)
 
 
 def approx_document_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a reader sketch per report and week, and estimate weekly and overall reach from them."""
-    warehouse = trial_warehouse(input_tables(spark, data_dir))
-    return audience.estimate_reach(jobs.build_reach_sketches(warehouse, all_reads(spark, data_dir)))
+    tables = input_tables(spark, data_dir)
+    return audience.estimate_reach(jobs.build_reach_sketches(trial_warehouse(tables), all_reads(tables)))
 
 
 def reader_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The e-mail addresses that shared vendor reader ids tie to one person."""
-    return audience.identities(all_reads(spark, data_dir))
+    return audience.identities(all_reads(input_tables(spark, data_dir)))
 
 
 def firm_ultimate_parent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +141,7 @@ def firm_ultimate_parent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def firm_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-identical firm names across the feeds, whose firm ids have nothing in common."""
-    return audience.matching_firm_names(all_reads(spark, data_dir))
+    return audience.matching_firm_names(all_reads(input_tables(spark, data_dir)))
 
 
 def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharfinger.feeds import ACTION_FEED, KPI_FEED, RECEIVABLES_FEEDS, TRANSACTION_FEED
-from wharfinger.feeds.receivables import BALANCE, BUYER, COMPANY
+from wharfinger.feeds.receivables import BALANCE, BUYER, COMPANY, EXTRACTED, UNIT
 from wharfinger.functions.sql import quoted
 from wharfinger.jobs import receivables as jobs
 from wharfinger.jobs.file_load import read_raw
@@ -19,6 +19,7 @@ from wharfinger.plans.receivables import (
     TRANSACTIONS,
     Extract,
     current_rows,
+    dated,
     full_history,
     history_of,
     latest_in_scope,
@@ -77,9 +78,9 @@ def _item_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_history(_raw_items(spark, data_dir), TRANSACTIONS)
 
 
-def open_and_cleared_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_and_cleared_items(tables: TableFolder) -> DataFrame:
     """The newest in-scope row of each invoice item, typed for reporting."""
-    return collections.invoice_items(_raw_items(spark, data_dir))
+    return collections.invoice_items(tables.raw(TRANSACTION_FEED))
 
 
 def model_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,6 +204,16 @@ def actions_snapshot_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.replay_snapshots(input_tables(spark, data_dir).raw(ACTION_FEED), ACTIONS)
 
 
+def actions_lost_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The action versions that daily snapshots missed, which shows what rebuilding the history would gain."""
+    return changes.lost_versions(input_tables(spark, data_dir).raw(ACTION_FEED), ACTIONS)
+
+
+def extract_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of days for which a sending unit's invoice extract has not been loaded, to plan backfills."""
+    return load_audits.delivery_gaps(dated(_raw_items(spark, data_dir)), UNIT, EXTRACTED, FILES_RUN_TIME.date())
+
+
 def action_state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How collection actions move between states, and how long they stay in each."""
     return changes.state_transitions(input_tables(spark, data_dir).raw(ACTION_FEED))
@@ -230,7 +241,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's open balance by days overdue."""
-    return collections.aging(open_and_cleared_items(spark, data_dir), LAST_EXTRACT_DAY)
+    return collections.aging(open_and_cleared_items(input_tables(spark, data_dir)), LAST_EXTRACT_DAY)
 
 
 def open_balance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,7 +263,7 @@ def payment_promises(spark: SparkSession, data_dir: str) -> DataFrame:
 def action_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each completed collection action, the buyer's invoices cleared in the following week."""
     actions = latest_in_scope(input_tables(spark, data_dir).raw(ACTION_FEED), ACTIONS)
-    return collections.action_follow_up(actions, open_and_cleared_items(spark, data_dir))
+    return collections.action_follow_up(actions, open_and_cleared_items(input_tables(spark, data_dir)))
 
 
 def transactions_with_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,4 +279,4 @@ def vanished_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_payment_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail of days paid after the due date, by currency and payment method."""
-    return collections.delay_quantiles(open_and_cleared_items(spark, data_dir))
+    return collections.delay_quantiles(open_and_cleared_items(input_tables(spark, data_dir)))

@@ -102,6 +102,25 @@ SELECT {_ACTION}, snapshot_day, row_hash, extraction_date AS valid_from,
 FROM changed
 """
 
+ACTIONS_LOST_VERSIONS = f"""
+SELECT {_ACTION}, valid_from, row_hash, valid_to, last_updated_datetime
+FROM ({ACTIONS_HISTORY}) ANTI JOIN ({ACTIONS_SNAPSHOT_REPLAY}) USING ({_ACTION}, valid_from, row_hash)
+"""
+
+EXTRACT_GAPS = f"""
+WITH sent AS (
+    SELECT DISTINCT payment_center_entity_code AS unit, extraction_date::DATE AS day FROM ({HASHED_ITEMS})
+), due AS (
+    SELECT unit, unnest(generate_series(min(day), DATE '2025-11-10', INTERVAL 1 DAY))::DATE AS day
+    FROM sent WHERE unit IS NOT NULL GROUP BY unit
+), missing AS (
+    SELECT *, day - row_number() OVER (PARTITION BY unit ORDER BY day)::INT AS run
+    FROM due ANTI JOIN sent USING (unit, day)
+)
+SELECT unit AS payment_center_entity_code, min(day) AS first_day, max(day) AS last_day, count(*)::INT AS day_count
+FROM missing GROUP BY unit, run
+"""
+
 ACTION_STATE_TRANSITIONS = f"""
 WITH starts AS (
     FROM ({_latest(_ACTION_ROWS, f"{_ACTION}, extraction_date")}) WHERE state IS NOT NULL

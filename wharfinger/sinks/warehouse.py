@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from wharfinger.functions.sql import literal, quoted
 from wharfinger.paths import matching_paths, qualified_path
 from wharfinger.sinks.tables import AppendedTable, PartitionedTable, ReplacedTable, Write
+from wharfinger.sources.tables import parquet_stream
 
 PROD = "prod"
 
@@ -19,8 +20,9 @@ PROD = "prod"
 class Warehouse:
     """Tables under ``<root>/<env>``, so that no environment can change another's.
 
-    ``inherited`` maps the name of a raw table or ledger to Parquet data that earlier systems left
-    behind. It is read in place as the start of that table, and never copied or changed.
+    ``inherited`` maps the name of a log, such as a raw table or ledger, or of a history to
+    Parquet data that an earlier system left. It is read in place as the start of that table, and
+    never changed.
     """
 
     spark: SparkSession
@@ -56,6 +58,14 @@ class Warehouse:
             return inherited
         return inherited.unionByName(log.read(schema, writes), allowMissingColumns=schema is None)
 
+    def stream_log(self, name: str, schema: StructType, writes: Sequence[Write] | None = None) -> DataFrame:
+        """``read_log`` as a stream. Ask for it while no job appends, or it may pass over that job's rows."""
+        log = self.log(name)
+        written = log.stream(schema, log.writes() if writes is None else writes)
+        if name not in self.inherited:
+            return written
+        return parquet_stream(self.spark, self.inherited[name], schema).union(written)
+
     def view_name(self, name: str) -> str:
         """The name under which consumers find a published table."""
         return f"{quoted(self.view_database)}.{quoted(name)}"

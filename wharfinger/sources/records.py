@@ -59,7 +59,7 @@ def keyed_lines(chunks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
     Lines are split only as far as their key reaches.
     """
-    positions = per_feed(feeds, lambda feed: _positions(feed.record_key))
+    positions = per_feed(feeds, lambda feed: _positions(text_array(feed.record_key)))
     lines = numbered_lines(chunks.where(of_feeds(feeds)).withColumn("positions", positions))
     key = per_feed(feeds, lambda feed: _pick(feed.layout.dialect.fields("line", "array_max(positions) + 2")))
     kept = ("file_name", "target", "names", "row_idx", "line")
@@ -67,16 +67,20 @@ def keyed_lines(chunks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return keyed.selectExpr(*kept, "key[0] AS extraction_date", "key[1] AS entity_key")
 
 
-def feed_rows(chunks: DataFrame, feed: Feed, extra_names: Sequence[str] = ()) -> DataFrame:
+def feed_rows(chunks: DataFrame, feed: Feed, extra_names: Sequence[str] = (), keep_others: bool = False) -> DataFrame:
     """A feed's records as its columns, then ``extra_names``, ``source_file`` and ``row_idx``.
 
     Null tokens, absent columns and the missing fields of short records are null. Over-long records
-    are left out. An extra column that is unnamed or named like a load column gets the prefix ``delivered_``.
+    are left out. An extra column that is unnamed or named like a load column gets the prefix
+    ``delivered_``. With ``keep_others``, any further columns of a file follow as the map ``other_columns``.
     """
     layout, wanted = feed.layout, [*feed.columns, *extra_names]
-    own = chunks.where(of_feeds([feed])).selectExpr(
-        "file_name", "first_row", "lines", f"{_positions(wanted)} AS positions", f"{most_fields(layout)} AS most_fields"
-    )
+    per_chunk = {
+        "others": f"array_except(array_compact(names), {text_array(wanted)})",
+        "positions": _positions(f"array_union({text_array(wanted)}, array_compact(names))"),
+        "most_fields": most_fields(layout),
+    }
+    own = chunks.where(of_feeds([feed])).withColumns({name: F.expr(sql) for name, sql in per_chunk.items()})
     lines, fields = numbered_lines(own), layout.dialect.fields("line")
     if layout.skips_long_records:
         lines = lines.where(f"{layout.dialect.width('line')} <= most_fields")
@@ -84,17 +88,18 @@ def feed_rows(chunks: DataFrame, feed: Feed, extra_names: Sequence[str] = ()) ->
         lines = lines.withColumn("fields", F.expr(f"transform({fields}, field -> {null_if_token('field')})"))
         fields = layout.mend("fields")
 
-    extras = [f"delivered_{name}" if name in ("", *LOAD_COLUMNS) else name for name in extra_names]
-    return (
-        select_once(lines, ["file_name", "row_idx"], F.expr(_pick(fields)).alias("picked"))
-        .selectExpr(*(f"get(picked, {place})" for place in range(len(wanted))), "file_name", "row_idx")
-        .toDF(*feed.columns, *extras, "source_file", "row_idx")
-    )
+    names = [f"delivered_{name}" if name in ("", *LOAD_COLUMNS) else name for name in wanted]
+    columns = {name: f"get(picked, {place})" for place, name in enumerate(names)}
+    columns |= {"source_file": "file_name", "row_idx": "row_idx"}
+    if keep_others:
+        columns["other_columns"] = f"map_from_arrays(others, slice(picked, {len(wanted) + 1}, array_size(others)))"
+    picked = select_once(lines, ["file_name", "row_idx", "others"], F.expr(_pick(fields)).alias("picked"))
+    return picked.selectExpr(*columns.values()).toDF(*columns)
 
 
-def _positions(wanted: Sequence[str]) -> str:
-    """Where each wanted column stands among a file's ``names``, from 0; -1 if it is absent."""
-    return f"transform({text_array(wanted)}, name -> int(array_position(names, name)) - 1)"
+def _positions(wanted: str) -> str:
+    """Where each of an array of wanted names stands among a file's ``names``, from 0; -1 if it is absent."""
+    return f"transform({wanted}, name -> int(array_position(names, name)) - 1)"
 
 
 def _pick(fields: str) -> str:

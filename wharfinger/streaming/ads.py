@@ -14,7 +14,7 @@ from wharfinger.schemas import AD_RESPONSES
 from wharfinger.session import cached, run_together
 from wharfinger.sinks.warehouse import Warehouse
 from wharfinger.sources.report_api import REQUEST_KEY
-from wharfinger.streaming.batches import drain, upsert, week_part
+from wharfinger.streaming.batches import drain, parts_of, upsert, week_part
 
 _TABLE = "live_campaign_spend"
 _QUARANTINE = "live_bad_responses"
@@ -40,9 +40,10 @@ class LiveSpend:
         with cached(parsed) as reports:
             totals = ad_reports.campaign_totals(ad_reports.newest_good(reports))
             week = week_part(F.col("snapshot_date"))
+            weeks = parts_of(reports.where(~is_bad), week)
             bad = reports.where(is_bad).select(AD_RESPONSES.names).hint("rebalance")
             steps = [
-                partial(upsert, self.warehouse.partitioned(_TABLE), totals, week, _newest_response),
+                partial(upsert, self.warehouse.partitioned(_TABLE), totals, week, weeks, _newest_response),
                 partial(self.warehouse.log(_QUARANTINE).append, bad, tag),
             ]
             run_together(self.warehouse.spark, steps)
