@@ -115,6 +115,8 @@ def _odd_files() -> list[dict]:
             "Actions_20251102.csv",
             _ACTIONS + "2/11/2025 6:00:00;k;B\n02/11/2025 06:00:00;k;C\n3/11/2025 6:00:00;k;A",
         ),
+        landed("receivables", "Actions_same_name.csv", _ACTIONS + "4/11/2025 6:00:00;twin;A"),
+        landed("receivables", "Actions_same_name.csv", _ACTIONS + "4/11/2025 6:00:00;twin;A"),
         landed("receivables", "Actions_long.csv", _ACTIONS + "1/11/2025 6:00:00;k;A;x;y\n"),
         landed("receivables", "Actions_keyless.csv", "Extraction Date;State\n"),
         landed("receivables", "Actions_stale.csv", _ACTIONS + "31/2/2025 6:00:00;\n", RUN_TIME - timedelta(days=20)),

@@ -1,4 +1,4 @@
-"""The models learn nothing from what they are judged on, can be used again, and report their quality."""
+"""The models learn nothing from what they are measured on, can be used again, and report their quality."""
 
 from __future__ import annotations
 

@@ -137,6 +137,8 @@ def test_similarity_join_finds_exactly_the_pairs_that_comparing_all_would(spark,
     texts = [
         "".join(chance.choices("abc", k=chance.randint(1, 9))) + chance.choice(["", "capital"]) for _ in range(300)
     ]
+    long_text = "".join(chance.choices("abcdefghij", k=3000))
+    texts += [long_text[start:end] for start in (0, 9) for end in (30, 47, 50, 60, 66, 67, 75, 90, 3000)]
     grams = {
         text: {text[start : start + 3] for start in range(len(text) - 2)} for text in sorted(texts) if len(text) > 2
     }

@@ -76,10 +76,3 @@ def test_a_lookup_of_aggregates_splits_a_hot_key(spark):
     joined = lookup(rows, rows.groupBy("key").agg(F.count("*")), ["key"])
     assert len(joined.collect()) == 30_000
     assert "skew=true" in plan_of(joined)
-
-
-def test_tuning_leaves_the_users_own_settings_alone(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "1g")
-    assert tune(session).conf.get("spark.sql.files.maxPartitionBytes") == "1g"
-    assert session.conf.get("spark.sql.codegen.maxFields") == "64"

@@ -88,11 +88,11 @@ def test_forecast_beats_the_plain_mean(result, duck):
     assert_same_rows(result.drop_columns("forecast_cost"), expected)
     assert all(0 <= cost < float("inf") for cost in result["forecast_cost"].to_pylist())
 
-    judged = result.drop_null().to_pylist()
-    if len(judged) >= 100:
-        actual = np.array([float(row["actual_cost"]) for row in judged])
-        plain_means = [np.mean(known[row["account_id"], row["campaign_id"]]) for row in judged]
-        assert abs(actual - [row["forecast_cost"] for row in judged]).sum() < 0.8 * abs(actual - plain_means).sum()
+    settled = result.drop_null().to_pylist()
+    if len(settled) >= 100:
+        actual = np.array([float(row["actual_cost"]) for row in settled])
+        plain_means = [np.mean(known[row["account_id"], row["campaign_id"]]) for row in settled]
+        assert abs(actual - [row["forecast_cost"] for row in settled]).sum() < 0.8 * abs(actual - plain_means).sum()
 
 
 @pytest.mark.parametrize("query", [predictions.report_recommendations])

@@ -61,7 +61,7 @@ def test_a_large_file_is_divided_but_keeps_its_record_numbers_and_long_fields(sp
 def test_new_columns_cannot_take_the_place_of_load_columns(spark):
     text = "Extraction Date;Technical Company Number;Source File;\n;c;theirs;unnamed"
     chunks = made_up.landing(spark, landed("receivables", "KPI.csv", text)).chunks([KPI_FEED])
-    row = records.feed_rows(chunks, KPI_FEED, records.new_columns(chunks, KPI_FEED)).first()
+    row = records.feed_rows(chunks, KPI_FEED, extra_names=records.new_columns(chunks, KPI_FEED)).first()
     assert (row.source_file, row.delivered_source_file, row.delivered_) == ("KPI.csv", "theirs", "unnamed")
 
 

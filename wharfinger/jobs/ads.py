@@ -45,7 +45,8 @@ def load_days(
     counts = dict(answers.groupBy("outcome").count().collect())
     good, failed = answers.where("outcome = 'good'"), answers.where("outcome != 'good'")
 
-    tables = {RAW_TABLE: ads.raw_rows(good)} if "good" in counts else {}
+    # One large account would otherwise be written by a single task.
+    tables = {RAW_TABLE: ads.raw_rows(good).hint("rebalance")} if "good" in counts else {}
     if counts.keys() - {"good"}:
         logger.warning("batch %s leaves failed requests unlogged: %s", run.batch_id, counts)
         tables[FAILED_REQUESTS] = failed.drop("campaigns").hint("rebalance")

@@ -19,7 +19,7 @@ from wharfinger.sinks.ledger import Load, file_ledger
 from wharfinger.sinks.warehouse import Warehouse
 from wharfinger.sources.files import FILE_DETAILS
 from wharfinger.sources.landing import Landing
-from wharfinger.sources.records import feed_rows, file_outcomes, keyed_lines, new_columns, spread
+from wharfinger.sources.records import feed_rows, file_outcomes, new_columns, repeated_keys, spread
 
 logger = logging.getLogger(__name__)
 
@@ -111,12 +111,11 @@ def _append_records(
     That way only keys are shuffled: the list is usually short, and Spark knows its size from the table.
     """
     keyed = [feed for feed in feeds if feed.record_key]
-    repeats = load.append(REPEATED_KEYS, file_audits.repeated_keys(keyed_lines(chunks, keyed))) if keyed else None
+    repeats = load.append(REPEATED_KEYS, repeated_keys(chunks, keyed)) if keyed else None
 
     def append_feed(feed: Feed) -> None:
-        rows = feed_rows(chunks, feed, new_columns(files, feed) if feed.widens else (), keep_others=not feed.widens)
-        if feed.record_key:
-            rows = file_audits.first_records(rows, feed, repeats)
+        added = new_columns(files, feed) if feed.widens else ()
+        rows = feed_rows(chunks, feed, repeats=repeats, extra_names=added, keep_others=not feed.widens)
         appended = load.append(feed.raw_table, rows)
         if check:
             check(appended)

@@ -14,7 +14,7 @@ from wharfinger.session import checkpoint
 from wharfinger.sinks.ledger import file_ledger
 from wharfinger.sinks.warehouse import Warehouse
 from wharfinger.sources.landing import Landing
-from wharfinger.sources.records import file_outcomes, keyed_lines, spread
+from wharfinger.sources.records import feed_rows, file_outcomes, keyed_lines, repeated_keys, spread
 
 
 def validate_files(warehouse: Warehouse, landing: Landing, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
@@ -48,6 +48,7 @@ def report_corrections(warehouse: Warehouse, landing: Landing, feed: Feed) -> Da
     """Write a feed's files that changed after they were loaded, which no run picks up, to ``<table>_corrections``."""
     replaced = replaced_files(landing.listing(), file_ledger(warehouse).entries())
     chunks = checkpoint(spread(landing.chunks([feed], replaced)))
-    readable, rows = file_outcomes(chunks).where("reason IS NULL"), file_audits.loadable_rows(chunks, feed)
+    readable = file_outcomes(chunks).where("reason IS NULL")
+    rows = feed_rows(chunks, feed, repeats=repeated_keys(chunks, [feed]) if feed.record_key else None)
     corrections = load_audits.unloaded_corrections(readable, rows, read_raw(warehouse, feed), feed)
     return warehouse.table(f"{feed.raw_table}_corrections").replace(corrections)

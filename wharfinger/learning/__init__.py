@@ -1 +1 @@
-"""Models learnt from the clean tables. Each learns only from before a cut-off and is judged on the rest."""
+"""Models learnt from the clean tables. Each learns only from before a cut-off and is measured on the rest."""

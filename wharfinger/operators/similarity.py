@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wharfinger.operators.joins import lookup
+from wharfinger.operators.projection import select_once
 from wharfinger.session import checkpoint
 
 # Keeps floating-point error from making a bound stricter than the threshold itself.
 _SLACK = 1e-9
 
+# Pairs of trigrams grow with the square of a text's length, so longer texts sign with single ones.
+_MOST_PAIRED_GRAMS = 64
+
 
 def similar_texts(texts: DataFrame, threshold: float, block_size: int = 1000) -> DataFrame:
     """Every ``text_1`` < ``text_2`` of one column whose trigram Jaccard ``similarity`` reaches ``threshold``.
@@ -22,63 +26,77 @@ def similar_texts(texts: DataFrame, threshold: float, block_size: int = 1000) ->
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    distinct = checkpoint(texts.toDF("text").where("length(text) >= 3").distinct())
-    signatures = checkpoint(_signatures(_rarest_first(distinct), threshold))
-
-    holders = signatures.groupBy("signature").count().where("count > 1")
-    blocks = holders.select("signature", F.ceil(F.col("count") / block_size).alias("blocks"))
-    shared = lookup(signatures, blocks, ["signature"], "inner")
-    one = shared.withColumn("block", F.pmod(F.xxhash64("text"), "blocks")).alias("one")
-    two = shared.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("two")
+    distinct = texts.toDF("text").where("length(text) >= 3").distinct()
+    numbered = checkpoint(distinct.select(F.monotonically_increasing_id().alias("id"), "text"))
+    pairs = _candidates(checkpoint(_signatures(_rarest_first(numbered), threshold)), threshold, block_size)
+    for side in ("one", "two"):
+        pairs = lookup(pairs, numbered.toDF(f"id_{side}", side), [f"id_{side}"], "inner")
 
-    # The most trigrams that a pair can share follows from what is left behind the signature, and
-    # from the bits in which their bitmaps differ.
-    sizes = F.col("one.size") + F.col("two.size")
-    differing = F.bit_count(F.col("one.bitmap").bitwiseXOR(F.col("two.bitmap")))
-    most_shared = F.least("one.remaining", "two.remaining", (sizes - differing) / 2)
-    candidates = (
-        one.join(two, ["signature", "block"])
-        .where(most_shared >= sizes * (threshold / (1 + threshold)) - _SLACK)
-        .where("one.text < two.text")
-        .select(F.col("one.text").alias("text_1"), F.col("two.text").alias("text_2"))
-        .distinct()
-    )
-    first, second = _trigrams(F.col("text_1")), _trigrams(F.col("text_2"))
+    first, second = _trigrams("one"), _trigrams("two")
     similarity = F.array_size(F.array_intersect(first, second)) / F.array_size(F.array_union(first, second))
-    return checkpoint(candidates).withColumn("similarity", similarity).where(F.col("similarity") >= threshold)
+    return (
+        select_once(pairs, ["one", "two"], similarity.alias("similarity"))
+        .where(F.col("similarity") >= threshold)
+        .selectExpr("least(one, two) AS text_1", "greatest(one, two) AS text_2", "similarity")
+    )
 
 
-def _trigrams(text: Column) -> Column:
+def _trigrams(text: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
 
 
 def _rarest_first(texts: DataFrame) -> DataFrame:
-    """Each text with its ``grams`` ordered from rare to common, and a 64-bit ``bitmap`` of them."""
-    grams = texts.select("text", F.explode(_trigrams(F.col("text"))).alias("gram"))
+    """Each text's ``id`` with its ``grams`` ordered from rare to common, and a 64-bit ``bitmap`` of them."""
+    grams = texts.select("id", F.explode(_trigrams("text")).alias("gram"))
     return (
         lookup(grams, grams.groupBy("gram").count(), ["gram"], "inner")
-        .groupBy("text")
+        .groupBy("id")
         .agg(
-            F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"),
-            F.expr("bit_or(shiftleft(1L, pmod(hash(gram), 64)))").alias("bitmap"),
+            F.expr("sort_array(collect_list(struct(count, gram))).gram AS grams"),
+            F.expr("bit_or(shiftleft(1L, pmod(hash(gram), 64))) AS bitmap"),
         )
     )
 
 
 def _signatures(ordered: DataFrame, threshold: float) -> DataFrame:
-    """One row per text and pair of its leading trigrams; single ones too where one in common can do."""
-    size = F.array_size("grams")
+    """One row per text and signature: the leading trigrams at ``first`` and ``second``, which may be one.
+
+    Single trigrams serve texts so short that one in common can do, and those that could match a long text.
+    """
+    size, first = F.array_size("grams"), F.col("first")
     least_shared = F.ceil(size * threshold - _SLACK).cast("int")
-    last = F.least(size - least_shared + 1, size - 1)
+    last = F.when(size > _MOST_PAIRED_GRAMS, first).otherwise(F.least(size - least_shared + 1, size - 1))
+    needs_singles = (least_shared == 1) | (size >= _MOST_PAIRED_GRAMS * threshold)
     return (
         ordered.withColumn("first", F.explode(F.sequence(F.lit(0), size - least_shared)))
-        .withColumn("second", F.explode(F.sequence("first", last)))
-        .where((F.col("first") < F.col("second")) | (least_shared == 1))
-        .select(
-            "text",
+        .withColumn("second", F.explode(F.sequence(first, last)))
+        .where((first < F.col("second")) | needs_singles)
+        .selectExpr(
+            "id",
             "bitmap",
-            size.alias("size"),
-            F.expr("array_size(grams) - second + if(first < second, 1, 0)").alias("remaining"),
-            F.expr("xxhash64(grams[first], grams[second])").alias("signature"),
+            "array_size(grams) AS size",
+            "array_size(grams) - second + if(first < second, 1, 0) AS remaining",
+            "xxhash64(grams[first], grams[second]) AS signature",
         )
     )
+
+
+def _candidates(signatures: DataFrame, threshold: float, block_size: int) -> DataFrame:
+    """The distinct ``id_one`` and ``id_two`` that share a signature and that no cheap bound rules out."""
+    holders = signatures.groupBy("signature").count().where("count > 1")
+    blocks = holders.select("signature", F.ceil(F.col("count") / block_size).alias("blocks"))
+    shared = lookup(signatures, blocks, ["signature"], "inner")
+    one = shared.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).alias("one")
+    two = shared.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("two")
+
+    # The most trigrams that a pair can share follows from what is left behind the signature, and
+    # from the bits in which their bitmaps differ.
+    sizes = F.col("one.size") + F.col("two.size")
+    most_shared = F.least("one.remaining", "two.remaining", (sizes - F.expr("bit_count(one.bitmap ^ two.bitmap)")) / 2)
+    return (
+        one.join(two, ["signature", "block"])
+        .where("one.id < two.id")
+        .where(most_shared >= sizes * (threshold / (1 + threshold)) - _SLACK)
+        .selectExpr("one.id AS id_one", "two.id AS id_two")
+        .distinct()
+    )

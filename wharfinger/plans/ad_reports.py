@@ -16,6 +16,7 @@ from wharfinger.sources.report_api import REQUEST_KEY, report_requests
 CAMPAIGN_KEY = ["account_id", "campaign_id"]
 
 _MONEY = "decimal(28,6)"
+_RESPONSE = (*REQUEST_KEY, "is_final", "fetched_at", "response_id")
 _SETTINGS = ("campaign_name", "campaign_status", "campaign_channel", "campaign_currency", "campaign_end_date")
 
 
@@ -98,17 +99,17 @@ def newest_good(reports: DataFrame, *also_by: str) -> DataFrame:
 
 def _entries(reports: DataFrame) -> DataFrame:
     """One row per metrics entry with its ``campaign_id``; every report and campaign keeps a row."""
+    entries = F.flatten(F.array_compact(ads.ads_of(F.col("campaign"))["metrics"]["byDate"]))
     return (
         reports.withColumn("campaign", F.explode_outer("campaigns"))
-        .withColumn("ad", F.explode_outer(ads.ads_of(F.col("campaign"))))
-        .select("*", F.col("campaign.eid").alias("campaign_id"), F.inline_outer("ad.metrics.byDate"))
+        .select(*_RESPONSE, F.col("campaign.eid").alias("campaign_id"), entries.alias("entries"))
+        .select(*_RESPONSE, "campaign_id", F.inline_outer("entries"))
     )
 
 
 def campaign_totals(reports: DataFrame) -> DataFrame:
     """The metrics of each campaign in each report. One without campaigns keeps a row with a null id."""
-    keys = [*REQUEST_KEY, "campaign_id", "is_final", "fetched_at", "response_id"]
-    return _entries(reports).groupBy(keys).agg(*_metric_totals())
+    return _entries(reports).groupBy(*_RESPONSE, "campaign_id").agg(*_metric_totals())
 
 
 def restatements(responses: DataFrame) -> DataFrame:

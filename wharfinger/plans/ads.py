@@ -2,7 +2,8 @@
 
 A response is *good* if its status is 200 and its body is complete JSON with a list of campaigns. The
 *reply* for an account and day is its newest response, good or not. Bodies are parsed before any
-shuffle and only as far as each plan needs them, so that the bulky text never moves.
+shuffle and only as far as each plan needs them, so that the bulky text never moves. A list is taken
+out of its parent before it is exploded, or each of its rows might carry a copy of the whole list.
 """
 
 from __future__ import annotations
@@ -113,13 +114,15 @@ def each_campaign(reports: DataFrame) -> DataFrame:
 
 def each_ad_group(campaigns: DataFrame, columns: Collection[str] = FLAT_COLUMNS) -> DataFrame:
     """One row per ad group, with its campaign's columns and its ``ads``. A campaign without groups gives none."""
-    return campaigns.select(*REQUEST_KEY, *campaign_columns(columns), F.explode("campaign.adgroups.ads").alias("ads"))
+    lists = campaigns.select(*REQUEST_KEY, *campaign_columns(columns), "campaign.adgroups.ads")
+    return lists.withColumn("ads", F.explode("ads"))
 
 
 def each_entry(ad_groups: DataFrame) -> DataFrame:
     """One row per ``ad`` and metrics ``entry``. An empty list keeps one row, which is null from there down."""
     ads = ad_groups.withColumn("ad", F.explode_outer("ads")).drop("ads")
-    return ads.withColumn("entry", F.explode_outer("ad.metrics.byDate"))
+    lists = ads.withColumns({"entry": F.col("ad.metrics.byDate"), "ad": F.col("ad").dropFields("metrics")})
+    return lists.withColumn("entry", F.explode_outer("entry"))
 
 
 def flatten(reports: DataFrame, columns: Collection[str] = FLAT_COLUMNS) -> DataFrame:

@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 from wharfinger.feeds.spec import Feed, Layout, per_feed, per_layout
 from wharfinger.functions.sql import text_array
 from wharfinger.functions.times import day_first_time
-from wharfinger.operators.dedup import drop_repeats, repeated_rows, repeats_of
+from wharfinger.operators.dedup import repeated_rows
 from wharfinger.session import checkpoint
 from wharfinger.sources.archives import CELL_BREAK, ROW_BREAK
 from wharfinger.sources.delimited import null_if_token
 from wharfinger.sources.files import line_widths, most_fields
-from wharfinger.sources.records import feed_rows, keyed_lines, numbered_lines, split_fields
-
-_RECORD_KEY = ["entity_key", "extraction_date", "file_name", "target"]
+from wharfinger.sources.records import RECORD_KEY, numbered_lines, split_fields
 
 
 def validate_files(chunks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -87,13 +85,13 @@ def header_drift(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         .when(in_table == 0, "extra")
         .when(F.array_position("file_order", column) != F.array_position("table_order", column), "moved")
     )
-    to_check = F.when(F.col("reason").isNull(), F.array_union(F.array_compact("names"), "known"))
     return (
         files.withColumn("known", per_feed(feeds, lambda feed: text_array(feed.columns)))
+        .where("reason IS NULL AND array_compact(names) != known")
         .withColumns(
             {"file_order": F.array_intersect("names", "known"), "table_order": F.array_intersect("known", "names")}
         )
-        .withColumn("column_name", F.explode(to_check))
+        .withColumn("column_name", F.explode(F.array_union(F.array_compact("names"), "known")))
         .select(
             "file_id",
             "target",
@@ -105,29 +103,10 @@ def header_drift(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
-def repeated_keys(keyed: DataFrame) -> DataFrame:
-    """One row per key that repeats within a file of keyed lines, with its ``copies`` and ``first_row_idx``."""
-    return repeats_of(keyed, _RECORD_KEY, "row_idx")
-
-
-def first_records(rows: DataFrame, feed: Feed, repeats: DataFrame) -> DataFrame:
-    """A feed's rows without the later records of its ``repeated_keys``. Repeats across files stay."""
-    keys = [*feed.record_key, "source_file"]
-    own = repeats.where(F.col("target") == feed.target)
-    renamed = own.select("extraction_date", "entity_key", "file_name", "first_row_idx").toDF(*keys, "first_row_idx")
-    return drop_repeats(rows, renamed, keys, "row_idx")
-
-
-def loadable_rows(chunks: DataFrame, feed: Feed) -> DataFrame:
-    """The rows that a load of these chunks would append to a feed's raw table."""
-    rows = feed_rows(chunks, feed)
-    return first_records(rows, feed, repeated_keys(keyed_lines(chunks, [feed]))) if feed.record_key else rows
-
-
 def dedup_counts(files: DataFrame, repeats: DataFrame) -> DataFrame:
     """Per readable file, the records read, repeated, removed and kept, given the ``repeated_keys``."""
-    per_file = repeats.groupBy("file_name", "target").agg(F.sum("copies").alias("copies"), F.count("*").alias("keys"))
-    return files.join(per_file, ["file_name", "target"], "left").selectExpr(
+    per_file = repeats.groupBy("file_id").agg(F.sum("copies").alias("copies"), F.count("*").alias("keys"))
+    return files.join(per_file, "file_id", "left").selectExpr(
         "file_name",
         "target",
         "records AS initial_rows",
@@ -139,10 +118,11 @@ def dedup_counts(files: DataFrame, repeats: DataFrame) -> DataFrame:
 
 def duplicate_records(keyed: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Every keyed line whose key repeats within its file, and whether the copies disagree."""
-    padded = f"zip_with(fields, names, (field, name) -> {null_if_token('field')})"
+    padded = f"zip_with(fields, sequence(1, header_width), (field, place) -> {null_if_token('field')})"
+    digest = f"md5(to_json({padded})) AS digest"
     split = keyed.withColumn("fields", split_fields(feeds))
-    records = checkpoint(split.selectExpr(*_RECORD_KEY, "row_idx", f"md5(to_json({padded})) AS digest"))
-    return repeated_rows(records, _RECORD_KEY, "row_idx", "digest").select(
+    records = checkpoint(split.selectExpr(*RECORD_KEY, "file_name", "target", "row_idx", digest))
+    return repeated_rows(records, RECORD_KEY, "row_idx", "digest").select(
         "file_name", "row_idx", "target", "extraction_date", "entity_key", "copies", "kept", "conflicting"
     )
 

@@ -137,12 +137,13 @@ def records_without_spacers(spark: SparkSession, data_dir: str) -> DataFrame:
 def records_matched_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all KPI extracts, with every column that any of them has."""
     chunks = checkpoint(_chunks(spark, data_dir, KPI_FEED))
-    return records.feed_rows(chunks, KPI_FEED, records.new_columns(chunks, KPI_FEED))
+    return records.feed_rows(chunks, KPI_FEED, extra_names=records.new_columns(chunks, KPI_FEED))
 
 
 def first_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each action extract's first record per key."""
-    return file_audits.loadable_rows(checkpoint(_chunks(spark, data_dir, ACTION_FEED)), ACTION_FEED)
+    chunks = checkpoint(_chunks(spark, data_dir, ACTION_FEED))
+    return records.feed_rows(chunks, ACTION_FEED, repeats=records.repeated_keys(chunks, [ACTION_FEED]))
 
 
 def raw_table_after_load(spark: SparkSession, data_dir: str) -> DataFrame:

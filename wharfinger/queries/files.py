@@ -19,7 +19,7 @@ from wharfinger.session import checkpoint
 from wharfinger.sinks.warehouse import PROD
 from wharfinger.sources.files import file_texts
 from wharfinger.sources.landing import route
-from wharfinger.sources.records import file_outcomes, keyed_lines, spread
+from wharfinger.sources.records import file_outcomes, repeated_keys, spread
 
 
 def _load(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -104,7 +104,7 @@ def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each extract file, the records read, repeated, removed and kept."""
     chunks = checkpoint(spread(input_tables(spark, data_dir).landing().chunks(RECEIVABLES_FEEDS)))
-    repeats = file_audits.repeated_keys(keyed_lines(chunks, RECEIVABLES_FEEDS))
+    repeats = repeated_keys(chunks, RECEIVABLES_FEEDS)
     return file_audits.dedup_counts(file_outcomes(chunks).where("reason IS NULL"), repeats)
 
 

@@ -143,10 +143,10 @@ def _reason(layout: Layout) -> str:
     return f"coalesce(damage, CASE {cases} END)"
 
 
-def _cut(judged: DataFrame) -> DataFrame:
+def _cut(files: DataFrame) -> DataFrame:
     size = f"greatest({_LEAST_CHUNK_LINES}, int(ceil(array_size(lines) / {_MOST_CHUNKS})))"
     chunks = f"""transform(
         sequence(1, greatest(array_size(lines), 1), {size}),
         start -> named_struct('first_row', bigint(start), 'lines', slice(lines, start, {size})))"""
-    counted = judged.withColumn("records", F.array_size("lines").cast("long"))
+    counted = files.withColumn("records", F.array_size("lines").cast("long"))
     return counted.selectExpr(*FILE_DETAILS, "reason", "headings", "names", "records", f"inline_outer({chunks})")

@@ -11,13 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wharfinger.feeds.spec import Feed, of_feeds, per_feed
+from wharfinger.feeds.spec import Feed, of_feeds, per_feed, per_layout
 from wharfinger.functions.sql import text_array
+from wharfinger.operators.dedup import drop_repeats, repeats_of
 from wharfinger.operators.projection import select_once
 from wharfinger.schemas import LOAD_COLUMNS
 from wharfinger.sources.delimited import null_if_token
 from wharfinger.sources.files import most_fields
 
+# Of the records of an extract that agree in these, only the first is loaded.
+RECORD_KEY = ("file_id", "extraction_date", "entity_key")
+
 # More unknown columns than this means broken headers rather than a wider extract.
 _MOST_NEW_COLUMNS = 2000
 
@@ -34,9 +38,8 @@ def file_outcomes(chunks: DataFrame) -> DataFrame:
 
 def new_columns(files: DataFrame, feed: Feed) -> list[str]:
     """The column names, sorted, that a feed's readable files have beyond those that it knows."""
-    unknown = f"explode(array_except(array_compact(names), {text_array(feed.columns)}))"
     own = files.where(of_feeds([feed])).where("reason IS NULL")
-    names = own.selectExpr(unknown).distinct().take(_MOST_NEW_COLUMNS + 1)
+    names = own.selectExpr(f"explode({_names_beyond(feed.columns)})").distinct().take(_MOST_NEW_COLUMNS + 1)
     if len(names) > _MOST_NEW_COLUMNS:
         raise ValueError(f"the {feed.target} files bring over {_MOST_NEW_COLUMNS} unknown columns")
     return sorted(name for (name,) in names)
@@ -46,55 +49,85 @@ def numbered_lines(chunks: DataFrame) -> DataFrame:
     """One row per record, with its chunk's columns, its ``line`` and its number in the file, ``row_idx``."""
     shared = [name for name in chunks.columns if name not in ("first_row", "lines")]
     exploded = chunks.selectExpr(*shared, "first_row", "posexplode(lines) AS (place, line)")
-    return exploded.selectExpr(*shared, "line", "bigint(first_row + place) AS row_idx")
+    return exploded.selectExpr(*shared, "line", "first_row + place AS row_idx")
 
 
 def split_fields(feeds: Sequence[Feed]) -> Column:
     """The fields of a numbered ``line`` as they were delivered."""
-    return per_feed(feeds, lambda feed: feed.layout.dialect.fields("line"))
+    return per_layout(feeds, lambda layout: layout.dialect.fields("line"))
 
 
 def keyed_lines(chunks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """The numbered lines of feeds with a record key, with its parts as ``extraction_date`` and ``entity_key``.
+    """The numbered lines of feeds with a record key, with their ``RECORD_KEY``.
 
     Lines are split only as far as their key reaches.
     """
     positions = per_feed(feeds, lambda feed: _positions(text_array(feed.record_key)))
-    lines = numbered_lines(chunks.where(of_feeds(feeds)).withColumn("positions", positions))
-    key = per_feed(feeds, lambda feed: _pick(feed.layout.dialect.fields("line", "array_max(positions) + 2")))
-    kept = ("file_name", "target", "names", "row_idx", "line")
+    per_chunk = {"positions": positions, "header_width": F.array_size("names")}
+    lines = numbered_lines(chunks.where(of_feeds(feeds)).withColumns(per_chunk))
+    key = per_layout(feeds, lambda layout: _pick(layout.dialect.fields("line", "array_max(positions) + 2")))
+    kept = ("file_id", "file_name", "target", "header_width", "row_idx", "line")
     keyed = select_once(lines, kept, key.alias("key"))
     return keyed.selectExpr(*kept, "key[0] AS extraction_date", "key[1] AS entity_key")
 
 
-def feed_rows(chunks: DataFrame, feed: Feed, extra_names: Sequence[str] = (), keep_others: bool = False) -> DataFrame:
-    """A feed's records as its columns, then ``extra_names``, ``source_file`` and ``row_idx``.
+def repeated_keys(chunks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """One row per ``RECORD_KEY`` that repeats, with its file's name, its ``copies`` and its ``first_row_idx``."""
+    return repeats_of(keyed_lines(chunks, feeds), ["file_name", "target", *RECORD_KEY], "row_idx")
+
+
+def feed_rows(
+    chunks: DataFrame,
+    feed: Feed,
+    *,
+    repeats: DataFrame | None = None,
+    extra_names: Sequence[str] = (),
+    keep_others: bool = False,
+) -> DataFrame:
+    """A feed's records as its columns, then any extra ones, ``source_file`` and ``row_idx``.
 
     Null tokens, absent columns and the missing fields of short records are null. Over-long records
-    are left out. An extra column that is unnamed or named like a load column gets the prefix
-    ``delivered_``. With ``keep_others``, any further columns of a file follow as the map ``other_columns``.
+    are left out.
+
+    Args:
+        repeats: The ``repeated_keys`` of the chunks, to keep only the first record of each.
+        extra_names: Further columns to read. One that is unnamed or named like a load column gets
+            the prefix ``delivered_``.
+        keep_others: Whether all remaining columns of a file follow as the map ``other_columns``.
     """
-    layout, wanted = feed.layout, [*feed.columns, *extra_names]
+    wanted = [*feed.columns, *extra_names]
+    values = {name: f"get(picked, {place})" for place, name in enumerate(wanted)}
+    records = _picked_records(chunks, feed, wanted)
+    if feed.record_key and repeats is not None:
+        key = {part: F.expr(values[name]) for part, name in zip(RECORD_KEY[1:], feed.record_key)}
+        records = drop_repeats(records.withColumns(key), repeats, RECORD_KEY, "row_idx")
+
+    columns = {f"delivered_{name}" if name in ("", *LOAD_COLUMNS) else name: value for name, value in values.items()}
+    columns |= {"source_file": "file_name", "row_idx": "row_idx"}
+    if keep_others:
+        columns["other_columns"] = f"map_from_arrays(others, slice(picked, {len(wanted) + 1}, array_size(others)))"
+    return records.selectExpr(*columns.values()).toDF(*columns)
+
+
+def _picked_records(chunks: DataFrame, feed: Feed, wanted: Sequence[str]) -> DataFrame:
+    """Each well-formed record with its values ``picked``: the wanted columns, then its file's ``others``."""
+    layout = feed.layout
     per_chunk = {
-        "others": f"array_except(array_compact(names), {text_array(wanted)})",
-        "positions": _positions(f"array_union({text_array(wanted)}, array_compact(names))"),
-        "most_fields": most_fields(layout),
+        "others": F.expr(_names_beyond(wanted)),
+        "positions": F.expr(_positions(f"concat({text_array(wanted)}, {_names_beyond(wanted)})")),
+        "most_fields": F.expr(most_fields(layout)),
     }
-    own = chunks.where(of_feeds([feed])).withColumns({name: F.expr(sql) for name, sql in per_chunk.items()})
-    lines, fields = numbered_lines(own), layout.dialect.fields("line")
+    lines, fields = numbered_lines(chunks.where(of_feeds([feed])).withColumns(per_chunk)), layout.dialect.fields("line")
     if layout.skips_long_records:
         lines = lines.where(f"{layout.dialect.width('line')} <= most_fields")
     if layout.mend:
         lines = lines.withColumn("fields", F.expr(f"transform({fields}, field -> {null_if_token('field')})"))
         fields = layout.mend("fields")
+    return select_once(lines, ["file_id", "file_name", "row_idx", "others"], F.expr(_pick(fields)).alias("picked"))
 
-    names = [f"delivered_{name}" if name in ("", *LOAD_COLUMNS) else name for name in wanted]
-    columns = {name: f"get(picked, {place})" for place, name in enumerate(names)}
-    columns |= {"source_file": "file_name", "row_idx": "row_idx"}
-    if keep_others:
-        columns["other_columns"] = f"map_from_arrays(others, slice(picked, {len(wanted) + 1}, array_size(others)))"
-    picked = select_once(lines, ["file_name", "row_idx", "others"], F.expr(_pick(fields)).alias("picked"))
-    return picked.selectExpr(*columns.values()).toDF(*columns)
+
+def _names_beyond(known: Sequence[str]) -> str:
+    return f"array_except(array_compact(names), {text_array(known)})"
 
 
 def _positions(wanted: str) -> str:
