@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from wharfinger.feeds.receivables import BUYER, ITEM
 from wharfinger.operators.joins import lookup
 
-# Delays and terms beyond this many days are mistakes or disputes, and count as this many.
-_MOST_DAYS = 120
+# Longer delays and terms count as these, or one mistyped date would outweigh all of a buyer's other invoices.
+_MOST_DELAY_DAYS = 14
+_MOST_TERM_DAYS = 120
 
 # A buyer's habit starts from this many punctual payments, so that one invoice does not define it.
 _PRIOR_ITEMS = 1
@@ -28,7 +29,8 @@ _PRIOR_ITEMS = 1
 def split_items(items: DataFrame, cut_off: date) -> tuple[DataFrame, DataFrame]:
     """The items with a due date, with ``delay`` and ``was_late``: those cleared before ``cut_off``, and the rest."""
     delay = F.datediff("cleared_on", "due_on")
-    labelled = items.where("due_on IS NOT NULL").withColumns({"delay": _clip(delay), "was_late": delay > 0})
+    outcome = {"delay": _clip(delay, _MOST_DELAY_DAYS), "was_late": delay > 0}
+    labelled = items.where("due_on IS NOT NULL").withColumns(outcome)
     is_known = F.coalesce(F.col("cleared_on") < cut_off, F.lit(False))
     return labelled.where(is_known), labelled.where(~is_known)
 
@@ -68,15 +70,15 @@ def quality(scores: DataFrame) -> DataFrame:
     )
 
 
-def _clip(days: Column) -> Column:
-    return F.when(F.abs(days) > _MOST_DAYS, F.signum(days).cast("int") * _MOST_DAYS).otherwise(days)
+def _clip(days: Column, most: int) -> Column:
+    return F.when(days > most, most).when(days < -most, -most).otherwise(days)
 
 
 def _with_features(items: DataFrame) -> DataFrame:
     numbers = {
         "habit": F.col("past_delay") / (F.col("past_items") + _PRIOR_ITEMS),
         "log_amount": F.log1p(F.abs("initial_amount")),
-        "terms": _clip(F.datediff("due_on", "issued_on")),
+        "terms": _clip(F.datediff("due_on", "issued_on"), _MOST_TERM_DAYS),
     }
     filled = items.withColumns({name: F.zeroifnull(value) for name, value in numbers.items()})
     hasher = FeatureHasher(inputCols=["method_of_payment_code", "item_currency"], outputCol="kinds", numFeatures=1024)

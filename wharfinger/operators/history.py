@@ -36,9 +36,8 @@ def spells(
 
 
 def _as_versions(changes: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
-    opened = F.col("valid_from")
-    identity = version_id(key, "valid_from").alias("scd_id")
-    return changes.select(*columns, identity, opened.alias("updated_at"), opened, "valid_to")
+    stamps = {"scd_id": version_id(key, "valid_from"), "updated_at": F.col("valid_from")}
+    return changes.withColumns(stamps).selectExpr(*columns, *VERSION_COLUMNS)
 
 
 def build_history(observations: DataFrame, key: str, time: str) -> DataFrame:
@@ -52,7 +51,7 @@ def extend_history(history: DataFrame, observations: DataFrame, key: str, time:
     A new key opens a version. An equal hash changes nothing. A different one closes the open version
     and opens another. Closed versions cannot change, so they pass by without being shuffled.
     """
-    still_open = history.where("valid_to IS NULL").select(*observations.columns, F.lit(0).alias("_step"))
+    still_open = history.where("valid_to IS NULL").selectExpr(*observations.columns, "0 AS _step")
     timeline = still_open.union(observations.withColumn("_step", F.lit(1)))
     changes = spells(timeline, [key], time, F.col("row_hash"), order=["_step", time])
     return _as_versions(changes, observations.columns, key).unionByName(history.where("valid_to IS NOT NULL"))
@@ -64,7 +63,7 @@ def rewind_history(history: DataFrame, cuts: DataFrame, key: str) -> DataFrame:
         history.join(cuts, key, "left")
         .where("since IS NULL OR valid_from < since")
         .withColumn("valid_to", F.expr("CASE WHEN since IS NULL OR valid_to < since THEN valid_to END"))
-        .select(history.columns)
+        .selectExpr(*history.columns)
     )
 
 

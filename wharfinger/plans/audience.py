@@ -17,6 +17,7 @@ from wharfinger.functions.times import week_start
 from wharfinger.operators.dedup import first_per_key, latest_load
 from wharfinger.operators.graph import connected_components, tree_roots
 from wharfinger.operators.joins import lookup
+from wharfinger.operators.projection import select_once
 from wharfinger.operators.sessions import with_session_start
 from wharfinger.operators.similarity import similar_texts
 from wharfinger.session import checkpoint
@@ -56,10 +57,9 @@ def daily_reads(reads: DataFrame) -> DataFrame:
     """Per report and day: reads, readers, first-time readers and all readers so far."""
     first_day = F.min("read_day").over(Window.partitionBy("doc_id", "email"))
     return (
-        reads.where("doc_id IS NOT NULL")
+        _timed_report_reads(reads)
         .groupBy("doc_id", "email", F.col("read_at").cast("date").alias("read_day"))
         .count()
-        .where("read_day IS NOT NULL")
         .withColumn("is_new", F.col("email").isNotNull() & (F.col("read_day") == first_day))
         .groupBy("doc_id", "read_day")
         .agg(
@@ -75,7 +75,8 @@ def top_reports(reads: DataFrame, places: int = 3) -> DataFrame:
     """Each analyst's reports with the most readers in every week; ties go to the smaller id."""
     reads = checkpoint(reads.select("doc_id", "email", "analyst", "read_at"))
     weekly = (
-        reads.dropna(subset=["doc_id", "email", "read_at"])
+        _timed_report_reads(reads)
+        .where("email IS NOT NULL")
         .groupBy("doc_id", week_start(F.col("read_at")).alias("week_start"))
         .agg(F.count_distinct("email").alias("readers"))
     )
@@ -131,7 +132,8 @@ def audience_overlap(reads: DataFrame, feeds: Sequence[str]) -> DataFrame:
 def reach_sketches(reads: DataFrame) -> DataFrame:
     """Per report and week, the number of reads and a HyperLogLog ``sketch`` of the readers."""
     return (
-        reads.dropna(subset=["doc_id", "email", "read_at"])
+        _timed_report_reads(reads)
+        .where("email IS NOT NULL")
         .groupBy("doc_id", week_start(F.col("read_at")).alias("week_start"))
         .agg(F.count("*").alias("read_count"), F.hll_sketch_agg("email", _SKETCH_BITS).alias("sketch"))
     )
@@ -186,3 +188,8 @@ def matching_firm_names(reads: DataFrame, threshold: float = 0.7) -> DataFrame:
     plain = F.lower(F.regexp_replace("firm_name", "[^A-Za-z0-9]", ""))
     names = reads.select("firm_name").distinct().select(plain)
     return similar_texts(names, threshold).toDF("name_1", "name_2", "similarity")
+
+
+def _timed_report_reads(reads: DataFrame) -> DataFrame:
+    """The ``doc_id``, ``email`` and ``read_at`` of the reads that have a report and a time."""
+    return select_once(reads, [], "doc_id", "email", "read_at").dropna(subset=["doc_id", "read_at"])

@@ -15,6 +15,7 @@ from wharfinger.functions.text import amount
 from wharfinger.functions.times import day_first_date, load_day, loose_form, loose_time
 from wharfinger.operators.dedup import repeats_of
 from wharfinger.operators.joins import lookup
+from wharfinger.operators.projection import select_once
 from wharfinger.plans.readership import ReadershipModel
 from wharfinger.schemas import LOAD_STAMP
 
@@ -169,9 +170,10 @@ def load_lags(raw: RawTables, models: Sequence[ReadershipModel]) -> DataFrame:
     lag = F.datediff(load_day(LOAD_STAMP), loose_time("text").cast("date"))
     whole_feed, rows = Window.partitionBy("feed"), F.sum("row_count")
     return (
-        reads.groupBy("feed", lag.alias("lag_days"))
-        .agg(F.count("*").alias("row_count"))
+        select_once(reads, ["feed"], lag.alias("lag_days"))
         .where("lag_days IS NOT NULL")
+        .groupBy("feed", "lag_days")
+        .agg(F.count("*").alias("row_count"))
         .withColumn("share_loaded", rows.over(whole_feed.orderBy("lag_days")) / rows.over(whole_feed))
     )
 

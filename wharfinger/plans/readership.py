@@ -71,7 +71,7 @@ class ReadershipModel:
     def with_times(self, rows: DataFrame) -> DataFrame:
         """The feed columns and load stamp of raw rows, with the times parsed."""
         parsed = {name: self.parse_time(name) for name in self.time_columns}
-        return rows.select(*self.feed.columns, LOAD_STAMP).withColumns(parsed)
+        return rows.selectExpr(*self.feed.columns, LOAD_STAMP).withColumns(parsed)
 
 
 def without_excluded_documents(raw: DataFrame, id_column: str) -> DataFrame:
@@ -103,7 +103,7 @@ def clean_c(raw: DataFrame) -> DataFrame:
     """The most recently loaded copy of each read, renamed, with the report number as ``doc_id``."""
     reads = MODEL_C.with_times(latest_load(raw, READ_KEY_C)).withColumnsRenamed(_C_RENAMES)
     others = [name for name in reads.columns if name != "email"]
-    return reads.select(report_number(FEED_C, "raw_doc_id").alias("doc_id"), "email", *others)
+    return reads.withColumn("doc_id", report_number(FEED_C, "raw_doc_id")).selectExpr("doc_id", "email", *others)
 
 
 def clean_d(raw: DataFrame) -> DataFrame:
@@ -114,9 +114,8 @@ def clean_d(raw: DataFrame) -> DataFrame:
 def clean_e(raw: DataFrame) -> DataFrame:
     """The most recently loaded copy of each read of a reported document, with its ``doc_id``."""
     newest = latest_load(without_excluded_documents(raw, "local_doc_id"), READ_KEY_E)
-    doc_id = report_number(FEED_E, "local_doc_id").alias("doc_id")
-    reads = MODEL_E.with_times(newest).select(*FEED_E.columns, doc_id, LOAD_STAMP)
-    return reads.withColumnRenamed("local_doc_id", "raw_doc_id")
+    reads = MODEL_E.with_times(newest).withColumn("doc_id", report_number(FEED_E, "local_doc_id"))
+    return reads.selectExpr(*FEED_E.columns, "doc_id", LOAD_STAMP).withColumnRenamed("local_doc_id", "raw_doc_id")
 
 
 MODEL_A = ReadershipModel(

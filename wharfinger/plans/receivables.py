@@ -72,7 +72,7 @@ def _parse_strictly(raw: DataFrame) -> DataFrame:
 
 def extract_log(raw: DataFrame, extract: Extract) -> DataFrame:
     """Every raw row with its extraction time parsed. A malformed time fails the query."""
-    return _parse_strictly(raw).select(extract.columns)
+    return _parse_strictly(raw).selectExpr(*extract.columns)
 
 
 def current_rows(raw: DataFrame, extract: Extract) -> DataFrame:
@@ -81,7 +81,7 @@ def current_rows(raw: DataFrame, extract: Extract) -> DataFrame:
     Null keys count as one entity. A malformed extraction time fails the query.
     """
     newest = current_state(_parse_strictly(raw), extract.key, EXTRACTED)
-    return newest.where(extract.in_scope).select(extract.columns)
+    return newest.where(extract.in_scope).selectExpr(*extract.columns)
 
 
 def kpi_rows(raw: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ def _hashed(rows: DataFrame, extract: Extract) -> DataFrame:
 def snapshot(current: DataFrame, extract: Extract) -> DataFrame:
     """A current-state table as observations for the history."""
     complete = current.dropna(subset=[extract.key, EXTRACTED])
-    return _hashed(complete, extract).select("row_hash", *extract.columns)
+    return _hashed(complete, extract).selectExpr("row_hash", *extract.columns)
 
 
 def observations(rows: DataFrame, extract: Extract) -> DataFrame:
@@ -143,7 +143,7 @@ def observations(rows: DataFrame, extract: Extract) -> DataFrame:
     Hashing comes before the shuffle, so that a report on a few columns moves only those.
     """
     last_loaded = latest_load(_hashed(rows, extract), [extract.key, EXTRACTED])
-    return last_loaded.where(extract.in_scope).select("row_hash", *extract.columns)
+    return last_loaded.where(extract.in_scope).selectExpr("row_hash", *extract.columns)
 
 
 def full_history(raw: DataFrame, extract: Extract) -> DataFrame:
