@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from dataclasses import replace
 from datetime import UTC, date, datetime
 
@@ -78,6 +79,13 @@ def test_rows_of_a_stopped_load_stay_hidden_even_if_its_batch_id_is_used_again(s
     assert read_raw(warehouse, FEED_A).count() == 2
 
 
+def test_a_load_is_undone_by_removing_its_ledger_folder(spark, warehouse):
+    load_files(warehouse, made_up.landing(spark, landed("a", "readership.csv", "UUID\nwrong")), [FEED_A], Run(RUN_TIME))
+    shutil.rmtree(warehouse.log("file_ledger").writes()[-1].path.removeprefix("file:"))
+    load_files(warehouse, made_up.landing(spark, landed("a", "readership.csv", "UUID\nright")), [FEED_A], Run(RUN_TIME))
+    assert_same_rows(read_raw(warehouse, FEED_A).select("uuid"), [("right",)])
+
+
 def test_a_day_stopped_at_every_step_and_run_twice_gives_the_tables_of_one_run(spark, warehouse):
     receivables.run_extract(warehouse, made_up.landing(spark, actions_file(1, "A")), ACTIONS, Run(YESTERDAY))
     landing = made_up.landing(spark, actions_file(1, "A"), actions_file(2, "passed over"), actions_file(3, "B"))

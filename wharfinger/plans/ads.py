@@ -1,9 +1,9 @@
 """From nested ad reports to flat rows.
 
 A response is *good* if its status is 200 and its body is complete JSON with a list of campaigns. The
-*reply* for an account and day is its newest response, good or not. Bodies are parsed before any
-shuffle and only as far as each plan needs them, so that the bulky text never moves. A list is taken
-out of its parent before it is exploded, or each of its rows might carry a copy of the whole list.
+*reply* for an account and day is its newest response, good or not. Bodies are parsed before the
+replies are chosen, and only as far as each plan needs, so that step moves none of the bulky text. A list
+is taken out of its parent before it is exploded, or each of its rows might carry a copy of the whole list.
 """
 
 from __future__ import annotations

@@ -33,6 +33,8 @@ TUNING = {
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # For the same reason, a table that looks small enough to broadcast on disk may be far from it.
+    "spark.sql.sources.fileCompressionFactor": "20",
     # A key with a third of all rows must count as skewed on a few partitions too.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
