@@ -13,6 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wharfinger.functions.sql import text_array
 from wharfinger.functions.times import week_start
 from wharfinger.operators.dedup import first_per_key, latest_load
 from wharfinger.operators.graph import connected_components, tree_roots
@@ -88,9 +89,11 @@ def top_reports(reads: DataFrame, places: int = 3) -> DataFrame:
     )
 
 
-def sessions(reads: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
+def sessions(reads: DataFrame, feeds: Sequence[str], gap: timedelta = timedelta(minutes=30)) -> DataFrame:
     """One row per reader and session; a pause longer than ``gap`` starts the next."""
     timed = checkpoint(reads.select("email", "read_at", "doc_id", "feed")).dropna(subset=["email", "read_at"])
+    # Feeds are counted as bits, since a second distinct count would triple the rows shuffled.
+    feed_bit = F.expr(f"shiftleft(1L, int(array_position({text_array(feeds)}, feed)))")
     return (
         with_session_start(timed, "email", "read_at", gap)
         .groupBy("email", "started_at")
@@ -98,7 +101,7 @@ def sessions(reads: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFr
             F.max("read_at").alias("ended_at"),
             F.count("*").alias("read_count"),
             F.count_distinct("doc_id").alias("documents"),
-            F.count_distinct("feed").alias("feeds"),
+            F.bit_count(F.bit_or(feed_bit)).alias("feeds"),
         )
     )
 

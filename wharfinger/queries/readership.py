@@ -18,6 +18,8 @@ from wharfinger.run import Run
 from wharfinger.sinks.ledger import file_ledger
 from wharfinger.sources.tables import TableFolder
 
+_FEED_NAMES = [feed.target for feed in READERSHIP_FEEDS]
+
 
 def all_reads(tables: TableFolder) -> DataFrame:
     """The combined reads straight from the raw tables, so that a report reads only its own columns."""
@@ -114,13 +116,12 @@ def analyst_top_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reader_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reader's sessions across all feeds; over 30 minutes without a read ends one."""
-    return audience.sessions(all_reads(input_tables(spark, data_dir)))
+    return audience.sessions(all_reads(input_tables(spark, data_dir)), _FEED_NAMES)
 
 
 def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of their audience every two feeds share."""
-    feeds = [feed.target for feed in READERSHIP_FEEDS]
-    return audience.audience_overlap(all_reads(input_tables(spark, data_dir)), feeds)
+    return audience.audience_overlap(all_reads(input_tables(spark, data_dir)), _FEED_NAMES)
 
 
 def approx_document_reach(spark: SparkSession, data_dir: str) -> DataFrame:
