@@ -101,7 +101,7 @@ def sessions(reads: DataFrame, feeds: Sequence[str], gap: timedelta = timedelta(
             F.max("read_at").alias("ended_at"),
             F.count("*").alias("read_count"),
             F.count_distinct("doc_id").alias("documents"),
-            F.bit_count(F.bit_or(feed_bit)).alias("feeds"),
+            F.bit_count(F.bit_or(feed_bit)).cast("long").alias("feeds"),
         )
     )
 
