@@ -16,7 +16,7 @@ from tests.support.compare import assert_same_rows
 from tests.support.made_up import YESTERDAY, frame, landed
 from tests.support.plain_files import split_text
 from wharfinger import LandingFolders
-from wharfinger.feeds import FEED_A, KPI_FEED, TRANSACTION_FEED
+from wharfinger.feeds import FEED_A, FEED_B, KPI_FEED, TRANSACTION_FEED
 from wharfinger.plans import ads
 from wharfinger.session import checkpoint
 from wharfinger.sources import archives, graphql, records
@@ -133,11 +133,39 @@ def test_unquoted_files_read_in_splits_give_what_they_give_read_whole(spark, tmp
     assert records.feed_rows(split, TRANSACTION_FEED).count() == 601
 
 
-def test_a_quoted_file_too_large_for_one_task_is_reported_rather_than_opened(spark, tmp_path):
-    (tmp_path / "readership_small.csv").write_text("UUID\n1")
-    (tmp_path / "readership_large.csv").write_text("UUID\n1\n2")
-    chunks = LandingFolders(spark, {"a": str(tmp_path)}, split_bytes=0, most_bytes=6).chunks([FEED_A])
-    assert_same_rows(chunks.select("records", "reason"), [(1, None), (None, "the file has over 6 bytes")])
+def test_quoted_files_read_in_splits_give_what_they_give_read_whole(spark, tmp_path):
+    header = '\ufeffUUID,"Title",Authors\r\n'
+    body = "".join(f'{number},"caf\u00e9, ""x""\r\n\n\U0001f4c8",5" disk\r\n' for number in range(40))
+    contents = {
+        "sound": header + body,
+        "one field over many splits": header + '1,"' + "line\n" * 200 + '",last\n' + body,
+        "only quotes and breaks": header + '"\n' * 400,
+        "header over many splits": 'UUID,"' + "\n" * 400 + '"\n1,2\n',
+        "never closed": header + body + '1,"' + "line\n" * 200,
+    }
+    chance, pieces = random.Random(7), ["a", ",", ",", '"', '"', '""', "\n", "\n", "\r\n", "\r"]
+    contents |= {f"jumble {number}": header + "".join(chance.choices(pieces, k=500)) + "a" for number in range(12)}
+    for name, content in contents.items():
+        (tmp_path / f"readership {name}.csv").write_bytes(content.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "101")
+    whole, split = (
+        checkpoint(LandingFolders(session, {"a": str(tmp_path)}, size, most_bytes=size).chunks([FEED_A]))
+        for size in (1 << 20, 0)
+    )
+
+    assert split.count() > whole.count() == len(contents)
+    outcome = ("file_name", "reason", "headings", "records")
+    assert_same_rows(*(records.file_outcomes(way).select(*outcome) for way in (split, whole)))
+    assert_same_rows(*(records.numbered_lines(way).select("file_name", "row_idx", "line") for way in (split, whole)))
+    assert records.feed_rows(split, FEED_A).where("source_file LIKE '%sound%' AND authors = '5\" disk'").count() == 40
+
+
+def test_an_archive_too_large_for_one_task_is_reported_rather_than_opened(spark, tmp_path):
+    size = (tmp_path / "small.zip").write_bytes(made_up.archive({"views": "1"}))
+    (tmp_path / "large.zip").write_bytes(made_up.archive({"views": "1\n2"}))
+    chunks = LandingFolders(spark, {"b": str(tmp_path)}, split_bytes=0, most_bytes=size).chunks([FEED_B])
+    assert_same_rows(chunks.select("records", "reason"), [(1, None), (None, f"the file has over {size} bytes")])
 
 
 def test_live_requests_are_made_once_each_and_fail_alone(spark, tmp_path):

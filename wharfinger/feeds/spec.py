@@ -88,9 +88,8 @@ class Layout:
 
     @property
     def splittable(self) -> bool:
-        """Whether files are plain text with the header first, in which every LF ends a record."""
-        is_plain = self.dialect == Dialect(self.dialect.separator, quoted=False)
-        return is_plain and not (self.unpack or self.header_markers or self.fixed_names)
+        """Whether files are plain lines of text with the header first, so that many tasks can read one."""
+        return self.dialect.line_break == "\n" and not (self.unpack or self.header_markers or self.fixed_names)
 
 
 @dataclass(frozen=True)

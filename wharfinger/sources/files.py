@@ -57,7 +57,7 @@ def file_texts(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 def whole_file_chunks(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The chunks of routed files that come with their whole ``content``."""
     below_header = {
-        "unclosed": per_layout(feeds, lambda layout: layout.dialect.ends_inside_quotes("try_element_at(lines, -1)")),
+        "unclosed": is_unclosed(feeds, "lines"),
         "headings": per_layout(feeds, lambda layout: layout.dialect.fields("get(lines, header - 1)")),
         "lines": F.expr("slice(lines, header + 1, array_size(lines))"),
     }
@@ -77,6 +77,12 @@ def with_verdict(opened: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return opened.withColumn("names", per_layout(feeds, _column_names)).withColumn("reason", per_layout(feeds, _reason))
 
 
+def is_unclosed(feeds: Sequence[Feed], lines: str) -> Column:
+    """Whether the last of some ``lines`` ends inside a quoted field."""
+    last_line = f"coalesce(try_element_at({lines}, -1), '')"
+    return per_layout(feeds, lambda layout: layout.dialect.ends_inside_quotes(last_line))
+
+
 def line_widths(layout: Layout) -> str:
     """SQL for the number of fields in each of the ``lines``."""
     return f"transform(lines, line -> {layout.dialect.width('line')})"

@@ -1,23 +1,27 @@
-"""Opening unquoted text files of any size, of which many tasks each read a part.
+"""Opening text files of any size, of which many tasks each read a part.
 
-A line break always ends a record there, so Spark's text source can split them. What concerns a file
-as a whole then comes from one summary row per chunk. The result equals that of ``whole_file_chunks``
-but for where the chunks begin.
+Spark's text source splits them at line breaks, and runs of lines become chunks. What concerns a file
+as a whole, such as which of those breaks lie inside a quoted field, comes from one summary row per
+chunk. The result equals that of ``whole_file_chunks`` but for where the chunks begin.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wharfinger.feeds.spec import Feed, per_layout
+from wharfinger.feeds.spec import Feed, of_feeds, per_layout
+from wharfinger.operators.projection import select_once
 from wharfinger.session import checkpoint
-from wharfinger.sources.files import CHUNK_COLUMNS, FILE_DETAILS, NOT_UTF8, widest_line, with_verdict
+from wharfinger.sources.files import CHUNK_COLUMNS, FILE_DETAILS, NOT_UTF8, is_unclosed, widest_line, with_verdict
 
 _CHUNK_LINES = 10_000
 
+_CHUNK_KEY = ["file_id", "place"]
+_JOINED_TEXT = "array_join(sort_array(collect_list(struct(position, text))).text, '') AS text"
+
 
 def split_file_chunks(files: DataFrame, text: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The chunks of routed ``files``, from a scan of their ``text``.
@@ -25,10 +29,14 @@ def split_file_chunks(files: DataFrame, text: DataFrame, feeds: Sequence[Feed])
     That scan has a ``file_id``, the ``value`` up to each LF, and the byte offset of its ``split``. It
     must not have been shuffled, as its order within a split is the only trace of the lines' order.
     """
-    chunks = checkpoint(_gather(text))
-    verdicts = with_verdict(_summarize(chunks.join(files, "file_id"), feeds), feeds)
+    runs = checkpoint(_gather(text).join(files.select(*FILE_DETAILS), "file_id"))
+    if quoted := [feed for feed in feeds if feed.layout.dialect.quoted]:
+        mended = checkpoint(_whole_records(runs.where(of_feeds(quoted)), quoted))
+        runs = runs.where(~of_feeds(quoted)).unionByName(mended)
+    chunks = select_once(runs, [*FILE_DETAILS, "place", "is_utf8"], _lines(feeds, "text").alias("lines"))
     return (
-        chunks.join(verdicts, ["file_id", "place"])
+        chunks.select(*_CHUNK_KEY, "lines")
+        .join(with_verdict(_summarize(chunks, feeds), feeds), _CHUNK_KEY)
         .withColumn("first_row", F.greatest("lines_before", F.lit(1)))
         .withColumn("lines", F.expr("if(lines_before = 0, slice(lines, 2, array_size(lines)), lines)"))
         .where("if(records > 0, array_size(lines) > 0, is_first)")
@@ -37,16 +45,62 @@ def split_file_chunks(files: DataFrame, text: DataFrame, feeds: Sequence[Feed])
     )
 
 
+def _lines(feeds: Sequence[Feed], text: str) -> Column:
+    return per_layout(feeds, lambda layout: layout.dialect.lines(text))
+
+
 def _gather(text: DataFrame) -> DataFrame:
-    """Runs of consecutive ``lines``, without the empty ones, and their ``place`` in the file."""
-    in_order = "sort_array(collect_list(struct(position, value))).value"
-    without_return = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
+    """Runs of consecutive lines as one ``text`` each, and their ``place`` in the file."""
     return (
-        text.withColumn("position", F.monotonically_increasing_id())
+        text.withColumns({"position": F.monotonically_increasing_id(), "text": F.concat("value", F.lit("\n"))})
         .groupBy("file_id", F.expr(f"struct(split, position div {_CHUNK_LINES})").alias("place"))
-        .agg(
-            F.expr(f"array_remove(transform({in_order}, line -> {without_return}), '')").alias("lines"),
-            F.bool_and(F.is_valid_utf8("value")).alias("is_utf8"),
+        .agg(F.expr(_JOINED_TEXT), F.bool_and(F.is_valid_utf8("value")).alias("is_utf8"))
+    )
+
+
+def _whole_records(runs: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The runs, after each that begins inside a quoted field has handed that record's rest to its ``owner``.
+
+    A field that is never closed may be as long as its file, which is unreadable anyway, so its rest is left out.
+    """
+    rest_length = F.when(F.col("is_inside"), F.length(_lines(feeds, """'"' || text""")[0]) - 1).otherwise(0)
+    pieces = """inline(array(
+        named_struct('place', coalesce(owner, place), 'text', if(never_closed, '', left(text, rest_length))),
+        named_struct('place', place, 'text', substring(text, rest_length + 1))))"""
+    return (
+        runs.join(_quote_states(runs, feeds), _CHUNK_KEY)
+        .withColumn("rest_length", rest_length)
+        .selectExpr(*FILE_DETAILS, "is_utf8", "place AS position", pieces)
+        .groupBy(*FILE_DETAILS, "place")
+        .agg(F.expr(_JOINED_TEXT), F.bool_and("is_utf8").alias("is_utf8"))
+    )
+
+
+def _quote_states(runs: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Whether each run begins inside a quoted field, and the last run before it in which a record begins.
+
+    A task cannot know that by itself, so it reads its run both ways (Ge et al., 2019). A run then either
+    ends the same both ways, which settles the state, or passes the state on, or flips it.
+    """
+    both_ways = [_lines(feeds, "text").alias("outside"), _lines(feeds, """'"' || text""").alias("inside")]
+    readings = select_once(runs, [*_CHUNK_KEY, "target"], *both_ways).select(
+        *_CHUNK_KEY,
+        is_unclosed(feeds, "outside").alias("opens"),
+        is_unclosed(feeds, "inside").alias("stays_open"),
+        (F.array_size("inside") > 1).alias("goes_on"),
+    )
+    in_order = Window.partitionBy("file_id").orderBy("place")
+    settled = F.last(F.expr("if(opens = stays_open, opens != flipped, NULL)"), ignorenulls=True).over(in_order)
+    owner = F.last(F.expr("if(goes_on OR NOT is_inside, place, NULL)"), ignorenulls=True)
+    return (
+        readings.withColumn("flipped", F.expr("count_if(opens AND NOT stays_open)").over(in_order) % 2 == 1)
+        .withColumn("ends_inside", F.coalesce(settled, F.lit(False)) != F.col("flipped"))
+        .withColumn("is_inside", F.lag("ends_inside", default=False).over(in_order))
+        .select(
+            *_CHUNK_KEY,
+            "is_inside",
+            owner.over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("owner"),
+            F.max_by("ends_inside", "place").over(Window.partitionBy("file_id")).alias("never_closed"),
         )
     )
 
@@ -62,6 +116,7 @@ def _summarize(chunks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         F.array_size("lines").alias("size"),
         F.get("lines", 0).alias("first_line"),
         per_layout(feeds, widest_line).alias("widest"),
+        is_unclosed(feeds, "lines").alias("unclosed"),
     )
     return measured.withColumns(
         {
@@ -71,6 +126,6 @@ def _summarize(chunks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
             "header": F.min_by("first_line", F.when(size > 0, F.col("place"))).over(file),
             "widest": F.max("widest").over(file),
             "damage": F.when(~F.min("is_utf8").over(file), NOT_UTF8),
-            "unclosed": F.lit(False),
+            "unclosed": F.max("unclosed").over(file),
         }
     ).withColumn("headings", per_layout(feeds, lambda layout: layout.dialect.fields("header")))
