@@ -5,6 +5,7 @@ from __future__ import annotations
 import shutil
 from dataclasses import replace
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -19,7 +20,7 @@ from wharfinger.feeds import ACTION_FEED, FEED_A, TRANSACTION_FEED
 from wharfinger.jobs import ads, file_load, receivables
 from wharfinger.jobs.file_load import LoadSummary, load_files, read_raw
 from wharfinger.jobs.repair import remove_unlogged
-from wharfinger.plans.receivables import ACTIONS, current_rows
+from wharfinger.plans.receivables import ACTIONS, TRANSACTIONS, current_rows
 from wharfinger.sinks.ledger import date_ledger, file_ledger
 from wharfinger.sources.report_api import SavedResponses
 
@@ -99,6 +100,32 @@ def test_a_day_stopped_at_every_step_and_run_twice_gives_the_tables_of_one_run(s
         assert spark.table(warehouse.view_name("actions_current")).first().state == "B"
 
 
+def test_the_current_state_advances_without_reading_earlier_loads(spark, warehouse):
+    def load_items(name: str, *records: str) -> None:
+        lines = ["Extraction Date;Item Technical Number;Technical Payment Center Code", *records]
+        file = landed("receivables", f"Transaction_{name}.csv", "\n".join(lines))
+        load_files(warehouse, made_up.landing(spark, file), [TRANSACTION_FEED], Run(RUN_TIME))
+
+    load_items("first", "2/11/2025 6:00:00;stays;1-PB", "2/11/2025 6:00:00;left;1-XX", "2/11/2025 6:00:00;moves;1-PB")
+    receivables.advance_current(warehouse, TRANSACTIONS)
+    load_items("second", "1/11/2025 6:00:00;left;1-PB", "3/11/2025 6:00:00;moves;2-PB", ";stays;3-PB", ";;4-PB")
+    rebuilt = receivables.build_current(warehouse, TRANSACTIONS)
+    # Damaged on purpose, so that reading the first load again would fail.
+    for file in Path(warehouse.log("raw_transactions").writes()[0].path.removeprefix("file:")).glob("*.parquet"):
+        file.write_bytes(b"damaged")
+
+    assert rebuilt.count() == 3
+    assert_same_rows(receivables.advance_current(warehouse, TRANSACTIONS), rebuilt)
+
+
+def test_the_current_state_forgets_a_load_that_was_undone(spark, warehouse):
+    for day, state in [(1, "A"), (3, "wrong"), (2, "B")]:
+        load_files(warehouse, made_up.landing(spark, actions_file(day, state)), [ACTION_FEED], Run(RUN_TIME))
+        assert receivables.advance_current(warehouse, ACTIONS).first().state == state
+        if state == "wrong":
+            shutil.rmtree(warehouse.log("file_ledger").writes()[-1].path.removeprefix("file:"))
+
+
 def test_a_backfill_stopped_after_loading_still_recovers_the_versions_in_between(spark, warehouse):
     receivables.run_extract(warehouse, made_up.landing(spark, actions_file(2, "A")), ACTIONS, Run(YESTERDAY))
     days = {1: "too old", 3: "B", 4: "B", 5: "A", 6: "not asked for"}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 
@@ -64,7 +65,7 @@ def run_extract(
     summary = load_files(warehouse, landing, [extract.feed], run, tokens=tokens, check=_require_sound_times)
     steps = [
         partial(build_log, warehouse, extract),
-        lambda: take_snapshot(warehouse, extract, build_current(warehouse, extract)),
+        lambda: take_snapshot(warehouse, extract, advance_current(warehouse, extract)),
     ]
     run_together(warehouse.spark, steps)
     warehouse.publish(extract.history_table)
@@ -92,7 +93,7 @@ def run_backfill(
     own tag, so a run that stopped after loading is completed by the next.
     """
     summary = load_files(warehouse, landing, [extract.feed], run, tokens=date_tokens, check=_require_sound_times)
-    run_together(warehouse.spark, (partial(build, warehouse, extract) for build in (build_log, build_current)))
+    run_together(warehouse.spark, (partial(build, warehouse, extract) for build in (build_log, advance_current)))
 
     if build := _newest_history(warehouse, extract):
         feed, last_seen = extract.feed, int(build.tag.removeprefix(_THROUGH_LOAD))
@@ -114,11 +115,13 @@ def build_log(warehouse: Warehouse, extract: Extract) -> DataFrame:
 
 
 def build_current(warehouse: Warehouse, extract: Extract) -> DataFrame:
-    """Replace and publish the current state: the newest row of each entity."""
-    rows = receivables.current_rows(read_raw(warehouse, extract.feed), extract)
-    current = warehouse.table(extract.current_table).replace(rows)
-    warehouse.publish(extract.current_table)
-    return current
+    """Replace and publish the current state, the newest row of each entity, from the whole raw table."""
+    return _publish_current(warehouse, extract, receivables.current_rows(read_raw(warehouse, extract.feed), extract))
+
+
+def advance_current(warehouse: Warehouse, extract: Extract) -> DataFrame:
+    """Like ``build_current``, but ranking only the loads since the last call against what that one found."""
+    return _publish_current(warehouse, extract, receivables.reported(_newest_rows(warehouse, extract), extract))
 
 
 def build_kpi(warehouse: Warehouse) -> DataFrame:
@@ -129,7 +132,7 @@ def build_kpi(warehouse: Warehouse) -> DataFrame:
 def take_snapshot(warehouse: Warehouse, extract: Extract, current: DataFrame | None = None) -> DataFrame:
     """Merge a current state, by default that of the raw table, into the stored history."""
     if current is None:
-        current = receivables.current_rows(read_raw(warehouse, extract.feed), extract)
+        current = receivables.reported(_newest_rows(warehouse, extract), extract)
     return _advance_history(warehouse, extract, receivables.snapshot(current, extract))
 
 
@@ -153,6 +156,37 @@ def _require_sound_times(raw: DataFrame) -> None:
         raise ValueError(f"record {found.row_idx} of {found.source_file} has the malformed time {found[EXTRACTED]!r}")
 
 
+def _publish_current(warehouse: Warehouse, extract: Extract, rows: DataFrame) -> DataFrame:
+    current = warehouse.table(extract.current_table).replace(rows)
+    warehouse.publish(extract.current_table)
+    return current
+
+
+def _newest_rows(warehouse: Warehouse, extract: Extract) -> DataFrame:
+    """The table ``<extract>_newest`` of each entity's newest row, in scope or not, brought up to date.
+
+    Its tag counts and fingerprints the loads that it has taken in. If one of them has since been
+    undone, or other rows are inherited, it starts again from the whole raw table.
+    """
+    feed, table = extract.feed, warehouse.table(f"{extract.name}_newest")
+    loads = file_ledger(warehouse).loads(feed.raw_table)
+
+    def tag_after(count: int) -> str:
+        sources = [warehouse.inherited.get(feed.raw_table, ""), *(load.tag for load in loads[:count])]
+        return f"{count}-loads-{sha256(' '.join(sources).encode()).hexdigest()[:32]}"
+
+    stored_tag = table.latest().tag if table.exists() else "0"
+    taken = int(stored_tag.partition("-")[0])
+    if stored_tag != tag_after(taken):
+        rows = receivables.newest_rows(warehouse.read_log(feed.raw_table, feed.raw_schema, loads), extract)
+    elif loads[taken:]:
+        new = warehouse.log(feed.raw_table).read(feed.raw_schema, loads[taken:])
+        rows = receivables.newest_rows(new, extract, known=table.read(extract.dated_schema))
+    else:
+        return table.read(extract.dated_schema)
+    return table.replace(rows, tag=tag_after(len(loads)))
+
+
 def _newest_history(warehouse: Warehouse, extract: Extract) -> Write | None:
     """The history to go on from, if any. An inherited one has seen the inherited raw rows and no load."""
     if builds := warehouse.table(extract.history_table).writes():

@@ -55,6 +55,12 @@ class Extract:
     def history_table(self) -> str:
         return f"{self.name}_history"
 
+    @property
+    def dated_schema(self) -> StructType:
+        """That of the raw table, with the extraction time parsed."""
+        time = StructField(EXTRACTED, TimestampNTZType())
+        return StructType([time if field.name == EXTRACTED else field for field in self.feed.raw_schema])
+
     @property
     def history_schema(self) -> StructType:
         times = (EXTRACTED, "updated_at", "valid_from", "valid_to")
@@ -75,15 +81,25 @@ def extract_log(raw: DataFrame, extract: Extract) -> DataFrame:
     return _parse_strictly(raw).selectExpr(*extract.columns)
 
 
-def current_rows(raw: DataFrame, extract: Extract) -> DataFrame:
-    """Each entity's newest row, if that row is in scope; an older one never stands in.
+def newest_rows(raw: DataFrame, extract: Extract, known: DataFrame | None = None) -> DataFrame:
+    """Each entity's newest row, in scope or not, among ``raw`` and those ``known`` from an earlier call.
 
     Null keys count as one entity. A malformed extraction time fails the query.
     """
-    newest = current_state(_parse_strictly(raw), extract.key, EXTRACTED)
+    rows = _parse_strictly(raw)
+    return current_state(rows if known is None else rows.unionByName(known), extract.key, EXTRACTED)
+
+
+def reported(newest: DataFrame, extract: Extract) -> DataFrame:
+    """The current state, given the ``newest_rows``: those in scope, without their place in a file."""
     return newest.where(extract.in_scope).selectExpr(*extract.columns)
 
 
+def current_rows(raw: DataFrame, extract: Extract) -> DataFrame:
+    """Each entity's newest row, if that row is in scope; an older one never stands in."""
+    return reported(newest_rows(raw, extract), extract)
+
+
 def kpi_rows(raw: DataFrame) -> DataFrame:
     """The KPI table: the raw rows with whatever columns have arrived, nothing parsed."""
     return raw.drop("batch_id")
