@@ -6,9 +6,12 @@ from datetime import UTC, date, datetime
 
 import pytest
 
+from tests.support.compare import assert_same_table
 from tests.support.made_up import ad, archive, campaign, frame, report, workbook
+from tests.support.odd_tables import TABLES
 from wharfinger import cli, commands, schemas
 from wharfinger.plans.receivables import ACTIONS
+from wharfinger.queries.catalog import all_queries
 from wharfinger.streaming.ads import LiveSpend
 from wharfinger.streaming.receivables import LiveExtract
 
@@ -102,6 +105,21 @@ def test_inherited_tables_can_be_repaired_and_learnt_from(run, warehouse, table_
         assert not warehouse.table(name).read().isEmpty()
 
 
+def test_reports_on_a_warehouse_equal_the_queries_of_their_names(spark, run, warehouse, table_root, tmp_path):
+    folder = table_root / "sf0.001"
+    inherit = [f"--inherit={name}={folder}/{name}.parquet" for name in TABLES]
+    (tmp_path / "empty").mkdir()
+    run("readership", f"--landing=a={tmp_path}/empty", *inherit)
+    run("rebuild-history", "transactions", *inherit)
+
+    run("report-collections", "--first-day", "2025-10-01", "--last-day", "2025-10-30", *inherit)
+    run("report-audience", *inherit)
+    run("report-ads", "--first-day", "2025-02-01", "--last-day", "2025-03-10", *inherit)
+    run("report-loads", "--run-time", "2025-11-10T16:00", *inherit)
+    for name in ("aging_roll_rates", "receivables_aging", "feed_overlap", "ads_missing_days", "extract_gaps"):
+        assert_same_table(warehouse.table(name).read().toArrow(), all_queries()[name](spark, str(folder)).toArrow())
+
+
 def test_a_query_is_run_by_name(spark, table_root, tmp_path):
     cli.main(["query", "feed_overlap", "--tables", str(table_root / "sf0.001"), "--output", f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").count() == 10

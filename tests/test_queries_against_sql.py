@@ -97,6 +97,8 @@ REFERENCE_SQL = {
     receivables.transactions_with_kpi: receivables_sql.TRANSACTIONS_WITH_KPI,
     receivables.actions_lost_versions: receivables_sql.ACTIONS_LOST_VERSIONS,
     receivables.extract_gaps: receivables_sql.EXTRACT_GAPS,
+    receivables.extract_volumes: receivables_sql.EXTRACT_VOLUMES,
+    receivables.aging_roll_rates: receivables_sql.AGING_ROLL_RATES,
     receivables.model_kpi: receivables_sql.MODEL_KPI,
     receivables.model_actions_history: receivables_sql.MODEL_ACTIONS_HISTORY,
     receivables.model_transactions_history: receivables_sql.MODEL_TRANSACTIONS_HISTORY,

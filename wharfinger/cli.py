@@ -38,6 +38,10 @@ def _parser() -> ArgumentParser:
         ("stream-ads", commands.stream_ads, _warehouse),
         ("check-files", commands.check_files, _warehouse, _landing),
         ("repair", commands.repair_table, _warehouse, _raw_table),
+        ("report-collections", commands.report_collections, _warehouse, _days),
+        ("report-audience", commands.report_audience, _warehouse),
+        ("report-ads", commands.report_ads, _warehouse, _days),
+        ("report-loads", commands.report_loads, _warehouse),
         ("learn-payments", commands.learn_payments, _warehouse, _cut_off),
         ("recommend", commands.recommend_reports, _warehouse, _cut_off),
         ("forecast", commands.forecast_spend, _warehouse, _cut_off),

@@ -7,14 +7,14 @@ from __future__ import annotations
 
 import os
 from argparse import Namespace
-from datetime import timedelta
+from datetime import UTC, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wharfinger import schemas
 from wharfinger.feeds import ALL_FEEDS, TRANSACTION_FEED
-from wharfinger.jobs import ads, inspection, readership, receivables, repair, training
+from wharfinger.jobs import ads, inspection, readership, receivables, repair, reports, training
 from wharfinger.jobs.file_load import read_raw
 from wharfinger.plans.ads import ad_metrics, newest_final_day
 from wharfinger.plans.collections import invoice_items
@@ -110,6 +110,26 @@ def repair_table(spark: SparkSession, options: Namespace) -> None:
     repair.remove_unlogged(_warehouse(spark, options), FEEDS_BY_TABLE[options.table])
 
 
+def report_collections(spark: SparkSession, options: Namespace) -> None:
+    """Write the reports on balances, payments, promises and collection actions."""
+    reports.report_collections(_warehouse(spark, options), options.first_day, options.last_day)
+
+
+def report_audience(spark: SparkSession, options: Namespace) -> None:
+    """Write the reports on reach, sessions, readers and their firms."""
+    reports.report_audience(_warehouse(spark, options))
+
+
+def report_ads(spark: SparkSession, options: Namespace) -> None:
+    """Write the reports on campaign spend and settings, and on the days still to be loaded."""
+    reports.report_ads(_warehouse(spark, options), options.first_day, options.last_day)
+
+
+def report_loads(spark: SparkSession, options: Namespace) -> None:
+    """Write the reports on how complete, punctual and readable the loaded files are."""
+    reports.report_loads(_warehouse(spark, options), options.run_time.astimezone(UTC).date())
+
+
 def learn_payments(spark: SparkSession, options: Namespace) -> None:
     """Fit the late-payment model and the buyer segments to the stored invoice items."""
     warehouse = _warehouse(spark, options)

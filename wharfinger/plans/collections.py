@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wharfinger.feeds.receivables import ACTION, BALANCE, BUYER, COMPANY, EXTRACTED, INITIAL_AMOUNT, ITEM, UNIT
@@ -42,20 +42,49 @@ def invoice_items(raw_transactions: DataFrame) -> DataFrame:
     )
 
 
-def aging(items: DataFrame, today: date) -> DataFrame:
-    """Each buyer's open balance by days overdue. Credits count with their sign."""
-    overdue = F.datediff(F.lit(today), "due_on")
+def _aging_bucket(due_on: Column, today: date) -> Column:
+    overdue = F.datediff(F.lit(today), due_on)
     bucket = F.when(overdue.isNull(), "unknown")
     for name, most_days in _AGING_BUCKETS.items():
         bucket = bucket.when(overdue <= most_days, name)
+    return bucket.otherwise("over_90")
+
+
+def aging(items: DataFrame, today: date) -> DataFrame:
+    """Each buyer's open balance by days overdue. Credits count with their sign."""
     return (
         items.where("balance != 0")
-        .groupBy(BUYER, bucket.otherwise("over_90").alias("bucket"))
+        .groupBy(BUYER, _aging_bucket(F.col("due_on"), today).alias("bucket"))
         .agg(F.count("*").alias("open_items"), F.sum("balance").alias("open_balance"))
         .withColumn("buyer_balance", F.sum("open_balance").over(Window.partitionBy(BUYER)).cast(_TOTAL))
     )
 
 
+def roll_rates(history: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """How the items open at the end of ``first_day`` had aged, or been ``settled``, by the end of ``last_day``.
+
+    ``roll_rate`` is the share of a bucket's items that went each way, the usual basis of a bad-debt
+    allowance. A version without a readable balance leaves its item as the one before had it.
+    """
+    opened_on = F.col("valid_from").cast("date")
+    state = F.struct("valid_from", amount(BALANCE).alias("balance"), day_first_date("due_date").alias("due_on"))
+    from_bucket = _aging_bucket(F.col("opening.due_on"), first_day)
+    to_bucket = F.when(F.col("closing.balance") != 0, _aging_bucket(F.col("closing.due_on"), last_day))
+    return (
+        history.where((opened_on <= last_day) & amount(BALANCE).isNotNull())
+        .groupBy(ITEM)
+        .agg(F.max(F.when(opened_on <= first_day, state)).alias("opening"), F.max(state).alias("closing"))
+        .where("opening.balance != 0")
+        .groupBy(from_bucket.alias("from_bucket"), to_bucket.otherwise("settled").alias("to_bucket"))
+        .agg(
+            F.count("*").alias("items"),
+            F.sum("opening.balance").alias("opening_balance"),
+            F.sum("closing.balance").alias("closing_balance"),
+        )
+        .withColumn("roll_rate", F.col("items") / F.sum("items").over(Window.partitionBy("from_bucket")))
+    )
+
+
 def daily_open_balances(history: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Each buyer's open and overdue balance at the end of every day of a range.
 

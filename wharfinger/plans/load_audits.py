@@ -77,6 +77,21 @@ def delivery_gaps(rows: DataFrame, sender: str, time: str, last_day: date) -> Da
     )
 
 
+def delivery_volumes(rows: DataFrame, sender: str, time: str, key: str, days: int = 7) -> DataFrame:
+    """Each sender's distinct keys per day, beside their mean in its deliveries of the ``days`` before.
+
+    A file that was cut short still loads without a fault, and shows only as a low ``share_of_usual``.
+    """
+    before = Window.partitionBy(sender).orderBy(F.unix_date("extracted_on")).rangeBetween(-days, -1)
+    return (
+        rows.dropna(subset=[sender, key])
+        .groupBy(sender, F.col(time).cast("date").alias("extracted_on"))
+        .agg(F.count_distinct(key).alias("entities"))
+        .withColumn("usual_entities", F.avg("entities").over(before))
+        .withColumn("share_of_usual", F.col("entities") / F.col("usual_entities"))
+    )
+
+
 def unloaded_corrections(files: DataFrame, landed: DataFrame, raw: DataFrame, feed: Feed) -> DataFrame:
     """Those of some loaded ``files`` that now hold other records than were stored, and how many distinct ones.
 

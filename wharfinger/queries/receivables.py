@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharfinger.feeds import ACTION_FEED, KPI_FEED, RECEIVABLES_FEEDS, TRANSACTION_FEED
-from wharfinger.feeds.receivables import BALANCE, BUYER, COMPANY, EXTRACTED, UNIT
+from wharfinger.feeds.receivables import BALANCE, BUYER, COMPANY, EXTRACTED, ITEM, UNIT
 from wharfinger.functions.sql import quoted
 from wharfinger.jobs import receivables as jobs
 from wharfinger.jobs.file_load import read_raw
@@ -214,6 +214,11 @@ def extract_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_audits.delivery_gaps(dated(_raw_items(spark, data_dir)), UNIT, EXTRACTED, FILES_RUN_TIME.date())
 
 
+def extract_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit's invoice items per extract day against its week before, to spot files that were cut short."""
+    return load_audits.delivery_volumes(dated(_raw_items(spark, data_dir)), UNIT, EXTRACTED, ITEM)
+
+
 def action_state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How collection actions move between states, and how long they stay in each."""
     return changes.state_transitions(input_tables(spark, data_dir).raw(ACTION_FEED))
@@ -244,6 +249,12 @@ def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     return collections.aging(open_and_cleared_items(input_tables(spark, data_dir)), LAST_EXTRACT_DAY)
 
 
+def aging_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of each aging bucket was settled, stayed or grew older over the month."""
+    versions = history_of(_raw_items(spark, data_dir), TRANSACTIONS, [BALANCE, "due_date"])
+    return collections.roll_rates(versions, FIRST_EXTRACT_DAY, LAST_EXTRACT_DAY)
+
+
 def open_balance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's open and overdue balance at the end of every day."""
     versions = history_of(_raw_items(spark, data_dir), TRANSACTIONS, [BUYER, BALANCE, "due_date"])

@@ -47,6 +47,20 @@ def _two_snapshots(rows: str, key: str, condition: str = "true") -> str:
     return _changes(f"SELECT *, 1 AS step FROM ({first}) UNION ALL SELECT *, 2 FROM ({second})", key, condition, "step")
 
 
+def _bucket(overdue: str) -> str:
+    return f"""CASE
+        WHEN {overdue} > 90 THEN 'over_90' WHEN {overdue} > 60 THEN '61_90' WHEN {overdue} > 30 THEN '31_60'
+        WHEN {overdue} > 0 THEN '1_30' WHEN {overdue} <= 0 THEN 'not_due' ELSE 'unknown'
+    END"""
+
+
+def _balances_on(day: str) -> str:
+    return f"""
+    SELECT DISTINCT ON ({_ITEM}) {_ITEM}, {_BALANCE} AS balance, DATE '{day}' - {day_first_date("due_date")} AS overdue
+    FROM ({_ITEM_VERSIONS}) WHERE valid_from::DATE <= '{day}' AND balance IS NOT NULL ORDER BY valid_from DESC
+    """
+
+
 HASHED_ACTIONS = _parsed(ACTION_FEED)
 HASHED_ITEMS = _parsed(TRANSACTION_FEED)
 
@@ -121,6 +135,18 @@ SELECT unit AS payment_center_entity_code, min(day) AS first_day, max(day) AS la
 FROM missing GROUP BY unit, run
 """
 
+EXTRACT_VOLUMES = f"""
+WITH sent AS (
+    SELECT payment_center_entity_code, extraction_date::DATE AS extracted_on, count(DISTINCT {_ITEM}) AS entities
+    FROM ({_ITEM_ROWS}) WHERE payment_center_entity_code IS NOT NULL GROUP BY ALL
+)
+SELECT sent.*, avg(earlier.entities) AS usual_entities, sent.entities / avg(earlier.entities) AS share_of_usual
+FROM sent LEFT JOIN sent earlier
+    ON earlier.payment_center_entity_code = sent.payment_center_entity_code
+    AND sent.extracted_on - earlier.extracted_on BETWEEN 1 AND 7
+GROUP BY 1, 2, 3
+"""
+
 ACTION_STATE_TRANSITIONS = f"""
 WITH starts AS (
     FROM ({_latest(_ACTION_ROWS, f"{_ACTION}, extraction_date")}) WHERE state IS NOT NULL
@@ -190,17 +216,25 @@ GROUP BY ALL
 RECEIVABLES_AGING = f"""
 SELECT *, sum(open_balance) OVER (PARTITION BY technical_buyer_code)::DECIMAL(28,2) AS buyer_balance
 FROM (
-    SELECT technical_buyer_code,
-        CASE
-            WHEN overdue > 90 THEN 'over_90' WHEN overdue > 60 THEN '61_90' WHEN overdue > 30 THEN '31_60'
-            WHEN overdue > 0 THEN '1_30' WHEN overdue <= 0 THEN 'not_due' ELSE 'unknown'
-        END AS bucket,
+    SELECT technical_buyer_code, {_bucket("overdue")} AS bucket,
         count(*) AS open_items, sum(balance)::DECIMAL(28,2) AS open_balance
     FROM (SELECT *, DATE '2025-10-30' - due_on AS overdue FROM ({INVOICE_ITEMS}) WHERE balance != 0)
     GROUP BY ALL
 )
 """
 
+AGING_ROLL_RATES = f"""
+SELECT *, items / sum(items) OVER (PARTITION BY from_bucket) AS roll_rate
+FROM (
+    SELECT {_bucket("opening.overdue")} AS from_bucket,
+        if(closing.balance = 0, 'settled', {_bucket("closing.overdue")}) AS to_bucket, count(*) AS items,
+        sum(opening.balance)::DECIMAL(28,2) AS opening_balance, sum(closing.balance)::DECIMAL(28,2) AS closing_balance
+    FROM ({_balances_on("2025-10-01")}) opening JOIN ({_balances_on("2025-10-30")}) closing USING ({_ITEM})
+    WHERE opening.balance != 0
+    GROUP BY ALL
+)
+"""
+
 OPEN_BALANCE_DAILY = f"""
 SELECT balance_day, technical_buyer_code, count(*) AS open_items, sum(balance)::DECIMAL(28,2) AS open_balance,
     sum(if({day_first_date("due_date")} < balance_day, balance, 0))::DECIMAL(28,2) AS overdue_balance
