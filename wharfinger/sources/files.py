@@ -28,7 +28,7 @@ from wharfinger.feeds.spec import Feed, Layout, of_feeds, per_layout
 from wharfinger.functions.sql import literal, text_array
 from wharfinger.operators.projection import select_once
 from wharfinger.sources import archives
-from wharfinger.sources.delimited import column_name
+from wharfinger.sources.delimited import Dialect, column_name
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(archives)
@@ -57,7 +57,7 @@ def file_texts(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 def whole_file_chunks(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The chunks of routed files that come with their whole ``content``."""
     below_header = {
-        "unclosed": is_unclosed(feeds, "lines"),
+        "unclosed": per_layout(feeds, lambda layout: ends_unclosed(layout.dialect, "lines")),
         "headings": per_layout(feeds, lambda layout: layout.dialect.fields("get(lines, header - 1)")),
         "lines": F.expr("slice(lines, header + 1, array_size(lines))"),
     }
@@ -77,10 +77,9 @@ def with_verdict(opened: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return opened.withColumn("names", per_layout(feeds, _column_names)).withColumn("reason", per_layout(feeds, _reason))
 
 
-def is_unclosed(feeds: Sequence[Feed], lines: str) -> Column:
-    """Whether the last of some ``lines`` ends inside a quoted field."""
-    last_line = f"coalesce(try_element_at({lines}, -1), '')"
-    return per_layout(feeds, lambda layout: layout.dialect.ends_inside_quotes(last_line))
+def ends_unclosed(dialect: Dialect, lines: str) -> str:
+    """SQL for whether the last of some ``lines`` ends inside a quoted field."""
+    return dialect.ends_inside_quotes(f"coalesce(try_element_at({lines}, -1), '')")
 
 
 def line_widths(layout: Layout) -> str:

@@ -7,36 +7,39 @@ chunk. The result equals that of ``whole_file_chunks`` but for where the chunks
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wharfinger.feeds.spec import Feed, of_feeds, per_layout
+from wharfinger.feeds.spec import Feed, Layout
 from wharfinger.operators.projection import select_once
 from wharfinger.session import checkpoint
-from wharfinger.sources.files import CHUNK_COLUMNS, FILE_DETAILS, NOT_UTF8, is_unclosed, widest_line, with_verdict
+from wharfinger.sources.delimited import Dialect
+from wharfinger.sources.files import CHUNK_COLUMNS, FILE_DETAILS, NOT_UTF8, ends_unclosed, widest_line, with_verdict
 
 _CHUNK_LINES = 10_000
 
 _CHUNK_KEY = ["file_id", "place"]
 _JOINED_TEXT = "array_join(sort_array(collect_list(struct(position, text))).text, '') AS text"
 
+# A run's text as it reads if it begins inside a quoted field.
+_REOPENED = """'"' || text"""
+
 
-def split_file_chunks(files: DataFrame, text: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """The chunks of routed ``files``, from a scan of their ``text``.
+def split_file_chunks(files: DataFrame, text: DataFrame, feed: Feed) -> DataFrame:
+    """The chunks of a feed's routed ``files``, from a scan of their ``text``.
 
     That scan has a ``file_id``, the ``value`` up to each LF, and the byte offset of its ``split``. It
     must not have been shuffled, as its order within a split is the only trace of the lines' order.
     """
-    runs = checkpoint(_gather(text).join(files.select(*FILE_DETAILS), "file_id"))
-    if quoted := [feed for feed in feeds if feed.layout.dialect.quoted]:
-        mended = checkpoint(_whole_records(runs.where(of_feeds(quoted)), quoted))
-        runs = runs.where(~of_feeds(quoted)).unionByName(mended)
-    chunks = select_once(runs, [*FILE_DETAILS, "place", "is_utf8"], _lines(feeds, "text").alias("lines"))
+    dialect, runs = feed.layout.dialect, checkpoint(_gather(text))
+    if dialect.quoted:
+        runs = checkpoint(_whole_records(runs, dialect))
+    chunks = select_once(runs, [*_CHUNK_KEY, "is_utf8"], F.expr(dialect.lines("text")).alias("lines"))
+    # Only the summaries are joined by file, or all of a file's text would meet in one task.
+    summaries = _summarize(chunks, feed.layout).join(files.select(*FILE_DETAILS), "file_id")
     return (
         chunks.select(*_CHUNK_KEY, "lines")
-        .join(with_verdict(_summarize(chunks, feeds), feeds), _CHUNK_KEY)
+        .join(with_verdict(summaries, [feed]), _CHUNK_KEY)
         .withColumn("first_row", F.greatest("lines_before", F.lit(1)))
         .withColumn("lines", F.expr("if(lines_before = 0, slice(lines, 2, array_size(lines)), lines)"))
         .where("if(records > 0, array_size(lines) > 0, is_first)")
@@ -45,10 +48,6 @@ def split_file_chunks(files: DataFrame, text: DataFrame, feeds: Sequence[Feed])
     )
 
 
-def _lines(feeds: Sequence[Feed], text: str) -> Column:
-    return per_layout(feeds, lambda layout: layout.dialect.lines(text))
-
-
 def _gather(text: DataFrame) -> DataFrame:
     """Runs of consecutive lines as one ``text`` each, and their ``place`` in the file."""
     return (
@@ -58,36 +57,36 @@ def _gather(text: DataFrame) -> DataFrame:
     )
 
 
-def _whole_records(runs: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def _whole_records(runs: DataFrame, dialect: Dialect) -> DataFrame:
     """The runs, after each that begins inside a quoted field has handed that record's rest to its ``owner``.
 
     A field that is never closed may be as long as its file, which is unreadable anyway, so its rest is left out.
     """
-    rest_length = F.when(F.col("is_inside"), F.length(_lines(feeds, """'"' || text""")[0]) - 1).otherwise(0)
+    rest_length = F.expr(f"if(is_inside, length({dialect.lines(_REOPENED)}[0]) - 1, 0)")
     pieces = """inline(array(
         named_struct('place', coalesce(owner, place), 'text', if(never_closed, '', left(text, rest_length))),
         named_struct('place', place, 'text', substring(text, rest_length + 1))))"""
     return (
-        runs.join(_quote_states(runs, feeds), _CHUNK_KEY)
+        runs.join(_quote_states(runs, dialect), _CHUNK_KEY)
         .withColumn("rest_length", rest_length)
-        .selectExpr(*FILE_DETAILS, "is_utf8", "place AS position", pieces)
-        .groupBy(*FILE_DETAILS, "place")
+        .selectExpr("file_id", "is_utf8", "place AS position", pieces)
+        .groupBy(_CHUNK_KEY)
         .agg(F.expr(_JOINED_TEXT), F.bool_and("is_utf8").alias("is_utf8"))
     )
 
 
-def _quote_states(runs: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def _quote_states(runs: DataFrame, dialect: Dialect) -> DataFrame:
     """Whether each run begins inside a quoted field, and the last run before it in which a record begins.
 
     A task cannot know that by itself, so it reads its run both ways (Ge et al., 2019). A run then either
     ends the same both ways, which settles the state, or passes the state on, or flips it.
     """
-    both_ways = [_lines(feeds, "text").alias("outside"), _lines(feeds, """'"' || text""").alias("inside")]
-    readings = select_once(runs, [*_CHUNK_KEY, "target"], *both_ways).select(
+    both_ways = [F.expr(dialect.lines("text")).alias("outside"), F.expr(dialect.lines(_REOPENED)).alias("inside")]
+    readings = select_once(runs, _CHUNK_KEY, *both_ways).selectExpr(
         *_CHUNK_KEY,
-        is_unclosed(feeds, "outside").alias("opens"),
-        is_unclosed(feeds, "inside").alias("stays_open"),
-        (F.array_size("inside") > 1).alias("goes_on"),
+        f"{ends_unclosed(dialect, 'outside')} AS opens",
+        f"{ends_unclosed(dialect, 'inside')} AS stays_open",
+        "array_size(inside) > 1 AS goes_on",
     )
     in_order = Window.partitionBy("file_id").orderBy("place")
     settled = F.last(F.expr("if(opens = stays_open, opens != flipped, NULL)"), ignorenulls=True).over(in_order)
@@ -105,18 +104,17 @@ def _quote_states(runs: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
-def _summarize(chunks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def _summarize(chunks: DataFrame, layout: Layout) -> DataFrame:
     """Per chunk, how many lines come before it and what is known of its whole file."""
     file = Window.partitionBy("file_id")
     size = F.col("size")
     measured = chunks.select(
-        *FILE_DETAILS,
-        "place",
+        *_CHUNK_KEY,
         "is_utf8",
         F.array_size("lines").alias("size"),
         F.get("lines", 0).alias("first_line"),
-        per_layout(feeds, widest_line).alias("widest"),
-        is_unclosed(feeds, "lines").alias("unclosed"),
+        F.expr(widest_line(layout)).alias("widest"),
+        F.expr(ends_unclosed(layout.dialect, "lines")).alias("unclosed"),
     )
     return measured.withColumns(
         {
@@ -128,4 +126,4 @@ def _summarize(chunks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
             "damage": F.when(~F.min("is_utf8").over(file), NOT_UTF8),
             "unclosed": F.max("unclosed").over(file),
         }
-    ).withColumn("headings", per_layout(feeds, lambda layout: layout.dialect.fields("header")))
+    ).withColumn("headings", F.expr(layout.dialect.fields("header")))
