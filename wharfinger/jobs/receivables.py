@@ -100,7 +100,8 @@ def run_backfill(
         loads = file_ledger(warehouse).loads(feed.raw_table)
         seen = warehouse.read_log(feed.raw_table, feed.raw_schema, [load for load in loads if load.number <= last_seen])
         new = warehouse.log(feed.raw_table).read(feed.raw_schema, [load for load in loads if load.number > last_seen])
-        _advance_history(warehouse, extract, receivables.missed_observations(new, seen, extract))
+        missed = receivables.missed_observations(new, seen, extract)
+        _advance_history(warehouse, extract, missed, receivables.busy_entities(new, extract))
     else:
         rebuild_history(warehouse, extract)
     warehouse.publish(extract.history_table)
@@ -143,7 +144,7 @@ def rebuild_history(warehouse: Warehouse, extract: Extract) -> DataFrame:
     """
     raw, untracked = read_raw(warehouse, extract.feed), warehouse.table(f"{extract.name}_untracked")
     steps = [
-        partial(_store_history, warehouse, extract, receivables.full_history(raw, extract)),
+        lambda: _store_history(warehouse, extract, receivables.full_history(raw, extract)),
         partial(untracked.replace, receivables.untrackable(raw, extract).hint("rebalance")),
     ]
     return run_together(warehouse.spark, steps)[0]
@@ -195,12 +196,14 @@ def _newest_history(warehouse: Warehouse, extract: Extract) -> Write | None:
     return Write(0, f"{_THROUGH_LOAD}0", inherited) if inherited else None
 
 
-def _advance_history(warehouse: Warehouse, extract: Extract, observations: DataFrame) -> DataFrame:
+def _advance_history(
+    warehouse: Warehouse, extract: Extract, observations: DataFrame, busy: Sequence[str] = ()
+) -> DataFrame:
     if build := _newest_history(warehouse, extract):
         stored = warehouse.spark.read.schema(extract.history_schema).parquet(build.path)
-        history = extend_history(stored, observations, extract.key, EXTRACTED)
+        history = extend_history(stored, observations, extract.key, EXTRACTED, busy)
     else:
-        history = build_history(observations, extract.key, EXTRACTED)
+        history = build_history(observations, extract.key, EXTRACTED, busy)
     return _store_history(warehouse, extract, history)
 
 

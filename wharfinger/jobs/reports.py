@@ -15,7 +15,7 @@ from wharfinger.jobs.file_load import read_raw
 from wharfinger.jobs.readership import UNIFIED, build_reach_sketches
 from wharfinger.plans import ad_reports, ads, audience, changes, collections, load_audits
 from wharfinger.plans.readership import MODELS, READ_KEY_A
-from wharfinger.plans.receivables import ACTIONS, TRANSACTIONS, dated, latest_in_scope
+from wharfinger.plans.receivables import ACTIONS, TRANSACTIONS, busy_entities, dated, latest_in_scope
 from wharfinger.schemas import AD_RESPONSES
 from wharfinger.session import checkpoint, run_together
 from wharfinger.sinks.ledger import date_ledger, file_ledger
@@ -26,17 +26,17 @@ def report_collections(warehouse: Warehouse, first_day: date, last_day: date) ->
     """Who owes what on ``last_day``, how that came about since ``first_day``, and what collecting achieved."""
     raw_items, raw_actions = read_raw(warehouse, TRANSACTION_FEED), read_raw(warehouse, ACTION_FEED)
     history = warehouse.table(TRANSACTIONS.history_table).read(TRANSACTIONS.history_schema)
-    items = checkpoint(collections.invoice_items(raw_items))
+    items, busy = checkpoint(collections.invoice_items(raw_items)), busy_entities(history, TRANSACTIONS)
     reports = {
         "receivables_aging": collections.aging(items, last_day),
         "aging_roll_rates": collections.roll_rates(history, first_day, last_day),
         "open_balance_daily": collections.daily_open_balances(history, first_day, last_day),
-        "balance_movements": collections.balance_movements(history),
+        "balance_movements": collections.balance_movements(history, busy),
         "payment_promises": collections.payment_promises(raw_items, last_day),
         "payment_delay_quantiles": collections.delay_quantiles(items),
         "vanished_items": collections.vanished_items(raw_items),
         "transactions_with_kpi": collections.versions_with_ratings(history, read_raw(warehouse, KPI_FEED)),
-        "transaction_field_changes": changes.field_changes(history, TRANSACTIONS),
+        "transaction_field_changes": changes.field_changes(history, TRANSACTIONS, busy),
         "action_follow_up": collections.action_follow_up(latest_in_scope(raw_actions, ACTIONS), items),
         "action_state_transitions": changes.state_transitions(raw_actions),
     }

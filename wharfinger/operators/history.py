@@ -3,36 +3,33 @@
 An *observation* is a row with an entity key, a time and a ``row_hash`` of the tracked columns.
 Callers first reduce their rows to one observation per key and time, a step that pre-aggregates.
 The windows here therefore hold at most one row per extract, however often a key was repeated.
+``busy`` names the keys for which even that is too many; see ``timelines``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wharfinger.functions.hashing import version_id
+from wharfinger.operators.timelines import Timelines
 
 VERSION_COLUMNS = ("scd_id", "updated_at", "valid_from", "valid_to")
 
 
 def spells(
-    rows: DataFrame, keys: Sequence[str], time: str, state: Column, order: Sequence[str] = ()
+    rows: DataFrame, keys: Sequence[str], time: str, state: Column, order: Sequence[str] = (), busy: Sequence[str] = ()
 ) -> DataFrame:
     """The first row of each unbroken run of one ``state``, with ``valid_from`` and ``valid_to``.
 
     A, B, A gives three spells. Absence ends nothing, so a key's last spell is open. Rows follow
     each other by ``time``, unless ``order`` says otherwise.
     """
-    timeline = Window.partitionBy(*keys).orderBy(*(order or [time]))
-    is_first = F.row_number().over(timeline) == 1
-    return (
-        rows.withColumn("_opens", is_first | ~state.eqNullSafe(F.lag(state).over(timeline)))
-        .where("_opens")
-        .withColumns({"valid_from": F.col(time), "valid_to": F.lead(time).over(timeline)})
-        .drop("_opens")
-    )
+    timelines, never_null = Timelines(keys, order or [time], busy), F.struct(state.alias("state"))
+    openings = timelines.with_previous(rows, "_before", never_null).where(~never_null.eqNullSafe(F.col("_before")))
+    return timelines.with_next(openings.drop("_before").withColumn("valid_from", F.col(time)), "valid_to", F.col(time))
 
 
 def _as_versions(changes: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
@@ -40,12 +37,14 @@ def _as_versions(changes: DataFrame, columns: Sequence[str], key: str) -> DataFr
     return changes.withColumns(stamps).selectExpr(*columns, *VERSION_COLUMNS)
 
 
-def build_history(observations: DataFrame, key: str, time: str) -> DataFrame:
+def build_history(observations: DataFrame, key: str, time: str, busy: Sequence[str] = ()) -> DataFrame:
     """The whole history in one pass: the observations' columns, then ``VERSION_COLUMNS``."""
-    return _as_versions(spells(observations, [key], time, F.col("row_hash")), observations.columns, key)
+    return _as_versions(spells(observations, [key], time, F.col("row_hash"), busy=busy), observations.columns, key)
 
 
-def extend_history(history: DataFrame, observations: DataFrame, key: str, time: str) -> DataFrame:
+def extend_history(
+    history: DataFrame, observations: DataFrame, key: str, time: str, busy: Sequence[str] = ()
+) -> DataFrame:
     """``history`` after applying a snapshot, or any number of observations by rising time.
 
     A new key opens a version. An equal hash changes nothing. A different one closes the open version
@@ -53,7 +52,7 @@ def extend_history(history: DataFrame, observations: DataFrame, key: str, time:
     """
     still_open = history.where("valid_to IS NULL").selectExpr(*observations.columns, "0 AS _step")
     timeline = still_open.union(observations.withColumn("_step", F.lit(1)))
-    changes = spells(timeline, [key], time, F.col("row_hash"), order=["_step", time])
+    changes = spells(timeline, [key], time, F.col("row_hash"), order=["_step", time], busy=busy)
     return _as_versions(changes, observations.columns, key).unionByName(history.where("valid_to IS NOT NULL"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +15,8 @@ from wharfinger.functions.text import amount
 from wharfinger.functions.times import load_day
 from wharfinger.operators.dedup import first_per_key, latest_load, load_order, recency
 from wharfinger.operators.history import change_type, spells
-from wharfinger.plans.receivables import ACTIONS, TRANSACTIONS, Extract, full_history, trackable
+from wharfinger.operators.timelines import Timelines
+from wharfinger.plans.receivables import ACTIONS, TRANSACTIONS, Extract, busy_entities, full_history, trackable
 from wharfinger.schemas import LOAD_STAMP
 
 
@@ -91,13 +93,14 @@ def lost_versions(raw: DataFrame, extract: Extract) -> DataFrame:
     return shown.join(replay_snapshots(raw, extract), version, "left_anti")
 
 
-def field_changes(history: DataFrame, extract: Extract) -> DataFrame:
+def field_changes(history: DataFrame, extract: Extract, busy: Sequence[str] = ()) -> DataFrame:
     """One row per version and tracked column that differs from the version before. Null equals empty."""
     changed = f"filter(sequence(0, {len(extract.tracked) - 1}), i -> ifnull(old[i], '') != ifnull(new[i], ''))"
     change = f"struct({text_array(extract.tracked)}[i] AS column_name, old[i] AS old_value, new[i] AS new_value)"
+    versions = history.selectExpr(extract.key, "valid_from AS changed_at", f"{column_array(extract.tracked)} AS new")
     return (
-        history.selectExpr(extract.key, "valid_from AS changed_at", f"{column_array(extract.tracked)} AS new")
-        .withColumn("old", F.lag("new").over(Window.partitionBy(extract.key).orderBy("changed_at")))
+        Timelines([extract.key], ["changed_at"], busy)
+        .with_previous(versions, "old", F.col("new"))
         .where("old IS NOT NULL")
         .selectExpr(extract.key, "changed_at", f"inline(transform({changed}, i -> {change}))")
     )
@@ -107,9 +110,10 @@ def state_transitions(raw_actions: DataFrame) -> DataFrame:
     """How often actions move from one state to the next, and how long they stayed first."""
     rows = latest_load(trackable(raw_actions, ACTIONS), [ACTION, EXTRACTED]).where("state IS NOT NULL")
     seconds = (F.col("valid_to") - F.col("valid_from")).cast("long")
+    busy = busy_entities(raw_actions, ACTIONS)
     return (
-        spells(rows, [ACTION], EXTRACTED, F.col("state"))
-        .withColumn("next_state", F.lead("state").over(Window.partitionBy(ACTION).orderBy(EXTRACTED)))
+        Timelines([ACTION], [EXTRACTED], busy)
+        .with_next(spells(rows, [ACTION], EXTRACTED, F.col("state"), busy=busy), "next_state", F.col("state"))
         .groupBy("state", "next_state")
         .agg(
             F.count("*").alias("spells"),

@@ -6,6 +6,7 @@ buyer may hold a large share of both, so buyers only meet in aggregations and in
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,7 @@ from wharfinger.functions.text import amount
 from wharfinger.functions.times import day_first_date, each_day
 from wharfinger.operators.dedup import latest_load, recency
 from wharfinger.operators.joins import as_of_join, lookup
+from wharfinger.operators.timelines import Timelines
 from wharfinger.plans.receivables import TRANSACTIONS, dated, latest_in_scope, trackable
 
 _TOTAL = "decimal(28,2)"
@@ -122,14 +124,14 @@ def daily_open_balances(history: DataFrame, first_day: date, last_day: date) ->
     return levels.where("open_items > 0").select(days, BUYER, "open_items", "open_balance", "overdue_balance")
 
 
-def balance_movements(history: DataFrame) -> DataFrame:
+def balance_movements(history: DataFrame, busy: Sequence[str] = ()) -> DataFrame:
     """Payments and reversals: every change of an item's readable balance between versions."""
     old, new = F.col("old_balance"), F.col("new_balance")
     kind = F.when(new == 0, "settled").when(F.abs(new) < F.abs(old), "reduced").otherwise("increased")
+    versions = history.select(ITEM, F.col("valid_from").alias("moved_at"), BUYER, amount(BALANCE).alias("new_balance"))
     return (
-        history.select(ITEM, F.col("valid_from").alias("moved_at"), BUYER, amount(BALANCE).alias("new_balance"))
-        .where(new.isNotNull())
-        .withColumn("old_balance", F.lag(new).over(Window.partitionBy(ITEM).orderBy("moved_at")))
+        Timelines([ITEM], ["moved_at"], busy)
+        .with_previous(versions.where(new.isNotNull()), "old_balance", new)
         .where(old != new)
         .select(ITEM, "moved_at", BUYER, old, new, (new - old).cast("decimal(18,2)").alias("movement"))
         .withColumn("kind", kind)

@@ -16,6 +16,7 @@ from wharfinger.functions.times import day_first_time, strict_day_first_time
 from wharfinger.operators.dedup import current_state, first_per_key, latest_load, load_order
 from wharfinger.operators.history import VERSION_COLUMNS, build_history, spells
 from wharfinger.operators.joins import lookup
+from wharfinger.operators.timelines import busy_keys
 from wharfinger.schemas import LINEAGE, LOAD_STAMP
 
 
@@ -162,12 +163,23 @@ def observations(rows: DataFrame, extract: Extract) -> DataFrame:
     return last_loaded.where(extract.in_scope).selectExpr("row_hash", *extract.columns)
 
 
-def full_history(raw: DataFrame, extract: Extract) -> DataFrame:
-    """Every version that the stored extracts show, in whatever order they were loaded."""
-    return build_history(observations(trackable(raw, extract), extract), extract.key, EXTRACTED)
+def busy_entities(raw: DataFrame, extract: Extract) -> list[str]:
+    """The entities extracted so often that histories must split them, such as one under a placeholder key."""
+    return busy_keys(raw, extract.key, EXTRACTED)
 
 
-def history_of(raw: DataFrame, extract: Extract, columns: Sequence[str]) -> DataFrame:
+def full_history(raw: DataFrame, extract: Extract, busy: Sequence[str] | None = None) -> DataFrame:
+    """Every version that the stored extracts show, in whatever order they were loaded.
+
+    The ``busy_entities`` are looked for unless they are given.
+    """
+    busy = busy_entities(raw, extract) if busy is None else busy
+    return build_history(observations(trackable(raw, extract), extract), extract.key, EXTRACTED, busy)
+
+
+def history_of(
+    raw: DataFrame, extract: Extract, columns: Sequence[str], busy: Sequence[str] | None = None
+) -> DataFrame:
     """The full history as far as ``columns`` go; neighbouring versions that agree in them may be one.
 
     A report on a few columns then need not read and hash all the others. The hash can overlook a
@@ -176,10 +188,12 @@ def history_of(raw: DataFrame, extract: Extract, columns: Sequence[str]) -> Data
     """
     leading = extract.tracked[: max(map(extract.tracked.index, columns)) + 1]
     blind_spots = [*(f"{name} = ''" for name in columns), *(f"contains({name}, '|')" for name in leading)]
+    busy = busy_entities(raw, extract) if busy is None else busy
     if raw.where(" OR ".join(blind_spots)).count():
-        versions = full_history(raw, extract)
+        versions = full_history(raw, extract, busy)
     else:
-        versions = spells(observations(trackable(raw, extract), extract), [extract.key], EXTRACTED, F.struct(*columns))
+        seen = observations(trackable(raw, extract), extract)
+        versions = spells(seen, [extract.key], EXTRACTED, F.struct(*columns), busy=busy)
     return versions.select(extract.key, *columns, "valid_from", "valid_to")
 
 

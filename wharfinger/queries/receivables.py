@@ -18,6 +18,7 @@ from wharfinger.plans.receivables import (
     ACTIONS,
     TRANSACTIONS,
     Extract,
+    busy_entities,
     current_rows,
     dated,
     full_history,
@@ -74,10 +75,6 @@ def _raw_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return input_tables(spark, data_dir).raw(TRANSACTION_FEED)
 
 
-def _item_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return full_history(_raw_items(spark, data_dir), TRANSACTIONS)
-
-
 def open_and_cleared_items(tables: TableFolder) -> DataFrame:
     """The newest in-scope row of each invoice item, typed for reporting."""
     return collections.invoice_items(tables.raw(TRANSACTION_FEED))
@@ -236,7 +233,9 @@ def transactions_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit log of which field of an invoice item changed when, from what to what."""
-    return changes.field_changes(_item_versions(spark, data_dir), TRANSACTIONS)
+    raw = _raw_items(spark, data_dir)
+    busy = busy_entities(raw, TRANSACTIONS)
+    return changes.field_changes(full_history(raw, TRANSACTIONS, busy), TRANSACTIONS, busy)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,7 +262,9 @@ def open_balance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments and reversals, derived from the balance changes between extracts."""
-    return collections.balance_movements(history_of(_raw_items(spark, data_dir), TRANSACTIONS, [BUYER, BALANCE]))
+    raw = _raw_items(spark, data_dir)
+    busy = busy_entities(raw, TRANSACTIONS)
+    return collections.balance_movements(history_of(raw, TRANSACTIONS, [BUYER, BALANCE], busy), busy)
 
 
 def payment_promises(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,7 +281,7 @@ def action_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
 def transactions_with_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invoice-item version with the buyer's rating and credit limit of that time."""
     raw_kpi = input_tables(spark, data_dir).raw(KPI_FEED)
-    return collections.versions_with_ratings(_item_versions(spark, data_dir), raw_kpi)
+    return collections.versions_with_ratings(full_history(_raw_items(spark, data_dir), TRANSACTIONS), raw_kpi)
 
 
 def vanished_items(spark: SparkSession, data_dir: str) -> DataFrame:
