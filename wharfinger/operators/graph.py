@@ -5,33 +5,47 @@ Each pass is checkpointed to shared storage, so plans stay small and a lost exec
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wharfinger.operators.joins import lookup
 from wharfinger.session import checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that a two-column edge list links to another, with a ``component`` label.
 
-    The label is some node of the component. This is randomised contraction (Bögeholz, Brand and
-    Todor, 2020): every node merges into the neighbour that hashes lowest. The graph shrinks by a
-    constant factor per pass whatever its shape, and finished components drop out.
+    The label is some node of the component.
+    """
+    merges, nothing = contract(edges)
+    return follow_merges(merges) if merges else nothing.toDF("node", "component")
+
+
+def contract(edges: DataFrame, until: int = 0) -> tuple[list[DataFrame], DataFrame]:
+    """Shrink a graph to at most ``until`` edges; returns each pass's (node, component) merges and the edges left.
+
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
+    neighbour that hashes lowest. The graph shrinks by a constant factor per pass whatever its shape,
+    and finished components drop out. The edges left are listed in both directions.
     """
     edges = checkpoint(_both_ways(edges))
     merges = []
-    for salt in count():
-        if edges.isEmpty():
-            break
-        ranked = [F.struct(F.xxhash64(F.lit(salt), end).alias("rank"), F.col(end).alias("id")) for end in edges.columns]
+    while edges.count() > 2 * until:
+        salt = F.lit(len(merges))
+        ranked = [F.struct(F.xxhash64(salt, end).alias("rank"), F.col(end).alias("id")) for end in edges.columns]
         merge = checkpoint(edges.groupBy("node").agg(F.min(F.least(*ranked))["id"].alias("component")))
         merges.append(merge)
-        merged = edges.join(merge, "node").join(merge.toDF("other", "other_component"), "other")
+        merged = lookup(lookup(edges, merge, ["node"]), merge.toDF("other", "other_component"), ["other"])
         edges = checkpoint(_both_ways(merged.select("component", "other_component")))
-    return reduce(_follow, reversed(merges)) if merges else edges.toDF("node", "component")
+    return merges, edges
+
+
+def follow_merges(merges: Sequence[DataFrame]) -> DataFrame:
+    """Each ``node`` of the first pass with the ``component`` in which the last pass left it."""
+    return reduce(_follow, reversed(merges))
 
 
 def tree_roots(parents: DataFrame) -> DataFrame:
@@ -55,8 +69,8 @@ def tree_roots(parents: DataFrame) -> DataFrame:
     rooted, climbing = state.where("rooted"), state.where("NOT rooted")
     while True:
         above = rooted.union(climbing).toDF("ancestor", "next", "further", "reached")
-        jumped = climbing.join(above, "ancestor").selectExpr("node", "next", "depth + further", "reached")
-        state = checkpoint(jumped.toDF(*state.columns))
+        jumped = lookup(climbing, above, ["ancestor"], "inner", nulls_match=False)
+        state = checkpoint(jumped.selectExpr("node", "next", "depth + further", "reached").toDF(*state.columns))
         rooted, climbing = rooted.union(state.where("rooted")), state.where("NOT rooted")
         arrived, total = state.agg(F.count_if("rooted"), F.count("*")).first()
         if arrived in (0, total):
@@ -73,5 +87,5 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """An earlier pass's merges, carried on to where the later passes took them."""
-    onward = later.toDF("component", "final")
-    return earlier.join(onward, "component", "left").select("node", F.coalesce("final", "component").alias("component"))
+    onward = lookup(earlier, later.toDF("component", "final"), ["component"])
+    return onward.select("node", F.coalesce("final", "component").alias("component"))

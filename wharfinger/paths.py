@@ -28,6 +28,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def stored_bytes(spark: SparkSession, text: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, path = _resolve(spark, text)
+    return file_system.getContentSummary(path).getLength()
+
+
 def literal_pattern(path: str) -> str:
     """A glob pattern that matches only ``path``, whatever brackets or stars it holds."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
