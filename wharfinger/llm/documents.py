@@ -36,13 +36,10 @@ def once_each(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, repeated, keys.columns, "left_anti").unionByName(firsts)
 
 
-def agreed_labels(labels: DataFrame, column: str) -> DataFrame:
-    """(doc_id, label) for each id that is marked 0 or 1 in ``column``, and never the other way too."""
+def labelled_texts(documents: DataFrame, labels: DataFrame, column: str, most_ids: int) -> DataFrame:
+    """(text, label) for at most ``most_ids`` ids, chosen by hash, that ``column`` marks 0 or 1 and never both."""
     marked = labels.select("doc_id", F.col(column).cast("int").alias("label"))
     marks = marked.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id")
-    return marks.agg(F.min("label").alias("label"), F.max("label").alias("most")).where("label = most").drop("most")
-
-
-def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, text, label) for the documents that ``agreed_labels`` lists."""
-    return documents.select("doc_id", "text").join(lookup_table(labels), "doc_id")
+    agreed = marks.agg(F.min("label").alias("label"), F.max("label").alias("most")).where("label = most").drop("most")
+    chosen = lookup_table(agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_ids))
+    return documents.select("doc_id", F.make_valid_utf8("text").alias("text")).join(chosen, "doc_id").drop("doc_id")

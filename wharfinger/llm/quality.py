@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wharfinger.llm.arrays import row_sums
-from wharfinger.llm.documents import agreed_labels, labelled_texts
+from wharfinger.llm.documents import labelled_texts
 from wharfinger.llm.words import Words, matrix_rows, text_function
 
 STATISTICS = (
@@ -60,16 +60,21 @@ class QualityModel:
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, labels: DataFrame, pooling: float = 0.1, shrinkage: float = 0.1
+        cls,
+        documents: DataFrame,
+        labels: DataFrame,
+        most_examples: int = 200_000,
+        pooling: float = 0.1,
+        shrinkage: float = 0.1,
     ) -> QualityModel:
-        """Learn from all documents that ``labels`` (doc_id, quality) marks 1 for good or 0 for junk.
+        """Learn from at most ``most_examples`` ids that ``labels`` (doc_id, quality) marks 1 for good or 0 for junk.
 
         Only the sums and cross products of each class leave the cluster. A class's covariance is moved
         by ``pooling`` towards that of both, and then by ``shrinkage`` towards the overall variances,
         so that it can be inverted even with one example. Null and contradictory labels are ignored.
         Without an example of junk, all texts score 1.
         """
-        moments = _class_moments(labelled_texts(documents, agreed_labels(labels, "quality")))
+        moments = _class_moments(labelled_texts(documents, labels, "quality", most_examples))
         counts = moments[:, 0, 0]
         if not counts.all():
             return cls((), float(counts[0] == 0))
@@ -117,7 +122,7 @@ def _class_moments(examples: DataFrame) -> np.ndarray:
     """Per label, the sum of the outer products of (1, statistics): the count, the sums and the cross products."""
     size = len(STATISTICS) + 1
     statistics = text_function(lambda texts: matrix_rows(text_statistics(texts)), "array<double>")
-    points = examples.select("label", F.array_prepend(statistics(F.make_valid_utf8("text")), 1.0).alias("point"))
+    points = examples.select("label", F.array_prepend(statistics("text"), 1.0).alias("point"))
     products = points.select("*", F.posexplode("point").alias("row", "value")).groupBy("label", "row")
     moments = np.zeros((2, size, size))
     for label, row, *sums in products.agg(*(F.sum(F.col("value") * F.col("point")[n]) for n in range(size))).collect():

@@ -14,7 +14,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wharfinger.llm.documents import agreed_labels, labelled_texts
+from wharfinger.llm.documents import labelled_texts
 from wharfinger.llm.scratch import stored
 from wharfinger.llm.toxicity_features import Lexicon, distinct_terms, text_features
 from wharfinger.llm.words import matrix_rows, text_function
@@ -53,8 +53,7 @@ class ToxicityModel:
         so the trees trust it no more than it deserves on new texts. One fold is kept from the trees to
         calibrate them. Null and contradictory labels are ignored, and copies of a text count once.
         """
-        chosen = agreed_labels(labels, "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples)
-        texts = labelled_texts(documents, chosen).select(F.make_valid_utf8("text").alias("text"), "label").distinct()
+        texts = labelled_texts(documents, labels, "toxic", most_examples).distinct()
         examples = stored(texts.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS))))
         sizes = np.zeros((_FOLDS, 2), np.int64)
         for fold, label, count in examples.groupBy("fold", "label").count().collect():

@@ -15,12 +15,10 @@ from datetime import UTC, datetime
 from functools import partial
 from hashlib import sha256
 from typing import NamedTuple
-from urllib.parse import quote
 from uuid import UUID, uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +28,7 @@ from wharfinger.llm.scratch import stored
 from wharfinger.llm.warc_format import GZIP_MAGIC, PLAIN_MAGIC, Record, gzip_record, plain_record, record_bytes
 from wharfinger.operators.joins import lookup
 from wharfinger.paths import literal_pattern, make_folder, matching_paths, qualified_path
+from wharfinger.sources.task_files import locate
 
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -158,12 +157,6 @@ def _reachable_entries(candidates: DataFrame, hops: int) -> DataFrame:
     return reached
 
 
-def _resolve(path: str) -> tuple[FileSystem, str]:
-    """A path as Hadoop writes it, for PyArrow."""
-    scheme, authority, rest = re.fullmatch(r"(?:([\w+.-]+):(?://([^/]*))?)?(.*)", path, re.DOTALL).groups("")
-    return FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme) or 'file'}://{authority}{quote(rest)}")
-
-
 def _page_record(folder: str, date: str, revisit_bytes: int, compression: int | None, page: dict) -> bytes:
     # A payload that can be revisited names its response, so that revisits can refer to it without asking.
     response_id = UUID(bytes=sha256(f"{folder} {date} {page['digest']}".encode()).digest()[:16], version=4)
@@ -192,7 +185,7 @@ def _write_files(
     pages = (page for batch in batches for at in range(0, len(batch), 256) for page in batch[at : at + 256].to_pylist())
     records = map(encode, pages)
     for number, first in enumerate(records):
-        system, root = _resolve(folder)
+        system, root = locate(folder)
         name = f"pages-{TaskContext.get().partitionId():06d}-{number:04d}{suffix}"
         unfinished = f"{root}/.{name}.{uuid4().hex}"
         with system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as file:
@@ -230,7 +223,7 @@ class _Split(NamedTuple):
 
 def _open_splits(split_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, _Split]]:
     for row in (row for batch in batches for row in batch.to_pylist()):
-        system, path = _resolve(row["path"])
+        system, path = locate(row["path"])
         with system.open_input_file(path) as file:
             yield row["path"], _Split.load(file, row["offset"], split_bytes)
 
