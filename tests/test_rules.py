@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
+from decimal import Decimal
 
 import pytest
 
@@ -10,11 +11,11 @@ from tests.support import made_up
 from tests.support.compare import assert_same_rows
 from tests.support.made_up import RUN_TIME, ad, campaign, frame, landed, raw_rows, report
 from wharfinger import schemas
-from wharfinger.feeds import ALL_FEEDS, FEED_A, FEED_B, FEED_E, TRANSACTION_FEED
-from wharfinger.feeds.receivables import BALANCE, BUYER, EXTRACTED, ITEM
-from wharfinger.plans import ads, changes, collections, readership, receivables
+from wharfinger.feeds import ACTION_FEED, ALL_FEEDS, FEED_A, FEED_B, FEED_E, TRANSACTION_FEED
+from wharfinger.feeds.receivables import BALANCE, BUYER, EXTRACTED, INITIAL_AMOUNT, ITEM, UNIT
+from wharfinger.plans import ad_reports, ads, changes, collections, readership, receivables
 from wharfinger.plans.pending import pending_files
-from wharfinger.plans.receivables import TRANSACTIONS
+from wharfinger.plans.receivables import ACTIONS, TRANSACTIONS
 from wharfinger.sources.records import feed_rows
 
 
@@ -102,3 +103,123 @@ def test_aging_buckets_include_their_last_day(spark):
     aged = collections.aging(collections.invoice_items(raw_rows(spark, TRANSACTION_FEED, *rows)), date(2025, 10, 30))
     expected = {"not_due": 1, "1_30": 2, "31_60": 1, "61_90": 1, "over_90": 1, "unknown": 1}
     assert_same_rows(aged.select("bucket", "open_items"), expected.items())
+
+
+def responses_of(spark, *bodies: str):
+    rows = [(number, number, date(2025, 3, 1), RUN_TIME, 200, body) for number, body in enumerate(bodies)]
+    return frame(spark, rows, schemas.AD_RESPONSES)
+
+
+def test_whole_counts_are_exact_however_they_are_written(spark):
+    body = report(campaign("c", [ad("a", 8)]))
+    counts = {"5": 5, "5.0": 5, "5e1": 50, "9007199254740993.0": 9007199254740993, "null": None}
+    responses = responses_of(spark, *(body.replace('"clicks": 8', f'"clicks": {count}') for count in counts))
+    assert_same_rows(ads.flatten(ads.replies(responses)).select("account_id", "clicks"), enumerate(counts.values()))
+
+
+def test_any_text_after_a_report_spoils_it(spark):
+    tails = ["", " \n", "x", ',"x":1', ',"whole":true} junk', ",{}", ',{"seal":0}]}', "]}", "{}", ",", "}", ",1", ",[]"]
+    parsed = ads.parse_reports(responses_of(spark, *(report(campaign("c")) + tail for tail in tails)))
+    assert_same_rows(parsed.where("campaigns IS NOT NULL").select("account_id"), [(0,), (1,)])
+
+
+def test_a_promise_is_kept_on_its_day_and_broken_only_after_it(spark):
+    def promise(number: str, promised: str | None, cleared: str | None = None, day: str = "1/10", **others) -> dict:
+        return item(number, day, promise_of_payment_date=promised, item_clearing_date=cleared, **others)
+
+    rows = [
+        promise("twice", "9/10/2025"),
+        promise("twice", "10/10/2025", day="2/10"),
+        promise("twice", "09/10/2025", day="3/10"),
+        promise("twice", None, "10/10/2025", "11/10"),
+        promise("open", "29/10/2025"),
+        promise("open", "1/11/2025", "5/10/2025", "6/10", centre="1-XX"),
+        promise("due", "30/10/2025"),
+        promise("impossible", "31/9/2025"),
+    ]
+    found = collections.payment_promises(raw_rows(spark, TRANSACTION_FEED, *rows), date(2025, 10, 30))
+    assert_same_rows(
+        found.selectExpr(ITEM, "day(promised_for)", "day(first_seen)", "outcome"),
+        [("twice", 9, 1, "paid_late"), ("twice", 10, 2, "kept"), ("open", 29, 1, "broken"), ("due", 30, 1, "pending")],
+    )
+
+
+def test_clearings_follow_an_action_from_the_next_day_to_the_seventh(spark):
+    def action(code: str, buyer: str | None = "b", state: str = "DONE", day: int = 1) -> dict:
+        names = ("unique_action_code", "technical_company_code", "state", EXTRACTED, "effective_date")
+        return dict(zip(names, (code, buyer, state, f"{day}/10/2025 6:00:00", "10/10/2025")))
+
+    clearings = [("b", 10, "9"), ("b", 11, "1.5"), ("b", 12, "1,5"), ("b", 17, "-0.25"), ("b", 18, "9")]
+    clearings.append((None, 11, "1"))
+    items = [
+        item(f"{buyer}{day}", "20/10", item_clearing_date=f"{day}/10/2025", **{BUYER: buyer, INITIAL_AMOUNT: amount})
+        for buyer, day, amount in clearings
+    ]
+    actions = [action("one"), action("two"), action("nobody", None)]
+    actions += [action("undone"), action("undone", state="TO DO", day=2)]
+    found = collections.action_follow_up(
+        receivables.latest_in_scope(raw_rows(spark, ACTION_FEED, *actions), ACTIONS),
+        collections.invoice_items(raw_rows(spark, TRANSACTION_FEED, *items)),
+    )
+    assert_same_rows(
+        found.select("unique_action_code", "cleared_items", "cleared_amount"),
+        [("one", 3, Decimal("1.25")), ("two", 3, Decimal("1.25")), ("nobody", 0, 0)],
+    )
+
+
+def test_an_unpaid_item_has_vanished_once_its_unit_sends_a_later_day(spark):
+    def unpaid(number: str | None, day: str, balance: str = "5", unit: str | None = "u", **others) -> dict:
+        return item(number, day, **{BALANCE: balance, UNIT: unit}, **others)
+
+    rows = [
+        unpaid("gone", "9/10"),
+        unpaid("credit", "1/10", "-5"),
+        unpaid("current", "10/10"),
+        unpaid("paid", "1/10", "0.00"),
+        unpaid("cleared", "1/10", item_clearing_date="soon"),
+        unpaid("homeless", "1/10", unit=None),
+        unpaid(None, "9/10", unit=None),
+        unpaid("by any row", "1/10", unit="v"),
+        unpaid(None, "3/10", unit="v", centre="1-XX"),
+    ]
+    found = collections.vanished_items(raw_rows(spark, TRANSACTION_FEED, *rows))
+    assert_same_rows(found.select(ITEM, "days_missing"), [("gone", 1), ("credit", 9), ("by any row", 2)])
+
+
+def test_a_balance_is_overdue_from_the_day_after_and_gone_on_the_day_it_is_paid(spark):
+    balances = {"30/9": "10", "4/10": "4", "5/10": "0"}
+    rows = [item("i", day, due_date="2/10/2025", **{BALANCE: owed}) for day, owed in balances.items()]
+    rows.append(item("credit", "6/10", **{BALANCE: "-1"}))
+    history = receivables.full_history(raw_rows(spark, TRANSACTION_FEED, *rows), TRANSACTIONS)
+    found = collections.daily_open_balances(history, date(2025, 10, 1), date(2025, 10, 7))
+    assert_same_rows(
+        found.selectExpr("day(balance_day)", "open_items", "open_balance", "overdue_balance"),
+        [(1, 1, 10, 0), (2, 1, 10, 0), (3, 1, 10, 10), (4, 1, 4, 4), (6, 1, -1, 0), (7, 1, -1, 0)],
+    )
+
+
+def test_numbers_are_final_from_midnight_two_days_on(spark):
+    def response(number: int, account: int, seconds: int, clicks: int, status: int = 200) -> tuple:
+        fetched_at = datetime(2025, 3, 3, tzinfo=UTC) + timedelta(seconds=seconds)
+        return number, account, date(2025, 3, 1), fetched_at, status, report(campaign("c", [ad("a", clicks)]))
+
+    rows = [response(9, 1, -9, 1), response(2, 1, -1, 2), response(3, 1, -1, 4), response(4, 1, 0, 6)]
+    rows += [response(5, 1, 5, 9, status=500), response(6, 2, 0, 1), response(7, 2, 1, 2)]
+    found = ad_reports.restatements(frame(spark, rows, schemas.AD_RESPONSES))
+    assert_same_rows(found, [(1, date(2025, 3, 1), 4, 6, 1, Decimal("1.5"), Decimal("0.5"))])
+
+
+def test_an_ad_counts_at_its_first_place_and_is_active_while_it_is_listed(spark):
+    bodies = {
+        (1, 1): report(campaign("old", None, [None, ad("a", 1, 2), ad("b")]), campaign("second", [ad("a", 50)])),
+        (1, 2): report(None, campaign("new", [ad("a", 4)])),
+        (1, 3): "cut off",
+        (2, 1): report(campaign("c", [ad("a", 1)])),
+        (2, 2): report(),
+    }
+    rows = [(day, account, date(2025, 3, day), RUN_TIME, 200, body) for (account, day), body in bodies.items()]
+    found = ad_reports.ad_performance(frame(spark, rows, schemas.AD_RESPONSES), date(2025, 3, 10))
+    assert_same_rows(
+        found.select("account_id", "ad_id", "campaign_id", "clicks", "is_active"),
+        [(1, "a", "new", 7, True), (1, "b", "old", 0, False), (2, "a", "c", 1, False)],
+    )

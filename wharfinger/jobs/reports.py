@@ -66,6 +66,7 @@ def report_ads(warehouse: Warehouse, first_day: date, last_day: date) -> dict[st
     reports = {
         "campaign_rollup": ad_reports.rollup(metrics),
         "campaign_daily_spend": ad_reports.running_spend(metrics),
+        "ad_performance": ad_reports.ad_performance(responses, last_day),
         "campaign_history": ad_reports.settings_history(responses),
         "ads_restatements": ad_reports.restatements(responses),
         "ads_missing_days": ad_reports.missing_days(responses, ledger, warehouse.env, first_day, last_day),

@@ -18,6 +18,7 @@ CAMPAIGN_KEY = ["account_id", "campaign_id"]
 _MONEY = "decimal(28,6)"
 _RESPONSE = (*REQUEST_KEY, "is_final", "fetched_at", "response_id")
 _SETTINGS = ("campaign_name", "campaign_status", "campaign_channel", "campaign_currency", "campaign_end_date")
+_AD_SETTINGS = ("campaign_id", "campaign_currency", "ad_name", "ad_created_date", "ad_updated_date", "ad_status")
 
 
 def _total(metric: str | Column) -> Column:
@@ -49,6 +50,44 @@ def rollup(metrics: DataFrame) -> DataFrame:
     )
 
 
+def ad_performance(responses: DataFrame, last_day: date) -> DataFrame:
+    """Per account and ad, over the good replies up to ``last_day``: its latest settings, its days and its totals.
+
+    An ad that a reply lists twice counts only at its first place. Reports list active ads only, so an
+    ad ``is_active`` if its account's newest good reply has it. Ads meet only in aggregations.
+    """
+    replies = ads.replies(responses.where(F.col("snapshot_date") <= last_day), _AD_SETTINGS)
+    newest_day = F.max("snapshot_date").over(Window.partitionBy("account_id"))
+    listings = """flatten(array_compact(transform(campaigns, campaign -> transform(
+        flatten(array_compact(campaign.adgroups.ads)),
+        ad -> struct(ad, campaign.eid AS campaign_id, campaign.currency AS campaign_currency)))))"""
+    listed = (
+        replies.where("campaigns IS NOT NULL")
+        .withColumn("newest_day", newest_day)
+        .selectExpr(*REQUEST_KEY, "newest_day", f"posexplode({listings}) AS (place, listing)")
+        .selectExpr(*REQUEST_KEY, "newest_day", "place", "listing.*")
+        .where("ad.eid IS NOT NULL")
+    )
+    settings = [f"ad.{ads.AD_FIELDS[name]} AS {name}" if name in ads.AD_FIELDS else name for name in _AD_SETTINGS]
+    first = F.expr(f"min_by(struct(struct({', '.join(settings)}) AS settings, ad.metrics.byDate AS entries), place)")
+    days = listed.groupBy(*REQUEST_KEY, "newest_day", F.col("ad.eid").alias("ad_id")).agg(first.alias("first"))
+    return (
+        days.select(*REQUEST_KEY, "newest_day", "ad_id", "first.settings", F.inline_outer("first.entries"))
+        .groupBy("account_id", "ad_id", "newest_day")
+        .agg(
+            F.max_by("settings", "snapshot_date").alias("settings"),
+            F.min("snapshot_date").alias("first_day"),
+            F.max("snapshot_date").alias("last_day"),
+            *_metric_totals(),
+        )
+        .selectExpr(
+            *("account_id", "ad_id", "settings.*", "first_day", "last_day", "last_day = newest_day AS is_active"),
+            *ads.METRIC_TYPES,
+            "try_divide(clicks, impressions) AS click_rate",
+        )
+    )
+
+
 def daily_costs(metrics: DataFrame) -> DataFrame:
     """Per campaign and reported day, its ``status``, its ``cost`` and the ``paused_cost`` run up while paused."""
     return (

@@ -81,18 +81,22 @@ def parse_reports(responses: DataFrame, columns: Collection[str] = FLAT_COLUMNS)
     def declare(fields: dict[str, str]) -> str:
         return ", ".join(f"{field}: string" for name, field in fields.items() if name in columns or field == "eid")
 
-    entry = ", ".join(f"{name}: {kind}" for name, kind in METRIC_TYPES.items())
-    ad = f"struct<{declare(AD_FIELDS)}, metrics: struct<byDate: array<struct<{entry}>>>>"
-    campaign = f"struct<{declare(CAMPAIGN_FIELDS)}, adgroups: array<struct<ads: array<{ad}>>>>"
-    report = f"struct<data: struct<advertisable: struct<byEID: struct<campaigns: array<{campaign}>>>>>"
-
-    # The parser ignores whatever follows a complete value. Inside an envelope, such text keeps it
-    # from reaching the closing mark.
-    envelope = F.expr("""concat('{"report":', if(status_code = 200, body, NULL), ',"whole":true}')""")
-    parsed = F.from_json(envelope, f"report {report}, whole boolean", {"allowSingleQuotes": "false"})
+    def campaigns(count_type: str) -> str:
+        entry = ", ".join(f"{name}: {count_type if kind == 'long' else kind}" for name, kind in METRIC_TYPES.items())
+        ad = f"struct<{declare(AD_FIELDS)}, metrics: struct<byDate: array<struct<{entry}>>>>"
+        return f"array<struct<{declare(CAMPAIGN_FIELDS)}, adgroups: array<struct<ads: array<{ad}>>>>>"
+
+    # A count may be written as 5.0 or 5e0, which the parser accepts only for a decimal.
+    data = f"struct<advertisable: struct<byEID: struct<campaigns: {campaigns('decimal(19,0)')}>>>"
+
+    # The parser ignores whatever follows a complete value. So the body is made the first of a pair, and the
+    # second is its own hash, which no body can forge: any text after the value spoils or displaces it.
+    envelope = F.expr("""concat('{"pair":[', if(status_code = 200, body, NULL), ',{"seal":', xxhash64(body), '}]}')""")
+    parsed = F.from_json(envelope, f"pair array<struct<data: {data}, seal: long>>", {"allowSingleQuotes": "false"})
+    report = "if(get(parsed.pair, 1).seal = xxhash64(body), get(parsed.pair, 0), NULL)"
     return (
         responses.withColumn("parsed", parsed)
-        .withColumn("campaigns", F.expr("if(parsed.whole, parsed.report.data.advertisable.byEID.campaigns, NULL)"))
+        .withColumn("campaigns", F.expr(f"try_cast({report}.data.advertisable.byEID.campaigns AS {campaigns('long')})"))
         .drop("parsed")
     )
 

@@ -60,6 +60,29 @@ SELECT account_id, snapshot_date, {CAMPAIGN_COLUMNS},
 FROM ({ENTRIES})
 """
 
+AD_PERFORMANCE = f"""
+WITH taken AS (FROM ({REPLIES}) WHERE campaigns IS NOT NULL AND snapshot_date <= DATE '2025-03-10'),
+lists AS (
+    SELECT *, json_extract(campaign, '$.adgroups[*].ads[*]') AS ads
+    FROM ({CAMPAIGNS}) WHERE snapshot_date <= DATE '2025-03-10'
+),
+firsts AS (
+    SELECT *, ad ->> 'eid' AS ad_id FROM (SELECT *, unnest(ads) AS ad, generate_subscripts(ads, 1) AS rank FROM lists)
+    QUALIFY row_number() OVER (PARTITION BY account_id, snapshot_date, ad_id ORDER BY place, rank) = 1
+),
+totals AS (
+    SELECT account_id, ad_id, min(snapshot_date) AS first_day, max(snapshot_date) AS snapshot_date, {_TOTALS}
+    FROM (SELECT *, {_METRICS} FROM (SELECT *, {_members("ad", "metrics.byDate")} AS entry FROM firsts))
+    GROUP BY account_id, ad_id
+)
+SELECT account_id, ad_id, campaign ->> 'eid' AS campaign_id, campaign ->> 'currency' AS campaign_currency,
+    ad ->> 'name' AS ad_name, ad ->> 'createdDate' AS ad_created_date, ad ->> 'updatedDate' AS ad_updated_date,
+    ad ->> 'status' AS ad_status, first_day, snapshot_date AS last_day,
+    last_day = (SELECT max(taken.snapshot_date) FROM taken WHERE taken.account_id = totals.account_id) AS is_active,
+    impressions, clicks, cost, conversions, clicks / nullif(impressions, 0) AS click_rate
+FROM totals JOIN firsts USING (account_id, ad_id, snapshot_date)
+"""
+
 REPORTS_AS_TEXT = f"SELECT account_id, COLUMNS(* EXCLUDE (account_id))::VARCHAR FROM ({FLAT_REPORTS})"
 
 LOADED_DAYS = "SELECT account_id, snapshot_date FROM date_ledger WHERE env = 'prod'"
