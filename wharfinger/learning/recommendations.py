@@ -102,7 +102,7 @@ def _best_unread(seen: DataFrame, shelves: DataFrame, interests: DataFrame, plac
     wanted = each_position(interests.select("email", "weight", "first", deep_enough), "first", "last")
     ranking = Window.partitionBy("email").orderBy(F.desc("score"), "doc_id")
     return (
-        wanted.join(shelves, "position")
+        lookup(wanted, shelves, ["position"], "inner", nulls_match=False)
         .groupBy("email", "doc_id")
         .agg(F.max(F.col("weight") * F.col("appeal")).alias("score"))
         .join(seen, ["email", "doc_id"], "left_anti")

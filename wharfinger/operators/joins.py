@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wharfinger.session import checkpoint
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = True
@@ -23,21 +25,30 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), F.expr(" AND ".join(equal)), how).drop(*aliases.values())
 
 
-def as_of_join(rows: DataFrame, facts: DataFrame, key: str, time: str, fact_time: str) -> DataFrame:
+def as_of_join(
+    rows: DataFrame, facts: DataFrame, key: str, time: str, fact_time: str, period: Column | None = None
+) -> DataFrame:
     """Add to each row the newest fact of its key at or before its time; nulls if there is none.
 
-    ``facts`` has one row per key and time. Only the distinct times of ``rows`` enter the window, so
-    a hot key costs as much as it has moments, not as much as it has rows.
+    ``facts`` has one row per key and time. Only the distinct times of ``rows`` are sorted in among
+    them, and only ``period`` by period, so a hot key spreads over the cluster. Each period is told the
+    last fact before it. It must not fall as ``time`` rises, and is by default the day.
     """
     values = [name for name in facts.columns if name != key]
     questions = rows.select(key, time).distinct()
     known = facts.where(F.col(key).isNotNull()).select(
         key, F.col(fact_time).alias(time), F.struct(*values).alias("_fact")
     )
+    moments = known.unionByName(questions, allowMissingColumns=True)
+    moments = checkpoint(moments.withColumn("_period", F.col(time).cast("date") if period is None else period))
+
     is_question = F.col("_fact").isNull()
-    so_far = Window.partitionBy(key).orderBy(time, is_question).rowsBetween(Window.unboundedPreceding, 0)
+    closing = moments.groupBy(key, "_period").agg(F.max_by("_fact", F.when(~is_question, F.col(time))).alias("_fact"))
+    before = Window.partitionBy(key).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
+    opening = closing.select(key, "_period", F.last("_fact", ignorenulls=True).over(before).alias("_fact"))
+    so_far = Window.partitionBy(key, "_period").orderBy(time, is_question).rowsBetween(Window.unboundedPreceding, 0)
     answers = (
-        known.unionByName(questions, allowMissingColumns=True)
+        moments.unionByName(opening.where(~is_question), allowMissingColumns=True)
         .withColumn("_answer", F.last("_fact", ignorenulls=True).over(so_far))
         .where(is_question)
         .select(key, time, "_answer.*")
