@@ -16,16 +16,23 @@ from tests.support.compare import assert_same_rows
 from tests.support.made_up import YESTERDAY, frame, landed
 from tests.support.plain_files import split_text
 from wharfinger import LandingFolders
-from wharfinger.feeds import FEED_A, FEED_B, KPI_FEED, TRANSACTION_FEED
+from wharfinger.feeds import FEED_A, FEED_B, FEED_E, KPI_FEED, TRANSACTION_FEED
 from wharfinger.plans import ads
+from wharfinger.plans.file_audits import sheet_cells
 from wharfinger.session import checkpoint
-from wharfinger.sources import archives, graphql, records
+from wharfinger.sources import archives, graphql, opening, records
 from wharfinger.sources.delimited import Dialect
+from wharfinger.sources.landing import route
 from wharfinger.sources.report_api import LiveResponses, report_requests
 
 
 def sheet_rows(content: bytes) -> list[list[str]]:
-    return [line.split(archives.CELL_BREAK) for line in archives.first_sheet_text(content).split(archives.ROW_BREAK)]
+    text = "".join(archives.first_sheet_text(io.BytesIO(content), 1))
+    return [line.split(archives.CELL_BREAK) for line in text.split(archives.ROW_BREAK)]
+
+
+def member_text(member: bytes, size: int = 1) -> str:
+    return "".join(archives.first_member_text(io.BytesIO(made_up.archive({"m": member})), size))
 
 
 @pytest.mark.parametrize("dialect", [Dialect(","), Dialect("|"), Dialect(";", quoted=False)])
@@ -86,9 +93,9 @@ def test_a_workbook_may_count_days_from_1904():
 
 
 def test_escaped_surrogates_pair_up_or_make_the_archive_unreadable():
-    assert archives.first_member_text(made_up.archive({"m": rb"\ud83d\udcc8"})) == "\U0001f4c8"
+    assert member_text(rb"\ud83d\udcc8") == "\U0001f4c8"
     with pytest.raises(UnicodeError):
-        archives.first_member_text(made_up.archive({"m": rb"\ud83d"}))
+        member_text(rb"\ud83d")
 
 
 def test_folders_are_listed_recursively_and_only_chosen_files_are_opened(spark, tmp_path):
@@ -142,15 +149,17 @@ def test_quoted_files_read_in_splits_give_what_they_give_read_whole(spark, tmp_p
         "only quotes and breaks": header + '"\n' * 400,
         "header over many splits": 'UUID,"' + "\n" * 400 + '"\n1,2\n',
         "never closed": header + body + '1,"' + "line\n" * 200,
+        "final CR": header + body + "1,2,3\r",
+        "final CR alone": header + body + "\r",
     }
     chance, pieces = random.Random(7), ["a", ",", ",", '"', '"', '""', "\n", "\n", "\r\n", "\r"]
-    contents |= {f"jumble {number}": header + "".join(chance.choices(pieces, k=500)) + "a" for number in range(12)}
+    contents |= {f"jumble {number}": header + "".join(chance.choices(pieces, k=500)) for number in range(12)}
     for name, content in contents.items():
         (tmp_path / f"readership {name}.csv").write_bytes(content.encode())
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "101")
     whole, split = (
-        checkpoint(LandingFolders(session, {"a": str(tmp_path)}, size, most_bytes=size).chunks([FEED_A]))
+        checkpoint(LandingFolders(session, {"a": str(tmp_path)}, size).chunks([FEED_A]))
         for size in (1 << 20, 0)
     )
 
@@ -161,11 +170,64 @@ def test_quoted_files_read_in_splits_give_what_they_give_read_whole(spark, tmp_p
     assert records.feed_rows(split, FEED_A).where("source_file LIKE '%sound%' AND authors = '5\" disk'").count() == 40
 
 
-def test_an_archive_too_large_for_one_task_is_reported_rather_than_opened(spark, tmp_path):
-    size = (tmp_path / "small.zip").write_bytes(made_up.archive({"views": "1"}))
-    (tmp_path / "large.zip").write_bytes(made_up.archive({"views": "1\n2"}))
-    chunks = LandingFolders(spark, {"b": str(tmp_path)}, split_bytes=0, most_bytes=size).chunks([FEED_B])
-    assert_same_rows(chunks.select("records", "reason"), [(1, None), (None, f"the file has over {size} bytes")])
+@pytest.mark.parametrize("size", [1, 2, 3, 5, 8])
+def test_escapes_survive_the_edges_of_blocks(size):
+    member = rb"caf\xe9|\351\7|\u0142\U0001f4c8\ud83d\udcc8|\\n\\\n\N{EN DASH}|" + b"\xe9\\\njoined"
+    assert member_text(member, size) == "café|é\a|ł📈📈|\\n\\\n–|éjoined"
+
+
+def test_archives_unpacked_in_small_runs_give_what_they_give_whole(spark, monkeypatch):
+    lines = b"".join(b'%d|"caf\\xe9 ""x""\r\n\\n|y"|5" disk\\x21\n' % number for number in range(30))
+    reads = [[str(number), None, "title"] if number % 4 else [] for number in range(40)]
+    members = {
+        "sound": lines,
+        "never closed": lines + b'"a\n' + b"b\n" * 40,
+        "broken escape": lines + b"\\xZ",
+        "blank": b"\n" * 99,
+    }
+    sheets = {
+        "preferred marker late": [["Group Doc ID"], *reads, ["Vendor Doc ID", None, "Headline"], *reads],
+        "second marker": [*reads, ["Group Doc ID", None, "Headline"], *reads],
+        "header last": [*reads, ["Vendor Doc ID"]],
+        "no header": reads,
+    }
+    files = [landed("b", name, made_up.archive({"m": member})) for name, member in members.items()]
+    files += [landed("e", name, made_up.workbook(*rows)) for name, rows in sheets.items()]
+    landing = made_up.landing(spark, *files)
+
+    def read() -> list:
+        chunks = checkpoint(landing.chunks([FEED_B, FEED_E]))
+        outcomes = records.file_outcomes(chunks).selectExpr("file_name", "left(reason, 30)", "names", "records")
+        cells = sheet_cells(opening.text_runs(route(landing.files(), [FEED_E]), [FEED_E]))
+        return [chunks, outcomes, records.numbered_lines(chunks).select("file_name", "row_idx", "line"), cells]
+
+    whole = read()
+    monkeypatch.setattr(opening, "RUN_CHARS", 17)
+    divided = read()
+    assert divided[0].count() > 3 * whole[0].count() and divided[2].count() == 90
+    for found, expected in zip(divided[1:], whole[1:]):
+        assert_same_rows(found, expected)
+
+
+def test_no_file_is_passed_over_for_its_size_or_name(spark, tmp_path):
+    files = [
+        ("a/readership + large.csv", b"UUID\n" + b"1\n" * 20, 20, None),
+        ("a/readership.csv", b"UUID\n1", 1, None),
+        ("a/_readership.csv", b"\xef\xbb\xbfUUID\n1\n2", 2, None),
+        ("a/.old/readership 12:30.csv", b"UUID\n1\n2\n3", 3, None),
+        ("a/.readership.csv", b"UUID\n\xe9", None, archives.NOT_UTF8),
+        ("a/readership_empty.csv", b"", None, archives.NO_BYTES),
+        ("b/large.zip", made_up.archive({"views": "1\n2"}), 2, None),
+    ]
+    for name, content, *_ in files:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    landing = LandingFolders(spark, {area: str(tmp_path / area) for area in "ab"}, split_bytes=20, batch_files=4)
+    outcomes = records.file_outcomes(landing.chunks([FEED_A, FEED_B]))
+    assert_same_rows(
+        outcomes.selectExpr("feed || '/' || file_name", "records", "reason"),
+        [(name, *outcome) for name, _, *outcome in files],
+    )
 
 
 def test_live_requests_are_made_once_each_and_fail_alone(spark, tmp_path):
@@ -203,12 +265,12 @@ def test_the_endpoint_posts_with_its_token_and_turns_failures_into_answers(monke
             raise urllib.error.HTTPError(request.full_url, 429, "Too Many Requests", {}, None)
         if query == "slow":
             raise TimeoutError
-        return Reply(f"{request.get_method()} {request.get_header('Authorization')}".encode())
+        return Reply(f"{request.get_method()} {request.selector} {request.get_header('Authorization')}".encode())
 
     monkeypatch.setattr("urllib.request.urlopen", open_url)
-    send = graphql.Endpoint("https://api.example.test/query", "made-up")
+    send = graphql.Endpoint("https://api.example.test/query", "made-up", key="a&b")
     assert [send("fine"), send("refused"), send("slow")] == [
-        (200, "POST Token made-up"),
+        (200, "POST /query?apikey=a%26b Token made-up"),
         (429, "Too Many Requests"),
         (None, None),
     ]

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from wharfinger.functions.sql import literal, literals
 from wharfinger.schemas import raw_schema
+from wharfinger.sources.archives import Unpacker
 from wharfinger.sources.delimited import Dialect
 
 
@@ -71,7 +72,7 @@ class Layout:
     """
 
     dialect: Dialect
-    unpack: Callable[[bytes], str] | None = None
+    unpack: Unpacker | None = None
     header_markers: tuple[str, ...] = ()
     fixed_names: tuple[str, ...] = ()
     names_by_position: Mapping[int, str | None] = field(default_factory=dict)

@@ -19,7 +19,8 @@ from wharfinger.sources.records import feed_rows, file_outcomes, keyed_lines, re
 
 def validate_files(warehouse: Warehouse, landing: Landing, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
     """Write every file's verdict to ``file_validation``, and the unreadable ones to ``unreadable_files``."""
-    verdicts = warehouse.table("file_validation").replace(file_audits.validate_files(landing.chunks(feeds), feeds))
+    chunks = spread(landing.chunks(feeds))
+    verdicts = warehouse.table("file_validation").replace(file_audits.validate_files(chunks, feeds))
     rejects = verdicts.where("NOT readable").select("file_id", "file_name", "target", "reason")
     warehouse.table("unreadable_files").replace(rejects)
     return verdicts
@@ -28,7 +29,7 @@ def validate_files(warehouse: Warehouse, landing: Landing, feeds: Sequence[Feed]
 def quarantine_long_records(warehouse: Warehouse, landing: Landing, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
     """Write the over-long records that loads skip to ``skipped_records``, so that they can be mended."""
     skipping = [feed for feed in feeds if feed.layout.skips_long_records]
-    records = file_audits.over_long_records(landing.chunks(skipping), skipping)
+    records = file_audits.over_long_records(spread(landing.chunks(skipping)), skipping)
     return warehouse.table("skipped_records").replace(records.hint("rebalance"))
 
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+from wharfinger.run import new_id
+
 # By default a file stream ignores files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
@@ -28,6 +32,46 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def files_below(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
+    """Every file's path below ``folder``, size and modification time in milliseconds, even if empty or hidden."""
+    file_system, top = _resolve(spark, folder)
+    waiting = [("", top)]
+    while waiting:
+        prefix, path = waiting.pop()
+        for status in file_system.listStatus(path):
+            name = prefix + (entry := status.getPath()).getName()
+            if status.isDirectory():
+                waiting.append((f"{name}/", entry))
+            else:
+                yield name, status.getLen(), status.getModificationTime()
+
+
+def write_note(spark: SparkSession, text: str, value: object) -> None:
+    """Put a small JSON file in place, whole or not at all. Two writers of one path must write the same."""
+    folder, _, name = text.rpartition("/")
+    file_system, path = _resolve(spark, text)
+    draft = _resolve(spark, f"{folder}/.{name}.{new_id()}")[1]
+    stream = file_system.create(draft)
+    try:
+        stream.write(json.dumps(value).encode())
+    finally:
+        stream.close()
+    if not (file_system.rename(draft, path) or file_system.exists(path)):
+        raise OSError(f"cannot write {text}")
+
+
+def read_note(spark: SparkSession, text: str):
+    """What ``write_note`` put at a path, or None."""
+    file_system, path = _resolve(spark, text)
+    if not file_system.exists(path):
+        return None
+    stream = file_system.open(path)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def stored_bytes(spark: SparkSession, text: str) -> int:
     """The size of a file, or of all files below a folder."""
     file_system, path = _resolve(spark, text)

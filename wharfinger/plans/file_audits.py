@@ -45,13 +45,15 @@ def over_long_records(chunks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
-def sheet_cells(texts: DataFrame) -> DataFrame:
-    """One row per non-empty cell of unpacked workbooks; rows count from 1 and columns from 0."""
+def sheet_cells(runs: DataFrame) -> DataFrame:
+    """One row per non-empty cell in the runs of unpacked workbooks; rows count from 1 and columns from 0."""
     return (
-        texts.select("file_id", F.posexplode(F.split("text", ROW_BREAK)).alias("above", "line"))
+        runs.join(runs.where("damage IS NOT NULL"), "file_id", "left_anti")
+        .hint("rebalance", "file_id", "place")
+        .select("file_id", "place", F.posexplode(F.split("text", ROW_BREAK)).alias("above", "line"))
         .select(
             "file_id",
-            (F.col("above") + 1).alias("sheet_row"),
+            (F.col("place") + F.col("above") + 1).cast("int").alias("sheet_row"),
             F.posexplode(F.split("line", CELL_BREAK)).alias("sheet_column", "value"),
         )
         .where("value != ''")

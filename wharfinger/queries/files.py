@@ -17,8 +17,8 @@ from wharfinger.queries.common import FILES_RUN_TIME, fold_item_details, input_t
 from wharfinger.run import Run
 from wharfinger.session import checkpoint
 from wharfinger.sinks.warehouse import PROD
-from wharfinger.sources.files import file_texts
 from wharfinger.sources.landing import route
+from wharfinger.sources.opening import text_runs
 from wharfinger.sources.records import file_outcomes, repeated_keys, spread
 
 
@@ -86,7 +86,8 @@ def skipped_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-empty cell of the landed workbooks, banners included, to inspect their layouts."""
     feeds = (FEED_C, FEED_E)
-    return file_audits.sheet_cells(file_texts(route(input_tables(spark, data_dir).landing().files(), feeds), feeds))
+    workbooks = route(input_tables(spark, data_dir).landing().files(), feeds)
+    return file_audits.sheet_cells(checkpoint(text_runs(workbooks, feeds)))
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Turning zip archives and xlsx workbooks into delimited text.
 
 This is the only per-file Python. It does what Spark cannot, opening the container, and leaves
-headers, records and fields to the same expressions that read CSV. The module imports nothing of
-this package, so that it can travel to executors inside the task.
+headers, records and fields to the same expressions that read CSV. Text leaves in runs of bounded size
+as it is unpacked, so memory does not grow with a file. The module travels to executors inside the task.
 """
 
 from __future__ import annotations
@@ -14,83 +14,148 @@ import warnings
 from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime, timedelta
 from functools import cache
+from string import ascii_letters, digits
+from typing import BinaryIO
 from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 from zipfile import ZipFile
 
 import pyarrow as pa
 
+from wharfinger.sources.task_files import locate
+
+# From an open file to its text, in pieces of about the given number of characters at most.
+Unpacker = Callable[[BinaryIO, int], Iterator[str]]
+
 # XML cannot hold these control characters, so no cell can be mistaken for a boundary.
 CELL_BREAK = "\x1f"
 ROW_BREAK = "\x1e"
 
 NO_BYTES = "the file has no bytes"
+NOT_UTF8 = "the text is not valid UTF-8"
 
 # The built-in number formats of ECMA-376 that show a date or a time.
 _DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)])
 
 _MAX_SHEET_ROWS = 1 << 20
 _MAX_SHEET_COLUMNS = 1 << 14
-_OUTPUT_BATCH_CHARS = 16 << 20
+
+# Spark holds at most 2 GiB in one value, and a character takes up to four bytes.
+_LONGEST_LINE = 1 << 28
+
+# An escape such as \xe9, \351 or \N{EN DASH} may go on after any of these.
+_INSIDE_ESCAPE = (ascii_letters + digits + "\\{ -").encode()
+
+_RUN_SCHEMA = pa.schema({"place": pa.int64(), "is_whole": pa.bool_(), "text": pa.string(), "damage": pa.string()})
 
 
 def unpack_batches(
-    batches: Iterator[pa.RecordBatch], unpackers: Mapping[str, Callable[[bytes], str]]
+    batches: Iterator[pa.RecordBatch], source: str, readers: Mapping[str, tuple[Unpacker, str]], size: int
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each file's ``content`` by ``text``, or by a note of its ``damage``.
+    """Replace each file's bytes or path, in the column ``source``, by runs of whole lines of its ``text``.
 
-    Archives expand many times over, so output leaves in small batches.
+    ``readers`` has each target's unpacker and line break. A run has about ``size`` characters; its
+    ``place`` is the number of line breaks before it, and ``is_whole`` tells that it is its file's only
+    one. If a file cannot be read to its end, its last run notes the ``damage`` instead.
     """
     for batch in batches:
-        details = batch.drop_columns(["content"])
-        texts, damages, size = [], [], 0
-        for done, (target, content) in enumerate(zip(batch["target"], batch["content"]), 1):
-            text, damage = _unpack(unpackers[target.as_py()], content.as_py())
-            texts.append(text)
-            damages.append(damage)
-            size += len(text or "")
-            if size >= _OUTPUT_BATCH_CHARS or done == batch.num_rows:
-                files = details.slice(done - len(texts), len(texts))
-                files = files.append_column("text", pa.array(texts, pa.string()))
-                yield files.append_column("damage", pa.array(damages, pa.string()))
-                texts, damages, size = [], [], 0
-
-
-def first_member_text(content: bytes) -> str:
+        details, files, runs, held = batch.drop_columns([source]), [], [], 0
+        for number, (target, content) in enumerate(zip(batch["target"], batch[source])):
+            for run in _runs(content.as_py(), *readers[target.as_py()], size):
+                if held >= size:
+                    yield _run_batch(details.take(files), runs)
+                    files, runs, held = [], [], 0
+                files.append(number)
+                runs.append(run)
+                held += len(run[2] or "")
+        if runs:
+            yield _run_batch(details.take(files), runs)
+
+
+def utf8_text(file: BinaryIO, size: int) -> Iterator[str]:
+    """A plain file's text, without a byte order mark."""
+    text = io.TextIOWrapper(file, "utf-8-sig", newline="")
+    while piece := text.read(size):
+        yield piece
+
+
+def first_member_text(file: BinaryIO, size: int) -> Iterator[str]:
     """An archive's first member: Latin-1 text whose backslash escapes are decoded."""
-    with ZipFile(io.BytesIO(content)) as archive, warnings.catch_warnings():
-        warnings.simplefilter("ignore", DeprecationWarning)
-        text = archive.read(archive.infolist()[0]).decode("unicode_escape")
-    # Joins characters that were escaped as two surrogates, and fails on a lone one.
-    return text.encode("utf-16", "surrogatepass").decode("utf-16")
-
-
-def first_sheet_text(content: bytes) -> str:
-    """A workbook's first worksheet, its gaps kept, divided by ``CELL_BREAK`` and ``ROW_BREAK``."""
-    with ZipFile(io.BytesIO(content)) as archive:
+    with ZipFile(file) as archive, archive.open(archive.infolist()[0]) as member:
+        held = b""
+        while block := member.read(size):
+            if complete := block.rstrip(_INSIDE_ESCAPE):
+                yield _unescaped(held + complete)
+                held = b""
+            held = _within_bounds(held + block[len(complete) :])
+        yield _unescaped(held)
+
+
+def first_sheet_text(file: BinaryIO, _size: int) -> Iterator[str]:
+    """A workbook's first worksheet row by row, its gaps kept, divided by ``CELL_BREAK`` and ``ROW_BREAK``."""
+    with ZipFile(file) as archive:
         book = fromstring(archive.read("xl/workbook.xml"))
         parts = _first_parts(archive, book)
         cell_text, column_number = _cell_reader(archive, book, parts), cache(_column_number)
-        lines, number = {}, 0
+        number, last_filled = 0, 0
         for row in _children(archive, parts["worksheet"], "*/{*}sheetData"):
             cells, column = {}, 0
             for cell in row:
                 column = column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
                 cells[column] = cell_text(cell)
             number = int(row.get("r", number + 1))
-            lines[number] = _join(cells, CELL_BREAK, _MAX_SHEET_COLUMNS)
-    return _join(lines, ROW_BREAK, _MAX_SHEET_ROWS)
+            if not last_filled < number <= _MAX_SHEET_ROWS:
+                raise ValueError("a row is out of order or lies outside the largest possible worksheet")
+            if line := _join(cells):
+                yield ROW_BREAK * (number - max(last_filled, 1)) + line
+                last_filled = number
 
 
-def _unpack(unpacker: Callable[[bytes], str], content: bytes | None) -> tuple[str | None, str | None]:
+def _runs(content: bytes | str | None, unpack: Unpacker, line_break: str, size: int) -> Iterator[tuple]:
     if not content:
-        return None, NO_BYTES
+        yield 0, True, None, NO_BYTES
+        return
+    place, pieces, held = 0, [], 0
     try:
-        return unpacker(content), None
+        with io.BytesIO(content) if isinstance(content, bytes) else _open(content) as file:
+            for piece in unpack(file, size):
+                pieces.append(piece)
+                held += len(piece)
+                if held > size:
+                    lines, end, rest = "".join(pieces).rpartition(line_break)
+                    pieces, held = [_within_bounds(rest)], len(rest)
+                    if end:
+                        yield place, False, lines + end, None
+                        place += lines.count(line_break) + 1
+        yield place, not place, "".join(pieces), None
     except MemoryError:
         raise
     except Exception as error:
         # Damaged bytes surface as errors of zip, zlib, XML, codec and lookup alike.
-        return None, f"cannot be unpacked: {type(error).__name__}: {error}"
+        is_not_utf8 = isinstance(error, UnicodeDecodeError) and error.encoding == "utf-8"
+        yield place, not place, None, NOT_UTF8 if is_not_utf8 else f"cannot be read: {type(error).__name__}: {error}"
+
+
+def _open(path: str) -> BinaryIO:
+    system, inner_path = locate(path)
+    return system.open_input_file(inner_path)
+
+
+def _run_batch(files: pa.RecordBatch, runs: list[tuple]) -> pa.RecordBatch:
+    return pa.record_batch([*files.columns, *zip(*runs)], pa.schema([*files.schema, *_RUN_SCHEMA]))
+
+
+def _within_bounds[Text: (str, bytes)](line: Text) -> Text:
+    if len(line) > _LONGEST_LINE:
+        raise ValueError("a single line is longer than any value that Spark can hold")
+    return line
+
+
+def _unescaped(data: bytes) -> str:
+    with warnings.catch_warnings():
+        warnings.simplefilter("ignore", DeprecationWarning)
+        text = data.decode("unicode_escape")
+    # Joins characters that were escaped as two surrogates, and fails on a lone one.
+    return text.encode("utf-16", "surrogatepass").decode("utf-16")
 
 
 def _first_parts(archive: ZipFile, book: Element) -> dict[str, str]:
@@ -165,9 +230,9 @@ def _column_number(letters: str) -> int:
     return sum((ord(letter) - 64) * 26**power for power, letter in enumerate(reversed(letters)))
 
 
-def _join(texts: dict[int, str], separator: str, limit: int) -> str:
-    """Texts by their place from 1, with empty text in the gaps and none at the end."""
-    last = max(texts, default=0)
-    if last > limit:
+def _join(cells: dict[int, str]) -> str:
+    """Cells by their column from 1, with empty text in the gaps and none at the end."""
+    last = max(cells, default=0)
+    if last > _MAX_SHEET_COLUMNS:
         raise ValueError("a cell lies outside the largest possible worksheet")
-    return separator.join([texts.get(place, "") for place in range(1, last + 1)]).rstrip(separator)
+    return CELL_BREAK.join([cells.get(place, "") for place in range(1, last + 1)]).rstrip(CELL_BREAK)

@@ -29,7 +29,7 @@ class Dialect:
 
     With ``quoted``, a field that opens with ``"`` may hold separators, line breaks and ``""``, and a
     quote anywhere else is plain text. Without it every quote is. Records end at LF or CRLF, or in
-    unquoted text at another ``line_break``.
+    unquoted text at another ``line_break``. The end of the text counts as LF.
     """
 
     separator: str
@@ -39,8 +39,8 @@ class Dialect:
     def lines(self, text: str) -> str:
         """The non-empty records of a file, each still one text."""
         if self.quoted:
-            field = rf'(?:"{_INSIDE_QUOTES}"?)?+(?:[^{self._escaped}\r\n]++|\r(?!\n))*+'
-            record = rf"(?!\r?\n|\z){field}(?:{self._escaped}{field})*+"
+            field = rf'(?:"{_INSIDE_QUOTES}"?)?+(?:[^{self._escaped}\r\n]++|\r(?!\n|\z))*+'
+            record = rf"(?!\r?(?:\n|\z)){field}(?:{self._escaped}{field})*+"
             return f"regexp_extract_all({text}, {literal(record)}, 0)"
         if self.line_break == "\n":
             text = rf"replace({text} || '\n', '\r\n', '\n')"

@@ -17,53 +17,44 @@ A *chunk* is a row with its file's ``FILE_DETAILS`` and these columns:
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from wharfinger.feeds.spec import Feed, Layout, of_feeds, per_layout
+from wharfinger.feeds.spec import Feed, Layout, per_layout
 from wharfinger.functions.sql import literal, text_array
 from wharfinger.operators.projection import select_once
-from wharfinger.sources import archives
+from wharfinger.sources.archives import NO_BYTES, NOT_UTF8
 from wharfinger.sources.delimited import Dialect, column_name
 
-# Executors then need no copy of this package.
-cloudpickle.register_pickle_by_value(archives)
-
 FILE_DETAILS = ("file_id", "feed", "folder_name", "file_name", "modified_at", "target")
 CHUNK_COLUMNS = (*FILE_DETAILS, "reason", "headings", "names", "records", "first_row", "lines")
 
-NOT_UTF8 = "the text is not valid UTF-8"
-
 # Spark holds at most 2 GiB in one value, so that many chunks keep each to a few tens of megabytes.
 _MOST_CHUNKS = 64
 _LEAST_CHUNK_LINES = 2000
 
 
-def file_texts(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """``FILE_DETAILS`` of routed files, with either their ``text`` or the ``damage`` that hides it."""
-    files = files.select(*FILE_DETAILS, "content")
-    texts = []
-    if plain := [feed for feed in feeds if not feed.layout.unpack]:
-        texts.append(_decode(files.where(of_feeds(plain))))
-    if packed := [feed for feed in feeds if feed.layout.unpack]:
-        texts.append(_unpack(files.where(of_feeds(packed)), packed))
-    return reduce(DataFrame.union, texts)
+def decoded(files: DataFrame) -> DataFrame:
+    """``FILE_DETAILS`` of routed plain files, with either their ``text`` or the ``damage`` that hides it."""
+    damage = f"""CASE
+        WHEN coalesce(length(content), 0) = 0 THEN '{NO_BYTES}'
+        WHEN NOT is_valid_utf8(string(content)) THEN '{NOT_UTF8}'
+    END"""
+    without_bom = "if(startswith(content, X'EFBBBF'), substring(content, 4), content)"
+    text = f"if(damage IS NULL, string({without_bom}), NULL) AS text"
+    return files.withColumn("damage", F.expr(damage)).selectExpr(*FILE_DETAILS, text, "damage")
 
 
-def whole_file_chunks(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """The chunks of routed files that come with their whole ``content``."""
+def whole_file_chunks(texts: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The chunks of routed files that come with their whole ``text``, or with their ``damage``."""
     below_header = {
         "unclosed": per_layout(feeds, lambda layout: ends_unclosed(layout.dialect, "lines")),
         "headings": per_layout(feeds, lambda layout: layout.dialect.fields("get(lines, header - 1)")),
         "lines": F.expr("slice(lines, header + 1, array_size(lines))"),
     }
     opened = (
-        file_texts(files, feeds)
-        .withColumn("lines", per_layout(feeds, lambda layout: layout.dialect.lines("text")))
+        texts.withColumn("lines", per_layout(feeds, lambda layout: layout.dialect.lines("text")))
         .withColumn("header", per_layout(feeds, _header_number))
         .withColumns(below_header)
         .withColumn("widest", per_layout(feeds, widest_line))
@@ -97,22 +88,10 @@ def most_fields(layout: Layout) -> str:
     return f"array_size(names) + {layout.spare_fields}"
 
 
-def _decode(files: DataFrame) -> DataFrame:
-    damage = f"""CASE
-        WHEN coalesce(length(content), 0) = 0 THEN '{archives.NO_BYTES}'
-        WHEN NOT is_valid_utf8(string(content)) THEN '{NOT_UTF8}'
-    END"""
-    without_bom = "if(startswith(content, X'EFBBBF'), substring(content, 4), content)"
-    text = f"if(damage IS NULL, string({without_bom}), NULL) AS text"
-    return files.withColumn("damage", F.expr(damage)).selectExpr(*FILE_DETAILS, text, "damage")
-
-
-def _unpack(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    added = [StructField("text", StringType()), StructField("damage", StringType())]
-    schema = StructType([files.schema[name] for name in FILE_DETAILS] + added)
-    unpack = partial(archives.unpack_batches, unpackers={feed.target: feed.layout.unpack for feed in feeds})
-    # Unpacking costs far more per byte than moving, and the archives may all lie in a few splits.
-    return files.hint("rebalance", "file_id").mapInArrow(unpack, schema)
+def marker_places(layout: Layout) -> list[str]:
+    """SQL for the first of the ``lines`` that opens with each header marker, from 1; null if none does."""
+    first_fields = f"transform(lines, line -> substring_index(line, {literal(layout.dialect.separator)}, 1))"
+    return [f"nullifzero(array_position({first_fields}, {literal(marker)}))" for marker in layout.header_markers]
 
 
 def _header_number(layout: Layout) -> str:
@@ -121,9 +100,7 @@ def _header_number(layout: Layout) -> str:
         return "0"
     if not layout.header_markers:
         return "if(array_size(lines) > 0, 1, NULL)"
-    first_fields = f"transform(lines, line -> substring_index(line, {literal(layout.dialect.separator)}, 1))"
-    places = (f"nullifzero(array_position({first_fields}, {literal(marker)}))" for marker in layout.header_markers)
-    return f"int(coalesce({', '.join(places)}))"
+    return f"int(coalesce({', '.join(marker_places(layout))}))"
 
 
 def _column_names(layout: Layout) -> str:

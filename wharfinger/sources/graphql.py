@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 from datetime import UTC, date, datetime
 from http.client import HTTPException
 from string import Template
+from urllib.parse import urlencode
 
 import pyarrow as pa
 
@@ -33,10 +34,13 @@ def report_query(account: str, start: date, end: date) -> str:
 
 
 class Endpoint:
-    """Sends queries as token-authenticated POST requests. A failure is an answer, not an error."""
+    """Sends queries as token-authenticated POST requests. A failure is an answer, not an error.
 
-    def __init__(self, url: str, token: str, timeout_seconds: float = 60) -> None:
-        self._url = url
+    The application's ``key``, where the API wants one beside the token, travels in the address.
+    """
+
+    def __init__(self, url: str, token: str, key: str | None = None, timeout_seconds: float = 60) -> None:
+        self._url = url if key is None else f"{url}{'&' if '?' in url else '?'}{urlencode({'apikey': key})}"
         self._headers = {"Authorization": f"Token {token}", "Content-Type": "application/json"}
         self._timeout_seconds = timeout_seconds
 

@@ -13,7 +13,7 @@ from wharfinger.feeds.spec import Feed, in_areas
 from wharfinger.functions import times
 from wharfinger.functions.sql import literal
 from wharfinger.operators.projection import select_once
-from wharfinger.sources.files import whole_file_chunks
+from wharfinger.sources.opening import file_chunks
 
 # How each area's server lists modification times; the others use ISO instants.
 LISTING_TIMES = {"a": times.epoch_listing_time, "b": times.epoch_listing_time, "d": times.ftp_listing_time}
@@ -61,7 +61,11 @@ class LandingTable(Landing):
         return self.files().drop("content")
 
     def chunks(self, feeds: Sequence[Feed], chosen: DataFrame | None = None) -> DataFrame:
-        return whole_file_chunks(route(only_chosen(self.files(), chosen), feeds), feeds)
+        # A join cannot reach the scan, so names and a range of ids tell it which contents to pass over.
+        files = self.files().where(" OR ".join(f"({_claims(feed)})" for feed in feeds))
+        if chosen is not None:
+            files = files.where(F.col("file_id").between(*chosen.agg(F.min("file_id"), F.max("file_id")).first()))
+        return file_chunks(route(only_chosen(files, chosen), feeds), feeds)
 
 
 def only_chosen(files: DataFrame, chosen: DataFrame | None) -> DataFrame:
@@ -77,10 +81,7 @@ def route(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 def target_of(feeds: Sequence[Feed]) -> Column:
     """The first of ``feeds`` that claims a file by its area and name, else null."""
-    claims = (
-        f"WHEN feed = {literal(feed.area)} AND {feed.names.accepts('file_name')} THEN {literal(feed.target)}"
-        for feed in feeds
-    )
+    claims = (f"WHEN {_claims(feed)} THEN {literal(feed.target)}" for feed in feeds)
     return F.expr(f"CASE {' '.join(claims)} END")
 
 
@@ -90,3 +91,7 @@ def listing_time() -> Column:
     for area, read_time in LISTING_TIMES.items():
         time = F.when(F.col("feed") == area, read_time("listed_time")).otherwise(time)
     return time
+
+
+def _claims(feed: Feed) -> str:
+    return f"feed = {literal(feed.area)} AND {feed.names.accepts('file_name')}"

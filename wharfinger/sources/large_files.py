@@ -1,8 +1,9 @@
 """Opening text files of any size, of which many tasks each read a part.
 
-Spark's text source splits them at line breaks, and runs of lines become chunks. What concerns a file
-as a whole, such as which of those breaks lie inside a quoted field, comes from one summary row per
-chunk. The result equals that of ``whole_file_chunks`` but for where the chunks begin.
+Spark's text source, or the task that unpacks an archive, cuts them at line breaks, and runs of lines
+become chunks. What concerns a file as a whole, such as its header or which of those breaks lie inside a
+quoted field, comes from one summary row per chunk.
+The result equals that of ``whole_file_chunks`` but for where the chunks begin.
 """
 
 from __future__ import annotations
@@ -13,8 +14,16 @@ from pyspark.sql import functions as F
 from wharfinger.feeds.spec import Feed, Layout
 from wharfinger.operators.projection import select_once
 from wharfinger.session import checkpoint
+from wharfinger.sources.archives import NOT_UTF8
 from wharfinger.sources.delimited import Dialect
-from wharfinger.sources.files import CHUNK_COLUMNS, FILE_DETAILS, NOT_UTF8, ends_unclosed, widest_line, with_verdict
+from wharfinger.sources.files import (
+    CHUNK_COLUMNS,
+    FILE_DETAILS,
+    ends_unclosed,
+    marker_places,
+    widest_line,
+    with_verdict,
+)
 
 _CHUNK_LINES = 10_000
 
@@ -31,18 +40,24 @@ def split_file_chunks(files: DataFrame, text: DataFrame, feed: Feed) -> DataFram
     That scan has a ``file_id``, the ``value`` up to each LF, and the byte offset of its ``split``. It
     must not have been shuffled, as its order within a split is the only trace of the lines' order.
     """
-    dialect, runs = feed.layout.dialect, checkpoint(_gather(text))
+    return run_chunks(files, _gather(text), feed)
+
+
+def run_chunks(files: DataFrame, runs: DataFrame, feed: Feed) -> DataFrame:
+    """The chunks of a feed's routed ``files``, from runs of whole lines: file_id, place, text and any damage."""
+    dialect = feed.layout.dialect
+    runs = checkpoint(runs.selectExpr(*_CHUNK_KEY, "coalesce(text, '') AS text", "damage"))
     if dialect.quoted:
         runs = checkpoint(_whole_records(runs, dialect))
-    chunks = select_once(runs, [*_CHUNK_KEY, "is_utf8"], F.expr(dialect.lines("text")).alias("lines"))
+    chunks = select_once(runs, [*_CHUNK_KEY, "damage"], F.expr(dialect.lines("text")).alias("lines"))
     # Only the summaries are joined by file, or all of a file's text would meet in one task.
     summaries = _summarize(chunks, feed.layout).join(files.select(*FILE_DETAILS), "file_id")
     return (
         chunks.select(*_CHUNK_KEY, "lines")
         .join(with_verdict(summaries, [feed]), _CHUNK_KEY)
-        .withColumn("first_row", F.greatest("lines_before", F.lit(1)))
-        .withColumn("lines", F.expr("if(lines_before = 0, slice(lines, 2, array_size(lines)), lines)"))
-        .where("if(records > 0, array_size(lines) > 0, is_first)")
+        .withColumn("first_row", F.expr("greatest(lines_before - header, 0) + 1"))
+        .withColumn("lines", F.expr("slice(lines, int(greatest(header - lines_before, 0)) + 1, array_size(lines))"))
+        .where("if(reason IS NULL AND records > 0, array_size(lines) > 0, is_first)")
         .withColumns({name: F.expr(f"if(reason IS NULL, {name}, NULL)") for name in ("records", "lines")})
         .select(*CHUNK_COLUMNS)
     )
@@ -53,7 +68,7 @@ def _gather(text: DataFrame) -> DataFrame:
     return (
         text.withColumns({"position": F.monotonically_increasing_id(), "text": F.concat("value", F.lit("\n"))})
         .groupBy("file_id", F.expr(f"struct(split, position div {_CHUNK_LINES})").alias("place"))
-        .agg(F.expr(_JOINED_TEXT), F.bool_and(F.is_valid_utf8("value")).alias("is_utf8"))
+        .agg(F.expr(_JOINED_TEXT), F.when(~F.bool_and(F.is_valid_utf8("value")), NOT_UTF8).alias("damage"))
     )
 
 
@@ -69,9 +84,9 @@ def _whole_records(runs: DataFrame, dialect: Dialect) -> DataFrame:
     return (
         runs.join(_quote_states(runs, dialect), _CHUNK_KEY)
         .withColumn("rest_length", rest_length)
-        .selectExpr("file_id", "is_utf8", "place AS position", pieces)
+        .selectExpr("file_id", "damage", "place AS position", pieces)
         .groupBy(_CHUNK_KEY)
-        .agg(F.expr(_JOINED_TEXT), F.bool_and("is_utf8").alias("is_utf8"))
+        .agg(F.expr(_JOINED_TEXT), F.max("damage").alias("damage"))
     )
 
 
@@ -110,20 +125,27 @@ def _summarize(chunks: DataFrame, layout: Layout) -> DataFrame:
     size = F.col("size")
     measured = chunks.select(
         *_CHUNK_KEY,
-        "is_utf8",
+        "damage",
         F.array_size("lines").alias("size"),
-        F.get("lines", 0).alias("first_line"),
+        F.expr(_header_candidate(layout)).alias("candidate"),
         F.expr(widest_line(layout)).alias("widest"),
         F.expr(ends_unclosed(layout.dialect, "lines")).alias("unclosed"),
-    )
-    return measured.withColumns(
-        {
-            "lines_before": F.sum(size).over(file.orderBy("place")) - size,
-            "is_first": F.col("place") == F.min("place").over(file),
-            "records": F.sum(size).over(file) - 1,
-            "header": F.min_by("first_line", F.when(size > 0, F.col("place"))).over(file),
-            "widest": F.max("widest").over(file),
-            "damage": F.when(~F.min("is_utf8").over(file), NOT_UTF8),
-            "unclosed": F.max("unclosed").over(file),
-        }
-    ).withColumn("headings", F.expr(layout.dialect.fields("header")))
+    ).withColumn("lines_before", F.sum(size).over(file.orderBy("place")) - size)
+    best = F.min(F.col("candidate").withField("number", F.expr("lines_before + candidate.number"))).over(file)
+    whole_file = {
+        "is_first": F.col("place") == F.min("place").over(file),
+        "header": best["number"],
+        "header_line": best["line"],
+        "records": F.sum(size).over(file) - best["number"],
+        **{name: F.max(name).over(file) for name in ("widest", "damage", "unclosed")},
+    }
+    return measured.withColumns(whole_file).withColumn("headings", F.expr(layout.dialect.fields("header_line")))
+
+
+def _header_candidate(layout: Layout) -> str:
+    """SQL for the one of a chunk's ``lines`` that has the best claim to be the header, or null."""
+    if layout.fixed_names:
+        return "struct(0 AS rank, 0 AS number, string(NULL) AS line)"
+    places = marker_places(layout) or ["if(array_size(lines) > 0, 1, NULL)"]
+    candidate = "(number, rank) -> struct(rank AS rank, number AS number, get(lines, int(number) - 1) AS line)"
+    return f"get(filter(transform(array({', '.join(places)}), {candidate}), found -> found.number > 0), 0)"

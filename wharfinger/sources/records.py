@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wharfinger.feeds.spec import Feed, of_feeds, per_feed, per_layout
 from wharfinger.functions.sql import text_array
 from wharfinger.operators.dedup import drop_repeats, repeats_of
+from wharfinger.operators.joins import lookup
 from wharfinger.operators.projection import select_once
 from wharfinger.schemas import LOAD_COLUMNS
 from wharfinger.sources.delimited import null_if_token
@@ -22,9 +23,6 @@ from wharfinger.sources.files import most_fields
 # Of the records of an extract that agree in these, only the first is loaded.
 RECORD_KEY = ("file_id", "extraction_date", "entity_key")
 
-# More unknown columns than this means broken headers rather than a wider extract.
-_MOST_NEW_COLUMNS = 2000
-
 
 def spread(chunks: DataFrame) -> DataFrame:
     """The chunks dealt out evenly to tasks, so that a huge file occupies many cores."""
@@ -36,13 +34,16 @@ def file_outcomes(chunks: DataFrame) -> DataFrame:
     return chunks.where("first_row = 1").drop("first_row", "lines")
 
 
+def reject_files(chunks: DataFrame, faults: DataFrame) -> DataFrame:
+    """The chunks, with each file that ``faults`` (file_id, fault) names made unreadable for that reason."""
+    verdict = {"reason": F.coalesce("reason", "fault"), "lines": F.when(F.isnull("fault"), F.col("lines"))}
+    return lookup(chunks, faults, ["file_id"]).withColumns(verdict).drop("fault")
+
+
 def new_columns(files: DataFrame, feed: Feed) -> list[str]:
     """The column names, sorted, that a feed's readable files have beyond those that it knows."""
     own = files.where(of_feeds([feed])).where("reason IS NULL")
-    names = own.selectExpr(f"explode({_names_beyond(feed.columns)})").distinct().take(_MOST_NEW_COLUMNS + 1)
-    if len(names) > _MOST_NEW_COLUMNS:
-        raise ValueError(f"the {feed.target} files bring over {_MOST_NEW_COLUMNS} unknown columns")
-    return sorted(name for (name,) in names)
+    return sorted(name for (name,) in own.selectExpr(f"explode({_names_beyond(feed.columns)})").distinct().collect())
 
 
 def numbered_lines(chunks: DataFrame) -> DataFrame:

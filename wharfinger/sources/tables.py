@@ -14,12 +14,12 @@ from wharfinger.paths import ANY_FILE_AGE, qualified_path
 from wharfinger.sources.landing import LandingStream, LandingTable
 
 # A stream that has fallen behind catches up in batches of this size, so that a failure loses little.
-_BATCH_BYTES = 64 << 30
+BATCH_BYTES = 64 << 30
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet file, or a folder that gains files, as a stream."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BATCH_BYTES}
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
     # As a pattern the path may name one file; a stream would otherwise insist on a folder.
     folder, _, name = qualified_path(spark, path).rpartition("/")
     return spark.readStream.schema(schema).options(maxFileAge=ANY_FILE_AGE, **limit).parquet(f"{folder}/{{{name}}}")
