@@ -10,6 +10,7 @@ from tests.support.compare import assert_same_table
 from tests.support.made_up import ad, archive, campaign, frame, report, workbook
 from tests.support.odd_tables import TABLES
 from wharfinger import cli, commands, schemas
+from wharfinger.jobs.file_load import read_raw
 from wharfinger.plans.receivables import ACTIONS
 from wharfinger.queries.catalog import all_queries
 from wharfinger.streaming.ads import LiveSpend
@@ -53,7 +54,7 @@ def test_receivables_take_a_token_and_catch_up_by_backfill(run, landing, warehou
     run("rebuild-history", "actions")
     assert warehouse.table("actions_history").read().count() == 3
     run("obsolete")
-    assert capsys.readouterr().out.endswith("/actions_history/00000001-through-load-1\n")
+    assert capsys.readouterr().out.splitlines() == [warehouse.table("actions_history").writes()[0].path]
 
 
 def test_checking_files_loads_nothing_and_streaming_then_takes_them_to_the_history(run, landing, warehouse):
@@ -88,7 +89,8 @@ def test_ads_are_backfilled_loaded_streamed_and_forecast_from_saved_responses(sp
 def test_live_answers_are_loaded_and_kept_for_the_spend_stream(spark, run, warehouse, tmp_path, monkeypatch):
     body = report(campaign("c", [ad("a", 5)]))
     monkeypatch.setenv(commands.TOKEN_VARIABLE, "made-up")
-    monkeypatch.setattr(commands, "Endpoint", lambda url, token: lambda query: (200, body))
+    monkeypatch.setenv(commands.KEY_VARIABLE, "made-up too")
+    monkeypatch.setattr(commands, "Endpoint", lambda url, token, key: lambda query: (200 if key else 401, body))
     frame(spark, [(1, "first")], "account_id long, api_id string").write.parquet(f"{tmp_path}/accounts")
 
     run("ads", "--api-url", "https://api.example.test", "--accounts", f"{tmp_path}/accounts")
@@ -120,6 +122,35 @@ def test_reports_on_a_warehouse_equal_the_queries_of_their_names(spark, run, war
         assert_same_table(warehouse.table(name).read().toArrow(), all_queries()[name](spark, str(folder)).toArrow())
 
 
+def test_further_time_forms_reach_the_clean_tables(run, warehouse, tmp_path):
+    (tmp_path / "a").mkdir()
+    text = "UUID,Transaction Date\n1,09.03.2025 02:30\n2,2025-11-09\n3,31.02.2025 08:00"
+    (tmp_path / "a/readership.csv").write_text(text)
+    run("readership", f"--landing=a={tmp_path}/a", "--time-form", "dd.MM.yyyy HH:mm")
+    times = warehouse.table("readership_a").read().orderBy("uuid").select("transaction_date").collect()
+    assert times == [(datetime(2025, 3, 9, 2, 30),), (datetime(2025, 11, 9),), (None,)]
+
+
+def test_files_are_taken_in_withdrawn_and_compacted(run, landing, warehouse, tmp_path, capsys):
+    (tmp_path / "receivables/Actions_empty.csv").touch()
+    (tmp_path / "receivables/_notes.txt").write_text("unrelated")
+    with pytest.raises(SystemExit, match="1 files"):
+        run("intake", *landing, "--strict")
+    outcomes = warehouse.table("intake_report").read().groupBy("outcome").sum("row_count")
+    assert dict(outcomes.collect()) == {"appended": 5, "rejected": 0, "ignored": 0}
+    run("withdraw", "raw_actions", "Actions_20251102.csv")
+    run("compact", "--tables", "raw_actions", "raw_kpi")
+    assert capsys.readouterr().out.endswith(" 1\nraw_kpi 0 0\n")
+    assert sorted(row.state for row in read_raw(warehouse, ACTIONS.feed).collect()) == ["1", "3"]
+
+
+def test_the_catalog_for_views_is_chosen_before_the_session_starts(spark, run, monkeypatch):
+    asked = {}
+    monkeypatch.setattr(cli, "build_session", lambda settings: asked.update(settings) or spark)
+    run("obsolete", "--catalog", "hive", "--conf", "spark.sql.shuffle.partitions=2000")
+    assert asked == {"spark.sql.catalogImplementation": "hive", "spark.sql.shuffle.partitions": "2000"}
+
+
 def test_a_query_is_run_by_name(spark, table_root, tmp_path):
     cli.main(["query", "feed_overlap", "--tables", str(table_root / "sf0.001"), "--output", f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").count() == 10

@@ -18,6 +18,7 @@ from tests.support.stops import stopped_before_writing
 from wharfinger import Run, schemas
 from wharfinger.feeds import ACTION_FEED, FEED_A, TRANSACTION_FEED
 from wharfinger.jobs import ads, file_load, receivables
+from wharfinger.jobs.compaction import compact_raw
 from wharfinger.jobs.file_load import LoadSummary, load_files, read_raw
 from wharfinger.jobs.repair import remove_unlogged
 from wharfinger.plans.receivables import ACTIONS, TRANSACTIONS, current_rows
@@ -100,6 +101,73 @@ def test_a_day_stopped_at_every_step_and_run_twice_gives_the_tables_of_one_run(s
         assert spark.table(warehouse.view_name("actions_current")).first().state == "B"
 
 
+def test_closed_versions_keep_their_files_and_are_never_obsolete(spark, warehouse):
+    closed_files = []
+    for day, state in enumerate("ABBC", 1):
+        receivables.run_extract(warehouse, made_up.landing(spark, actions_file(day, state)), ACTIONS, Run(RUN_TIME))
+        closed = warehouse.table("actions_history").read().where("valid_to IS NOT NULL")
+        closed_files.append({path for (path,) in closed.select(F.input_file_name()).collect()})
+    assert closed_files[0] < closed_files[1] == closed_files[2] < closed_files[3]
+
+    for folder in warehouse.obsolete_folders():
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert action_versions(warehouse) == [("A", 1, 2), ("B", 2, 4), ("C", 4, None)]
+    assert spark.table(warehouse.view_name("actions_history")).columns == ACTIONS.history_schema.names
+
+
+def test_a_correction_replaces_only_its_own_file_and_all_at_once(spark, warehouse):
+    first = [actions_file(1, "A"), actions_file(2, "wrong"), actions_file(3, "C")]
+    receivables.run_extract(warehouse, made_up.landing(spark, *first), ACTIONS, Run(YESTERDAY))
+    later = {"listed_time": "2025-11-10T08:00:00Z"}
+    landing = made_up.landing(spark, first[0], actions_file(2, "A") | later, actions_file(3, "too;many") | later)
+
+    def states() -> list[str]:
+        return sorted(row.state for row in read_raw(warehouse, ACTION_FEED).collect())
+
+    with stopped_before_writing("file_ledger"):
+        receivables.run_corrections(warehouse, landing, Run(RUN_TIME))
+    assert states() == ["A", "C", "wrong"]
+    with stopped_before_writing("actions_history"):
+        receivables.run_corrections(warehouse, landing, Run(RUN_TIME))
+    assert receivables.run_corrections(warehouse, landing, Run(RUN_TIME)) == LoadSummary(rejected={"Actions": 1})
+    assert states() == ["A", "A", "C"]
+    assert action_versions(warehouse) == [("A", 1, 3), ("C", 3, None)]
+
+    file_load.withdraw_files(warehouse, ACTION_FEED, [first[2]["file_name"]], Run(RUN_TIME))
+    assert receivables.advance_current(warehouse, ACTIONS).first().state == "A"
+
+
+def test_readers_see_every_row_once_throughout_compactions(spark, warehouse):
+    def load(number: int) -> None:
+        file = landed("a", f"readership {number}.csv", f"UUID,Device\n{number},phone")
+        load_files(warehouse, made_up.landing(spark, file), [FEED_A], Run(RUN_TIME))
+
+    def readers_see() -> str:
+        return "".join(sorted(row.uuid for row in read_raw(warehouse, FEED_A).collect()))
+
+    load(1)
+    load(2)
+    slow_run = file_ledger(warehouse).raw(FEED_A.raw_table)
+    with pytest.raises(RuntimeError, match="differs"):
+        slow_run.compact(lambda old, new: False)
+    load(3)
+    assert compact_raw(warehouse, [FEED_A]) == {FEED_A.raw_table: (3, 1)} and readers_see() == "123"
+    slow_run.compact(lambda old, new: True)
+    load(4)
+    assert readers_see() == "1234"
+    assert compact_raw(warehouse, [FEED_A])[FEED_A.raw_table].after == 1 and readers_see() == "1234"
+    assert file_ledger(warehouse).raw(FEED_A.raw_table).read(None).first().other_columns == {"device": "phone"}
+
+
+def test_a_very_wide_kpi_file_loads_beside_an_ordinary_one(spark, warehouse):
+    header, extras = "Extraction Date;Technical Company Number", ";".join(f"x{number}" for number in range(2001))
+    files = {"KPI_plain.csv": f"{header}\n;plain", "KPI_wide.csv": f"{header};{extras}\n;wide;{extras}"}
+    landing = made_up.landing(spark, *(landed("receivables", *file) for file in files.items()))
+    assert receivables.run_kpi(warehouse, landing, Run(RUN_TIME)).loaded == {"KPI": 2}
+    kpi = warehouse.table("kpi").read().select("technical_company_number", "x2000")
+    assert_same_rows(kpi, [("plain", None), ("wide", "x2000")])
+
+
 def test_the_current_state_advances_without_reading_earlier_loads(spark, warehouse):
     def load_items(name: str, *records: str) -> None:
         lines = ["Extraction Date;Item Technical Number;Technical Payment Center Code", *records]

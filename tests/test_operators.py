@@ -65,12 +65,14 @@ def test_snapshots_and_rewinds_arrive_at_the_history_built_at_once(spark, chance
     ]
     observations = frame(spark, rows, OBSERVATIONS)
     at_once = checkpoint(history.build_history(observations, "key", "time"))
-    stepwise = at_once.limit(0)
+    stepwise = narrowly = at_once.limit(0)
     for number in range(1, 5):
-        stepwise = checkpoint(
-            history.extend_history(stepwise, observations.where(F.day("time") == number), "key", "time")
-        )
+        snapshot = observations.where(F.day("time") == number)
+        stepwise = checkpoint(history.extend_history(stepwise, snapshot, "key", "time"))
+        changed = history.changed_entities(narrowly, snapshot, "key", "time")
+        narrowly = checkpoint(history.apply_changes(narrowly, snapshot, changed, "key"))
     assert_same_rows(stepwise, at_once)
+    assert_same_rows(narrowly, at_once)
 
     cuts = {str(key): day(chance.randint(1, 4)) for key in range(30)}
     earlier = frame(spark, [row for row in rows if row[1] < cuts.get(row[0], datetime.max)], OBSERVATIONS)
@@ -90,7 +92,8 @@ def test_as_of_join_takes_the_newest_fact_even_if_its_value_is_null(spark, chanc
         return found, facts.get((key, found))
 
     fact_table = frame(spark, [(*key, value) for key, value in facts.items()], "key string, since int, value int")
-    joined = joins.as_of_join(frame(spark, rows, "key string, time int"), fact_table, "key", "time", "since")
+    period = F.expr("time div 3")
+    joined = joins.as_of_join(frame(spark, rows, "key string, time int"), fact_table, "key", "time", "since", period)
     assert_same_rows(joined, [(*row, *newest(*row)) for row in rows])
 
 

@@ -6,18 +6,22 @@ import io
 import re
 from contextlib import redirect_stdout
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wharfinger.feeds import RECEIVABLES_FEEDS, TRANSACTION_FEED
-from wharfinger.operators.joins import lookup
+from wharfinger.feeds import KPI_FEED, RECEIVABLES_FEEDS, TRANSACTION_FEED
+from wharfinger.learning.recommendations import MOST_READ, suggest_most_read
+from wharfinger.operators import graph
+from wharfinger.operators.history import apply_changes, changed_entities
+from wharfinger.operators.joins import as_of_join, lookup
 from wharfinger.plans import ads
-from wharfinger.plans.receivables import TRANSACTIONS, current_rows, full_history
+from wharfinger.plans.receivables import TRANSACTIONS, current_rows, full_history, snapshot
 from wharfinger.queries import readership, receivables
 from wharfinger.queries.ads import saved_api
-from wharfinger.session import tune
+from wharfinger.session import checkpoint, tune
 from wharfinger.sources.records import feed_rows, spread
 from wharfinger.sources.report_api import report_requests
 from wharfinger.sources.tables import TableFolder
@@ -34,12 +38,34 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
-@pytest.mark.parametrize("model", [current_rows, full_history])
+@pytest.mark.parametrize("model", [current_rows, partial(full_history, busy=["a hot key"])])
 def test_copies_of_a_key_are_reduced_before_the_first_shuffle(tables, model):
-    below_shuffle = plan_of(model(tables.raw(TRANSACTION_FEED), TRANSACTIONS)).rpartition("Exchange")[2]
+    stages = plan_of(model(tables.raw(TRANSACTION_FEED), TRANSACTIONS)).split("Exchange")
+    below_shuffle = [stage for stage in stages if "FileScan" in stage][-1]
     assert re.search("WindowGroupLimit .* Partial", below_shuffle)
 
 
+def test_the_full_history_shuffles_its_rows_once(tables):
+    assert plan_of(full_history(tables.raw(TRANSACTION_FEED), TRANSACTIONS)).count("Exchange") == 1
+
+
+def test_a_snapshot_meets_the_history_in_keys_hashes_and_times_only(tables, warehouse):
+    history = warehouse.table("history").replace(full_history(tables.raw(TRANSACTION_FEED), TRANSACTIONS))
+    current = warehouse.table("current").replace(current_rows(tables.raw(TRANSACTION_FEED), TRANSACTIONS))
+    observed = snapshot(current, TRANSACTIONS)
+    changed = changed_entities(history, observed, TRANSACTIONS.key, "extraction_date")
+    moved = re.findall(r"Exchange\nInput \[(\d+)]", plan_of(changed, "formatted"))
+    assert moved and all(int(columns) <= 3 for columns in moved)
+    merged = apply_changes(history, observed, warehouse.table("changed").replace(changed), TRANSACTIONS.key)
+    assert not re.search("Sort|Exchange hash", plan_of(merged))
+
+
+def test_the_scan_is_told_the_names_and_ids_of_the_wanted_files(tables):
+    chunks = tables.landing().chunks([KPI_FEED], tables.spark.range(5, 9).toDF("file_id"))
+    pushed = " ".join(re.findall("PushedFilters: .*", plan_of(chunks, "formatted")))
+    assert "StringContains(file_name,KPI)" in pushed and "LessThanOrEqual(file_id,8)" in pushed
+
+
 @pytest.mark.parametrize(
     "report", [receivables.receivables_aging, receivables.open_balance_daily, readership.feed_overlap]
 )
@@ -65,14 +91,44 @@ def test_a_day_of_saved_responses_is_found_by_the_scan(tables):
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(snapshot_date,2025-03-08\)", plan_of(answers, "formatted"))
 
 
-def test_a_lookup_of_aggregates_splits_a_hot_key(spark):
+@pytest.fixture
+def skewed(spark) -> DataFrame:
+    """Rows of which a third have one key, in a session for which they are too large to broadcast."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    rows = tune(session).range(30_000, numPartitions=8).selectExpr(
-        "md5(string(id))", "if(id % 3 = 0, NULL, id % 500) AS key"
-    )
+    return tune(session).range(30_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 500) AS key")
+
+
+def test_a_lookup_of_aggregates_splits_a_hot_key(skewed):
+    rows = skewed.selectExpr("md5(string(id))", "nullifzero(key) AS key")
     joined = lookup(rows, rows.groupBy("key").agg(F.count("*")), ["key"])
     assert len(joined.collect()) == 30_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_an_as_of_join_sorts_a_hot_key_day_by_day(skewed):
+    rows = skewed.selectExpr("key", "timestamp_seconds(id * 100) AS time")
+    facts = rows.where("minute(time) = 0").toDF("key", "since")
+    sorts = re.findall(r"Sort \[(.*)]", plan_of(as_of_join(rows, facts, "key", "time", "since")))
+    by_time = [columns for columns in sorts if "time" in columns and "xxhash64" not in columns]
+    assert by_time and all(re.match(r"key.*_period.*time", columns) for columns in by_time)
+
+
+def test_the_top_shelf_is_split_among_its_readers(skewed):
+    stretch = "key AS first", "key AS last", "0 AS taken"
+    interests = skewed.selectExpr("md5(string(id)) AS email", f"'{MOST_READ}' AS shelf", "1 AS weight", *stretch)
+    shelves = skewed.where("id < 500").selectExpr("id AS position", "string(id) AS doc_id", "1 AS appeal")
+    suggestions = suggest_most_read(shelves.selectExpr("'nobody' AS email", "doc_id"), shelves, interests)
+    assert len(suggestions.collect()) == 30_000
+    assert "skew=true" in plan_of(suggestions)
+
+
+@pytest.mark.parametrize("follow", [graph.connected_components, graph.tree_roots])
+def test_a_hub_is_split_in_graph_joins(skewed, monkeypatch, follow):
+    steps = []
+    monkeypatch.setattr(graph, "checkpoint", lambda rows: steps.append(rows) or checkpoint(rows))
+    follow(skewed.selectExpr("md5(string(id))", "md5(string(if(id % 2 = 0, 0, key)))"))
+    assert any("skew=true" in plan_of(step) for step in steps)

@@ -7,6 +7,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from wharfinger.queries.receivables import receivables_aging
 from wharfinger.session import run_together, scratch_path, tune
 
 
@@ -21,6 +22,13 @@ def test_tuning_leaves_the_users_own_settings_alone(spark):
     assert session.conf.get("spark.sql.codegen.maxFields") == "64"
 
 
+def test_a_query_leaves_the_callers_session_as_it_was(spark, table_root):
+    session = spark.newSession()
+    before = session.conf.getAll
+    assert receivables_aging(session, str(table_root / "sf0.001")).count() > 0
+    assert session.conf.getAll == before
+
+
 def test_scratch_space_is_the_folder_that_the_cluster_names():
     session = session_without_checkpoint_folder("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
     scratch_path(session, "trial")

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
+from functools import partial
+from threading import Barrier
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 
 from tests.support.compare import assert_same_rows
 from tests.support.made_up import frame
+from wharfinger.session import run_together
 
 PARTED = "value int, part string"
 
@@ -59,6 +64,27 @@ def test_a_failed_write_empties_no_part(spark, warehouse, failing_rows):
     assert table.read().count() == 2
 
 
+@pytest.mark.parametrize(
+    ("kind", "write"),
+    [
+        ("table", lambda table, rows: table.replace(rows)),
+        ("partitioned", lambda table, rows: table.replace_parts(rows.selectExpr("*", "'x' AS part"), ["x"])),
+        ("log", lambda table, rows: table.append(rows, "same-tag")),
+    ],
+)
+def test_of_two_overlapping_writers_readers_see_one(spark, warehouse, monkeypatch, kind, write):
+    both_have_a_folder, parquet = Barrier(2, timeout=60), DataFrameWriter.parquet
+
+    def write_in_step(writer: DataFrameWriter, path: str) -> None:
+        both_have_a_folder.wait()
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_in_step)
+    table = getattr(warehouse, kind)("numbers")
+    run_together(spark, (partial(write, table, spark.range(1000).selectExpr(f"{n} AS writer")) for n in (1, 2)))
+    assert [count for _, count in table.read().groupBy("writer").count().collect()] == [1000]
+
+
 def test_only_production_publishes_and_environments_share_no_table(spark, warehouse):
     dev = replace(warehouse, env="dev")
     dev.table("numbers").replace(spark.range(1))
@@ -72,5 +98,5 @@ def test_obsolete_folders_spare_the_two_newest_copies_and_all_logs(spark, wareho
         warehouse.table("numbers").replace(spark.range(1))
         warehouse.log("events").append(spark.range(1), str(number))
         warehouse.partitioned("values").replace_parts(frame(spark, [(number, part) for part in parts], PARTED), parts)
-    obsolete = [folder.partition("/prod/")[2] for folder in warehouse.obsolete_folders()]
+    obsolete = [re.sub(r".*/prod/|\.\w{8}", "", folder) for folder in warehouse.obsolete_folders()]
     assert obsolete == ["partitioned/values/00000001-parts/part=x", "tables/numbers/00000001-full"]

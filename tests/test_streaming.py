@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from dataclasses import replace
 from datetime import UTC, date, datetime
 from functools import partial
@@ -15,12 +16,15 @@ from tests.support.made_up import RUN_TIME, ad, campaign, frame, landed, raw_row
 from tests.support.stops import stopped_before_writing
 from wharfinger import LandingFolders, Run, schemas
 from wharfinger.feeds import ACTION_FEED, FEED_A, TRANSACTION_FEED
-from wharfinger.jobs.file_load import load_files, read_raw
+from wharfinger.jobs.file_load import REJECTED_FILES, load_files, read_raw
+from wharfinger.jobs.receivables import run_daily
 from wharfinger.plans.receivables import ACTIONS, TRANSACTIONS, full_history, latest_in_scope, untrackable
+from wharfinger.sinks.ledger import file_ledger
+from wharfinger.sources.landing import LandingStream, LandingTable
 from wharfinger.sources.tables import parquet_stream
 from wharfinger.streaming.ads import LiveSpend
 from wharfinger.streaming.batches import drain, replay
-from wharfinger.streaming.ingest import ingest_files, raw_stream
+from wharfinger.streaming.ingest import ingest_files, raw_stream, run_live
 from wharfinger.streaming.readership import LiveReads
 from wharfinger.streaming.receivables import LiveExtract
 
@@ -72,7 +76,7 @@ def test_an_item_out_of_scope_stays_out_and_settled_weeks_are_not_rewritten(spar
         live.apply(raw_rows(spark, TRANSACTION_FEED, *batch), str(number))
 
     assert [row.item_technical_number for row in live.current().collect()] == ["settled"]
-    assert any("00000001-parts/part=2025-09-29" in path for path in live.current().inputFiles())
+    assert any(re.search(r"/00000001\.\w+-parts/part=2025-09-29", path) for path in live.current().inputFiles())
 
 
 def test_a_final_response_replaces_all_of_a_provisional_one_and_failures_change_nothing(spark, warehouse):
@@ -132,6 +136,40 @@ def test_live_reads_follow_inherited_rows_and_logged_loads_only(spark, warehouse
     assert_same_rows(live.clean().select("uuid", "title"), [("1", "old"), ("2", "corrected")])
 
 
+def test_rows_appended_before_an_advance_and_logged_after_it_arrive_exactly_once(spark, warehouse):
+    arrived = []
+
+    def advance() -> list[str]:
+        drain(warehouse, "follower", raw_stream(warehouse, FEED_A), lambda rows, _: arrived.extend(rows.collect()))
+        return [row.uuid for row in arrived]
+
+    slow, quick = (file_ledger(warehouse).begin(Run(RUN_TIME)) for _ in range(2))
+    for load, name in ((slow, "slow"), (quick, "quick")):
+        load.append(FEED_A.raw_table, raw_rows(spark, FEED_A, {"uuid": name}))
+    assert advance() == []
+    quick.commit(frame(spark, [{"file_name": "quick"}], schemas.FILE_LEDGER))
+    assert advance() == ["quick"]
+    slow.commit(frame(spark, [{"file_name": "slow"}], schemas.FILE_LEDGER))
+    assert advance() == advance() == ["quick", "slow"]
+
+
+def test_the_live_job_sets_malformed_extracts_aside_so_that_the_daily_job_can_follow(spark, warehouse, tmp_path):
+    header, long_ago = "Extraction Date;Unique Action Code\n1/9/2025 6:00:00;", datetime(2025, 9, 1, tzinfo=UTC)
+    texts = {"Actions_sound.csv": f"{header}sound", "Actions_malformed.csv": f"{header}fine\n30/09/2025;timeless"}
+    landing = made_up.landing(spark, *(landed("receivables", name, text, long_ago) for name, text in texts.items()))
+    landing.entries.write.parquet(f"{tmp_path}/landed")
+    arrivals = LandingStream(parquet_stream(spark, f"{tmp_path}/landed", schemas.LANDED_FILES), LandingTable)
+
+    run_live(warehouse, arrivals, [ACTION_FEED], partial(Run, RUN_TIME))
+    run_daily(warehouse, landing, Run(RUN_TIME), ["actions"])
+    rejected = warehouse.log(REJECTED_FILES).read().select("file_name", "reason")
+    assert_same_rows(rejected, [("Actions_malformed.csv", "record 2 has the malformed time '30/09/2025'")])
+    for name in ("actions_current", "actions_history"):
+        live, daily = (spark.table(warehouse.view_name(view)) for view in (f"live_{name}", name))
+        assert_same_rows(live, daily)
+        assert [row.unique_action_code for row in live.collect()] == ["sound"]
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_replayed_table_arrives_whole_in_several_batches(spark, warehouse, tmp_path, files):
     table, batches = spark.range(100, numPartitions=files), {}

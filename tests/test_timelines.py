@@ -14,7 +14,7 @@ from tests.support.compare import assert_same_rows
 from wharfinger.feeds import TRANSACTION_FEED
 from wharfinger.feeds.receivables import BALANCE, EXTRACTED, ITEM
 from wharfinger.operators.history import build_history, extend_history, spells
-from wharfinger.operators.timelines import busy_keys
+from wharfinger.operators.timelines import busy_keys, inspect_keys
 from wharfinger.plans.changes import field_changes
 from wharfinger.plans.collections import balance_movements
 from wharfinger.plans.receivables import TRANSACTIONS, full_history
@@ -39,12 +39,11 @@ def observed(spark, sightings):
     return made_up.frame(spark, sightings, "key string, time timestamp_ntz, row_hash string")
 
 
-def test_a_key_is_busy_if_its_moments_would_hold_up_the_other_cores(observed):
-    copies = observed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(30))))
-    assert busy_keys(copies, "key", "time", least_moments=60, cores=1000) == ["busy"]
-    assert busy_keys(copies, "key", "time", least_moments=60, cores=8) == []
-    assert busy_keys(observed, "key", "time", least_moments=60, cores=8) == ["busy"]
-    assert busy_keys(observed, "key", "time") == []
+def test_a_key_is_busy_by_its_own_size_on_any_cluster(observed):
+    assert busy_keys(observed, "key", least_rows=60) == ["busy"]
+    assert busy_keys(observed, "key", least_rows=59) == ["busy", "other"]
+    assert busy_keys(observed, "key") == []
+    assert inspect_keys(observed, "key", F.col("key") == "quiet", least_rows=60) == (["busy"], True)
 
 
 @pytest.mark.parametrize("busy", [(), ("busy",), ("busy", "quiet", "absent")])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, ArgumentTypeError
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
@@ -19,7 +19,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wharfinger").setLevel(logging.INFO)
-    left_over = options.command(build_session(), options)
+    left_over = options.command(build_session(settings=_settings(options)), options)
     if left_over and options.strict:
         raise SystemExit(f"{left_over} files or requests could not be loaded; everything else is done")
 
@@ -28,15 +28,19 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="wharfinger", description="Turn vendor feeds into clean, versioned tables.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, command, *option_groups in (
-        ("readership", commands.run_readership, _warehouse, _landing, _strict),
+        ("readership", commands.run_readership, _warehouse, _landing, _strict, _time_forms),
         ("receivables", commands.run_receivables, _warehouse, _landing, _strict, _selection),
         ("receivables-backfill", commands.backfill_receivables, _warehouse, _landing, _strict, _extract, _days),
+        ("receivables-corrections", commands.correct_receivables, _warehouse, _landing, _strict),
         ("rebuild-history", commands.rebuild_history, _warehouse, _extract),
         ("ads", commands.run_ads, _warehouse, _api, _strict),
         ("ads-backfill", commands.backfill_ads, _warehouse, _api, _strict, _days),
         ("stream-files", commands.stream_files, _warehouse, _landing),
         ("stream-ads", commands.stream_ads, _warehouse),
         ("check-files", commands.check_files, _warehouse, _landing),
+        ("intake", commands.take_in_files, _warehouse, _landing, _strict),
+        ("withdraw", commands.withdraw, _warehouse, _raw_table, _files),
+        ("compact", commands.compact, _warehouse, _raw_tables),
         ("repair", commands.repair_table, _warehouse, _raw_table),
         ("report-collections", commands.report_collections, _warehouse, _days),
         ("report-audience", commands.report_audience, _warehouse),
@@ -50,11 +54,22 @@ def _parser() -> ArgumentParser:
     ):
         subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
-        for add_options in option_groups:
+        for add_options in (*option_groups, _session):
             add_options(subparser)
     return parser
 
 
+def _session(parser: ArgumentParser) -> None:
+    add = parser.add_argument
+    add("--catalog", choices=("in-memory", "hive"), help="with hive, views go to the metastore and outlive the job")
+    add("--conf", type=_pair, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting; repeatable")
+
+
+def _settings(options: Namespace) -> dict[str, str]:
+    catalog = {"spark.sql.catalogImplementation": options.catalog} if options.catalog else {}
+    return catalog | dict(options.conf)
+
+
 def _warehouse(parser: ArgumentParser) -> None:
     add = parser.add_argument
     add("--warehouse", required=True, metavar="FOLDER", help="holds the tables of all environments")
@@ -94,6 +109,19 @@ def _raw_table(parser: ArgumentParser) -> None:
     parser.add_argument("table", choices=commands.FEEDS_BY_TABLE)
 
 
+def _raw_tables(parser: ArgumentParser) -> None:
+    parser.add_argument("--tables", nargs="+", choices=commands.FEEDS_BY_TABLE, default=list(commands.FEEDS_BY_TABLE))
+
+
+def _files(parser: ArgumentParser) -> None:
+    parser.add_argument("files", nargs="+", metavar="FILE", help="a file's name as the ledger has it")
+
+
+def _time_forms(parser: ArgumentParser) -> None:
+    hint = "a Spark datetime pattern for times in none of the known forms; repeatable"
+    parser.add_argument("--time-form", action="append", default=[], metavar="PATTERN", help=hint)
+
+
 def _days(parser: ArgumentParser) -> None:
     for name in ("--first-day", "--last-day"):
         parser.add_argument(name, type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
@@ -117,5 +145,5 @@ def _instant(text: str) -> datetime:
 def _pair(text: str) -> tuple[str, str]:
     name, _, path = text.partition("=")
     if not (name and path):
-        raise ArgumentTypeError(f"expected NAME=PATH, got {text!r}")
+        raise ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
     return name, path

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wharfinger import schemas
 from wharfinger.feeds import ALL_FEEDS, TRANSACTION_FEED
-from wharfinger.jobs import ads, inspection, readership, receivables, repair, reports, training
-from wharfinger.jobs.file_load import read_raw
+from wharfinger.jobs import ads, compaction, inspection, intake, readership, receivables, repair, reports, training
+from wharfinger.jobs.file_load import read_raw, withdraw_files
 from wharfinger.plans.ads import ad_metrics, newest_final_day
 from wharfinger.plans.collections import invoice_items
 from wharfinger.plans.pending import load_plan
@@ -29,9 +29,11 @@ from wharfinger.sources.landing import Landing, LandingStream, LandingTable
 from wharfinger.sources.report_api import Fetcher, LiveResponses, SavedResponses
 from wharfinger.sources.tables import parquet_stream
 from wharfinger.streaming.ads import LiveSpend
-from wharfinger.streaming.ingest import advance_live_tables, ingest_files
+from wharfinger.streaming.commits import LogStream
+from wharfinger.streaming.ingest import run_live
 
 TOKEN_VARIABLE = "WHARFINGER_API_TOKEN"
+KEY_VARIABLE = "WHARFINGER_API_KEY"
 
 FEEDS_BY_TABLE = {feed.raw_table: feed for feed in ALL_FEEDS}
 
@@ -39,7 +41,7 @@ FEEDS_BY_TABLE = {feed.raw_table: feed for feed in ALL_FEEDS}
 def run_readership(spark: SparkSession, options: Namespace) -> int:
     """Load the five readership feeds, and rebuild their clean tables and the marts."""
     warehouse = _warehouse(spark, options)
-    summary = readership.run_daily(warehouse, _landing(spark, options), Run(options.run_time))
+    summary = readership.run_daily(warehouse, _landing(spark, options), Run(options.run_time), options.time_form)
     readership.build_marts(warehouse)
     return summary.unreadable
 
@@ -59,6 +61,30 @@ def backfill_receivables(spark: SparkSession, options: Namespace) -> int:
     return receivables.run_backfill(warehouse, landing, extract, Run(options.run_time), tokens).unreadable
 
 
+def correct_receivables(spark: SparkSession, options: Namespace) -> int:
+    """Replace the extracts that were corrected under a name already loaded, and rebuild the receivables tables."""
+    warehouse, landing = _warehouse(spark, options), _landing(spark, options)
+    return receivables.run_corrections(warehouse, landing, Run(options.run_time)).unreadable
+
+
+def take_in_files(spark: SparkSession, options: Namespace) -> int:
+    """Load the pending files of all feeds into the raw tables, and write what became of every landed file."""
+    report = intake.take_in_everything(_warehouse(spark, options), _landing(spark, options), Run(options.run_time))
+    return report.where("outcome = 'rejected'").count()
+
+
+def withdraw(spark: SparkSession, options: Namespace) -> None:
+    """Take the rows of some files out of a raw table. The other files of their loads stay."""
+    withdraw_files(_warehouse(spark, options), FEEDS_BY_TABLE[options.table], options.files, Run(options.run_time))
+
+
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite raw tables into few files, and print each one's number of data files before and after."""
+    feeds = [FEEDS_BY_TABLE[table] for table in options.tables]
+    for table, counts in compaction.compact_raw(_warehouse(spark, options), feeds).items():
+        print(table, *counts)
+
+
 def rebuild_history(spark: SparkSession, options: Namespace) -> None:
     """Replace an extract's history by the one that all its stored extracts give together."""
     warehouse, extract = _warehouse(spark, options), receivables.TRACKED_EXTRACTS[options.extract]
@@ -83,15 +109,14 @@ def stream_files(spark: SparkSession, options: Namespace) -> None:
         landing = LandingStream(parquet_stream(spark, options.landing_table, schemas.LANDED_FILES), LandingTable)
     else:
         landing = LandingFolders(spark, dict(options.landing)).stream()
-    warehouse = _warehouse(spark, options)
-    ingest_files(warehouse, landing, ALL_FEEDS, partial(Run, options.run_time))
-    advance_live_tables(warehouse)
+    run_live(_warehouse(spark, options), landing, ALL_FEEDS, partial(Run, options.run_time))
 
 
 def stream_ads(spark: SparkSession, options: Namespace) -> None:
     """Merge the API responses saved since the last call into the live campaign spend."""
     warehouse = _warehouse(spark, options)
-    LiveSpend(warehouse).advance(warehouse.stream_log(ads.RESPONSES, schemas.AD_RESPONSES))
+    saved = warehouse.log(ads.RESPONSES).writes()
+    LiveSpend(warehouse).advance(LogStream(warehouse, ads.RESPONSES, schemas.AD_RESPONSES, saved))
 
 
 def check_files(spark: SparkSession, options: Namespace) -> None:
@@ -183,7 +208,7 @@ def _api(spark: SparkSession, options: Namespace) -> tuple[DataFrame, Fetcher]:
         return accounts.select("account_id"), SavedResponses(responses)
     if not options.accounts or TOKEN_VARIABLE not in os.environ:
         raise SystemExit(f"--api-url needs --accounts, and the token in {TOKEN_VARIABLE}")
-    endpoint = Endpoint(options.api_url, os.environ[TOKEN_VARIABLE])
+    endpoint = Endpoint(options.api_url, os.environ[TOKEN_VARIABLE], os.environ.get(KEY_VARIABLE))
     save = partial(ads.save_responses, _warehouse(spark, options))
     return spark.read.parquet(options.accounts), LiveResponses(endpoint, account_column="api_id", keep=save)
 

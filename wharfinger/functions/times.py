@@ -46,6 +46,11 @@ def loose_time(text: str) -> Column:
     return _read(f"coalesce({', '.join(spellings)})", "timestamp_ntz")
 
 
+def pattern_time(text: str, pattern: str) -> Column:
+    """Text in a Spark datetime pattern such as ``dd.MM.yyyy HH:mm`` as a zone-less time, else null."""
+    return F.when(F.try_to_timestamp(text, F.lit(pattern)).isNotNull(), F.to_timestamp_ntz(text, F.lit(pattern)))
+
+
 def loose_form(text: str) -> Column:
     """The name of the loose form that the text is written in, valid date or not; else null."""
     names = (if_matches(text, pattern, literal(name)) for name, pattern in LOOSE_FORMS.items())

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from wharfinger.plans import ads
+from wharfinger.plans import ad_reports, ads
 from wharfinger.run import Run, new_id
 from wharfinger.session import checkpoint, run_together
 from wharfinger.sinks.ledger import date_ledger, not_yet_logged
@@ -65,7 +65,7 @@ def save_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
 
 def read_raw(warehouse: Warehouse) -> DataFrame:
     """The raw table: the rows of every logged load."""
-    return date_ledger(warehouse).read_raw(RAW_TABLE, ads.RAW_SCHEMA)
+    return date_ledger(warehouse).raw(RAW_TABLE).read(ads.RAW_SCHEMA)
 
 
 def build_ad_spend(warehouse: Warehouse) -> DataFrame:
@@ -79,3 +79,8 @@ def build_ad_metrics(warehouse: Warehouse, responses: DataFrame, run: Run) -> Da
     """Replace the typed fact table of all final days, divided by ``snapshot_date``."""
     facts = ads.ad_metrics(responses, ads.newest_final_day(run.at))
     return warehouse.table("ad_metrics").replace(facts, partition_by=["snapshot_date"])
+
+
+def build_ad_performance(warehouse: Warehouse, responses: DataFrame, run: Run) -> DataFrame:
+    """Replace the table of ads, with their latest settings and their totals over all final days."""
+    return warehouse.table("ad_performance").replace(ad_reports.ad_performance(responses, ads.newest_final_day(run.at)))

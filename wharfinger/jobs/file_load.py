@@ -5,12 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wharfinger.feeds.spec import Feed, of_feeds
+from wharfinger.functions.sql import text_array
 from wharfinger.plans import file_audits
 from wharfinger.plans.pending import pending_files
 from wharfinger.run import Run
@@ -62,21 +64,53 @@ def load_files(
         check: Gets each feed's appended rows before any file is logged. If it raises, the files
             stay pending and readers never see the rows.
     """
-    ledger = file_ledger(warehouse)
-    names = landing.listing().drop("size_bytes")
+    chunks = open_pending(warehouse, landing, feeds, run.at if lookback else None, tokens)
+    return load_chunks(warehouse, chunks, feeds, run, check=check)
+
+
+def open_pending(
+    warehouse: Warehouse,
+    landing: Landing,
+    feeds: Sequence[Feed],
+    run_time: datetime | None,
+    tokens: Sequence[str] | None = None,
+) -> DataFrame | None:
+    """The chunks of the ``pending_files`` of all ``feeds``, from one scan; None if there are none."""
+    names = landing.listing()
+    return open_files(landing, feeds, pending_files(names, feeds, file_ledger(warehouse).entries(), run_time, tokens))
+
+
+def open_files(landing: Landing, feeds: Sequence[Feed], files: DataFrame) -> DataFrame | None:
+    """The chunks of some listed files, in shared storage; None if there are none."""
     # The ledger meets only names. Once their number is known, contents are not shuffled for a short list.
-    with cached(pending_files(names, feeds, ledger.entries(), run.at if lookback else None, tokens)) as pending:
-        if not pending.count():
-            logger.info("batch %s has no pending files for %s", run.batch_id, [feed.target for feed in feeds])
-            return LoadSummary()
+    with cached(files.select("file_id")) as chosen:
         # Files are read once, so rows, reports and ledger agree even if a sender replaces one meanwhile.
-        chunks = checkpoint(spread(landing.chunks(feeds, pending)))
+        return checkpoint(spread(landing.chunks(feeds, chosen))) if chosen.count() else None
 
-    with cached(file_outcomes(chunks)) as files:
-        load, summary = ledger.begin(run), _summarize(files)
+
+def load_chunks(
+    warehouse: Warehouse,
+    chunks: DataFrame | None,
+    feeds: Sequence[Feed],
+    run: Run,
+    *,
+    check: Callable[[DataFrame], None] | None = None,
+    replacing: bool = False,
+) -> LoadSummary:
+    """Load those opened files that belong to ``feeds``; see ``load_files``.
+
+    With ``replacing``, earlier rows of the readable files vanish at the moment that the new ones appear.
+    """
+    if chunks is None:
+        logger.info("batch %s has no pending files for %s", run.batch_id, [feed.target for feed in feeds])
+        return LoadSummary()
+    with cached(file_outcomes(chunks.where(of_feeds(feeds)))) as files:
+        load, summary = file_ledger(warehouse).begin(run), _summarize(files)
         readable = files.where("reason IS NULL")
         arrived = [feed for feed in feeds if feed.target in summary.loaded]
         steps = [partial(_append_records, load, chunks, readable, arrived, check)]
+        if replacing:
+            steps += [partial(load.withdraw, feed.raw_table, readable.where(of_feeds([feed]))) for feed in arrived]
         if summary.rejected:
             logger.warning("batch %s leaves unreadable files pending: %s", run.batch_id, summary.rejected)
             rejected = files.where("reason IS NOT NULL").select(*FILE_DETAILS, "reason")
@@ -88,11 +122,17 @@ def load_files(
     return summary
 
 
+def withdraw_files(warehouse: Warehouse, feed: Feed, names: Sequence[str], run: Run) -> None:
+    """Take the rows of some files out of a raw table. They stay logged, so only a correction loads them again."""
+    load, spark = file_ledger(warehouse).begin(run), warehouse.spark
+    load.withdraw(feed.raw_table, spark.range(1).selectExpr(f"explode({text_array(names)}) AS file_name"))
+    load.commit(load.ledger.entries().limit(0))
+
+
 def read_raw(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """A feed's raw table: its inherited rows and those of every logged load."""
-    ledger = file_ledger(warehouse)
-    has_own_columns = feed.widens and (feed.raw_table in warehouse.inherited or ledger.loads(feed.raw_table))
-    return ledger.read_raw(feed.raw_table, None if has_own_columns else feed.raw_schema)
+    """A feed's raw table: its inherited rows and those of every logged load, unless withdrawn."""
+    raw = file_ledger(warehouse).raw(feed.raw_table)
+    return raw.read(None if feed.widens and not raw.is_blank() else feed.raw_schema)
 
 
 def _summarize(files: DataFrame) -> LoadSummary:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,16 +22,19 @@ UNIFIED = "readership_unified"
 MARTS = {"report_weekly": "doc_id", "analyst_weekly": "analyst", "firm_weekly": "firm_name"}
 
 
-def run_daily(warehouse: Warehouse, landing: Landing, run: Run) -> LoadSummary:
-    """Load the pending files of all five feeds, and then replace the five clean tables."""
+def run_daily(warehouse: Warehouse, landing: Landing, run: Run, time_forms: Sequence[str] = ()) -> LoadSummary:
+    """Load the pending files of all five feeds, and then replace the five clean tables.
+
+    ``time_forms`` are Spark datetime patterns for times that come in none of the known forms.
+    """
     summary = load_files(warehouse, landing, READERSHIP_FEEDS, run)
-    run_together(warehouse.spark, (partial(build_clean_table, warehouse, model) for model in MODELS))
+    run_together(warehouse.spark, (partial(build_clean_table, warehouse, model, time_forms) for model in MODELS))
     return summary
 
 
-def build_clean_table(warehouse: Warehouse, model: ReadershipModel) -> DataFrame:
+def build_clean_table(warehouse: Warehouse, model: ReadershipModel, time_forms: Sequence[str] = ()) -> DataFrame:
     """Replace one feed's clean table from its whole raw table."""
-    return warehouse.table(model.table).replace(model.clean(read_raw(warehouse, model.feed)))
+    return warehouse.table(model.table).replace(model.clean(read_raw(warehouse, model.feed), time_forms))
 
 
 def clean_tables(warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -2,32 +2,36 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 from hashlib import sha256
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wharfinger.feeds.receivables import EXTRACTED, KPI_FEED
-from wharfinger.jobs.file_load import LoadSummary, load_files, read_raw
-from wharfinger.operators.history import build_history, extend_history
+from wharfinger.feeds.receivables import EXTRACTED, KPI_FEED, RECEIVABLES_FEEDS
+from wharfinger.jobs.file_load import LoadSummary, load_chunks, load_files, open_files, open_pending, read_raw
+from wharfinger.operators.history import apply_changes, changed_entities, extend_history, first_versions
 from wharfinger.plans import receivables
+from wharfinger.plans.pending import replaced_files
 from wharfinger.plans.receivables import ACTIONS, TRANSACTIONS, Extract
 from wharfinger.run import Run
-from wharfinger.session import run_together
-from wharfinger.sinks.ledger import file_ledger
+from wharfinger.session import cached, checkpoint, run_together
+from wharfinger.sinks.ledger import RawTable, file_ledger
 from wharfinger.sinks.tables import Write
 from wharfinger.sinks.warehouse import Warehouse
 from wharfinger.sources.landing import Landing
+from wharfinger.sources.records import keyed_lines, reject_files
+
+logger = logging.getLogger(__name__)
 
 KPI = "kpi"
 TRACKED_EXTRACTS = {extract.name: extract for extract in (TRANSACTIONS, ACTIONS)}
 ALL_EXTRACTS = (*TRACKED_EXTRACTS, KPI)
 
-# A history's tag is this and the number of the last raw load that it has taken in.
-_THROUGH_LOAD = "through-load-"
-
 
 def run_daily(
     warehouse: Warehouse,
@@ -38,19 +42,20 @@ def run_daily(
 ) -> dict[str, LoadSummary]:
     """Run the day for the named extracts, optionally only with files whose names hold ``token``.
 
-    The extracts run side by side. One that fails does not stop the others; its error is raised
-    when they have finished.
+    The files are opened in one scan, and then the extracts run side by side. One that fails does not
+    stop the others; its error is raised when they have finished.
     """
     if unknown := set(extracts) - set(ALL_EXTRACTS):
         raise ValueError(f"unknown extracts {sorted(unknown)}; choose from {ALL_EXTRACTS}")
-    tokens = None if token is None else [token]
+    names = list(dict.fromkeys(extracts))
+    feeds = [KPI_FEED if name == KPI else TRACKED_EXTRACTS[name].feed for name in names]
+    chunks = open_pending(warehouse, landing, feeds, run.at, None if token is None else [token])
 
     def run_one(name: str) -> LoadSummary:
         if name == KPI:
-            return run_kpi(warehouse, landing, run, tokens)
-        return run_extract(warehouse, landing, TRACKED_EXTRACTS[name], run, tokens)
+            return _take_in_kpi(warehouse, chunks, run)
+        return _take_in_extract(warehouse, chunks, TRACKED_EXTRACTS[name], run)
 
-    names = list(dict.fromkeys(extracts))
     return dict(zip(names, run_together(warehouse.spark, (partial(run_one, name) for name in names))))
 
 
@@ -62,23 +67,46 @@ def run_extract(
     A malformed extraction time fails the run, and all published tables stay as they were. If it is
     in a new file, no file is logged either: correct or remove that one and run again.
     """
-    summary = load_files(warehouse, landing, [extract.feed], run, tokens=tokens, check=_require_sound_times)
-    steps = [
-        partial(build_log, warehouse, extract),
-        lambda: take_snapshot(warehouse, extract, advance_current(warehouse, extract)),
-    ]
-    run_together(warehouse.spark, steps)
-    warehouse.publish(extract.history_table)
-    return summary
+    return _take_in_extract(warehouse, open_pending(warehouse, landing, [extract.feed], run.at, tokens), extract, run)
 
 
 def run_kpi(warehouse: Warehouse, landing: Landing, run: Run, tokens: Sequence[str] | None = None) -> LoadSummary:
     """Load the KPI extracts and rebuild their table. Its columns vary, so it gets no view."""
-    summary = load_files(warehouse, landing, [KPI_FEED], run, tokens=tokens)
-    build_kpi(warehouse)
+    return _take_in_kpi(warehouse, open_pending(warehouse, landing, [KPI_FEED], run.at, tokens), run)
+
+
+def run_corrections(warehouse: Warehouse, landing: Landing, run: Run) -> LoadSummary:
+    """Replace the rows of extracts that were corrected under a name already loaded, and rebuild all tables.
+
+    A correction that is unreadable or has a malformed extraction time is reported and withdraws nothing.
+    The tables are rebuilt even if nothing was corrected, which completes a run that stopped after loading.
+    """
+    corrected = replaced_files(landing.listing(), file_ledger(warehouse).entries())
+    chunks = set_aside_malformed(open_files(landing, RECEIVABLES_FEEDS, corrected))
+    summary = load_chunks(warehouse, chunks, RECEIVABLES_FEEDS, run, replacing=True)
+    rebuild_all(warehouse)
     return summary
 
 
+def rebuild_all(warehouse: Warehouse) -> None:
+    """Rebuild and publish logs, current states, histories and the KPI table from the raw tables as they stand."""
+    builds = (build_log, build_current, rebuild_history)
+    steps = [partial(build, warehouse, extract) for extract in TRACKED_EXTRACTS.values() for build in builds]
+    run_together(warehouse.spark, [*steps, partial(build_kpi, warehouse)])
+    for extract in TRACKED_EXTRACTS.values():
+        warehouse.publish(extract.history_table)
+
+
+def set_aside_malformed(chunks: DataFrame | None) -> DataFrame | None:
+    """Opened files, of which those that would fail the models with a malformed extraction time count as unreadable."""
+    if chunks is None:
+        return None
+    malformed = receivables.malformed_times(keyed_lines(chunks, [TRANSACTIONS.feed, ACTIONS.feed]))
+    reason = F.format_string("record %d has the malformed time '%s'", F.min("row_idx"), F.min_by(EXTRACTED, "row_idx"))
+    with cached(malformed.groupBy("file_id").agg(reason.alias("fault"))) as faults:
+        return checkpoint(reject_files(chunks, faults)) if faults.count() else chunks
+
+
 def day_tokens(first_day: date, last_day: date) -> list[str]:
     """The days of a range, both ends included, as file names spell them."""
     return [f"{first_day + timedelta(days=later):%Y%m%d}" for later in range((last_day - first_day).days + 1)]
@@ -90,18 +118,19 @@ def run_backfill(
     """Load the files named for some days, and give the history every version that they show.
 
     A snapshot would see only the last of these days. What the history still lacks is told by its
-    own tag, so a run that stopped after loading is completed by the next.
+    own tag, so a run that stopped after loading is completed by the next. If rows that it has seen
+    are gone, or can no longer be told from the new ones, it is rebuilt.
     """
     summary = load_files(warehouse, landing, [extract.feed], run, tokens=date_tokens, check=_require_sound_times)
     run_together(warehouse.spark, (partial(build, warehouse, extract) for build in (build_log, advance_current)))
 
-    if build := _newest_history(warehouse, extract):
-        feed, last_seen = extract.feed, int(build.tag.removeprefix(_THROUGH_LOAD))
-        loads = file_ledger(warehouse).loads(feed.raw_table)
-        seen = warehouse.read_log(feed.raw_table, feed.raw_schema, [load for load in loads if load.number <= last_seen])
-        new = warehouse.log(feed.raw_table).read(feed.raw_schema, [load for load in loads if load.number > last_seen])
-        missed = receivables.missed_observations(new, seen, extract)
-        _advance_history(warehouse, extract, missed, receivables.busy_entities(new, extract))
+    raw, build, schema = _raw(warehouse, extract), _newest_history(warehouse, extract), extract.feed.raw_schema
+    if build and (seen := _as_tagged(raw, build.tag)):
+        new = raw.added_by(raw.loads[len(seen.loads) :], schema)
+        missed = receivables.missed_observations(new, seen.read(schema), extract)
+        stored = warehouse.table(extract.history_table).unsettled(build, extract.history_schema)
+        history = extend_history(stored, missed, extract.key, EXTRACTED, receivables.busy_entities(new, extract))
+        _revise_history(warehouse, extract, build, history)
     else:
         rebuild_history(warehouse, extract)
     warehouse.publish(extract.history_table)
@@ -131,10 +160,19 @@ def build_kpi(warehouse: Warehouse) -> DataFrame:
 
 
 def take_snapshot(warehouse: Warehouse, extract: Extract, current: DataFrame | None = None) -> DataFrame:
-    """Merge a current state, by default that of the raw table, into the stored history."""
+    """Merge a current state, by default that of the raw table, into the stored history.
+
+    Versions that were closed before are neither read nor written again.
+    """
     if current is None:
         current = receivables.reported(_newest_rows(warehouse, extract), extract)
-    return _advance_history(warehouse, extract, receivables.snapshot(current, extract))
+    snapshot = receivables.snapshot(current, extract)
+    if not (build := _newest_history(warehouse, extract)):
+        return _store_history(warehouse, extract, first_versions(snapshot, extract.key, EXTRACTED))
+    stored = warehouse.table(extract.history_table).unsettled(build, extract.history_schema)
+    with cached(changed_entities(stored, snapshot, extract.key, EXTRACTED)) as changed:
+        logger.info("%d %s are new or changed", changed.count(), extract.name)
+        return _revise_history(warehouse, extract, build, apply_changes(stored, snapshot, changed, extract.key))
 
 
 def rebuild_history(warehouse: Warehouse, extract: Extract) -> DataFrame:
@@ -150,6 +188,23 @@ def rebuild_history(warehouse: Warehouse, extract: Extract) -> DataFrame:
     return run_together(warehouse.spark, steps)[0]
 
 
+def _take_in_extract(warehouse: Warehouse, chunks: DataFrame | None, extract: Extract, run: Run) -> LoadSummary:
+    summary = load_chunks(warehouse, chunks, [extract.feed], run, check=_require_sound_times)
+    steps = [
+        partial(build_log, warehouse, extract),
+        lambda: take_snapshot(warehouse, extract, advance_current(warehouse, extract)),
+    ]
+    run_together(warehouse.spark, steps)
+    warehouse.publish(extract.history_table)
+    return summary
+
+
+def _take_in_kpi(warehouse: Warehouse, chunks: DataFrame | None, run: Run) -> LoadSummary:
+    summary = load_chunks(warehouse, chunks, [KPI_FEED], run)
+    build_kpi(warehouse)
+    return summary
+
+
 def _require_sound_times(raw: DataFrame) -> None:
     # Once in the raw table, such a row would fail every later rebuild.
     found = receivables.malformed_times(raw).selectExpr(f"min(struct(source_file, row_idx, {EXTRACTED}))").first()[0]
@@ -166,26 +221,33 @@ def _publish_current(warehouse: Warehouse, extract: Extract, rows: DataFrame) ->
 def _newest_rows(warehouse: Warehouse, extract: Extract) -> DataFrame:
     """The table ``<extract>_newest`` of each entity's newest row, in scope or not, brought up to date.
 
-    Its tag counts and fingerprints the loads that it has taken in. If one of them has since been
-    undone, or other rows are inherited, it starts again from the whole raw table.
+    If rows that it has taken in have since been undone or withdrawn, it starts again from the whole raw table.
     """
-    feed, table = extract.feed, warehouse.table(f"{extract.name}_newest")
-    loads = file_ledger(warehouse).loads(feed.raw_table)
-
-    def tag_after(count: int) -> str:
-        sources = [warehouse.inherited.get(feed.raw_table, ""), *(load.tag for load in loads[:count])]
-        return f"{count}-loads-{sha256(' '.join(sources).encode()).hexdigest()[:32]}"
-
-    stored_tag = table.latest().tag if table.exists() else "0"
-    taken = int(stored_tag.partition("-")[0])
-    if stored_tag != tag_after(taken):
-        rows = receivables.newest_rows(warehouse.read_log(feed.raw_table, feed.raw_schema, loads), extract)
-    elif loads[taken:]:
-        new = warehouse.log(feed.raw_table).read(feed.raw_schema, loads[taken:])
-        rows = receivables.newest_rows(new, extract, known=table.read(extract.dated_schema))
+    raw, schema, table = _raw(warehouse, extract), extract.feed.raw_schema, warehouse.table(f"{extract.name}_newest")
+    if not (table.exists() and (seen := _as_tagged(raw, table.latest().tag))):
+        rows = receivables.newest_rows(raw.read(schema), extract)
+    elif new := raw.loads[len(seen.loads) :]:
+        rows = receivables.newest_rows(raw.added_by(new, schema), extract, known=table.read(extract.dated_schema))
     else:
         return table.read(extract.dated_schema)
-    return table.replace(rows, tag=tag_after(len(loads)))
+    return table.replace(rows, tag=_tag_of(raw))
+
+
+def _raw(warehouse: Warehouse, extract: Extract) -> RawTable:
+    return file_ledger(warehouse).raw(extract.feed.raw_table)
+
+
+def _tag_of(raw: RawTable) -> str:
+    """The tag for a table built from ``raw``, which counts and fingerprints the loads that it has taken in."""
+    sources = " ".join([raw.warehouse.inherited.get(raw.name, ""), *raw.loads])
+    return f"{len(raw.loads)}-loads-{sha256(sources.encode()).hexdigest()[:32]}"
+
+
+def _as_tagged(raw: RawTable, tag: str) -> RawTable | None:
+    """The raw table as it was when a table got ``tag``, if rows have only been added since."""
+    count = tag.partition("-")[0]
+    earlier = raw.before(int(count)) if count.isdigit() else None
+    return earlier if earlier and _tag_of(earlier) == tag else None
 
 
 def _newest_history(warehouse: Warehouse, extract: Extract) -> Write | None:
@@ -193,20 +255,13 @@ def _newest_history(warehouse: Warehouse, extract: Extract) -> Write | None:
     if builds := warehouse.table(extract.history_table).writes():
         return builds[-1]
     inherited = warehouse.inherited.get(extract.history_table)
-    return Write(0, f"{_THROUGH_LOAD}0", inherited) if inherited else None
+    return Write(0, _tag_of(replace(_raw(warehouse, extract), loads=())), inherited) if inherited else None
 
 
-def _advance_history(
-    warehouse: Warehouse, extract: Extract, observations: DataFrame, busy: Sequence[str] = ()
-) -> DataFrame:
-    if build := _newest_history(warehouse, extract):
-        stored = warehouse.spark.read.schema(extract.history_schema).parquet(build.path)
-        history = extend_history(stored, observations, extract.key, EXTRACTED, busy)
-    else:
-        history = build_history(observations, extract.key, EXTRACTED, busy)
-    return _store_history(warehouse, extract, history)
+def _revise_history(warehouse: Warehouse, extract: Extract, base: Write, versions: DataFrame) -> DataFrame:
+    table = warehouse.table(extract.history_table)
+    return table.revise(versions, F.isnotnull("valid_to"), base, _tag_of(_raw(warehouse, extract)))
 
 
 def _store_history(warehouse: Warehouse, extract: Extract, history: DataFrame) -> DataFrame:
-    last_load = max((load.number for load in file_ledger(warehouse).loads(extract.feed.raw_table)), default=0)
-    return warehouse.table(extract.history_table).replace(history, tag=f"{_THROUGH_LOAD}{last_load}")
+    return warehouse.table(extract.history_table).replace(history, tag=_tag_of(_raw(warehouse, extract)))

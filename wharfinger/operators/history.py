@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wharfinger.functions.hashing import version_id
+from wharfinger.operators.joins import lookup
 from wharfinger.operators.timelines import Timelines
 
 VERSION_COLUMNS = ("scd_id", "updated_at", "valid_from", "valid_to")
@@ -37,6 +38,12 @@ def _as_versions(changes: DataFrame, columns: Sequence[str], key: str) -> DataFr
     return changes.withColumns(stamps).selectExpr(*columns, *VERSION_COLUMNS)
 
 
+def first_versions(snapshot: DataFrame, key: str, time: str) -> DataFrame:
+    """The history that one observation per key gives: an open version each."""
+    bounds = {"valid_from": F.col(time), "valid_to": F.lit(None).cast(snapshot.schema[time].dataType)}
+    return _as_versions(snapshot.withColumns(bounds), snapshot.columns, key)
+
+
 def build_history(observations: DataFrame, key: str, time: str, busy: Sequence[str] = ()) -> DataFrame:
     """The whole history in one pass: the observations' columns, then ``VERSION_COLUMNS``."""
     return _as_versions(spells(observations, [key], time, F.col("row_hash"), busy=busy), observations.columns, key)
@@ -56,6 +63,23 @@ def extend_history(
     return _as_versions(changes, observations.columns, key).unionByName(history.where("valid_to IS NOT NULL"))
 
 
+def changed_entities(history: DataFrame, snapshot: DataFrame, key: str, time: str) -> DataFrame:
+    """The keys for which a snapshot opens a version, and its time as ``changed_at``. Only keys and hashes meet."""
+    known = history.where("valid_to IS NULL").select(key, "row_hash")
+    observed = snapshot.select(key, "row_hash", F.col(time).alias("changed_at"))
+    return observed.join(known, known.columns, "left_anti").drop("row_hash")
+
+
+def apply_changes(history: DataFrame, snapshot: DataFrame, changed: DataFrame, key: str) -> DataFrame:
+    """What ``extend_history`` gives for a snapshot, from its ``changed_entities``.
+
+    Nothing is sorted, and wide rows are not shuffled either unless the changes are too many to broadcast.
+    """
+    earlier = lookup(history, changed, [key], nulls_match=False)
+    closed = earlier.withColumn("valid_to", F.coalesce("valid_to", "changed_at")).drop("changed_at")
+    return first_versions(snapshot.join(changed, key), key, "changed_at").select(closed.columns).union(closed)
+
+
 def rewind_history(history: DataFrame, cuts: DataFrame, key: str) -> DataFrame:
     """``history`` as it stood before each key's ``since`` in ``cuts``. Other keys are unchanged."""
     return (

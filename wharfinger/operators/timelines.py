@@ -21,18 +21,18 @@ _SLICE_SECONDS = 3600
 _MOST_BUSY_KEYS = 1000
 
 
-def busy_keys(rows: DataFrame, key: str, time: str, least_moments: int = 50_000, cores: int | None = None) -> list[str]:
-    """The keys that are worth the extra passes of cutting. Times are read only if some key has enough rows.
-
-    Such a key has more distinct times than ``least_moments``, and than twice one core's share of all rows.
-    """
-    sizes = rows.dropna(subset=[key]).groupBy(key).count().where(F.col("count") > least_moments)
-    large = [value for value, _ in sizes.orderBy(F.desc("count")).take(_MOST_BUSY_KEYS)]
-    if not large:
-        return []
-    share = rows.count() / (cores or rows.sparkSession.sparkContext.defaultParallelism)
-    moments = rows.where(F.col(key).isin(large)).groupBy(key).agg(F.count_distinct(time))
-    return [value for value, count in moments.collect() if count > max(least_moments, 2 * share)]
+def busy_keys(rows: DataFrame, key: str, least_rows: int = 50_000) -> list[str]:
+    """The keys with more than ``least_rows`` rows, which are worth the extra passes of cutting on any cluster."""
+    return inspect_keys(rows, key, F.lit(False), least_rows)[0]
+
+
+def inspect_keys(rows: DataFrame, key: str, condition: Column, least_rows: int = 50_000) -> tuple[list[str], bool]:
+    """The ``busy_keys``, and from the same scan whether any row with a key meets ``condition``."""
+    sizes = rows.dropna(subset=[key]).groupBy(key).agg(F.count("*").alias("size"), F.max(condition).alias("meets"))
+    # All calm keys become one row, which comes first.
+    busy = sizes.groupBy(F.when(F.col("size") > least_rows, F.struct("size", key)).alias("busy")).agg(F.max("meets"))
+    found = busy.orderBy(F.desc_nulls_first("busy")).take(_MOST_BUSY_KEYS + 1)
+    return [busy[key] for busy, _ in found if busy], any(meets for _, meets in found)
 
 
 @dataclass(frozen=True)

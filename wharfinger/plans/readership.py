@@ -6,7 +6,7 @@ would become the same null, and distinct reads would collapse into one.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wharfinger.feeds.readership import FEED_A, FEED_B, FEED_C, FEED_D, FEED_E
 from wharfinger.feeds.spec import Feed
 from wharfinger.functions.text import email_address, id_token
-from wharfinger.functions.times import loose_time, month_name_time
+from wharfinger.functions.times import loose_time, month_name_time, pattern_time
 from wharfinger.operators.dedup import latest_load
 from wharfinger.schemas import LOAD_STAMP
 
@@ -52,14 +52,14 @@ class ReadershipModel:
 
     Attributes:
         feed: The feed whose raw table is cleaned.
-        clean: Makes the clean table from the raw one.
+        clean: Makes the clean table from the raw one and any further ``time_forms``.
         time_columns: The raw columns that hold times, the time of reading first.
         parse_time: How the clean table reads them.
         common: For each column of the combined table, its source in the clean one, if any.
     """
 
     feed: Feed
-    clean: Callable[[DataFrame], DataFrame]
+    clean: Callable[..., DataFrame]
     time_columns: tuple[str, ...]
     parse_time: Callable[[Column], Column] = loose_time
     common: Mapping[str, str] = field(default_factory=dict)
@@ -68,9 +68,15 @@ class ReadershipModel:
     def table(self) -> str:
         return f"readership_{self.feed.target}"
 
-    def with_times(self, rows: DataFrame) -> DataFrame:
-        """The feed columns and load stamp of raw rows, with the times parsed."""
-        parsed = {name: self.parse_time(name) for name in self.time_columns}
+    def with_times(self, rows: DataFrame, time_forms: Sequence[str] = ()) -> DataFrame:
+        """The feed columns and load stamp of raw rows, with the times parsed.
+
+        ``time_forms`` are Spark datetime patterns to try, in order, on text in none of the feed's own forms.
+        """
+        parsed = {
+            name: F.coalesce(self.parse_time(name), *(pattern_time(name, form) for form in time_forms))
+            for name in self.time_columns
+        }
         return rows.selectExpr(*self.feed.columns, LOAD_STAMP).withColumns(parsed)
 
 
@@ -89,32 +95,32 @@ def report_number(feed: Feed, id_column: str) -> Column:
     return id_token(id_column, _REPORT_NUMBER_TOKEN[feed.target])
 
 
-def clean_a(raw: DataFrame) -> DataFrame:
+def clean_a(raw: DataFrame, time_forms: Sequence[str] = ()) -> DataFrame:
     """The most recently loaded copy of each read."""
-    return MODEL_A.with_times(latest_load(raw, READ_KEY_A))
+    return MODEL_A.with_times(latest_load(raw, READ_KEY_A), time_forms)
 
 
-def clean_b(raw: DataFrame) -> DataFrame:
+def clean_b(raw: DataFrame, time_forms: Sequence[str] = ()) -> DataFrame:
     """The reads of reported documents. The feed has no read id, so repeats stay."""
-    return MODEL_B.with_times(without_excluded_documents(raw, "raw_doc_id"))
+    return MODEL_B.with_times(without_excluded_documents(raw, "raw_doc_id"), time_forms)
 
 
-def clean_c(raw: DataFrame) -> DataFrame:
+def clean_c(raw: DataFrame, time_forms: Sequence[str] = ()) -> DataFrame:
     """The most recently loaded copy of each read, renamed, with the report number as ``doc_id``."""
-    reads = MODEL_C.with_times(latest_load(raw, READ_KEY_C)).withColumnsRenamed(_C_RENAMES)
+    reads = MODEL_C.with_times(latest_load(raw, READ_KEY_C), time_forms).withColumnsRenamed(_C_RENAMES)
     others = [name for name in reads.columns if name != "email"]
     return reads.withColumn("doc_id", report_number(FEED_C, "raw_doc_id")).selectExpr("doc_id", "email", *others)
 
 
-def clean_d(raw: DataFrame) -> DataFrame:
+def clean_d(raw: DataFrame, time_forms: Sequence[str] = ()) -> DataFrame:
     """The buy-side reads; repeats stay."""
-    return MODEL_D.with_times(buy_side_reads(raw))
+    return MODEL_D.with_times(buy_side_reads(raw), time_forms)
 
 
-def clean_e(raw: DataFrame) -> DataFrame:
+def clean_e(raw: DataFrame, time_forms: Sequence[str] = ()) -> DataFrame:
     """The most recently loaded copy of each read of a reported document, with its ``doc_id``."""
     newest = latest_load(without_excluded_documents(raw, "local_doc_id"), READ_KEY_E)
-    reads = MODEL_E.with_times(newest).withColumn("doc_id", report_number(FEED_E, "local_doc_id"))
+    reads = MODEL_E.with_times(newest, time_forms).withColumn("doc_id", report_number(FEED_E, "local_doc_id"))
     return reads.selectExpr(*FEED_E.columns, "doc_id", LOAD_STAMP).withColumnRenamed("local_doc_id", "raw_doc_id")
 
 

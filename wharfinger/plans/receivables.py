@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +13,12 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 from wharfinger.feeds.receivables import ACTION, ACTION_FEED, EXTRACTED, ITEM, TRANSACTION_FEED
 from wharfinger.feeds.spec import Feed
 from wharfinger.functions.hashing import row_hash
+from wharfinger.functions.sql import literal
 from wharfinger.functions.times import day_first_time, strict_day_first_time
 from wharfinger.operators.dedup import current_state, first_per_key, latest_load, load_order
 from wharfinger.operators.history import VERSION_COLUMNS, build_history, spells
 from wharfinger.operators.joins import lookup
-from wharfinger.operators.timelines import busy_keys
+from wharfinger.operators.timelines import busy_keys, inspect_keys
 from wharfinger.schemas import LINEAGE, LOAD_STAMP
 
 
@@ -44,9 +46,13 @@ class Extract:
         """The columns in which a change opens a new version."""
         return [name for name in self.feed.columns if name not in (EXTRACTED, self.key)]
 
+    @property
+    def scope_condition(self) -> str:
+        return f"endswith({self.scope_column}, {literal(self.scope_suffix)})" if self.scope_column else "true"
+
     @property
     def in_scope(self) -> Column:
-        return F.col(self.scope_column).endswith(self.scope_suffix) if self.scope_column else F.lit(True)
+        return F.expr(self.scope_condition)
 
     @property
     def current_table(self) -> str:
@@ -159,22 +165,22 @@ def observations(rows: DataFrame, extract: Extract) -> DataFrame:
 
     Hashing comes before the shuffle, so that a report on a few columns moves only those.
     """
-    last_loaded = latest_load(_hashed(rows, extract), [extract.key, EXTRACTED])
-    return last_loaded.where(extract.in_scope).selectExpr("row_hash", *extract.columns)
+    return _last_loaded(_hashed(rows, extract), extract)
 
 
 def busy_entities(raw: DataFrame, extract: Extract) -> list[str]:
     """The entities extracted so often that histories must split them, such as one under a placeholder key."""
-    return busy_keys(raw, extract.key, EXTRACTED)
+    return busy_keys(raw, extract.key)
 
 
 def full_history(raw: DataFrame, extract: Extract, busy: Sequence[str] | None = None) -> DataFrame:
     """Every version that the stored extracts show, in whatever order they were loaded.
 
-    The ``busy_entities`` are looked for unless they are given.
+    Rows are shuffled once, by entity. Only those of the ``busy_entities``, which are looked for unless
+    they are given, are first reduced to one per moment and then spread out by hour.
     """
     busy = busy_entities(raw, extract) if busy is None else busy
-    return build_history(observations(trackable(raw, extract), extract), extract.key, EXTRACTED, busy)
+    return _per_entity(raw, extract, busy, partial(build_history, key=extract.key, time=EXTRACTED))
 
 
 def history_of(
@@ -188,12 +194,12 @@ def history_of(
     """
     leading = extract.tracked[: max(map(extract.tracked.index, columns)) + 1]
     blind_spots = [*(f"{name} = ''" for name in columns), *(f"contains({name}, '|')" for name in leading)]
-    busy = busy_entities(raw, extract) if busy is None else busy
-    if raw.where(" OR ".join(blind_spots)).count():
+    found, has_blind_spots = inspect_keys(raw, extract.key, F.expr(" OR ".join(blind_spots)))
+    busy, state = found if busy is None else busy, F.struct(*columns)
+    if has_blind_spots:
         versions = full_history(raw, extract, busy)
     else:
-        seen = observations(trackable(raw, extract), extract)
-        versions = spells(seen, [extract.key], EXTRACTED, F.struct(*columns), busy=busy)
+        versions = _per_entity(raw, extract, busy, partial(spells, keys=[extract.key], time=EXTRACTED, state=state))
     return versions.select(extract.key, *columns, "valid_from", "valid_to")
 
 
@@ -202,3 +208,15 @@ def missed_observations(new_raw: DataFrame, seen_raw: DataFrame, extract: Extrac
     seen = trackable(seen_raw, extract).groupBy(extract.key).agg(F.max(EXTRACTED).alias("seen_until"))
     new = observations(trackable(new_raw, extract), extract)
     return lookup(new, seen, [extract.key]).where(f"seen_until IS NULL OR {EXTRACTED} > seen_until").drop("seen_until")
+
+
+def _per_entity(raw: DataFrame, extract: Extract, busy: Sequence[str], follow: Callable[..., DataFrame]) -> DataFrame:
+    """What ``follow`` makes of the observations of calm and of ``busy`` entities, each by the plan that suits them."""
+    rows, is_busy = _hashed(trackable(raw, extract), extract), F.col(extract.key).isin(*busy)
+    calm = follow(_last_loaded(rows.where(~is_busy).repartition(extract.key), extract), busy=())
+    return calm.union(follow(_last_loaded(rows.where(is_busy), extract), busy=busy)) if busy else calm
+
+
+def _last_loaded(hashed: DataFrame, extract: Extract) -> DataFrame:
+    last_loaded = latest_load(hashed, [extract.key, EXTRACTED])
+    return last_loaded.where(extract.in_scope).selectExpr("row_hash", *extract.columns)

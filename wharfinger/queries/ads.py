@@ -66,6 +66,12 @@ def ad_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.build_ad_metrics(trial_warehouse(tables), tables.ad_responses(), Run(ADS_RUN_TIME))
 
 
+def ad_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the table of ads, with their latest settings, totals and click rates."""
+    tables = input_tables(spark, data_dir)
+    return jobs.build_ad_performance(trial_warehouse(tables), tables.ad_responses(), Run(ADS_RUN_TIME))
+
+
 def ads_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of final days that each account has not loaded, to plan backfills."""
     tables = input_tables(spark, data_dir)

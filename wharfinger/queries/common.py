@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from wharfinger.feeds.receivables import TRANSACTION_FEED
 from wharfinger.functions.sql import column_array, quoted
 from wharfinger.jobs.receivables import day_tokens
+from wharfinger.plans.receivables import ACTIONS, TRANSACTIONS, Extract
 from wharfinger.run import new_id
-from wharfinger.session import scratch_path, tune
+from wharfinger.schemas import LOAD_STAMP
+from wharfinger.session import scratch_path
 from wharfinger.sinks.warehouse import PROD, Warehouse
 from wharfinger.sources.tables import TableFolder
 
@@ -22,8 +25,8 @@ _NAMED_ITEM_COLUMNS = 14
 
 
 def input_tables(spark: SparkSession, data_dir: str) -> TableFolder:
-    """The tables in a folder, read through the caller's session with its unset tuning filled in."""
-    return TableFolder(tune(spark), data_dir)
+    """The tables in a folder, read through the caller's session just as it is set up."""
+    return TableFolder(spark, data_dir)
 
 
 def trial_warehouse(tables: TableFolder, *inherited: str, env: str = PROD) -> Warehouse:
@@ -37,6 +40,16 @@ def trial_warehouse(tables: TableFolder, *inherited: str, env: str = PROD) -> Wa
     )
 
 
+def both_histories(history_of: Callable[[Extract], DataFrame]) -> DataFrame:
+    """The bounds and hashes of all versions of invoice items and of actions, as one list."""
+    kept = ("valid_from", "valid_to", "row_hash", "scd_id", LOAD_STAMP)
+    items, actions = (
+        history_of(extract).selectExpr(f"'{extract.feed.target}' AS target", f"{extract.key} AS entity_key", *kept)
+        for extract in (TRANSACTIONS, ACTIONS)
+    )
+    return items.union(actions)
+
+
 def fold_item_details(items: DataFrame) -> DataFrame:
     """Invoice items narrow enough to look at: the last 75 feed columns as one list, ``other_values``."""
     details = TRANSACTION_FEED.columns[_NAMED_ITEM_COLUMNS:]

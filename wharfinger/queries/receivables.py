@@ -25,7 +25,14 @@ from wharfinger.plans.receivables import (
     history_of,
     latest_in_scope,
 )
-from wharfinger.queries.common import FILES_RUN_TIME, MISSED_DAYS, fold_item_details, input_tables, trial_warehouse
+from wharfinger.queries.common import (
+    FILES_RUN_TIME,
+    MISSED_DAYS,
+    both_histories,
+    fold_item_details,
+    input_tables,
+    trial_warehouse,
+)
 from wharfinger.run import Run
 from wharfinger.schemas import LINEAGE, LOAD_STAMP
 from wharfinger.session import run_together
@@ -196,6 +203,14 @@ def job_receivables_dev(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def job_receivables_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the extracts that were corrected under their old names, and return both repaired histories."""
+    tables = input_tables(spark, data_dir)
+    warehouse = trial_warehouse(tables, "file_ledger", *(feed.raw_table for feed in RECEIVABLES_FEEDS))
+    jobs.run_corrections(warehouse, tables.landing(), Run(FILES_RUN_TIME))
+    return both_histories(lambda extract: warehouse.table(extract.history_table).read(extract.history_schema))
+
+
 def actions_snapshot_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The action history exactly as one snapshot per daily run built it, to check a migration."""
     return changes.replay_snapshots(input_tables(spark, data_dir).raw(ACTION_FEED), ACTIONS)

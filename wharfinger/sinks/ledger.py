@@ -3,23 +3,32 @@
 A load appends its rows first and its ledger entries last, both under one load id. Rows count only
 once their load is in the ledger. A run that stops in between therefore leaves nothing visible, and
 the next run finds the same input still pending: no row is lost or doubled.
+
+A load may also *withdraw* files: their earlier rows vanish with the same commit. A *compaction* is one
+build of everything that some loads came to, and readers take it in place of those loads.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from wharfinger import schemas
 from wharfinger.operators.joins import lookup
+from wharfinger.paths import read_note, write_note
 from wharfinger.run import Run, new_id
-from wharfinger.sinks.tables import Write
+from wharfinger.sinks.tables import ReplacedTable, Write
 from wharfinger.sinks.warehouse import Warehouse
 
+_COMPACTED_NOTE = "_loads.json"
+_FILE_NAMES = StructType().add("source_file", StringType())
+
 
 def not_yet_logged(candidates: DataFrame, entries: DataFrame, key: Sequence[str]) -> DataFrame:
     """The candidates whose key has no ledger entry."""
@@ -48,14 +57,83 @@ class Ledger:
         """Start a load. Its id is not the batch id, which a retry may use again."""
         return Load(self, run, new_id())
 
-    def loads(self, table: str) -> list[Write]:
-        """The logged loads of a raw table, oldest first."""
-        logged = {write.tag for write in self.warehouse.log(self.name).writes()}
-        return [write for write in self.warehouse.log(table).writes() if write.tag in logged]
+    def raw(self, table: str) -> RawTable:
+        """A raw table as it stands now."""
+        warehouse = self.warehouse
+        logged = [write.tag for write in warehouse.log(self.name).writes()]
+        compaction, compacted = _newest_compaction(warehouse, table)
+        if undone := set(compacted) - set(logged):
+            raise RuntimeError(f"the loads {sorted(undone)} are compacted into {table}; withdraw their files instead")
+        appended, withdrawn = (
+            {write.tag: write for write in warehouse.log(name).writes()} for name in (table, _withdrawals(table))
+        )
+        known = {*compacted, *appended, *withdrawn}
+        loads = [tag for tag in logged if tag in known]
+        return RawTable(warehouse, table, loads, appended, withdrawn, compaction, frozenset(compacted))
 
-    def read_raw(self, table: str, schema: StructType | None) -> DataFrame:
-        """A raw table as readers see it: its inherited rows and those of logged loads."""
-        return self.warehouse.read_log(table, schema, self.loads(table))
+
+@dataclass(frozen=True)
+class RawTable:
+    """A raw table at one moment; loads that are logged later change nothing here.
+
+    Attributes:
+        loads: The ids of the logged loads that touched it, in the order of their commits.
+        appended: The rows that loads wrote, by load id.
+        withdrawn: The file names that loads withdrew, by load id.
+        compaction: The build that stands for the inherited rows and the ``compacted`` loads, if any.
+    """
+
+    warehouse: Warehouse
+    name: str
+    loads: Sequence[str]
+    appended: Mapping[str, Write]
+    withdrawn: Mapping[str, Write]
+    compaction: Write | None
+    compacted: frozenset[str]
+
+    def is_blank(self) -> bool:
+        """Whether no rows were ever stored, so that the table has no columns of its own."""
+        return not (self.compaction or self.name in self.warehouse.inherited or self.appended.keys() & self.loads)
+
+    def read(self, schema: StructType | None) -> DataFrame:
+        """The rows that readers see. Without a schema, they have all columns that were ever stored."""
+        start = {self.name: self.compaction.path} if self.compaction else self.warehouse.inherited
+        loads = [tag for tag in self.loads if tag not in self.compacted]
+        cuts = [place for place, tag in enumerate(loads) if tag in self.withdrawn]
+        # Between two withdrawals, all rows are subject to the same later ones.
+        stretches = []
+        for first, end in pairwise([0, *cuts, len(loads)]):
+            writes = _writes_of(loads[first:end], self.appended)
+            if writes or self.name in start or schema:
+                rows = replace(self.warehouse, inherited=start).read_log(self.name, schema, writes)
+                stretches.append(self._without_files_of(rows, _writes_of(loads[end:], self.withdrawn)))
+            start = {}
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), stretches)
+
+    def before(self, count: int) -> RawTable | None:
+        """The table after its first ``count`` loads, if the later ones only added rows and are not compacted."""
+        later = self.loads[count:]
+        if count > len(self.loads) or any(tag in self.withdrawn or tag in self.compacted for tag in later):
+            return None
+        return replace(self, loads=self.loads[:count])
+
+    def added_by(self, loads: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows that some loads appended."""
+        return self.warehouse.log(self.name).read(schema, _writes_of(loads, self.appended))
+
+    def compact(self, agrees: Callable[[DataFrame, DataFrame], bool]) -> None:
+        """Rewrite the rows into few files, which take over only if ``agrees`` finds them equal to the old rows."""
+        builds, rows, tag = _compactions(self.warehouse, self.name), self.read(None), new_id()
+        if not agrees(rows, builds.replace(rows.hint("rebalance"), tag=tag)):
+            raise RuntimeError(f"the compacted {self.name} differs from the table, which stays as it was")
+        (build,) = (write for write in builds.writes() if write.tag == tag)
+        write_note(builds.spark, f"{build.path}/{_COMPACTED_NOTE}", list(self.loads))
+
+    def _without_files_of(self, rows: DataFrame, withdrawals: Sequence[Write]) -> DataFrame:
+        if not withdrawals:
+            return rows
+        names = self.warehouse.log(_withdrawals(self.name)).read(_FILE_NAMES, withdrawals)
+        return lookup(rows, names, _FILE_NAMES.names, "left_anti", nulls_match=False)
 
 
 @dataclass(frozen=True)
@@ -70,6 +148,10 @@ class Load:
         """Add stamped rows to a table and return them as stored. Raw rows stay hidden until ``commit``."""
         return self.ledger.warehouse.log(table).append(stamped(rows, self.run), self.load_id)
 
+    def withdraw(self, table: str, files: DataFrame) -> None:
+        """Have ``commit`` take all earlier rows of these ``file_name`` values out of a raw table."""
+        self.append(_withdrawals(table), files.selectExpr("file_name AS source_file").hint("rebalance"))
+
     def commit(self, loaded: DataFrame) -> DataFrame:
         """Log one entry per row of ``loaded``, which makes the appended rows visible; return the entries."""
         ledger, run = self.ledger, self.run
@@ -87,3 +169,23 @@ def file_ledger(warehouse: Warehouse) -> Ledger:
 def date_ledger(warehouse: Warehouse) -> Ledger:
     """The ledger of loaded account-days of ad reports."""
     return Ledger(warehouse, "date_ledger", schemas.DATE_LEDGER, "current_timestamp_utc")
+
+
+def _withdrawals(table: str) -> str:
+    return f"{table}_withdrawals"
+
+
+def _writes_of(loads: Sequence[str], writes: Mapping[str, Write]) -> list[Write]:
+    return [writes[tag] for tag in loads if tag in writes]
+
+
+def _compactions(warehouse: Warehouse, table: str) -> ReplacedTable:
+    return ReplacedTable(warehouse.spark, warehouse.path(f"compacted/{table}"))
+
+
+def _newest_compaction(warehouse: Warehouse, table: str) -> tuple[Write | None, list[str]]:
+    """The newest build that passed its check, and the loads that it stands for."""
+    for build in reversed(_compactions(warehouse, table).writes()):
+        if (loads := read_note(warehouse.spark, f"{build.path}/{_COMPACTED_NOTE}")) is not None:
+            return build, loads
+    return None, []

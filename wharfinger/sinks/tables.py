@@ -1,8 +1,8 @@
 """Plain Parquet tables that readers never see half written.
 
-Every write goes to a new folder ``<table>/<number>-<tag>`` and counts once Spark has put its
-``_SUCCESS`` marker there. Nothing is overwritten or deleted, so a failed or stopped write leaves
-the table as it was. A table is replaced by one writer at a time.
+Every write goes to a folder of its own, ``<table>/<number>.<attempt>-<tag>``, and counts once Spark has
+put its ``_SUCCESS`` marker there. Nothing is overwritten or deleted, so a failed or stopped write
+leaves the table as it was, and of two writers that overlap, readers see one.
 """
 
 from __future__ import annotations
@@ -10,15 +10,18 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wharfinger.paths import ANY_FILE_AGE, make_folder, matching_paths
+from wharfinger.paths import make_folder, matching_paths, read_note, write_note
+from wharfinger.run import new_id
 
 PART = "part"
 
 _ANY_WRITE = "[0-9]*-*"
+_OPEN, _SETTLED = f"{PART}=open", f"{PART}=settled"
+_SETTLED_NOTE = "_settled.json"
 
 # On wide text tables, light zstd alone is about as compact as dictionaries and writes a quarter faster.
 # Spark never reads the size statistics.
@@ -31,7 +34,7 @@ WRITE_OPTIONS = {
 }
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class Write:
     """The folder of one write. ``tag`` is whatever the writer wanted remembered with it."""
 
@@ -42,7 +45,11 @@ class Write:
     @classmethod
     def at(cls, path: str) -> Write:
         number, _, tag = path.rpartition("/")[2].partition("-")
-        return cls(int(number), tag, path)
+        return cls(int(number.partition(".")[0]), tag, path)
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
 
 
 @dataclass(frozen=True)
@@ -53,7 +60,7 @@ class _Table:
     def writes(self) -> list[Write]:
         """The finished writes, oldest first."""
         markers = self._glob(f"{_ANY_WRITE}/_SUCCESS")
-        return sorted(Write.at(marker.removesuffix("/_SUCCESS")) for marker in markers)
+        return [Write.at(marker.removesuffix("/_SUCCESS")) for marker in sorted(markers)]
 
     def exists(self) -> bool:
         return bool(self.writes())
@@ -63,7 +70,7 @@ class _Table:
 
     def _next_folder(self, tag: str) -> str:
         number = 1 + max((Write.at(path).number for path in self._glob(_ANY_WRITE)), default=0)
-        return f"{self.path}/{number:08d}-{tag}"
+        return f"{self.path}/{number:08d}.{new_id()[:8]}-{tag}"
 
     def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> str:
         rows.write.mode("append").options(**WRITE_OPTIONS).partitionBy(*partition_by).parquet(folder)
@@ -76,7 +83,7 @@ class _Table:
 
 
 class ReplacedTable(_Table):
-    """A table that is rebuilt in full. Readers get the newest finished build."""
+    """A table that is rebuilt, in full or but for its settled rows. Readers get the newest finished build."""
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), tag: str = "full") -> DataFrame:
         """Write ``rows`` as the new content, and return them as read from the table."""
@@ -85,6 +92,29 @@ class ReplacedTable(_Table):
         stored = self._read([self._write(rows, self._next_folder(tag), partition_by)], rows.schema)
         return stored.select(rows.columns) if partition_by else stored
 
+    def revise(self, rows: DataFrame, is_settled: Column, base: Write, tag: str) -> DataFrame:
+        """Write a build in which ``rows`` replace the ``unsettled`` rows of ``base``, and return all its rows.
+
+        Rows that are settled are written this once. Later builds only name the folders that hold them.
+        """
+        build = Write.at(self._next_folder(tag))
+        settled = [*self._settled(base), f"{build.name}/{_SETTLED}"]
+        write_note(self.spark, f"{build.path}/{_SETTLED_NOTE}", settled)
+        for part in (_OPEN, _SETTLED):
+            make_folder(self.spark, f"{build.path}/{part}")
+        self._write(rows.withColumn(PART, F.when(is_settled, "settled").otherwise("open")), build.path, [PART])
+        return self._read(self.folders(build), rows.schema)
+
+    def unsettled(self, build: Write, schema: StructType) -> DataFrame:
+        """The rows that a revision of ``build`` has to write again: all, unless it is a revision itself."""
+        return self._read(self.folders(build)[:1], schema).select(schema.names)
+
+    def folders(self, build: Write | None = None) -> list[str]:
+        """The folders that hold the rows of a build, by default the newest."""
+        build = build or self.latest()
+        settled = [f"{build.path.removesuffix(build.name)}{folder}" for folder in self._settled(build)]
+        return [f"{build.path}/{_OPEN}", *settled] if settled else [build.path]
+
     def latest(self) -> Write:
         writes = self.writes()
         if not writes:
@@ -92,17 +122,30 @@ class ReplacedTable(_Table):
         return writes[-1]
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
-        return self._read([self.latest().path], schema)
+        return self._read(self.folders(), schema)
 
     def obsolete(self) -> list[str]:
         """The builds older than the one before the newest, which views and running queries may still use."""
-        in_use = [write.path for write in self.writes()[-2:]]
-        return [folder for folder in self._glob(_ANY_WRITE) if in_use and folder < in_use[0]]
+        in_use = self.writes()[-2:]
+        shared = {folder.partition("/")[0] for build in in_use for folder in self._settled(build)}
+        older = [Write.at(folder) for folder in self._glob(_ANY_WRITE) if in_use and folder < in_use[0].path]
+        shrunk = [folder for build in older if build.name in shared for folder in self._glob(f"{build.name}/{_OPEN}")]
+        return [build.path for build in older if build.name not in shared] + shrunk
+
+    def _settled(self, build: Write) -> list[str]:
+        return read_note(self.spark, f"{self.path}/{build.name}/{_SETTLED_NOTE}") or []
 
 
 class AppendedTable(_Table):
     """A table that only grows. Readers get all finished writes."""
 
+    def writes(self) -> list[Write]:
+        """The finished writes, oldest first. Of attempts that overlapped under one tag, one counts."""
+        firsts = {}
+        for write in super().writes():
+            firsts.setdefault(write.tag, write)
+        return list(firsts.values())
+
     def append(self, rows: DataFrame, tag: str) -> DataFrame:
         """Add ``rows`` and return them as stored. A tag is written once, so repeating a step is harmless."""
         done = [write.path for write in self.writes() if write.tag == tag]
@@ -112,14 +155,6 @@ class AppendedTable(_Table):
         """All rows, or those of some writes. Without a schema, the writes' columns are merged."""
         return self._read([write.path for write in (self.writes() if writes is None else writes)], schema)
 
-    def stream(self, schema: StructType, writes: Sequence[Write]) -> DataFrame:
-        """The rows of some writes as a stream. Its checkpoint passes over the other writes for good."""
-        make_folder(self.spark, self.path)
-        files = self.spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
-        folder_name = F.expr("split_part(_metadata.file_path, '/', -2)")
-        wanted = [write.path.rpartition("/")[2] for write in writes]
-        return files.parquet(self.path, recursiveFileLookup=True).where(folder_name.isin(wanted))
-
 
 class PartitionedTable(_Table):
     """A table of which a write replaces some parts, all at once. Readers get the newest copy of each."""
@@ -129,12 +164,15 @@ class PartitionedTable(_Table):
         folder = self._next_folder("parts")
         for part in parts:
             make_folder(self.spark, f"{folder}/{PART}={part}")
-        self._write(rows, folder, [PART])
+        self._write(rows.hint("rebalance", PART), folder, [PART])
 
     def read(self, schema: StructType | None = None, parts: Collection[str] | None = None) -> DataFrame:
         """All parts or the named ones, without the ``PART`` column."""
-        newest = [copies[-1] for part, copies in self._copies().items() if parts is None or part in parts]
-        return self._read(newest, schema)
+        return self._read(self.folders(parts), schema)
+
+    def folders(self, parts: Collection[str] | None = None) -> list[str]:
+        """The newest folder of every part, or of the named ones."""
+        return [copies[-1] for part, copies in self._copies().items() if parts is None or part in parts]
 
     def obsolete(self) -> list[str]:
         """Each part's copies older than the one before the newest, which running queries may still use."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -9,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wharfinger.functions.sql import literal, quoted
-from wharfinger.paths import matching_paths, qualified_path
+from wharfinger.paths import literal_pattern, matching_paths, qualified_path
 from wharfinger.sinks.tables import AppendedTable, PartitionedTable, ReplacedTable, Write
-from wharfinger.sources.tables import parquet_stream
 
 PROD = "prod"
 
@@ -58,29 +58,28 @@ class Warehouse:
             return inherited
         return inherited.unionByName(log.read(schema, writes), allowMissingColumns=schema is None)
 
-    def stream_log(self, name: str, schema: StructType, writes: Sequence[Write] | None = None) -> DataFrame:
-        """``read_log`` as a stream. Ask for it while no job appends, or it may pass over that job's rows."""
-        log = self.log(name)
-        written = log.stream(schema, log.writes() if writes is None else writes)
-        if name not in self.inherited:
-            return written
-        return parquet_stream(self.spark, self.inherited[name], schema).union(written)
-
     def view_name(self, name: str) -> str:
         """The name under which consumers find a published table."""
         return f"{quoted(self.view_database)}.{quoted(name)}"
 
     def publish(self, name: str) -> None:
-        """Point the pass-through view ``<view_database>.<name>`` at a table's newest build.
+        """Point the pass-through view ``<view_database>.<name>`` at a table's newest build."""
+        self.publish_folders(name, self.table(name).folders())
+
+    def publish_folders(self, name: str, folders: Sequence[str], columns: str = "*", condition: str = "true") -> None:
+        """Point the view ``<view_database>.<name>`` at some of the rows and columns in a table's folders.
 
         Consumers only ever see production, so other environments publish nothing.
         """
-        if self.env != PROD:
+        if self.env != PROD or not folders:
             return
         location = literal(qualified_path(self.spark, self.path("views")))
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.view_database)} LOCATION {location}")
-        build = quoted(self.table(name).latest().path)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view_name(name)} AS SELECT * FROM parquet.{build}")
+        root = posixpath.commonprefix(folders).rpartition("/")[0]
+        choices = ",".join(folder.removeprefix(f"{root}/") for folder in folders)
+        files = quoted(f"{literal_pattern(root)}/{{{choices}}}")
+        query = f"SELECT {columns} FROM parquet.{files} WHERE {condition}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view_name(name)} AS {query}")
 
     def obsolete_folders(self) -> list[str]:
         """The superseded builds and parts. Jobs delete nothing, so pass these to your retention process."""

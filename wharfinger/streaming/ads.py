@@ -14,7 +14,7 @@ from wharfinger.schemas import AD_RESPONSES
 from wharfinger.session import cached, run_together
 from wharfinger.sinks.warehouse import Warehouse
 from wharfinger.sources.report_api import REQUEST_KEY
-from wharfinger.streaming.batches import drain, parts_of, upsert, week_part
+from wharfinger.streaming.batches import Stream, drain, parts_of, upsert, week_part
 
 _TABLE = "live_campaign_spend"
 _QUARANTINE = "live_bad_responses"
@@ -29,7 +29,7 @@ class LiveSpend:
 
     warehouse: Warehouse
 
-    def advance(self, response_stream: DataFrame) -> None:
+    def advance(self, response_stream: Stream) -> None:
         """Apply all responses that the stream has not shown before."""
         drain(self.warehouse, _TABLE, response_stream, self.apply)
 
