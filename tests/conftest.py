@@ -25,9 +25,13 @@ def pytest_addoption(parser):
     )
 
 
+def _if_present(name: str) -> list[str]:
+    return [name] if Path(os.environ.get("TEST_DATA_DIR", ""), name).is_dir() else []
+
+
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        names = metafunc.config.getoption("--tables", None) or ["sf0.01", "made-up"]
+        names = metafunc.config.getoption("--tables", None) or ["sf0.01", "made-up", *_if_present("odd")]
         metafunc.parametrize("data_dir", names, indirect=True, scope="session")
 
 
@@ -47,6 +51,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def table_root() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

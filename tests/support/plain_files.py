@@ -9,10 +9,8 @@ from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from xml.etree import ElementTree
 
-from wharfinger.feeds import ALL_FEEDS
-from wharfinger.sources.delimited import NULL_TOKENS
+from tests.support.delivered import COLUMNS, NULL_TOKENS
 
-COLUMNS = {feed.target: feed.columns for feed in ALL_FEEDS}
 ENTITY_KEYS = {
     "Transaction": "item_technical_number",
     "Actions": "unique_action_code",

@@ -32,6 +32,7 @@ REFERENCE_SQL = {
     ads.job_ads_daily: ads_sql.JOB_ADS_DAILY,
     ads.job_ads_backfill: ads_sql.JOB_ADS_BACKFILL,
     ads.ad_metrics: ads_sql.AD_METRICS,
+    ads.ad_performance: ads_sql.AD_PERFORMANCE,
     ads.ads_report_source: ads_sql.ADS_REPORT_SOURCE,
     ads.ads_missing_days: ads_sql.ADS_MISSING_DAYS,
     ads.campaign_rollup: ads_sql.CAMPAIGN_ROLLUP,

@@ -11,11 +11,10 @@ import pyarrow as pa
 import pytest
 
 from tests.support.compare import assert_same_rows
+from tests.support.delivered import COLUMNS, NULL_TOKENS, RAW_TABLES
 from tests.support.made_up import RUN_TIME
-from tests.support.plain_files import COLUMNS, ENTITY_KEYS, File, read_file
-from wharfinger.feeds import ALL_FEEDS
+from tests.support.plain_files import ENTITY_KEYS, File, read_file
 from wharfinger.queries import file_steps, files, files_sql, readership, readership_sql, receivables, streams
-from wharfinger.sources.delimited import NULL_TOKENS
 
 STAMP = "2025-11-10 16:00:00.000000+00:00"
 LINEAGE = ("last_updated_datetime", "source_file", "row_idx")
@@ -44,7 +43,7 @@ class Expected:
         return [file for file in self.unlogged(*targets) if file.listed["is_recent"]]
 
     def stored(self, target: str) -> list[dict]:
-        return self.select(next(f"FROM {feed.raw_table}" for feed in ALL_FEEDS if feed.target == target))
+        return self.select(f"FROM {RAW_TABLES[target]}")
 
     def new(self, target: str, tokens=("",)) -> list[dict]:
         chosen = [file for file in self.pending(target) if any(token in file.name for token in tokens)]
@@ -112,6 +111,34 @@ def backfilled_versions(given: Expected, target: str) -> list:
     return [version for versions in replay(current(stored, target) + applied, target).values() for version in versions]
 
 
+def full_versions(rows: list[dict], target: str):
+    key = ENTITY_KEYS[target]
+    observed = in_scope(newest(rows, lambda row: (row[key], extracted(row))).values(), target)
+    for entity, versions in replay(observed, target).items():
+        yield from ((target, entity, *version[-2:], version[0], version[-4], version[-5]) for version in versions)
+
+
+def has_sound_times(file: File) -> bool:
+    try:
+        return all(extracted(row) for row in file.rows())
+    except ValueError:
+        return False
+
+
+def versions_after_loading(given: Expected, corrections: bool):
+    """Both full histories after taking in the sound files that are new, or else those that were corrected."""
+
+    def is_wanted(file: File) -> bool:
+        logged_at, modified_at = pick(file.listed, "logged_at", "modified_at")
+        return logged_at and modified_at and modified_at > logged_at if corrections else logged_at is None
+
+    for target in ("Transaction", "Actions"):
+        taken = {file.name: file for file in given.readable(target) if is_wanted(file) and has_sound_times(file)}
+        stored = [row for row in given.stored(target) if not (corrections and row["source_file"] in taken)]
+        added = [row | {LINEAGE[0]: STAMP} for file in taken.values() for row in file.loaded_rows()]
+        yield from full_versions(stored + added, target)
+
+
 def loaded_rows(given: Expected, target: str) -> list:
     return [feed_values(row, target) + pick(row, *LINEAGE) for row in given.new(target)]
 
@@ -287,6 +314,8 @@ EXPECTED_ROWS = {
     file_steps.records_with_mended_titles: partial(all_rows, target="b"),
     file_steps.records_named_by_position: partial(all_rows, target="c"),
     file_steps.records_without_spacers: partial(all_rows, target="e"),
+    streams.job_receivables_live: partial(versions_after_loading, corrections=False),
+    receivables.job_receivables_corrections: partial(versions_after_loading, corrections=True),
     file_steps.quoted_extract_records: partial(all_rows, target="Actions"),
     file_steps.unquoted_extract_records: partial(all_rows, target="Transaction"),
     file_steps.first_records: partial(all_rows, target="Actions", rows_of=File.loaded_rows),
