@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wharfinger.llm.arrays import bounds_of, row_sums, run_bounds
+from wharfinger.llm.arrays import bounds_of, run_bounds
 from wharfinger.llm.words import Words, list_array
 
 FEATURES = (
