@@ -47,7 +47,7 @@ def linked_components(members: DataFrame, details: DataFrame, test: LinkTest) ->
         return map_tiles(tiled.join(details, "node"), partial(_spanning_links, test), "node long, component long")
 
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.ceil(F.sum("load")).alias("blocks"))
-    shared = stored(members.join(lookup_table(sizes.where("size > 1").drop("size")), "group"))
+    shared = stored(members.join(stored(sizes.where("size > 1").drop("size")), "group"))
     both_cuts = "array(pmod(xxhash64(node, 1), blocks), blocks + pmod(xxhash64(node, 2), blocks))"
     blocks = shared.selectExpr("group", "node", "load", f"explode(if(blocks > 1, {both_cuts}, array(0L))) AS block")
     found = lookup_table(components(links_in(blocks.selectExpr("*", "block AS low", "block AS high"))))

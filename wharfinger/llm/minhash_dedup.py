@@ -113,7 +113,7 @@ def near_duplicates(
 
     classes = with_first_id(nodes.select("node", "text_digest", "first_id"), found)
     component_id = F.coalesce("component_id", "doc_id")
-    return rows.join(lookup_table(classes.select("text_digest", "component_id")), "text_digest", "left").select(
+    return rows.join(stored(classes.select("text_digest", "component_id")), "text_digest", "left").select(
         "doc_id",
         "n_shingles",
         component_id.alias("component_id"),
