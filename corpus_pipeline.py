@@ -7,10 +7,9 @@ were given, extra ones included. ``sf_dir`` is the folder with the tables docume
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wharfinger.llm.decontamination import contamination
-from wharfinger.llm.documents import ROW_KEY, keyed, once_each, text_digest, without
+from wharfinger.llm.documents import ROW_KEY, once_each, text_digest, without
 from wharfinger.llm.inverted_index import PositionalIndex
 from wharfinger.llm.minhash_dedup import near_duplicates
 from wharfinger.llm.mixing import mix
@@ -21,8 +20,7 @@ from wharfinger.llm.secret_scan import redact_secrets
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the quality classifier accepts. A null text fares like an empty one."""
-    rows = docs.select("text", F.struct("*").alias("document"))
-    return quality_model(spark, sf_dir).score(rows).where(F.col("score") >= GOOD_QUALITY).select("document.*")
+    return docs.where(quality_model(spark, sf_dir).chance() >= GOOD_QUALITY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,22 +29,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts without words are no copies of each other, so they stay.
     """
     verdicts = stored(near_duplicates(docs, shingle_words=5, similarity=0.8))
-    kept = without(keyed(docs, text_digest()), verdicts.where("NOT kept").select(ROW_KEY))
-    return once_each(kept, verdicts.where("kept").select(ROW_KEY)).select("document.*")
+    return once_each(without(docs, verdicts.where("NOT kept")), text_digest(), verdicts.where("kept").select(ROW_KEY))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more comes from benchmark items. Texts without words stay."""
     verdicts = contamination(PositionalIndex.build(docs), read_table(spark, sf_dir, "benchmark"))
-    return without(keyed(docs, text_digest()), verdicts.where("contaminated").select(ROW_KEY)).select("document.*")
+    return without(docs, verdicts.where("contaminated"))
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a marker and correct ``n_chars`` where that happens. All rows stay."""
-    rows = redact_secrets(docs.select("text", F.struct("*").alias("document")))
-    length = F.when(F.col("text") != F.col("document.text"), F.length("text")).otherwise(F.col("document.n_chars"))
-    document = F.col("document").withField("text", F.col("text")).withField("n_chars", length)
-    return rows.select(document.alias("document")).select("document.*")
+    return redact_secrets(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

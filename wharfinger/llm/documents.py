@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wharfinger.llm.scratch import lookup_table
-from wharfinger.operators.joins import lookup
 
 ROW_KEY = ["doc_id", "text_digest"]
 
@@ -16,24 +15,34 @@ def text_digest() -> Column:
     return F.unhex(F.substring(F.sha2(F.coalesce("text", F.lit("")), 256), 1, 32)).alias("text_digest")
 
 
-def keyed(documents: DataFrame, key: Column) -> DataFrame:
-    """``doc_id``, the key, and the whole row as ``document``, in which no column's name can clash with another."""
-    return documents.select("doc_id", key, F.struct("*").alias("document"))
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name like ``name`` that none of the columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
-def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows that agree with no rejected row in all of its columns; nulls agree."""
-    return lookup(rows, lookup_table(rejected.distinct()), rejected.columns, "left_anti")
+def join_by_key(documents: DataFrame, key: Column, table: DataFrame, how: str) -> DataFrame:
+    """Join documents with a table whose first two columns are their ``doc_id`` and their ``key``; null ids match."""
+    names = [spare_name(documents, name) for name in ("_id", "_key")]
+    same_row = F.col("doc_id").eqNullSafe(F.col(names[0])) & (key == F.col(names[1]))
+    return documents.join(table.toDF(*names, *table.columns[2:]), same_row, how).drop(*names)
 
 
-def once_each(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """One of the ``keyed`` rows for each key. ``keys`` lists them all, so that only repeated rows are shuffled."""
+def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose ``ROW_KEY`` is not among the rejected."""
+    return join_by_key(documents, text_digest(), lookup_table(rejected.select(ROW_KEY).distinct()), "left_anti")
+
+
+def once_each(documents: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """One row for each id and ``key``. ``keys`` lists those of all rows, so that only repeated rows are shuffled."""
     repeated = lookup_table(keys.groupBy(keys.columns).count().where("count > 1").drop("count"))
     if repeated.isEmpty():
-        return rows
-    first = F.min_by("document", F.col("document").cast("string")).alias("document")
-    firsts = lookup(rows, repeated, keys.columns, "left_semi").groupBy(keys.columns).agg(first)
-    return lookup(rows, repeated, keys.columns, "left_anti").unionByName(firsts)
+        return documents
+    repeats, others = (join_by_key(documents, key, repeated, how) for how in ("left_semi", "left_anti"))
+    first = F.min_by(F.struct("*"), F.struct("*").cast("string")).alias("first")
+    return others.union(repeats.groupBy("doc_id", key).agg(first).select("first.*"))
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, column: str, most_ids: int) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wharfinger.functions.sql import quoted
-from wharfinger.llm.documents import keyed, once_each
+from wharfinger.llm.documents import join_by_key, once_each
 from wharfinger.llm.scratch import lookup_table, stored
 from wharfinger.llm.words import WORD
 from wharfinger.operators.joins import lookup
@@ -34,12 +34,11 @@ def mix(documents: DataFrame, weights: Weights, **options) -> DataFrame:
 
     Each shard lies in one partition, in the order of ``position``.
     """
-    plan = stored(plan_mix(documents, weights, **options).select(*_KEY, "places"))
-    rows = once_each(keyed(documents, _row_key(documents)), plan.select(_KEY))
-    copies = lookup(rows, lookup_table(plan.select(*_KEY, F.inline("places"))), _KEY, "inner")
-    added = ("epoch", "shard", "position")
-    kept = [F.col("document")[name].alias(name) for name in documents.columns if name.lower() not in added]
-    return copies.select(*kept, *added).repartition("shard").sortWithinPartitions("shard", "position")
+    documents = documents.drop("epoch", "shard", "position")
+    key, plan = _row_key(documents), stored(plan_mix(documents, weights, **options).select(*_KEY, "places"))
+    places = plan.select(*_KEY, F.inline("places"))
+    copies = join_by_key(once_each(documents, key, plan.select(_KEY)), key, places, "inner")
+    return copies.repartition("shard").sortWithinPartitions("shard", "position")
 
 
 def plan_mix(

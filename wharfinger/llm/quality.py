@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wharfinger.llm.arrays import row_sums
@@ -91,9 +91,14 @@ class QualityModel:
         return cls(tuple(classes), counts[1] / counts.sum())
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Add ``score``, the chance that the whole text is good. Null and empty texts get one and the same score."""
-        chance = text_function(partial(_chances, *self.classes), "double")
-        return documents.withColumn("score", chance(F.make_valid_utf8("text")) if self.classes else F.lit(self.prior))
+        """Add the ``chance`` as the column ``score``."""
+        return documents.withColumn("score", self.chance())
+
+    def chance(self) -> Column:
+        """The chance that the whole ``text`` is good. Null and empty texts get one and the same number."""
+        if not self.classes:
+            return F.lit(self.prior)
+        return text_function(partial(_chances, *self.classes), "double")(F.make_valid_utf8("text"))
 
 
 def text_statistics(texts: pa.Array) -> np.ndarray:

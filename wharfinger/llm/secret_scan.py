@@ -50,9 +50,13 @@ def find_secrets(documents: DataFrame, expansion: int = 64) -> DataFrame:
 
 
 def redact_secrets(documents: DataFrame, marker: str = "[REDACTED]", expansion: int = 64) -> DataFrame:
-    """Put ``marker`` in place of each stretch of ``text`` that ``find_secrets`` reports. Other texts stay, null too."""
-    redact = text_function(partial(_redact_texts, marker, expansion), "string")
-    return documents.withColumn("text", F.coalesce(redact(F.make_valid_utf8("text")), "text"))
+    """Put ``marker`` in place of each stretch of ``text`` that ``find_secrets`` reports.
+
+    Other texts stay as they are, null ones too. A column ``n_chars`` is corrected where the text changes.
+    """
+    redacted = text_function(partial(_redact_texts, marker, expansion), "string")(F.make_valid_utf8("text"))
+    changes = {"text": F.coalesce(redacted, "text"), "n_chars": F.coalesce(F.length(redacted), "n_chars")}
+    return documents.withColumns({name: value for name, value in changes.items() if name in documents.columns})
 
 
 def secret_spans(text: str, expansion: int = 64) -> list[Span]:

@@ -14,7 +14,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wharfinger.llm.documents import labelled_texts
+from wharfinger.llm.documents import labelled_texts, spare_name
 from wharfinger.llm.scratch import stored
 from wharfinger.llm.toxicity_features import Lexicon, distinct_terms, text_features
 from wharfinger.llm.words import matrix_rows, text_function
@@ -81,9 +81,11 @@ class ToxicityModel:
             return documents.withColumn("score", F.lit(self.prior))
         lexicon = self.lexicon
         describe = text_function(lambda texts: matrix_rows(text_features(texts, lexicon)), "array<double>")
-        features = array_to_vector(describe(F.make_valid_utf8("text")))
-        points = documents.drop("score").select(F.struct("*").alias("document"), features.alias("features"))
-        return self.trees.transform(points).select("document.*", "score")
+        features, raw = (spare_name(documents, name) for name in ("features", "probability"))
+        boosted, isotonic = (stage.copy() for stage in self.trees.stages)
+        boosted.setFeaturesCol(features).setProbabilityCol(raw).setRawPredictionCol("").setPredictionCol("")
+        points = documents.drop("score").withColumn(features, array_to_vector(describe(F.make_valid_utf8("text"))))
+        return isotonic.setFeaturesCol(raw).transform(boosted.transform(points)).drop(features, raw)
 
 
 def _learn_lexicons(examples: DataFrame, sizes: np.ndarray, most_terms: int) -> list[Lexicon]:
