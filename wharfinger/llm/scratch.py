@@ -19,11 +19,30 @@ def stored(frame: DataFrame) -> DataFrame:
 def lookup_table(frame: DataFrame) -> DataFrame:
     """Store the narrow side of a join, and mark it for broadcast if it proves no larger than ``BROADCAST_BYTES``.
 
-    It is written without compression or dictionaries, so that its files are as large as its values.
-    A larger table is joined by a shuffle, in which adaptive execution splits hot keys.
+    A larger table is joined by a shuffle, in which adaptive execution splits hot keys. This is meant for
+    lists that spare texts a shuffle. Tables that have rows for a share of all words are just ``stored``.
     """
+    table, is_small = _measured(frame)
+    return F.broadcast(table) if is_small else table
+
+
+def sparse_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """An inner or left join of wide ``rows`` with a stored ``table`` that concerns a minority of them.
+
+    If the table's values of the first key can be broadcast, only that minority is shuffled.
+    """
+    wanted, is_small = _measured(table.select(keys[0]).distinct())
+    if not is_small:
+        return rows.join(table, keys, how)
+    concerned, others = (rows.join(F.broadcast(wanted), keys[0], side) for side in ("left_semi", "left_anti"))
+    joined = concerned.join(table, keys, how)
+    return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)
+
+
+def _measured(frame: DataFrame) -> tuple[DataFrame, bool]:
+    """Without compression and dictionaries, the files are as large as the values in them."""
     table, path = _write(frame, {"compression": "none", "parquet.enable.dictionary": "false"})
-    return F.broadcast(table) if stored_bytes(frame.sparkSession, path) <= BROADCAST_BYTES else table
+    return table, stored_bytes(frame.sparkSession, path) <= BROADCAST_BYTES
 
 
 def _write(frame: DataFrame, options: dict[str, str]) -> tuple[DataFrame, str]:
