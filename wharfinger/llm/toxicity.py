@@ -71,7 +71,8 @@ class ToxicityModel:
         # With so few examples that a side would lack a class, trees and calibration share them all.
         can_spare = sizes[0].all() and sizes[1:].sum(axis=0).all()
         growing, calibrating = (points.where("fold > 0"), points.where("fold = 0")) if can_spare else (points, points)
-        boosted = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, maxBins=64, seed=0).fit(growing)
+        booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, maxBins=64, minInstancesPerNode=10, seed=0)
+        boosted = booster.fit(growing)
         isotonic = IsotonicRegression(featuresCol="probability", featureIndex=1, predictionCol="score")
         return cls(lexicon, PipelineModel([boosted, isotonic.fit(boosted.transform(calibrating))]), prior)
 
@@ -100,7 +101,7 @@ def _learn_lexicons(examples: DataFrame, sizes: np.ndarray, most_terms: int) ->
         folds = [fold for fold in range(_FOLDS) if fold != left_out]
         clean, toxic = (sum(F.col("texts")[2 * fold + label] for fold in folds) for label in (0, 1))
         all_clean, all_toxic = sizes[folds].sum(axis=0).tolist()
-        least = max(_LEAST_TEXTS, all_toxic**0.5 / 2)
+        least = max(_LEAST_TEXTS, all_toxic**0.5 / 4)
         typical.append((toxic >= least) & (toxic * all_clean >= _LEAST_LIFT * (clean + 1) * all_toxic))
     candidates = counted.select("term", F.array(typical).alias("typical"), toxic.alias("toxic"))
     commonest_first = candidates.where(F.array_contains("typical", True)).orderBy(F.desc("toxic"), "term")

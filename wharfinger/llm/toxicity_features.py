@@ -40,12 +40,12 @@ SECOND_PERSON = """
 # Signs that are written for letters to slip past filters.
 _LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
 _DISGUISE = r"\pL[013457@$!*]+\pL|^(?:\pL[.*_-]){3}"
-_STEM_LETTERS = 5
+_STEM_LETTERS = (5, 7)
 _AIM_WORDS = 4
 
 
 class Lexicon(NamedTuple):
-    """Learnt terms: whole ``words``, and ``stems`` that stand for all words beginning with them."""
+    """Learnt terms: whole ``words``, and ``stems`` that stand for all longer words beginning with them."""
 
     words: list[str]
     stems: list[str]
@@ -60,9 +60,10 @@ def distinct_terms(texts: pa.Array) -> pa.Array:
     """Per text, its distinct plain words and their stems; a stem ends in a hyphen."""
     words = Words.of(texts)
     plain, _ = _plain_spellings(words.vocabulary)
-    marked = pc.binary_join_element_wise(_stems(plain), *pa.array(["-", ""], plain.type))
-    terms = pa.concat_arrays([plain, marked]).dictionary_encode()
-    owned = np.sort(words.owners() << 32 | terms.indices.to_numpy().reshape(2, -1)[:, words.codes], axis=None)
+    marked = [pc.binary_join_element_wise(stems, *pa.array(["-", ""], plain.type)) for stems in _stems(plain)]
+    terms = pa.concat_arrays([plain, *marked]).dictionary_encode()
+    by_spelling = terms.indices.to_numpy().reshape(1 + len(marked), len(plain))
+    owned = np.sort(words.owners() << 32 | by_spelling[:, words.codes], axis=None)
     owned = owned[run_bounds(owned)[:-1]]
     bounds = np.searchsorted(owned, np.arange(len(texts) + 1) << 32)
     return list_array(terms.dictionary.take(owned & 0xFFFFFFFF), bounds)
@@ -72,7 +73,8 @@ def text_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     """A row of ``FEATURES`` per text; all zero for one without words."""
     words = Words.of(texts)
     plain, disguised = _plain_spellings(words.vocabulary)
-    insult, learnt, stem = _among(plain, INSULTS), _among(plain, lexicon.words), _among(_stems(plain), lexicon.stems)
+    insult, learnt = _among(plain, INSULTS), _among(plain, lexicon.words)
+    stem = np.any([_among(stems, lexicon.stems) for stems in _stems(plain)], axis=0)
     second_person, listed = _among(plain, SECOND_PERSON), insult | learnt | stem
 
     hits = np.flatnonzero(listed[words.codes])
@@ -112,8 +114,10 @@ def _plain_spellings(vocabulary: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return letters, disguised.to_numpy(zero_copy_only=False)
 
 
-def _stems(plain: pa.Array) -> pa.Array:
-    return pc.utf8_slice_codeunits(plain, 0, _STEM_LETTERS)
+def _stems(plain: pa.Array) -> list[pa.Array]:
+    """For each stem length, the beginning of every word that goes on after it; empty for the others."""
+    lengths = pc.utf8_length(plain)
+    return [pc.if_else(pc.greater(lengths, n), pc.utf8_slice_codeunits(plain, 0, n), "") for n in _STEM_LETTERS]
 
 
 def _among(values: pa.Array, terms: list[str]) -> np.ndarray:
