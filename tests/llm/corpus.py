@@ -10,6 +10,8 @@ from random import Random
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.support.made_up import frame
+
 # Names that the operators use for columns of their own.
 CLASHING = (
     "node group load score label features prediction probability document text_digest size count start position term "
@@ -31,7 +33,7 @@ def prose(random: Random, count: int) -> str:
 
 def table(spark: SparkSession, rows: Sequence[tuple], schema: str = "doc_id long, text string") -> DataFrame:
     """The rows in a few partitions, with further columns under all the ``CLASHING`` names."""
-    return spark.createDataFrame(rows, schema).coalesce(3).withColumns({name: F.lit("extra") for name in CLASHING})
+    return frame(spark, rows, schema).coalesce(3).withColumns({name: F.lit("extra") for name in CLASHING})
 
 
 def words_of(text: str | None) -> list[str]:

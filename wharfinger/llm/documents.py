@@ -45,10 +45,19 @@ def once_each(documents: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     return others.union(repeats.groupBy("doc_id", key).agg(first).select("first.*"))
 
 
+def hash_sample(rows: DataFrame, column: str, most: int) -> DataFrame:
+    """At most ``most`` rows to fit a model on: those whose distinct values of ``column`` hash lowest.
+
+    Tasks pass on only about twice that many between them, however many tasks there are.
+    """
+    share = min(1, (2 * most + 100) / max(rows.count(), 1))
+    return rows.where(F.xxhash64(column) <= (share - 0.5) * 2.0**64).orderBy(F.xxhash64(column)).limit(most)
+
+
 def labelled_texts(documents: DataFrame, labels: DataFrame, column: str, most_ids: int) -> DataFrame:
     """(text, label) for at most ``most_ids`` ids, chosen by hash, that ``column`` marks 0 or 1 and never both."""
     marked = labels.select("doc_id", F.col(column).cast("int").alias("label"))
     marks = marked.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id")
     agreed = marks.agg(F.min("label").alias("label"), F.max("label").alias("most")).where("label = most").drop("most")
-    chosen = lookup_table(agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_ids))
+    chosen = lookup_table(hash_sample(agreed, "doc_id", most_ids))
     return documents.select("doc_id", F.make_valid_utf8("text").alias("text")).join(chosen, "doc_id").drop("doc_id")

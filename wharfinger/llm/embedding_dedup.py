@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wharfinger.llm.arrays import merge_labels, scramble
 from wharfinger.llm.components import components, with_first_id
+from wharfinger.llm.documents import hash_sample
 from wharfinger.llm.scratch import lookup_table, stored
 from wharfinger.llm.tiles import Tiles, cover_pairs, map_tiles
 from wharfinger.llm.words import matrix_rows
@@ -84,7 +85,7 @@ def near_duplicate_vectors(
     distinct = copies.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     nodes = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    sample = nodes.orderBy(F.xxhash64("embedding")).limit(crowd_sample).select("embedding").toArrow()
+    sample = hash_sample(nodes.select("embedding"), "embedding", crowd_sample).toArrow()
     centres = _crowd_centres(sample["embedding"].combine_chunks(), threshold)
     index = partial(_index, HashTables.sized(nodes.count(), threshold, recall), centres, threshold)
     schema = f"node long, copies long, embedding {dict(nodes.dtypes)['embedding']}, buckets array<int>, family long"

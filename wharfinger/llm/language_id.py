@@ -95,14 +95,15 @@ class LanguageModel:
     def fit(cls, documents: DataFrame, sample_documents: int = 1000, sample_bytes: int = 1 << 16) -> LanguageModel:
         """Learn the languages that ``lang`` names, from the rows that have one and a letter in their ``text``.
 
-        Each language is learnt from about ``sample_documents`` of its documents, chosen by hash, and
+        Each language is learnt from about ``sample_documents`` of its distinct texts, chosen by hash, and
         from those at most ``sample_bytes`` of distinct passages. So boilerplate counts once, and
         neither the model nor the work of fitting it grows with the corpus.
         """
-        usable = documents.select("doc_id", "lang", F.make_valid_utf8("text").alias("text"))
+        usable = documents.select("lang", F.make_valid_utf8("text").alias("text"))
         usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-        counted = usable.join(lookup_table(usable.groupBy("lang").count()), "lang")
-        chosen = counted.where(F.pmod(F.xxhash64("doc_id", "text"), F.col("count")) < sample_documents)
+        sizes = usable.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
+        counted = usable.join(lookup_table(sizes), "lang")
+        chosen = counted.where(F.pmod(F.xxhash64("text"), F.col("texts")) < sample_documents)
         passages = chosen.select("lang", F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("passage"))
         so_far = Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage")
         ordered = passages.where(F.col("passage").rlike(_LETTER)).distinct()
