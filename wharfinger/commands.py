@@ -21,7 +21,7 @@ from wharfinger.plans.collections import invoice_items
 from wharfinger.plans.pending import load_plan
 from wharfinger.queries.catalog import all_queries
 from wharfinger.run import Run
-from wharfinger.sinks.ledger import file_ledger
+from wharfinger.sinks.ledger import file_ledger, obsolete_compactions
 from wharfinger.sinks.warehouse import Warehouse
 from wharfinger.sources.folders import LandingFolders
 from wharfinger.sources.graphql import Endpoint
@@ -178,7 +178,9 @@ def forecast_spend(spark: SparkSession, options: Namespace) -> None:
 
 def list_obsolete(spark: SparkSession, options: Namespace) -> None:
     """Print the folders of superseded builds, which can be deleted."""
-    for folder in _warehouse(spark, options).obsolete_folders():
+    warehouse = _warehouse(spark, options)
+    compactions = [folder for table in FEEDS_BY_TABLE for folder in obsolete_compactions(warehouse, table)]
+    for folder in warehouse.obsolete_folders() + compactions:
         print(folder)
 
 

@@ -146,12 +146,16 @@ def build_log(warehouse: Warehouse, extract: Extract) -> DataFrame:
 
 def build_current(warehouse: Warehouse, extract: Extract) -> DataFrame:
     """Replace and publish the current state, the newest row of each entity, from the whole raw table."""
-    return _publish_current(warehouse, extract, receivables.current_rows(read_raw(warehouse, extract.feed), extract))
+    current = _rebuild_current(warehouse, extract, _raw(warehouse, extract))
+    warehouse.publish(extract.current_table)
+    return current
 
 
 def advance_current(warehouse: Warehouse, extract: Extract) -> DataFrame:
     """Like ``build_current``, but ranking only the loads since the last call against what that one found."""
-    return _publish_current(warehouse, extract, receivables.reported(_newest_rows(warehouse, extract), extract))
+    current = _up_to_date_current(warehouse, extract)
+    warehouse.publish(extract.current_table)
+    return current
 
 
 def build_kpi(warehouse: Warehouse) -> DataFrame:
@@ -165,7 +169,7 @@ def take_snapshot(warehouse: Warehouse, extract: Extract, current: DataFrame | N
     Versions that were closed before are neither read nor written again.
     """
     if current is None:
-        current = receivables.reported(_newest_rows(warehouse, extract), extract)
+        current = _up_to_date_current(warehouse, extract)
     snapshot = receivables.snapshot(current, extract)
     if not (build := _newest_history(warehouse, extract)):
         return _store_history(warehouse, extract, first_versions(snapshot, extract.key, EXTRACTED))
@@ -212,25 +216,34 @@ def _require_sound_times(raw: DataFrame) -> None:
         raise ValueError(f"record {found.row_idx} of {found.source_file} has the malformed time {found[EXTRACTED]!r}")
 
 
-def _publish_current(warehouse: Warehouse, extract: Extract, rows: DataFrame) -> DataFrame:
-    current = warehouse.table(extract.current_table).replace(rows)
-    warehouse.publish(extract.current_table)
-    return current
+def _rebuild_current(warehouse: Warehouse, extract: Extract, raw: RawTable) -> DataFrame:
+    rows = receivables.current_rows(raw.read(extract.feed.raw_schema), extract)
+    return warehouse.table(extract.current_table).replace(rows, tag=_tag_of(raw))
 
 
-def _newest_rows(warehouse: Warehouse, extract: Extract) -> DataFrame:
-    """The table ``<extract>_newest`` of each entity's newest row, in scope or not, brought up to date.
+def _up_to_date_current(warehouse: Warehouse, extract: Extract) -> DataFrame:
+    """The current state, advanced by way of the narrow table ``<extract>_newest`` of every entity's newest place.
 
-    If rows that it has taken in have since been undone or withdrawn, it starts again from the whole raw table.
+    If rows that they have taken in have since been undone or withdrawn, both start again from the whole raw table.
     """
-    raw, schema, table = _raw(warehouse, extract), extract.feed.raw_schema, warehouse.table(f"{extract.name}_newest")
-    if not (table.exists() and (seen := _as_tagged(raw, table.latest().tag))):
-        rows = receivables.newest_rows(raw.read(schema), extract)
-    elif new := raw.loads[len(seen.loads) :]:
-        rows = receivables.newest_rows(raw.added_by(new, schema), extract, known=table.read(extract.dated_schema))
-    else:
-        return table.read(extract.dated_schema)
-    return table.replace(rows, tag=_tag_of(raw))
+    raw, schema = _raw(warehouse, extract), extract.feed.raw_schema
+    state, places = warehouse.table(extract.current_table), warehouse.table(f"{extract.name}_newest")
+    shown = state.exists() and _as_tagged(raw, state.latest().tag)
+    # Places that lag behind the state will do, as applying a load twice changes nothing.
+    tagged = ((build, _as_tagged(raw, build.tag)) for build in places.writes()[-2:])
+    usable = [(build, seen) for build, seen in tagged if shown and seen and len(seen.loads) <= len(shown.loads)]
+    if not usable:
+        locate = partial(places.replace, receivables.newest_places(raw.read(schema), extract), tag=_tag_of(raw))
+        return run_together(warehouse.spark, [partial(_rebuild_current, warehouse, extract, raw), locate])[0]
+
+    build, seen = usable[-1]
+    current = state.read(extract.dated_schema).select(extract.columns)
+    if seen.loads == raw.loads:
+        return current
+    new = raw.added_by(raw.loads[len(seen.loads) :], schema)
+    known = warehouse.spark.read.schema(extract.dated_schema).parquet(build.path)
+    newest = places.replace(receivables.newest_places(new, extract, known), tag=_tag_of(raw))
+    return state.replace(receivables.advanced_state(current, new, newest, extract), tag=_tag_of(raw))
 
 
 def _raw(warehouse: Warehouse, extract: Extract) -> RawTable:

@@ -88,13 +88,31 @@ def extract_log(raw: DataFrame, extract: Extract) -> DataFrame:
     return _parse_strictly(raw).selectExpr(*extract.columns)
 
 
-def newest_rows(raw: DataFrame, extract: Extract, known: DataFrame | None = None) -> DataFrame:
-    """Each entity's newest row, in scope or not, among ``raw`` and those ``known`` from an earlier call.
+def newest_rows(raw: DataFrame, extract: Extract) -> DataFrame:
+    """Each entity's newest row, in scope or not.
 
     Null keys count as one entity. A malformed extraction time fails the query.
     """
-    rows = _parse_strictly(raw)
-    return current_state(rows if known is None else rows.unionByName(known), extract.key, EXTRACTED)
+    return current_state(_parse_strictly(raw), extract.key, EXTRACTED)
+
+
+def newest_places(raw: DataFrame, extract: Extract, known: DataFrame | None = None) -> DataFrame:
+    """Just the key, time and lineage of the ``newest_rows`` among ``raw`` and the places ``known`` from before.
+
+    Those that lie in ``raw`` are ``is_new``.
+    """
+    names = [extract.key, EXTRACTED, *LINEAGE]
+    places = _parse_strictly(raw).select(*names, F.lit(True).alias("is_new"))
+    if known is not None:
+        places = places.union(known.select(*names, F.lit(False)))
+    return current_state(places, extract.key, EXTRACTED)
+
+
+def advanced_state(current: DataFrame, raw: DataFrame, places: DataFrame, extract: Extract) -> DataFrame:
+    """The ``current`` state after further ``raw`` rows, given their ``newest_places``."""
+    overtaken = places.where("is_new").select(extract.key)
+    arrived = lookup(current_rows(raw, extract), overtaken, [extract.key], "left_semi")
+    return lookup(current, overtaken, [extract.key], "left_anti").union(arrived)
 
 
 def reported(newest: DataFrame, extract: Extract) -> DataFrame:

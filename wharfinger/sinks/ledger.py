@@ -171,6 +171,12 @@ def date_ledger(warehouse: Warehouse) -> Ledger:
     return Ledger(warehouse, "date_ledger", schemas.DATE_LEDGER, "current_timestamp_utc")
 
 
+def obsolete_compactions(warehouse: Warehouse, table: str) -> list[str]:
+    """The compactions of a raw table that are older than the one in use and the one before it."""
+    in_use, _ = _newest_compaction(warehouse, table)
+    return [folder for folder in _compactions(warehouse, table).obsolete() if in_use and folder < in_use.path]
+
+
 def _withdrawals(table: str) -> str:
     return f"{table}_withdrawals"
 
