@@ -8,7 +8,7 @@ import lzma
 import re
 import zlib
 from base64 import b64encode, encodebytes, urlsafe_b64encode
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -29,6 +29,7 @@ def packed(packer, content: bytes) -> str:
 
 ENCODINGS = {
     "url": (quote(SECRET), 1),
+    "web form": (quote_plus("password = made-up-value"), 1),
     "url twice": (quote(quote(SECRET)), 2),
     "unicode escapes": ("".join(f"\\u{byte:04x}" for byte in SECRET), 1),
     "html": ("".join(f"&#{byte};" for byte in SECRET), 1),
@@ -80,6 +81,11 @@ def test_a_bomb_is_reported_and_not_unfolded():
     assert secret_spans(f"{bomb} token=abcdef") == expected
 
 
+def test_depth_is_no_obstacle_until_it_becomes_a_bomb():
+    assert secret_spans("token%" + "25" * 200 + "3Dabcdef")[-1] == ("assign", 408, 414, 201)
+    assert secret_spans("token%" + "25" * 2000 + "3Dabcdef")[0] == ("opaque", 0, 4014, 1)
+
+
 def test_content_that_decodes_to_itself_ends_the_search(monkeypatch):
     monkeypatch.setattr(secret_scan, "inner_layers", lambda data, _: [Layer(data[::-1], lambda *_: (0, len(data)))])
     assert secret_spans("fedcba=nekot") == [("assign", 0, 12, 1)]

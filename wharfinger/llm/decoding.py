@@ -22,13 +22,15 @@ ESCAPE = "|".join(
         r"&#[0-9]{1,7};|&#[Xx][0-9A-Fa-f]{1,6};|&(?:amp|apos|colon|equals|lowbar|plus|quot|sol);",  # HTML
         r"\xef\xbc[\x81-\xbf]|\xef\xbd[\x80-\x9e]",  # full-width forms of ASCII
         r"\xc2\xad|\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xef\xbb\xbf",  # invisible characters
-        r"\x00",  # the other half of ASCII in UTF-16
+        r"\x00+",  # the other half of ASCII in UTF-16
     ]
 )
 # A long word has no capital or digit after its first letter; encoded text nearly always has.
 BASE64_HINT = r"[A-Za-z0-9+/_-][A-Z0-9+/][A-Za-z0-9+/_-]{5}|[A-Za-z0-9+/_-]{6}[A-Z0-9+/]"
 
 _ESCAPE = re.compile(ESCAPE.encode())
+# Web forms write a blank as a plus.
+_FORM_BLANK = re.compile(rb"\+%[0-9A-Fa-f]{2}|%[0-9A-Fa-f]{2}\+")
 _BASE64 = re.compile(rb"(?:[\w+/-]{60,}+\r?\n(?=[\w+/-]))++[\w+/-]++={0,2}|[\w+/-]{12,}+={0,2}")
 _COMPRESSED = re.compile(rb"\x1f\x8b\x08|\A\x78[\x01\x5e\x9c\xda]|BZh[1-9]1AY&SY|\xfd7zXZ\x00")
 _DECOMPRESSOR_MEMORY = 128 << 20
@@ -52,27 +54,30 @@ def _unescaped_lines(data: bytes) -> Iterator[Layer]:
     end = 0
     while found := _ESCAPE.search(data, end):
         start, end = data.rfind(b"\n", 0, found.start()) + 1, data.find(b"\n", found.end()) + 1 or len(data)
-        yield _unescape(data, start, end)
+        line = data[start:end]
+        yield _unescape(line, start)
+        if _FORM_BLANK.search(line):
+            yield _unescape(line.replace(b"+", b" "), start)
 
 
-def _unescape(data: bytes, start: int, end: int) -> Layer:
+def _unescape(line: bytes, start: int) -> Layer:
     """Text and escapes alternate as parts; ``inner`` and ``outer`` hold where each part starts."""
-    parts, inner, outer = [], [0], [start]
-    for escape in _ESCAPE.finditer(data, start, end):
-        parts += data[outer[-1] : escape.start()], _meaning(escape[0].decode())
+    parts, inner, outer = [], [0], [0]
+    for escape in _ESCAPE.finditer(line):
+        parts += line[outer[-1] : escape.start()], _meaning(escape[0].decode())
         inner += inner[-1] + len(parts[-2]), inner[-1] + len(parts[-2]) + len(parts[-1])
         outer += escape.span()
 
     def origin(at: int) -> tuple[int, int]:
         part = bisect_right(inner, at) - 1
-        same = outer[part] + at - inner[part]
-        return (outer[part], outer[part + 1]) if part % 2 else (same, same + 1)
+        same = start + outer[part] + at - inner[part]
+        return (start + outer[part], start + outer[part + 1]) if part % 2 else (same, same + 1)
 
-    return Layer(b"".join(parts) + data[outer[-1] : end], lambda first, last: (origin(first)[0], origin(last - 1)[1]))
+    return Layer(b"".join(parts) + line[outer[-1] :], lambda first, last: (origin(first)[0], origin(last - 1)[1]))
 
 
 def _meaning(escape: str) -> bytes:
-    if len(escape) == 1:
+    if len(escape) == 1 or escape[0] == "\0":
         return unicodedata.normalize("NFKC", escape).encode("ascii", "ignore").strip(b"\0")
     if len(escape) == 2:
         return escape[1].encode()

@@ -32,6 +32,9 @@ _SCANNERS = {kind: (re.compile(pattern.encode()), least) for kind, (pattern, lea
 _WORTH_A_LOOK = "|".join([*(pattern for pattern, _ in PATTERNS.values()), ESCAPE, BASE64_HINT])
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "depth": pa.int32()}))
 
+# What mapping a span back through one layer is reckoned to cost.
+_LAYER_BYTES = 64
+
 Span = tuple[str, int, int, int]
 
 
@@ -102,7 +105,7 @@ def _unwrap(outermost: Layer, allowance: int) -> Iterator[Span]:
             if inner and (state := (xxh3_128_digest(inner), in_text((locate, path), 0, len(inner)))) not in seen:
                 seen.add(state)
                 worklist.append((inner, (locate, path), depth + 1))
-                if (allowance := allowance - len(inner)) < 0:
+                if (allowance := allowance - len(inner) - _LAYER_BYTES * depth) < 0:
                     yield OPAQUE, *outermost.locate(0, len(outermost.data)), 1
                     return
 
