@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wharfinger.llm.documents import labelled_texts, spare_name
@@ -51,10 +51,10 @@ class ToxicityModel:
         The lexicon grows by at most ``lexicon_terms`` words and stems that are typical of the toxic
         examples, in any language. Each example is described with a lexicon learnt without its fold,
         so the trees trust it no more than it deserves on new texts. One fold is kept from the trees to
-        calibrate them. Null and contradictory labels are ignored, and copies of a text count once.
+        calibrate them. Null and contradictory labels are ignored, and near copies share a fold and one vote.
         """
         texts = labelled_texts(documents, labels, "toxic", most_examples).distinct()
-        examples = stored(texts.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS))))
+        examples = stored(_in_folds(texts))
         sizes = np.zeros((_FOLDS, 2), np.int64)
         for fold, label, count in examples.groupBy("fold", "label").count().collect():
             sizes[fold, label] = count
@@ -89,12 +89,25 @@ class ToxicityModel:
         return isotonic.setFeaturesCol(raw).transform(boosted.transform(points)).drop(features, raw)
 
 
+def _in_folds(texts: DataFrame) -> DataFrame:
+    """Add a ``fold`` and a share of a ``vote``. Near copies nearly always have the same least-hashing three words.
+
+    Otherwise every rare word of one much-copied insult would look toxic, in all folds.
+    """
+    triples = F.regexp_extract_all("text", F.lit(r"(?<!\S)(?=(\S++\s++\S++\s++\S++))"))
+    least = F.array_min(F.transform(triples, lambda triple: F.xxhash64(triple)))
+    keyed = texts.withColumn("kin", F.coalesce(least, F.xxhash64("text")))
+    vote = (1 / F.count("*").over(Window.partitionBy("kin", "label"))).cast("decimal(7,6)")
+    return keyed.select("text", "label", F.pmod("kin", F.lit(_FOLDS)).alias("fold"), vote.alias("vote"))
+
+
 def _learn_lexicons(examples: DataFrame, sizes: np.ndarray, most_terms: int) -> list[Lexicon]:
     """For each fold the lexicon that the other folds give, and last the one that all give."""
     terms_of = text_function(distinct_terms, "array<string>")
-    terms = examples.select("fold", "label", F.explode_outer(terms_of("text")).alias("term"))
-    cells = [F.expr(f"count_if(fold = {fold} AND label = {label})") for fold, label in np.ndindex(sizes.shape)]
-    counted = terms.where("length(term) BETWEEN 2 AND 40").groupBy("term").agg(F.array(cells).alias("texts"))
+    terms = examples.select("fold", "label", "vote", F.explode_outer(terms_of("text")).alias("term"))
+    cells = [F.expr(f"sum(if(fold = {n} AND label = {label}, vote, 0.0))") for n, label in np.ndindex(sizes.shape)]
+    votes = F.array(cells).cast("array<double>").alias("texts")
+    counted = terms.where("length(term) BETWEEN 2 AND 40").groupBy("term").agg(votes)
 
     typical = []
     for left_out in range(_FOLDS + 1):

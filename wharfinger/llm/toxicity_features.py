@@ -1,4 +1,4 @@
-"""What the toxicity model sees of a text: a dozen rates over all of its words."""
+"""What the toxicity model sees of a text: a dozen or so rates over all of its words."""
 
 from __future__ import annotations
 
@@ -17,6 +17,7 @@ FEATURES = (
     "learnt_density",
     "stem_density",
     "lexicon_density",
+    "whole_word_hits",
     "distinct_hits",
     "second_person_density",
     "aimed_density",
@@ -91,6 +92,7 @@ def text_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
         [
             np.log1p(words.counts()),
             *(words.total(flags) / n_words for flags in (insult, learnt, stem, listed)),
+            words.total(insult | learnt),
             distinct,
             words.total(second_person) / n_words,
             aimed / n_words,
