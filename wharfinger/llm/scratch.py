@@ -16,27 +16,34 @@ def stored(frame: DataFrame) -> DataFrame:
     return _write(frame, {"compression": "zstd"})[0]
 
 
+def growing_table(frame: DataFrame) -> DataFrame:
+    """Store a side of a join that grows with the corpus, so that Spark does not broadcast it for compressing well."""
+    return stored(frame).hint("merge")
+
+
 def lookup_table(frame: DataFrame) -> DataFrame:
     """Store the narrow side of a join, and mark it for broadcast if it proves no larger than ``BROADCAST_BYTES``.
 
     A larger table is joined by a shuffle, in which adaptive execution splits hot keys. This is meant for
-    lists that spare texts a shuffle. Tables that have rows for a share of all words are just ``stored``.
+    lists that spare texts a shuffle. One with rows for a share of all words is a ``growing_table``.
     """
     table, is_small = _measured(frame)
     return F.broadcast(table) if is_small else table
 
 
-def sparse_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """An inner or left join of wide ``rows`` with a stored ``table`` that concerns a minority of them.
+def narrowed(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` to join with ``table``: those whose ``key`` it has if its keys can be broadcast, else all."""
+    wanted, is_small = _measured(table.select(key).distinct())
+    return rows.join(F.broadcast(wanted), key, "left_semi") if is_small else rows
 
-    If the table's values of the first key can be broadcast, only that minority is shuffled.
-    """
+
+def sparse_left_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """A left join that shuffles only the ``rows`` concerned, if the table's first keys can be broadcast."""
     wanted, is_small = _measured(table.select(keys[0]).distinct())
     if not is_small:
-        return rows.join(table, keys, how)
-    concerned, others = (rows.join(F.broadcast(wanted), keys[0], side) for side in ("left_semi", "left_anti"))
-    joined = concerned.join(table, keys, how)
-    return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)
+        return rows.join(table, keys, "left")
+    concerned, others = (rows.join(F.broadcast(wanted), keys[0], how) for how in ("left_semi", "left_anti"))
+    return concerned.join(table, keys, "left").unionByName(others, allowMissingColumns=True)
 
 
 def _measured(frame: DataFrame) -> tuple[DataFrame, bool]:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from wharfinger.llm.arrays import bounds_of, ranges, run_bounds, window_hashes, window_minima
 from wharfinger.llm.documents import ROW_KEY, text_digest
-from wharfinger.llm.scratch import lookup_table, sparse_join, stored
+from wharfinger.llm.scratch import growing_table, lookup_table, narrowed, sparse_left_join, stored
 from wharfinger.llm.words import Words, list_array, pieces, text_function
 
 _SPAN = ["start", "length", "source_id", "source_start"]
@@ -42,8 +42,8 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     Rows without an id are neither before nor after any other, so they lose nothing and remove nothing.
     """
     in_order = F.sort_array(F.collect_list(F.struct(_SPAN))).alias("spans")
-    spans = stored(repeated_spans(documents, window).groupBy(ROW_KEY).agg(in_order))
-    rows = sparse_join(documents.select("doc_id", text_digest(), "text"), spans, ROW_KEY, "left")
+    spans = growing_table(repeated_spans(documents, window).groupBy(ROW_KEY).agg(in_order))
+    rows = sparse_left_join(documents.select("doc_id", text_digest(), "text"), spans, ROW_KEY)
     cut = text_function(_cut_out, "n_words long, n_removed long, rest binary")
     return rows.withColumn("cut", cut("text", "spans")).selectExpr(
         *("doc_id", "cut.n_words", "cut.n_removed"),
@@ -105,16 +105,18 @@ def _suspects(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     """The texts that have ``shared`` minimizers, with ``document`` numbers in the order of their ids."""
     minimizers = sketches.select("doc_id", F.explode("minimizers").alias("minimizer"))
     holders = minimizers.groupBy("minimizer").agg((F.min("doc_id") < F.max("doc_id")).alias("several"))
-    shared = minimizers.join(stored(holders.where("several").select("minimizer")), "minimizer")
+    shared = minimizers.join(growing_table(holders.where("several").select("minimizer")), "minimizer")
     by_id = shared.groupBy("doc_id").agg(F.collect_set("minimizer").alias("shared"))
     in_order = sketches.select(ROW_KEY).distinct().join(by_id, "doc_id").orderBy(ROW_KEY)
-    numbered = stored(in_order.withColumn("document", F.monotonically_increasing_id()))
-    return stored(sparse_join(texts, numbered, ROW_KEY, "inner").dropDuplicates(["document"]))
+    numbered = growing_table(in_order.withColumn("document", F.monotonically_increasing_id()))
+    # Repeated rows are dropped in the shuffle that the join needs anyway.
+    wanted = narrowed(texts, numbered, "doc_id").dropDuplicates(ROW_KEY)
+    return stored(wanted.join(numbered, ROW_KEY))
 
 
 def _later_occurrences(occurrences: DataFrame, paths: DataFrame, window: int) -> DataFrame:
     """Where paths occur after their source. Paths that adjoin both there and in the source form one span."""
-    later = occurrences.join(stored(paths), "edge").where("document > source")
+    later = occurrences.join(growing_table(paths), "edge").where("document > source")
     diagonal = ["document", "source", "lead"]
     so_far = Window.partitionBy(diagonal).orderBy("position")
     gap = F.col("position") + F.col("edges") - F.sum("edges").over(so_far)
@@ -135,7 +137,7 @@ def _verified(spans: DataFrame, suspects: DataFrame) -> DataFrame:
     asked = ends.select("holder", "at", "length").distinct()
     bundle = F.floor(F.row_number().over(Window.partitionBy("holder").orderBy("at", "length")) / 10_000)
     bundles = asked.withColumn("bundle", bundle).groupBy("holder", "bundle")
-    questions = stored(bundles.agg(F.collect_list(F.struct("at", "length")).alias("stretches")))
+    questions = growing_table(bundles.agg(F.collect_list(F.struct("at", "length")).alias("stretches")))
     digests = text_function(_stretch_digests, "array<struct<at: int, length: int, digest: binary>>")
     held = suspects.withColumnRenamed("document", "holder").join(questions, "holder")
     answers = held.select("holder", *ROW_KEY, F.inline_outer(digests("text", "stretches")))
