@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wharfinger.llm.documents import text_digest
-from wharfinger.llm.scratch import lookup_table, stored
+from wharfinger.llm.scratch import lookup_table, narrowed, stored
 
 TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -66,7 +66,8 @@ class PositionalIndex:
         ranked = places.join(lookup_table(frequencies), "term", "left").withColumn("rank", rarity)
         probes = stored(ranked.drop("count").withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(slop)))))
 
-        leading = postings.join(lookup_table(probes.where(F.col("rank") <= _LEADING_TERMS)), "term")
+        rarest = probes.where(F.col("rank") <= _LEADING_TERMS)
+        leading = narrowed(postings, rarest, "term").join(lookup_table(rarest), "term")
         candidates = stored(
             leading.withColumn("start", F.expr("position - offset - shift"))
             .groupBy(*_PLACE, "length")
