@@ -17,16 +17,22 @@ from wharfinger.llm.secret_scan import PATTERNS, find_secrets
 from wharfinger.llm.substring_dedup import remove_repeats
 from wharfinger.llm.toxicity import ToxicityModel
 from wharfinger.llm.words import BLANK
+from wharfinger.paths import stored_bytes
 from wharfinger.session import scratch_path
 
 GOOD_QUALITY = 0.7
 TOXIC = 0.3
 MIX_SETTINGS = {"weights": (3, 1, 2), "share": 1.5, "most_epochs": 2}
 
+_LONE_FILE_BYTES = range(4 << 20, 128 << 20)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table stored as ``<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """The table stored as ``<name>.parquet``. A lone file that one task would read is dealt out to all cores."""
+    table = spark.read.parquet(path := f"{data_dir}/{name}.parquet")
+    if len(table.inputFiles()) == 1 and stored_bytes(spark, path) in _LONE_FILE_BYTES:
+        return table.repartition(spark.sparkContext.defaultParallelism)
+    return table
 
 
 def held_out() -> Column:
