@@ -11,11 +11,11 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wharfinger.llm.documents import labelled_texts, spare_name
-from wharfinger.llm.scratch import stored
+from wharfinger.llm.scratch import lookup_table, stored
 from wharfinger.llm.toxicity_features import Lexicon, distinct_terms, text_features
 from wharfinger.llm.words import matrix_rows, text_function
 
@@ -54,7 +54,7 @@ class ToxicityModel:
         calibrate them. Null and contradictory labels are ignored, and near copies share a fold and one vote.
         """
         texts = labelled_texts(documents, labels, "toxic", most_examples).distinct()
-        examples = stored(_in_folds(texts))
+        examples = _in_folds(texts)
         sizes = np.zeros((_FOLDS, 2), np.int64)
         for fold, label, count in examples.groupBy("fold", "label").count().collect():
             sizes[fold, label] = count
@@ -96,9 +96,9 @@ def _in_folds(texts: DataFrame) -> DataFrame:
     """
     triples = F.regexp_extract_all("text", F.lit(r"(?<!\S)(?=(\S++\s++\S++\s++\S++))"))
     least = F.array_min(F.transform(triples, lambda triple: F.xxhash64(triple)))
-    keyed = texts.withColumn("kin", F.coalesce(least, F.xxhash64("text")))
-    vote = (1 / F.count("*").over(Window.partitionBy("kin", "label"))).cast("decimal(7,6)")
-    return keyed.select("text", "label", F.pmod("kin", F.lit(_FOLDS)).alias("fold"), vote.alias("vote"))
+    keyed = stored(texts.withColumn("kin", F.coalesce(least, F.xxhash64("text"))))
+    votes = keyed.groupBy("kin", "label").agg((1 / F.count("*")).cast("decimal(7,6)").alias("vote"))
+    return keyed.join(lookup_table(votes), ["kin", "label"]).withColumn("fold", F.pmod("kin", F.lit(_FOLDS)))
 
 
 def _learn_lexicons(examples: DataFrame, sizes: np.ndarray, most_terms: int) -> list[Lexicon]:
