@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wharfinger.llm.arrays import bounds_of, ranges, row_sums, run_bounds, window_hashes
 from wharfinger.llm.components import LinkTest, linked_components, with_first_id
-from wharfinger.llm.documents import text_digest
+from wharfinger.llm.documents import join_by_key, text_digest
 from wharfinger.llm.scratch import lookup_table, stored
 from wharfinger.llm.words import Words, matrix_rows, text_function
 
@@ -135,8 +135,9 @@ def _confirmed_components(documents: DataFrame, candidates: DataFrame, confirm:
     """Bring the texts of each Hamming component together, once and not once per pair, and keep the links that hold."""
     load = F.greatest(F.lit(1 / BLOCK_TEXTS), F.least(F.col("bytes") / BLOCK_BYTES, F.lit(0.5)))
     members = candidates.select(F.col("component").alias("group"), "node", load.alias("load"))
-    wanted = lookup_table(candidates.select("text_digest", "node"))
-    texts = documents.select(text_digest(), "text").join(wanted, "text_digest").select("node", "text")
+    # With the id in the key, the copies of a text spread over the cluster when this join has to shuffle.
+    wanted = lookup_table(candidates.select("first_id", "text_digest", "node"))
+    texts = join_by_key(documents.select("doc_id", "text"), text_digest(), wanted, "inner").select("node", "text")
     details = stored(texts.dropDuplicates(["node"]).join(candidates.select("node", "signature"), "node"))
     return linked_components(members, details, confirm)
 
