@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 
 from tests.llm.corpus import first_linked_ids, table
 from tests.support.compare import assert_same_rows
-from wharfinger.llm.embedding_dedup import HashTables, near_duplicate_vectors
+from wharfinger.llm.embedding_dedup import HashTables, near_duplicate_vectors, unlinked_distances
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -57,3 +58,21 @@ def test_empty_table(spark):
 def test_larger_tables_get_finer_buckets_and_more_of_them():
     small, large = (HashTables.sized(vectors, 0.9, 0.995) for vectors in (10**5, 10**8))
     assert small.projections < large.projections and small.tables < large.tables < 200
+
+
+def test_vectors_in_a_narrow_cone_are_hashed_more_finely_and_lose_no_recall():
+    random = np.random.default_rng(5)
+
+    def unit(rows):
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    cone = unit(random.normal(size=(20_000, 64)) + 1.2)
+    aside = random.normal(size=cone.shape)
+    partners = 0.9 * cone + 0.19**0.5 * unit(aside - (aside * cone).sum(axis=1, keepdims=True) * cone)
+
+    def comparisons(tables):
+        return sum((np.unique(buckets, return_counts=True)[1] ** 2).sum() for buckets in tables.buckets(cone).T)
+
+    fitted = HashTables.sized(len(cone), 0.9, 0.995, unlinked_distances(pa.array(cone[:500].tolist()), 0.9))
+    assert comparisons(fitted) < comparisons(HashTables.sized(len(cone), 0.9, 0.995)) / 1.5
+    assert (fitted.buckets(cone) == fitted.buckets(partners)).any(axis=1).mean() > 0.99

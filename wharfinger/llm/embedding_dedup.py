@@ -8,7 +8,7 @@ the vectors of a bucket are compared exactly.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -31,6 +31,9 @@ _INFINITY = "double('inf')"
 _USABLE = f"exists(embedding, x -> x != 0) AND forall(embedding, x -> coalesce(abs(x) < {_INFINITY}, false))"
 _LEAST_CROWD = 16
 
+# What sending a vector to a table is reckoned to cost, in comparisons: for itself, and for each bucket that it has.
+_VECTOR_COST, _BUCKET_COST = 512, 2
+
 
 @dataclass(frozen=True)
 class HashTables:
@@ -42,17 +45,23 @@ class HashTables:
     seed: int = 0
 
     @classmethod
-    def sized(cls, vectors: int, threshold: float, recall: float, bucket_size: int = 256) -> HashTables:
-        """Enough projections for buckets of about ``bucket_size`` unrelated vectors, and enough tables for ``recall``.
+    def sized(cls, vectors: int, threshold: float, recall: float, distances: Sequence[float] = ()) -> HashTables:
+        """The tables that reach ``recall`` at the least cost: a projection more thins the buckets, but needs tables.
 
         ``recall`` is the chance of finding a pair right at the threshold; closer pairs fare better.
+        ``distances`` are typical of unlinked unit vectors. Without them, those are taken to be at right angles.
         """
         near = max(math.sqrt(2 - 2 * threshold), 0.01)
         width = 4 * near
-        unrelated = _same_cell_chance(math.sqrt(2), width)
-        projections = max(4, math.ceil(math.log(bucket_size / max(vectors, 1), unrelated)))
-        tables = math.ceil(math.log(1 - recall, 1 - _same_cell_chance(near, width) ** projections))
-        return cls(tables, projections, width)
+        linked = _same_cell_chance(near, width)
+        unlinked = np.array([_same_cell_chance(distance, width) for distance in distances or [math.sqrt(2)]])
+
+        def cost(option: HashTables) -> float:
+            strangers = vectors * np.mean(unlinked**option.projections)
+            return option.tables * (_VECTOR_COST + _BUCKET_COST * option.tables + strangers)
+
+        options = (cls(math.ceil(math.log(1 - recall, 1 - linked**n)), n, width) for n in range(4, 65))
+        return min(options, key=cost)
 
     def buckets(self, units: np.ndarray) -> np.ndarray:
         """Each unit vector's bucket in each table."""
@@ -75,7 +84,8 @@ def near_duplicate_vectors(
 
     ``crowd_sample`` vectors are looked at to find the centres of very large crowds. Vectors within
     half the threshold's angle of one centre are all linked, by the triangle inequality, and so need
-    not be compared with each other. The sample only saves work: every vector is indexed.
+    not be compared with each other. The sample also tells how finely to hash, since many encoders put
+    all their vectors into a narrow cone. It only saves work: every vector is indexed.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Repeated rows link with each other. Rows without an id are kept only if their component has none.
@@ -85,9 +95,9 @@ def near_duplicate_vectors(
     distinct = copies.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     nodes = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    sample = hash_sample(nodes.select("embedding"), "embedding", crowd_sample).toArrow()
-    centres = _crowd_centres(sample["embedding"].combine_chunks(), threshold)
-    index = partial(_index, HashTables.sized(nodes.count(), threshold, recall), centres, threshold)
+    sample = hash_sample(nodes.select("embedding"), "embedding", crowd_sample).toArrow()["embedding"].combine_chunks()
+    tables = HashTables.sized(nodes.count(), threshold, recall, unlinked_distances(sample, threshold))
+    index = partial(_index, tables, _crowd_centres(sample, threshold), threshold)
     schema = f"node long, copies long, embedding {dict(nodes.dtypes)['embedding']}, buckets array<int>, family long"
     indexed = stored(nodes.select("node", "copies", "embedding").mapInArrow(index, schema))
 
@@ -113,6 +123,16 @@ def near_duplicate_vectors(
     )
 
 
+def unlinked_distances(sample: pa.Array, threshold: float, quantiles: int = 256) -> list[float]:
+    """Evenly spaced quantiles of the distance between sampled unit vectors whose cosine is below ``threshold``."""
+    pairs = [(units @ units.T)[np.triu_indices(len(units), 1)] for _, units in _units_by_length(sample)]
+    cosines = np.concatenate([[], *pairs])
+    cosines = cosines[cosines < threshold]
+    if not cosines.size:
+        return []
+    return np.sqrt(2 - 2 * np.quantile(cosines, (np.arange(quantiles) + 0.5) / quantiles)).tolist()
+
+
 def _same_cell_chance(distance: float, width: float) -> float:
     ratio = width / distance
     return math.erf(ratio / math.sqrt(2)) - math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-(ratio**2) / 2))
