@@ -162,3 +162,11 @@ def test_languages_of_new_texts(spark):
     nothing = table(spark, [], schema)
     assert model.predict(nothing).collect() == []
     assert LanguageModel.fit(nothing).predict(table(spark, known[:1], schema)).first().lang_pred == "und"
+
+
+def test_many_languages_share_one_budget_and_none_is_left_out(spark):
+    random = Random(6)
+    known = [(n, prose(random, 300), f"lang{n % 30}") for n in range(90)]
+    model = LanguageModel.fit(table(spark, known, "doc_id long, text string, lang string"), total_bytes=30_000)
+    assert len(model.automata) == 30
+    assert all(800 < automaton.length < 1020 for automaton in model.automata.values())

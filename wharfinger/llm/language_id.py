@@ -27,6 +27,7 @@ STRETCH = 256
 
 _LETTER = r"\p{L}"
 _PASSAGE = r"[^\n]{1,120}[^\s]{0,40}"
+_PASSAGE_BYTES = 4 * (120 + 40)
 _PARSE_BYTES = 4 << 20
 
 
@@ -92,17 +93,21 @@ class LanguageModel:
     automata: dict[str, Automaton]
 
     @classmethod
-    def fit(cls, documents: DataFrame, sample_documents: int = 1000, sample_bytes: int = 1 << 16) -> LanguageModel:
+    def fit(
+        cls, documents: DataFrame, sample_documents: int = 1000, sample_bytes: int = 1 << 16, total_bytes: int = 4 << 20
+    ) -> LanguageModel:
         """Learn the languages that ``lang`` names, from the rows that have one and a letter in their ``text``.
 
         Each language is learnt from about ``sample_documents`` of its distinct texts, chosen by hash, and
         from those at most ``sample_bytes`` of distinct passages. So boilerplate counts once, and
-        neither the model nor the work of fitting it grows with the corpus.
+        neither the model nor the work of fitting it grows with the corpus. Every task gets the model, so
+        very many languages share ``total_bytes`` equally; none gets less than room for one passage.
         """
         usable = documents.select("lang", F.make_valid_utf8("text").alias("text"))
         usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-        sizes = usable.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
-        counted = usable.join(lookup_table(sizes), "lang")
+        sizes = lookup_table(usable.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")))
+        sample_bytes = min(sample_bytes, max(total_bytes // max(sizes.count(), 1), _PASSAGE_BYTES))
+        counted = usable.join(sizes, "lang")
         chosen = counted.where(F.pmod(F.xxhash64("text"), F.col("texts")) < sample_documents)
         passages = chosen.select("lang", F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("passage"))
         so_far = Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage")
