@@ -14,7 +14,8 @@ from wharfinger.run import new_id
 ANY_FILE_AGE = "36500d"
 
 
-def _resolve(spark: SparkSession, text: str):
+def resolve(spark: SparkSession, text: str):
+    """Hadoop's file system and path objects for a path."""
     context = spark.sparkContext
     path = context._jvm.org.apache.hadoop.fs.Path(text)
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path
@@ -22,19 +23,19 @@ def _resolve(spark: SparkSession, text: str):
 
 def qualified_path(spark: SparkSession, text: str) -> str:
     """The absolute path with its scheme, the way Spark's file sources report it."""
-    file_system, path = _resolve(spark, text)
+    file_system, path = resolve(spark, text)
     return file_system.makeQualified(path).toString()
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The qualified paths of the files and folders that match a glob pattern."""
-    file_system, path = _resolve(spark, pattern)
+    file_system, path = resolve(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
 def files_below(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
     """Every file's path below ``folder``, size and modification time in milliseconds, even if empty or hidden."""
-    file_system, top = _resolve(spark, folder)
+    file_system, top = resolve(spark, folder)
     waiting = [("", top)]
     while waiting:
         prefix, path = waiting.pop()
@@ -49,8 +50,8 @@ def files_below(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, in
 def write_note(spark: SparkSession, text: str, value: object) -> None:
     """Put a small JSON file in place, whole or not at all. Two writers of one path must write the same."""
     folder, _, name = text.rpartition("/")
-    file_system, path = _resolve(spark, text)
-    draft = _resolve(spark, f"{folder}/.{name}.{new_id()}")[1]
+    file_system, path = resolve(spark, text)
+    draft = resolve(spark, f"{folder}/.{name}.{new_id()}")[1]
     stream = file_system.create(draft)
     try:
         stream.write(json.dumps(value).encode())
@@ -62,7 +63,7 @@ def write_note(spark: SparkSession, text: str, value: object) -> None:
 
 def read_note(spark: SparkSession, text: str):
     """What ``write_note`` put at a path, or None."""
-    file_system, path = _resolve(spark, text)
+    file_system, path = resolve(spark, text)
     if not file_system.exists(path):
         return None
     stream = file_system.open(path)
@@ -74,7 +75,7 @@ def read_note(spark: SparkSession, text: str):
 
 def stored_bytes(spark: SparkSession, text: str) -> int:
     """The size of a file, or of all files below a folder."""
-    file_system, path = _resolve(spark, text)
+    file_system, path = resolve(spark, text)
     return file_system.getContentSummary(path).getLength()
 
 
@@ -85,6 +86,6 @@ def literal_pattern(path: str) -> str:
 
 def make_folder(spark: SparkSession, text: str) -> None:
     """Create a folder and any missing parents."""
-    file_system, path = _resolve(spark, text)
+    file_system, path = resolve(spark, text)
     if not file_system.mkdirs(path):
         raise OSError(f"cannot create {text}")
