@@ -14,7 +14,7 @@ from wharfinger.llm.inverted_index import PositionalIndex
 from wharfinger.llm.minhash_dedup import near_duplicates
 from wharfinger.llm.mixing import mix
 from wharfinger.llm.queries import GOOD_QUALITY, MIX_SETTINGS, quality_model, read_table
-from wharfinger.llm.scratch import stored
+from wharfinger.llm.scratch import stored_result
 from wharfinger.llm.secret_scan import redact_secrets
 
 
@@ -28,14 +28,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts without words are no copies of each other, so they stay.
     """
-    verdicts = stored(near_duplicates(docs, shingle_words=5, similarity=0.8))
+    verdicts = stored_result(lambda: near_duplicates(docs, shingle_words=5, similarity=0.8))
     return once_each(without(docs, verdicts.where("NOT kept")), text_digest(), verdicts.where("kept").select(ROW_KEY))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more comes from benchmark items. Texts without words stay."""
-    verdicts = contamination(PositionalIndex.build(docs), read_table(spark, sf_dir, "benchmark"))
-    return without(docs, verdicts.where("contaminated"))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    leaks = stored_result(lambda: contamination(PositionalIndex.build(docs), benchmark).where("contaminated"))
+    return without(docs, leaks)
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +59,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each one's result as Parquet in the checkpoint folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's documents, storing each one's result as Parquet in the checkpoint folder.
+
+    A stage's result is removed once the next is written, so at most two copies of the corpus are held at a time.
+    """
+    return _after(len(STAGES), spark, sf_dir)
+
+
+def _after(stages: int, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents as the first so many stages leave them."""
+    if stages == 0:
+        return read_table(spark, sf_dir, "documents")
+    _, stage = STAGES[stages - 1]
+    return stored_result(lambda: stage(spark, _after(stages - 1, spark, sf_dir), sf_dir))

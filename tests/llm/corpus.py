@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support.made_up import frame
+from wharfinger.paths import matching_paths
+from wharfinger.session import scratch_path
 
 # Names that the operators use for columns of their own.
 CLASHING = (
@@ -36,6 +38,11 @@ def table(spark: SparkSession, rows: Sequence[tuple], schema: str = "doc_id long
     return frame(spark, rows, schema).coalesce(3).withColumns({name: F.lit("extra") for name in CLASHING})
 
 
+def scratch_tables(spark: SparkSession) -> set[str]:
+    """The intermediate tables that lie in the checkpoint folder."""
+    return set(matching_paths(spark, scratch_path(spark, "any").rpartition("/")[0] + "/table-*"))
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 

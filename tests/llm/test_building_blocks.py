@@ -7,10 +7,12 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 
-from tests.llm.corpus import first_linked_ids, words_of
+from tests.llm.corpus import first_linked_ids, scratch_tables, words_of
 from wharfinger.llm import scratch
 from wharfinger.llm.arrays import merge_labels, window_hashes, window_minima
 from wharfinger.llm.components import components
@@ -79,3 +81,22 @@ def test_only_a_measured_small_table_is_broadcast(spark, monkeypatch):
         return "broadcast" in scratch.lookup_table(compressible)._jdf.queryExecution().analyzed().toString()
 
     assert is_hinted(100) and not is_hinted(2000)
+
+
+def test_a_step_leaves_its_result_and_its_input_and_nothing_else(spark):
+    given = scratch.stored(spark.range(5))
+    before = scratch_tables(spark)
+
+    def doubled(rows):
+        return scratch.stored(rows).union(scratch.lookup_table(rows))
+
+    result = scratch.stored_result(lambda: doubled(scratch.stored_result(doubled, given)))
+    assert (result.count(), given.count()) == (20, 5)
+    assert before < scratch_tables(spark) and len(scratch_tables(spark) - before) == 1
+
+
+def test_a_failed_step_leaves_no_tables(spark):
+    before = scratch_tables(spark)
+    with pytest.raises(AnalysisException):
+        scratch.stored_result(lambda: scratch.stored(spark.range(1)).select("missing"))
+    assert scratch_tables(spark) == before

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from corpus_pipeline import STAGES, run
-from tests.llm.corpus import table, words_of
+from tests.llm.corpus import scratch_tables, table, words_of
 from wharfinger.llm.queries import read_table
 from wharfinger.llm.scratch import stored
 
@@ -59,6 +59,8 @@ def test_each_stage_takes_empty_tables_and_rows_of_nulls(spark, folder, name, st
     assert kept in {"quality": (0, 2), "mixing": (0,)}.get(name, (2,))
 
 
-def test_the_whole_run_gives_distinct_texts_in_each_epoch(spark, table_root):
+def test_the_whole_run_gives_distinct_texts_in_each_epoch_and_leaves_one_table(spark, table_root):
+    before = scratch_tables(spark)
     mixed = run(spark, str(table_root / "sf0.001"))
     assert 0 < mixed.count() == mixed.select("text", "epoch").distinct().count()
+    assert len(scratch_tables(spark) - before) == 1

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from wharfinger.llm.arrays import bounds_of, ranges, row_sums, run_bounds, window_hashes
 from wharfinger.llm.components import LinkTest, linked_components, with_first_id
 from wharfinger.llm.documents import join_by_key, text_digest
-from wharfinger.llm.scratch import lookup_table, stored
+from wharfinger.llm.scratch import lookup_table, stored, stored_result
 from wharfinger.llm.words import Words, matrix_rows, text_function
 
 BLOCK_TEXTS = 2048
@@ -107,13 +107,15 @@ def near_duplicates(
     copies = rows.where("n_shingles > 0").groupBy("text_digest", "bytes", "signature")
     nodes = stored(copies.agg(F.min("doc_id").alias("first_id")).withColumn("node", F.monotonically_increasing_id()))
 
-    candidates = stored(nodes.join(hamming_components(nodes, shape), "node"))
+    candidates = stored_result(lambda: nodes.join(hamming_components(nodes, shape), "node"))
     confirm = partial(_similar_sets, shingle_words, Fraction(similarity).limit_denominator(), shape)
-    found = _confirmed_components(documents, candidates, confirm)
 
-    classes = with_first_id(nodes.select("node", "text_digest", "first_id"), found)
+    def classes() -> DataFrame:
+        found = _confirmed_components(documents, candidates, confirm)
+        return with_first_id(nodes, found).select("text_digest", "component_id")
+
     component_id = F.coalesce("component_id", "doc_id")
-    return rows.join(stored(classes.select("text_digest", "component_id")), "text_digest", "left").select(
+    return rows.join(stored_result(classes), "text_digest", "left").select(
         "doc_id",
         "n_shingles",
         component_id.alias("component_id"),

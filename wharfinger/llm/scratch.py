@@ -2,20 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharfinger.paths import stored_bytes
+from wharfinger.paths import resolve, stored_bytes
 from wharfinger.session import scratch_path
 
 BROADCAST_BYTES = 8 << 20
 
+# The folders that ``_write`` has made for the innermost ``working_tables`` block of this thread.
+_working: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("working_tables")
+
 
 def stored(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into compressed Parquet, and read it from there."""
     return _write(frame, {"compression": "zstd"})[0]
 
 
+@contextmanager
+def working_tables() -> Iterator[None]:
+    """Remove the tables that are stored within the block when it ends, even by an error. No others are touched."""
+    made = []
+    outer = _working.set(made)
+    try:
+        yield
+    finally:
+        _working.reset(outer)
+        for spark, folder in made:
+            file_system, path = resolve(spark, folder)
+            file_system.delete(path, True)
+
+
+def stored_result(step: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """Store what ``step`` returns, and remove the tables that it stored on the way there."""
+    with working_tables():
+        result = stored(step(*arguments))
+        kept = _working.get().pop()
+    _working.get([]).append(kept)
+    return result
+
+
 def growing_table(frame: DataFrame) -> DataFrame:
     """Store a side of a join that grows with the corpus, so that Spark does not broadcast it for compressing well."""
     return stored(frame).hint("merge")
@@ -54,5 +84,6 @@ def _measured(frame: DataFrame) -> tuple[DataFrame, bool]:
 
 def _write(frame: DataFrame, options: dict[str, str]) -> tuple[DataFrame, str]:
     path = scratch_path(frame.sparkSession, "table")
+    _working.get([]).append((frame.sparkSession, path))
     frame.write.options(**options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path), path

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from wharfinger.llm.arrays import bounds_of, ranges, run_bounds, window_hashes, window_minima
 from wharfinger.llm.documents import ROW_KEY, text_digest
-from wharfinger.llm.scratch import growing_table, lookup_table, narrowed, sparse_left_join, stored
+from wharfinger.llm.scratch import growing_table, lookup_table, narrowed, sparse_left_join, stored, stored_result
 from wharfinger.llm.words import Words, list_array, pieces, text_function
 
 _SPAN = ["start", "length", "source_id", "source_start"]
@@ -42,7 +42,7 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     Rows without an id are neither before nor after any other, so they lose nothing and remove nothing.
     """
     in_order = F.sort_array(F.collect_list(F.struct(_SPAN))).alias("spans")
-    spans = growing_table(repeated_spans(documents, window).groupBy(ROW_KEY).agg(in_order))
+    spans = stored_result(lambda: repeated_spans(documents, window).groupBy(ROW_KEY).agg(in_order)).hint("merge")
     rows = sparse_left_join(documents.select("doc_id", text_digest(), "text"), spans, ROW_KEY)
     cut = text_function(_cut_out, "n_words long, n_removed long, rest binary")
     return rows.withColumn("cut", cut("text", "spans")).selectExpr(

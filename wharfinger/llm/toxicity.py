@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wharfinger.llm.documents import labelled_texts, spare_name
-from wharfinger.llm.scratch import lookup_table, stored
+from wharfinger.llm.scratch import lookup_table, stored, working_tables
 from wharfinger.llm.toxicity_features import Lexicon, distinct_terms, text_features
 from wharfinger.llm.words import matrix_rows, text_function
 
@@ -37,6 +37,7 @@ class ToxicityModel:
     prior: float
 
     @classmethod
+    @working_tables()
     def fit(
         cls,
         documents: DataFrame,
