@@ -72,7 +72,7 @@ def test_secret_findings(spark, folder):
     rows, documents = queries.secret_findings(spark, str(folder)).collect(), by_id(folder, "documents")
     assert len(rows) == len(documents) and any(row.spans for row in rows)
     for row in rows:
-        spans = [":".join(map(str, span)) for span in plainly_visible(documents[row.doc_id]["text"] or "")]
+        spans = [":".join(map(str, span)) for span in plainly_visible(documents[row.doc_id]["text"] or "", group=0)]
         kinds = Counter(span.partition(":")[0] for span in spans)
         assert (row.n_assign, row.n_access, row.n_hex) == (kinds["assign"], kinds["access"], kinds["hex"])
         assert row.base_sha256 == sha256(",".join(spans).encode()).hexdigest()

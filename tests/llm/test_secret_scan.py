@@ -45,9 +45,9 @@ ENCODINGS = {
 }
 
 
-def plainly_visible(text):
+def plainly_visible(text, group=2):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *match.span(2)) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 6]
+    found = [("assign", *match.span(group)) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 6]
     found += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     found += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return sorted(found, key=lambda span: span[1])
@@ -75,6 +75,12 @@ def test_spans_map_back_to_the_very_characters():
     assert secret_spans("é " + b64encode(b"token=abcdef and so on").decode()) == [("assign", 10, 18, 1)]
 
 
+def test_whole_matches_begin_at_the_name_of_an_assignment(spark):
+    rows = [(1, f'é Token = "{"ab12" * 6}" secret=short'), (2, "token%3Dabcdef")]
+    found = find_secrets(table(spark, rows), whole_matches=True).selectExpr("doc_id", "inline(secrets)")
+    assert_same_rows(found, [(1, "assign", 2, 35, 0), (1, "hex", 11, 35, 0), (2, "assign", 0, 14, 1)])
+
+
 def test_a_bomb_is_reported_and_not_unfolded():
     bomb = b64encode(gzip.compress(gzip.compress(b" " * (100 << 20), 1))).decode().rstrip("=")
     expected = [("opaque", 0, len(bomb), 1), ("assign", len(bomb) + 7, len(bomb) + 13, 0)]

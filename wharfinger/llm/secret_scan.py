@@ -38,7 +38,7 @@ _LAYER_BYTES = 64
 Span = tuple[str, int, int, int]
 
 
-def find_secrets(documents: DataFrame, expansion: int = 64) -> DataFrame:
+def find_secrets(documents: DataFrame, expansion: int = 64, whole_matches: bool = False) -> DataFrame:
     """Add ``secrets``: the spans (kind, start, end, depth) in the whole text, by start and then by ``KINDS``.
 
     Positions are code points of the text as it stands, the end exclusive. ``depth`` is the number of
@@ -46,9 +46,10 @@ def find_secrets(documents: DataFrame, expansion: int = 64) -> DataFrame:
     until nothing new appears. Should an encoded stretch unfold to more than ``expansion`` times its
     size plus 16 MB, as a decompression bomb does, all of it is reported as kind ``opaque``.
 
+    The span of an assignment is its value, or with ``whole_matches`` all from its name to the value's end.
     A null or empty text has no spans. Bytes that are not UTF-8 count as replacement characters.
     """
-    scan = text_function(partial(_scan_texts, expansion), from_arrow_type(_SPANS))
+    scan = text_function(partial(_scan_texts, expansion, whole_matches), from_arrow_type(_SPANS))
     return documents.withColumn("secrets", scan(F.make_valid_utf8("text")))
 
 
@@ -62,12 +63,12 @@ def redact_secrets(documents: DataFrame, marker: str = "[REDACTED]", expansion:
     return documents.withColumns({name: value for name, value in changes.items() if name in documents.columns})
 
 
-def secret_spans(text: str, expansion: int = 64) -> list[Span]:
+def secret_spans(text: str, expansion: int = 64, whole_matches: bool = False) -> list[Span]:
     """The spans that ``find_secrets`` reports for one text."""
     data = text.encode()
-    depths = {span: 0 for span in _matches(data)}
+    depths = {span: 0 for span in _matches(data, whole_matches)}
     for layer in inner_layers(data, _allowance(data, expansion)):
-        for kind, start, end, depth in _unwrap(layer, _allowance(layer.data, expansion)):
+        for kind, start, end, depth in _unwrap(layer, _allowance(layer.data, expansion), whole_matches):
             depths[kind, start, end] = min(depth, depths.get((kind, start, end), depth))
     if not depths:
         return []
@@ -80,14 +81,14 @@ def _allowance(data: bytes, expansion: int) -> int:
     return expansion * len(data) + (16 << 20)
 
 
-def _matches(data: bytes) -> Iterator[tuple[str, int, int]]:
+def _matches(data: bytes, whole_matches: bool) -> Iterator[tuple[str, int, int]]:
     for kind, (pattern, least) in _SCANNERS.items():
         for match in pattern.finditer(data):
             if len(match[pattern.groups]) >= least:
-                yield kind, *match.span(pattern.groups)
+                yield kind, *match.span(0 if whole_matches else pattern.groups)
 
 
-def _unwrap(outermost: Layer, allowance: int) -> Iterator[Span]:
+def _unwrap(outermost: Layer, allowance: int, whole_matches: bool) -> Iterator[Span]:
     """Scan a layer and all below it. Content that comes up again for the same place is a cycle, and ends there."""
 
     def in_text(path: tuple | None, start: int, end: int) -> tuple[int, int]:
@@ -99,7 +100,7 @@ def _unwrap(outermost: Layer, allowance: int) -> Iterator[Span]:
     worklist, seen = deque([(outermost.data, (outermost.locate, None), 1)]), set()
     while worklist:
         data, path, depth = worklist.popleft()
-        for kind, start, end in _matches(data):
+        for kind, start, end in _matches(data, whole_matches):
             yield kind, *in_text(path, start, end), depth
         for inner, locate in inner_layers(data, allowance):
             if inner and (state := (xxh3_128_digest(inner), in_text((locate, path), 0, len(inner)))) not in seen:
@@ -116,8 +117,8 @@ def _suspects(texts: pa.Array) -> Iterator[tuple[int, str]]:
         yield row, texts[row].as_py()
 
 
-def _scan_texts(expansion: int, texts: pa.Array) -> pa.Array:
-    found = {row: secret_spans(text, expansion) for row, text in _suspects(texts)}
+def _scan_texts(expansion: int, whole_matches: bool, texts: pa.Array) -> pa.Array:
+    found = {row: secret_spans(text, expansion, whole_matches) for row, text in _suspects(texts)}
     return pa.array([found.get(row, []) for row in range(len(texts))], _SPANS)
 
 
