@@ -20,7 +20,7 @@ from wharfinger.feeds import FEED_A, FEED_B, FEED_E, KPI_FEED, TRANSACTION_FEED
 from wharfinger.plans import ads
 from wharfinger.plans.file_audits import sheet_cells
 from wharfinger.session import checkpoint
-from wharfinger.sources import archives, graphql, opening, records
+from wharfinger.sources import archives, folders, graphql, opening, records
 from wharfinger.sources.delimited import Dialect
 from wharfinger.sources.landing import route
 from wharfinger.sources.report_api import LiveResponses, report_requests
@@ -230,6 +230,22 @@ def test_no_file_is_passed_over_for_its_size_or_name(spark, tmp_path):
     )
 
 
+def test_tasks_list_and_read_mounted_folders_as_hadoop_would(spark, tmp_path, monkeypatch):
+    (tmp_path / "day 1").mkdir()
+    for name in ("readership.csv", "day 1/readership [é].csv", "readership.csv._COPYING_", ".gone.csv.crc"):
+        (tmp_path / name).write_text(f"Title\n{name}")
+    (tmp_path / "readership link.csv").symlink_to(tmp_path / "nowhere")
+    by_hadoop = LandingFolders(spark, {"a": str(tmp_path)}, batch_files=2, mounted_schemes=())
+    listing, chunks = by_hadoop.listing(), by_hadoop.chunks([FEED_A])
+
+    for per_file in ("files_below", "literal_pattern"):
+        monkeypatch.setattr(folders, per_file, lambda *_: pytest.fail("a file was handled outside the tasks"))
+    by_tasks = LandingFolders(spark, {"a": str(tmp_path)})
+    assert listing.count() == chunks.count() == 2
+    assert_same_rows(by_tasks.listing(), listing)
+    assert_same_rows(by_tasks.chunks([FEED_A]), chunks)
+
+
 def test_live_requests_are_made_once_each_and_fail_alone(spark, tmp_path):
     body = made_up.report(made_up.campaign("c", [made_up.ad("a", 1)]))
 
