@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import re
 from contextlib import redirect_stdout
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wharfinger.feeds import KPI_FEED, RECEIVABLES_FEEDS, TRANSACTION_FEED
+from wharfinger.jobs.compaction import compact_raw
 from wharfinger.learning.recommendations import MOST_READ, suggest_most_read
 from wharfinger.operators import graph
 from wharfinger.operators.history import apply_changes, changed_entities
@@ -22,6 +24,7 @@ from wharfinger.plans.receivables import TRANSACTIONS, current_rows, full_histor
 from wharfinger.queries import readership, receivables
 from wharfinger.queries.ads import saved_api
 from wharfinger.session import checkpoint, tune
+from wharfinger.sinks.tables import PartitionedTable, ReplacedTable
 from wharfinger.sources.records import feed_rows, spread
 from wharfinger.sources.report_api import report_requests
 from wharfinger.sources.tables import TableFolder
@@ -132,3 +135,28 @@ def test_a_hub_is_split_in_graph_joins(skewed, monkeypatch, follow):
     monkeypatch.setattr(graph, "checkpoint", lambda rows: steps.append(rows) or checkpoint(rows))
     follow(skewed.selectExpr("md5(string(id))", "md5(string(if(id % 2 = 0, 0, key)))"))
     assert any("skew=true" in plan_of(step) for step in steps)
+
+
+@pytest.fixture
+def stocked(tables, warehouse):
+    """A warehouse that starts with raw invoice items."""
+    return replace(warehouse, inherited={TRANSACTION_FEED.raw_table: tables.path(TRANSACTION_FEED.raw_table)})
+
+
+@pytest.fixture
+def written(monkeypatch) -> dict[str, DataFrame]:
+    """The rows last written to each rebuilt or partitioned table, by its name."""
+    frames, write = {}, ReplacedTable._write
+
+    def note(table, rows, *details):
+        frames[table.path.rpartition("/")[2]] = rows
+        return write(table, rows, *details)
+
+    for kind in (ReplacedTable, PartitionedTable):
+        monkeypatch.setattr(kind, "_write", note)
+    return frames
+
+
+def test_compaction_shuffles_no_row(stocked, written):
+    assert compact_raw(stocked, [TRANSACTION_FEED])[TRANSACTION_FEED.raw_table].after == 1
+    assert "Exchange" not in plan_of(written[TRANSACTION_FEED.raw_table])

@@ -27,7 +27,7 @@ class FileCounts(NamedTuple):
 
 
 def compact_raw(warehouse: Warehouse, feeds: Sequence[Feed]) -> dict[str, FileCounts]:
-    """Rewrite the raw tables of ``feeds`` into files of an even size, and count each table's files.
+    """Rewrite the raw tables of ``feeds`` into as few files as their sizes call for, and count each table's files.
 
     A rewritten table takes over only once it has been checked against the old one. Loads may go on
     meanwhile, and so may another compaction.
