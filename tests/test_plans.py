@@ -20,6 +20,7 @@ from wharfinger.operators import graph
 from wharfinger.operators.history import apply_changes, changed_entities
 from wharfinger.operators.joins import as_of_join, lookup
 from wharfinger.plans import ads
+from wharfinger.plans.load_audits import unloaded_corrections
 from wharfinger.plans.receivables import TRANSACTIONS, current_rows, full_history, snapshot
 from wharfinger.queries import readership, receivables
 from wharfinger.queries.ads import saved_api
@@ -160,3 +161,18 @@ def written(monkeypatch) -> dict[str, DataFrame]:
 def test_compaction_shuffles_no_row(stocked, written):
     assert compact_raw(stocked, [TRANSACTION_FEED])[TRANSACTION_FEED.raw_table].after == 1
     assert "Exchange" not in plan_of(written[TRANSACTION_FEED.raw_table])
+
+
+def wide_steps(rows: DataFrame) -> list[str]:
+    """The shuffles and sorts of whole invoice rows, from the scans upwards."""
+    steps = re.findall(r"\) (Exchange|Sort)\b.*\nInput \[(\d+)]", plan_of(rows, "formatted"))
+    return [step for step, columns in steps if int(columns) >= len(TRANSACTION_FEED.columns)]
+
+
+def test_corrected_files_are_compared_by_digests_even_if_their_names_are_too_many_to_broadcast(skewed, tables):
+    raw = replace(tables, spark=skewed.sparkSession).raw(TRANSACTION_FEED)
+    name, count = raw.groupBy("source_file").count().orderBy("source_file").first()
+    files = raw.selectExpr("source_file AS file_name").where(F.md5("file_name") == F.md5(F.lit(name)))
+    report = unloaded_corrections(checkpoint(files), raw.limit(0), raw, TRANSACTION_FEED)
+    assert wide_steps(report) == []
+    assert report.collect() == [(name, 0, count, 0)]

@@ -10,7 +10,7 @@ from wharfinger.feeds import ALL_FEEDS, RECEIVABLES_FEEDS, Feed
 from wharfinger.jobs.file_load import read_raw
 from wharfinger.plans import file_audits, load_audits
 from wharfinger.plans.pending import replaced_files
-from wharfinger.session import checkpoint
+from wharfinger.session import cached, checkpoint
 from wharfinger.sinks.ledger import file_ledger
 from wharfinger.sinks.warehouse import Warehouse
 from wharfinger.sources.landing import Landing
@@ -48,7 +48,10 @@ def check_keys(warehouse: Warehouse, landing: Landing, feeds: Sequence[Feed] = R
 def report_corrections(warehouse: Warehouse, landing: Landing, feed: Feed) -> DataFrame:
     """Write a feed's files that changed after they were loaded, which no run picks up, to ``<table>_corrections``."""
     replaced = replaced_files(landing.listing(), file_ledger(warehouse).entries())
-    chunks = checkpoint(spread(landing.chunks([feed], replaced)))
+    with cached(replaced.select("file_id")) as chosen:
+        # Once their number is known, the contents of all other files are not shuffled for a short list.
+        chosen.count()
+        chunks = checkpoint(spread(landing.chunks([feed], chosen)))
     readable = file_outcomes(chunks).where("reason IS NULL")
     rows = feed_rows(chunks, feed, repeats=repeated_keys(chunks, [feed]) if feed.record_key else None)
     corrections = load_audits.unloaded_corrections(readable, rows, read_raw(warehouse, feed), feed)

@@ -14,7 +14,7 @@ from wharfinger.functions.sql import column_array, literal, text_array
 from wharfinger.functions.text import amount
 from wharfinger.functions.times import day_first_date, load_day, loose_form, loose_time
 from wharfinger.operators.dedup import repeats_of
-from wharfinger.operators.joins import lookup
+from wharfinger.operators.joins import lookup, sift
 from wharfinger.operators.projection import select_once
 from wharfinger.plans.readership import ReadershipModel
 from wharfinger.schemas import LOAD_STAMP
@@ -95,12 +95,13 @@ def delivery_volumes(rows: DataFrame, sender: str, time: str, key: str, days: in
 def unloaded_corrections(files: DataFrame, landed: DataFrame, raw: DataFrame, feed: Feed) -> DataFrame:
     """Those of some loaded ``files`` that now hold other records than were stored, and how many distinct ones.
 
-    ``landed`` are the rows that a load of them would give today.
+    ``landed`` are the rows that a load of them would give today. Of stored rows, only digests are shuffled.
     """
     digest = f"md5(to_json({column_array(feed.columns)})) AS digest"
-    stored = lookup(raw, files.selectExpr("file_name AS source_file"), ["source_file"], "left_semi")
+    names = files.selectExpr("file_name AS source_file").distinct()
+    stored = sift(raw, names, names.columns).selectExpr("source_file", digest, "true AS is_stored")
     return (
-        stored.selectExpr("source_file", digest, "true AS is_stored")
+        lookup(stored, names, names.columns, "inner")
         .union(landed.selectExpr("source_file", digest, "false"))
         .groupBy("source_file", "digest")
         .agg(F.expr("any(is_stored) AS is_stored"), F.expr("any(NOT is_stored) AS is_landed"))
