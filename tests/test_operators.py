@@ -169,3 +169,13 @@ def test_ranges_expand_completely_across_blocks(spark):
     assert_same_rows(
         expanded, [(name, position) for name, first, last in ranges for position in range(first, last + 1)]
     )
+
+
+@pytest.mark.parametrize("sieve_words", [1, 1 << 19])
+def test_wide_rows_give_the_same_state_however_many_slip_through_the_sieve(spark, chance, monkeypatch, sieve_words):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", sieve_words)
+    choices = [None, *"abcdefgh"], [None, day(1), day(2)], [None, "1", "2"], [None, "f", "g"], [None, 1, 2]
+    places = [tuple(map(chance.choice, choices)) for _ in range(200)]
+    schema = "key string, time timestamp_ntz, last_updated_datetime string, source_file string, row_idx long"
+    rows = frame(spark, [(*place, repr(place)) for place in places * 2], f"{schema}, value string")
+    assert_same_rows(dedup.wide_current_state(rows, "key", "time"), dedup.current_state(rows, "key", "time"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wharfinger.feeds import KPI_FEED, RECEIVABLES_FEEDS, TRANSACTION_FEED
 from wharfinger.jobs.compaction import compact_raw
+from wharfinger.jobs.receivables import rebuild_all, take_snapshot
 from wharfinger.learning.recommendations import MOST_READ, suggest_most_read
 from wharfinger.operators import graph
 from wharfinger.operators.history import apply_changes, changed_entities
@@ -176,3 +177,9 @@ def test_corrected_files_are_compared_by_digests_even_if_their_names_are_too_man
     report = unloaded_corrections(checkpoint(files), raw.limit(0), raw, TRANSACTION_FEED)
     assert wide_steps(report) == []
     assert report.collect() == [(name, 0, count, 0)]
+
+
+@pytest.mark.parametrize("job", [partial(take_snapshot, extract=TRANSACTIONS), rebuild_all])
+def test_the_current_state_sorts_whole_rows_only_after_their_one_shuffle(stocked, written, job):
+    job(stocked)
+    assert wide_steps(written[TRANSACTIONS.current_table]) == ["Exchange", "Sort"]
