@@ -209,6 +209,24 @@ def test_archives_unpacked_in_small_runs_give_what_they_give_whole(spark, monkey
         assert_same_rows(found, expected)
 
 
+def test_batches_for_python_do_not_grow_with_the_files_in_them(spark, monkeypatch):
+    unpack = archives.unpack_batches
+
+    def small(batch):
+        if batch.nbytes > 5000:
+            raise ValueError("the batch holds whole files")
+        return batch
+
+    monkeypatch.setattr(archives, "unpack_batches", lambda batches, **rest: unpack(map(small, batches), **rest))
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    texts = [None, "", *("".join(map(str, range(size)))[:size] for size in (1, 1023, 1024, 1025, 2048, 20_000))]
+    files = {f"readership {number}.csv": text for number, text in enumerate(texts)}
+    landing = made_up.landing(session, *(landed("a", *file) for file in files.items()))
+    runs = opening.text_runs(route(landing.files(), [FEED_A]), [FEED_A])
+    assert_same_rows(runs.select("file_name", "text"), [(name, text or None) for name, text in files.items()])
+
+
 def test_no_file_is_passed_over_for_its_size_or_name(spark, tmp_path):
     files = [
         ("a/readership + large.csv", b"UUID\n" + b"1\n" * 20, 20, None),
