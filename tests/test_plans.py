@@ -30,6 +30,7 @@ from wharfinger.sinks.tables import PartitionedTable, ReplacedTable
 from wharfinger.sources.records import feed_rows, spread
 from wharfinger.sources.report_api import report_requests
 from wharfinger.sources.tables import TableFolder
+from wharfinger.streaming.receivables import LiveExtract
 
 
 @pytest.fixture
@@ -183,3 +184,9 @@ def test_corrected_files_are_compared_by_digests_even_if_their_names_are_too_man
 def test_the_current_state_sorts_whole_rows_only_after_their_one_shuffle(stocked, written, job):
     job(stocked)
     assert wide_steps(written[TRANSACTIONS.current_table]) == ["Exchange", "Sort"]
+
+
+def test_live_tables_shuffle_and_sort_whole_rows_once_a_batch(tables, warehouse, written):
+    LiveExtract(warehouse, TRANSACTIONS).apply(tables.raw(TRANSACTION_FEED), "first")
+    for table in ("live_transactions_history", "live_transactions_state"):
+        assert wide_steps(written[table]) == ["Exchange", "Sort"]
