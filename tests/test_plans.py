@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.support.made_up import raw_rows
 from wharfinger.feeds import KPI_FEED, RECEIVABLES_FEEDS, TRANSACTION_FEED
 from wharfinger.jobs.compaction import compact_raw
 from wharfinger.jobs.receivables import rebuild_all, take_snapshot
@@ -22,7 +23,7 @@ from wharfinger.operators.history import apply_changes, changed_entities
 from wharfinger.operators.joins import as_of_join, lookup
 from wharfinger.plans import ads
 from wharfinger.plans.load_audits import unloaded_corrections
-from wharfinger.plans.receivables import TRANSACTIONS, current_rows, full_history, snapshot
+from wharfinger.plans.receivables import TRANSACTIONS, current_rows, full_history, snapshot, wide_history
 from wharfinger.queries import readership, receivables
 from wharfinger.queries.ads import saved_api
 from wharfinger.session import checkpoint, tune
@@ -186,6 +187,21 @@ def test_the_current_state_sorts_whole_rows_only_after_their_one_shuffle(stocked
     assert wide_steps(written[TRANSACTIONS.current_table]) == ["Exchange", "Sort"]
 
 
+def test_a_rebuilt_history_shuffles_and_sorts_whole_rows_once_and_after_a_sieve(stocked, written):
+    rebuild_all(stocked)
+    history = written[TRANSACTIONS.history_table]
+    assert wide_steps(history) == ["Exchange", "Sort"]
+    assert re.search("BroadcastHashJoin .* LeftSemi", plan_of(history).partition("Exchange hash")[2])
+
+
+def test_a_wide_history_gets_more_tasks_than_the_session_has_partitions_if_it_needs_them(spark, monkeypatch):
+    monkeypatch.setattr("wharfinger.plans.receivables._RAW_ROWS_PER_TASK", 2)
+    alike = {"extraction_date": "1/10/2025 6:00:00", TRANSACTIONS.scope_column: "1-PB"}
+    raw = raw_rows(spark, TRANSACTION_FEED, *({TRANSACTIONS.key: str(number), **alike} for number in range(22)))
+    history = wide_history(raw, TRANSACTIONS)
+    assert history.rdd.getNumPartitions() == 11 and history.count() == 22
+
+
 def test_live_tables_shuffle_and_sort_whole_rows_once_a_batch(tables, warehouse, written):
     LiveExtract(warehouse, TRANSACTIONS).apply(tables.raw(TRANSACTION_FEED), "first")
     for table in ("live_transactions_history", "live_transactions_state"):

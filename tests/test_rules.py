@@ -13,6 +13,7 @@ from tests.support.made_up import RUN_TIME, ad, campaign, frame, landed, raw_row
 from wharfinger import schemas
 from wharfinger.feeds import ACTION_FEED, ALL_FEEDS, FEED_A, FEED_B, FEED_E, TRANSACTION_FEED
 from wharfinger.feeds.receivables import BALANCE, BUYER, EXTRACTED, INITIAL_AMOUNT, ITEM, UNIT
+from wharfinger.functions.hashing import row_hash
 from wharfinger.plans import ad_reports, ads, changes, collections, readership, receivables
 from wharfinger.plans.pending import pending_files
 from wharfinger.plans.receivables import ACTIONS, TRANSACTIONS
@@ -186,6 +187,27 @@ def test_an_unpaid_item_has_vanished_once_its_unit_sends_a_later_day(spark):
     assert_same_rows(found.select(ITEM, "days_missing"), [("gone", 1), ("credit", 9), ("by any row", 2)])
 
 
+def test_a_version_has_the_values_of_the_row_that_opened_it(spark):
+    rows = [
+        *(item("i", day, comment=text) for day, text in {"1/10": None, "2/10": "", "3/10": "b", "5/10": ""}.items()),
+        item("i", "3/10", comment="a later record"),
+        item("i", "4/10", "1-XX"),
+        item("i", "4/10", comment="hidden by the record out of scope"),
+        item("i", "31/2"),
+        item("i", None),
+        item(None, "1/10"),
+        *[item("copied", "1/10", comment="c", row_idx=99)] * 2,
+        *(item("tied", "1/10", comment=text, row_idx=100) for text in "xyz"),
+    ]
+    history = receivables.wide_history(raw_rows(spark, TRANSACTION_FEED, *rows), TRANSACTIONS)
+    assert_same_rows(
+        history.where(f"{ITEM} != 'tied'").selectExpr(ITEM, "comment", "day(valid_from)", "day(valid_to)"),
+        [("i", None, 1, 3), ("i", "b", 3, 5), ("i", "", 5, None), ("copied", "c", 1, None)],
+    )
+    tied = history.where(f"{ITEM} = 'tied'")
+    assert_same_rows(tied.select(tied.row_hash == row_hash(TRANSACTIONS.tracked)), [(True,)])
+
+
 def test_a_balance_is_overdue_from_the_day_after_and_gone_on_the_day_it_is_paid(spark):
     balances = {"30/9": "10", "4/10": "4", "5/10": "0"}
     rows = [item("i", day, due_date="2/10/2025", **{BALANCE: owed}) for day, owed in balances.items()]

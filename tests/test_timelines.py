@@ -17,7 +17,7 @@ from wharfinger.operators.history import build_history, extend_history, spells
 from wharfinger.operators.timelines import busy_keys, inspect_keys
 from wharfinger.plans.changes import field_changes
 from wharfinger.plans.collections import balance_movements
-from wharfinger.plans.receivables import TRANSACTIONS, full_history
+from wharfinger.plans.receivables import TRANSACTIONS, full_history, wide_history
 from wharfinger.session import checkpoint
 
 
@@ -67,5 +67,6 @@ def test_reports_on_a_busy_item_are_the_same_cut_or_whole(spark, sightings):
     raw = made_up.raw_rows(spark, TRANSACTION_FEED, *rows)
     history = checkpoint(full_history(raw, TRANSACTIONS))
     assert_same_rows(full_history(raw, TRANSACTIONS, ["busy"]), history)
+    assert_same_rows(wide_history(raw, TRANSACTIONS, ["busy"]), history)
     assert_same_rows(field_changes(history, TRANSACTIONS, ["busy"]), field_changes(history, TRANSACTIONS))
     assert_same_rows(balance_movements(history, ["busy"]), balance_movements(history))
