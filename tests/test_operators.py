@@ -38,6 +38,15 @@ def test_both_ways_of_keeping_the_first_row_treat_null_keys_as_equal(spark, chan
     assert_same_rows(dedup.drop_repeats(table, dedup.repeats_of(table, keys, "place"), keys, "place"), firsts)
 
 
+def test_rows_that_come_once_are_kept_even_if_they_slip_through_the_sieve(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", 1)
+    rows = [(place % 150 or None, place) for place in range(200)]
+    table = frame(spark, rows, "key int, place int")
+    repeats = dedup.repeats_of(table, ["key"], "place")
+    assert joins.sift(table, repeats, ["key"]).count() > 100
+    assert_same_rows(dedup.drop_repeats(table, repeats, ["key"], "place"), rows[:150])
+
+
 def test_history_opens_a_version_at_each_change_and_absence_closes_none(spark):
     states = {"returns": "AABA", "vanishes": "A   ", "skips": " A B"}
     rows = [

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support.made_up import raw_rows
+from tests.support.made_up import landed, landing, raw_rows
 from wharfinger.feeds import KPI_FEED, RECEIVABLES_FEEDS, TRANSACTION_FEED
 from wharfinger.jobs.compaction import compact_raw
 from wharfinger.jobs.receivables import rebuild_all, take_snapshot
@@ -28,7 +28,7 @@ from wharfinger.queries import readership, receivables
 from wharfinger.queries.ads import saved_api
 from wharfinger.session import checkpoint, tune
 from wharfinger.sinks.tables import PartitionedTable, ReplacedTable
-from wharfinger.sources.records import feed_rows, spread
+from wharfinger.sources.records import feed_rows, repeated_keys, spread
 from wharfinger.sources.report_api import report_requests
 from wharfinger.sources.tables import TableFolder
 from wharfinger.streaming.receivables import LiveExtract
@@ -172,6 +172,30 @@ def wide_steps(rows: DataFrame) -> list[str]:
     return [step for step, columns in steps if int(columns) >= len(TRANSACTION_FEED.columns)]
 
 
+def test_records_that_come_once_are_not_shuffled_even_if_the_repeats_are_too_many_to_broadcast(skewed):
+    session, key = skewed.sparkSession, TRANSACTIONS.key
+    # A made-up extract, in which three keys repeat.
+    items = [*map(str, range(1000)), "", "7", "7", "", "999"]
+    text = "\n".join([f"extraction_date;{key}", *(f"1/10/2025 6:00:00;{item}" for item in items)])
+    chunks = checkpoint(landing(session, landed("receivables", "Transaction.csv", text)).chunks([TRANSACTION_FEED]))
+    rows = feed_rows(chunks, TRANSACTION_FEED, repeats=checkpoint(repeated_keys(chunks, [TRANSACTION_FEED])))
+    firsts = rows.select("row_idx", key)
+    assert sorted(firsts.collect()) == [(place, item or None) for place, item in enumerate(items[:1001], 1)]
+    moved = re.findall(r"ShuffleQueryStage .*rowCount=([^,)]+)", plan_of(firsts, "formatted"))
+    assert moved and sum(map(float, moved)) < 50
+
+
+@pytest.mark.parametrize("most_ids", [1, 2])
+def test_contents_are_not_sorted_however_many_files_are_chosen(skewed, monkeypatch, most_ids):
+    monkeypatch.setattr("wharfinger.sources.landing._MOST_BROADCAST_IDS", most_ids, raising=False)
+    session = skewed.sparkSession
+    files = landing(session, *(landed("receivables", f"KPI {number}.csv", "a\n1") for number in range(4)))
+    chunks = files.chunks([KPI_FEED], session.range(0, 4, 2).toDF("file_id"))
+    plan = plan_of(chunks)
+    assert "Sort" not in plan and ("BroadcastExchange" in plan) == (most_ids == 2)
+    assert sorted(chunk.file_id for chunk in chunks.collect()) == [0, 2]
+
+
 def test_corrected_files_are_compared_by_digests_even_if_their_names_are_too_many_to_broadcast(skewed, tables):
     raw = replace(tables, spark=skewed.sparkSession).raw(TRANSACTION_FEED)
     name, count = raw.groupBy("source_file").count().orderBy("source_file").first()

@@ -53,6 +53,6 @@ def report_corrections(warehouse: Warehouse, landing: Landing, feed: Feed) -> Da
         chosen.count()
         chunks = checkpoint(spread(landing.chunks([feed], chosen)))
     readable = file_outcomes(chunks).where("reason IS NULL")
-    rows = feed_rows(chunks, feed, repeats=repeated_keys(chunks, [feed]) if feed.record_key else None)
+    rows = feed_rows(chunks, feed, repeats=checkpoint(repeated_keys(chunks, [feed])) if feed.record_key else None)
     corrections = load_audits.unloaded_corrections(readable, rows, read_raw(warehouse, feed), feed)
     return warehouse.table(f"{feed.raw_table}_corrections").replace(corrections)
