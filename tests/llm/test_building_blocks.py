@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 
 from tests.llm.corpus import first_linked_ids, scratch_tables, words_of
 from wharfinger.llm import scratch
-from wharfinger.llm.arrays import merge_labels, window_hashes, window_minima
+from wharfinger.llm.arrays import merge_labels, window_hashes, window_minima, window_numbers
 from wharfinger.llm.components import components
 from wharfinger.llm.tiles import cover_pairs
 from wharfinger.llm.words import Words
@@ -39,6 +39,15 @@ def test_windows_hash_alike_exactly_if_they_are_alike(values, width):
     assert window_minima(np.array(values), width).tolist() == [min(window) for window in windows]
 
 
+@examples
+@given(st.lists(st.integers(0, 2), max_size=60), st.integers(1, 13), st.sampled_from([2, 2**16 - 1, 2**32 - 1]))
+def test_windows_are_numbered_without_collision_however_large_the_codes(choices, width, largest):
+    codes = np.array([0, 1, largest])[choices]
+    starts = np.arange(0, len(codes) - width + 1, 2)
+    windows = [tuple(codes[at : at + width]) for at in starts]
+    assert window_numbers(codes, starts, width).tolist() == [sorted(set(windows)).index(one) for one in windows]
+
+
 @examples
 @given(st.lists(st.tuples(st.integers(0, 19), st.integers(0, 19)), min_size=1))
 def test_merged_labels_are_the_least_reachable(links):

@@ -88,6 +88,18 @@ def test_quality_scores_are_those_of_the_textbook_formula(spark):
     assert scores(model, spark, texts) == pytest.approx(densities[1] / sum(densities))
 
 
+def test_fitting_quality_measures_each_example_once(spark, monkeypatch):
+    measured = spark.sparkContext.accumulator(0)
+
+    def counted(texts):
+        measured.add(len(texts))
+        return text_statistics(texts)
+
+    monkeypatch.setattr("wharfinger.llm.quality.text_statistics", counted)
+    fit(QualityModel, spark, quality_examples(Random(4), 40), "quality")
+    assert measured.value == 40
+
+
 def test_toxic_words_are_learnt_and_found_in_new_texts(spark, toxicity):
     random = Random(2)
     late = prose(random, 50_000) + " qwyxling" * 1500

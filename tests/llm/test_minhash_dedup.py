@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import tracemalloc
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import first_linked_ids, lower_ascii, random_words, table, words_of
 from tests.support.compare import assert_same_rows
-from wharfinger.llm.minhash_dedup import Signatures, hamming_components, near_duplicates
+from wharfinger.llm.minhash_dedup import Signatures, _shingle_sets, hamming_components, near_duplicates
 
 
 def brute_force(rows, width):
@@ -20,6 +24,15 @@ def brute_force(rows, width):
     return [(doc_id, len(shingles), first, doc_id == first) for doc_id, shingles, first in zip(ids, sets, firsts)]
 
 
+def shingling_bytes_per_word():
+    random = Random(3)
+    vocabulary = random_words(random, 5000)
+    texts = pa.array([" ".join(random.choices(vocabulary, k=500)) for _ in range(600)])
+    tracemalloc.start()
+    _shingle_sets(texts, 5)
+    return (tracemalloc.get_traced_memory()[1] + pa.default_memory_pool().max_memory()) / (500 * 600)
+
+
 def test_groups_equal_those_of_all_pairs(spark, any_size):
     random = Random(1)
     original, long_text, chain = random_words(random, 90), random_words(random, 30_000), random_words(random, 200)
@@ -40,6 +53,12 @@ def test_empty_table(spark):
     assert near_duplicates(table(spark, [])).collect() == []
 
 
+def test_shingling_takes_little_memory_for_each_word():
+    # Arrow reports the peak of a whole process, so this needs a fresh one.
+    with ProcessPoolExecutor(1, get_context("spawn")) as fresh:
+        assert fresh.submit(shingling_bytes_per_word).result() < 200
+
+
 @pytest.mark.parametrize("shape", [Signatures(6), Signatures(4, symbols=7, bits=8, chunk_errors=2)])
 def test_hamming_join_finds_pairs_at_the_radius_however_their_errors_lie(spark, shape):
     random = np.random.default_rng(2)

@@ -52,6 +52,23 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return _fold_windows(values, width, np.minimum)
 
 
+def window_numbers(codes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """Number the windows of ``width`` non-negative codes at ``starts`` from 0, alike exactly if they are alike.
+
+    Codes are packed as digits into a long, which is replaced by its rank when it is full. Ranking by a
+    sort takes a fraction of the memory that a hash table of mostly distinct windows does.
+    """
+    base = int(codes.max(initial=0)) + 1
+    numbers, limit = np.zeros(len(starts), np.int64), 1
+    for offset in range(width):
+        numbers *= base
+        numbers += codes[starts + offset]
+        limit *= base
+        if offset == width - 1 or limit * base > 1 << 63:
+            numbers, limit = np.unique(numbers, return_inverse=True)[1], len(starts)
+    return numbers
+
+
 def _fold_windows(values: np.ndarray, width: int, combine) -> np.ndarray:
     """Windows double in width with each step; the last step joins two that overlap."""
     covered = 1

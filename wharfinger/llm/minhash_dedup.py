@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wharfinger.llm.arrays import bounds_of, ranges, row_sums, run_bounds, window_hashes
+from wharfinger.llm.arrays import bounds_of, ranges, row_sums, run_bounds, window_hashes, window_numbers
 from wharfinger.llm.components import LinkTest, linked_components, with_first_id
 from wharfinger.llm.documents import join_by_key, text_digest
 from wharfinger.llm.scratch import lookup_table, stored, stored_result
@@ -155,10 +155,7 @@ def _shingle_sets(texts: pa.Array, width: int) -> _ShingleSets:
 
     shingles = np.maximum(np.diff(filled) - width + 1, 0)
     starts = ranges(filled[:-1], shingles)
-    numbers = np.zeros(len(starts), np.int64)
-    for offset in range(width):
-        longer = pa.array(numbers << 32 | codes[starts + offset]).dictionary_encode()
-        numbers = longer.indices.to_numpy().astype(np.int64)
+    numbers = window_numbers(codes, starts, width)
     shingle_hashes = np.zeros(len(starts), np.uint64)
     shingle_hashes[numbers] = window_hashes(hashes, width)[starts]
 

@@ -128,7 +128,8 @@ def _class_moments(examples: DataFrame) -> np.ndarray:
     size = len(STATISTICS) + 1
     statistics = text_function(lambda texts: matrix_rows(text_statistics(texts)), "array<double>")
     points = examples.select("label", F.array_prepend(statistics("text"), 1.0).alias("point"))
-    products = points.select("*", F.posexplode("point").alias("row", "value")).groupBy("label", "row")
+    # Before an inner explode Spark filters out empty arrays, which would take a second Python worker in every task.
+    products = points.select("*", F.posexplode_outer("point").alias("row", "value")).groupBy("label", "row")
     moments = np.zeros((2, size, size))
     for label, row, *sums in products.agg(*(F.sum(F.col("value") * F.col("point")[n]) for n in range(size))).collect():
         moments[label, row] = sums
